@@ -11,7 +11,9 @@ from tabulary.functions import ColumnOrName, as_column
 
 # Quotes only count at the start of a field. Possessive repeats keep the match linear and stop
 # Java's regex engine from recursing once per character of a long field.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,\r\n]*+'
+_BETWEEN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_BETWEEN_QUOTES}"?+)?+[^,\r\n]*+'
+_QUOTED_FIELD = f'(?s)^"({_BETWEEN_QUOTES})"?+(.*)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -33,8 +35,9 @@ def csv_fields(record: ColumnOrName) -> Column:
 
 
 def _unquote(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     return (
         F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1"))
+        .when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
         .otherwise(field)
     )
