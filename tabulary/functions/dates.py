@@ -26,18 +26,20 @@ YEAR_STATUS = {"e": "estimate", "p": "preliminary"}
 
 # The calendar has no year 0, although Spark would accept it.
 _YEAR = "(?!0000)[0-9]{4}"
-_YEAR_FIRST = rf"^{_YEAR}([-/])[0-9]{{2}}\1[0-9]{{2}}\z"
-_DAY_FIRST = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
+_PLAIN_ISO = rf"^(?!0000){ISO_DATE}\z"
+_YEAR_FIRST = rf"^{SPACE}*+({_YEAR})([-/])([0-9]{{2}})\2([0-9]{{2}}){SPACE}*+\z"
+_DAY_FIRST = rf"^{SPACE}*+([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}){SPACE}*+\z"
 _MONTH_LABEL = rf"(?i)^(?:{'|'.join(MONTH_ABBREVIATIONS)})-[0-9]{{2}}\z"
 _CELL_QUARTER = rf"[Qq]([1-4]){SPACE}*([0-9]{{4}})"
 
 
 def text_date(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd``, ``yyyy/MM/dd`` or day-first ``d/M/yyyy``; all else is null."""
-    text = trim(text)
+    text = as_column(text)
     return (
-        F.when(text.rlike(_YEAR_FIRST), F.replace(text, F.lit("/"), F.lit("-")))
+        F.when(text.rlike(_PLAIN_ISO), text)
         .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
+        .when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$3-$4"))
         .try_cast("date")
     )
 
@@ -102,4 +104,4 @@ def _month_label_date(text: ColumnOrName) -> Column:
 
 def _iso_date(text: ColumnOrName) -> Column:
     text = trim(text)
-    return F.when(text.rlike(rf"^(?!0000){ISO_DATE}\z"), text).try_cast("date")
+    return F.when(text.rlike(_PLAIN_ISO), text).try_cast("date")

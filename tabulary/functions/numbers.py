@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tabulary.functions import ColumnOrName, as_column
 from tabulary.functions.text import SPACE, trim
 
-DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_ANY_DECIMAL = (
+    rf"^{SPACE}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACE}*+\z"
+)
+# Nearly all numbers look like this, and then need neither trimming nor a check for overflow.
+_USUAL_DECIMAL = r"^-?[0-9]{1,30}+(?:\.[0-9]++)?\z"
 
 # Two figures count as equal within this absolute plus relative tolerance.
 ABSOLUTE_TOLERANCE = 1e-6
@@ -16,6 +20,7 @@ RELATIVE_TOLERANCE = 1e-9
 
 # Doubles hold every whole number up to here, and only whole numbers beyond.
 _EXACT_LIMIT = float(2**53)
+_PRINTS_WITHOUT_EXPONENT = (0.001, 9_999_999.0)
 _ALL_FRACTION_DIGITS = "0." + "#" * 340
 
 
@@ -25,9 +30,10 @@ def to_number(text: ColumnOrName) -> Column:
     The pattern goes first because a bare cast also accepts ``NaN``, ``1d`` and ``0x1p3``, and
     pays for a Java exception on every text that it rejects.
     """
+    text = as_column(text)
     value = trim(text).try_cast("double")
-    is_decimal = F.rlike(text, F.lit(rf"^{SPACE}*+{DECIMAL}{SPACE}*+\z"))
-    return F.when(is_decimal & (F.abs(value) < math.inf), value)
+    is_finite = text.rlike(_ANY_DECIMAL) & (F.abs(value) < math.inf)
+    return F.when(text.rlike(_USUAL_DECIMAL), text.cast("double")).when(is_finite, value)
 
 
 def whole(number: ColumnOrName, kind: str = "int") -> Column:
@@ -73,8 +79,10 @@ def plain_decimal(number: ColumnOrName) -> Column:
     """
     number = as_column(number)
     size = F.abs(number)
-    ordinary = F.when(F.rint(number) == number, number.try_cast("bigint").cast("string")).otherwise(
-        F.call_function("format_number", number, F.lit(_ALL_FRACTION_DIGITS))
+    ordinary = (
+        F.when(F.rint(number) == number, number.try_cast("bigint").cast("string"))
+        .when(size.between(*_PRINTS_WITHOUT_EXPONENT), number.cast("string"))
+        .otherwise(F.call_function("format_number", number, F.lit(_ALL_FRACTION_DIGITS)))
     )
     huge = F.when(size < math.inf, _whole_digits(size)).when(size == math.inf, "inf")
     sign = F.when(number < 0, "-").otherwise("")

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tabulary.functions import ColumnOrName, as_column
 from tabulary.functions.numbers import nan_to_null, plain_decimal, to_number
+from tabulary.operators.reshape import record
 
 _SHEET = ("file_id", "sheet_idx")
 
 
 def sheet_rows(
     cells: DataFrame,
-    clean: Callable[[Column], Column] | None = None,
+    clean: Callable[[ColumnOrName], Column] = as_column,
     marked: str | None = None,
 ) -> DataFrame:
     """Fold cells (``c``, ``text``, ``num``) into rows (``texts``, ``numbers``).
@@ -31,21 +32,26 @@ def sheet_rows(
     is applied to each text. A boolean cell column named by ``marked`` becomes the list of columns
     in which it is true. All other columns describe the row or its file and are kept.
     """
-    text = F.coalesce("text", plain_decimal("num"))
-    cell = F.struct(
-        "c",
-        (clean(text) if clean else text).alias("text"),
-        F.coalesce(nan_to_null("num"), to_number("text")).alias("number"),
+    cell = record(
+        c="c",
+        text=F.coalesce(clean("text"), plain_decimal("num")),
+        number=F.coalesce(nan_to_null("num"), to_number("text")),
     )
-    folded = [F.collect_list(cell).alias("_cells")]
+    folded = [F.expr("collect_list(_cell) AS _cells")]
     if marked:
         folded.append(F.expr(f"collect_list(c) FILTER (WHERE {marked}) AS {marked}"))
-    row = [column for column in cells.columns if column not in ("c", "text", "num", marked)]
-    maps = {
-        "texts": F.map_from_arrays("_cells.c", "_cells.text"),
-        "numbers": F.map_from_arrays("_cells.c", "_cells.number"),
-    }
-    return cells.repartition("file_id").groupBy(*row).agg(*folded).withColumns(maps).drop("_cells")
+    per_cell = (*_SHEET, "r", "c", "text", "num", marked)
+    return (
+        cells.repartition("file_id")
+        .withColumn("_cell", cell)
+        .groupBy(*_SHEET, "r", *(column for column in cells.columns if column not in per_cell))
+        .agg(*folded)
+        .selectExpr(
+            "* EXCEPT (_cells)",
+            "map_from_arrays(_cells.c, _cells.text) AS texts",
+            "map_from_arrays(_cells.c, _cells.number) AS numbers",
+        )
+    )
 
 
 def text_at(column: ColumnOrName | int) -> Column:

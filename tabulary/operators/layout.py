@@ -40,28 +40,28 @@ def settle(
 
     ``figures`` has a ``measure`` and a ``value`` on the rows where ``is_figure`` is true, and a
     ``fault`` on any row. Giving one key's measure twice is a fault too. The result has a row per
-    key of each sound workbook, with a column per measure, and one further row per workbook for its
-    verdict. ``sound_rows`` and ``verdicts`` take the two apart.
+    key of each sound workbook, with a column per measure and how often each was ``given``, and one
+    further row per workbook for its verdict. ``sound_rows`` and ``verdicts`` take the two apart.
     """
-    measure, value = F.col("measure"), F.col("value")
     keyed = figures.withColumns(
         {
             "is_figure": F.expr("is_figure IS TRUE"),
             **{name: F.expr(f"if(is_figure, {name}, NULL)") for name in (*keys, "measure")},
         }
     )
+    counts = ", ".join(f"count_if(measure = '{name}') AS {name}" for name in measures)
     pivoted = keyed.groupBy(*file_columns, "is_figure", *keys).agg(
-        *(F.max(F.when(measure == name, value)).alias(name) for name in measures),
-        F.collect_set("measure").alias("given"),
-        F.count("measure").alias("figures"),
+        *(F.expr(f"max(value) FILTER (WHERE measure = '{name}') AS {name}") for name in measures),
+        F.expr(f"struct({counts}) AS given"),
         F.min("fault").alias("fault"),
         F.min("sheet").alias("sheet"),
     )
-    twice = fault("structure", "figures > size(given)", "a figure is given twice")
+    is_repeated = " OR ".join(f"given.{name} > 1" for name in measures)
+    twice = fault("structure", is_repeated, "a figure is given twice")
     return (
         pivoted.withColumn("fault", F.min(F.coalesce("fault", twice)).over(grid.whole_file()))
         .where("NOT is_figure OR fault IS NULL")
-        .drop("figures", "sheet")
+        .drop("sheet")
     )
 
 

@@ -8,42 +8,52 @@ from pyspark.sql import functions as F
 from tabulary.functions.dates import DAY_FIRST_FORMAT, ISO_DATE, ISO_FORMAT, text_month
 from tabulary.functions.text import SPACE, null_to_empty
 from tabulary.operators.joins import join_null_safe, join_spread
+from tabulary.operators.reshape import project
 
 
-def unseen_months(incoming: DataFrame, held: DataFrame, column: str) -> DataFrame:
-    """The incoming rows of calendar months in which their office holds no row.
-
-    ``column`` is a date in ``incoming`` and a text date in ``held``. An absent old month passes
-    just like a new one; a held month never does, even if it is incomplete or has been revised.
-    """
-    # The distinct texts are few, so only they are parsed and not the whole history.
-    texts = held.select("office_id", column).distinct()
-    months = texts.select("office_id", text_month(column).alias("_month"))
-    dated = incoming.withColumn("_month", F.trunc(column, "month"))
-    return join_null_safe(dated, months, ["office_id", "_month"], "left_anti").drop("_month")
-
-
-def in_held_style(rows: DataFrame, held: DataFrame, column: str, default: str) -> DataFrame:
-    """Write the date ``column`` as text, in the style of the office's first held row.
+def against_history(
+    incoming: DataFrame, held: DataFrame, column: str, default: str = ISO_FORMAT
+) -> DataFrame:
+    """Compare incoming rows with what their office holds.
 
-    That style is ISO or else day-first. An office that holds nothing gets the format ``default``.
+    ``column`` is a date in ``incoming`` and a text date in ``held``. Adds ``is_unseen``, true if no
+    held row lies in the same calendar month, and ``date_text``, the date in the style of the first
+    held row: ISO or else day-first, and the format ``default`` if nothing is held.
     """
+    # A history has few distinct date texts, so only those are parsed. The calendar bounds the set.
+    texts = held.groupBy("office_id", column).agg(F.min("line_no").alias("line_no"))
     is_iso = null_to_empty(column).rlike(f"^{SPACE}*{ISO_DATE}")
-    styles = held.groupBy("office_id").agg(F.min_by(is_iso, "line_no").alias("_iso"))
+    histories = texts.groupBy("office_id").agg(
+        F.collect_set(text_month(column)).alias("_months"), F.min_by(is_iso, "line_no").alias("_iso")
+    )
     text = (
         F.when(F.isnull("_iso"), F.date_format(column, default))
         .when(F.col("_iso"), F.date_format(column, ISO_FORMAT))
         .otherwise(F.date_format(column, DAY_FIRST_FORMAT))
     )
-    styled = join_spread(rows, styles, ["office_id"], by=rows.columns, how="left")
-    return styled.withColumn(column, text).drop("_iso")
+    return project(
+        join_spread(incoming, histories, ["office_id"], by=incoming.columns, how="left"),
+        *incoming.columns,
+        is_unseen=F.expr(f"array_contains(_months, trunc({column}, 'month')) IS NOT TRUE"),
+        date_text=text,
+    )
+
+
+def dated_as_held(compared: DataFrame, column: str) -> DataFrame:
+    """Rows from ``against_history``, ready to be written: ``column`` becomes their date text."""
+    return compared.drop(column, "is_unseen").withColumnRenamed("date_text", column)
 
 
 def months_to_append(
     incoming: DataFrame, held: DataFrame, column: str, default: str = ISO_FORMAT
 ) -> DataFrame:
-    """What an append by month adds: the unseen months, dated in the held table's own style."""
-    return in_held_style(unseen_months(incoming, held, column), held, column, default)
+    """What an append by month adds: the unseen months, dated in the held table's own style.
+
+    An absent old month passes just like a new one. A held month never does, even if it is
+    incomplete or has been revised.
+    """
+    unseen = against_history(incoming, held, column, default).where("is_unseen")
+    return dated_as_held(unseen, column)
 
 
 def not_replaced(held: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,30 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulary.functions import ColumnOrName
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """The keys that occur more than once, nulls being equal, with ``copies`` and ``details``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("copies"), *details).where("copies > 1")
 
 
+def gaps_among(periods: ColumnOrName, months: Column, start: Column) -> Column:
+    """The periods that an array lacks between ``start`` and its newest; null if there is no span.
+
+    Periods are first days, ``months`` apart. A null ``start`` means the oldest in the array.
+    """
+    first, newest = F.coalesce(start, F.array_min(periods)), F.array_max(periods)
+    expected = F.when(first <= newest, F.sequence(first, newest, F.make_ym_interval(months=months)))
+    return F.array_except(expected, periods)
+
+
 def missing_periods(
     seen: DataFrame, keys: Sequence[str], months: Column, start: Column
 ) -> DataFrame:
-    """The periods that each series lacks between its start and its newest ``period``.
+    """One row per gap in each series' ``period``. ``months`` and ``start`` may depend on ``keys``.
 
-    Periods are first days, ``months`` apart. A null ``start`` means the oldest period seen; both
-    may depend on ``keys``. A series that only has null periods gives one row with a null period.
+    A series that only has null periods gives one row with a null period.
     """
     # The calendar bounds the number of distinct periods, however many rows a series has.
     series = seen.groupBy(*keys).agg(F.collect_set("period").alias("seen"))
-    first, newest = F.coalesce(start, F.array_min("seen")), F.array_max("seen")
-    expected = F.when(first <= newest, F.sequence(first, newest, F.make_ym_interval(months=months)))
-    missing = F.explode_outer(F.array_except(expected, "seen")).alias("period")
-    return (
-        series.select(*keys, "seen", missing)
-        .where("period IS NOT NULL OR size(seen) = 0")
-        .drop("seen")
-    )
+    missing = F.explode_outer(gaps_among("seen", months, start)).alias("period")
+    gaps = series.select(*keys, "seen", missing)
+    return gaps.where("period IS NOT NULL OR size(seen) = 0").drop("seen")
 
 
 def copies_agree(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

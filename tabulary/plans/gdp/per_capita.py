@@ -35,6 +35,7 @@ KEY = ("office_id", "state", "year")
 PRECEDENCE = ("edition", *FILE_ORDER, "r", "c")
 
 # The table is number 44, or A23 in newer editions, and usually shares a sheet with the one before.
+CANDIDATE_SHEETS = r"(?U)4\s*4|[Aa]\s*2\s*3"
 SHEET_PREFERENCE = (("43.*44|44.*43|443|a22.*a23|a23.*a22", 1), ("44|a23", 2))
 MARKER_WORDS = ("JADUAL", "TABLE")
 MARKER_NUMBERS = ("44", "A23")
@@ -55,8 +56,7 @@ def read_editions(sources: Sources, workbooks: DataFrame) -> DataFrame:
     preference = classify(F.lower(without_spaces("sheet")), SHEET_PREFERENCE)
     states = sources.table("office_states").selectExpr("office_id", "state AS text", "true AS states")
     cells = (
-        sources.cells(workbooks)
-        .where(preference.isNotNull())
+        sources.cells(workbooks, CANDIDATE_SHEETS)
         .withColumn("text", trim("text"))
         .join(states, ["office_id", "text"], "left")
     )

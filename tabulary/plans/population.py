@@ -284,7 +284,8 @@ def fertility_rates(
 def population_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find totals in the cube that miss the sum of their members by more than rounding explains.
 
-    Each cell is sent once per dimension to the total above it, so no join is needed.
+    The distinct cells of one area and date are brought together, and each is then added to the
+    total above it in every dimension, so no join is needed.
     """
     area = ["office_id", "area_level", "state", "district", "date"]
     dimensions = list(TOTAL_MEMBERS)
@@ -296,6 +297,7 @@ def population_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns(members)
         .groupBy(*area, *dimensions)
         .agg(F.max("population").alias("population"))
+        .repartition(*area)
     )
     totals_above = [
         {

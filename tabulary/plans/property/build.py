@@ -11,14 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.functions import ColumnOrName, as_column
 from tabulary.functions.dates import sheet_date
 from tabulary.functions.names import name_quarter
 from tabulary.functions.numbers import to_int, to_number
 from tabulary.functions.text import is_filled
 from tabulary.operators.joins import join_spread
 from tabulary.operators.layout import sound_rows, verdicts
-from tabulary.operators.quality import missing_periods, repeated_keys
+from tabulary.operators.quality import gaps_among, repeated_keys
 from tabulary.operators.reshape import constant, project, stack
 from tabulary.operators.revisions import keep_newest
 from tabulary.plans.property.releases import rivals_agree, with_copies
@@ -47,33 +46,22 @@ def build_all(tables: Sequence[PropertyTable], sources: Sources) -> list[Build]:
 
 def build(table: PropertyTable, sources: Sources) -> Build:
     """Read, combine and check one table for all offices."""
-    workbooks = table.workbooks(sources)
-    wanted = workbooks.where(table.counts("release"))
+    wanted = table.workbooks(sources).drop("name").where(table.counts("release"))
     settled, legacy = concurrently(
         sources.spark,
-        lambda: materialize(table.read(sources, wanted.drop("name"))),
+        lambda: materialize(table.read(sources, wanted)),
         lambda: materialize(_legacy_rows(table, sources)),
     )
     released = sound_rows(settled).where(table.counts("date"))
-    combined = _combine(table, released, legacy).select("office_id", *table.headers)
-
-    lines = sources.tab_lines(table.legacy_tab, table.live_tab)
-    offices = stack(workbooks.select("office_id"), lines.select("office_id"))
-    findings = stack(
-        _catalogue_findings(table, workbooks, released),
-        _layout_findings(wanted, settled),
-        _coverage_findings(table, offices, released),
-        _legacy_findings(table, offices, sources, legacy),
-        _finding(repeated_keys(combined, table.key), "repeated key", F.to_json(F.struct(*table.key))),
+    rows = materialize(_combine(table, released, legacy))
+    facts = stack(
+        _release_facts(table, sources, settled, released),
+        _legacy_facts(table, sources, legacy),
+        project(repeated_keys(rows, table.key), "office_id", repeated=F.to_json(F.struct(*table.key))),
     )
-    summary = findings.groupBy("office_id", "reason").agg(
-        F.count("*").alias("findings"), F.min("example").alias("example")
-    )
-    failures, candidates = concurrently(
-        sources.spark, lambda: materialize(summary), lambda: materialize(combined)
-    )
-    sound = join_spread(candidates, failures.select("office_id"), ["office_id"], table.key, "left_anti")
-    return Build(table, sound, failures)
+    failures = materialize(_failures(table, facts))
+    failed = failures.select("office_id")
+    return Build(table, join_spread(rows, failed, ["office_id"], table.key, "left_anti"), failures)
 
 
 def _legacy_rows(table: PropertyTable, sources: Sources) -> DataFrame:
@@ -95,48 +83,66 @@ def _legacy_rows(table: PropertyTable, sources: Sources) -> DataFrame:
 
 def _combine(table: PropertyTable, released: DataFrame, legacy: DataFrame) -> DataFrame:
     if table is LAUNCHES:
-        # Later releases report on only some of a quarter's launches, so each row has its own winner.
+        # A later release reports on only some of a quarter's launches, so it wins row by row.
         pool = stack(released.withColumn("updated_as_of", F.col("release")), legacy)
-        return keep_newest(pool, table.key, ["updated_as_of"])
-    return stack(keep_newest(released, ["office_id", "date"], ["release", "file_id"]), legacy)
-
-
-def _finding(rows: DataFrame, reason: str, example: ColumnOrName) -> DataFrame:
-    return project(rows, "office_id", reason=F.lit(reason), example=as_column(example).cast("string"))
+        rows = keep_newest(pool, table.key, ["updated_as_of"])
+    else:
+        rows = stack(keep_newest(released, ["office_id", "date"], ["release", "file_id"]), legacy)
+    return rows.select("office_id", *table.headers)
 
 
-def _catalogue_findings(table: PropertyTable, workbooks: DataFrame, released: DataFrame) -> DataFrame:
-    undated = workbooks.where(F.isnull("release") & (F.col("name") != HALF_YEAR_RELEASE))
+def _release_facts(
+    table: PropertyTable, sources: Sources, settled: DataFrame, released: DataFrame
+) -> DataFrame:
+    """What the checks need to know about each workbook, and the periods that the rows cover."""
+    workbooks, name = table.workbooks(sources), F.col("name")
+    is_broken = table.counts("release") & (F.col("verdict") != "ok")
+    files = project(
+        verdicts(workbooks, settled),
+        "office_id",
+        undated=F.when(F.isnull("release") & (name != HALF_YEAR_RELEASE), name),
+        broken=F.when(is_broken, F.concat_ws(": ", name, "detail")),
+    )
     if table.accepts_copies:
         rivals = rivals_agree(released, with_copies(workbooks, ["office_id"])).where("NOT same")
     else:
-        rivals = repeated_keys(workbooks.where("release IS NOT NULL"), ["office_id", "release"])
+        rivals = repeated_keys(workbooks, ["office_id", "release"])
     return stack(
-        _finding(undated, "undated workbook", "name"),
-        _finding(rivals, "rival workbooks for one period", "release"),
+        files,
+        rivals.selectExpr("office_id", "release AS contested"),
+        released.selectExpr("office_id", "date AS period"),
     )
 
 
-def _layout_findings(wanted: DataFrame, settled: DataFrame) -> DataFrame:
-    broken = verdicts(wanted, settled).where("verdict != 'ok'")
-    return _finding(broken, "broken layout", F.concat_ws(": ", "name", "detail"))
-
-
-def _coverage_findings(table: PropertyTable, offices: DataFrame, released: DataFrame) -> DataFrame:
-    seen = stack(project(released, "office_id", period="date"), offices)
-    gaps = missing_periods(seen, ["office_id"], F.lit(table.months), F.lit(table.since))
-    reason = F.expr("nvl2(period, 'missing period', 'no release rows')")
-    return project(gaps, "office_id", reason=reason, example=F.expr("string(period)"))
+def _legacy_facts(table: PropertyTable, sources: Sources, legacy: DataFrame) -> DataFrame:
+    """The legacy header and undated lines. An office with only a live tab is named too."""
+    header = f"if(tab = '{table.legacy_tab}' AND line_no = 0, fields, NULL) AS header"
+    return stack(
+        sources.tab_lines(table.legacy_tab, table.live_tab).selectExpr("office_id", header),
+        legacy.where("is_undated").selectExpr("office_id", "line_no AS undated_line"),
+    )
 
 
-def _legacy_findings(
-    table: PropertyTable, offices: DataFrame, sources: Sources, legacy: DataFrame
-) -> DataFrame:
-    header_lines = sources.tab_lines(table.legacy_tab).where("line_no = 0")
-    headers = offices.distinct().join(header_lines, "office_id", "left")
+def _failures(table: PropertyTable, facts: DataFrame) -> DataFrame:
+    """One row per office and failed check, with the ``reason`` and an ``example``."""
+    examples = facts.drop("office_id", "period").columns
+    offices = facts.groupBy("office_id").agg(
+        F.collect_set("period").alias("periods"), *(F.min(name).alias(name) for name in examples)
+    )
+    gaps = gaps_among("periods", F.lit(table.months), F.lit(table.since))
     required = constant(table.required_headers(table.legacy_tab), "array<array<string>>")
-    lacking = headers.withColumn("lacking", missing_headers("fields", required))
-    return stack(
-        _finding(lacking.where("size(lacking) > 0"), "legacy columns missing", "lacking"),
-        _finding(legacy.where("is_undated"), "legacy date unreadable", F.expr("'line ' || line_no")),
+    checks = {
+        "undated workbook": F.col("undated"),
+        "rival workbooks for one period": F.col("contested"),
+        "broken layout": F.col("broken"),
+        "no release rows": F.when(F.size("periods") == 0, table.folder),
+        "missing period": F.get(gaps, 0),
+        "legacy tab or column missing": F.get(missing_headers("header", required), 0),
+        "legacy line without a readable date": F.col("undated_line"),
+        "repeated key": F.col("repeated"),
+    }
+    found = F.map_from_arrays(
+        F.lit(list(checks)), F.array(*(example.cast("string") for example in checks.values()))
     )
+    failures = offices.select("office_id", F.explode(found).alias("reason", "example"))
+    return failures.where("example IS NOT NULL")

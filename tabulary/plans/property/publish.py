@@ -44,7 +44,6 @@ def publish(builds: Sequence[Build], sources: Sources, warehouse: Warehouse) ->
         "office_id",
         "dataset",
         "'would shrink' AS reason",
-        "1L AS findings",
         "concat(live_rows, ' rows to ', new_rows) AS example",
     )
     failures = stack(

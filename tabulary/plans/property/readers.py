@@ -5,19 +5,14 @@ with their ``release`` date and returns figures and verdicts in the form of ``la
 figure has the ``date`` of the period that it describes.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.functions.dates import cell_quarter
 from tabulary.functions.labels import classify, house_type, price_band
-from tabulary.functions.text import (
-    extract,
-    sentence_case,
-    squish,
-    tighten,
-    title_case,
-    trim,
-)
+from tabulary.functions.text import extract, sentence_case, squish, tighten, title_case, trim
 from tabulary.operators import grid
 from tabulary.operators.joins import join_spread
 from tabulary.operators.layout import fault, not_one_sheet_each, settle
@@ -25,7 +20,7 @@ from tabulary.operators.reshape import constant, project, record
 from tabulary.sources import Sources
 
 # Sales: the sheet that gives each measure, and the sectors, known by their first six letters.
-SALES_SHEETS = ((r"^6\.1(?![0-9])", "number"), (r"^6\.3(?![0-9])", "value_rm"))
+SALES_SHEETS = {r"6\.1(?![0-9])": "number", r"6\.3(?![0-9])": "value_rm"}
 SECTORS = (
     "Residential",
     "Commercial",
@@ -37,14 +32,14 @@ SECTORS = (
 )
 
 # Prices: how the summary sheet's name starts, and its statistics from left to right.
-PRICES_SHEET = "keseluruhan"
+PRICES_SHEET = "Keseluruhan"
 PRICE_MEASURES = ("Minimum", "25th Percentile", "Mean", "Median", "75th Percentile", "Maximum")
 
 # Unsold homes: the sheet of each building status, and the measure that each row label announces.
 STATUS_SHEETS = {
-    "TABLE 2": "Overhang",
-    "TABLE 4": "Under construction",
-    "TABLE 6": "Not constructed",
+    r"TABLE 2\s*\z": "Overhang",
+    r"TABLE 4\s*\z": "Under construction",
+    r"TABLE 6\s*\z": "Not constructed",
 }
 UNSOLD_LABELS = (
     ("(?i)^unit", "units_launched"),
@@ -57,6 +52,15 @@ LAUNCH_TYPES = 11
 LAUNCH_MEASURES = ("launched", "sold_w3", "sold_w6", "sold_w9", "sold_w12")
 
 
+def _any_of(starts: Iterable[str]) -> str:
+    """A pattern for sheet names that, trimmed and in any case, start in one of these ways."""
+    return rf"(?iU)^\s*+(?:{'|'.join(starts)})"
+
+
+def _role(sheets: Mapping[str, str]) -> Column:
+    return classify("sheet", [(_any_of([start]), role) for start, role in sheets.items()])
+
+
 def _with_header(rows: DataFrame, anchor: Column, **details: Column) -> DataFrame:
     """Add the sheet's ``header``: row ``r`` and column ``c`` of its first anchor, and ``details``.
 
@@ -92,10 +96,10 @@ def read_sales(sources: Sources, workbooks: DataFrame) -> DataFrame:
     def headed(prefix: Column) -> Column:
         return grid.columns_where(lambda text: F.startswith(F.lower(text), prefix))
 
-    measures = [measure for _, measure in SALES_SHEETS]
-    cells = sources.cells(workbooks).withColumn("measure", classify(trim("sheet"), SALES_SHEETS))
+    measures = list(SALES_SHEETS.values())
+    rows = grid.sheet_rows(sources.cells(workbooks, _any_of(SALES_SHEETS)), clean=trim)
     rows = _with_header(
-        grid.sheet_rows(cells.where("measure IS NOT NULL"), clean=trim),
+        rows.withColumn("measure", _role(SALES_SHEETS)),
         grid.leftmost(lambda text: text.rlike(r"(?iU)^price\s+range\z")),
         sectors=F.transform(F.lit([sector[:6].lower() for sector in SECTORS]), headed),
     )
@@ -135,14 +139,14 @@ def read_sales(sources: Sources, workbooks: DataFrame) -> DataFrame:
     )
     return (
         settle(figures, workbooks.columns, ["price_range", "date", "sector"], measures)
-        .where("NOT is_figure OR array_contains(given, 'value_rm')")
+        .where("NOT is_figure OR given.value_rm > 0")
         .withColumn("value_rm", F.rint(F.col("value_rm") * 1_000_000))
     )
 
 
 def read_prices(sources: Sources, workbooks: DataFrame) -> DataFrame:
     """Six house price statistics per state, taken by position, for the year of the release."""
-    cells = sources.cells(workbooks).where(F.lower(trim("sheet")).startswith(PRICES_SHEET))
+    cells = sources.cells(workbooks, _any_of([PRICES_SHEET]))
     rows = _with_header(
         grid.best_sheet(grid.sheet_rows(cells, clean=squish)),
         grid.leftmost(lambda text: F.lower(tighten(text)) == "country/state"),
@@ -171,10 +175,13 @@ def read_prices(sources: Sources, workbooks: DataFrame) -> DataFrame:
     ).where("NOT is_figure OR house_price IS NOT NULL")
 
 
-def _with_home_heading(sources: Sources, workbooks: DataFrame) -> DataFrame:
-    """Add ``home``: the office's home state in capitals, as releases write it."""
+def _cells_with_home(sources: Sources, workbooks: DataFrame, sheets: str | None = None) -> DataFrame:
+    """The workbooks' cells with ``home``: their office's home state, in capitals."""
     headings = sources.home_states().selectExpr("office_id", "upper(home_state) AS home")
-    return join_spread(workbooks, headings, ["office_id"], by=["file_id"], how="left")
+    homes = join_spread(workbooks, headings, ["office_id"], by=["file_id"], how="left")
+    # The cells are about to be shuffled by file anyway, and this join shares that shuffle.
+    by_file = homes.select("file_id", "home").hint("merge")
+    return sources.cells(workbooks, sheets).join(by_file, "file_id")
 
 
 def read_unsold(sources: Sources, workbooks: DataFrame) -> DataFrame:
@@ -182,12 +189,11 @@ def read_unsold(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
     Each band has one row per measure, and the measures may be named in another state's block only.
     """
-    status = F.try_element_at(constant(STATUS_SHEETS, "map<string, string>"), F.upper(trim("sheet")))
-    cells = sources.cells(_with_home_heading(sources, workbooks)).withColumn("status", status)
+    cells = _cells_with_home(sources, workbooks, _any_of(STATUS_SHEETS))
     further = F.expr("map_filter(texts, (c, text) -> c > anchor + 1 AND text != '')")
     types = F.map_filter(further, lambda _, text: F.lower(text) != "total")
     rows = _with_header(
-        grid.sheet_rows(cells.where("status IS NOT NULL"), clean=squish),
+        grid.sheet_rows(cells, clean=squish).withColumn("status", _role(STATUS_SHEETS)),
         _cell_saying("state"),
         has_bands=F.expr("lower(texts[anchor + 1]) <=> 'price range'"),
         columns=F.map_keys(further),
@@ -251,11 +257,13 @@ def read_launches(sources: Sources, workbooks: DataFrame) -> DataFrame:
         return F.regexp_replace(F.lower(text), "[^a-z]+", "")
 
     expected, type_names = _launch_layout(sources)
-    cells = sources.cells(_with_home_heading(sources, workbooks))
+    rows = grid.sheet_rows(_cells_with_home(sources, workbooks), clean=squish)
     headed = grid.columns_where(lambda text: letters(text) != "")
     type_columns = F.filter(headed, lambda column: column >= F.col("anchor") + 4)
+    # A plain equality would become a second join key, and the join's shuffle could not be shared.
+    is_home_sheet = F.array_contains(F.array("home"), F.upper(squish("sheet")))
     rows = _with_header(
-        grid.sheet_rows(cells.where(F.upper(squish("sheet")) == F.col("home")), clean=squish),
+        rows.where(is_home_sheet),
         _cell_saying("state & district"),
         is_known=F.transform(type_columns, lambda c: letters(grid.text_at(c))).eqNullSafe(expected),
         columns=F.slice(type_columns, 1, LAUNCH_TYPES),

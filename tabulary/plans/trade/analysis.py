@@ -1,6 +1,6 @@
 """Summaries of the published commodity table for dashboards and for its upkeep."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.functions.labels import chapter_code
@@ -22,15 +22,14 @@ MIN_RENAME_SIMILARITY = 0.5
 QUANTILE_ACCURACY = 1000
 
 
-def direction_total(direction: str) -> Column:
-    """Aggregate: the value of imports or of exports; 0 without any."""
-    return total(F.expr(f"if(type_of_trade = '{direction}', trade_values, NULL)"))
-
-
 def _yearly_trade(sources: Sources) -> DataFrame:
-    """The published rows that have a readable month, with their ``year``."""
+    """The published rows with their ``year``. Rows without a readable month count as no value.
+
+    A filter on the parsed month would be pushed below the parsing and so do it a second time.
+    """
     rows = commodity.typed_trade(sources.table(commodity.TABLE))
-    return rows.where("month IS NOT NULL").withColumn("year", F.year("month"))
+    dated_value = F.expr("if(month IS NULL, NULL, trade_values)")
+    return rows.withColumns({"year": F.year("month"), "trade_values": dated_value})
 
 
 def trade_balance_cube(
@@ -45,8 +44,14 @@ def trade_balance_cube(
     year = ["office_id", "year"]
     sums = (
         _yearly_trade(sources)
+        .where("type_of_trade IN ('exports', 'imports')")
         .groupBy(*year, "hs", "country")
-        .agg(direction_total("exports").alias("exports"), direction_total("imports").alias("imports"))
+        .agg(
+            total(F.expr(commodity.EXPORTS)).alias("exports"),
+            total(F.expr(commodity.IMPORTS)).alias("imports"),
+            F.count("month").alias("dated_rows"),
+        )
+        .where("dated_rows > 0")
         .withColumn("hs", chapter_code("hs"))
     )
     grains = [[*year, "hs", "country"], [*year, "hs"], [*year, "country"], year]
@@ -94,20 +99,20 @@ def approx_trade_quantiles(
     The quartiles come from mergeable sketches, so no group is sorted; the rest is exact.
     """
     group = ["office_id", "year", "type_of_trade"]
+    statistics = ("minimum", "q[0] AS p25", "mean", "q[1] AS median", "q[2] AS p75", "maximum")
     return (
         _yearly_trade(current_sources(spark, data_dir, warehouse))
-        .where("trade_values > 0")
+        .withColumn("trade_values", F.expr("if(trade_values > 0, trade_values, NULL)"))
         .groupBy(*group)
         .agg(
-            F.count("*").alias("n"),
+            F.count("trade_values").alias("n"),
             F.min("trade_values").alias("minimum"),
             F.avg("trade_values").alias("mean"),
             F.max("trade_values").alias("maximum"),
             F.percentile_approx("trade_values", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
         )
-        .selectExpr(
-            *group, "n", "minimum", "q[0] AS p25", "mean", "q[1] AS median", "q[2] AS p75", "maximum"
-        )
+        .where("n > 0")
+        .selectExpr(*group, "n", *statistics)
     )
 
 

@@ -8,9 +8,8 @@ from tabulary.functions.text import snake_case
 from tabulary.operators import grid
 from tabulary.operators.joins import join_spread
 from tabulary.operators.quality import repeated_keys
-from tabulary.operators.reshape import project, stack
+from tabulary.operators.reshape import stack
 from tabulary.plans.trade import commodity
-from tabulary.plans.trade.analysis import direction_total
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import current_sources
 from tabulary.sources import Sources
@@ -22,6 +21,7 @@ THIN_SHARE = 0.5
 MIN_TREND_MONTHS = 3
 OUTLIER_FACTOR = 2
 
+_SERIES = ("office_id", "state", "type_of_trade")
 _SERIES_MONTH = ("office_id", "state", "month", "type_of_trade")
 
 
@@ -61,25 +61,23 @@ def trade_damage_audit(
     ``thin`` months were cut short, ``short_codes`` lost their leading zero, and in a ``wiped``
     month only one direction still has values.
     """
+    months = commodity.monthly_sums(
+        current_sources(spark, data_dir, warehouse).table(commodity.TABLE),
+        ["office_id", "state"],
+        row_count="1",
+        short_codes="int(length(hs) = 1 AND hs BETWEEN '0' AND '9')",
+        bad_values="int(trade_values IS NULL)",
+        imports_total=commodity.IMPORTS,
+        exports_total=commodity.EXPORTS,
+    )
     # A state's window holds one row per calendar month.
     dated_count = F.expr("if(month IS NULL, NULL, row_count)")
     usual = F.median(dated_count).over(Window.partitionBy("office_id", "state"))
-    return (
-        commodity.typed_trade(current_sources(spark, data_dir, warehouse).table(commodity.TABLE))
-        .groupBy("office_id", "state", "month")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("hs").isin(*"0123456789")).alias("short_codes"),
-            F.count_if(F.isnull("trade_values")).alias("bad_values"),
-            direction_total("imports").alias("imports_total"),
-            direction_total("exports").alias("exports_total"),
-        )
-        .withColumns(
-            {
-                "wiped": F.expr("(imports_total = 0) != (exports_total = 0)"),
-                "thin": F.coalesce(dated_count < usual * THIN_SHARE, F.lit(False)),
-            }
-        )
+    return months.withColumns(
+        {
+            "wiped": F.expr("(imports_total = 0) != (exports_total = 0)"),
+            "thin": F.coalesce(dated_count < usual * THIN_SHARE, F.lit(False)),
+        }
     )
 
 
@@ -88,26 +86,21 @@ def trade_reconcile_months(
 ) -> DataFrame:
     """Compare the published rows and totals with fresh exports, per state, month and direction."""
     sources = current_sources(spark, data_dir, warehouse)
-    sides = {
-        "source": commodity.current_figures(sources),
-        "live": commodity.typed_trade(sources.table(commodity.TABLE)),
-    }
-    both = stack(
-        *(
-            project(rows, *_SERIES_MONTH, **{f"{side}_row": F.lit(1), side: "trade_values"})
-            for side, rows in sides.items()
-        )
+    source = commodity.current_figures(sources).selectExpr(
+        *_SERIES_MONTH, "1L AS source_rows", "trade_values AS source_total"
+    )
+    live = commodity.monthly_sums(
+        sources.table(commodity.TABLE), _SERIES, live_rows="1", live_total="trade_values"
     )
+    figures = ("source_rows", "live_rows", "source_total", "live_total")
     agree = F.expr("live_rows = source_rows") & numbers_match("live_total", "source_total")
-    verdict = F.when(F.expr("live_rows = 0"), "not_loaded").when(agree, "match").otherwise("differs")
+    verdict = F.when(F.expr("live_rows = 0"), "not_loaded").when(agree, "match")
     return (
-        both.groupBy(*_SERIES_MONTH)
-        .agg(
-            *(F.count(f"{side}_row").alias(f"{side}_rows") for side in sides),
-            *(total(side).alias(f"{side}_total") for side in sides),
-        )
+        stack(source, live)
+        .groupBy(*_SERIES_MONTH)
+        .agg(*(total(figure).alias(figure) for figure in figures))
         .where("source_rows > 0")
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", verdict.otherwise("differs"))
     )
 
 
@@ -132,16 +125,16 @@ def trade_month_outliers(
 
     The trend of a state and direction is the least-squares line of its log totals over time.
     """
-    # A series' window holds one row per calendar month.
-    series = Window.partitionBy("office_id", "state", "type_of_trade")
+    lines = current_sources(spark, data_dir, warehouse).table(commodity.TABLE)
+    months = commodity.monthly_sums(lines, _SERIES, total="greatest(trade_values, 0)")
+    # A series' window holds one row per calendar month. The log of a zero total is null.
+    series = Window.partitionBy(*_SERIES)
     level, time = F.ln("total"), F.expr("12 * year(month) + month(month)")
-    line = F.regr_intercept(level, time).over(series) + F.regr_slope(level, time).over(series) * time
+    intercept, slope = (fit(level, time).over(series) for fit in (F.regr_intercept, F.regr_slope))
+    has_trend = F.count(level).over(series) >= MIN_TREND_MONTHS
     far_off = f"total * {OUTLIER_FACTOR} < expected OR total > expected * {OUTLIER_FACTOR}"
     return (
-        commodity.typed_trade(current_sources(spark, data_dir, warehouse).table(commodity.TABLE))
-        .groupBy("office_id", "state", "type_of_trade", "month")
-        .agg(F.sum(F.greatest("trade_values", F.lit(0.0))).alias("total"))
-        .where("month IS NOT NULL")
-        .withColumn("expected", F.when(F.count(level).over(series) >= MIN_TREND_MONTHS, F.exp(line)))
+        months.where("month IS NOT NULL")
+        .withColumn("expected", F.when(has_trend, F.exp(intercept + slope * time)))
         .withColumn("suspect", F.expr(f"({far_off}) IS TRUE"))
     )

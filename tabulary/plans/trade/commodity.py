@@ -3,18 +3,20 @@
 It is fed by exports from a query portal, as CSV or workbook, that overlap and revise each other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.dates import ISO_FORMAT, MONTH_ABBREVIATIONS, text_month
+from tabulary.functions.dates import MONTH_ABBREVIATIONS, text_month
 from tabulary.functions.labels import chapter_code, classify
 from tabulary.functions.names import is_csv, is_workbook
-from tabulary.functions.numbers import to_number
+from tabulary.functions.numbers import to_number, total
 from tabulary.functions.text import extract, snake_case, trim
 from tabulary.operators import grid
 from tabulary.operators.hierarchy import follow_renames
 from tabulary.operators.joins import join_null_safe, join_spread, recode
-from tabulary.operators.loads import in_held_style, months_to_append
+from tabulary.operators.loads import against_history, dated_as_held, months_to_append
 from tabulary.operators.reshape import project, record, stack
 from tabulary.operators.revisions import FILE_ORDER, keep_last
 from tabulary.runtime import concurrently, materialize
@@ -36,6 +38,9 @@ DIRECTIONS = (("import", "imports"), ("export", "exports"))
 # The letters of the label on a row that totals several states.
 REGION_TOTAL = "PENMSIA"
 
+IMPORTS = "if(type_of_trade = 'imports', trade_values, NULL)"
+EXPORTS = "if(type_of_trade = 'exports', trade_values, NULL)"
+
 _FILE = ("file_id", "office_id", "name")
 _MONTHS = [(f"(?<![a-z]){name}", n) for n, name in enumerate(MONTH_ABBREVIATIONS, start=1)]
 
@@ -110,6 +115,22 @@ def typed_trade(lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sums(lines: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
+    """Sum expressions over published lines, per keys and ``month``; 0 where there is nothing.
+
+    The expressions see ``trade_values`` as a number. Lines are first summed under their month's
+    text, which saves parsing a date for every line.
+    """
+    numbers = lines.withColumn("trade_values", to_number("trade_values"))
+    sums = (F.sum(F.expr(figure)).alias(name) for name, figure in figures.items())
+    return (
+        numbers.groupBy(*keys, "month")
+        .agg(*sums)
+        .groupBy(*keys, text_month("month").alias("month"))
+        .agg(*(total(name).alias(name) for name in figures))
+    )
+
+
 def commodity_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every export past its title rows and unpivot its month and direction columns."""
     sources = Sources(spark, data_dir)
@@ -157,7 +178,7 @@ def trade_repair_months(
     rebuilt = incoming.selectExpr("office_id", "state", "month AS period").distinct()
     dated = held.withColumn("period", text_month("month"))
     kept = join_null_safe(dated, rebuilt, rebuilt.columns, "left_anti")
-    table.upsert(kept, in_held_style(incoming, held, "month", ISO_FORMAT))
+    table.upsert(kept, dated_as_held(against_history(incoming, held, "month"), "month"))
     return project(typed_trade(table.rows()), *KEY, "trade_values", rebuilt=table.is_new())
 
 

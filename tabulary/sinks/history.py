@@ -16,6 +16,7 @@ from tabulary.functions.numbers import plain_decimal
 from tabulary.functions.text import null_to_empty
 from tabulary.operators.joins import join_spread
 from tabulary.operators.reshape import project, stack
+from tabulary.runtime import materialize
 from tabulary.sinks.warehouse import Warehouse
 from tabulary.sources import Sources
 from tabulary.sources.schemas import SCHEMAS
@@ -130,7 +131,7 @@ class PublishedTab(_History):
         A header that lacks one of the delivered columns gains it, to the right of every held field.
         An office without the tab thereby gets the job's own header.
         """
-        delivered = self._delivered(rows)
+        rows, delivered = materialize(rows), self._delivered(rows)
         names = F.lit(list(delivered.values()))
         shapes = stack(lines, rows.select("office_id")).groupBy("office_id").agg(
             F.expr("coalesce(max(fields) FILTER (WHERE line_no = 0), array()) AS _header"),

@@ -73,9 +73,14 @@ class Sources:
         """The workbooks in the named folders, without lock files and strays."""
         return workbooks_among(self.files(*folders))
 
-    def cells(self, files: DataFrame) -> DataFrame:
-        """The cells of ``files``, each with its file's columns. The file decides the office."""
-        return self.table("sheet_cells").drop("office_id").join(files, "file_id")
+    def cells(self, files: DataFrame, sheets: str | None = None) -> DataFrame:
+        """The cells of ``files``, each with its file's columns. The file decides the office.
+
+        ``sheets`` is a pattern for the sheet's name, which spares all other cells the join.
+        """
+        cells = self.table("sheet_cells").drop("office_id")
+        wanted = cells.where(F.col("sheet").rlike(sheets)) if sheets else cells
+        return wanted.join(files, "file_id")
 
     def home_states(self) -> DataFrame:
         """Each office's ``home_state``: the least of the states that it marks as home."""

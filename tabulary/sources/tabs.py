@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulary.functions import ColumnOrName
 from tabulary.functions.text import is_filled
 from tabulary.operators.joins import join_spread
-from tabulary.operators.reshape import project
+from tabulary.operators.reshape import project, record
 
 TAB = ("office_id", "tab")
 
@@ -52,20 +52,18 @@ def named_fields(lines: DataFrame, columns: Mapping[str, Header]) -> DataFrame:
 def fields_by_column(lines: DataFrame) -> DataFrame:
     """Unpivot tabs whose columns are not known in advance.
 
-    One row per line and distinct non-blank header name, with ``column_name``, its ``position`` and
-    the ``field`` there. Header lines stay, with a null field, so that a column without rows shows.
+    One row per line and distinct non-blank header name, with that ``column_name`` and the
+    ``field`` under it. Header lines stay, with a null field, so that a column without rows shows.
     """
-    headers = lines.where("line_no = 0").selectExpr(*TAB, "fields AS header")
+
+    def place(name: Column) -> Column:
+        return record(column_name=name, position=F.array_position("fields", name).cast("int") - 1)
+
+    columns = F.transform(F.array_distinct(F.filter("fields", is_filled)), place)
+    headers = project(lines.where("line_no = 0"), *TAB, columns=columns)
+    field = "if(line_no = 0, NULL, get(fields, position)) AS field"
     return (
         join_spread(lines, headers, TAB, by=["line_no"])
-        .selectExpr("*", "posexplode(header) AS (position, column_name)")
-        .where(is_filled("column_name"))
-        .where("array_position(header, column_name) = position + 1")
-        .selectExpr(
-            *TAB,
-            "line_no",
-            "column_name",
-            "position",
-            "if(line_no = 0, NULL, get(fields, position)) AS field",
-        )
+        .selectExpr("*", "inline(columns)")
+        .selectExpr(*TAB, "line_no", "column_name", field)
     )

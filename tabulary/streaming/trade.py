@@ -7,8 +7,7 @@ segment is replaced, which is how a month can come in parts. Months held from el
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.dates import ISO_FORMAT
-from tabulary.operators.loads import in_held_style, unseen_months
+from tabulary.operators.loads import against_history, dated_as_held
 from tabulary.operators.revisions import FILE_ORDER
 from tabulary.plans.trade import commodity, points
 from tabulary.runtime import concurrently, materialize
@@ -26,11 +25,10 @@ def _append_months(
 ) -> None:
     """Merge the rows of open months into ``winners``, and publish the months that changed."""
     closed = table.rows().where(~F.col("segment").startswith(_STREAMED))
-    changed = winners.merge(materialize(unseen_months(parsed, closed, month)))
+    changed = winners.merge(materialize(against_history(parsed, closed, month).where("is_unseen")))
     if changed is not None:
         segment = F.concat(F.lit(_STREAMED), F.date_format(month, "yyyy-MM"))
-        rows = changed.withColumns({"segment": segment, **stamps})
-        table.append(in_held_style(rows, closed, month, ISO_FORMAT))
+        table.append(dated_as_held(changed.withColumns({"segment": segment, **stamps}), month))
 
 
 def stream_append_commodity(
@@ -46,7 +44,8 @@ def stream_append_commodity(
         warehouse,
         "streamed_commodity_trade",
         "office_id bigint, state string, type_of_trade string, hs string, country string, "
-        "month date, trade_values double, name string, file_id bigint, c int, r int",
+        "month date, trade_values double, "
+        "date_text string, name string, file_id bigint, c int, r int",
         keys=commodity.KEY,
         release=commodity.PRECEDENCE,
         period="month",
@@ -62,7 +61,7 @@ def stream_append_commodity(
         )
 
     drain_folder(commodity.FOLDER, load, sources, warehouse, files_per_batch)
-    return winners.rows().drop(*commodity.PRECEDENCE)
+    return winners.rows().drop("date_text", *commodity.PRECEDENCE)
 
 
 def stream_append_points(
@@ -81,7 +80,7 @@ def stream_append_points(
         warehouse,
         "streamed_border_trade",
         "office_id bigint, date date, state string, point string, type_of_trade string, "
-        "value double, file_id bigint, name string",
+        "value double, file_id bigint, date_text string, name string",
         keys=["office_id", "date"],
         release=FILE_ORDER,
         period="date",
@@ -99,4 +98,4 @@ def stream_append_points(
         )
 
     drain_folder(points.FOLDER, load, sources, warehouse, files_per_batch)
-    return winners.rows().drop("name")
+    return winners.rows().drop("date_text", "name")
