@@ -1,4 +1,4 @@
-"""The command line: ``python -m tabulary list | run | export``."""
+"""The command line: ``python -m tabulary list | ingest | run | export``."""
 
 import argparse
 import logging
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from tabulary import runner
+from tabulary.ingest import ingest
 from tabulary.jobs import JOBS
 from tabulary.runtime import build_session
 from tabulary.sinks import Warehouse
@@ -22,6 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for job in JOBS:
             print(f"{job.name:<28}{job.kind:<11}{job.summary}")
         return 0
+    if options.command == "ingest":
+        for table, count in ingest(build_session(), options.drop, options.data).items():
+            print(f"{table:<28}{count} rows written")
+        return 0
     try:
         jobs = runner.select_jobs(options.jobs)
     except ValueError as error:
@@ -62,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabulary", description="Refresh statistical tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
+    load = commands.add_parser("ingest", help="turn a folder of dropped files into input tables")
+    load.add_argument("--drop", required=True, help="folder with one subfolder per office")
+    load.add_argument("--data", required=True, help="folder of the input tables")
     run = commands.add_parser("run", parents=[shared], help="run jobs and publish their tables")
     run.add_argument("--keep-going", action="store_true", help="go on after a job has failed")
     commands.add_parser("export", parents=[shared], help="save results as CSV; publish nothing")

@@ -1,4 +1,4 @@
-"""Split CSV that is held in a column.
+"""Split and join CSV that is held in a column.
 
 Spark's reader wants files of one width and ``from_csv`` wants one record. Stored exports have
 title rows, columns that move and line breaks inside quotes, so they are split with expressions.
@@ -34,6 +34,18 @@ def csv_fields(record: ColumnOrName) -> Column:
     return F.transform(fields, _unquote)
 
 
+def csv_record(fields: ColumnOrName) -> Column:
+    """Join fields into one record, quoting those that need it. Null is written as empty."""
+    record = F.array_join(F.transform(fields, _quote), ",", "")
+    # An empty line would not count as a record.
+    return F.when(record == "", '""').otherwise(record)
+
+
+def _quote(field: Column) -> Column:
+    quoted = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
+    return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+
+
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     return (

@@ -60,7 +60,9 @@ class Job:
 
 
 _REPORTS = (
+    mirror.mirror_orphans,
     prices.price_unapplied_revisions,
+    prices.price_load_status,
     quarterly.complete_gdp_hierarchy,
     per_capita.gdp_per_capita_editions,
     per_capita.gdp_revision_history,
@@ -69,6 +71,7 @@ _REPORTS = (
     labour.labour_force_tables,
     health.public_hospital_use,
     points.trade_point_releases,
+    points.trade_point_subtotals,
     commodity.commodity_releases,
     audit.export_header_drift,
     audit.trade_damage_audit,
@@ -80,11 +83,14 @@ _REPORTS = (
     analysis.approx_trade_quantiles,
     analysis.country_rename_candidates,
     releases.sales_releases,
+    releases.house_price_releases,
     releases.unsold_releases,
     releases.launch_releases,
     releases.check_releases,
     releases.check_layouts,
     preview.property_preview,
+    preview.property_changes_by_period,
+    preview.property_failures,
     preview.diff_changed_cells,
     preview.detect_relabels,
     checks.check_table_contracts,
@@ -137,6 +143,7 @@ JOBS = (
     Job(commodity.trade_repair_months, MANUAL, changed="rebuilt"),
     Job(commodity.harmonise_trade_history, MANUAL),
     Job(exports.csv_lossless_rewrite, MANUAL),
+    Job(exports.deliver_published_tabs, MANUAL),
     Job(trade.stream_append_commodity, MANUAL),
     Job(trade.stream_append_points, MANUAL),
     Job(revisions.stream_upsert_gdp, MANUAL, changed="edition IS NOT NULL"),

@@ -90,7 +90,7 @@ def whole_sheet(*groups: ColumnOrName) -> WindowSpec:
 
 
 def topmost(where: Column, value: ColumnOrName = "r") -> Column:
-    """``value`` from the sheet's first row that meets a condition, made known to all its rows.
+    """The first non-null ``value`` among the sheet's rows that meet a condition, for all its rows.
 
     ``value`` is only evaluated on rows that meet the condition, so it may be costly.
     """

@@ -39,11 +39,29 @@ def join_spread(
     Each key's rows are salted by a hash of the columns ``by``, so a retried task sends them where
     the first attempt did. Adaptive execution splits the salted parts further if they need it.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*by), SALTS))
     copies = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    if "salts_used" in summary.columns:
+        copies = copies.where("getbit(salts_used, _salt) = 1").drop("salts_used")
+    salted = rows.withColumn("_salt", _salt(by))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def salts_used(by: Sequence[str]) -> Column:
+    """Aggregate: which salts a key's rows have. ``join_spread`` copies a summary only to those."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), _salt(by))).alias("salts_used")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], by: Sequence[str], *totals: Column, having: str = "true"
+) -> DataFrame:
+    """Add aggregates of each row's group, and keep the groups whose aggregates meet ``having``.
+
+    A window would do the same, but would take each group through one task.
+    """
+    summary = rows.groupBy(*keys).agg(salts_used(by), *totals).where(having)
+    return join_spread(rows, summary, keys, by)
+
+
 def look_up(rows: DataFrame, code: ColumnOrName, vocabulary: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: the label that a (code, label) vocabulary gives ``code``, or null."""
     entries = vocabulary.selectExpr("code AS _code", f"label AS {name}")
@@ -56,3 +74,7 @@ def recode(
     """Replace each code by its label. Codes without one stay, or become ``otherwise``."""
     recoded = F.coalesce("_label", column if otherwise is None else otherwise)
     return look_up(rows, column, vocabulary, "_label").withColumn(column, recoded).drop("_label")
+
+
+def _salt(by: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*by), SALTS)

@@ -40,8 +40,12 @@ def against_history(
 
 
 def dated_as_held(compared: DataFrame, column: str) -> DataFrame:
-    """Rows from ``against_history``, ready to be written: ``column`` becomes their date text."""
-    return compared.drop(column, "is_unseen").withColumnRenamed("date_text", column)
+    """Rows from ``against_history``, ready to be written: ``column`` becomes their date text.
+
+    Each task's rows are put in date order first, which needs no shuffle.
+    """
+    in_order = compared.sortWithinPartitions("office_id", column)
+    return in_order.drop(column, "is_unseen").withColumnRenamed("date_text", column)
 
 
 def months_to_append(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tabulary.functions import ColumnOrName
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """The keys that occur more than once, nulls being equal, with ``copies`` and ``details``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies"), *details).where("copies > 1")
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, nulls being equal, with their ``copies``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def gaps_among(periods: ColumnOrName, months: Column, start: Column) -> Column:

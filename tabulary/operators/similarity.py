@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulary.operators.joins import join_null_safe
+from tabulary.operators.joins import with_group_totals
 from tabulary.operators.reshape import stack
 from tabulary.runtime import materialize
 
@@ -23,12 +23,10 @@ def similar_sets(
     Both sides have one row per block, set ``name`` and ``element``. The result has the block,
     ``left_name``, ``right_name``, the number of ``shared`` elements and the ``similarity``.
     """
-    elements = stack(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
-    pairings = elements.groupBy(*block, "element").agg(
-        F.expr("count_if(is_left) * count_if(NOT is_left) AS pairings")
-    )
+    elements = stack(left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false AS is_left"))
+    pairings = F.expr("count_if(is_left) * count_if(NOT is_left) AS pairings")
     one_set = Window.partitionBy(*block, "is_left", "name")
-    ranked = join_null_safe(elements, pairings, [*block, "element"]).withColumns(
+    ranked = with_group_totals(elements, [*block, "element"], ["name"], pairings).withColumns(
         {
             "place": F.row_number().over(one_set.orderBy("pairings", "element")),
             "size": F.count("*").over(one_set),

@@ -8,7 +8,7 @@ leave-one-out predictions cost one aggregation and one join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.operators.joins import join_spread
+from tabulary.operators.joins import join_spread, salts_used
 
 # Votes are whole numbers of this many parts, so that sums do not depend on their order.
 _VOTE_PARTS = 1_000_000
@@ -26,9 +26,13 @@ def predict_left_out(documents: DataFrame, words: DataFrame, key: str) -> DataFr
     """
     model = (
         words.groupBy("word", "label")
-        .count()
+        .agg(F.count("*").alias("count"), salts_used([key]))
         .groupBy("word")
-        .agg(F.expr("map_from_entries(collect_list((label, count))) AS counts"), F.sum("count").alias("n"))
+        .agg(
+            F.expr("map_from_entries(collect_list((label, count))) AS counts"),
+            F.sum("count").alias("n"),
+            F.bit_or("salts_used").alias("salts_used"),
+        )
         .where("n > 1")
     )
     # The others number n - 1; dividing by n makes a word that few of them have count for less.

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulary.functions.csv import csv_record
 from tabulary.functions.numbers import plain_decimal
 from tabulary.functions.text import FORMULA_START, escape_formula
 from tabulary.operators import grid
+from tabulary.operators.reshape import project
 from tabulary.plans.trade import commodity
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import current_sources
+from tabulary.sinks.history import PUBLISHED_TAB_PREFIX, current_sources
 from tabulary.sources import Sources
+from tabulary.sources.tabs import TAB
 
 
 def csv_lossless_rewrite(
@@ -51,3 +54,20 @@ def sheet_safe_export(spark: SparkSession, data_dir: str) -> DataFrame:
             "int(escaped) AS escaped",
         )
     )
+
+
+def deliver_published_tabs(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Write every office's published tabs as CSV in its own column order, for its dashboards.
+
+    A tab is the files of ``published/delivery/table=<office_id>-<tab>`` in name order; only a large
+    one has several. Returns the number of rows delivered per office and tab.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
+    tabs = current_sources(spark, data_dir, warehouse).table("tab_rows")
+    lines = tabs.where(F.col("tab").startswith(PUBLISHED_TAB_PREFIX))
+    records = project(lines, "line_no", table=F.concat_ws("-", *TAB), value=csv_record("fields"))
+    in_order = records.orderBy("table", "line_no").drop("line_no")
+    warehouse.table("delivery", "text", partition="table").replace(in_order)
+    return lines.groupBy(*TAB).agg(F.expr("count_if(line_no != 0) AS row_count"))

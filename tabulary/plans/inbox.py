@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.functions import names
-from tabulary.operators.joins import join_spread
+from tabulary.operators.joins import with_group_totals
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.quality import fingerprints
 from tabulary.operators.reshape import project, stack
@@ -90,12 +90,14 @@ def identical_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     prints = fingerprints(sources.table("sheet_cells"), "file_id", ["sheet", "r", "c", "text", "num"])
     workbooks = materialize(_all_workbooks(sources).join(prints, "file_id"))
-    twins = ["office_id", "folder", "row_count", "fingerprint"]
-    groups = workbooks.groupBy(*twins).agg(
+    twins = with_group_totals(
+        workbooks,
+        ["office_id", "folder", "row_count", "fingerprint"],
+        ["file_id"],
         F.count("*").alias("copies"),
         F.min_by("file_id", F.struct(*FILE_ORDER)).alias("original_id"),
     )
-    return join_spread(workbooks, groups, twins, by=["file_id"]).selectExpr(
+    return twins.selectExpr(
         "file_id", "office_id", "folder", "row_count AS cell_count", "copies", "original_id"
     )
 

@@ -13,6 +13,8 @@ from tabulary.operators.reshape import project
 from tabulary.sources import Sources
 from tabulary.sources.xlsx import open_workbooks
 
+FOLDER = "labour"
+
 # Words in a file's name, the breakdown that they announce, and the row of that layout's header.
 # The first rule met wins.
 LAYOUTS = (
@@ -32,7 +34,7 @@ def labour_force_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     name = F.lower("name")
     files = project(
-        sources.files("labour").where(is_workbook("name") & F.isnotnull("content")),
+        sources.files(FOLDER).where(is_workbook("name") & F.isnotnull("content")),
         "file_id",
         "office_id",
         "content",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.csv import utf8_text
 from tabulary.functions.text import is_filled, null_to_empty, trim
 from tabulary.operators.joins import join_null_safe
-from tabulary.operators.reshape import project, stack
+from tabulary.operators.reshape import project, stack, unpivot_groups
 from tabulary.operators.revisions import keep_last
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
@@ -112,3 +112,12 @@ def mirror_sync(
     counts = plan.groupBy("office_id", "action").agg(F.count("*").alias("entries"))
     concurrently(spark, copy, lambda: warehouse.report("mirror_sync_actions", counts, logging.INFO))
     return plan.select("file_id", "entry", "office_id", "url", "target", "action", "source_md5")
+
+
+def mirror_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List fetched files and mirrored copies that no manifest names, so nothing refreshes them."""
+    sources = Sources(spark, data_dir)
+    addresses = [{"folder": F.lit(LANDED), "name": "url"}, {"folder": F.lit(COPIES), "name": "target"}]
+    named = unpivot_groups(manifest_entries(sources.files(MANIFESTS)), ["office_id"], addresses)
+    files = sources.files(LANDED, COPIES).select("file_id", "office_id", "folder", "name")
+    return join_null_safe(files, named.distinct(), named.columns, "left_anti")

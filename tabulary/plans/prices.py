@@ -156,3 +156,34 @@ def price_unapplied_revisions(
         .where(~numbers_match("held_index", "feed_index"))
         .drop("held_rows")
     )
+
+
+def price_load_status(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Tell for each month of the feed whether its tab holds it whole, in part or not at all.
+
+    The next refresh adds a ``pending`` month, but it will never complete a ``partial`` one.
+    """
+    sources = current_sources(spark, data_dir, warehouse)
+    feed = sources.feed("price_feed")
+    offered = (
+        index.incoming(feed).selectExpr(
+            "office_id", f"'{index.tab}' AS tab", "trunc(date, 'month') AS month"
+        )
+        for index in PRICE_INDEXES
+    )
+    tabs = sources.tab(*(index.tab for index in PRICE_INDEXES), date="date")
+    held = project(tabs, "office_id", "tab", "line_no", month=text_month("date"))
+    status = (
+        F.when(F.expr("held_rows = 0"), "pending")
+        .when(F.expr("held_rows < feed_rows"), "partial")
+        .otherwise("loaded")
+    )
+    return (
+        stack(held, *offered)
+        .groupBy("office_id", "tab", "month")
+        .agg(F.expr("count_if(line_no IS NULL) AS feed_rows"), F.count("line_no").alias("held_rows"))
+        .where("feed_rows > 0")
+        .withColumn("status", status)
+    )

@@ -144,5 +144,6 @@ def _failures(table: PropertyTable, facts: DataFrame) -> DataFrame:
     found = F.map_from_arrays(
         F.lit(list(checks)), F.array(*(example.cast("string") for example in checks.values()))
     )
-    failures = offices.select("office_id", F.explode(found).alias("reason", "example"))
+    dataset = F.lit(table.name).alias("dataset")
+    failures = offices.select("office_id", dataset, F.explode(found).alias("reason", "example"))
     return failures.where("example IS NOT NULL")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tabulary.operators.numbering import first_rows
 from tabulary.operators.reshape import project, stack, unpivot_groups
 from tabulary.plans.property.build import Build, build, build_all
 from tabulary.plans.property.publish import live_tab
-from tabulary.plans.property.tables import SALES, TABLES, UNSOLD
+from tabulary.plans.property.tables import SALES, TABLES, UNSOLD, PropertyTable
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
@@ -78,6 +79,13 @@ def _examples(differences: DataFrame) -> DataFrame:
     return first_rows(changes, group, ["example"], EXAMPLES_PER_CHANGE)
 
 
+def _all_differences(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    def compare(table: PropertyTable) -> DataFrame:
+        return materialize(_differences(build(table, sources), sources, warehouse))
+
+    return stack(*concurrently(sources.spark, *(partial(compare, table) for table in TABLES)))
+
+
 def property_preview(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -86,8 +94,7 @@ def property_preview(
     The same counts by period, and a few examples of each kind of change, are written as reports.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    builds = build_all(TABLES, sources)
-    differences = materialize(stack(*(_differences(built, sources, warehouse) for built in builds)))
+    differences = _all_differences(sources, warehouse)
     by_period, examples = _counted(differences, "period"), _examples(differences)
     concurrently(
         spark,
@@ -97,6 +104,20 @@ def property_preview(
     return _counted(differences)
 
 
+def property_changes_by_period(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Break the preview's counts down by period, to tell new quarters from altered history."""
+    sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
+    return _counted(_all_differences(sources, warehouse), "period")
+
+
+def property_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every reason that keeps an office's property table from being built, with an example."""
+    builds = build_all(TABLES, Sources(spark, data_dir))
+    return stack(*(built.failures for built in builds))
+
+
 def diff_changed_cells(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

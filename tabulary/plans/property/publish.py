@@ -46,9 +46,7 @@ def publish(builds: Sequence[Build], sources: Sources, warehouse: Warehouse) ->
         "'would shrink' AS reason",
         "concat(live_rows, ' rows to ', new_rows) AS example",
     )
-    failures = stack(
-        refusals, *(built.failures.withColumn("dataset", F.lit(built.table.name)) for built in builds)
-    )
+    failures = stack(refusals, *(built.failures for built in builds))
     report = "_".join(["property", *(built.table.name for built in builds), "failures"])
     concurrently(
         sources.spark,

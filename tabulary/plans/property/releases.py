@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.operators.joins import join_null_safe
+from tabulary.operators.joins import join_null_safe, with_group_totals
 from tabulary.operators.layout import sound_rows, verdicts
 from tabulary.operators.quality import copies_agree
 from tabulary.operators.reshape import project, stack
@@ -11,6 +11,7 @@ from tabulary.plans.property.readers import LAUNCH_MEASURES
 from tabulary.plans.property.tables import (
     HALF_YEAR_RELEASE,
     LAUNCHES,
+    PRICES,
     SALES,
     TABLES,
     UNSOLD,
@@ -22,8 +23,8 @@ from tabulary.sources import Sources
 
 def with_copies(workbooks: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``copies``: the number of workbooks with the same keys and release; 0 without one."""
-    counts = workbooks.groupBy(*keys, "release").agg(F.count("release").alias("copies"))
-    return join_null_safe(workbooks, counts, [*keys, "release"])
+    copies = F.count("release").alias("copies")
+    return with_group_totals(workbooks, [*keys, "release"], ["file_id"], copies)
 
 
 def rivals_agree(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -44,6 +45,13 @@ def sales_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def house_price_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six house price statistics per state and year, from every readable release."""
+    return _release_rows(PRICES, Sources(spark, data_dir)).select(
+        "file_id", "office_id", "year", "state", "measure", "house_price"
+    )
+
+
 def unsold_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home state's unsold homes by status, price band and type, from every sound release."""
     figures = ("units_launched", "units_unsold", "unsold_value")

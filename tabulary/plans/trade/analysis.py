@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.labels import chapter_code
 from tabulary.functions.numbers import total
 from tabulary.functions.text import is_filled
-from tabulary.operators.joins import join_null_safe, look_up, recode
+from tabulary.operators.joins import look_up, recode, with_group_totals
 from tabulary.operators.numbering import first_rows
 from tabulary.operators.similarity import similar_sets
 from tabulary.plans.trade import commodity
@@ -125,7 +125,7 @@ def country_rename_candidates(
     """
     sources = current_sources(spark, data_dir, warehouse)
     partner = ["office_id", "country"]
-    span = (F.min("first").alias("first"), F.max("last").alias("last"))
+    span = (F.min("first").alias("started"), F.max("last").alias("stopped"))
     padded = F.regexp_replace("hs", r"^[0-9]\z", "0$0").alias("element")
     chapters = materialize(
         commodity.typed_trade(sources.table(commodity.TABLE))
@@ -133,12 +133,11 @@ def country_rename_candidates(
         .agg(F.min("month").alias("first"), F.max("month").alias("last"))
         .where(is_filled("country") & F.isnotnull("first"))
     )
-    lives = chapters.groupBy(*partner).agg(*span)
-    sets = join_null_safe(chapters.drop("first", "last"), lives, partner)
+    sets = with_group_totals(chapters, partner, ["element"], *span)
     members = ("office_id", "country AS name", "element")
     pairs = similar_sets(
-        sets.selectExpr(*members, "add_months(last, 1) AS switch_month"),
-        sets.selectExpr(*members, "first AS switch_month"),
+        sets.selectExpr(*members, "add_months(stopped, 1) AS switch_month"),
+        sets.selectExpr(*members, "started AS switch_month"),
         ["office_id", "switch_month"],
         MIN_RENAME_SIMILARITY,
     )

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.numbers import numbers_match, total
 from tabulary.functions.text import snake_case
 from tabulary.operators import grid
-from tabulary.operators.joins import join_spread
-from tabulary.operators.quality import repeated_keys
+from tabulary.operators.joins import with_group_totals
 from tabulary.operators.reshape import stack
 from tabulary.plans.trade import commodity
 from tabulary.sinks import Warehouse
@@ -109,13 +108,15 @@ def check_unique_keys(
 ) -> DataFrame:
     """Report every published row that shares its key, and whether the copies' values conflict."""
     lines = current_sources(spark, data_dir, warehouse).table(commodity.TABLE)
-    repeated = repeated_keys(
+    return with_group_totals(
         lines,
         commodity.KEY,
+        ["line_no"],
+        F.count("*").alias("copies"),
         F.min("line_no").alias("first_line"),
         F.expr("min(trade_values) != max(trade_values) AS conflicting"),
+        having="copies > 1",
     )
-    return join_spread(lines, repeated, commodity.KEY, by=["line_no"])
 
 
 def trade_month_outliers(

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tabulary.functions.labels import classify
 from tabulary.functions.names import name_month
-from tabulary.functions.numbers import to_number
+from tabulary.functions.numbers import ABSOLUTE_TOLERANCE, to_number, total
 from tabulary.functions.text import extract, title_case, trim, without_spaces
 from tabulary.operators import grid
 from tabulary.operators.joins import join_null_safe, recode
 from tabulary.operators.loads import months_to_append
 from tabulary.operators.reshape import constant, project, unpivot_groups
-from tabulary.operators.revisions import FILE_ORDER, keep_newest
+from tabulary.operators.revisions import FILE_ORDER, first_by, keep_newest
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import PublishedTab
@@ -38,12 +38,21 @@ BLOCK_HEADINGS = {"Export": ("EKSPORT", "EXPORTS"), "Import": ("IMPORT", "IMPORT
 HEADING_ROWS = 10
 PERIOD_ROWS = 12
 
+# Figures have two decimals, so each may be off by half of the last.
+ROUNDING_PER_FIGURE = 0.005
+
 
 def read_releases(sources: Sources, workbooks: DataFrame) -> DataFrame:
     """One row per border point and direction in each workbook that tells its month.
 
     A state's own row is the subtotal of its points and is dropped, unless the state has none.
     """
+    points = _read_outlines(sources, workbooks).where("is_subtotal IS NOT TRUE").drop("is_subtotal")
+    return recode(points, "point", sources.vocabulary("point"))
+
+
+def _read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
+    """Every labelled row with a figure, from the first state on, once per direction."""
     months = sources.month_names()
     dated = workbooks.withColumn("date", name_month("name", months))
     preference = classify(without_spaces("sheet"), SHEET_PREFERENCE)
@@ -68,12 +77,12 @@ def read_releases(sources: Sources, workbooks: DataFrame) -> DataFrame:
     points = (
         join_null_safe(outline, states, ["office_id", "capitals"], "left")
         .withColumn("state", grid.fill_down(F.expr("if(is_subtotal IS NULL, NULL, point)")))
-        .where("state IS NOT NULL AND is_subtotal IS NOT TRUE")
+        .where("state IS NOT NULL")
         .dropna("all", subset=list(BLOCK_HEADINGS))
     )
     return unpivot_groups(
-        recode(points, "point", sources.vocabulary("point")),
-        [*workbooks.columns, "r", "date", "state", "point"],
+        points,
+        [*workbooks.columns, "r", "date", "state", "point", "is_subtotal"],
         [{"type_of_trade": F.lit(name), "value": name} for name in BLOCK_HEADINGS],
     )
 
@@ -101,6 +110,27 @@ def trade_point_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trade_point_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the points read for each state add up to the subtotal that the load drops.
+
+    A mismatch means that a row was lost, or that an unknown state's points went to the one above.
+    """
+    sources = Sources(spark, data_dir)
+    allowed = ROUNDING_PER_FIGURE * (F.col("points") + 1) + ABSOLUTE_TOLERANCE
+    return (
+        _read_outlines(sources, sources.workbooks(FOLDER))
+        .withColumn("point_value", F.expr("if(is_subtotal, NULL, value)"))
+        .groupBy("file_id", "office_id", "date", "state", "type_of_trade")
+        .agg(
+            first_by(F.expr("if(is_subtotal, value, NULL)"), "r").alias("subtotal"),
+            F.count("point_value").alias("points"),
+            total("point_value").alias("points_sum"),
+        )
+        .where("subtotal IS NOT NULL")
+        .withColumn("mismatch", F.expr("abs(subtotal - points_sum)") > allowed)
+    )
+
+
 def trade_by_point(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -66,7 +66,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All are attempted. Their results come back in order, or the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
@@ -82,7 +82,5 @@ def _scratch_folder(spark: SparkSession) -> str:
         parent = shared_folder(spark)
         key = (spark.sparkContext.applicationId, parent)
         if key not in _scratch_folders:
-            folder = f"{parent}/tabulary-scratch-{uuid.uuid4().hex}"
-            Storage(spark, folder).make_temporary(folder)
-            _scratch_folders[key] = folder
+            _scratch_folders[key] = Storage(spark, parent).new_scratch_folder(parent)
         return _scratch_folders[key]

@@ -23,13 +23,14 @@ _CSV = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 # A file with line breaks inside fields cannot be split between readers, so files are kept short.
-_WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 2_000_000}, "parquet": {}}
-_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "mode": "FAILFAST"}, "parquet": {}}
+_WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 2_000_000}}
+_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "mode": "FAILFAST"}}
 
 
 class ShrinkRefused(Exception):
@@ -67,7 +68,7 @@ class Dataset:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows published now. The frame is valid until they are replaced."""
-        options = _READ_OPTIONS[self.file_format]
+        options = _READ_OPTIONS.get(self.file_format, {})
         return self.spark.read.load(self.path, self.file_format, schema, **options)
 
     def replace(self, rows: DataFrame, min_rows: int = 0) -> int:
@@ -86,7 +87,7 @@ class Dataset:
             staging,
             self.file_format,
             partitionBy=self.partition,
-            **_WRITE_OPTIONS[self.file_format],
+            **_WRITE_OPTIONS.get(self.file_format, {}),
         )
         count = written.get["rows"]
         if count < min_rows:

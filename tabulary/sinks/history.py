@@ -4,16 +4,19 @@ Such a table starts as what earlier tooling published, given among the inputs, a
 warehouse from its first load on. It is partitioned by ``segment``: the inherited rows, and one
 segment per load. An append therefore writes only its own rows and shows them with one rename, and
 held rows are never parsed and written back, so they keep their exact text.
+
+New lines are numbered beyond their office's last line, with gaps. Consecutive numbers would take an
+office's whole load through one task.
 """
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulary.functions import ColumnOrName
 from tabulary.functions.numbers import plain_decimal
-from tabulary.functions.text import null_to_empty
+from tabulary.functions.text import is_filled, null_to_empty
 from tabulary.operators.joins import join_spread
 from tabulary.operators.reshape import project, stack
 from tabulary.runtime import materialize
@@ -22,38 +25,23 @@ from tabulary.sources import Sources
 from tabulary.sources.schemas import SCHEMAS
 from tabulary.sources.tabs import named_fields
 
-INHERITED = "inherited"
-HEADERS = "headers"
 PUBLISHED_TAB_PREFIX = "live_"
 
-
-def current_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Sources:
-    """The inputs, with each published table as the warehouse now holds it, if it does."""
-    sources, overrides = Sources(spark, data_dir), {}
-    for name in warehouse.table_names() if warehouse else ():
-        if name in SCHEMAS:
-            overrides[name] = PublishedText(warehouse, sources, name).lines().drop("segment")
-        elif name.startswith(PUBLISHED_TAB_PREFIX):
-            others = overrides.get("tab_rows", sources.table("tab_rows")).where(F.col("tab") != name)
-            lines = PublishedTab(warehouse, sources, name, {}).lines().drop("segment")
-            overrides["tab_rows"] = stack(others, lines)
-    return Sources(spark, data_dir, overrides)
-
-
-def as_text(rows: DataFrame, column: str) -> Column:
-    """A column as a published cell: plain decimals, ISO dates, and '' for a missing value."""
-    is_double = rows.schema[column].dataType.simpleString() == "double"
-    return null_to_empty(plain_decimal(column) if is_double else F.col(column).cast("string"))
+_INHERITED = "inherited"
+_HEADERS = "headers"
+_LOAD = "load-"
 
 
 class _History:
-    """What both shapes of published table share: the seed, the segments and the load's name."""
+    """What both shapes of published table share: the seed, the segments and this load's name."""
 
     def __init__(self, warehouse: Warehouse, name: str, seed: DataFrame):
         self.name = name
-        self.load = f"load-{warehouse.run_date}-{uuid.uuid4().hex[:8]}"
         self._dataset = warehouse.table(name, partition="segment")
         self._seed = seed
+        loads = [segment for segment in self._dataset.partitions() if segment.startswith(_LOAD)]
+        last_load = max((int(load.removeprefix(_LOAD)) for load in loads), default=0)
+        self._load = f"{_LOAD}{last_load + 1:06}"
 
     def lines(self) -> DataFrame:
         """Everything that the table holds now, each line with its ``segment``."""
@@ -61,18 +49,20 @@ class _History:
 
     def is_new(self) -> Column:
         """True for the lines that this load has written."""
-        return F.col("segment") == self.load
+        return F.col("segment") == self._load
 
-    def _in_segment(self, rows: DataFrame) -> DataFrame:
-        return rows if "segment" in rows.columns else rows.withColumn("segment", F.lit(self.load))
+    def _in_sequence(self, rows: DataFrame) -> DataFrame:
+        """Give new rows their ``segment``, and their ``_offset`` from the office's last line."""
+        segment = F.col("segment") if "segment" in rows.columns else F.lit(self._load)
+        return rows.withColumns({"segment": segment, "_offset": F.monotonically_increasing_id() + 1})
 
     def _add_segments(self, lines: DataFrame) -> None:
         """Publish whole segments, refusing a write with fewer lines than it takes over."""
         if self._dataset.exists():
-            taken_over = self.lines().where(F.col("segment") == HEADERS)
+            taken_over = self.lines().where(F.col("segment") == _HEADERS)
         else:
             taken_over = self._seed
-            lines = stack(self._seed.where(F.col("segment") == INHERITED), lines)
+            lines = stack(self._seed.where(F.col("segment") == _INHERITED), lines)
         self._dataset.replace_partitions(lines, min_rows=taken_over.count())
 
 
@@ -85,7 +75,7 @@ class PublishedTab(_History):
     def __init__(
         self, warehouse: Warehouse, sources: Sources, name: str, columns: Mapping[str, str]
     ):
-        segment = F.when(F.expr("line_no = 0"), HEADERS).otherwise(INHERITED)
+        segment = F.when(F.expr("line_no = 0"), _HEADERS).otherwise(_INHERITED)
         super().__init__(warehouse, name, sources.tab_lines(name).withColumn("segment", segment))
         self.columns = columns
 
@@ -96,74 +86,80 @@ class PublishedTab(_History):
     def unfilled_columns(self, rows: DataFrame) -> DataFrame:
         """The headers, by office, that an append of ``rows`` would leave blank."""
         filled = F.lit(list(self._delivered(rows).values()))
-        unfilled = F.explode(F.array_except("fields", filled)).alias("column_name")
-        return self.lines().where("line_no = 0").select("office_id", "tab", unfilled)
+        unfilled = F.explode(F.array_except(F.filter("fields", is_filled), filled))
+        return project(self.lines().where("line_no = 0"), "office_id", "tab", column_name=unfilled)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows after each office's last line, in that office's column order.
 
         Rows that name their own ``segment`` replace what that segment held.
         """
-        self._add_segments(self._laid_out(rows, self.lines()))
+        self._add_segments(self._laid_out(rows))
 
     def upsert(self, kept: DataFrame, rows: DataFrame) -> None:
         """Rewrite the tab as the ``kept`` part of ``rows()`` followed by the new ``rows``."""
-        lines = self.lines()
-        self._dataset.replace(stack(kept.select(lines.columns), self._laid_out(rows, lines)))
+        self._dataset.replace(stack(kept.select(self._seed.columns), self._laid_out(rows)))
 
     def replace_offices(self, rows: DataFrame, offices: DataFrame) -> None:
         """Give ``offices`` their ``rows`` under the job's own header. Others stay as they are."""
         others = join_spread(self.lines(), offices, ["office_id"], ["line_no"], "left_anti")
         chosen = join_spread(rows, offices, ["office_id"], rows.columns, "left_semi")
-        header = F.lit(list(self.columns.values()))
-        fields = F.array(*(as_text(rows, column) for column in self.columns))
+        fields = F.array(*(_as_text(rows, column) for column in self.columns))
         self._dataset.replace(
             stack(
                 others,
-                self._as_lines(offices, F.lit(0), header, F.lit(HEADERS)),
-                self._as_lines(chosen, _line_after(F.lit(0)), fields, F.lit(self.load)),
+                self._header_lines(offices, F.lit(list(self.columns.values()))),
+                self._lines(self._in_sequence(chosen), "_offset", fields),
             )
         )
 
-    def _laid_out(self, rows: DataFrame, lines: DataFrame) -> DataFrame:
-        """All offices' header lines, and ``rows`` as lines beneath them.
-
-        A header that lacks one of the delivered columns gains it, to the right of every held field.
-        An office without the tab thereby gets the job's own header.
-        """
-        rows, delivered = materialize(rows), self._delivered(rows)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """All offices' header lines, and ``rows`` as lines beneath them."""
+        delivered = self._delivered(rows)
         names = F.lit(list(delivered.values()))
-        shapes = stack(lines, rows.select("office_id")).groupBy("office_id").agg(
-            F.expr("coalesce(max(fields) FILTER (WHERE line_no = 0), array()) AS _header"),
-            F.expr("coalesce(max(array_size(fields)), 0) AS _width"),
-            F.max("line_no").alias("_last_line"),
-        )
-        lacking = F.array_except(names, "_header")
-        padding = F.expr("array_repeat('', _width - size(_header))")
-        widened = F.when(F.size(lacking) > 0, F.concat("_header", padding, lacking))
-        layouts = shapes.withColumn("_header", F.coalesce(widened, "_header"))
-
-        texts = F.map_from_arrays(names, F.array(*(as_text(rows, name) for name in delivered)))
-        placed = join_spread(self._in_segment(rows), layouts, ["office_id"], by=rows.columns)
-        fields = F.expr("transform(_header, name -> coalesce(_texts[name], ''))")
+        texts = F.array(*(_as_text(rows, column) for column in delivered))
+        new = self._in_sequence(rows.withColumn("texts", texts))
+        new = materialize(new.select("office_id", "segment", "_offset", "texts"))
+        layouts = self._layouts(new, names)
+        placed = join_spread(new, layouts, ["office_id"], by=["_offset"])
+        by_name = placed.withColumn("texts", F.map_from_arrays(names, "texts"))
+        fields = F.expr("transform(header, name -> coalesce(texts[name], ''))")
         return stack(
-            self._as_lines(layouts, F.lit(0), F.col("_header"), F.lit(HEADERS)),
-            self._as_lines(
-                placed.withColumn("_texts", texts),
-                _line_after(F.col("_last_line")),
-                fields,
-                F.col("segment"),
-            ),
+            self._header_lines(layouts, "header"),
+            self._lines(by_name, F.expr("greatest(last_line, 0) + _offset"), fields),
         )
 
+    def _layouts(self, new: DataFrame, names: Column) -> DataFrame:
+        """Each office's ``header`` and ``last_line``.
+
+        A header that lacks one of ``names`` gains it, to the right of every held field. Nothing
+        delivered is lost that way, and an office without the tab gets the job's own header.
+        """
+        shapes = (
+            stack(self.lines(), new.select("office_id"))
+            .groupBy("office_id")
+            .agg(
+                F.expr("coalesce(max(fields) FILTER (WHERE line_no = 0), array()) AS header"),
+                F.expr("coalesce(max(array_size(fields)), 0) AS width"),
+                F.expr("max(line_no) AS last_line"),
+                F.expr("any(line_no IS NULL) AS has_new_rows"),
+            )
+        )
+        lacking = F.array_except(names, "header")
+        padding = F.expr("array_repeat('', width - size(header))")
+        needs_more = F.col("has_new_rows") & (F.size(lacking) > 0)
+        widened = F.when(needs_more, F.concat("header", padding, lacking))
+        return shapes.withColumn("header", F.coalesce(widened, "header"))
+
     def _delivered(self, rows: DataFrame) -> dict[str, str]:
         return {name: header for name, header in self.columns.items() if name in rows.columns}
 
-    def _as_lines(
-        self, rows: DataFrame, line_no: Column, fields: Column, segment: Column
-    ) -> DataFrame:
+    def _header_lines(self, offices: DataFrame, fields: ColumnOrName) -> DataFrame:
+        return self._lines(offices.withColumn("segment", F.lit(_HEADERS)), F.lit(0), fields)
+
+    def _lines(self, rows: DataFrame, line_no: ColumnOrName, fields: ColumnOrName) -> DataFrame:
         tab = F.lit(self.name)
-        return project(rows, "office_id", tab=tab, line_no=line_no, fields=fields, segment=segment)
+        return project(rows, "office_id", "segment", tab=tab, line_no=line_no, fields=fields)
 
 
 class PublishedText(_History):
@@ -171,7 +167,7 @@ class PublishedText(_History):
 
     def __init__(self, warehouse: Warehouse, sources: Sources, name: str):
         seed = sources.table(name)
-        super().__init__(warehouse, name, seed.withColumn("segment", F.lit(INHERITED)))
+        super().__init__(warehouse, name, seed.withColumn("segment", F.lit(_INHERITED)))
         self._text_columns = seed.drop("office_id", "line_no").columns
 
     def rows(self) -> DataFrame:
@@ -190,16 +186,28 @@ class PublishedText(_History):
         self._dataset.replace(stack(kept.select(self._seed.columns), self._as_lines(rows)))
 
     def _as_lines(self, rows: DataFrame) -> DataFrame:
-        ends = self.lines().groupBy("office_id").agg(F.max("line_no").alias("_last_line"))
-        placed = join_spread(self._in_segment(rows), ends, ["office_id"], rows.columns, "left")
-        texts = {column: as_text(rows, column) for column in self._text_columns}
-        line_no = _line_after(F.col("_last_line"))
+        ends = self.lines().groupBy("office_id").agg(F.max("line_no").alias("last_line"))
+        placed = self._in_sequence(join_spread(rows, ends, ["office_id"], rows.columns, "left"))
+        texts = {column: _as_text(rows, column) for column in self._text_columns}
+        line_no = F.expr("greatest(last_line, 0) + _offset")
         return project(placed, "office_id", "segment", line_no=line_no, **texts)
 
 
-def _line_after(last_line: Column) -> Column:
-    """A line number beyond ``last_line``, unique but with gaps.
+def current_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Sources:
+    """The inputs, with each published table as the warehouse now holds it, if it does."""
+    sources = Sources(spark, data_dir)
+    overrides = {}
+    for name in warehouse.table_names() if warehouse else ():
+        if name in SCHEMAS:
+            overrides[name] = PublishedText(warehouse, sources, name).lines().drop("segment")
+        elif name.startswith(PUBLISHED_TAB_PREFIX):
+            tabs = overrides.get("tab_rows", sources.table("tab_rows"))
+            lines = PublishedTab(warehouse, sources, name, {}).lines().drop("segment")
+            overrides["tab_rows"] = stack(tabs.where(F.col("tab") != name), lines)
+    return Sources(spark, data_dir, overrides)
+
 
-    Consecutive numbers would take an office's whole load through one task.
-    """
-    return F.greatest(last_line, F.lit(0)) + 1 + F.monotonically_increasing_id()
+def _as_text(rows: DataFrame, column: str) -> Column:
+    """A column as a published cell: plain decimals, ISO dates, and '' for a missing value."""
+    is_double = rows.schema[column].dataType.simpleString() == "double"
+    return null_to_empty(plain_decimal(column) if is_double else F.col(column).cast("string"))

@@ -37,11 +37,15 @@ class Sources:
         self.root = str(root).rstrip("/")
         self._overrides = overrides or {}
 
+    def path(self, name: str) -> str:
+        """Where an input table is stored."""
+        return f"{self.root}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
         if name in self._overrides:
             return self._overrides[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def feed(self, name: str) -> DataFrame:
         """A publisher's typed feed, with NaN read as a missing figure."""
@@ -55,7 +59,7 @@ class Sources:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source only takes a folder or a glob, and a table may be a single file.
-        return reader.parquet(self._path("{" + name + "}"))
+        return reader.parquet(self.path("{" + name + "}"))
 
     def tab_lines(self, *tabs: str) -> DataFrame:
         """The header lines and rows of the named tabs, for all offices."""
@@ -113,8 +117,5 @@ class Sources:
 
     @cached_property
     def _lookups_are_small(self) -> bool:
-        path = self._path("lookups")
+        path = self.path("lookups")
         return Storage(self.spark, path).size(path) <= MAX_BROADCAST_BYTES
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"

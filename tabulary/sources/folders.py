@@ -1,14 +1,18 @@
 """Read files that lie in ordinary folders."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulary.functions.names import is_workbook
+from tabulary.functions.text import extract
 from tabulary.sources.xlsx import open_workbooks
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``name``, ``modified_at`` and ``content`` of the files below a folder.
+    """The ``path``, ``name``, ``modified_at`` (UTC) and ``content`` of the files below a folder.
 
     Spark passes over empty files and names that start with a dot or an underscore.
     """
@@ -25,3 +29,26 @@ def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of all workbooks below a folder, by ``path``; a corrupt one gives a failed row."""
     workbooks = scan_folder(spark, folder).where(is_workbook("name"))
     return open_workbooks(workbooks.select("path", "content"))
+
+
+def scan_family(
+    spark: SparkSession, pattern: str, schema: StructType, tags: Mapping[str, str]
+) -> DataFrame:
+    """Stack the Parquet or CSV files that match a glob, in one scan.
+
+    ``tags`` gives a regex for each column that is told by a file's path and not stored in it. A
+    ``line_no`` column in ``schema`` keeps the order of each file's rows. A Parquet file may lack
+    columns; a CSV file must have exactly the stored ones.
+    """
+    stored = StructType([field for field in schema if field.name not in (*tags, "line_no")])
+    if pattern.endswith(".csv"):
+        options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+        # A multi-line CSV file is read by one task from top to bottom, so these ids follow it.
+        rows, order = spark.read.csv(pattern, stored, **options), F.monotonically_increasing_id()
+    else:
+        rows, order = spark.read.schema(stored).parquet(pattern), F.col("_metadata.row_index")
+    told = {
+        name: extract("_metadata.file_path", regex).cast(schema[name].dataType)
+        for name, regex in tags.items()
+    }
+    return rows.withColumns({**told, "line_no": order + 1}).select(schema.names)

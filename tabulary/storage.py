@@ -3,6 +3,8 @@
 They go through the session's Hadoop client, so every address that Spark can write to works here.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,10 @@ class Storage:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path matches a glob."""
+        return bool(self._files.globStatus(self._path(pattern)))
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -39,9 +45,9 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def make_temporary(self, folder: str) -> None:
-        """Create a new folder that is removed again when this application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def new_scratch_folder(self, parent: str) -> str:
+        """Create a folder with a fresh name. It alone is removed when this application ends."""
+        folder = f"{parent}/tabulary-scratch-{uuid.uuid4().hex}"
         self._files.mkdirs(self._path(folder))
         self._files.deleteOnExit(self._path(folder))
+        return folder

@@ -94,6 +94,14 @@ def mirror_sync(t):
             yield file.file_id, entry, file.office_id, url, target, action, digest
 
 
+def mirror_orphans(t):
+    entries = list(mirror_sync(t))
+    named = {(e[2], "landed", e[3]) for e in entries} | {(e[2], "mirror", e[4]) for e in entries}
+    for file in t.files("landed", "mirror"):
+        if (file.office_id, file.folder, file.name) not in named:
+            yield file.file_id, file.office_id, file.folder, file.name
+
+
 def refresh_all_datasets(t):
     entries = list(mirror_sync(t))
     yield "mirror_sync", 1, "ok", len(entries), sum(row[5] == "publish" for row in entries)

@@ -59,6 +59,11 @@ def sales_releases(t):
         yield from ((f.file_id, *row[:3], f.office_id, f.period, *row[3:]) for row in f.rows)
 
 
+def house_price_releases(t):
+    for f in _dated(t, "prices"):
+        yield from ((f.file_id, f.office_id, f.period.year, *row) for row in f.rows)
+
+
 def unsold_releases(t):
     for f in _dated(t, "unsold"):
         yield from ((f.file_id, *row[:3], f.office_id, f.period, *row[3:]) for row in f.rows)
@@ -253,6 +258,15 @@ def property_preview(t):
             yield office, dataset, *change_counts(live, new)
 
 
+def property_changes_by_period(t):
+    for dataset in FOLDERS:
+        at = 1 if dataset == "prices" else 0
+        for office, *both in sides(t, dataset):
+            for period in {key[at] for side in both for key in side}:
+                parts = ({k: x for k, x in side.items() if k[at] == period} for side in both)
+                yield office, dataset, period and str(period), *change_counts(*parts)
+
+
 def diff_changed_cells(t):
     for office, live, new in sides(t, "sales"):
         for key in live.keys() | new.keys():

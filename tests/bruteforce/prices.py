@@ -1,6 +1,7 @@
 """Price indexes."""
 
 import re
+from collections import Counter
 from datetime import date
 
 from tests.bruteforce import values as v
@@ -84,3 +85,13 @@ def export_dated_snapshots(t):
             dates, blanks = [row.date for row in rows], sum(row.index is None for row in rows)
             for run_date in (date(2025, 6, 24), date(2025, 7, 1)):
                 yield run_date, dataset, office, len(rows), blanks, min(dates), max(dates)
+
+
+def price_load_status(t):
+    for dataset in WANTED:
+        tab = f"live_{dataset}"
+        held = Counter((line.office, tab, v.text_month(line["date"])) for line in t.tab(tab))
+        feed = Counter((row.office_id, tab, v.month_of(row.date)) for row in incoming(t, dataset))
+        for key, count in feed.items():
+            status = "loaded" if held[key] >= count else "partial" if held[key] else "pending"
+            yield *key, count, held[key], status

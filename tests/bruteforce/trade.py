@@ -11,7 +11,7 @@ from tests.bruteforce.prices import appender
 from tests.bruteforce.tables import Sheet, is_csv, is_workbook, later
 
 
-def _point_rows(t, file):
+def _point_rows(t, file, subtotals=False):
     sheets = t.sheets(file)
     sheet = v.first(s for n in ("12", "14", "") for s in sheets if n in re.sub(v.SPACE, "", s.name))
     if not sheet:
@@ -30,8 +30,8 @@ def _point_rows(t, file):
         known = states.get(label.upper())
         state = v.title(label) if known else state
         figures = {direction: sheet.number(r, c) for direction, c in columns.items()}
-        is_point = label and state and not (known and known.has_points)
-        if is_point and v.first(figures.values()) is not None:
+        is_wanted = label and state and bool(known and known.has_points) == subtotals
+        if is_wanted and v.first(figures.values()) is not None:
             for direction, value in figures.items():
                 yield r, direction, when, state, t.recode("point", v.title(label)), value
 
@@ -42,6 +42,20 @@ def trade_point_releases(t):
             yield file.file_id, r, direction, file.office_id, *rest
 
 
+def trade_point_subtotals(t):
+    def figures(file, subtotals):
+        rows = (row for row in _point_rows(t, file, subtotals) if row[-1] is not None)
+        return v.grouped(rows, lambda row: (row[2], row[3], row[1]))
+
+    for file in t.workbooks("trade_points"):
+        points = figures(file, subtotals=False)
+        for key, rows in figures(file, subtotals=True).items():
+            stated, count = rows[0][-1], len(points[key])
+            summed = v.added(row[-1] for row in points[key])
+            mismatch = abs(stated - summed) > 0.005 * (count + 1) + 1e-6
+            yield file.file_id, file.office_id, *key, stated, count, summed, mismatch
+
+
 def _new_points(t):
     text_of = appender([(line.office, line["Date"]) for line in t.tab("live_trade_points")])
     months = {}

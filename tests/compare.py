@@ -1,4 +1,4 @@
-"""Compare tables as multisets of rows."""
+"""Compare tables as multisets of rows, and read back what a run has written."""
 
 import math
 from collections import Counter
@@ -34,3 +34,17 @@ def _alike(left, right):
         else a == b
         for a, b in zip(left, right)
     )
+
+
+def published_lines(warehouse, tab, office_id=1):
+    """An office's published tab from its header down, each line with | between its fields."""
+    lines = warehouse.spark.read.parquet(f"{warehouse.root}/published/{tab}").collect()
+    lines = sorted((line.line_no, line.fields) for line in lines if line.office_id == office_id)
+    assert len({line_no for line_no, _ in lines}) == len(lines)
+    return ["|".join(fields) for _, fields in lines]
+
+
+def reported(warehouse, name, *columns):
+    """The given columns of a report, sorted."""
+    report = warehouse.spark.read.parquet(f"{warehouse.root}/reports/{warehouse.run_date}/{name}")
+    return sorted(map(tuple, report.select(*columns).collect()))
