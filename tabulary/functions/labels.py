@@ -35,8 +35,9 @@ def classify(text: ColumnOrName, rules: Sequence[tuple[str, object]]) -> Column:
 def chapter_code(text: ColumnOrName) -> Column:
     """A commodity chapter as at least two digits: ``="5"`` gives ``05``. Other text stays."""
     digits = F.regexp_replace(text, "[^0-9]+", "")
-    count = F.length(digits)
-    return F.coalesce(F.when(count > 1, digits).when(count == 1, F.lpad(digits, 2, "0")), text)
+    padded = F.regexp_replace(digits, "^.$", "0$0")
+    is_untidy = F.rlike(text, F.lit(r"^(?![0-9]{2,}+\z)[^0-9]*+[0-9]"))
+    return F.coalesce(F.when(is_untidy, padded), text)
 
 
 def house_type(text: ColumnOrName) -> Column:

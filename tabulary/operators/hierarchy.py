@@ -63,7 +63,8 @@ def follow_renames(renames: DataFrame) -> DataFrame:
             )
         )
         reach *= 2
-    return _with_continuation(chains).selectExpr(*chains.columns, "next_label IS NOT NULL AS cyclic")
+    goes_on = "next_label IS NOT NULL AS cyclic"
+    return _with_continuation(chains).selectExpr(*chains.columns, goes_on)
 
 
 def _with_continuation(chains: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def against_history(
     texts = held.groupBy("office_id", column).agg(F.min("line_no").alias("line_no"))
     is_iso = null_to_empty(column).rlike(f"^{SPACE}*{ISO_DATE}")
     histories = texts.groupBy("office_id").agg(
-        F.collect_set(text_month(column)).alias("_months"), F.min_by(is_iso, "line_no").alias("_iso")
+        F.collect_set(text_month(column)).alias("_months"),
+        F.min_by(is_iso, "line_no").alias("_iso"),
     )
     text = (
         F.when(F.isnull("_iso"), F.date_format(column, default))

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tabulary.operators.revisions import first_by
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    pairs = ((F.lit(name), value) for name, value in fields.items())
+    return F.named_struct(*chain.from_iterable(pairs))
 
 
 def constant(value: object, data_type: str) -> Column:

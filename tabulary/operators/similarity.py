@@ -23,7 +23,9 @@ def similar_sets(
     Both sides have one row per block, set ``name`` and ``element``. The result has the block,
     ``left_name``, ``right_name``, the number of ``shared`` elements and the ``similarity``.
     """
-    elements = stack(left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false AS is_left"))
+    elements = stack(
+        left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false AS is_left")
+    )
     pairings = F.expr("count_if(is_left) * count_if(NOT is_left) AS pairings")
     one_set = Window.partitionBy(*block, "is_left", "name")
     ranked = with_group_totals(elements, [*block, "element"], ["name"], pairings).withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.operators.joins import join_spread, salts_used
+from tabulary.operators.reshape import record
 
 # Votes are whole numbers of this many parts, so that sums do not depend on their order.
 _VOTE_PARTS = 1_000_000
@@ -19,7 +20,7 @@ _SHARPNESS = 4
 
 
 def predict_left_out(documents: DataFrame, words: DataFrame, key: str) -> DataFrame:
-    """Add ``predicted`` to ``documents``: the ``label`` that its words suggest, going by all others.
+    """Add ``predicted``: the ``label`` that each document's words suggest, going by all others.
 
     ``words`` has one row per document ``key``, ``label`` and distinct ``word``. A document that
     shares no word gets the others' most common label, and one without others gets null.
@@ -57,5 +58,5 @@ def _most_common_other_label(documents: DataFrame) -> Column:
     ranks = []
     for label, count in leaders:
         others = count - (F.col("label") == label).cast("int")
-        ranks.append(F.when(others > 0, F.struct((-others).alias("rank"), F.lit(label).alias("name"))))
+        ranks.append(F.when(others > 0, record(rank=-others, name=F.lit(label))))
     return F.array_min(F.array(*ranks))["name"] if ranks else F.lit(None)

@@ -77,12 +77,13 @@ def read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
 def _with_areas(cells: DataFrame, office_states: DataFrame) -> DataFrame:
     """Sheet rows with their ``area``; ``states`` is not empty if that is a state in capitals."""
-    area = empty_to_null(trim(F.regexp_replace("text", _BRACKETED_NOTE, "")))
+    area = trim(F.regexp_replace("text", _BRACKETED_NOTE, ""))
     headings = office_states.selectExpr("office_id", "upper(state) AS text").distinct()
     marked = cells.withColumn("text", F.when(F.expr("c = 0"), area).otherwise(F.col("text"))).join(
         headings.selectExpr("*", "0 AS c", "true AS states"), ["office_id", "text", "c"], "left"
     )
-    return grid.sheet_rows(marked, marked="states").withColumn("area", grid.text_at(0))
+    rows = grid.sheet_rows(marked, marked="states")
+    return rows.withColumn("area", empty_to_null(grid.text_at(0)))
 
 
 def _figure(measure: str) -> Column:

@@ -14,7 +14,8 @@ def trim(text: str) -> str:
 
 def number(text: str) -> str:
     """A finite ASCII decimal as a double, else null."""
-    digits = rf"regexp_extract({text}, '^{_SPACE}*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?){_SPACE}*$', 1)"
+    decimal = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    digits = f"regexp_extract({text}, '^{_SPACE}*({decimal}){_SPACE}*$', 1)"
     return f"nullif(nullif(try_cast({digits} AS double), 'inf'::double), '-inf'::double)"
 
 
@@ -26,10 +27,11 @@ def integer(text: str, kind: str = "int") -> str:
 def text_month(text: str) -> str:
     """The first day of a text date's month, else null."""
     shape = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}"
-    day = f"try_strptime({trim(text)}, ['%Y-%m-%d', '%Y/%m/%d'])"
+    is_date = f"regexp_full_match({trim(text)}, '{shape}') AND {text} NOT LIKE '%0000%'"
+    year_first = f"try_strptime({trim(text)}, ['%Y-%m-%d', '%Y/%m/%d'])"
     day_first = f"try_strptime({trim(text)}, '%d/%m/%Y')"
-    return rf"""CASE WHEN regexp_full_match({trim(text)}, '{shape}') AND {text} NOT LIKE '%0000%'
-        THEN date_trunc('month', if(regexp_matches({text}, '/\d{{4}}'), {day_first}, {day}))::date END"""
+    day = rf"if(regexp_matches({text}, '/\d{{4}}'), {day_first}, {year_first})"
+    return f"CASE WHEN {is_date} THEN date_trunc('month', {day})::date END"
 
 
 def field(header: str) -> str:

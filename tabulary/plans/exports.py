@@ -39,9 +39,10 @@ def sheet_safe_export(spark: SparkSession, data_dir: str) -> DataFrame:
         Sources(spark, data_dir)
         .table("sheet_cells")
         .repartition("file_id", "sheet_idx")
+        .withColumn("field", field)
         .groupBy("file_id", "sheet_idx", "r")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("c", field))).alias("cells"),
+            F.map_from_entries(F.collect_list(F.struct("c", "field"))).alias("cells"),
             F.max("c").alias("last_column"),
             F.count_if(F.col("text").rlike(FORMULA_START)).alias("escaped"),
         )

@@ -11,6 +11,10 @@ from tabulary.operators.reshape import project, stack
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 
+STATE_TAB = "gdp_state_activity"
+NATIONAL_TAB = "gdp_national_activity"
+STATE_TOTAL_TAB = "gdp_state_total"
+
 IMPORT_DUTIES = "Import duties"
 MAIN_ACTIVITIES = (
     "Agriculture",
@@ -38,7 +42,7 @@ _KEY = ("year", "base_year", "state", "activity")
 
 def state_subsectors(sources: Sources) -> DataFrame:
     """The state table with typed figures and one spelling for each label."""
-    rows = sources.tab("gdp_state_activity", **_HEADERS)
+    rows = sources.tab(STATE_TAB, **_HEADERS)
     for column in ("activity", "subsector"):
         rows = recode(rows, column, sources.vocabulary(column))
     return rows.withColumns(
@@ -75,7 +79,7 @@ def _state_activities(sources: Sources) -> DataFrame:
 def _national_activities(sources: Sources) -> DataFrame:
     """The main activities, with their half-years added up."""
     is_duty = F.col("activity").contains("Import")
-    rows = sources.tab("gdp_national_activity", **_HEADERS).withColumns(
+    rows = sources.tab(NATIONAL_TAB, **_HEADERS).withColumns(
         {
             "year": to_int("year"),
             "base_year": to_int("base_year"),
@@ -89,7 +93,7 @@ def _national_activities(sources: Sources) -> DataFrame:
 
 def _state_totals(sources: Sources) -> DataFrame:
     return project(
-        sources.tab("gdp_state_total", **_HEADERS),
+        sources.tab(STATE_TOTAL_TAB, **_HEADERS),
         "office_id",
         year=to_int("year"),
         base_year=to_int(F.substring("base_year", 1, 4)),
@@ -107,7 +111,8 @@ def gdp_by_activity(
     Where a state published no total for an activity, its sub-sectors are summed and the status is
     ``calculated``.
     """
-    sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
+    warehouse = warehouse or Warehouse.trial(spark)
+    sources = Sources(spark, data_dir).narrowed_to(STATE_TAB, NATIONAL_TAB, STATE_TOTAL_TAB)
     rows = stack(_state_activities(sources), _national_activities(sources), _state_totals(sources))
     stamped = rows.withColumn("updated_as_of", F.lit(warehouse.run_date.year))
     return warehouse.publish("gdp_by_activity", stamped, order=_KEY).drop("updated_as_of")

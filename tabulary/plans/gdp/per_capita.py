@@ -14,7 +14,7 @@ from tabulary.operators.loads import not_replaced
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.reshape import project, record
 from tabulary.operators.revisions import FILE_ORDER, keep_last
-from tabulary.runtime import materialize
+from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import PublishedTab
 from tabulary.sources import Sources
@@ -54,11 +54,11 @@ def read_editions(sources: Sources, workbooks: DataFrame) -> DataFrame:
     A workbook in which the table cannot be found gives no rows.
     """
     preference = classify(F.lower(without_spaces("sheet")), SHEET_PREFERENCE)
-    states = sources.table("office_states").selectExpr("office_id", "state AS text", "true AS states")
+    states = sources.table("office_states").selectExpr("office_id", "state AS text")
     cells = (
         sources.cells(workbooks, CANDIDATE_SHEETS)
         .withColumn("text", trim("text"))
-        .join(states, ["office_id", "text"], "left")
+        .join(states.withColumn("states", F.lit(True)), ["office_id", "text"], "left")
     )
     rows = grid.best_sheet(grid.sheet_rows(cells, marked="states"), preference)
     rows = _with_national_row(_below_year_header(rows))
@@ -142,8 +142,10 @@ def gdp_per_capita(
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     workbooks = sources.workbooks(FOLDER)
-    figures = materialize(read_editions(sources, workbooks))
     tab = PublishedTab(warehouse, sources, TAB, TAB_COLUMNS)
+    figures, _ = concurrently(
+        spark, lambda: materialize(read_editions(sources, workbooks)), tab.adopt
+    )
     upsert_figures(tab, keep_last(figures, KEY, PRECEDENCE), warehouse.run_date.year)
     unread = workbooks.join(figures, "file_id", "left_anti")
     warehouse.report("gdp_per_capita_failed_workbooks", unread, logging.ERROR)

@@ -30,7 +30,9 @@ def account_levels(feed: DataFrame) -> DataFrame:
     return coded.dropna(subset=["date", "code", "value"])
 
 
-def quarterly_accounts(feed: DataFrame, descriptions: DataFrame, unadjusted: DataFrame) -> DataFrame:
+def quarterly_accounts(
+    feed: DataFrame, descriptions: DataFrame, unadjusted: DataFrame
+) -> DataFrame:
     """One row per office, quarter and code, with a column per basis and the code's hierarchy.
 
     ``unadjusted`` lists the codes that have no seasonally adjusted series of their own.

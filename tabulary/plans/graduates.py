@@ -16,6 +16,7 @@ from tabulary.sources import Sources
 SECTOR_SHEET = "SEKTOR EKONOMI"
 STATUS_SHEET = "STATUS PEKERJAAN"
 GROUP_ROW = 3
+FIRST_GROUP_COLUMN = 2
 FIRST_DATA_ROW = 5
 
 # The last pair of columns holds the total and has no name in the sheet.
@@ -43,7 +44,8 @@ def read_cross_tab(
             "groups": F.array_append(F.coalesce("groups", F.array()), TOTAL_GROUP),
         }
     )
-    figures = {"graduates": F.expr("numbers[2 + 2 * pair]"), "share": F.expr("numbers[3 + 2 * pair]")}
+    count_column = FIRST_GROUP_COLUMN + 2 * F.col("pair")
+    figures = {"graduates": grid.number_at(count_column), "share": grid.number_at(count_column + 1)}
     return (
         data.dropna(subset=["year", "sector"])
         .select("*", F.posexplode("groups").alias("pair", group))

@@ -15,6 +15,8 @@ from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 
+SECTOR_TABS = ("hospitals_public", "hospitals_private")
+EXTRA_TAB = "hospitals_extra"
 MISSING_MARKS = ("-", "N/A")
 
 # Words in a header that tell what a column counts, and in which sector. The first rule met wins.
@@ -54,7 +56,8 @@ def public_hospital_use(
     People edit that table, so the job never writes to it. Offices whose table is empty or cannot
     be filtered by sector are reported.
     """
-    sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
+    warehouse = warehouse or Warehouse.trial(spark)
+    sources = Sources(spark, data_dir).narrowed_to("hospital_use")
     shapes = (
         sources.tab_lines("hospital_use")
         .groupBy("office_id")
@@ -110,14 +113,13 @@ def _classed_columns(headers: DataFrame) -> DataFrame:
 
 def _merged_facilities(sources: Sources) -> DataFrame:
     """Beds and facilities per sector, for the years and states that both hospital tabs have."""
-    tabs = ("hospitals_public", "hospitals_private")
     key = ["office_id", "year", "state"]
-    lines = sources.tab_lines(*tabs)
-    rows = sources.tab(*tabs, year="Year", state="State").withColumn("year", to_int("year"))
+    lines = sources.tab_lines(*SECTOR_TABS)
+    rows = sources.tab(*SECTOR_TABS, year="Year", state="State").withColumn("year", to_int("year"))
     columns = _classed_columns(lines.where("line_no = 0"))
     cells = (
         join_spread(rows.dropna(subset=key), columns, ["office_id", "tab"], by=["line_no"])
-        .selectExpr("*", "tab = 'hospitals_private' AS is_private", "inline(columns)")
+        .selectExpr("*", "tab = 'hospitals_private' AS is_private", "inline_outer(columns)")
         .withColumn("value", to_number(F.get("fields", "position")))
     )
 
@@ -147,9 +149,10 @@ def health_facilities(
     The public and private tables name their columns freely, so each column is classed by the words
     in its header. Rows kept by hand in a third table are added as they are.
     """
-    sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
+    warehouse = warehouse or Warehouse.trial(spark)
+    sources = Sources(spark, data_dir).narrowed_to(*SECTOR_TABS, EXTRA_TAB)
     extra = sources.tab(
-        "hospitals_extra",
+        EXTRA_TAB,
         year="Year",
         state="State",
         sector="Sector",

@@ -37,7 +37,11 @@ NON_GEOGRAPHIC_SECTIONS = ("Kumpulan etnik/ Ethnic group", "Strata")
 def _legacy_incomes(sources: Sources) -> DataFrame:
     """Mean and median income of the home state's districts, from the long legacy tab."""
     rows = sources.tab(
-        "legacy_income", year="Year", district="District", measure="Measure", income="Household income"
+        "legacy_income",
+        year="Year",
+        district="District",
+        measure="Measure",
+        income="Household income",
     ).withColumns(
         {"year": to_int("year"), "measure": F.lower("measure"), "income": to_number("income")}
     )
@@ -64,7 +68,8 @@ def household_income(
     Topics miss areas and years, and states have a null district. Stacking all sources and grouping
     them once stands in for a chain of null-safe outer joins.
     """
-    sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
+    warehouse = warehouse or Warehouse.trial(spark)
+    sources = Sources(spark, data_dir).narrowed_to("legacy_income", "income_extra")
     levels = ("state", "district")
     feed = sources.feed("household_feed").where(F.col("area_level").isin(*levels))
     extra = sources.tab("income_extra", **{name: name for name in (*AREA_YEAR[1:], *EXTRA_FIGURES)})
@@ -126,8 +131,8 @@ def _old_method_rates(cells: DataFrame) -> DataFrame:
     years = F.transform_values(
         "texts", lambda _, header: to_int(F.regexp_replace(header, r"[\p{P}\p{S}]", ""))
     )
-    rows = grid.sheet_rows(cells.where(F.col("sheet") == OLD_METHOD_SHEET).where("r BETWEEN 3 AND 29"))
-    rows = rows.withColumn("years", grid.topmost(F.expr("r = 3"), years))
+    block = cells.where(F.col("sheet") == OLD_METHOD_SHEET).where("r BETWEEN 3 AND 29")
+    rows = grid.sheet_rows(block).withColumn("years", grid.topmost(F.expr("r = 3"), years))
     is_skipped = F.when(~label.rlike(f"{SPACE}{{2}}"), trim(label).isin(*NON_GEOGRAPHIC_SECTIONS))
     areas = (
         rows.where(F.expr("r > 3") & is_filled(label))
@@ -163,7 +168,8 @@ def _absent_sources(cells: DataFrame, feed: DataFrame) -> DataFrame:
     sheets = project(cells, "office_id", source="sheet").where(F.col("source").isin(expected))
     seen = stack(sheets, project(feed, "office_id", source=F.lit("household_feed")))
     absent = F.array_except(F.lit(expected), F.collect_set("source")).alias("absent")
-    return seen.groupBy("office_id").agg(absent).selectExpr("office_id", "explode(absent) AS source")
+    offices = seen.groupBy("office_id").agg(absent)
+    return offices.selectExpr("office_id", "explode(absent) AS source")
 
 
 def absolute_poverty(

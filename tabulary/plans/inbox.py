@@ -88,7 +88,8 @@ def identical_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a fingerprint per workbook is shuffled, and copies are grouped and never paired.
     """
     sources = Sources(spark, data_dir)
-    prints = fingerprints(sources.table("sheet_cells"), "file_id", ["sheet", "r", "c", "text", "num"])
+    cell = ["sheet", "r", "c", "text", "num"]
+    prints = fingerprints(sources.table("sheet_cells"), "file_id", cell)
     workbooks = materialize(_all_workbooks(sources).join(prints, "file_id"))
     twins = with_group_totals(
         workbooks,
@@ -105,13 +106,9 @@ def identical_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def misfiled_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag workbooks whose words belong to another folder, going by all other filed workbooks."""
     sources = Sources(spark, data_dir)
-    # Sheets repeat their labels, so texts are made distinct before they are split into words.
-    texts = (
-        sources.table("sheet_cells")
-        .select("file_id", F.explode(F.array("sheet", "text")).alias("text"))
-        .where("text IS NOT NULL")
-        .distinct()
-    )
+    cells = sources.table("sheet_cells")
+    sheet_names = cells.selectExpr("file_id", "sheet AS text").distinct()
+    texts = stack(sheet_names, cells.select("file_id", "text").dropna()).repartition("file_id")
     word = F.explode_outer(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
     filed = _all_workbooks(sources).selectExpr("file_id", "office_id", "folder AS label")
     words = materialize(texts.select("file_id", word).distinct().join(filed, "file_id"))

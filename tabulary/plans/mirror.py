@@ -45,28 +45,30 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
     host, path = field("source1"), field("source2")
     url = F.when(host.isin(*NO_HOST_KEY), path).otherwise(F.format_string(ADDRESS, host, path))
     target = F.concat_ws("/", F.rtrim(field("destination"), F.lit("/")), _file_name("url"))
-    return project(entries.withColumn("url", url), "file_id", "entry", "office_id", "url", target=target)
+    return entries.withColumn("url", url).withColumn("target", target).drop("header", "line")
 
 
 def plan_sync(sources: Sources, ledger: Dataset) -> DataFrame:
     """Give each manifest entry its ``action``. Only digests are shuffled, never contents."""
-
-    def latest(folder: str, address: str, **digests: Column) -> DataFrame:
-        files = project(
-            sources.files(folder), "office_id", "modified_at", "file_id", **{address: "name"}, **digests
-        )
-        return keep_last(files, ["office_id", address], ["modified_at", "file_id"]).drop("modified_at")
-
+    stored = ("office_id", "modified_at")
     digest = F.sha2("content", 256)
-    landed = latest(LANDED, "url", source_md5=F.md5("content"), source_digest=digest)
-    copies = latest(COPIES, "target", digest=digest).drop("file_id")
+    landed = project(
+        sources.files(LANDED),
+        *stored,
+        source_id="file_id",
+        url="name",
+        source_md5=F.md5("content"),
+        source_digest=digest,
+    )
+    landed = keep_last(landed, ["office_id", "url"], ["modified_at", "source_id"])
+    copies = project(sources.files(COPIES), *stored, "file_id", target="name", digest=digest)
+    copies = keep_last(copies, ["office_id", "target"], ["modified_at", "file_id"])
     if ledger.exists():
         written = ledger.read(_LEDGER).where("error IS NULL")
         copies = keep_last(stack(copies, written), ["office_id", "target"], ["sync"])
     entries = manifest_entries(sources.files(MANIFESTS))
-    entries = join_null_safe(
-        entries, landed.withColumnRenamed("file_id", "source_id"), ["office_id", "url"], "left"
-    )
+    entries = join_null_safe(entries, landed, ["office_id", "url"], "left")
+    copies = copies.select("office_id", "target", "digest")
     return join_null_safe(entries, copies, ["office_id", "target"], "left").withColumn(
         "action",
         F.when(F.isnull("source_digest"), "missing")
@@ -117,7 +119,10 @@ def mirror_sync(
 def mirror_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List fetched files and mirrored copies that no manifest names, so nothing refreshes them."""
     sources = Sources(spark, data_dir)
-    addresses = [{"folder": F.lit(LANDED), "name": "url"}, {"folder": F.lit(COPIES), "name": "target"}]
+    addresses = [
+        {"folder": F.lit(LANDED), "name": "url"},
+        {"folder": F.lit(COPIES), "name": "target"},
+    ]
     named = unpivot_groups(manifest_entries(sources.files(MANIFESTS)), ["office_id"], addresses)
     files = sources.files(LANDED, COPIES).select("file_id", "office_id", "folder", "name")
     return join_null_safe(files, named.distinct(), named.columns, "left_anti")

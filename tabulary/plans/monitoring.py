@@ -26,10 +26,11 @@ def check_period_gaps(
 
     A series that exists but has no readable period at all gives one row with a null period.
     """
-    sources = current_sources(spark, data_dir, warehouse)
     tabs = [index.tab for index in PRICE_INDEXES]
+    sources = current_sources(spark, data_dir, warehouse).narrowed_to(*tabs)
+    trade = sources.table(commodity.TABLE)
     texts = stack(
-        project(sources.table(commodity.TABLE), "office_id", tab=F.lit(commodity.TABLE), date="month"),
+        project(trade, "office_id", tab=F.lit(commodity.TABLE), date="month"),
         sources.tab(*tabs, date="date").select("office_id", "tab", "date"),
         sources.tab_lines(*tabs).where("line_no = 0").select("office_id", "tab"),
     ).distinct()

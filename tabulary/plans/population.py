@@ -181,7 +181,8 @@ def population_national(
     )
     legacy = legacy.where(f"year < {FIRST_CUBE_YEAR} AND status IS DISTINCT FROM 'forecast'")
     current = project(cube, *columns, updated_as_of=F.lit(warehouse.run_date.year))
-    return warehouse.publish("population_national", stack(legacy.select(*columns, "status"), current))
+    rows = stack(legacy.select(*columns, "status"), current)
+    return warehouse.publish("population_national", rows)
 
 
 def _publish_districts(

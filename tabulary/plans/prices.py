@@ -69,12 +69,13 @@ def refresh_index(index: PriceIndex, sources: Sources, warehouse: Warehouse) ->
     incoming = index.incoming(feed)
     columns = [*index.delivered, *index.retired]
     tab = PublishedTab(warehouse, sources, index.tab, dict(zip(columns, columns)))
+    copy = index.dated_copy(feed)
+    concurrently(sources.spark, tab.adopt, lambda: warehouse.snapshot(index.name, copy))
     concurrently(
         sources.spark,
-        lambda: warehouse.snapshot(index.name, index.dated_copy(feed)),
+        lambda: tab.append(months_to_append(incoming, tab.rows(), "date", index.date_format)),
         lambda: warehouse.report(f"{index.name}_unfilled_columns", tab.unfilled_columns(incoming)),
     )
-    tab.append(months_to_append(incoming, tab.rows(), "date", index.date_format))
     figures = {column: to_number(column) for column in columns if column.startswith("index")}
     return project(tab.rows().withColumns(figures), "office_id", *columns, appended=tab.is_new())
 
@@ -183,7 +184,7 @@ def price_load_status(
     return (
         stack(held, *offered)
         .groupBy("office_id", "tab", "month")
-        .agg(F.expr("count_if(line_no IS NULL) AS feed_rows"), F.count("line_no").alias("held_rows"))
+        .agg(F.expr("count_if(line_no IS NULL) AS feed_rows"), F.expr("count(line_no) AS held_rows"))
         .where("feed_rows > 0")
         .withColumn("status", status)
     )

@@ -14,7 +14,7 @@ def _after_append(dataset: str, wanted: str, default_format: str, columns: str)
         SELECT office_id, {text_month("date")} AS month FROM held
     ), styles AS (
         SELECT office_id,
-            if(regexp_matches({trim("date")}, '^\d{{4}}-\d\d-\d\d'), '%Y-%m-%d', '%d/%m/%Y') AS style
+            regexp_matches({trim("date")}, '^\d{{4}}-\d\d-\d\d') IS TRUE AS is_iso
         FROM held
         QUALIFY line_no = min(line_no) OVER (PARTITION BY office_id)
     ), incoming AS (
@@ -25,8 +25,9 @@ def _after_append(dataset: str, wanted: str, default_format: str, columns: str)
     SELECT office_id, {columns}, appended FROM (
         SELECT *, false AS appended FROM held
         UNION ALL BY NAME
-        SELECT office_id, state, strftime(date, coalesce(style, '{default_format}')) AS date,
-            division, index, true AS appended
+        SELECT office_id, state, division, nullif(index, 'nan'::double) AS index, true AS appended,
+            CASE is_iso WHEN true THEN date::varchar WHEN false THEN strftime(date, '%d/%m/%Y')
+                ELSE strftime(date, '{default_format}') END AS date
         FROM incoming ANTI JOIN months USING (office_id, month) LEFT JOIN styles USING (office_id)
     )"""
 
@@ -54,8 +55,8 @@ WITH feed AS (
     WHERE NOT isnan(index) AND {_LEVELS}
     GROUP BY ALL
 ), held AS (
-    SELECT office_id, tab[6:] AS dataset, {field("state")} AS state, {field("division")} AS division,
-        {text_month(field("date"))} AS month,
+    SELECT office_id, tab[6:] AS dataset, {field("state")} AS state,
+        {field("division")} AS division, {text_month(field("date"))} AS month,
         first({number(field("index"))} ORDER BY line_no) AS held_index
     FROM {tab("live_cpi_state", "live_cpi_national", "live_cpi_core", "live_ppi")}
     GROUP BY ALL

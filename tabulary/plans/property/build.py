@@ -23,6 +23,8 @@ from tabulary.operators.revisions import keep_newest
 from tabulary.plans.property.releases import rivals_agree, with_copies
 from tabulary.plans.property.tables import HALF_YEAR_RELEASE, LAUNCHES, SALES, PropertyTable
 from tabulary.runtime import concurrently, materialize
+from tabulary.sinks import Warehouse
+from tabulary.sinks.history import PublishedTab
 from tabulary.sources import Sources
 from tabulary.sources.tabs import missing_headers
 
@@ -32,44 +34,56 @@ LEGACY_SECTORS = {"Development land": "Development"}
 
 @dataclass(frozen=True)
 class Build:
-    """A table's ``rows`` for the sound offices, and the ``failures`` of the others."""
+    """A table's ``rows`` for the sound offices, and the ``failures`` of the others.
+
+    ``sources`` are the inputs, narrowed to the table's legacy and live tab.
+    """
 
     table: PropertyTable
+    sources: Sources
     rows: DataFrame
     failures: DataFrame
 
+    def live_tab(self, warehouse: Warehouse) -> PublishedTab:
+        """The tab in which the table is published."""
+        return PublishedTab(warehouse, self.sources, self.table.live_tab, self.table.headers)
+
 
 def build_all(tables: Sequence[PropertyTable], sources: Sources) -> list[Build]:
     """Build several tables side by side."""
     return concurrently(sources.spark, *(partial(build, table, sources) for table in tables))
 
 
-def build(table: PropertyTable, sources: Sources) -> Build:
+def build(table: PropertyTable, inputs: Sources) -> Build:
     """Read, combine and check one table for all offices."""
-    wanted = table.workbooks(sources).drop("name").where(table.counts("release"))
-    settled, legacy = concurrently(
-        sources.spark,
-        lambda: materialize(table.read(sources, wanted)),
-        lambda: materialize(_legacy_rows(table, sources)),
+
+    def read_tabs() -> tuple[Sources, DataFrame]:
+        narrowed = inputs.narrowed_to(table.legacy_tab, table.live_tab)
+        return narrowed, materialize(_legacy_rows(table, narrowed))
+
+    wanted = table.workbooks(inputs).drop("name").where(table.counts("release"))
+    settled, (sources, legacy) = concurrently(
+        inputs.spark, lambda: materialize(table.read(inputs, wanted)), read_tabs
     )
     released = sound_rows(settled).where(table.counts("date"))
     rows = materialize(_combine(table, released, legacy))
+    key_as_text = F.to_json(F.struct(*table.key))
     facts = stack(
         _release_facts(table, sources, settled, released),
         _legacy_facts(table, sources, legacy),
-        project(repeated_keys(rows, table.key), "office_id", repeated=F.to_json(F.struct(*table.key))),
+        project(repeated_keys(rows, table.key), "office_id", repeated=key_as_text),
     )
     failures = materialize(_failures(table, facts))
-    failed = failures.select("office_id")
-    return Build(table, join_spread(rows, failed, ["office_id"], table.key, "left_anti"), failures)
+    sound = join_spread(rows, failures.select("office_id"), ["office_id"], table.key, "left_anti")
+    return Build(table, sources, sound, failures)
 
 
 def _legacy_rows(table: PropertyTable, sources: Sources) -> DataFrame:
     """The legacy tab in the table's types. ``is_undated`` marks a row with an unusable date."""
     rows = sources.tab(table.legacy_tab, **{field.name: field.headers for field in table.fields})
-    readers = {"double": to_number, "int": to_int}
-    typed = {f.name: readers[f.kind](f.name) for f in table.fields if f.kind in readers}
-    rows = rows.drop("tab", "fields").withColumns(typed | {"is_undated": F.lit(False)})
+    figures = {name: to_number(name) for name in table.columns("double")}
+    years = {name: to_int(name) for name in table.columns("int")}
+    rows = rows.drop("tab", "fields").withColumns(figures | years | {"is_undated": F.lit(False)})
     if "date" not in table.headers:
         return rows
     rows = rows.withColumn("date", sheet_date("date"))
@@ -118,7 +132,7 @@ def _legacy_facts(table: PropertyTable, sources: Sources, legacy: DataFrame) ->
     """The legacy header and undated lines. An office with only a live tab is named too."""
     header = f"if(tab = '{table.legacy_tab}' AND line_no = 0, fields, NULL) AS header"
     return stack(
-        sources.tab_lines(table.legacy_tab, table.live_tab).selectExpr("office_id", header),
+        sources.table("tab_rows").selectExpr("office_id", header),
         legacy.where("is_undated").selectExpr("office_id", "line_no AS undated_line"),
     )
 

@@ -24,7 +24,7 @@ def check_table_contracts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Check that each of an office's eight tabs exists, has its columns and dates every row."""
-    sources = current_sources(spark, data_dir, warehouse)
+    sources = current_sources(spark, data_dir, warehouse).narrowed_to(*TABLE_OF_TAB)
     lines = sources.tab_lines(*TABLE_OF_TAB)
     every_tab = F.explode(F.lit(list(TABLE_OF_TAB))).alias("tab")
     is_bad = F.col("tab").isin(DATED_TABS) & F.isnull(sheet_date("date"))
@@ -34,9 +34,8 @@ def check_table_contracts(
         .agg(F.count("*").alias("row_count"), F.count_if(is_bad).alias("bad_dates"))
     )
     required = {tab: table.required_headers(tab) for tab, table in TABLE_OF_TAB.items()}
-    lacking = missing_headers(
-        "fields", F.element_at(constant(required, "map<string, array<array<string>>>"), F.col("tab"))
-    )
+    required_by_tab = constant(required, "map<string, array<array<string>>>")
+    lacking = missing_headers("fields", F.try_element_at(required_by_tab, "tab"))
     tabs = (
         lines.select("office_id")
         .distinct()
@@ -59,11 +58,8 @@ def profile_columns(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count the blanks in every column, and show the text found where numbers belong."""
-    number_headers = {
-        tab: [header for field in table.fields if field.kind == "double" for header in field.headers]
-        for tab, table in TABLE_OF_TAB.items()
-    }
-    headers = F.element_at(constant(number_headers, "map<string, array<string>>"), F.col("tab"))
+    number_headers = {tab: table.number_headers for tab, table in TABLE_OF_TAB.items()}
+    headers = F.try_element_at(constant(number_headers, "map<string, array<string>>"), "tab")
     unescaped = F.ltrim(trim("field"), F.lit("'"))
     is_text = F.array_contains(headers, F.col("column_name")) & F.isnull(to_number(unescaped))
     column = [*TAB, "column_name"]
@@ -94,7 +90,9 @@ def normalise_sheet_dates(
 ) -> DataFrame:
     """Read each row's date, whether serial, month label or ISO, and report what is none of them."""
     texts = current_sources(spark, data_dir, warehouse).tab(*DATED_TABS, raw="Date")
-    rows = project(texts, *TAB, "line_no", "raw", form=sheet_date_form("raw"), date=sheet_date("raw"))
+    rows = materialize(
+        project(texts, *TAB, "line_no", "raw", form=sheet_date_form("raw"), date=sheet_date("raw"))
+    )
     violations = rows.where("form IN ('out_of_range', 'unreadable')").drop("date")
     (warehouse or Warehouse.trial(spark)).report("sheet_date_violations", violations)
     return rows

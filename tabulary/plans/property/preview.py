@@ -16,7 +16,6 @@ from tabulary.operators.joins import join_null_safe, join_spread
 from tabulary.operators.numbering import first_rows
 from tabulary.operators.reshape import project, stack, unpivot_groups
 from tabulary.plans.property.build import Build, build, build_all
-from tabulary.plans.property.publish import live_tab
 from tabulary.plans.property.tables import SALES, TABLES, UNSOLD, PropertyTable
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
@@ -28,32 +27,29 @@ _COUNTS = ("live_rows", "new_rows", "removed", "added", "dupes_removed", "values
 
 
 def comparable(
-    built: Build,
-    sources: Sources,
-    warehouse: Warehouse,
-    as_text: Callable[[Column], Column] = key_text,
+    built: Build, warehouse: Warehouse, as_text: Callable[[Column], Column] = key_text
 ) -> tuple[DataFrame, DataFrame]:
     """The live and the new rows of the offices that have new rows, in one normal form.
 
     A spreadsheet turns dates into serials and years into decimals, which must not count as changes.
     """
-    fields = built.table.fields
-    texts = {f.name: as_text(F.col(f.name).cast("string")) for f in fields if f.kind in ("string", "int")}
-    readers = {"date": sheet_date, "double": to_number}
-    typed = {f.name: readers[f.kind](f.name) for f in fields if f.kind in readers}
+    columns = built.table.columns
+    texts = {name: as_text(F.col(name).cast("string")) for name in columns("string", "int")}
+    dates = {name: sheet_date(name) for name in columns("date")}
+    figures = {name: to_number(name) for name in columns("double")}
     offices = built.rows.select("office_id").distinct()
-    live = live_tab(built.table, sources, warehouse).rows()
+    live = built.live_tab(warehouse).rows()
     live = join_spread(live, offices, ["office_id"], by=["line_no"], how="left_semi")
     new = built.rows.withColumns(texts)
-    return live.withColumns(texts | typed).select("line_no", *new.columns), new
+    return live.withColumns(texts | dates | figures).select("line_no", *new.columns), new
 
 
-def _differences(built: Build, sources: Sources, warehouse: Warehouse) -> DataFrame:
+def _differences(built: Build, warehouse: Warehouse) -> DataFrame:
     """One row per key, in a shape that all four tables share."""
     table = built.table
     differs = F.col("change") != "same"
     return project(
-        diff_tables(*comparable(built, sources, warehouse), table.key),
+        diff_tables(*comparable(built, warehouse), table.key),
         "office_id",
         "change",
         dataset=F.lit(table.name),
@@ -81,7 +77,7 @@ def _examples(differences: DataFrame) -> DataFrame:
 
 def _all_differences(sources: Sources, warehouse: Warehouse) -> DataFrame:
     def compare(table: PropertyTable) -> DataFrame:
-        return materialize(_differences(build(table, sources), sources, warehouse))
+        return materialize(_differences(build(table, sources), warehouse))
 
     return stack(*concurrently(sources.spark, *(partial(compare, table) for table in TABLES)))
 
@@ -124,7 +120,7 @@ def diff_changed_cells(
     """List every cell in which the rebuilt sales table differs from the published one."""
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     key = ["office_id", "date", "sector", "price_range", "updated_as_of"]
-    rows = diff_tables(*comparable(build(SALES, sources), sources, warehouse), key)
+    rows = diff_tables(*comparable(build(SALES, sources), warehouse), key)
     cells = [
         {
             "column_name": F.lit(field.header),
@@ -154,8 +150,8 @@ def detect_relabels(
     ``identical`` counts the pairs whose figures are the same under both labels.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    key, figures = UNSOLD.key, [field.name for field in UNSOLD.fields if not field.key]
-    live, new = comparable(build(UNSOLD, sources), sources, warehouse, _trimmed)
+    key, figures = UNSOLD.key, UNSOLD.columns("double")
+    live, new = comparable(build(UNSOLD, sources), warehouse, _trimmed)
     live = materialize(live)
     removed = join_null_safe(live, new.select(key), key, "left_anti")
     added = join_null_safe(new, live.select(key).distinct(), key, "left_anti")

@@ -13,32 +13,26 @@ from tabulary.plans.property.build import Build, build, build_all
 from tabulary.plans.property.tables import LAUNCHES, PRICES, SALES, TABLES, UNSOLD, PropertyTable
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PublishedTab
 from tabulary.sources import Sources
 
 MAX_SHRINK_PERCENT = 10
 
 
-def live_tab(table: PropertyTable, sources: Sources, warehouse: Warehouse) -> PublishedTab:
-    """The tab in which a property table is published."""
-    return PublishedTab(warehouse, sources, table.live_tab, table.headers)
-
-
-def publish(builds: Sequence[Build], sources: Sources, warehouse: Warehouse) -> DataFrame:
+def publish(builds: Sequence[Build], warehouse: Warehouse) -> DataFrame:
     """Replace the live tabs of ``builds``, and return the ``outcome`` per office and dataset.
 
     If any of an office's tables failed its checks, all are ``blocked``, so that its dashboards stay
     consistent with each other. A table that would lose over a tenth of its rows is ``refused``. The
     others are ``written``. Every write is attempted before any failure is raised.
     """
-    outcomes = materialize(_decide(builds, sources, warehouse))
+    outcomes = materialize(_decide(builds, warehouse))
 
     def write(built: Build) -> None:
         table = built.table
-        texts = {f.name: escape_formula(f.name) for f in table.fields if f.kind == "string"}
+        texts = {name: escape_formula(name) for name in table.columns("string")}
         accepted = outcomes.where(f"dataset = '{table.name}' AND outcome = 'written'")
-        tab = live_tab(table, sources, warehouse)
-        tab.replace_offices(built.rows.withColumns(texts), accepted.select("office_id"))
+        rows = built.rows.withColumns(texts)
+        built.live_tab(warehouse).replace_offices(rows, accepted.select("office_id"))
 
     refusals = outcomes.where("outcome = 'refused'").selectExpr(
         "office_id",
@@ -49,27 +43,31 @@ def publish(builds: Sequence[Build], sources: Sources, warehouse: Warehouse) ->
     failures = stack(refusals, *(built.failures for built in builds))
     report = "_".join(["property", *(built.table.name for built in builds), "failures"])
     concurrently(
-        sources.spark,
+        warehouse.spark,
         *(partial(write, built) for built in builds),
         lambda: warehouse.report(report, failures, logging.ERROR),
     )
     return outcomes
 
 
-def _live_rows(table: PropertyTable, sources: Sources, warehouse: Warehouse) -> DataFrame:
-    rows = live_tab(table, sources, warehouse).lines().where("line_no != 0")
-    return project(rows, "office_id", dataset=F.lit(table.name), live=F.lit(1))
+def _live_rows(built: Build, warehouse: Warehouse) -> DataFrame:
+    rows = built.live_tab(warehouse).lines().where("line_no != 0")
+    return project(rows, "office_id", dataset=F.lit(built.table.name), live=F.lit(1))
+
+
+def _new_rows(built: Build) -> DataFrame:
+    return project(built.rows, "office_id", dataset=F.lit(built.table.name), new=F.lit(1))
 
 
-def _decide(builds: Sequence[Build], sources: Sources, warehouse: Warehouse) -> DataFrame:
-    tables = [built.table for built in builds]
-    tabs = [tab for table in tables for tab in (table.legacy_tab, table.live_tab)]
-    datasets = F.explode(F.lit([table.name for table in tables])).alias("dataset")
+def _decide(builds: Sequence[Build], warehouse: Warehouse) -> DataFrame:
+    """Count the live and new rows of every dataset, for each office that has any of their tabs."""
+    datasets = F.explode(F.lit([built.table.name for built in builds])).alias("dataset")
+    lines = stack(*(built.sources.table("tab_rows") for built in builds))
     counts = (
         stack(
-            sources.tab_lines(*tabs).select("office_id", datasets),
-            *(_live_rows(table, sources, warehouse) for table in tables),
-            *(project(b.rows, "office_id", dataset=F.lit(b.table.name), new=F.lit(1)) for b in builds),
+            lines.select("office_id", datasets),
+            *(_live_rows(built, warehouse) for built in builds),
+            *map(_new_rows, builds),
         )
         .groupBy("office_id", "dataset")
         .agg(F.count("live").alias("live_rows"), F.count("new").alias("new_rows"))
@@ -84,9 +82,8 @@ def _decide(builds: Sequence[Build], sources: Sources, warehouse: Warehouse) ->
 def _publish_alone(
     table: PropertyTable, spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:
-    sources = Sources(spark, data_dir)
-    built = build(table, sources)
-    publish([built], sources, warehouse or Warehouse.trial(spark))
+    built = build(table, Sources(spark, data_dir))
+    publish([built], warehouse or Warehouse.trial(spark))
     return built.rows
 
 
@@ -122,8 +119,9 @@ def property_publish(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Check all four tables before writing any, publish them, and count what each now holds."""
-    sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    outcomes = publish(build_all(TABLES, sources), sources, warehouse)
-    published = stack(*(_live_rows(table, sources, warehouse) for table in TABLES))
+    warehouse = warehouse or Warehouse.trial(spark)
+    builds = build_all(TABLES, Sources(spark, data_dir))
+    outcomes = publish(builds, warehouse)
+    published = stack(*(_live_rows(built, warehouse) for built in builds))
     after = published.groupBy("office_id", "dataset").agg(F.count("*").alias("rows_after"))
     return outcomes.join(after, ["office_id", "dataset"], "left").fillna({"rows_after": 0})

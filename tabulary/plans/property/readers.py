@@ -118,7 +118,8 @@ def read_sales(sources: Sources, workbooks: DataFrame) -> DataFrame:
             "quarter": F.when(is_figure, squish(_label(1))),
         }
     )
-    rows = grid.label_by_position(rows, "band", "quarter").withColumn("date", cell_quarter("quarter"))
+    rows = grid.label_by_position(rows, "band", "quarter")
+    rows = rows.withColumn("date", cell_quarter("quarter"))
     faults = F.coalesce(
         fault("sheet", "wrong_sheets", "tables 6.1 and 6.3 need exactly one sheet each"),
         fault("anchor", "header IS NULL", "no cell says 'Price Range'"),
@@ -175,7 +176,9 @@ def read_prices(sources: Sources, workbooks: DataFrame) -> DataFrame:
     ).where("NOT is_figure OR house_price IS NOT NULL")
 
 
-def _cells_with_home(sources: Sources, workbooks: DataFrame, sheets: str | None = None) -> DataFrame:
+def _cells_with_home(
+    sources: Sources, workbooks: DataFrame, sheets: str | None = None
+) -> DataFrame:
     """The workbooks' cells with ``home``: their office's home state, in capitals."""
     headings = sources.home_states().selectExpr("office_id", "upper(home_state) AS home")
     homes = join_spread(workbooks, headings, ["office_id"], by=["file_id"], how="left")

@@ -30,7 +30,7 @@ def with_copies(workbooks: DataFrame, keys: list[str]) -> DataFrame:
 def rivals_agree(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Per office and release with several of ``workbooks``, whether all gave the ``same`` rows."""
     rivals = workbooks.where("copies > 1").select("file_id", "copies")
-    return copies_agree(rows.join(rivals, "file_id").drop("file_id", "name"), ["office_id", "release"])
+    return copies_agree(rows.join(rivals, "file_id").drop("file_id"), ["office_id", "release"])
 
 
 def _release_rows(table: PropertyTable, sources: Sources) -> DataFrame:

@@ -71,6 +71,15 @@ class PropertyTable:
         """The columns that identify a row."""
         return ["office_id", *(field.name for field in self.fields if field.key)]
 
+    @property
+    def number_headers(self) -> list[str]:
+        """Every header under which a tab may hold one of the table's figures."""
+        return [name for field in self.fields if field.kind == "double" for name in field.headers]
+
+    def columns(self, *kinds: str) -> list[str]:
+        """The names of the columns of the given types."""
+        return [field.name for field in self.fields if field.kind in kinds]
+
     def required_headers(self, tab: str) -> list[tuple[str, ...]]:
         """For each column that the legacy or live tab must have, the headers that it may go by."""
         required = [field for field in self.fields if not field.optional]

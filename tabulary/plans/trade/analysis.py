@@ -55,13 +55,14 @@ def trade_balance_cube(
         .withColumn("hs", chapter_code("hs"))
     )
     grains = [[*year, "hs", "country"], [*year, "hs"], [*year, "country"], year]
+    grain = "nvl2(hs, nvl2(country, 'hs_country', 'hs'), nvl2(country, 'country', 'total'))"
     return (
         recode(sums, "country", sources.vocabulary("country"))
         .groupingSets(grains, *year, "hs", "country")
         .agg(F.sum("exports").alias("exports"), F.sum("imports").alias("imports"))
         .selectExpr(
             *year,
-            "nvl2(hs, nvl2(country, 'hs_country', 'hs'), nvl2(country, 'country', 'total')) AS grain",
+            f"{grain} AS grain",
             "hs",
             "country",
             "exports",

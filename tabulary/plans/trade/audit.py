@@ -7,8 +7,10 @@ from tabulary.functions.numbers import numbers_match, total
 from tabulary.functions.text import snake_case
 from tabulary.operators import grid
 from tabulary.operators.joins import with_group_totals
+from tabulary.operators.quality import repeated_keys
 from tabulary.operators.reshape import stack
 from tabulary.plans.trade import commodity
+from tabulary.runtime import materialize
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import current_sources
 from tabulary.sources import Sources
@@ -31,11 +33,11 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Sources(spark, data_dir)
     cells = commodity.export_cells(sources, sources.files(commodity.FOLDER))
-    # Only the top rows are shuffled, but a first sheet that has none must still be the first.
-    top = F.col("r") < commodity.HEADER_SEARCH_ROWS
-    sheets = cells.where(~top).drop("r", "c", "text", "num").distinct()
-    stubs = sheets.selectExpr("*", f"{commodity.HEADER_SEARCH_ROWS} AS r", "0 AS c")
-    rows = grid.best_sheet(grid.sheet_rows(stack(cells.where(top), stubs)))
+    # The lower rows collapse into one empty cell, which keeps a sheet without top rows in the race.
+    limit = commodity.HEADER_SEARCH_ROWS
+    stand_ins = {"r": limit, "c": 0, "text": "NULL", "num": "NULL"}
+    top = {name: F.expr(f"if(r < {limit}, {name}, {other})") for name, other in stand_ins.items()}
+    rows = grid.best_sheet(grid.sheet_rows(cells.withColumns(top).distinct()))
     names = F.transform(grid.columns_where(F.isnotnull), lambda c: snake_case(grid.text_at(c)))
     labels = F.filter("names", lambda name: ~name.rlike("^$|import|export"))
     return (
@@ -106,10 +108,17 @@ def trade_reconcile_months(
 def check_unique_keys(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Report every published row that shares its key, and whether the copies' values conflict."""
+    """Report every published row that shares its key, and whether the copies' values conflict.
+
+    Only a hash of each key is shuffled for the whole table. The few rows whose hash repeats are
+    then compared exactly.
+    """
     lines = current_sources(spark, data_dir, warehouse).table(commodity.TABLE)
+    hashed = lines.withColumn("key_hash", F.xxhash64(*commodity.KEY))
+    repeated = materialize(repeated_keys(hashed, ["key_hash"]))
+    suspects = materialize(hashed.join(repeated, "key_hash", "left_semi").select(lines.columns))
     return with_group_totals(
-        lines,
+        suspects,
         commodity.KEY,
         ["line_no"],
         F.count("*").alias("copies"),

@@ -147,11 +147,13 @@ def trade_by_commodity(
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     files = sources.files(FOLDER)
-    releases = materialize(read_exports(sources, files))
+    table = PublishedText(warehouse, sources, TABLE)
+    releases, _ = concurrently(
+        spark, lambda: materialize(read_exports(sources, files)), table.adopt
+    )
     incoming = materialize(keep_last(releases, KEY, PRECEDENCE).select(*KEY, "trade_values"))
     as_text = incoming.withColumn("month", F.date_format("month", "yyyy/MM/dd"))
     skipped = wanted_exports(files).join(releases, "file_id", "left_anti")
-    table = PublishedText(warehouse, sources, TABLE)
     concurrently(
         spark,
         lambda: table.append(months_to_append(incoming, table.rows(), "month")),

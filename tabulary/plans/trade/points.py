@@ -64,7 +64,7 @@ def _read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
         "sheet_idx",
         "r",
         date=F.coalesce(_header_month("Export", months), "date"),
-        point=title_case(grid.text_at(0)),
+        point=grid.text_at(0),
         capitals=F.upper(grid.text_at(0)),
         **{name: grid.number_at(name) for name in BLOCK_HEADINGS},
     ).where("point != '' AND date IS NOT NULL")
@@ -79,6 +79,7 @@ def _read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
         .withColumn("state", grid.fill_down(F.expr("if(is_subtotal IS NULL, NULL, point)")))
         .where("state IS NOT NULL")
         .dropna("all", subset=list(BLOCK_HEADINGS))
+        .withColumns({"state": title_case("state"), "point": title_case("point")})
     )
     return unpivot_groups(
         points,
@@ -94,11 +95,12 @@ def _block_column(direction: str) -> Column:
 
 def _header_month(column: str, month_names: Sequence[tuple[str, int]]) -> Column:
     """The month that the cells atop a column name, or null if they lack the month or the year."""
-    numbers = {name[:3]: number for name, number in reversed(month_names)}
+    by_prefix = {name[:3]: number for name, number in reversed(month_names)}
     text, is_header = grid.text_at(column), F.col("r") < PERIOD_ROWS
-    month = F.try_element_at(constant(numbers, "map<string, int>"), F.lower(F.substring(text, 1, 3)))
+    prefix = F.lower(F.substring(text, 1, 3))
+    month = F.try_element_at(constant(by_prefix, "map<string, int>"), prefix)
     year = extract(text, r"^20[0-9]{2}\z", 0).cast("int")
-    return F.make_date(grid.bottommost(is_header, year), grid.bottommost(is_header, month), F.lit(1))
+    return F.make_date(*(grid.bottommost(is_header, part) for part in (year, month)), F.lit(1))
 
 
 def trade_point_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,13 +143,15 @@ def trade_by_point(
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     workbooks = sources.workbooks(FOLDER)
-    releases = materialize(read_releases(sources, workbooks))
+    tab = PublishedTab(warehouse, sources, TAB, TAB_COLUMNS)
+    releases, _ = concurrently(
+        spark, lambda: materialize(read_releases(sources, workbooks)), tab.adopt
+    )
     incoming = (
         keep_newest(releases, ["office_id", "date"], FILE_ORDER)
         .withColumn("updated_as_of", F.lit(warehouse.run_date))
         .select("office_id", *TAB_COLUMNS)
     )
-    tab = PublishedTab(warehouse, sources, TAB, TAB_COLUMNS)
     skipped = workbooks.join(releases, "file_id", "left_anti")
     concurrently(
         spark,

@@ -9,7 +9,7 @@ from tabulary.functions.dates import quarter_start
 from tabulary.functions.numbers import to_int
 from tabulary.functions.text import extract, trim
 from tabulary.operators.reshape import project, stack
-from tabulary.runtime import concurrently
+from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 
@@ -49,7 +49,7 @@ def transport_quarterly(
     All four are attempted before a failure of any of them is raised.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    traffic = dated_traffic(Sources(spark, data_dir))
+    traffic = materialize(dated_traffic(Sources(spark, data_dir)))
 
     def publish(dataset: str) -> DataFrame:
         return warehouse.publish(f"transport_{dataset}", traffic.where(F.col("dataset") == dataset))

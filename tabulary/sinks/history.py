@@ -54,16 +54,22 @@ class _History:
     def _in_sequence(self, rows: DataFrame) -> DataFrame:
         """Give new rows their ``segment``, and their ``_offset`` from the office's last line."""
         segment = F.col("segment") if "segment" in rows.columns else F.lit(self._load)
-        return rows.withColumns({"segment": segment, "_offset": F.monotonically_increasing_id() + 1})
+        offset = F.monotonically_increasing_id() + 1
+        return rows.withColumns({"segment": segment, "_offset": offset})
+
+    def adopt(self) -> None:
+        """Copy the inherited table into the warehouse, unless it is there already.
+
+        An append does this by itself. Doing it earlier spares later steps the larger input table.
+        """
+        if not self._dataset.exists():
+            self._dataset.replace(self._seed)
 
     def _add_segments(self, lines: DataFrame) -> None:
-        """Publish whole segments, refusing a write with fewer lines than it takes over."""
-        if self._dataset.exists():
-            taken_over = self.lines().where(F.col("segment") == _HEADERS)
-        else:
-            taken_over = self._seed
-            lines = stack(self._seed.where(F.col("segment") == _INHERITED), lines)
-        self._dataset.replace_partitions(lines, min_rows=taken_over.count())
+        """Publish whole segments. Refused if the table would have fewer lines than it holds."""
+        self.adopt()
+        rewritten = self.lines().where(F.col("segment") == _HEADERS)
+        self._dataset.replace_partitions(lines, min_rows=rewritten.count())
 
 
 class PublishedTab(_History):
@@ -104,6 +110,7 @@ class PublishedTab(_History):
         """Give ``offices`` their ``rows`` under the job's own header. Others stay as they are."""
         others = join_spread(self.lines(), offices, ["office_id"], ["line_no"], "left_anti")
         chosen = join_spread(rows, offices, ["office_id"], rows.columns, "left_semi")
+        chosen = chosen.sortWithinPartitions("office_id", *self.columns)
         fields = F.array(*(_as_text(rows, column) for column in self.columns))
         self._dataset.replace(
             stack(

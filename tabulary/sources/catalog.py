@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulary.functions.names import is_workbook
 from tabulary.functions.numbers import nan_to_null
+from tabulary.runtime import materialize
 from tabulary.sources.schemas import SCHEMAS
 from tabulary.sources.tabs import Header, named_fields
 from tabulary.storage import Storage
@@ -65,6 +66,14 @@ class Sources:
         """The header lines and rows of the named tabs, for all offices."""
         return self.table("tab_rows").where(F.col("tab").isin(*tabs))
 
+    def narrowed_to(self, *tabs: str) -> "Sources":
+        """These sources with only the named tabs, copied out in one pass.
+
+        All tabs share one table, so a job that reads its tabs more than once starts with this.
+        """
+        lines = materialize(self.tab_lines(*tabs))
+        return Sources(self.spark, self.root, {**self._overrides, "tab_rows": lines})
+
     def tab(self, *tabs: str, **columns: Header) -> DataFrame:
         """The rows of the named tabs, with the text under each ``column=header``."""
         return named_fields(self.tab_lines(*tabs), columns)

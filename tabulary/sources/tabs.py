@@ -64,6 +64,7 @@ def fields_by_column(lines: DataFrame) -> DataFrame:
     field = "if(line_no = 0, NULL, get(fields, position)) AS field"
     return (
         join_spread(lines, headers, TAB, by=["line_no"])
-        .selectExpr("*", "inline(columns)")
+        .selectExpr("*", "inline_outer(columns)")
+        .where("column_name IS NOT NULL")
         .selectExpr(*TAB, "line_no", "column_name", field)
     )

@@ -27,7 +27,8 @@ class Storage:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(folder)))
+        listing = self._files.listStatus(self._path(folder))
+        return sorted(item.getPath().getName() for item in listing)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

@@ -21,5 +21,6 @@ def stream_bed_history(
     warehouse = warehouse or Warehouse.trial(spark)
     series = bed_series(Sources(spark, data_dir).stream("bed_versions", files_per_batch))
     table = warehouse.table("streamed_bed_history")
-    drain(series.writeStream.format("parquet").option("path", table.path), "bed_versions", warehouse)
+    writer = series.writeStream.format("parquet").option("path", table.path)
+    drain(writer, "bed_versions", warehouse)
     return table.read(series.schema)

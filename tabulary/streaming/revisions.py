@@ -50,9 +50,11 @@ def stream_upsert_gdp(
         unread = workbooks.join(figures, "file_id", "left_anti")
         warehouse.report(f"stream_gdp_failed_workbooks/batch={batch}", unread, logging.ERROR)
 
+    tab.adopt()
     drain_folder(per_capita.FOLDER, load, sources, warehouse, files_per_batch)
     editions = winners.rows().selectExpr("office_id", "state", "string(year) AS year", "edition")
-    published = per_capita.typed_figures(join_null_safe(tab.rows(), editions, per_capita.KEY, "left"))
+    traced = join_null_safe(tab.rows(), editions, per_capita.KEY, "left")
+    published = per_capita.typed_figures(traced)
     return published.select(*per_capita.KEY, "gdp_per_capita", "national", "status", "edition")
 
 

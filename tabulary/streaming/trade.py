@@ -60,6 +60,7 @@ def stream_append_commodity(
             lambda: warehouse.report(f"stream_commodity_skipped_files/batch={batch}", skipped),
         )
 
+    table.adopt()
     drain_folder(commodity.FOLDER, load, sources, warehouse, files_per_batch)
     return winners.rows().drop("date_text", *commodity.PRECEDENCE)
 
@@ -97,5 +98,6 @@ def stream_append_points(
             lambda: warehouse.report(f"stream_points_skipped_files/batch={batch}", skipped),
         )
 
+    tab.adopt()
     drain_folder(points.FOLDER, load, sources, warehouse, files_per_batch)
     return winners.rows().drop("date_text", "name")
