@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "ingest":
         for table, count in ingest(build_session(), options.drop, options.data).items():
-            print(f"{table:<28}{count} rows written")
+            print(f"{table:<28}{count} rows")
         return 0
     try:
         jobs = runner.select_jobs(options.jobs)

@@ -20,7 +20,7 @@ folder ``landed`` are named by their percent-encoded address. All other tables a
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,8 @@ _STEM_END = r"_([^/_]+)\.\w+$"
 _BESIDE_OFFICE = {"office_id": "/([0-9]+)/[^/]+$"}
 _BELOW_OFFICE = {"office_id": "/([0-9]+)/[^/]+/[^/]+$"}
 _FILED = "/([0-9]+)/folders/([^/]+)/(.+)$"
+# Counting from the epoch gives a file the same UTC time whatever the session's time zone.
+_SINCE_EPOCH = "INTERVAL '0.001' SECOND * unix_millis(modificationTime)"
 
 
 def _feed(name: str, **tags: str) -> tuple[str, dict[str, str]]:
@@ -68,7 +70,7 @@ _FAMILIES = {
 
 
 def ingest(spark: SparkSession, drop_dir: str, data_dir: str) -> dict[str, int]:
-    """Bring all input tables up to date, and return the number of rows written to each."""
+    """Bring all input tables up to date, and return the number of rows in each."""
     storage = Storage(spark, drop_dir)
     tables = {name: Dataset(spark, f"{data_dir}/{name}.parquet") for name in SCHEMAS}
     fresh = {
@@ -84,11 +86,11 @@ def ingest(spark: SparkSession, drop_dir: str, data_dir: str) -> dict[str, int]:
     if storage.matches(tabs := f"{drop_dir}/{_OFFICES}/tabs/*.csv"):
         fresh["tab_rows"] = _tab_lines(scan_folder(spark, tabs))
 
-    writes = (partial(tables[name].replace, rows) for name, rows in fresh.items())
-    counts = dict(zip(fresh, concurrently(spark, *writes)))
-    if storage.matches(folders := f"{drop_dir}/{_OFFICES}/folders"):
-        counts |= _add_files(scan_folder(spark, folders), Sources(spark, data_dir))
-    return counts
+    concurrently(spark, *(partial(tables[name].replace, rows) for name, rows in fresh.items()))
+    folders, sources = f"{drop_dir}/{_OFFICES}/folders", Sources(spark, data_dir)
+    if storage.matches(folders) and (files := _new_files(folders, sources)) is not None:
+        _store(files, sources)
+    return {name: table.read(SCHEMAS[name]).count() for name, table in tables.items()}
 
 
 def _tab_lines(files: DataFrame) -> DataFrame:
@@ -101,39 +103,47 @@ def _tab_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _add_files(files: DataFrame, sources: Sources) -> dict[str, int]:
-    """Store the files that are not stored yet, and the cells of the workbooks among them.
-
-    Cells are written first, so a file is never seen without them. If a run stops in between, its
-    cells belong to no file, and the next run starts over with fresh ids.
-    """
-    stored = sources.table("stored_files")
-    ids = stack(stored.select("file_id"), sources.table("sheet_cells").select("file_id"))
-    last_id = ids.agg(F.max("file_id")).first()[0] or 0
+def _new_files(pattern: str, sources: Sources) -> DataFrame | None:
+    """The dropped files that are not stored yet, if any. Older files are listed but not read."""
+    listing = scan_folder(sources.spark, pattern)
     folder, name = extract("path", _FILED, 2), extract("path", _FILED, 3)
     found = project(
-        files,
-        "modified_at",
-        "content",
+        listing,
+        "path",
+        "modificationTime",
         office_id=extract("path", _FILED, 1).cast("bigint"),
         folder=folder,
         name=F.coalesce(F.when(folder == mirror.LANDED, F.try_url_decode(name)), name),
-    )
-    unseen = found.join(stored, ["office_id", "folder", "name", "modified_at"], "left_anti")
-    new = materialize(unseen.withColumn("file_id", last_id + 1 + F.monotonically_increasing_id()))
+        modified_at=F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {_SINCE_EPOCH}"),
+    ).dropna()
+    identity = ["office_id", "folder", "name", "modified_at"]
+    unseen = materialize(found.join(sources.table("stored_files"), identity, "left_anti"))
+    oldest = unseen.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
+    if oldest is None:
+        return None
+    recent = listing.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest)))
+    return unseen.join(recent.select("path", "content"), "path")
+
+
+def _store(files: DataFrame, sources: Sources) -> None:
+    """Add files to the stored ones, with the cells of the workbooks among them.
+
+    Cells are written first, so a file is never seen without them. If a run stops in between, its
+    cells belong to no file, and the next run starts over with fresh ids.
+    """
+    stored = stack(sources.table("stored_files"), sources.table("sheet_cells"))
+    last_id = stored.agg(F.max("file_id")).first()[0] or 0
+    new = materialize(files.withColumn("file_id", last_id + 1 + F.monotonically_increasing_id()))
 
     openable = new.where(is_workbook("name") & ~F.col("folder").isin(*UNOPENED_FOLDERS))
     cells = open_workbooks(openable.select("file_id", "office_id", "content")).where("NOT failed")
-    cell_count = _append(cells, "sheet_cells", sources)
+    _append(cells, "sheet_cells", sources)
 
     opened = sources.table("sheet_cells").where(F.col("file_id") > last_id)
     marked = new.join(opened.selectExpr("file_id", "true AS is_open").distinct(), "file_id", "left")
     emptied = marked.withColumn("content", F.expr("if(is_open, NULL, content)"))
-    return {"sheet_cells": cell_count, "stored_files": _append(emptied, "stored_files", sources)}
+    _append(emptied, "stored_files", sources)
 
 
-def _append(rows: DataFrame, table: str, sources: Sources) -> int:
-    written = Observation()
-    counted = rows.select(sources.table(table).columns).observe(written, F.count("*").alias("rows"))
-    counted.write.mode("append").parquet(sources.path(table))
-    return written.get["rows"]
+def _append(rows: DataFrame, table: str, sources: Sources) -> None:
+    rows.select(sources.table(table).columns).write.mode("append").parquet(sources.path(table))

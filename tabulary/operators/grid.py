@@ -1,8 +1,8 @@
 """Find tables inside hand-formatted sheets, for any number of workbooks in one plan.
 
 ``sheet_rows`` shuffles the cells once, by file, and folds them into one record per sheet row with
-two maps keyed by column number: ``texts`` and ``numbers``. Everything else here is an expression
-over those maps or a window inside one file, so a whole layout reader needs no further shuffle.
+two maps keyed by column number: ``texts`` and ``numbers``. A layout is then read with expressions
+over those maps and windows inside one file, none of which needs a further shuffle.
 
 The unit of work is a file and never an office, so a dominant office spreads over the cluster like
 all others. The file format bounds what one task sees: 16,384 cells in a row and 1,048,576 rows in
@@ -16,21 +16,18 @@ from pyspark.sql import functions as F
 
 from tabulary.functions import ColumnOrName, as_column
 from tabulary.functions.numbers import nan_to_null, plain_decimal, to_number
+from tabulary.operators.joins import join_null_safe
 from tabulary.operators.reshape import record
 
 _SHEET = ("file_id", "sheet_idx")
 
 
-def sheet_rows(
-    cells: DataFrame,
-    clean: Callable[[ColumnOrName], Column] = as_column,
-    marked: str | None = None,
-) -> DataFrame:
+def sheet_rows(cells: DataFrame, clean: Callable[[ColumnOrName], Column] = as_column) -> DataFrame:
     """Fold cells (``c``, ``text``, ``num``) into rows (``texts``, ``numbers``).
 
     Every cell is read both ways, because years are typed as numbers and figures as text. ``clean``
-    is applied to each text. A boolean cell column named by ``marked`` becomes the list of columns
-    in which it is true. All other columns describe the row or its file and are kept.
+    is applied to each text. Cells from ``mark_names`` also give ``named``, the list of the row's
+    columns that hold a name. All other columns describe the row or its file and are kept.
     """
     cell = record(
         c="c",
@@ -38,13 +35,13 @@ def sheet_rows(
         number=F.coalesce(nan_to_null("num"), to_number("text")),
     )
     folded = [F.expr("collect_list(_cell) AS _cells")]
-    if marked:
-        folded.append(F.expr(f"collect_list(c) FILTER (WHERE {marked}) AS {marked}"))
-    per_cell = (*_SHEET, "r", "c", "text", "num", marked)
+    if "is_name" in cells.columns:
+        folded.append(F.expr("collect_list(c) FILTER (WHERE is_name) AS named"))
+    described = cells.drop(*_SHEET, "r", "c", "text", "num", "is_name").columns
     return (
         cells.repartition("file_id")
         .withColumn("_cell", cell)
-        .groupBy(*_SHEET, "r", *(column for column in cells.columns if column not in per_cell))
+        .groupBy(*_SHEET, "r", *described)
         .agg(*folded)
         .selectExpr(
             "* EXCEPT (_cells)",
@@ -54,6 +51,17 @@ def sheet_rows(
     )
 
 
+def mark_names(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``is_name`` to the cells whose text is one of their office's (office_id, text) names.
+
+    An office can have any number of names, so they are joined and not gathered into a list. Cells
+    without text cannot match; they are keyed by their file so that they do not pile up on one key.
+    """
+    keyed = cells.selectExpr("*", "if(text IS NULL, file_id, 0) AS _spread")
+    known = names.distinct().selectExpr("*", "0L AS _spread", "true AS is_name")
+    return join_null_safe(keyed, known, ["office_id", "text", "_spread"], "left").drop("_spread")
+
+
 def text_at(column: ColumnOrName | int) -> Column:
     """The text in a column of this row, or null."""
     return F.try_element_at("texts", F.lit(column) if isinstance(column, int) else column)

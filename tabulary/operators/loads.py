@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.functions.dates import DAY_FIRST_FORMAT, ISO_DATE, ISO_FORMAT, text_month
-from tabulary.functions.text import SPACE, null_to_empty
+from tabulary.functions.text import null_to_empty
 from tabulary.operators.joins import join_null_safe, join_spread
 from tabulary.operators.reshape import project
 
@@ -22,7 +22,7 @@ def against_history(
     """
     # A history has few distinct date texts, so only those are parsed. The calendar bounds the set.
     texts = held.groupBy("office_id", column).agg(F.min("line_no").alias("line_no"))
-    is_iso = null_to_empty(column).rlike(f"^{SPACE}*{ISO_DATE}")
+    is_iso = null_to_empty(column).rlike(f"^{ISO_DATE}")
     histories = texts.groupBy("office_id").agg(
         F.collect_set(text_month(column)).alias("_months"),
         F.min_by(is_iso, "line_no").alias("_iso"),
@@ -61,10 +61,9 @@ def months_to_append(
     return dated_as_held(unseen, column)
 
 
-def not_replaced(held: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an upsert keeps: the held rows whose key, compared as text, no incoming row has."""
-    replaced = incoming.selectExpr(*(f"string({key}) AS {key}" for key in keys)).distinct()
+def mark_replaced(held: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_replaced`` to the held rows: whether an incoming row has their key, as text."""
     as_text = {f"_{key}_text": F.col(key).cast("string") for key in keys}
-    return join_null_safe(
-        held.withColumns(as_text), replaced.toDF(*as_text), list(as_text), "left_anti"
-    ).drop(*as_text)
+    arriving = project(incoming, **as_text, is_replaced=F.lit(True)).distinct()
+    marked = join_null_safe(held.withColumns(as_text), arriving, list(as_text), "left")
+    return marked.drop(*as_text).fillna({"is_replaced": False})

@@ -59,7 +59,7 @@ def read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
     named = F.expr("flatten(flatten(transform(layout.columns, group -> map_values(group))))")
     rows = rows.withColumn("layout", layout).withColumn("is_data", grid.has_number(named))
 
-    is_state, area = F.expr("size(states) > 0"), F.col("area")
+    is_state, area = F.array_contains("named", 0), F.col("area")
     is_heading = is_state | F.expr("area IS NOT NULL AND NOT is_data")
     rows = rows.withColumns(
         {
@@ -76,13 +76,11 @@ def read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
 
 def _with_areas(cells: DataFrame, office_states: DataFrame) -> DataFrame:
-    """Sheet rows with their ``area``; ``states`` is not empty if that is a state in capitals."""
+    """Sheet rows with their ``area``. Its column is ``named`` if it is a state in capitals."""
     area = trim(F.regexp_replace("text", _BRACKETED_NOTE, ""))
-    headings = office_states.selectExpr("office_id", "upper(state) AS text").distinct()
-    marked = cells.withColumn("text", F.when(F.expr("c = 0"), area).otherwise(F.col("text"))).join(
-        headings.selectExpr("*", "0 AS c", "true AS states"), ["office_id", "text", "c"], "left"
-    )
-    rows = grid.sheet_rows(marked, marked="states")
+    cleaned = cells.withColumn("text", F.when(F.expr("c = 0"), area).otherwise(F.col("text")))
+    headings = office_states.selectExpr("office_id", "upper(state) AS text")
+    rows = grid.sheet_rows(grid.mark_names(cleaned, headings))
     return rows.withColumn("area", empty_to_null(grid.text_at(0)))
 
 

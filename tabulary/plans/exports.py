@@ -24,10 +24,10 @@ def csv_lossless_rewrite(
     where a spreadsheet or type inference would have altered them.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    rows, count = current_sources(spark, data_dir, warehouse).table(commodity.TABLE), 0
+    rows = current_sources(spark, data_dir, warehouse).table(commodity.TABLE)
     for name in ("trade_export", "trade_export_rewritten"):
         copy = warehouse.table(name, "csv")
-        count = copy.replace(rows, min_rows=count)
+        copy.replace(rows)
         rows = copy.read(rows.schema).fillna("")
     return rows
 

@@ -10,7 +10,7 @@ from tabulary.functions.labels import classify
 from tabulary.functions.numbers import to_int, to_number
 from tabulary.functions.text import is_filled, trim, without_spaces
 from tabulary.operators import grid
-from tabulary.operators.loads import not_replaced
+from tabulary.operators.loads import mark_replaced
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.reshape import project, record
 from tabulary.operators.revisions import FILE_ORDER, keep_last
@@ -55,12 +55,8 @@ def read_editions(sources: Sources, workbooks: DataFrame) -> DataFrame:
     """
     preference = classify(F.lower(without_spaces("sheet")), SHEET_PREFERENCE)
     states = sources.table("office_states").selectExpr("office_id", "state AS text")
-    cells = (
-        sources.cells(workbooks, CANDIDATE_SHEETS)
-        .withColumn("text", trim("text"))
-        .join(states.withColumn("states", F.lit(True)), ["office_id", "text"], "left")
-    )
-    rows = grid.best_sheet(grid.sheet_rows(cells, marked="states"), preference)
+    cells = sources.cells(workbooks, CANDIDATE_SHEETS).withColumn("text", trim("text"))
+    rows = grid.best_sheet(grid.sheet_rows(grid.mark_names(cells, states)), preference)
     rows = _with_national_row(_below_year_header(rows))
     state_rows = rows.where("is_state AND (national IS NULL OR r < national.r)")
     figures = project(
@@ -102,9 +98,9 @@ def _below_year_header(rows: DataFrame) -> DataFrame:
 
 def _with_national_row(rows: DataFrame) -> DataFrame:
     """Find the column of states, and the unlabelled row after them that ends the table."""
-    left_of_years = F.expr("array_min(filter(states, c -> c < header.years[0].c))")
+    left_of_years = F.expr("array_min(filter(named, c -> c < header.years[0].c))")
     rows = rows.withColumn("state_column", F.min(left_of_years).over(grid.whole_sheet()))
-    rows = rows.withColumn("is_state", F.expr("array_contains(states, state_column)"))
+    rows = rows.withColumn("is_state", F.expr("array_contains(named, state_column)"))
     rows = rows.withColumn("first_state", grid.topmost(F.col("is_state")))
     is_national = ~is_filled(grid.text_at("state_column")) & F.expr(
         "r > first_state AND exists(header.years.c, c -> texts[c] IS NOT NULL)"
@@ -115,7 +111,7 @@ def _with_national_row(rows: DataFrame) -> DataFrame:
 def upsert_figures(tab: PublishedTab, winners: DataFrame, as_of: int) -> None:
     """Replace all held copies of the winners' states and years, and keep the other history."""
     stamped = winners.withColumn("updated_as_of", F.lit(as_of)).select("office_id", *TAB_COLUMNS)
-    tab.upsert(not_replaced(tab.rows(), winners, KEY), stamped)
+    tab.upsert(mark_replaced(tab.rows(), winners, KEY), stamped)
 
 
 def typed_figures(tab_rows: DataFrame) -> DataFrame:

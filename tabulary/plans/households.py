@@ -8,7 +8,7 @@ from tabulary.functions.text import SPACE, is_filled, trim
 from tabulary.operators import grid
 from tabulary.operators.joins import join_null_safe, join_spread
 from tabulary.operators.reshape import pivot_first, project, stack, unpivot_groups
-from tabulary.runtime import concurrently
+from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 
@@ -162,14 +162,16 @@ def _restated_rates(cells: DataFrame) -> DataFrame:
     )
 
 
-def _absent_sources(cells: DataFrame, feed: DataFrame) -> DataFrame:
+def _absent_sources(cells: DataFrame, feed: DataFrame, lines: DataFrame) -> DataFrame:
     """For each office with any poverty data, the sources that it lacks."""
-    expected = [OLD_METHOD_SHEET, RESTATED_SHEET, "household_feed"]
-    sheets = project(cells, "office_id", source="sheet").where(F.col("source").isin(expected))
-    seen = stack(sheets, project(feed, "office_id", source=F.lit("household_feed")))
-    absent = F.array_except(F.lit(expected), F.collect_set("source")).alias("absent")
-    offices = seen.groupBy("office_id").agg(absent)
-    return offices.selectExpr("office_id", "explode(absent) AS source")
+    tables = {"household_feed": feed, "poverty_lines": lines}
+    seen = stack(
+        project(cells, "office_id", source="sheet"),
+        *(project(rows, "office_id", source=F.lit(name)) for name, rows in tables.items()),
+    )
+    offices = seen.groupBy("office_id").agg(F.collect_set("source").alias("seen"))
+    absent = F.array_except(F.lit([OLD_METHOD_SHEET, RESTATED_SHEET, *tables]), "seen")
+    return project(offices, "office_id", source=F.explode(absent))
 
 
 def absolute_poverty(
@@ -182,6 +184,7 @@ def absolute_poverty(
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     cells = sources.cells(sources.workbooks("poverty").drop("name"))
+    cells = materialize(cells.where(F.col("sheet").isin(OLD_METHOD_SHEET, RESTATED_SHEET)))
     feed = sources.feed("household_feed").where("topic = 'poverty'")
     current = project(
         feed.where(f"date >= DATE '{NEW_METHOD_YEAR}-01-01'"),
@@ -195,7 +198,7 @@ def absolute_poverty(
     )
     rates = stack(current, _old_method_rates(cells), _restated_rates(cells))
     key = ["office_id", "year", "state"]
-    lines = (
+    lines = materialize(
         sources.tab("poverty_lines", year="year", state="state", pli="pli")
         .withColumn("year", to_int("year"))
         .dropna(subset=key)
@@ -203,9 +206,10 @@ def absolute_poverty(
         .agg(F.min_by(to_number("pli"), "line_no").alias("pli"))
     )
     rows = join_null_safe(rates.withColumn("state", trim("state")), lines, key, "left")
+    absent = _absent_sources(cells, feed, lines)
     published, _ = concurrently(
         spark,
         lambda: warehouse.publish("absolute_poverty", rows),
-        lambda: warehouse.report("absolute_poverty_absent_sources", _absent_sources(cells, feed)),
+        lambda: warehouse.report("absolute_poverty_absent_sources", absent),
     )
     return published

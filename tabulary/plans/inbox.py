@@ -1,5 +1,8 @@
 """Keep watch over the folders into which people drop publications."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tabulary.operators.voting import predict_left_out
 from tabulary.plans import mirror
 from tabulary.plans.gdp import per_capita
 from tabulary.plans.trade import commodity, points
-from tabulary.runtime import materialize
+from tabulary.runtime import concurrently, materialize
 from tabulary.sources import Sources
 from tabulary.sources.xlsx import open_workbooks
 
@@ -56,12 +59,16 @@ def audit_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     The loads skip what they cannot read, so this is where a changed layout shows.
     """
     sources = Sources(spark, data_dir)
-    parsed = (
-        per_capita.read_editions(sources, sources.workbooks(per_capita.FOLDER)),
-        points.read_releases(sources, sources.workbooks(points.FOLDER)),
-        commodity.read_exports(sources, sources.files(commodity.FOLDER)),
-    )
-    counts = stack(*(rows.groupBy("file_id").count() for rows in parsed))
+    readers = {
+        per_capita.read_editions: sources.workbooks(per_capita.FOLDER),
+        points.read_releases: sources.workbooks(points.FOLDER),
+        commodity.read_exports: sources.files(commodity.FOLDER),
+    }
+
+    def count_rows(read: Callable[[Sources, DataFrame], DataFrame]) -> DataFrame:
+        return materialize(read(sources, readers[read]).groupBy("file_id").count())
+
+    counts = stack(*concurrently(spark, *(partial(count_rows, read) for read in readers)))
     is_export = names.is_csv("name") & (F.col("folder") == commodity.FOLDER)
     files = sources.files(per_capita.FOLDER, points.FOLDER, commodity.FOLDER)
     return project(

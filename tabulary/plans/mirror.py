@@ -85,7 +85,8 @@ def _files_to_copy(plan: DataFrame, sources: Sources) -> DataFrame:
     wanted = deciding.where("action = 'publish'").selectExpr(
         "office_id", "target", "source_id AS file_id", "source_digest AS digest"
     )
-    return wanted.join(sources.files(LANDED).select("file_id", "content"), "file_id")
+    # Usually few files change. Knowing that, Spark takes this list to the contents and not back.
+    return materialize(wanted).join(sources.files(LANDED).select("file_id", "content"), "file_id")
 
 
 def _file_name(address: str) -> Column:

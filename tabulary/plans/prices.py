@@ -184,7 +184,10 @@ def price_load_status(
     return (
         stack(held, *offered)
         .groupBy("office_id", "tab", "month")
-        .agg(F.expr("count_if(line_no IS NULL) AS feed_rows"), F.expr("count(line_no) AS held_rows"))
+        .agg(
+            F.count_if(F.isnull("line_no")).alias("feed_rows"),
+            F.count("line_no").alias("held_rows"),
+        )
         .where("feed_rows > 0")
         .withColumn("status", status)
     )

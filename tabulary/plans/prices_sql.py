@@ -1,6 +1,6 @@
 """The price jobs' results, stated in DuckDB SQL."""
 
-from tabulary.plans.duckdb_sql import field, number, tab, text_month, trim
+from tabulary.plans.duckdb_sql import field, number, tab, text_month
 
 
 def _after_append(dataset: str, wanted: str, default_format: str, columns: str) -> str:
@@ -14,7 +14,7 @@ def _after_append(dataset: str, wanted: str, default_format: str, columns: str)
         SELECT office_id, {text_month("date")} AS month FROM held
     ), styles AS (
         SELECT office_id,
-            regexp_matches({trim("date")}, '^\d{{4}}-\d\d-\d\d') IS TRUE AS is_iso
+            regexp_matches(date, '^\d{{4}}-\d\d-\d\d') IS TRUE AS is_iso
         FROM held
         QUALIFY line_no = min(line_no) OVER (PARTITION BY office_id)
     ), incoming AS (

@@ -1,5 +1,7 @@
 """The property releases as they were published, and checks on the folders that hold them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tabulary.plans.property.tables import (
     UNSOLD,
     PropertyTable,
 )
-from tabulary.runtime import materialize
+from tabulary.runtime import concurrently, materialize
 from tabulary.sources import Sources
 
 
@@ -108,6 +110,7 @@ def check_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     def judge(table: PropertyTable) -> DataFrame:
         dated = table.workbooks(sources).drop("name").where("release IS NOT NULL")
         judged = verdicts(dated, table.read(sources, dated))
-        return judged.withColumn("folder", F.lit(table.folder))
+        return materialize(judged.withColumn("folder", F.lit(table.folder)))
 
-    return stack(*map(judge, TABLES)).select("file_id", "office_id", "folder", "verdict", "detail")
+    folders = concurrently(spark, *(partial(judge, table) for table in TABLES))
+    return stack(*folders).select("file_id", "office_id", "folder", "verdict", "detail")

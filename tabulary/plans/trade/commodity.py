@@ -15,18 +15,18 @@ from tabulary.functions.numbers import to_number, total
 from tabulary.functions.text import extract, snake_case, trim
 from tabulary.operators import grid
 from tabulary.operators.hierarchy import follow_renames
-from tabulary.operators.joins import join_null_safe, join_spread, recode
-from tabulary.operators.loads import against_history, dated_as_held, months_to_append
+from tabulary.operators.joins import join_spread, recode
+from tabulary.operators.loads import against_history, dated_as_held, mark_replaced, months_to_append
 from tabulary.operators.reshape import project, record, stack
 from tabulary.operators.revisions import FILE_ORDER, keep_last
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PublishedText, current_sources
+from tabulary.sinks.history import TRADE_TABLE, PublishedTrade, current_sources
 from tabulary.sources import Sources
 from tabulary.sources.csv_files import csv_cells
 
 FOLDER = "trade_commodity"
-TABLE = "live_trade"
+TABLE = TRADE_TABLE
 KEY = ("office_id", "state", "type_of_trade", "hs", "country", "month")
 PRECEDENCE = (*FILE_ORDER, "c", "r")
 
@@ -147,7 +147,7 @@ def trade_by_commodity(
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     files = sources.files(FOLDER)
-    table = PublishedText(warehouse, sources, TABLE)
+    table = PublishedTrade(warehouse, sources)
     releases, _ = concurrently(
         spark, lambda: materialize(read_exports(sources, files)), table.adopt
     )
@@ -175,12 +175,11 @@ def trade_repair_months(
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     incoming = materialize(current_figures(sources).select(*KEY, "trade_values"))
-    table = PublishedText(warehouse, sources, TABLE)
+    table = PublishedTrade(warehouse, sources)
     held = table.rows()
-    rebuilt = incoming.selectExpr("office_id", "state", "month AS period").distinct()
-    dated = held.withColumn("period", text_month("month"))
-    kept = join_null_safe(dated, rebuilt, rebuilt.columns, "left_anti")
-    table.upsert(kept, dated_as_held(against_history(incoming, held, "month"), "month"))
+    rebuilt = incoming.selectExpr("office_id", "state", "month AS period")
+    marked = mark_replaced(held.withColumn("period", text_month("month")), rebuilt, rebuilt.columns)
+    table.upsert(marked, dated_as_held(against_history(incoming, held, "month"), "month"))
     return project(typed_trade(table.rows()), *KEY, "trade_values", rebuilt=table.is_new())
 
 

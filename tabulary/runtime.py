@@ -23,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share their readers, so a scheduled run meets the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _scratch_folders: dict[tuple[str, str], str] = {}

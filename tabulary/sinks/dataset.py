@@ -1,4 +1,4 @@
-"""A Parquet or CSV folder at a stable address, changed only by renames.
+"""A folder of Parquet, CSV or text at a stable address, changed only by renames.
 
 Spark's ``overwrite`` mode deletes first and writes second, so a failed job leaves nothing and a
 job cannot read the table that it replaces. Here rows are written to a staging folder. One rename
@@ -9,10 +9,10 @@ short. This assumes one writer per dataset and a file system with atomic renames
 
 import posixpath
 import uuid
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabulary.storage import Storage
@@ -68,33 +68,52 @@ class Dataset:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows published now. The frame is valid until they are replaced."""
-        options = _READ_OPTIONS.get(self.file_format, {})
-        return self.spark.read.load(self.path, self.file_format, schema, **options)
+        return self._load(self.path, schema)
+
+    def replace(
+        self, rows: DataFrame, carry_over: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Make ``rows`` the whole dataset.
+
+        ``carry_over`` is given the rows once they are staged, and returns more rows to go with
+        them. That way it can depend on ``rows`` without computing them a second time.
+        """
+        staging = self._stage(rows)
+        if carry_over:
+            self._write(carry_over(self._load(staging, rows.schema)), staging)
+        self._commit(staging, self._next_table)
+
+    def replace_partitions(
+        self, rows: DataFrame, also: Iterable[str] = (), min_rows: int = 0
+    ) -> None:
+        """Add or replace the partitions that occur in ``rows`` and leave the others untouched.
+
+        The partitions named in ``also`` are replaced even if that leaves them empty. Nothing is
+        published if fewer than ``min_rows`` arrive on storage.
+        """
+        staging = self._stage(rows)
+        if min_rows and (count := self._load(staging, rows.schema).count()) < min_rows:
+            raise ShrinkRefused(f"{self.path} needs {min_rows} rows, but {staging} has {count}")
+        for value in also:
+            self._storage.make_folder(f"{staging}/{self.partition}={value}")
+        self._commit(staging, self._next_partitions if self.exists() else self._next_table)
 
-    def replace(self, rows: DataFrame, min_rows: int = 0) -> int:
-        """Make ``rows`` the whole dataset, unless there are too few. Returns their number."""
-        return self._publish(rows, self._next_table, min_rows)
+    def _load(self, path: str, schema: StructType | str) -> DataFrame:
+        options = _READ_OPTIONS.get(self.file_format, {})
+        return self.spark.read.load(path, self.file_format, schema, **options)
 
-    def replace_partitions(self, rows: DataFrame, min_rows: int = 0) -> int:
-        """Add or replace the partitions that occur in ``rows`` and leave the others untouched."""
-        queue = self._next_partitions if self.exists() else self._next_table
-        return self._publish(rows, queue, min_rows)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        options = _WRITE_OPTIONS.get(self.file_format, {})
+        rows.write.save(path, self.file_format, "append", self.partition, **options)
 
-    def _publish(self, rows: DataFrame, queue: str, min_rows: int) -> int:
+    def _stage(self, rows: DataFrame) -> str:
         staging = f"{self._versions}/staging-{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            staging,
-            self.file_format,
-            partitionBy=self.partition,
-            **_WRITE_OPTIONS.get(self.file_format, {}),
-        )
-        count = written.get["rows"]
-        if count < min_rows:
-            raise ShrinkRefused(f"{self.path} needs {min_rows} rows, but {staging} has {count}")
+        self._write(rows, staging)
+        return staging
+
+    def _commit(self, staging: str, queue: str) -> None:
         self._storage.move(staging, queue)
         self._swap_in()
-        return count
 
     def _swap_in(self) -> None:
         """Put whatever is next in line in place. Safe to repeat from any point."""

@@ -9,6 +9,7 @@ New lines are numbered beyond their office's last line, with gaps. Consecutive n
 office's whole load through one task.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,63 +17,90 @@ from pyspark.sql import functions as F
 
 from tabulary.functions import ColumnOrName
 from tabulary.functions.numbers import plain_decimal
-from tabulary.functions.text import is_filled, null_to_empty
+from tabulary.functions.text import extract, is_filled, null_to_empty
 from tabulary.operators.joins import join_spread
 from tabulary.operators.reshape import project, stack
 from tabulary.runtime import materialize
 from tabulary.sinks.warehouse import Warehouse
 from tabulary.sources import Sources
-from tabulary.sources.schemas import SCHEMAS
 from tabulary.sources.tabs import named_fields
 
 PUBLISHED_TAB_PREFIX = "live_"
+TRADE_TABLE = "live_trade"
 
 _INHERITED = "inherited"
 _HEADERS = "headers"
 _LOAD = "load-"
 
 
-class _History:
-    """What both shapes of published table share: the seed, the segments and this load's name."""
+class History(ABC):
+    """A published table that can be appended to and upserted into. One instance is one load."""
 
-    def __init__(self, warehouse: Warehouse, name: str, seed: DataFrame):
+    def __init__(self, warehouse: Warehouse, name: str, inherited: DataFrame):
         self.name = name
         self._dataset = warehouse.table(name, partition="segment")
-        self._seed = seed
+        self._inherited = inherited
         loads = [segment for segment in self._dataset.partitions() if segment.startswith(_LOAD)]
         last_load = max((int(load.removeprefix(_LOAD)) for load in loads), default=0)
         self._load = f"{_LOAD}{last_load + 1:06}"
 
     def lines(self) -> DataFrame:
         """Everything that the table holds now, each line with its ``segment``."""
-        return self._dataset.read(self._seed.schema) if self._dataset.exists() else self._seed
+        if self._dataset.exists():
+            return self._dataset.read(self._inherited.schema)
+        return self._inherited
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The lines that hold data, with a text column for each of the job's columns."""
 
     def is_new(self) -> Column:
         """True for the lines that this load has written."""
         return F.col("segment") == self._load
 
-    def _in_sequence(self, rows: DataFrame) -> DataFrame:
-        """Give new rows their ``segment``, and their ``_offset`` from the office's last line."""
-        segment = F.col("segment") if "segment" in rows.columns else F.lit(self._load)
-        offset = F.monotonically_increasing_id() + 1
-        return rows.withColumns({"segment": segment, "_offset": offset})
-
     def adopt(self) -> None:
         """Copy the inherited table into the warehouse, unless it is there already.
 
         An append does this by itself. Doing it earlier spares later steps the larger input table.
         """
         if not self._dataset.exists():
-            self._dataset.replace(self._seed)
+            self._dataset.replace(self._inherited)
 
-    def _add_segments(self, lines: DataFrame) -> None:
-        """Publish whole segments. Refused if the table would have fewer lines than it holds."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows after each office's last line. Refused if the table would lose lines.
+
+        Rows that name their own ``segment`` are meant to replace what that segment held.
+        """
         self.adopt()
-        rewritten = self.lines().where(F.col("segment") == _HEADERS)
-        self._dataset.replace_partitions(lines, min_rows=rewritten.count())
+        # Headers are the only held lines that an append writes anew, so only they could be lost.
+        at_stake = self.lines().where(F.col("segment") == _HEADERS).count()
+        self._dataset.replace_partitions(self._as_lines(rows), min_rows=at_stake)
+
+    def upsert(self, held: DataFrame, rows: DataFrame) -> None:
+        """Add ``rows`` in place of the ``held`` rows that are marked ``is_replaced``.
+
+        ``held`` is all of ``rows()``. Only the segments that lose a row are rewritten.
+        """
+        kept = held.where("NOT is_replaced").select(self._inherited.columns)
+        touched = set()
+        if self._dataset.exists():
+            losing = held.where("is_replaced").select("segment").distinct().collect()
+            touched = {self._load, *(row.segment for row in losing)}
+            kept = kept.where(F.col("segment").isin(*touched))
+        self._dataset.replace_partitions(stack(kept, self._as_lines(rows)), also=touched)
+
+    @abstractmethod
+    def _as_lines(self, rows: DataFrame) -> DataFrame:
+        """The lines to write for new rows."""
+
+    def _in_sequence(self, rows: DataFrame) -> DataFrame:
+        """Give new rows their ``segment``, and their ``_offset`` from the office's last line."""
+        segment = F.col("segment") if "segment" in rows.columns else F.lit(self._load)
+        offset = F.monotonically_increasing_id() + 1
+        return rows.withColumns({"segment": segment, "_offset": offset})
 
 
-class PublishedTab(_History):
+class PublishedTab(History):
     """A published tab, in which each office has its own header and column order.
 
     ``columns`` maps the job's column names to the tab's headers.
@@ -95,17 +123,6 @@ class PublishedTab(_History):
         unfilled = F.explode(F.array_except(F.filter("fields", is_filled), filled))
         return project(self.lines().where("line_no = 0"), "office_id", "tab", column_name=unfilled)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows after each office's last line, in that office's column order.
-
-        Rows that name their own ``segment`` replace what that segment held.
-        """
-        self._add_segments(self._laid_out(rows))
-
-    def upsert(self, kept: DataFrame, rows: DataFrame) -> None:
-        """Rewrite the tab as the ``kept`` part of ``rows()`` followed by the new ``rows``."""
-        self._dataset.replace(stack(kept.select(self._seed.columns), self._laid_out(rows)))
-
     def replace_offices(self, rows: DataFrame, offices: DataFrame) -> None:
         """Give ``offices`` their ``rows`` under the job's own header. Others stay as they are."""
         others = join_spread(self.lines(), offices, ["office_id"], ["line_no"], "left_anti")
@@ -120,8 +137,8 @@ class PublishedTab(_History):
             )
         )
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """All offices' header lines, and ``rows`` as lines beneath them."""
+    def _as_lines(self, rows: DataFrame) -> DataFrame:
+        """All offices' header lines, and ``rows`` beneath them in each office's column order."""
         delivered = self._delivered(rows)
         names = F.lit(list(delivered.values()))
         texts = F.array(*(_as_text(rows, column) for column in delivered))
@@ -169,29 +186,22 @@ class PublishedTab(_History):
         return project(rows, "office_id", "segment", tab=tab, line_no=line_no, fields=fields)
 
 
-class PublishedText(_History):
-    """A published table with the same text columns for every office, such as ``live_trade``."""
+class PublishedTrade(History):
+    """The published commodity trade table, which has the same text columns for every office.
+
+    It is large, so its inherited rows get a segment per year and a repair rewrites few of them.
+    """
 
-    def __init__(self, warehouse: Warehouse, sources: Sources, name: str):
-        seed = sources.table(name)
-        super().__init__(warehouse, name, seed.withColumn("segment", F.lit(_INHERITED)))
-        self._text_columns = seed.drop("office_id", "line_no").columns
+    def __init__(self, warehouse: Warehouse, sources: Sources):
+        inherited = sources.table(TRADE_TABLE)
+        segment = F.concat_ws("-", F.lit(_INHERITED), extract("month", "(?:19|20)[0-9]{2}", 0))
+        super().__init__(warehouse, TRADE_TABLE, inherited.withColumn("segment", segment))
+        self._text_columns = inherited.drop("office_id", "line_no").columns
 
     def rows(self) -> DataFrame:
         """The rows held now. The table has no header lines, so these are all its lines."""
         return self.lines()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows after each office's last line.
-
-        Rows that name their own ``segment`` replace what that segment held.
-        """
-        self._add_segments(self._as_lines(rows))
-
-    def upsert(self, kept: DataFrame, rows: DataFrame) -> None:
-        """Rewrite the table as the ``kept`` part of ``rows()`` followed by the new ``rows``."""
-        self._dataset.replace(stack(kept.select(self._seed.columns), self._as_lines(rows)))
-
     def _as_lines(self, rows: DataFrame) -> DataFrame:
         ends = self.lines().groupBy("office_id").agg(F.max("line_no").alias("last_line"))
         placed = self._in_sequence(join_spread(rows, ends, ["office_id"], rows.columns, "left"))
@@ -205,8 +215,8 @@ def current_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     sources = Sources(spark, data_dir)
     overrides = {}
     for name in warehouse.table_names() if warehouse else ():
-        if name in SCHEMAS:
-            overrides[name] = PublishedText(warehouse, sources, name).lines().drop("segment")
+        if name == TRADE_TABLE:
+            overrides[name] = PublishedTrade(warehouse, sources).lines().drop("segment")
         elif name.startswith(PUBLISHED_TAB_PREFIX):
             tabs = overrides.get("tab_rows", sources.table("tab_rows"))
             lines = PublishedTab(warehouse, sources, name, {}).lines().drop("segment")

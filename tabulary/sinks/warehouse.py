@@ -59,14 +59,15 @@ class Warehouse:
         blanks a dashboard. ``order`` sorts each office's rows across the files.
         """
         table = self.table(name, file_format)
-        if table.exists():
-            offices = rows.select("office_id").distinct()
-            held = table.read(rows.schema)
-            kept = join_spread(held, offices, ["office_id"], by=held.columns, how="left_anti")
-            rows = rows.unionByName(kept)
-        if order:
-            rows = rows.orderBy("office_id", *map(F.asc_nulls_last, order))
-        log.info("Published %s with %d rows", name, table.replace(rows))
+
+        def ordered(part: DataFrame) -> DataFrame:
+            return part.orderBy("office_id", *map(F.asc_nulls_last, order)) if order else part
+
+        def other_offices(new: DataFrame) -> DataFrame:
+            held, offices = table.read(rows.schema), new.select("office_id").distinct()
+            return ordered(join_spread(held, offices, ["office_id"], held.columns, "left_anti"))
+
+        table.replace(ordered(rows), carry_over=other_offices if table.exists() else None)
         return table.read(rows.schema)
 
     def snapshot(self, name: str, rows: DataFrame, file_format: str = "csv") -> None:
@@ -85,12 +86,13 @@ class Warehouse:
         There can be as many findings as inputs, so they are not spelt out in the log.
         """
         report = Dataset(self.spark, f"{self.root}/reports/{self.run_date}/{name}")
-        count = report.replace(findings)
-        if count:
+        report.replace(findings)
+        written = report.read(findings.schema)
+        if count := written.count():
             log.log(level, "%s: %d findings in %s", name, count, report.path)
             if level >= logging.ERROR:
                 self.errors[name] = count
-        return report.read(findings.schema)
+        return written
 
     def _snapshots(self, name: str, file_format: str) -> str:
         return f"{self.root}/snapshots/{file_format}/{name}"

@@ -12,17 +12,12 @@ from tabulary.sources.xlsx import open_workbooks
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``name``, ``modified_at`` (UTC) and ``content`` of the files below a folder.
+    """The ``path``, ``name``, ``modificationTime`` and ``content`` of the files below a folder.
 
     Spark passes over empty files and names that start with a dot or an underscore.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("name"),
-        F.expr("convert_timezone('UTC', to_timestamp_ntz(modificationTime)) AS modified_at"),
-        "content",
-    )
+    return files.withColumn("name", F.substring_index("path", "/", -1))
 
 
 def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:

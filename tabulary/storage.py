@@ -38,6 +38,10 @@ class Storage:
         """The path as an absolute URI, which means the same on every machine."""
         return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
         """Rename to a free name, creating its parent folder."""
         if self.exists(target):
@@ -49,6 +53,6 @@ class Storage:
     def new_scratch_folder(self, parent: str) -> str:
         """Create a folder with a fresh name. It alone is removed when this application ends."""
         folder = f"{parent}/tabulary-scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
         return folder

@@ -4,7 +4,7 @@ Each month that a stream adds is a segment of its own. When a later file for tha
 segment is replaced, which is how a month can come in parts. Months held from elsewhere are closed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.operators.loads import against_history, dated_as_held
@@ -12,7 +12,7 @@ from tabulary.operators.revisions import FILE_ORDER
 from tabulary.plans.trade import commodity, points
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PublishedTab, PublishedText
+from tabulary.sinks.history import History, PublishedTab, PublishedTrade
 from tabulary.sources import Sources
 from tabulary.sources.catalog import workbooks_among
 from tabulary.streaming.arrivals import Winners, drain_folder
@@ -21,7 +21,7 @@ _STREAMED = "stream-"
 
 
 def _append_months(
-    parsed: DataFrame, month: str, winners: Winners, table: PublishedTab | PublishedText, **stamps
+    parsed: DataFrame, month: str, winners: Winners, table: History, **stamps: Column
 ) -> None:
     """Merge the rows of open months into ``winners``, and publish the months that changed."""
     closed = table.rows().where(~F.col("segment").startswith(_STREAMED))
@@ -39,7 +39,7 @@ def stream_append_commodity(
 ) -> DataFrame:
     """Load new commodity exports into the published table, and return all rows streamed so far."""
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    table = PublishedText(warehouse, sources, commodity.TABLE)
+    table = PublishedTrade(warehouse, sources)
     winners = Winners(
         warehouse,
         "streamed_commodity_trade",

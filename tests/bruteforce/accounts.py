@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from tests.bruteforce import values as v
 from tests.bruteforce.tables import later
 
+BASES = ("nominal", "real", "real_sa")
 STATUS = {"e": "estimate", "p": "preliminary"}
 ACTIVITY, VALUE = "Kind of Economic Activity", "Value RM Million"
 
@@ -21,7 +22,7 @@ def gdp_quarterly(t):
     labels = t.vocabulary("gdp_code")
     for key, rows in v.grouped(_levels(t), lambda r: (r.office_id, r.date, r.code)).items():
         office, when, code = key
-        bases = [v.first(r.value for r in rows if r.basis == b) for b in ("nominal", "real", "real_sa")]
+        bases = [v.first(r.value for r in rows if r.basis == b) for b in BASES]
         if code in t.vocabulary("gdp_no_sa"):
             bases[2] = None
         levels = [
@@ -34,7 +35,8 @@ def gdp_quarterly(t):
 
 
 def complete_gdp_hierarchy(t):
-    for key, rows in v.grouped(_levels(t), lambda r: (r.office_id, r.basis, r.side, r.date)).items():
+    trees = v.grouped(_levels(t), lambda r: (r.office_id, r.basis, r.side, r.date))
+    for key, rows in trees.items():
         published = {row.code: row.value for row in reversed(rows)}
         paths = {tuple(code.split(".")) for code in published}
         paths = {path[:depth] for path in paths for depth in range(1, len(path) + 1)}
@@ -69,7 +71,8 @@ def _edition(sheet, states):
 
     marked = [r for r in sheet.rows if word(r, 1).lower() in ("jadual", "table")]
     titled = sheet.find(lambda text: re.search("per [ck]apita", text.lower()))
-    start = v.first([r for r in marked if word(r, 2).lower() in ("44", "a23")] + [titled and titled[0]])
+    numbered = [r for r in marked if word(r, 2).lower() in ("44", "a23")]
+    start = v.first([*numbered, titled and titled[0]])
     if start is None:
         return
     top = v.first(r for r in range(start, start + 12) if len(years(r)) >= 3)
@@ -177,8 +180,11 @@ def gdp_by_activity(t):
     )
     for key, rows in groups.items():
         name = key[-1]
-        own = v.first(r for r in rows if name and name in ("Import duties", v.sentence(r.subsector)))
-        yield *key, *((own.gdp, own.status) if own else (v.added(r.gdp for r in rows), "calculated"))
+        totals = [r for r in rows if name and name in ("Import duties", v.sentence(r.subsector))]
+        if totals:
+            yield *key, totals[0].gdp, totals[0].status
+        else:
+            yield *key, v.added(r.gdp for r in rows), "calculated"
 
     def national(line):
         name = "Import duties" if "Import" in (line[ACTIVITY] or "") else v.sentence(line[ACTIVITY])
@@ -201,7 +207,8 @@ def inferred_population(t):
         vintage = v.digits_in(file.name, r"\d{4}-(\d{4})")
         for sheet in t.sheets(file)[:1]:
             for r in sheet.below(0):
-                year, gdp, each = v.whole(sheet.number(r, 1)), sheet.number(r, 2), sheet.number(r, 4)
+                year = v.whole(sheet.number(r, 1))
+                gdp, each = sheet.number(r, 2), sheet.number(r, 4)
                 people = gdp / each if each and gdp is not None else None
                 rank = -1 if vintage is None else vintage, later(file), -r
                 if (year or 0) >= 2005:

@@ -16,12 +16,13 @@ from tests.bruteforce.tables import is_csv, is_workbook, later, sheets_of
 
 
 def inbox_catalog(t):
-    for (_, folder), files in v.grouped(t["stored_files"], lambda f: (f.office_id, f.folder)).items():
+    folders = v.grouped(t["stored_files"], lambda file: (file.office_id, file.folder))
+    for (_, folder), files in folders.items():
         if folder in ("manifest", "landed", "mirror"):
             continue
         for position, file in enumerate(sorted(files, key=later), start=1):
             name = file.name
-            kinds = {"lock": name.startswith("~$"), "workbook": is_workbook(file), "csv": is_csv(file)}
+            kinds = {"lock": name[:2] == "~$", "workbook": is_workbook(file), "csv": is_csv(file)}
             yield (
                 *(file.file_id, file.office_id, folder, name, position),
                 v.first([kind for kind, holds in kinds.items() if holds] + ["other"]),
@@ -47,7 +48,8 @@ def identical_workbooks(t):
     opened = (file for file in t["stored_files"] if is_workbook(file) and t.cells[file.file_id])
     for twins in v.grouped(opened, contents).values():
         group = len(twins), min(twins, key=later).file_id
-        yield from ((f.file_id, f.office_id, f.folder, len(t.cells[f.file_id]), *group) for f in twins)
+        for file in twins:
+            yield file.file_id, file.office_id, file.folder, len(t.cells[file.file_id]), *group
 
 
 def check_period_gaps(t):
@@ -60,9 +62,11 @@ def check_period_gaps(t):
             seen[line.office, tab].add(v.text_month(line["date"]))
     for file in t.files("property_sales", "property_status", "property_prices"):
         if file.folder == "property_prices":
-            steps[file.folder], period = (date(2020, 1, 1), 12), v.day(v.name_year(file.name) or 0, 1)
+            steps[file.folder] = date(2020, 1, 1), 12
+            period = v.day(v.name_year(file.name) or 0, 1)
         else:
-            steps[file.folder], period = (date(2021, 4, 1), 3), v.name_quarter(file.name)
+            steps[file.folder] = date(2021, 4, 1), 3
+            period = v.name_quarter(file.name)
         seen[file.office_id, file.folder].add(period if is_workbook(file) else None)
     for key, found in seen.items():
         (start, step), found = steps[key[1]], found - {None}
@@ -178,7 +182,8 @@ def scan_workbook_cells(t):
             if cells is None:
                 yield file.file_id, None, None, None, file.office_id, None, None, None, True
             for x in cells or ():
-                yield file.file_id, x.sheet_idx, x.r, x.c, file.office_id, x.sheet, x.text, x.num, False
+                place = file.file_id, x.sheet_idx, x.r, x.c
+                yield *place, file.office_id, x.sheet, x.text, x.num, False
 
 
 def labour_force_tables(t):

@@ -84,7 +84,8 @@ def _alike(files):
 
 def check_releases(t):
     for dataset in FOLDERS:
-        for (_, period), files in v.grouped(filed(t, dataset), lambda f: (f.office_id, f.period)).items():
+        rivals = v.grouped(filed(t, dataset), lambda file: (file.office_id, file.period))
+        for (_, period), files in rivals.items():
             are_copies = dataset == "unsold" and files[0].rows and _alike(files)
             verdict = "ok" if len(files) == 1 else "identical" if are_copies else "duplicate"
             for f in files:
@@ -272,7 +273,8 @@ def diff_changed_cells(t):
         for key in live.keys() | new.keys():
             change = "added" if key not in live else "removed" if key not in new else "changed"
             for at, name in enumerate(NUMBERS["sales"], start=4):
-                pair = live[key][0][at] if key in live else None, new[key][at] if key in new else None
+                before = live[key][0][at] if key in live else None
+                pair = before, new[key][at] if key in new else None
                 if change != "changed" or not v.close(*pair):
                     place = office, key[0], key[1], key[3], key[2], name
                     yield *place, change, *pair, len(live.get(key, ()))

@@ -20,7 +20,7 @@ def appender(held, default=ISO):
     months = {(office, v.text_month(text)) for office, text in held}
     styles = {}
     for office, text in held:
-        is_iso = re.match(r"\d{4}-\d\d-\d\d", v.trim(text or ""), re.A)
+        is_iso = re.match(r"\d{4}-\d\d-\d\d", text or "", re.A)
         styles.setdefault(office, ISO if is_iso else DAY_FIRST)
 
     def text_of(office, when):

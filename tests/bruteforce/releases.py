@@ -70,8 +70,9 @@ def _sales_sheet(sheet, top, left, figures, measure):
     rows = [r for r in rows if any(sheet.number(r, c) is not None for c in columns.values())]
     labels = distinct([v.squish(sheet.text(r, left + 1)) for r in rows])
     for r, band, label in banded(rows, lambda r: v.trim(sheet.text(r, left)), labels):
+        when = require(v.cell_quarter(label))
         for sector, c in columns.items():
-            figures.give((band, require(v.cell_quarter(label)), sector), measure, sheet.number(r, c))
+            figures.give((band, when, sector), measure, sheet.number(r, c))
 
 
 def sales(t, file):

@@ -11,6 +11,8 @@ TOTALS = {
     "age": ("overall", "overall_age"),
     "ethnicity": ("overall", "overall_ethnicity"),
 }
+HOSPITAL_MEASURES = {"beds": ["Beds", "beds"], "sites": ["Hospitals", "hospitals"]}
+HOSPITAL_SECTORS = {"Public": ["Government", "public"], "Private": ["Private", "private"]}
 CENSUS_MEASURES = (
     "pop sex-ratio households household-size living-quarters total ethnic-group age-group "
     "dependency-ratio"
@@ -25,6 +27,10 @@ def _details(row):
     return [name for name, members in TOTALS.items() if getattr(row, name) not in members]
 
 
+def _is_home(t, row):
+    return row.state is not None and row.state == t.home(row.office_id)
+
+
 def _gender(row):
     return v.title(row.sex) if "sex" in _details(row) else "Total"
 
@@ -60,7 +66,7 @@ def population_labelled(t):
     for row in _cube(t, "state"):
         nationality = "Non-citizen" if row.ethnicity == "other_noncitizen" else "Citizen"
         nationality = nationality if "ethnicity" in _details(row) else "Total"
-        home = row.state is not None and row.state == t.home(row.office_id)
+        home = _is_home(t, row)
         labels = row.age, _gender(row), _ethnic(t, row), nationality
         yield row.office_id, row.state, v.year_of(row.date), *labels, row.population, home, 2025
 
@@ -72,14 +78,15 @@ def population_national(t):
     for line in t.tab("legacy_population"):
         year, people = v.year_of(v.text_date(line["Year"])), v.number(line["Population"])
         if year and year < 2020 and line["Status"] != "forecast":
-            labels = line["Age"] and re.sub(v.SPACE, "", line["Age"]), line["Gender"], line["Ethnic"]
+            age = line["Age"] and re.sub(v.SPACE, "", line["Age"])
+            labels = age, line["Gender"], line["Ethnic"]
             status = None if line["Status"] == "confirmed" else line["Status"]
             yield line.office, year, *labels, people and people / 1000, status, None
 
 
 def _districts(t, levels, detail, label_of, tab, header):
     for row in _cube(t, *levels):
-        if row.state is not None and row.state == t.home(row.office_id) and _details(row) == [detail]:
+        if _is_home(t, row) and _details(row) == [detail]:
             district = row.state if row.area_level == "state" else row.district
             yield row.office_id, district, v.year_of(row.date), label_of(row), row.population, 2025
     for line in t.tab(tab):
@@ -171,7 +178,7 @@ def health_facilities(t):
     def key_of(line):
         return line.office, v.integer(line["Year"]), line["State"]
 
-    def classed(header, **classes):
+    def classed(header, classes):
         return v.first(name for name, words in classes.items() if any(w in header for w in words))
 
     tabs = {own: v.grouped(t.tab(f"hospitals_{own}"), key_of) for own in ("public", "private")}
@@ -182,8 +189,8 @@ def health_facilities(t):
                 if header is not None and header in tabs[other][key][0].header:
                     header = f"{header}_{own}"
                 header = header or ""
-                what = classed(header, beds=["Beds", "beds"], sites=["Hospitals", "hospitals"])
-                who = classed(header, Public=["Government", "public"], Private=["Private", "private"])
+                what = classed(header, HOSPITAL_MEASURES)
+                who = classed(header, HOSPITAL_SECTORS)
                 figures[who, what] += [v.number(line.at(at)) for line in tabs[own][key]]
         for sector in ("Public", "Private"):
             pair = v.first(figures[sector, "beds"]), v.first(figures[sector, "sites"])
@@ -244,7 +251,7 @@ def household_income(t):
         lambda r: (r.topic, r.area_level, (r.office_id, v.year_of(r.date), r.state, r.district)),
     )
     extra = v.grouped(
-        t.tab("income_extra"), lambda l: (l.office, v.integer(l["year"]), l["state"], l["district"])
+        t.tab("income_extra"), lambda x: (x.office, v.integer(x["year"]), x["state"], x["district"])
     )
 
     def figure(topic, level, key, name):
@@ -258,14 +265,14 @@ def household_income(t):
         poverty = figure("poverty", level, key, "poverty_relative")
         return key[0], source, *key[1:], *incomes, poverty, *extras, spending
 
-    main = {(level, key) for topic, level, key in feed if topic in ("income", "inequality", "poverty")}
-    for level, key in main:
+    main_topics = ("income", "inequality", "poverty")
+    for level, key in {(level, key) for topic, level, key in feed if topic in main_topics}:
         if level in ("state", "district"):
             incomes = (figure("income", level, key, f"income_{m}") for m in ("mean", "median"))
             yield row(level, level, key, *incomes, figure("inequality", level, key, "gini"))
     legacy = v.grouped(
         t.tab("legacy_income"),
-        lambda l: (l.office, v.integer(l["Year"]), t.home(l.office), l["District"]),
+        lambda line: (line.office, v.integer(line["Year"]), t.home(line.office), line["District"]),
     )
     for key, lines in legacy.items():
         _, year, home, district = key
@@ -302,7 +309,8 @@ def absolute_poverty(t):
                 rows += [(file.office_id, *row) for row in _old_poverty(sheet)]
             for r in range(26, 42) if sheet.name == "1.16 & 1.17" else ():
                 if v.trim(label := sheet.text(r, 0)):
-                    rows.append((file.office_id, 2016, label, None, sheet.number(r, 2), method, 2019))
+                    rate = sheet.number(r, 2)
+                    rows.append((file.office_id, 2016, label, None, rate, method, 2019))
     for r in t["household_feed"]:
         if r.topic == "poverty" and r.date and r.date.year >= 2019:
             area = "National" if r.area_level == "national" else r.state, r.district
@@ -332,7 +340,7 @@ def decision_makers(t):
     }
     for line in t.tab("parliament"):
         written = line["Position"]
-        hits = [title for title, words in titles.items() if any(w in (written or "") for w in words)]
+        hits = [name for name, words in titles.items() if any(w in (written or "") for w in words)]
         gender = {"Female": "Women", "Male": "Men"}.get(line["Gender"], line["Gender"])
         count = v.integer(line["Number"], 64)
         yield line.office, v.integer(line["Year"]), v.first([*hits, written]), gender, count

@@ -88,7 +88,8 @@ class Tables:
 
     @cached_property
     def headers(self):
-        return {(l.office_id, l.tab): l.fields for l in self["tab_rows"] if l.line_no == 0}
+        tops = (line for line in self["tab_rows"] if line.line_no == 0)
+        return {(line.office_id, line.tab): line.fields for line in tops}
 
     @cache
     def tab(self, name):
@@ -109,7 +110,9 @@ class Tables:
         return [
             (name, month)
             for vocabulary in ("month_local", "month_english")
-            for month, name in sorted((int(m), n) for n, m in self.vocabulary(vocabulary).items() if m)
+            for month in range(1, 13)
+            for name, label in sorted(self.vocabulary(vocabulary).items())
+            if label == str(month)
         ]
 
     @cached_property

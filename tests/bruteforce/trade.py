@@ -111,11 +111,13 @@ def _figures(t):
             return [c for c, name in header.items() if word in name]
 
         chapters = [c for c in having("chapter") if c not in having("desc")]
-        state_at, country_at = v.first(having("state")), v.first(having("country") + having("partner"))
+        state_at = v.first(having("state"))
+        country_at = v.first(having("country") + having("partner"))
         chapter_at = v.first([c for c in chapters if header[c] == "chapter"] + chapters)
         for c, name in header.items():
             direction = v.first(f"{word}s" for word in ("import", "export") if word in name)
-            year, starts = re.search("20[0-9][0-9]", name), {w[:3] for w in re.findall("[a-z]+", name)}
+            year = re.search("20[0-9][0-9]", name)
+            starts = {w[:3] for w in re.findall("[a-z]+", name)}
             month = v.first(n for n, word in enumerate(v.MONTHS, start=1) if word in starts)
             for r in sheet.below(top) if direction and year and month else ():
                 state = sheet.text(r, state_at)
@@ -162,7 +164,8 @@ def _new_figures(t):
 
 def trade_by_commodity(t):
     yield from ((*_labels(row), row.month, row.value, False) for row in _live(t))
-    yield from ((*_without_nulls(key[:5]), text, value, True) for key, text, value in _new_figures(t))
+    for key, text, value in _new_figures(t):
+        yield *_without_nulls(key[:5]), text, value, True
 
 
 def stream_append_commodity(t):

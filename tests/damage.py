@@ -107,7 +107,8 @@ class Damage:
                 fields[at] = self.text(fields[at], [*other, "", None])
         for lines in self.some(tabs):
             self.random.choice(lines)["fields"].append("stray")
-            lines[0]["fields"][self.random.randrange(len(lines[0]["fields"]))] = lines[0]["fields"][0]
+            header = lines[0]["fields"]
+            header[self.random.randrange(len(header))] = header[0]
         for lines in self.some(tabs):
             del lines[self.random.choice([slice(1), slice(1, None), slice(None)])]
         return [line for lines in tabs for line in lines]

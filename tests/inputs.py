@@ -96,8 +96,9 @@ def sheet_xml(rows):
     """The ``row`` elements for a list of rows that is at most 26 columns wide."""
     xml = defaultdict(str)
     for r, c, value in _cells(rows):
-        is_text = isinstance(value, str)
-        content = f't="inlineStr"><is><t>{escape(value)}</t></is>' if is_text else f"><v>{value}</v>"
+        content = f"><v>{value}</v>"
+        if isinstance(value, str):
+            content = f't="inlineStr"><is><t>{escape(value)}</t></is>'
         xml[r] += f'<c r="{chr(65 + c)}{r + 1}" {content}</c>'
     return "".join(f'<row r="{r + 1}">{cells}</row>' for r, cells in xml.items())
 

@@ -40,8 +40,8 @@ def sales(*quarters, bands=("Low", "+High"), figure=1):
     rows = [["Title"], [None, "PRICE  RANGE", "Quarter", *SECTORS, "Total"]]
     for band in bands:
         for quarter in quarters:
-            labels = [band if quarter == quarters[0] else None, quarter if band == bands[0] else None]
-            rows.append([None, *labels, *[figure] * 7])
+            band_label = band if quarter == quarters[0] else None
+            rows.append([None, band_label, quarter if band == bands[0] else None, *[figure] * 7])
     rows += [[None, "Total", None, *[99] * 7], [None, "% change", None, *[5] * 7]]
     return {"6.10": [["other"]], "6.1&6.2": rows, " 6.3 ": [list(row) for row in rows]}
 

@@ -74,7 +74,9 @@ def test_quartiles_are_within_one_percent_of_their_rank(results, tables):
 
 def test_distinct_counts_are_within_five_percent(results, tables):
     offices = Counter(
-        (tab, name) for (_, tab), names in tables.headers.items() for name in set(filter(v.trim, names))
+        (tab, name)
+        for (_, tab), names in tables.headers.items()
+        for name in set(filter(v.trim, names))
     )
     rows = results["approx_column_cardinality"].result()
     assert {row[:2]: row.offices for row in rows} == offices
@@ -87,7 +89,8 @@ def test_distinct_counts_are_within_five_percent(results, tables):
 def test_folders_of_held_out_workbooks_are_predicted_well(results, tables):
     opened = [f for f in tables["stored_files"] if is_workbook(f) and tables.cells[f.file_id]]
     rows = results["misfiled_workbooks"].result()
-    assert_same_rows((row[:3] for row in rows), ((f.file_id, f.office_id, f.folder) for f in opened))
+    expected = ((file.file_id, file.office_id, file.folder) for file in opened)
+    assert_same_rows((row[:3] for row in rows), expected)
     assert all(row.misfiled == (row.predicted_folder != row.folder) for row in rows)
     assert statistics.fmean(row.misfiled for row in rows) < 0.05
 

@@ -38,7 +38,11 @@ def test_months_are_appended_in_each_offices_own_layout(spark, inputs, warehouse
             "1/1/2024|stray",
             "01/02/2024||10000002",
         ]
-        assert published_lines(warehouse, "live_ppi", 3)[:2] == ["date|index", "01/01/2024|10000001"]
+        assert published_lines(warehouse, "live_ppi", 3) == [
+            "date|index",
+            "01/01/2024|10000001",
+            "01/02/2024|10000002",
+        ]
     unfilled = reported(warehouse, "ppi_unfilled_columns", "office_id", "column_name")
     assert unfilled == [(1, "note"), (1, "series")]
     assert spark.read.csv(f"{warehouse.root}/snapshots/csv/ppi", header=True).count() == 6
@@ -96,12 +100,19 @@ def test_a_damaged_month_survives_an_append_and_is_mended_by_a_repair(spark, inp
     assert reported(warehouse, "trade_by_commodity_skipped_files", "name") == [("latin.csv",)]
     assert verdicts() == ["differs", "match"]
 
+    table = Path(warehouse.root, "published/live_trade")
+    (other_year,) = table.glob("*1999/*.parquet")
     for _ in range(2):
         commodity.trade_repair_months(spark, data_dir, warehouse)
-    published = spark.read.parquet(f"{warehouse.root}/published/live_trade")
+    assert other_year.exists()
+    published = spark.read.parquet(str(table))
     assert_same_rows(
         published.select("hs", "country", "month", "trade_values").collect(),
-        [("01", " null", "1/1/1999", ""), ("05", "NA", "01/01/2024", "7"), ("05", "", "01/02/2024", "8")],
+        [
+            ("01", " null", "1/1/1999", ""),
+            ("05", "NA", "01/01/2024", "7"),
+            ("05", "", "01/02/2024", "8"),
+        ],
     )
 
 
@@ -171,7 +182,8 @@ def test_delivered_tabs_read_back_as_published(spark, inputs, warehouse):
     offer_ppi(inputs, 2)
     data_dir = inputs.write()
     prices.ppi_refresh(spark, data_dir, warehouse)
-    assert exports.deliver_published_tabs(spark, data_dir, warehouse).collect() == [(1, "live_ppi", 2)]
+    counts = exports.deliver_published_tabs(spark, data_dir, warehouse)
+    assert counts.collect() == [(1, "live_ppi", 2)]
     (path,) = Path(warehouse.root).glob("published/delivery/table=1-live_ppi/part-*")
     with path.open(newline="") as delivered:
         assert list(csv.reader(delivered)) == [*held, ["01/02/2024", "10000002", ""]]

@@ -28,7 +28,8 @@ def shuffling(spark):
 
 
 def with_hot_key(session, count):
-    return session.range(count, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key")
+    rows = session.range(count, numPartitions=8)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key")
 
 
 def largest_share(rows):
@@ -61,11 +62,12 @@ def test_null_keys_match_each_other(spark):
 
 
 def test_three_meanings_of_latest(spark):
+    revised = [("a", 1, 1, 10), ("a", 2, 2, 20), ("a", 2, 3, None), ("a", None, 4, 40)]
     rows = spark.createDataFrame(
-        [("a", 1, 1, 10), ("a", 2, 2, 20), ("a", 2, 3, None), ("a", None, 4, 40), (None, None, 5, 50)],
-        "key string, release int, line int, value int",
+        [*revised, (None, None, 5, 50)], "key string, release int, line int, value int"
     )
-    assert {row.line for row in revisions.keep_newest(rows, ["key"], ["release"]).collect()} == {2, 3, 5}
+    newest = revisions.keep_newest(rows, ["key"], ["release"])
+    assert {row.line for row in newest.collect()} == {2, 3, 5}
     last = revisions.keep_last(rows, ["key"], ["release", "line"])
     assert_same_rows(last.select("key", "value").collect(), [("a", None), (None, 50)])
     blended = rows.groupBy("key").agg(revisions.last_by("value", "release", "line"))
@@ -74,7 +76,8 @@ def test_three_meanings_of_latest(spark):
 
 @pytest.mark.parametrize("max_window_rows", [10, 10_000])
 def test_rows_are_numbered_alike_in_one_window_and_in_ranges(shuffling, max_window_rows):
-    rows = with_hot_key(shuffling, 3_000).selectExpr("nullif(key, 5) AS key", "id % 7 AS name", "id")
+    rows = with_hot_key(shuffling, 3_000)
+    rows = rows.selectExpr("nullif(key, 5) AS key", "id % 7 AS name", "id")
     numbered = number_rows(rows, ["key"], ["name", "id"], max_window_rows)
     seen, expected = Counter(), []
     for row in sorted(rows.collect(), key=lambda row: row[1:]):
@@ -129,9 +132,8 @@ def test_similar_sets_finds_what_comparing_all_pairs_finds(spark, threshold):
 
 def test_gaps_between_a_start_and_the_newest_period(spark):
     seen = [("holed", date(2021, 10, 1)), ("early", date(2020, 1, 1)), ("unread", None)]
-    gaps = quality.missing_periods(
-        spark.createDataFrame(seen, ["series", "period"]), ["series"], F.lit(3), F.lit(date(2021, 4, 1))
-    )
+    periods = spark.createDataFrame(seen, ["series", "period"])
+    gaps = quality.missing_periods(periods, ["series"], F.lit(3), F.lit(date(2021, 4, 1)))
     expected = [("holed", date(2021, 4, 1)), ("holed", date(2021, 7, 1)), ("unread", None)]
     assert_same_rows(gaps.collect(), expected)
 
@@ -147,7 +149,8 @@ def test_fingerprints_ignore_order_but_not_repeats_or_the_place_of_a_null(spark)
 
 
 def test_diff_compares_the_first_live_copy_within_tolerance(spark):
-    live = [("noise", 10.0, 1), ("twice", 1.0, 2), ("twice", 2.0, 3), (None, None, 4), ("old", 1.0, 5)]
+    live = [("noise", 10.0, 1), ("twice", 1.0, 2), ("twice", 2.0, 3)]
+    live += [(None, None, 4), ("old", 1.0, 5)]
     new = [("noise", 10.000001), ("twice", 2.0), (None, None), ("new", None)]
     rows = diff_tables(
         spark.createDataFrame(live, ["key", "value", "line_no"]),
@@ -175,7 +178,8 @@ def predictions(spark, *documents):
 
 
 def test_a_documents_own_label_never_reaches_its_prediction(spark):
-    others = [("sales", "price note"), ("sales", "price"), ("sales", "band"), ("trade", "port note")]
+    others = [("sales", "price note"), ("sales", "price"), ("sales", "band")]
+    others.append(("trade", "port note"))
     for label in ("sales", "trade", "unheard of"):
         assert predictions(spark, (label, "port note own"), *others)[0] == "trade"
 

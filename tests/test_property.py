@@ -93,7 +93,8 @@ def test_each_failed_check_keeps_only_its_own_office_from_publishing(spark, inpu
     }
     lines = published_lines(warehouse, "live_sales")
     assert lines[0] == SALES_HEADER
-    assert {"2020-01-01|Development|2020|Old|1|2", "2021-04-01|Total||'=Only|0.0000025|2"} < set(lines)
+    assert "2020-01-01|Development|2020|Old|1|2" in lines
+    assert "2021-04-01|Total||'=Only|0.0000025|2" in lines
     assert published_lines(warehouse, "live_sales", 9) == ["Date", "untouched"]
     assert reported(warehouse, "property_sales_failures", "office_id", "reason") == [
         (2, "undated workbook"),
@@ -140,5 +141,6 @@ def test_a_preview_writes_reports_and_no_table(spark, inputs, warehouse):
     by_period = reported(warehouse, "property_preview_by_period", "dataset", "period", "removed")
     assert ("sales", "2020-01-01", 1) in by_period
     examples = reported(warehouse, "property_preview_examples", "dataset", "change")
-    assert [examples.count(("sales", kind)) for kind in ("added", "removed", "changed")] == [8, 1, 1]
+    counts = [examples.count(("sales", kind)) for kind in ("added", "removed", "changed")]
+    assert counts == [8, 1, 1]
     assert not Path(warehouse.root, "published").exists()

@@ -37,12 +37,13 @@ def fail_at_move(monkeypatch, number, error):
 
 
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, warehouse):
-    table = warehouse.table("t")
+    table = warehouse.table("t", partition="part")
     table.replace(frame(spark, (1, "old")))
+    failing = spark.range(9).selectExpr("id", "if(id = 8, raise_error('lost'), 'x') AS part")
     with pytest.raises(SparkRuntimeException):
-        table.replace(spark.range(9).selectExpr("id", "if(id = 8, raise_error('lost'), 'x') AS part"))
+        table.replace(failing)
     with pytest.raises(ShrinkRefused):
-        table.replace(frame(spark, (1, "new")), min_rows=2)
+        table.replace_partitions(frame(spark, (1, "new")), min_rows=2)
     assert spark.read.parquet(table.path).collect() == [(1, "old")]
 
 

@@ -36,7 +36,7 @@ def test_each_office_finds_its_columns_by_its_own_header(spark, inputs):
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (10, False)])
-def test_a_vocabulary_is_only_broadcast_while_small(spark, inputs, monkeypatch, limit, is_broadcast):
+def test_only_small_vocabularies_are_broadcast(spark, inputs, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(catalog, "MAX_BROADCAST_BYTES", limit)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -112,10 +112,12 @@ def test_ingest_builds_the_tables_and_adds_each_file_once(spark, tmp_path):
         drop(dropped, path, content)
     assert ingest(spark, str(dropped), data_dir)["stored_files"] == 4
     drop(dropped, "8/folders/census/wards 1.xlsx", xlsx_bytes({"7.2": sheet_xml([["BETA"]])}))
-    assert ingest(spark, str(dropped), data_dir)["stored_files"] == 1
+    assert ingest(spark, str(dropped), data_dir)["stored_files"] == 5
+    assert ingest(spark, str(dropped), data_dir)["sheet_cells"] == 3
+    sources = Sources(spark, data_dir)
 
     def rows(table, *columns):
-        return sorted(map(tuple, Sources(spark, data_dir).table(table).selectExpr(*columns).collect()))
+        return sorted(map(tuple, sources.table(table).selectExpr(*columns).collect()))
 
     assert rows("lookups", "*") == [("country", "NA", "Nowhere")]
     assert rows("office_states", "*") == [(7, "Alpha", None, True, False)]
@@ -129,11 +131,14 @@ def test_ingest_builds_the_tables_and_adds_each_file_once(spark, tmp_path):
         (7, "real_sa", "supply", 2, None, "p1"),
     ]
     assert rows("bed_feed", "*") == []
-    sources = Sources(spark, data_dir)
     cells = sources.cells(sources.workbooks("census")).select("office_id", "name", "text", "num")
     assert_same_rows(
         cells.collect(),
-        [(7, "wards 1.xlsx", "ALPHA", None), (7, "wards 1.xlsx", None, 5), (8, "wards 1.xlsx", "BETA", None)],
+        [
+            (7, "wards 1.xlsx", "ALPHA", None),
+            (7, "wards 1.xlsx", None, 5),
+            (8, "wards 1.xlsx", "BETA", None),
+        ],
     )
     assert ("torn.xlsx", True) in rows("stored_files", "name", "content IS NOT NULL")
     assert [row.action for row in mirror_sync(spark, data_dir).collect()] == ["publish"]
