@@ -17,7 +17,8 @@ WHITE_SPACE = (
 SPACE = r"\p{IsWhite_Space}"
 
 # A spreadsheet runs text that starts with one of these characters as a formula.
-FORMULA_START = r"^[=+\-@]"
+_FORMULA_SIGNS = r"[=+\-@]"
+FORMULA_START = f"^{_FORMULA_SIGNS}"
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -80,3 +81,8 @@ def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
 def escape_formula(text: ColumnOrName) -> Column:
     """Put an apostrophe before text that a spreadsheet would run."""
     return F.regexp_replace(text, FORMULA_START, "'$0")
+
+
+def unescape_formula(text: ColumnOrName) -> Column:
+    """Take back the apostrophe that ``escape_formula`` added."""
+    return F.regexp_replace(text, f"^'(?={_FORMULA_SIGNS})", "")

@@ -1,8 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of the rows.
-
-None of them forces a broadcast. Spark broadcasts a side whose size is under its threshold and
-shuffles otherwise, and both ways give the same rows.
-"""
+"""Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
 
@@ -36,9 +32,13 @@ def join_spread(
 ) -> DataFrame:
     """Join many ``rows`` per key to one ``summary`` row per key, such as an office's header.
 
-    Each key's rows are salted by a hash of the columns ``by``, so a retried task sends them where
-    the first attempt did. Adaptive execution splits the salted parts further if they need it.
+    A summary within the session's broadcast threshold is broadcast. Otherwise each key's rows are
+    salted by a hash of the columns ``by``, so that a retried task sends them where the first
+    attempt did. Adaptive execution splits the salted parts further if they need it.
     """
+    # Checked before salting, because Spark's estimate would not count the copies made below.
+    if _fits_broadcast(summary):
+        return join_null_safe(rows, F.broadcast(summary.drop("salts_used")), keys, how)
     copies = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     if "salts_used" in summary.columns:
         copies = copies.where("getbit(salts_used, _salt) = 1").drop("salts_used")
@@ -78,3 +78,9 @@ def recode(
 
 def _salt(by: Sequence[str]) -> Column:
     return F.pmod(F.hash(*by), SALTS)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which ignores filters, is within its broadcast threshold."""
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

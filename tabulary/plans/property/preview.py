@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.dates import sheet_date
 from tabulary.functions.labels import house_type, key_text
 from tabulary.functions.numbers import numbers_match, to_number
-from tabulary.functions.text import null_to_empty, trim
+from tabulary.functions.text import null_to_empty, trim, unescape_formula
 from tabulary.operators.diff import diff_tables
 from tabulary.operators.joins import join_null_safe, join_spread
 from tabulary.operators.numbering import first_rows
@@ -19,6 +20,7 @@ from tabulary.plans.property.build import Build, build, build_all
 from tabulary.plans.property.tables import SALES, TABLES, UNSOLD, PropertyTable
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
+from tabulary.sinks.history import PublishedTab
 from tabulary.sources import Sources
 
 EXAMPLES_PER_CHANGE = 8
@@ -38,12 +40,19 @@ def comparable(
     dates = {name: sheet_date(name) for name in columns("date")}
     figures = {name: to_number(name) for name in columns("double")}
     offices = built.rows.select("office_id").distinct()
-    live = built.live_tab(warehouse).rows()
+    live = _as_shown(built.live_tab(warehouse), columns("string"))
     live = join_spread(live, offices, ["office_id"], by=["line_no"], how="left_semi")
     new = built.rows.withColumns(texts)
     return live.withColumns(texts | dates | figures).select("line_no", *new.columns), new
 
 
+def _as_shown(tab: PublishedTab, texts: list[str]) -> DataFrame:
+    """The tab's rows without the apostrophes with which publishing disarmed their ``texts``."""
+    escaped = tab.is_loaded()
+    shown = {name: F.when(escaped, unescape_formula(name)).otherwise(F.col(name)) for name in texts}
+    return tab.rows().withColumns(shown)
+
+
 def _differences(built: Build, warehouse: Warehouse) -> DataFrame:
     """One row per key, in a shape that all four tables share."""
     table = built.table
@@ -160,7 +169,7 @@ def detect_relabels(
         added.withColumnsRenamed({figure: f"new_{figure}" for figure in figures}),
         key,
     )
-    matches = F.array(*(numbers_match(figure, f"new_{figure}") for figure in figures))
+    all_match = reduce(and_, (numbers_match(figure, f"new_{figure}") for figure in figures))
     return pairs.groupBy("office_id", "old_type", F.col("type").alias("new_type")).agg(
-        F.count("*").alias("pairs"), F.count_if(F.array_min(matches)).alias("identical")
+        F.count("*").alias("pairs"), F.count_if(all_match).alias("identical")
     )

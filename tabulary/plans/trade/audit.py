@@ -33,7 +33,7 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Sources(spark, data_dir)
     cells = commodity.export_cells(sources, sources.files(commodity.FOLDER))
-    # The lower rows collapse into one empty cell, which keeps a sheet without top rows in the race.
+    # The lower rows collapse into one empty cell, so a sheet without top rows can still be first.
     limit = commodity.HEADER_SEARCH_ROWS
     stand_ins = {"r": limit, "c": 0, "text": "NULL", "num": "NULL"}
     top = {name: F.expr(f"if(r < {limit}, {name}, {other})") for name, other in stand_ins.items()}

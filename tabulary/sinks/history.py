@@ -58,6 +58,10 @@ class History(ABC):
         """True for the lines that this load has written."""
         return F.col("segment") == self._load
 
+    def is_loaded(self) -> Column:
+        """True for the lines that any load has written, as opposed to inherited ones."""
+        return F.col("segment").startswith(_LOAD)
+
     def adopt(self) -> None:
         """Copy the inherited table into the warehouse, unless it is there already.
 

@@ -16,11 +16,11 @@ from tests.bruteforce.tables import is_workbook
 from tests.compare import assert_same_rows
 from tests.damage import Damage
 
-FUNCTIONS = [job.function for job in JOBS] + [
-    runner.refresh_all_datasets,
-    runner.export_dated_snapshots,
-]
-EXACT = [function.__name__ for function in FUNCTIONS if bruteforce.find(function.__name__)]
+FUNCTIONS = {job.name: job.function for job in JOBS} | {
+    "refresh_all_datasets": runner.refresh_all_datasets,
+    "export_dated_snapshots": runner.export_dated_snapshots,
+}
+EXACT = [name for name in FUNCTIONS if bruteforce.find(name)]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def results(spark, tables):
         return function(spark, tables.folder).drop("detail").collect()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {function.__name__: pool.submit(run, function) for function in FUNCTIONS}
+        yield {name: pool.submit(run, function) for name, function in FUNCTIONS.items()}
         pool.shutdown(cancel_futures=True)
 
 
@@ -48,6 +48,14 @@ def test_job_gives_the_same_rows(job, results, tables):
     assert_same_rows(rows, bruteforce.find(job)(tables))
 
 
+@pytest.mark.parametrize(
+    "job", ["ppi_refresh", "house_prices", "population_labelled", "check_unique_keys"]
+)
+def test_job_gives_the_same_rows_when_nothing_fits_a_broadcast(job, shuffling, tables):
+    rows = FUNCTIONS[job](shuffling, tables.folder).collect()
+    assert_same_rows(rows, bruteforce.find(job)(tables))
+
+
 def test_failures_name_exactly_the_offices_without_rows(results, tables):
     failed = {(row.office_id, row.dataset) for row in results["property_failures"].result()}
     assert failed == {

@@ -14,19 +14,10 @@ from tabulary.operators.hierarchy import complete_totals, follow_renames
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.similarity import similar_sets
 from tabulary.operators.voting import predict_left_out
+from tabulary.runtime import materialize
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture
-def shuffling(spark):
-    """A session that neither broadcasts nor merges partitions, as with tables of real size."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.sql.shuffle.partitions", 32)
-    return session
-
-
 def with_hot_key(session, count):
     rows = session.range(count, numPartitions=8)
     return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key")
@@ -53,9 +44,11 @@ def test_adaptive_execution_can_split_a_null_safe_join_with_an_aggregate(shuffli
     assert largest_share(joins.join_null_safe(rows, rows.groupBy("key").count(), ["key"])) < 0.12
 
 
-def test_null_keys_match_each_other(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_null_keys_match_each_other(request, session):
+    spark = request.getfixturevalue(session)
     rows = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "key string, id int")
-    summary = spark.createDataFrame([(None, "none"), ("a", "one")], "key string, label string")
+    summary = materialize(spark.createDataFrame([(None, "none"), ("a", "one")], ["key", "label"]))
     joined = joins.join_spread(rows, summary, ["key"], ["id"], "left")
     assert_same_rows(joined.collect(), [(None, 1, "none"), ("a", 2, "one"), ("b", 3, None)])
     assert joins.join_null_safe(rows, summary, ["key"], "left_anti").collect() == [("b", 3)]

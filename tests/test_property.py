@@ -144,3 +144,11 @@ def test_a_preview_writes_reports_and_no_table(spark, inputs, warehouse):
     counts = [examples.count(("sales", kind)) for kind in ("added", "removed", "changed")]
     assert counts == [8, 1, 1]
     assert not Path(warehouse.root, "published").exists()
+
+
+def test_nothing_differs_right_after_publishing(spark, inputs, warehouse):
+    sound_office(inputs)
+    data_dir = inputs.write()
+    publish.property_sales(spark, data_dir, warehouse)
+    assert any("'+High" in line for line in published_lines(warehouse, "live_sales"))
+    assert preview.diff_changed_cells(spark, data_dir, warehouse).isEmpty()
