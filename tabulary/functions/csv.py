@@ -20,7 +20,8 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def utf8_text(content: ColumnOrName) -> Column:
     """Bytes as text without a byte-order mark; null if they are not UTF-8."""
-    return F.ltrim(F.try_validate_utf8(as_column(content).cast("string")), F.lit(_BYTE_ORDER_MARK))
+    text = F.try_validate_utf8(as_column(content).cast("string"))
+    return F.regexp_replace(text, f"^{_BYTE_ORDER_MARK}+", "")
 
 
 def csv_records(content: ColumnOrName) -> Column:

@@ -77,7 +77,7 @@ def _below_year_header(rows: DataFrame) -> DataFrame:
     """The rows under the table's year header, each with that ``header``."""
 
     def describe(column: Column) -> Column:
-        text = F.rtrim(grid.text_at(column), F.lit(REVISION_MARKS))
+        text = F.btrim(grid.text_at(column), F.lit(REVISION_MARKS))
         return record(c=column, year=F.substring(text, 1, 4).cast("int"), status=year_status(text))
 
     is_marker = F.upper(grid.text_at(1)).isin(*MARKER_WORDS)

@@ -44,7 +44,8 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
     )
     host, path = field("source1"), field("source2")
     url = F.when(host.isin(*NO_HOST_KEY), path).otherwise(F.format_string(ADDRESS, host, path))
-    target = F.concat_ws("/", F.rtrim(field("destination"), F.lit("/")), _file_name("url"))
+    destination = F.regexp_replace(field("destination"), r"/+\z", "")
+    target = F.concat_ws("/", destination, _file_name("url"))
     return entries.withColumn("url", url).withColumn("target", target).drop("header", "line")
 
 

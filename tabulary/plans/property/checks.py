@@ -60,7 +60,7 @@ def profile_columns(
     """Count the blanks in every column, and show the text found where numbers belong."""
     number_headers = {tab: table.number_headers for tab, table in TABLE_OF_TAB.items()}
     headers = F.try_element_at(constant(number_headers, "map<string, array<string>>"), "tab")
-    unescaped = F.ltrim(trim("field"), F.lit("'"))
+    unescaped = F.regexp_replace(trim("field"), "^'+", "")
     is_text = F.array_contains(headers, F.col("column_name")) & F.isnull(to_number(unescaped))
     column = [*TAB, "column_name"]
     counts = materialize(

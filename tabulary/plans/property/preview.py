@@ -20,7 +20,7 @@ from tabulary.plans.property.build import Build, build, build_all
 from tabulary.plans.property.tables import SALES, TABLES, UNSOLD, PropertyTable
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PublishedTab
+from tabulary.sinks.history import LOADED, PublishedTab, in_segment
 from tabulary.sources import Sources
 
 EXAMPLES_PER_CHANGE = 8
@@ -48,7 +48,7 @@ def comparable(
 
 def _as_shown(tab: PublishedTab, texts: list[str]) -> DataFrame:
     """The tab's rows without the apostrophes with which publishing disarmed their ``texts``."""
-    escaped = tab.is_loaded()
+    escaped = in_segment(LOADED)
     shown = {name: F.when(escaped, unescape_formula(name)).otherwise(F.col(name)) for name in texts}
     return tab.rows().withColumns(shown)
 

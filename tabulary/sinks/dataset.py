@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulary.storage import Storage
@@ -34,7 +35,7 @@ _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "mode": "FAILFAST"}}
 
 
 class ShrinkRefused(Exception):
-    """A write was staged but not published, because it holds too few rows."""
+    """A write was staged but not published, because it would leave too few rows."""
 
 
 class Dataset:
@@ -64,7 +65,7 @@ class Dataset:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have been published."""
-        return [name.partition("=")[2] for name in self._storage.children(self.path) if "=" in name]
+        return self._partitions_in(self.path)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows published now. The frame is valid until they are replaced."""
@@ -89,15 +90,26 @@ class Dataset:
         """Add or replace the partitions that occur in ``rows`` and leave the others untouched.
 
         The partitions named in ``also`` are replaced even if that leaves them empty. Nothing is
-        published if fewer than ``min_rows`` arrive on storage.
+        published if the dataset would then have fewer than ``min_rows``.
         """
         staging = self._stage(rows)
-        if min_rows and (count := self._load(staging, rows.schema).count()) < min_rows:
-            raise ShrinkRefused(f"{self.path} needs {min_rows} rows, but {staging} has {count}")
+        if min_rows and (count := self._count_with(staging, rows.schema)) < min_rows:
+            raise ShrinkRefused(f"{self.path} would have {count} rows instead of {min_rows}")
         for value in also:
             self._storage.make_folder(f"{staging}/{self.partition}={value}")
         self._commit(staging, self._next_partitions if self.exists() else self._next_table)
 
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [name.partition("=")[2] for name in self._storage.children(folder) if "=" in name]
+
+    def _count_with(self, staging: str, schema: StructType) -> int:
+        """The number of rows that readers would find with the staged partitions in place."""
+        rows = self._load(staging, schema)
+        if self.exists():
+            is_replaced = F.col(self.partition).isin(self._partitions_in(staging))
+            rows = rows.unionByName(self.read(schema).where(~is_replaced))
+        return rows.count()
+
     def _load(self, path: str, schema: StructType | str) -> DataFrame:
         options = _READ_OPTIONS.get(self.file_format, {})
         return self.spark.read.load(path, self.file_format, schema, **options)
@@ -122,13 +134,9 @@ class Dataset:
         if self._storage.exists(self._next_table):
             self._swap(self._next_table, self.path, superseded)
         if self._storage.exists(self._next_partitions):
-            for name in self._storage.children(self._next_partitions):
-                if "=" in name:
-                    self._swap(
-                        f"{self._next_partitions}/{name}",
-                        f"{self.path}/{name}",
-                        f"{superseded}/{name}",
-                    )
+            folders = (self._next_partitions, self.path, superseded)
+            for value in self._partitions_in(self._next_partitions):
+                self._swap(*(f"{folder}/{self.partition}={value}" for folder in folders))
             self._storage.move(self._next_partitions, f"{superseded}/_commit")
 
     def _swap(self, new: str, address: str, aside: str) -> None:

@@ -2,8 +2,8 @@
 
 Such a table starts as what earlier tooling published, given among the inputs, and lives in the
 warehouse from its first load on. It is partitioned by ``segment``: the inherited rows, and one
-segment per load. An append therefore writes only its own rows and shows them with one rename, and
-held rows are never parsed and written back, so they keep their exact text.
+segment per load or streamed month. An append therefore writes only its own rows and shows them with
+one rename. Held rows are never parsed and written back, so they keep their exact text.
 
 New lines are numbered beyond their office's last line, with gaps. Consecutive numbers would take an
 office's whole load through one task.
@@ -28,21 +28,23 @@ from tabulary.sources.tabs import named_fields
 PUBLISHED_TAB_PREFIX = "live_"
 TRADE_TABLE = "live_trade"
 
-_INHERITED = "inherited"
-_HEADERS = "headers"
-_LOAD = "load-"
+# How the names of the segments start.
+INHERITED, HEADERS, LOADED, STREAMED = "inherited", "headers", "load-", "stream-"
+
+
+def in_segment(kind: str) -> Column:
+    """True for the lines in segments of one kind."""
+    return F.col("segment").startswith(kind)
 
 
 class History(ABC):
-    """A published table that can be appended to and upserted into. One instance is one load."""
+    """A published table that can be appended to and upserted into."""
 
     def __init__(self, warehouse: Warehouse, name: str, inherited: DataFrame):
         self.name = name
         self._dataset = warehouse.table(name, partition="segment")
         self._inherited = inherited
-        loads = [segment for segment in self._dataset.partitions() if segment.startswith(_LOAD)]
-        last_load = max((int(load.removeprefix(_LOAD)) for load in loads), default=0)
-        self._load = f"{_LOAD}{last_load + 1:06}"
+        self._first_new_load = self._next_load()
 
     def lines(self) -> DataFrame:
         """Everything that the table holds now, each line with its ``segment``."""
@@ -55,12 +57,8 @@ class History(ABC):
         """The lines that hold data, with a text column for each of the job's columns."""
 
     def is_new(self) -> Column:
-        """True for the lines that this load has written."""
-        return F.col("segment") == self._load
-
-    def is_loaded(self) -> Column:
-        """True for the lines that any load has written, as opposed to inherited ones."""
-        return F.col("segment").startswith(_LOAD)
+        """True for the lines that were loaded since this object was made."""
+        return in_segment(LOADED) & (F.col("segment") >= self._first_new_load)
 
     def adopt(self) -> None:
         """Copy the inherited table into the warehouse, unless it is there already.
@@ -71,37 +69,42 @@ class History(ABC):
             self._dataset.replace(self._inherited)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows after each office's last line. Refused if the table would lose lines.
+        """Add rows after each office's last line. Refused if fewer lines would remain than held."""
+        self.adopt()
+        lines = self._as_lines(self._in_next_load(rows))
+        self._dataset.replace_partitions(lines, min_rows=self.lines().count())
 
-        Rows that name their own ``segment`` are meant to replace what that segment held.
-        """
+    def put_streamed(self, rows: DataFrame, part: Column) -> None:
+        """Add streamed rows, in place of any that were streamed earlier under the same ``part``."""
         self.adopt()
-        # Headers are the only held lines that an append writes anew, so only they could be lost.
-        at_stake = self.lines().where(F.col("segment") == _HEADERS).count()
-        self._dataset.replace_partitions(self._as_lines(rows), min_rows=at_stake)
+        lines = self._as_lines(rows.withColumn("segment", F.concat(F.lit(STREAMED), part)))
+        settled = self.lines().where(~in_segment(STREAMED))
+        self._dataset.replace_partitions(lines, min_rows=settled.count())
 
     def upsert(self, held: DataFrame, rows: DataFrame) -> None:
         """Add ``rows`` in place of the ``held`` rows that are marked ``is_replaced``.
 
         ``held`` is all of ``rows()``. Only the segments that lose a row are rewritten.
         """
-        kept = held.where("NOT is_replaced").select(self._inherited.columns)
-        touched = set()
+        kept, touched = held.where("NOT is_replaced").select(self._inherited.columns), []
         if self._dataset.exists():
-            losing = held.where("is_replaced").select("segment").distinct().collect()
-            touched = {self._load, *(row.segment for row in losing)}
-            kept = kept.where(F.col("segment").isin(*touched))
-        self._dataset.replace_partitions(stack(kept, self._as_lines(rows)), also=touched)
+            losing = held.where("is_replaced").select("segment").distinct()
+            touched = [row.segment for row in losing.collect()]
+            kept = kept.where(F.col("segment").isin(touched))
+        lines = self._as_lines(self._in_next_load(rows))
+        self._dataset.replace_partitions(stack(kept, lines), also=touched)
 
     @abstractmethod
     def _as_lines(self, rows: DataFrame) -> DataFrame:
-        """The lines to write for new rows."""
+        """The lines to write for new rows that have their ``segment``."""
+
+    def _next_load(self) -> str:
+        loads = [segment for segment in self._dataset.partitions() if segment.startswith(LOADED)]
+        last = max((int(load.removeprefix(LOADED)) for load in loads), default=0)
+        return f"{LOADED}{last + 1:06}"
 
-    def _in_sequence(self, rows: DataFrame) -> DataFrame:
-        """Give new rows their ``segment``, and their ``_offset`` from the office's last line."""
-        segment = F.col("segment") if "segment" in rows.columns else F.lit(self._load)
-        offset = F.monotonically_increasing_id() + 1
-        return rows.withColumns({"segment": segment, "_offset": offset})
+    def _in_next_load(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("segment", F.lit(self._next_load()))
 
 
 class PublishedTab(History):
@@ -113,7 +116,7 @@ class PublishedTab(History):
     def __init__(
         self, warehouse: Warehouse, sources: Sources, name: str, columns: Mapping[str, str]
     ):
-        segment = F.when(F.expr("line_no = 0"), _HEADERS).otherwise(_INHERITED)
+        segment = F.when(F.expr("line_no = 0"), HEADERS).otherwise(INHERITED)
         super().__init__(warehouse, name, sources.tab_lines(name).withColumn("segment", segment))
         self.columns = columns
 
@@ -137,7 +140,7 @@ class PublishedTab(History):
             stack(
                 others,
                 self._header_lines(offices, F.lit(list(self.columns.values()))),
-                self._lines(self._in_sequence(chosen), "_offset", fields),
+                self._lines(_with_offsets(chosen), "_offset", fields),
             )
         )
 
@@ -146,7 +149,7 @@ class PublishedTab(History):
         delivered = self._delivered(rows)
         names = F.lit(list(delivered.values()))
         texts = F.array(*(_as_text(rows, column) for column in delivered))
-        new = self._in_sequence(rows.withColumn("texts", texts))
+        new = _with_offsets(rows.withColumn("texts", texts))
         new = materialize(new.select("office_id", "segment", "_offset", "texts"))
         layouts = self._layouts(new, names)
         placed = join_spread(new, layouts, ["office_id"], by=["_offset"])
@@ -183,7 +186,7 @@ class PublishedTab(History):
         return {name: header for name, header in self.columns.items() if name in rows.columns}
 
     def _header_lines(self, offices: DataFrame, fields: ColumnOrName) -> DataFrame:
-        return self._lines(offices.withColumn("segment", F.lit(_HEADERS)), F.lit(0), fields)
+        return self._lines(offices.withColumn("segment", F.lit(HEADERS)), F.lit(0), fields)
 
     def _lines(self, rows: DataFrame, line_no: ColumnOrName, fields: ColumnOrName) -> DataFrame:
         tab = F.lit(self.name)
@@ -198,7 +201,7 @@ class PublishedTrade(History):
 
     def __init__(self, warehouse: Warehouse, sources: Sources):
         inherited = sources.table(TRADE_TABLE)
-        segment = F.concat_ws("-", F.lit(_INHERITED), extract("month", "(?:19|20)[0-9]{2}", 0))
+        segment = F.concat_ws("-", F.lit(INHERITED), extract("month", "(?:19|20)[0-9]{2}", 0))
         super().__init__(warehouse, TRADE_TABLE, inherited.withColumn("segment", segment))
         self._text_columns = inherited.drop("office_id", "line_no").columns
 
@@ -208,7 +211,7 @@ class PublishedTrade(History):
 
     def _as_lines(self, rows: DataFrame) -> DataFrame:
         ends = self.lines().groupBy("office_id").agg(F.max("line_no").alias("last_line"))
-        placed = self._in_sequence(join_spread(rows, ends, ["office_id"], rows.columns, "left"))
+        placed = _with_offsets(join_spread(rows, ends, ["office_id"], rows.columns, "left"))
         texts = {column: _as_text(rows, column) for column in self._text_columns}
         line_no = F.expr("greatest(last_line, 0) + _offset")
         return project(placed, "office_id", "segment", line_no=line_no, **texts)
@@ -228,6 +231,11 @@ def current_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return Sources(spark, data_dir, overrides)
 
 
+def _with_offsets(rows: DataFrame) -> DataFrame:
+    """Add ``_offset``: how far beyond its office's last line each new row goes."""
+    return rows.withColumn("_offset", F.monotonically_increasing_id() + 1)
+
+
 def _as_text(rows: DataFrame, column: str) -> Column:
     """A column as a published cell: plain decimals, ISO dates, and '' for a missing value."""
     is_double = rows.schema[column].dataType.simpleString() == "double"

@@ -12,23 +12,21 @@ from tabulary.operators.revisions import FILE_ORDER
 from tabulary.plans.trade import commodity, points
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import History, PublishedTab, PublishedTrade
+from tabulary.sinks.history import STREAMED, History, PublishedTab, PublishedTrade, in_segment
 from tabulary.sources import Sources
 from tabulary.sources.catalog import workbooks_among
 from tabulary.streaming.arrivals import Winners, drain_folder
 
-_STREAMED = "stream-"
-
 
 def _append_months(
     parsed: DataFrame, month: str, winners: Winners, table: History, **stamps: Column
 ) -> None:
     """Merge the rows of open months into ``winners``, and publish the months that changed."""
-    closed = table.rows().where(~F.col("segment").startswith(_STREAMED))
+    closed = table.rows().where(~in_segment(STREAMED))
     changed = winners.merge(materialize(against_history(parsed, closed, month).where("is_unseen")))
     if changed is not None:
-        segment = F.concat(F.lit(_STREAMED), F.date_format(month, "yyyy-MM"))
-        table.append(dated_as_held(changed.withColumns({"segment": segment, **stamps}), month))
+        rows = changed.withColumns({"part": F.date_format(month, "yyyy-MM"), **stamps})
+        table.put_streamed(dated_as_held(rows, month), F.col("part"))
 
 
 def stream_append_commodity(

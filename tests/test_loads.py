@@ -5,12 +5,17 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tabulary.plans import exports, prices
 from tabulary.plans.gdp.per_capita import gdp_per_capita
 from tabulary.plans.health import bed_history, public_hospital_use
 from tabulary.plans.mirror import mirror_sync
 from tabulary.plans.population import population_by_state
 from tabulary.plans.trade import audit, commodity, points
+from tabulary.sinks.dataset import ShrinkRefused
+from tabulary.sinks.history import PublishedTrade
+from tabulary.sources import Sources
 from tests import layouts
 from tests.compare import assert_same_rows, published_lines, reported
 
@@ -66,6 +71,19 @@ def test_a_later_append_leaves_the_held_files_untouched(spark, inputs, warehouse
     assert before and before < files()
 
 
+def test_an_append_that_would_lose_held_lines_is_refused(spark, inputs, warehouse, monkeypatch):
+    inputs.trade("A|imports|01|X|1/1/2024|1", "A|imports|02|X|1/1/2024|2")
+    table = PublishedTrade(warehouse, Sources(spark, inputs.write()))
+    new = spark.read.parquet(f"{inputs.folder}/live_trade.parquet").drop("line_no").limit(1)
+    table.append(new)
+    table.append(new)
+    assert table.rows().where(table.is_new()).count() == 2
+    monkeypatch.setattr(table, "_next_load", lambda: "inherited-2024")
+    with pytest.raises(ShrinkRefused):
+        table.append(new)
+    assert table.rows().select("line_no").distinct().count() == 4
+
+
 def test_border_trade_takes_the_later_file_and_reports_unreadable_ones(spark, inputs, warehouse):
     layouts.describe_office(inputs)
     inputs.workbook("trade_points", "b.xlsx", layouts.border_trade(port=12))

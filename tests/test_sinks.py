@@ -42,11 +42,19 @@ def test_a_failed_write_leaves_the_earlier_table_readable(spark, warehouse):
     failing = spark.range(9).selectExpr("id", "if(id = 8, raise_error('lost'), 'x') AS part")
     with pytest.raises(SparkRuntimeException):
         table.replace(failing)
-    with pytest.raises(ShrinkRefused):
-        table.replace_partitions(frame(spark, (1, "new")), min_rows=2)
     assert spark.read.parquet(table.path).collect() == [(1, "old")]
 
 
+def test_the_guard_against_shrinking_counts_the_whole_table(spark, warehouse):
+    table, held = warehouse.table("t", partition="part"), [(1, "a"), (1, "b"), (2, "b")]
+    table.replace(frame(spark, *held))
+    with pytest.raises(ShrinkRefused):
+        table.replace_partitions(frame(spark, (3, "b")), min_rows=3)
+    assert_same_rows(table.read(SCHEMA).collect(), held)
+    table.replace_partitions(frame(spark, (3, "a")), min_rows=3)
+    assert_same_rows(table.read(SCHEMA).collect(), [(3, "a"), *held[1:]])
+
+
 def test_a_failed_rename_puts_the_earlier_table_back(spark, warehouse, monkeypatch):
     table = warehouse.table("t")
     table.replace(frame(spark, (1, "old")))
