@@ -60,7 +60,7 @@ class Job:
 
 
 _REPORTS = (
-    mirror.mirror_orphans,
+    mirror.mirror_inventory,
     prices.price_unapplied_revisions,
     prices.price_load_status,
     quarterly.complete_gdp_hierarchy,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulary.functions.csv import utf8_text
 from tabulary.functions.text import is_filled, null_to_empty, trim
-from tabulary.operators.joins import join_null_safe
+from tabulary.operators.joins import join_null_safe, with_group_totals
 from tabulary.operators.reshape import project, stack, unpivot_groups
 from tabulary.operators.revisions import keep_last
 from tabulary.runtime import concurrently, materialize
@@ -118,13 +118,25 @@ def mirror_sync(
     return plan.select("file_id", "entry", "office_id", "url", "target", "action", "source_md5")
 
 
-def mirror_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List fetched files and mirrored copies that no manifest names, so nothing refreshes them."""
+def mirror_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which fetched files and mirrored copies are still in use, before anybody tidies up.
+
+    A file is an ``orphan`` if no manifest names it, ``superseded`` if a later one has its name, and
+    ``current`` otherwise.
+    """
     sources = Sources(spark, data_dir)
-    addresses = [
-        {"folder": F.lit(LANDED), "name": "url"},
-        {"folder": F.lit(COPIES), "name": "target"},
-    ]
-    named = unpivot_groups(manifest_entries(sources.files(MANIFESTS)), ["office_id"], addresses)
-    files = sources.files(LANDED, COPIES).select("file_id", "office_id", "folder", "name")
-    return join_null_safe(files, named.distinct(), named.columns, "left_anti")
+    address = ["office_id", "folder", "name"]
+    ends = [{"folder": F.lit(LANDED), "name": "url"}, {"folder": F.lit(COPIES), "name": "target"}]
+    named = unpivot_groups(manifest_entries(sources.files(MANIFESTS)), ["office_id"], ends)
+    entries = named.groupBy(*address).agg(F.count("*").alias("entries"))
+    latest = F.max_by("file_id", F.struct("modified_at", "file_id")).alias("latest_id")
+    files = with_group_totals(sources.files(LANDED, COPIES), address, ["file_id"], latest)
+    return project(
+        join_null_safe(files, entries, address, "left"),
+        "file_id",
+        *address,
+        entries=F.zeroifnull("entries"),
+        status=F.when(F.isnull("entries"), "orphan")
+        .when(F.expr("file_id != latest_id"), "superseded")
+        .otherwise("current"),
+    )

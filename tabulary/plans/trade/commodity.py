@@ -53,7 +53,8 @@ def wanted_exports(files: DataFrame) -> DataFrame:
 def export_cells(sources: Sources, files: DataFrame) -> DataFrame:
     """The cells of the workbooks and CSV files among ``files``."""
     workbooks = files.where(is_workbook("name")).select(*_FILE)
-    texts = files.where(is_csv("name")).select(*_FILE, "content")
+    # Splitting a file costs far more than moving it, so the files are spread out first.
+    texts = files.where(is_csv("name")).select(*_FILE, "content").hint("rebalance", "file_id")
     return stack(sources.cells(workbooks), csv_cells(texts))
 
 

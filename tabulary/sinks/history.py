@@ -140,7 +140,7 @@ class PublishedTab(History):
             stack(
                 others,
                 self._header_lines(offices, F.lit(list(self.columns.values()))),
-                self._lines(_with_offsets(chosen), "_offset", fields),
+                self._lines(_with_offsets(self._in_next_load(chosen)), "_offset", fields),
             )
         )
 

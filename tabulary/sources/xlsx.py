@@ -1,7 +1,7 @@
 """Open ``.xlsx`` workbooks into the cell table.
 
 Spark has no reader for the format, so each task unzips its share of the files with the standard
-library. Only values are read: dates stay day serials and formulas give their cached results.
+library. Only values are read: dates are day serials and formulas give their cached results.
 """
 
 import io
@@ -10,6 +10,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from tabulary.functions.dates import SERIAL_EPOCH
 from tabulary.runtime import ship_module
 
 _CELLS = pa.schema(
@@ -55,7 +57,9 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     """
     ship_module(__name__)
     described = [StructField(field.name, field.dataType) for field in files.drop("content").schema]
-    return files.mapInArrow(_open_batches, StructType([*described, *from_arrow_schema(_CELLS)]))
+    # Opening a file costs far more than moving it, and workbooks tend to be stored together.
+    spread = files.hint("rebalance", *(field.name for field in described))
+    return spread.mapInArrow(_open_batches, StructType([*described, *from_arrow_schema(_CELLS)]))
 
 
 def _open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +153,9 @@ def _value(cell: ElementTree.Element, strings: list[str]) -> tuple[str | None, f
         return None, None
     if kind == "n":
         return None, float(stored)
+    if kind == "d":
+        moment = datetime.fromisoformat(stored).replace(tzinfo=None)
+        return None, (moment - datetime.fromisoformat(SERIAL_EPOCH)) / timedelta(days=1)
     if kind == "s":
         return strings[int(stored)], None
     if kind == "b":

@@ -98,12 +98,15 @@ def mirror_sync(t):
             yield file.file_id, entry, file.office_id, url, target, action, digest
 
 
-def mirror_orphans(t):
-    entries = list(mirror_sync(t))
-    named = {(e[2], "landed", e[3]) for e in entries} | {(e[2], "mirror", e[4]) for e in entries}
-    for file in t.files("landed", "mirror"):
-        if (file.office_id, file.folder, file.name) not in named:
-            yield file.file_id, file.office_id, file.folder, file.name
+def mirror_inventory(t):
+    named = Counter()
+    for _, _, office, url, target, *_ in mirror_sync(t):
+        named.update([(office, "landed", url), (office, "mirror", target)])
+    stored = sorted(t.files("landed", "mirror"), key=lambda f: (f.modified_at, f.file_id))
+    for address, files in v.grouped(stored, lambda f: (f.office_id, f.folder, f.name)).items():
+        for file in files:
+            status = "current" if file is files[-1] else "superseded"
+            yield file.file_id, *address, named[address], status if named[address] else "orphan"
 
 
 def refresh_all_datasets(t):

@@ -56,7 +56,8 @@ def test_every_kind_of_cell_is_read_from_a_folder_of_workbooks(spark, tmp_path):
     rows = (
         '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>1</v></c><c r="C2" s="1"/>'
         '<c r="AB2" t="b"><v>0</v></c><c><f>1+1</f><v>2</v></c></row>'
-        '<row><c t="e"><v>#DIV/0!</v></c><c t="str"><f>A1</f><v>cached</v></c></row>'
+        '<row><c t="e"><v>#DIV/0!</v></c><c t="str"><f>A1</f><v>cached</v></c>'
+        '<c t="d"><v>2020-09-30T12:00:00</v></c></row>'
     )
     content = xlsx_bytes({"R&D": rows, "Second": sheet_xml([[None, "inline", 1e-3]])}, shared)
     for name in ("2024 Q1/book one.XLSX", "~$book.xlsx", "book.zip"):
@@ -69,6 +70,7 @@ def test_every_kind_of_cell_is_read_from_a_folder_of_workbooks(spark, tmp_path):
         ("R&D", 0, 1, 28, None, 2, False),
         ("R&D", 0, 2, 0, "#DIV/0!", None, False),
         ("R&D", 0, 2, 1, "cached", None, False),
+        ("R&D", 0, 2, 2, None, 44104.5, False),
         ("Second", 1, 0, 1, "inline", None, False),
         ("Second", 1, 0, 2, None, 0.001, False),
     ]
