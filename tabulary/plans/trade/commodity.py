@@ -152,14 +152,14 @@ def trade_by_commodity(
     releases, _ = concurrently(
         spark, lambda: materialize(read_exports(sources, files)), table.adopt
     )
-    incoming = materialize(keep_last(releases, KEY, PRECEDENCE).select(*KEY, "trade_values"))
+    resolved = keep_last(releases, KEY, PRECEDENCE).select(*KEY, "trade_values")
+    incoming = warehouse.snapshot("trade_by_commodity", resolved, "parquet")
     as_text = incoming.withColumn("month", F.date_format("month", "yyyy/MM/dd"))
     skipped = wanted_exports(files).join(releases, "file_id", "left_anti")
     concurrently(
         spark,
         lambda: table.append(months_to_append(incoming, table.rows(), "month")),
         lambda: warehouse.snapshot("trade_by_commodity", as_text),
-        lambda: warehouse.snapshot("trade_by_commodity", incoming, "parquet"),
         lambda: warehouse.report("trade_by_commodity_skipped_files", skipped),
     )
     values = to_number("trade_values")

@@ -9,6 +9,7 @@ New lines are numbered beyond their office's last line, with gaps. Consecutive n
 office's whole load through one task.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -44,7 +45,7 @@ class History(ABC):
         self.name = name
         self._dataset = warehouse.table(name, partition="segment")
         self._inherited = inherited
-        self._first_new_load = self._next_load()
+        self._first_new_load = self._next_segment(LOADED)
 
     def lines(self) -> DataFrame:
         """Everything that the table holds now, each line with its ``segment``."""
@@ -71,40 +72,35 @@ class History(ABC):
     def append(self, rows: DataFrame) -> None:
         """Add rows after each office's last line. Refused if fewer lines would remain than held."""
         self.adopt()
-        lines = self._as_lines(self._in_next_load(rows))
+        lines = self._as_lines(self._in_new_segment(rows))
         self._dataset.replace_partitions(lines, min_rows=self.lines().count())
 
-    def put_streamed(self, rows: DataFrame, part: Column) -> None:
-        """Add streamed rows, in place of any that were streamed earlier under the same ``part``."""
-        self.adopt()
-        lines = self._as_lines(rows.withColumn("segment", F.concat(F.lit(STREAMED), part)))
-        settled = self.lines().where(~in_segment(STREAMED))
-        self._dataset.replace_partitions(lines, min_rows=settled.count())
-
-    def upsert(self, held: DataFrame, rows: DataFrame) -> None:
+    def upsert(self, held: DataFrame, rows: DataFrame, kind: str = LOADED) -> None:
         """Add ``rows`` in place of the ``held`` rows that are marked ``is_replaced``.
 
-        ``held`` is all of ``rows()``. Only the segments that lose a row are rewritten.
+        Only the segments that lose a row are rewritten, so once the table is adopted ``held`` may
+        leave out segments that cannot. The new rows get a segment of the given ``kind``, or one for
+        each value of their ``part`` column if they have that.
         """
         kept, touched = held.where("NOT is_replaced").select(self._inherited.columns), []
         if self._dataset.exists():
             losing = held.where("is_replaced").select("segment").distinct()
             touched = [row.segment for row in losing.collect()]
             kept = kept.where(F.col("segment").isin(touched))
-        lines = self._as_lines(self._in_next_load(rows))
+        lines = self._as_lines(self._in_new_segment(rows, kind))
         self._dataset.replace_partitions(stack(kept, lines), also=touched)
 
     @abstractmethod
     def _as_lines(self, rows: DataFrame) -> DataFrame:
         """The lines to write for new rows that have their ``segment``."""
 
-    def _next_load(self) -> str:
-        loads = [segment for segment in self._dataset.partitions() if segment.startswith(LOADED)]
-        last = max((int(load.removeprefix(LOADED)) for load in loads), default=0)
-        return f"{LOADED}{last + 1:06}"
+    def _next_segment(self, kind: str) -> str:
+        numbers = (re.match(f"{kind}([0-9]+)", name) for name in self._dataset.partitions())
+        return f"{kind}{max((int(found[1]) for found in numbers if found), default=0) + 1:06}"
 
-    def _in_next_load(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("segment", F.lit(self._next_load()))
+    def _in_new_segment(self, rows: DataFrame, kind: str = LOADED) -> DataFrame:
+        parts = ["part"] if "part" in rows.columns else []
+        return rows.withColumn("segment", F.concat_ws("-", F.lit(self._next_segment(kind)), *parts))
 
 
 class PublishedTab(History):
@@ -140,7 +136,7 @@ class PublishedTab(History):
             stack(
                 others,
                 self._header_lines(offices, F.lit(list(self.columns.values()))),
-                self._lines(_with_offsets(self._in_next_load(chosen)), "_offset", fields),
+                self._lines(_with_offsets(self._in_new_segment(chosen)), "_offset", fields),
             )
         )
 

@@ -70,10 +70,12 @@ class Warehouse:
         table.replace(ordered(rows), carry_over=other_offices if table.exists() else None)
         return table.read(rows.schema)
 
-    def snapshot(self, name: str, rows: DataFrame, file_format: str = "csv") -> None:
-        """Keep a copy under the run date. A rerun on the same date replaces only that copy."""
-        copy = f"{self._snapshots(name, file_format)}/run_date={self.run_date}"
-        Dataset(self.spark, copy, file_format).replace(rows)
+    def snapshot(self, name: str, rows: DataFrame, file_format: str = "csv") -> DataFrame:
+        """Keep and return a copy under the run date. A rerun that day replaces only this copy."""
+        path = f"{self._snapshots(name, file_format)}/run_date={self.run_date}"
+        copy = Dataset(self.spark, path, file_format)
+        copy.replace(rows)
+        return copy.read(rows.schema)
 
     def snapshots(self, name: str, schema: StructType, file_format: str = "csv") -> DataFrame:
         """The copies of all run dates, with their ``run_date``."""

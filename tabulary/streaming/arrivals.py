@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tabulary.operators.joins import join_null_safe
 from tabulary.operators.reshape import stack
 from tabulary.operators.revisions import keep_newest
 from tabulary.sinks import Warehouse
@@ -63,7 +64,7 @@ class Winners:
     def merge(self, arrived: DataFrame) -> DataFrame | None:
         """Let ``arrived`` rows compete with the stored ones. Materialize them first.
 
-        Returns the winners of the periods that were touched, or None if nothing arrived.
+        Returns the winners of each office and period that had an arrival, or None if none had.
         """
         # The calendar bounds the number of periods, however large the batch.
         periods = [row[0] for row in arrived.select(self._period).distinct().collect()]
@@ -76,4 +77,5 @@ class Winners:
         # A repeated batch ties with its own stored rows, and then replaces them.
         winners = keep_newest(rivals, self._keys, [*self._release, "is_arrival"]).drop("is_arrival")
         self._dataset.replace_partitions(winners.hint("rebalance", self._period))
-        return self.rows().where(is_touched)
+        touched = arrived.select("office_id", self._period).distinct()
+        return join_null_safe(self.rows().where(is_touched), touched, touched.columns, "left_semi")

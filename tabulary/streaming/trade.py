@@ -1,13 +1,15 @@
 """Append trade months to the published tables as their files arrive.
 
-Each month that a stream adds is a segment of its own. When a later file for that month arrives, the
-segment is replaced, which is how a month can come in parts. Months held from elsewhere are closed.
+A month that a stream has added stays open: when another file for it arrives, the month is replaced
+by its new winners, which is how it can come in parts. Months loaded in any other way are closed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.operators.loads import against_history, dated_as_held
+from tabulary.functions.dates import text_month
+from tabulary.operators.loads import against_history, dated_as_held, mark_replaced
+from tabulary.operators.reshape import project
 from tabulary.operators.revisions import FILE_ORDER
 from tabulary.plans.trade import commodity, points
 from tabulary.runtime import concurrently, materialize
@@ -18,15 +20,21 @@ from tabulary.sources.catalog import workbooks_among
 from tabulary.streaming.arrivals import Winners, drain_folder
 
 
-def _append_months(
-    parsed: DataFrame, month: str, winners: Winners, table: History, **stamps: Column
-) -> None:
-    """Merge the rows of open months into ``winners``, and publish the months that changed."""
+def _against_closed_months(parsed: DataFrame, month: str, table: History) -> DataFrame:
     closed = table.rows().where(~in_segment(STREAMED))
-    changed = winners.merge(materialize(against_history(parsed, closed, month).where("is_unseen")))
-    if changed is not None:
-        rows = changed.withColumns({"part": F.date_format(month, "yyyy-MM"), **stamps})
-        table.put_streamed(dated_as_held(rows, month), F.col("part"))
+    return materialize(against_history(parsed, closed, month))
+
+
+def _load_open_months(compared: DataFrame, month: str, winners: Winners, table: History) -> None:
+    """Merge the rows of open months into ``winners``, and publish the months that they touch."""
+    changed = winners.merge(compared.where("is_unseen"))
+    if changed is None:
+        return
+    months = project(changed, "office_id", period=month)
+    streamed = table.rows().where(in_segment(STREAMED)).withColumn("period", text_month(month))
+    # A segment per month keeps a later revision from rewriting the rest of a large batch.
+    rows = dated_as_held(changed.withColumn("part", F.date_format(month, "yyyy-MM")), month)
+    table.upsert(mark_replaced(streamed, months, months.columns), rows, STREAMED)
 
 
 def stream_append_commodity(
@@ -50,11 +58,11 @@ def stream_append_commodity(
     )
 
     def load(files: DataFrame, batch: int) -> None:
-        parsed = materialize(commodity.read_exports(sources, files))
+        parsed = _against_closed_months(commodity.read_exports(sources, files), "month", table)
         skipped = commodity.wanted_exports(files).join(parsed, "file_id", "left_anti")
         concurrently(
             spark,
-            lambda: _append_months(parsed, "month", winners, table),
+            lambda: _load_open_months(parsed, "month", winners, table),
             lambda: warehouse.report(f"stream_commodity_skipped_files/batch={batch}", skipped),
         )
 
@@ -79,23 +87,23 @@ def stream_append_points(
         warehouse,
         "streamed_border_trade",
         "office_id bigint, date date, state string, point string, type_of_trade string, "
-        "value double, file_id bigint, date_text string, name string",
+        "value double, file_id bigint, updated_as_of date, date_text string, name string",
         keys=["office_id", "date"],
         release=FILE_ORDER,
         period="date",
     )
-    as_of = F.lit(warehouse.run_date)
 
     def load(files: DataFrame, batch: int) -> None:
         workbooks = workbooks_among(files)
-        parsed = materialize(points.read_releases(sources, workbooks))
+        parsed = _against_closed_months(points.read_releases(sources, workbooks), "date", tab)
+        stamped = parsed.withColumn("updated_as_of", F.lit(warehouse.run_date))
         skipped = workbooks.join(parsed, "file_id", "left_anti")
         concurrently(
             spark,
-            lambda: _append_months(parsed, "date", winners, tab, updated_as_of=as_of),
+            lambda: _load_open_months(stamped, "date", winners, tab),
             lambda: warehouse.report(f"stream_points_skipped_files/batch={batch}", skipped),
         )
 
     tab.adopt()
     drain_folder(points.FOLDER, load, sources, warehouse, files_per_batch)
-    return winners.rows().drop("date_text", "name")
+    return winners.rows().drop("updated_as_of", "date_text", "name")

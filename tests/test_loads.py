@@ -78,7 +78,7 @@ def test_an_append_that_would_lose_held_lines_is_refused(spark, inputs, warehous
     table.append(new)
     table.append(new)
     assert table.rows().where(table.is_new()).count() == 2
-    monkeypatch.setattr(table, "_next_load", lambda: "inherited-2024")
+    monkeypatch.setattr(table, "_next_segment", lambda kind: "inherited-2024")
     with pytest.raises(ShrinkRefused):
         table.append(new)
     assert table.rows().select("line_no").distinct().count() == 4
