@@ -1,4 +1,4 @@
-"""Every job against its row-by-row version, on randomly damaged tables."""
+"""Every job against its row-by-row version, on hand-built and on randomly damaged tables."""
 
 import json
 import statistics
@@ -10,11 +10,12 @@ import pytest
 
 from tabulary import runner
 from tabulary.jobs import JOBS
-from tests import bruteforce
+from tests import bruteforce, small_office
 from tests.bruteforce import values as v
 from tests.bruteforce.tables import is_workbook
 from tests.compare import assert_same_rows
 from tests.damage import Damage
+from tests.inputs import Inputs
 
 FUNCTIONS = {job.name: job.function for job in JOBS} | {
     "refresh_all_datasets": runner.refresh_all_datasets,
@@ -23,10 +24,12 @@ FUNCTIONS = {job.name: job.function for job in JOBS} | {
 EXACT = [name for name in FUNCTIONS if bruteforce.find(name)]
 
 
-@pytest.fixture(scope="module")
-def tables(sample_dir, tmp_path_factory):
-    damaged = Damage(seed=2, rate=0.03).copy(sample_dir, tmp_path_factory.mktemp("damaged"))
-    return bruteforce.Tables(damaged)
+@pytest.fixture(scope="module", params=["hand-built", "damaged"])
+def tables(request, sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp(request.param)
+    if request.param == "hand-built":
+        return bruteforce.Tables(small_office.build(Inputs(folder)))
+    return bruteforce.Tables(Damage(seed=2, rate=0.03).copy(sample_dir, folder))
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +39,7 @@ def results(spark, tables):
     def run(function):
         return function(spark, tables.folder).drop("detail").collect()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {name: pool.submit(run, function) for name, function in FUNCTIONS.items()}
         pool.shutdown(cancel_futures=True)
 
@@ -94,9 +97,10 @@ def test_distinct_counts_are_within_five_percent(results, tables):
         assert row.distinct_values == pytest.approx(len(set(filled)), rel=0.05)
 
 
-def test_folders_of_held_out_workbooks_are_predicted_well(results, tables):
+def test_folders_of_held_out_workbooks_are_predicted_well(spark, sample_dir):
+    tables = bruteforce.Tables(sample_dir)
     opened = [f for f in tables["stored_files"] if is_workbook(f) and tables.cells[f.file_id]]
-    rows = results["misfiled_workbooks"].result()
+    rows = FUNCTIONS["misfiled_workbooks"](spark, tables.folder).collect()
     expected = ((file.file_id, file.office_id, file.folder) for file in opened)
     assert_same_rows((row[:3] for row in rows), expected)
     assert all(row.misfiled == (row.predicted_folder != row.folder) for row in rows)
