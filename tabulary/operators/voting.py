@@ -25,6 +25,7 @@ def predict_left_out(documents: DataFrame, words: DataFrame, key: str) -> DataFr
     ``words`` has one row per document ``key``, ``label`` and distinct ``word``. A document that
     shares no word gets the others' most common label, and one without others gets null.
     """
+    # A word's map has one entry per label, however many documents contain the word.
     model = (
         words.groupBy("word", "label")
         .agg(F.count("*").alias("count"), salts_used([key]))

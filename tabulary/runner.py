@@ -104,18 +104,23 @@ def refresh_all_datasets(
 
 
 def export_dated_snapshots(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    days_back: Sequence[int] = (7, 0, 0),
 ) -> DataFrame:
     """Save the four price indexes as dated CSV copies without publishing, and describe the files.
 
-    The export runs for the week before and then twice for the run date. The figures, which are read
-    from the files, show that a rerun replaces its own date's copy and leaves earlier ones alone.
+    One export is made for each of ``days_back`` from the run date. By default that is the week
+    before and then the run date twice, so the figures, which are read from the files, show that a
+    rerun replaces its own date's copy and leaves earlier ones alone. An index that fails does not
+    keep the other three from being saved.
     """
     warehouse = warehouse or Warehouse.trial(spark)
     feed = Sources(spark, data_dir).feed("price_feed")
     copies = {index.name: index.dated_copy(feed) for index in prices.PRICE_INDEXES}
-    last_week = replace(warehouse, run_date=warehouse.run_date - timedelta(weeks=1))
-    for day in (last_week, warehouse, warehouse):
+    for days in days_back:
+        day = replace(warehouse, run_date=warehouse.run_date - timedelta(days))
         concurrently(spark, *(partial(day.snapshot, name, rows) for name, rows in copies.items()))
     saved = stack(
         *(

@@ -84,6 +84,7 @@ class History(ABC):
         """
         kept, touched = held.where("NOT is_replaced").select(self._inherited.columns), []
         if self._dataset.exists():
+            # These are names of folders, of which a table has a few per year.
             losing = held.where("is_replaced").select("segment").distinct()
             touched = [row.segment for row in losing.collect()]
             kept = kept.where(F.col("segment").isin(touched))
