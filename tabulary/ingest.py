@@ -14,8 +14,9 @@ The folder is laid out like this, and any part of it may be absent::
     <office_id>/bed_versions/*.parquet
     <office_id>/folders/<folder>/<name>
 
-Files below ``folders`` are added once each, which is what the streams listen to. Those in the
-folder ``landed`` are named by their percent-encoded address. All other tables are replaced.
+Bed versions and the files below ``folders`` are added once each, which is what the streams listen
+to; a file that has changed is added again. Files in the folder ``landed`` are named by their
+percent-encoded address. All other tables are replaced.
 """
 
 from functools import partial
@@ -71,26 +72,37 @@ _FAMILIES = {
 
 def ingest(spark: SparkSession, drop_dir: str, data_dir: str) -> dict[str, int]:
     """Bring all input tables up to date, and return the number of rows in each."""
-    storage = Storage(spark, drop_dir)
-    tables = {name: Dataset(spark, f"{data_dir}/{name}.parquet") for name in SCHEMAS}
-    fresh = {
-        name: spark.createDataFrame([], SCHEMAS[name])
-        for name, table in tables.items()
-        if not table.exists()
-    }
+    storage, sources = Storage(spark, drop_dir), Sources(spark, data_dir)
+    tables = {name: Dataset(spark, sources.path(name)) for name in SCHEMAS}
+    dropped = _dropped_tables(spark, storage, drop_dir)
+
+    def update(name: str) -> None:
+        rows = dropped.get(name)
+        if not tables[name].exists():
+            tables[name].replace(spark.createDataFrame([], SCHEMAS[name]) if rows is None else rows)
+        elif rows is not None and name == "bed_versions":
+            _append(rows.join(sources.table(name), "sha", "left_anti"), name, sources)
+        elif rows is not None:
+            tables[name].replace(rows)
+
+    concurrently(spark, *(partial(update, name) for name in tables))
+    folders = f"{drop_dir}/{_OFFICES}/folders"
+    if storage.matches(folders) and (files := _new_files(folders, sources)) is not None:
+        _store(files, sources)
+    return {name: sources.table(name).count() for name in tables}
+
+
+def _dropped_tables(spark: SparkSession, storage: Storage, drop_dir: str) -> dict[str, DataFrame]:
+    """The feeds, tabs and other tables of which the folder holds any file."""
+    tables = {}
     for name, (pattern, tags) in _FAMILIES.items():
         if storage.matches(f"{drop_dir}/{pattern}"):
             schema = StructType.fromDDL(SCHEMAS[name])
             rows = scan_family(spark, f"{drop_dir}/{pattern}", schema, tags)
-            fresh[name] = rows.fillna("") if name == "live_trade" else rows
+            tables[name] = rows.fillna("") if name == "live_trade" else rows
     if storage.matches(tabs := f"{drop_dir}/{_OFFICES}/tabs/*.csv"):
-        fresh["tab_rows"] = _tab_lines(scan_folder(spark, tabs))
-
-    concurrently(spark, *(partial(tables[name].replace, rows) for name, rows in fresh.items()))
-    folders, sources = f"{drop_dir}/{_OFFICES}/folders", Sources(spark, data_dir)
-    if storage.matches(folders) and (files := _new_files(folders, sources)) is not None:
-        _store(files, sources)
-    return {name: table.read(SCHEMAS[name]).count() for name, table in tables.items()}
+        tables["tab_rows"] = _tab_lines(scan_folder(spark, tabs))
+    return tables
 
 
 def _tab_lines(files: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
     cells = sources.cells(workbooks).where(ending.isin(*SHEET_ENDINGS))
     rows = _with_areas(cells.where(f"r >= {FIRST_DATA_ROW}"), sources.table("office_states"))
-    named = F.expr("flatten(flatten(transform(layout.columns, group -> map_values(group))))")
-    rows = rows.withColumn("layout", layout).withColumn("is_data", grid.has_number(named))
+    figure_columns = F.flatten(F.flatten(F.transform(layout["columns"], F.map_values)))
+    rows = rows.withColumn("is_data", grid.has_number(figure_columns))
 
     is_state, area = F.array_contains("named", 0), F.col("area")
     is_heading = is_state | F.expr("area IS NOT NULL AND NOT is_data")
@@ -69,7 +69,7 @@ def read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
     )
     return (
         rows.where("is_data")
-        .selectExpr("*", "inline(layout)")
+        .select("*", F.inline(layout))
         .groupBy("file_id", "sheet", "state", "district", "area", "year", "subgroup", "office_id")
         .agg(*(first_by(_figure(measure), "r").alias(measure) for measure in MEASURES))
     )

@@ -135,8 +135,9 @@ class Dataset:
             self._swap(self._next_table, self.path, superseded)
         if self._storage.exists(self._next_partitions):
             folders = (self._next_partitions, self.path, superseded)
-            for value in self._partitions_in(self._next_partitions):
-                self._swap(*(f"{folder}/{self.partition}={value}" for folder in folders))
+            for name in self._storage.children(self._next_partitions):
+                if "=" in name:
+                    self._swap(*(f"{folder}/{name}" for folder in folders))
             self._storage.move(self._next_partitions, f"{superseded}/_commit")
 
     def _swap(self, new: str, address: str, aside: str) -> None:

@@ -71,7 +71,7 @@ def test_a_stop_at_any_rename_leaves_all_of_a_write_or_none(spark, warehouse, mo
     fail_at_move(monkeypatch, move, Stop)
     with pytest.raises(Stop):
         warehouse.table("t", partition="part").replace_partitions(frame(spark, *after[1:]))
-    reopened = warehouse.table("t", partition="part")
+    reopened = warehouse.table("t")
     assert_same_rows(reopened.read(SCHEMA).collect(), before if move == 1 else after)
 
 

@@ -12,6 +12,7 @@ from tabulary.operators.joins import recode
 from tabulary.plans.mirror import mirror_sync
 from tabulary.sources import Sources, catalog
 from tabulary.sources.folders import scan_workbook_folder
+from tabulary.streaming.beds import stream_bed_history
 from tests.compare import assert_same_rows
 from tests.inputs import sheet_xml, xlsx_bytes
 
@@ -144,3 +145,13 @@ def test_ingest_builds_the_tables_and_adds_each_file_once(spark, tmp_path):
     )
     assert ("torn.xlsx", True) in rows("stored_files", "name", "content IS NOT NULL")
     assert [row.action for row in mirror_sync(spark, data_dir).collect()] == ["publish"]
+
+
+def test_a_stream_sees_each_ingested_version_once(spark, tmp_path, warehouse):
+    dropped, data_dir = tmp_path / "drop", str(tmp_path / "data")
+    for sha in ("a", "b"):
+        version = {"sha": [sha], "message": ["2024-01-01"], "csv_text": ["hospital\nH"]}
+        drop(dropped, f"7/bed_versions/{sha}.parquet", version)
+        ingest(spark, str(dropped), data_dir)
+        rows = stream_bed_history(spark, data_dir, warehouse)
+    assert_same_rows(rows.select("office_id", "sha").collect(), [(7, "a"), (7, "b")])
