@@ -18,10 +18,10 @@ def same_cell(column: str, kind: str, live: str = "live", new: str = "new") -> C
 def diff_tables(live: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either table; null keys match each other.
 
-    ``new`` has unique keys. ``live`` has the same columns and ``line_no``; it may repeat a key, and
-    then its first row counts. The result has the structs ``live`` and ``new`` of the other columns,
-    ``live_copies``, the names of the ``changed_columns``, and ``change``: added, removed, changed
-    or same.
+    ``live`` has the columns of ``new`` and ``line_no``. Where it repeats a key its first row
+    counts; where ``new`` does, the row with the greatest values. The result has the structs
+    ``live`` and ``new`` of the other columns, ``live_copies`` and ``new_copies``, the names of the
+    ``changed_columns``, and ``change``: added, removed, changed or same.
 
     The sides meet in one aggregation and not in a join, so copies of a key combine map-side.
     """
@@ -32,6 +32,7 @@ def diff_tables(live: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
         .groupBy(*keys)
         .agg(
             F.count("live").alias("live_copies"),
+            F.count("new").alias("new_copies"),
             F.min_by("live", "line_no").alias("live"),
             F.max("new").alias("new"),
         )

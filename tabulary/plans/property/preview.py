@@ -65,9 +65,9 @@ def _differences(built: Build, warehouse: Warehouse) -> DataFrame:
         period=F.col("date" if "date" in table.key else "year").cast("string"),
         example=F.when(differs, F.to_json(F.struct(*table.key[1:], "live", "new"))),
         live_rows="live_copies",
-        new_rows=F.expr("if(new IS NULL, 0, 1)"),
+        new_rows="new_copies",
         removed=F.expr("if(new IS NULL, live_copies, 0)"),
-        added=F.expr("if(live IS NULL, 1, 0)"),
+        added=F.expr("if(live IS NULL, new_copies, 0)"),
         dupes_removed=F.expr("if(new IS NULL, 0, greatest(live_copies - 1, 0))"),
         values_changed=F.size("changed_columns"),
     )

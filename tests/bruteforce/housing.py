@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from datetime import date
 from functools import cache
+from itertools import product
 from types import SimpleNamespace
 
 from tests.bruteforce import releases
@@ -226,7 +227,7 @@ def _key_text(value):
 
 
 def sides(t, dataset, as_text=_key_text):
-    """Per sound office: the live rows by key, and the new row by key, both normalised."""
+    """Per sound office: the live and the new rows by key, the one that counts first."""
     dates = ("Date", "Updated as of") if dataset == "launches" else ("Date",)
     readers = dict.fromkeys(dates, v.sheet_date) | dict.fromkeys(NUMBERS[dataset], v.number)
     names = COLUMNS[dataset]
@@ -234,7 +235,8 @@ def sides(t, dataset, as_text=_key_text):
         lines = _lines(t, f"live_{dataset}")[office]
         live = [tuple(readers.get(name, as_text)(line[name]) for name in names) for line in lines]
         new = [tuple(x if n in readers else as_text(x) for n, x in zip(names, row)) for row in rows]
-        yield office, dict(v.grouped(live, lambda row: row[:4])), {row[:4]: row for row in new}
+        new.sort(key=lambda row: [(x is not None, x) for x in row[4:]], reverse=True)
+        yield office, *(dict(v.grouped(side, lambda row: row[:4])) for side in (live, new))
 
 
 def _same(old, new):
@@ -245,11 +247,11 @@ def change_counts(live, new):
     shared = live.keys() & new.keys()
     return (
         sum(map(len, live.values())),
-        len(new),
+        sum(map(len, new.values())),
         sum(len(live[key]) for key in live.keys() - shared),
-        len(new) - len(shared),
+        sum(len(new[key]) for key in new.keys() - shared),
         sum(len(live[key]) - 1 for key in shared),
-        sum(not _same(*pair) for key in shared for pair in zip(live[key][0], new[key])),
+        sum(not _same(*pair) for key in shared for pair in zip(live[key][0], new[key][0])),
     )
 
 
@@ -274,7 +276,7 @@ def diff_changed_cells(t):
             change = "added" if key not in live else "removed" if key not in new else "changed"
             for at, name in enumerate(NUMBERS["sales"], start=4):
                 before = live[key][0][at] if key in live else None
-                pair = before, new[key][at] if key in new else None
+                pair = before, new[key][0][at] if key in new else None
                 if change != "changed" or not v.close(*pair):
                     place = office, key[0], key[1], key[3], key[2], name
                     yield *place, change, *pair, len(live.get(key, ()))
@@ -285,8 +287,9 @@ def detect_relabels(t):
         pairs = []
         for key in live.keys() - new.keys():
             mended = *key[:3], v.house_type(key[3])
-            for row in live[key] if mended in new and mended not in live else ():
-                pairs.append((key[3], mended[3], all(map(v.close, row[4:], new[mended][4:]))))
+            added = new.get(mended, ()) if mended not in live else ()
+            for before, after in product(live[key], added):
+                pairs.append((key[3], mended[3], all(map(v.close, before[4:], after[4:]))))
         for labels, found in v.grouped(pairs, lambda pair: pair[:2]).items():
             yield office, *labels, len(found), sum(pair[2] for pair in found)
 

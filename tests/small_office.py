@@ -167,7 +167,7 @@ def housing(inputs):
     tabs(SALES, legacy, "Jul-20|Development|2020.0|=Old|'1|N/A", "2020|Total", "|Total", "soon")
     inputs.workbook("property_prices", "2015-2020.xlsx", layouts.house_prices())
     inputs.workbook("property_prices", "2019.xlsx", {})
-    tabs(PRICES, "2020|2019||Mean|1", "|2020.0|Gamma-Delta |Mean|4")
+    tabs(PRICES, "|2020| Gamma-Delta|Mean|1", "|2020.0|Gamma-Delta |Mean|4")
     inputs.workbook("property_status", "Q2 2021.xlsx", layouts.unsold())
     inputs.workbook("property_status", "Q2 2021 again.xlsx", layouts.unsold())
     relabelled = "44287|Overhang|1-9|Semi-detacheded|9|5"
