@@ -51,13 +51,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A fresh address on shared storage, for data that may go when the application ends."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table on shared storage, and read that from now on.
 
     Unlike a cache the table outlives executors, and it gives the optimizer true sizes.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
