@@ -1,7 +1,8 @@
 """Run Python over Arrow batches of bounded size, and the byte helpers that such tasks share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,18 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
         yield batch(held)
 
 
+def long_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """A column of type ``array<long>`` from arrays of 64-bit integers, signed or not."""
+    bounds = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(arrays), np.int64))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(32))
+
+
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     """How many leading bytes two strings share. The first ``known`` are not looked at."""
     end = min(len(a), len(b))

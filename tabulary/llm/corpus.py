@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulary.runtime import materialize
+
 # A table is broadcast while its measured size is within this, and shuffled beyond it.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -13,6 +15,8 @@ ROW_BYTES = 96
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -43,6 +47,20 @@ def identity() -> Column:
     return F.struct(order.alias("id"), F.xxhash64(doc_id(), whole_text()).alias("key")).alias("doc")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``materialize``, and let Spark release the shuffles behind the table, which nothing reads again.
+
+    Otherwise a job of many steps holds all their shuffle files until the next garbage collection.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP, "false")
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def broadcast_if_small(rows: DataFrame, array_bytes: Column | int = 0) -> DataFrame:
     """A stored table, marked for broadcast if it measures no more than the limit.
 
@@ -57,6 +75,31 @@ def beside(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return docs.select(F.struct("*").alias("row"), identity()).join(results, "doc", how)
 
 
+def with_text(joined: DataFrame, edited: Column) -> DataFrame:
+    """The rows of ``beside``, with a new text wherever ``edited`` is not null.
+
+    ``n_chars`` follows the new text, if there is such a column. Rows edited down to no word go.
+    """
+    # A generator keeps the filter from being pushed down, which would build each text twice.
+    rows = joined.select("row", F.explode(F.array(edited)).alias("edited"))
+    row = F.col("row").withField("text", F.coalesce("edited", "row.text"))
+    if "n_chars" in rows.schema["row"].dataType.names:
+        length = F.length("edited").cast(rows.schema["row"].dataType["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    left = rows.where(F.col("edited").isNull() | F.col("edited").rlike(WORD))
+    return left.select(row.alias("row")).select("row.*")
+
+
+def gaps(spans: Column, total: Column, take: Callable[[Column, Column], Column]) -> Column:
+    """``take(position from 1, length)`` for each stretch of ``total`` items that no span covers.
+
+    ``spans`` has structs with ``start`` and ``stop``, from 0. Both must rise from span to span.
+    """
+    starts = F.concat(F.array(F.lit(0)), spans["stop"].cast("array<int>"))
+    stops = F.concat(spans["start"].cast("array<int>"), F.array(total))
+    return F.zip_with(starts, stops, lambda a, b: take(a + 1, F.greatest(b - a, F.lit(0))))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 
