@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tabulary.llm import byte_bpe, language_id, quality_classifier, quality_rules, token_files
 from tabulary.llm.corpus import read_table
 from tabulary.llm.exact_dedup import exact_duplicates
+from tabulary.llm.line_dedup import dedup_lines
+from tabulary.llm.near_dedup import near_duplicates
 from tabulary.llm.packing import pack_documents
+from tabulary.llm.substring_dedup import dedup_substrings
 from tabulary.llm.tokens import ID, TextEncoder, tokenizer_file
 from tabulary.runtime import scratch_path
 
@@ -20,6 +23,11 @@ def word_encoder(spark: SparkSession) -> TextEncoder:
     return TextEncoder(spark, tokenizer_file(WORD_TOKENIZER), by_word=True)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier in the corpus."""
+    return dedup_lines(read_table(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from two thirds of the labels; the rest is ``held_out``."""
     docs, held_out = read_table(spark, data_dir), _in_fold(1, of=3)
@@ -66,6 +74,22 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir), keep_largest=True)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 75% of their 5-word shingles."""
+    return near_duplicates(read_table(spark, data_dir)).drop("doc", "leader")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, with a digest of what is left."""
+    return dedup_substrings(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
     folder = scratch_path(spark)
