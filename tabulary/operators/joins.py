@@ -9,6 +9,9 @@ from tabulary.functions import ColumnOrName, as_column
 
 SALTS = 16
 
+# The bitmap of ``probably_among`` has at most this many words, however many keys it stands for.
+FILTER_WORDS = 1 << 20
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -62,6 +65,27 @@ def with_group_totals(
     return join_spread(rows, summary, keys, by)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, where they are read, most rows whose ``key`` is not wanted. An exact join must follow.
+
+    Keys are hashed into a bitmap of fixed size, which is broadcast. That is left out if ``wanted``
+    is small enough for the join itself to broadcast it.
+    """
+    if _fits_broadcast(wanted):
+        return rows
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS), F.pmod(hashed, 64).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) > 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which ignores filters."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def look_up(rows: DataFrame, code: ColumnOrName, vocabulary: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: the label that a (code, label) vocabulary gives ``code``, or null."""
     entries = vocabulary.selectExpr("code AS _code", f"label AS {name}")
@@ -81,6 +105,4 @@ def _salt(by: Sequence[str]) -> Column:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which ignores filters, is within its broadcast threshold."""
-    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,11 +1,12 @@
 """The session, scratch space on shared storage, and independent actions side by side."""
 
+import re
 import sys
-import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -39,15 +40,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave it unset; it then gets a temporary folder.
+    Only a session on one machine may leave it unset; it then uses ``spark.local.dir``.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabulary-"))
-        folder = context.getCheckpointDir()
+        by_default = spark._jvm.System.getProperty("java.io.tmpdir")
+        folder = context.getConf().get("spark.local.dir", by_default).split(",")[0]
     return folder.rstrip("/")
 
 
@@ -67,6 +68,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, as in a stream that must not pile up tables."""
+    spark = rows.sparkSession
+    parent = _scratch_folder(spark)
+    with Storage(spark, parent).passing_folder(parent, "batch") as path:
+        rows.write.parquet(path, "append")
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that one's tail does not idle the cluster.
 

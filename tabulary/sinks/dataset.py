@@ -3,13 +3,15 @@
 Spark's ``overwrite`` mode deletes first and writes second, so a failed job leaves nothing and a
 job cannot read the table that it replaces. Here rows are written to a staging folder. One rename
 then marks them as next in line, and further renames put them in place and move what they supersede
-aside, where it stays available for a rollback. Opening a dataset completes a swap that was cut
-short. This assumes one writer per dataset and a file system with atomic renames.
+aside, where it stays available for a rollback. The first rename is the commit: if a swap is cut
+short, readers find its rows where they wait, and the next writer completes it. This assumes one
+writer per dataset and a file system with atomic renames.
 """
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +37,14 @@ _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "mode": "FAILFAST"}}
 
 
 class ShrinkRefused(Exception):
-    """A write was staged but not published, because it would leave too few rows."""
+    """A write was staged but not published, because it would leave fewer rows than are held."""
 
 
 class Dataset:
-    """The folder at ``path``, optionally partitioned by one column."""
+    """The folder at ``path``, optionally partitioned by one column.
+
+    A partition is the unit of replacement. Within it, rows may be filed by the columns ``inner``.
+    """
 
     def __init__(
         self,
@@ -47,83 +52,117 @@ class Dataset:
         path: str,
         file_format: str = "parquet",
         partition: str | None = None,
+        inner: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.partition = partition
+        self._filed_by = [partition, *inner] if partition else None
         self._storage = Storage(spark, path)
         parent, name = posixpath.split(path)
         self._versions = f"{parent}/_versions/{name}"
         self._next_table = f"{self._versions}/next-table"
         self._next_partitions = f"{self._versions}/next-partitions"
+
+    def for_writing(self) -> "Dataset":
+        """Complete a swap that was cut short, so that what is read next stays where it is."""
         self._swap_in()
+        return self
 
     def exists(self) -> bool:
-        """Whether anything has been published here yet."""
-        return self._storage.exists(self.path)
+        """Whether anything has been committed here yet."""
+        return self._storage.exists(self._committed())
 
     def partitions(self) -> list[str]:
-        """The values of the partition column that have been published."""
-        return self._partitions_in(self.path)
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The rows published now. The frame is valid until they are replaced."""
-        return self._load(self.path, schema)
-
-    def replace(
-        self, rows: DataFrame, carry_over: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Make ``rows`` the whole dataset.
-
-        ``carry_over`` is given the rows once they are staged, and returns more rows to go with
-        them. That way it can depend on ``rows`` without computing them a second time.
+        """The values of the partition column that have been committed."""
+        folders = (self._committed(), self._next_partitions)
+        return sorted({value for folder in folders for value in self._partitions_in(folder)})
+
+    def read(self, schema: StructType | str | None) -> DataFrame:
+        """The rows of the last commit. The frame is valid until they are replaced."""
+        rows = self._load(self._committed(), schema)
+        names = [name for name in self._storage.children(self._next_partitions) if "=" in name]
+        if not names:
+            return rows
+        columns, _, values = zip(*(name.partition("=") for name in names))
+        waiting = self._load(self._next_partitions, rows.schema)
+        return rows.where(~F.col(columns[0]).cast("string").isin(*values)).unionByName(waiting)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole dataset."""
+        with self._staged(rows) as staging:
+            self._commit(staging, self._next_table)
+
+    def replace_unless_empty(
+        self, rows: DataFrame, carry_over: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Make ``rows`` the dataset if there are any, and return them as they were written.
+
+        If the dataset exists, ``carry_over`` is given the staged rows and returns more rows to go
+        with them. That way it can depend on ``rows`` without computing them a second time.
         """
-        staging = self._stage(rows)
-        if carry_over:
-            self._write(carry_over(self._load(staging, rows.schema)), staging)
-        self._commit(staging, self._next_table)
+        with self._staged(rows) as staging:
+            staged = self._load(staging, rows.schema)
+            if staged.isEmpty():
+                return rows.limit(0)
+            own = [name for name in self._storage.children(staging) if name.startswith("part-")]
+            if self.exists():
+                self._write(carry_over(staged), staging)
+            self._commit(staging, self._next_table)
+        return self._load([f"{self.path}/{name}" for name in own], rows.schema)
 
     def replace_partitions(
-        self, rows: DataFrame, also: Iterable[str] = (), min_rows: int = 0
+        self,
+        rows: DataFrame,
+        also: Collection[str] = (),
+        may_shrink: bool = True,
+        companions: Collection[str] = (),
     ) -> None:
         """Add or replace the partitions that occur in ``rows`` and leave the others untouched.
 
-        The partitions named in ``also`` are replaced even if that leaves them empty. Nothing is
-        published if the dataset would then have fewer than ``min_rows``.
+        The partitions named in ``also`` are replaced even if that leaves them empty. Those named in
+        ``companions`` only go along with others: without any, an existing dataset is not touched.
         """
-        staging = self._stage(rows)
-        if min_rows and (count := self._count_with(staging, rows.schema)) < min_rows:
-            raise ShrinkRefused(f"{self.path} would have {count} rows instead of {min_rows}")
-        for value in also:
-            self._storage.make_folder(f"{staging}/{self.partition}={value}")
-        self._commit(staging, self._next_partitions if self.exists() else self._next_table)
+        with self._staged(rows) as staging:
+            for value in also:
+                self._storage.make_folder(f"{staging}/{self.partition}={value}")
+            staged = set(self._partitions_in(staging))
+            if not self.exists():
+                self._commit(staging, self._next_table)
+            elif staged.difference(companions):
+                if not may_shrink and (replaced := staged.intersection(self.partitions())):
+                    self._refuse_shrinking(self._load(staging, rows.schema), replaced)
+                self._commit(staging, self._next_partitions)
+
+    def _committed(self) -> str:
+        return self._next_table if self._storage.exists(self._next_table) else self.path
 
     def _partitions_in(self, folder: str) -> list[str]:
         return [name.partition("=")[2] for name in self._storage.children(folder) if "=" in name]
 
-    def _count_with(self, staging: str, schema: StructType) -> int:
-        """The number of rows that readers would find with the staged partitions in place."""
-        rows = self._load(staging, schema)
-        if self.exists():
-            is_replaced = F.col(self.partition).isin(self._partitions_in(staging))
-            rows = rows.unionByName(self.read(schema).where(~is_replaced))
-        return rows.count()
+    def _refuse_shrinking(self, staged: DataFrame, replaced: set[str]) -> None:
+        going = self.read(staged.schema).where(F.col(self.partition).isin(*replaced))
+        signs = going.selectExpr("1 AS sign").union(staged.selectExpr("-1"))
+        if (lost := signs.selectExpr("coalesce(sum(sign), 0)").first()[0]) > 0:
+            raise ShrinkRefused(f"{self.path} would lose {lost} rows")
 
-    def _load(self, path: str, schema: StructType | str) -> DataFrame:
+    def _load(self, path: str | list[str], schema: StructType | str | None) -> DataFrame:
         options = _READ_OPTIONS.get(self.file_format, {})
         return self.spark.read.load(path, self.file_format, schema, **options)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         options = _WRITE_OPTIONS.get(self.file_format, {})
-        rows.write.save(path, self.file_format, "append", self.partition, **options)
+        rows.write.save(path, self.file_format, "append", self._filed_by, **options)
 
-    def _stage(self, rows: DataFrame) -> str:
-        staging = f"{self._versions}/staging-{uuid.uuid4().hex}"
-        self._write(rows, staging)
-        return staging
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        with self._storage.passing_folder(self._versions, "staging") as staging:
+            self._write(rows, staging)
+            yield staging
 
     def _commit(self, staging: str, queue: str) -> None:
+        self._swap_in()
         self._storage.move(staging, queue)
         self._swap_in()
 

@@ -34,7 +34,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     retried task does no harm.
     """
     ship_module(__name__)
-    uri = Storage(files.sparkSession, root).uri(root).replace("s3a://", "s3://", 1)
+    uri = Storage(files.sparkSession, root).uri(root)
     payload = files.select("office_id", "target", "digest", "content")
     return payload.mapInArrow(partial(_write_batches, uri), from_arrow_schema(_RECEIPTS))
 

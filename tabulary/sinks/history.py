@@ -1,15 +1,16 @@
 """Published tables that hold history which their source no longer serves.
 
 Such a table starts as what earlier tooling published, given among the inputs, and lives in the
-warehouse from its first load on. It is partitioned by ``segment``: the inherited rows, and one
-segment per load or streamed month. An append therefore writes only its own rows and shows them with
-one rename. Held rows are never parsed and written back, so they keep their exact text.
+warehouse from its first load on. It is partitioned by ``segment``: the inherited rows and those of
+each load by bucket of offices, and streamed rows by month. An append therefore writes only its own
+rows, a revision only the segments that lose one, and a load that changes nothing writes nothing.
+Held rows are never parsed and written back, so they keep their exact text.
 
 New lines are numbered beyond their office's last line, with gaps. Consecutive numbers would take an
 office's whole load through one task.
 """
 
-import re
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -20,17 +21,21 @@ from tabulary.functions import ColumnOrName
 from tabulary.functions.numbers import plain_decimal
 from tabulary.functions.text import extract, is_filled, null_to_empty
 from tabulary.operators.joins import join_spread
+from tabulary.operators.quality import fingerprints
 from tabulary.operators.reshape import project, stack
 from tabulary.runtime import materialize
+from tabulary.sinks.dataset import Dataset
+from tabulary.sinks.segments import LOADED, bucket_of, next_segment, segments_of
 from tabulary.sinks.warehouse import Warehouse
 from tabulary.sources import Sources
+from tabulary.sources.schemas import SCHEMAS
 from tabulary.sources.tabs import named_fields
 
 PUBLISHED_TAB_PREFIX = "live_"
 TRADE_TABLE = "live_trade"
 
-# How the names of the segments start.
-INHERITED, HEADERS, LOADED, STREAMED = "inherited", "headers", "load-", "stream-"
+# How the names of the segments start, apart from those of loads.
+INHERITED, HEADERS, STREAMED = "inherited", "headers", "stream-"
 
 
 def in_segment(kind: str) -> Column:
@@ -44,8 +49,11 @@ class History(ABC):
     def __init__(self, warehouse: Warehouse, name: str, inherited: DataFrame):
         self.name = name
         self._dataset = warehouse.table(name, partition="segment")
-        self._inherited = inherited
+        self._bucket = bucket_of(["office_id"], inherited)
+        self._inherited = inherited.withColumn("segment", self._inherited_segment())
         self._first_new_load = self._next_segment(LOADED)
+        self._outlines = f"{warehouse.root}/streams/outlines/{name}"
+        self._closed_outline: DataFrame | None = None
 
     def lines(self) -> DataFrame:
         """Everything that the table holds now, each line with its ``segment``."""
@@ -53,9 +61,44 @@ class History(ABC):
             return self._dataset.read(self._inherited.schema)
         return self._inherited
 
-    @abstractmethod
     def rows(self) -> DataFrame:
         """The lines that hold data, with a text column for each of the job's columns."""
+        return self.rows_of(self.lines())
+
+    @abstractmethod
+    def rows_of(self, lines: DataFrame) -> DataFrame:
+        """The rows among some of the table's lines, which must include its headers."""
+
+    def outline(self) -> DataFrame:
+        """Enough lines to plan a load: all of them, until ``condense`` has been called."""
+        if self._closed_outline is None:
+            return self.lines()
+        is_open = in_segment(HEADERS) | in_segment(STREAMED)
+        return stack(self._closed_outline, self.lines().where(is_open))
+
+    def condense(self, column: str) -> None:
+        """Let a few stored lines stand for the inherited and loaded ones in ``outline``.
+
+        They are each office's first, last and widest line per value of ``column``. They are kept
+        under a digest of the files they stand for, so later runs reuse them until those change.
+        """
+        closed = (f"/segment={INHERITED}", f"/segment={LOADED}")
+        files = [path for path in self.lines().inputFiles() if any(kind in path for kind in closed)]
+        digest = hashlib.sha256("\n".join([column, *sorted(files)]).encode()).hexdigest()
+        stored = Dataset(self._dataset.spark, f"{self._outlines}/{digest}").for_writing()
+        if not stored.exists():
+            rows = self.rows().where(in_segment(INHERITED) | in_segment(LOADED))
+            orders = [
+                "-line_no", "line_no", *(["size(fields)"] if "fields" in rows.columns else [])
+            ]
+            ends = [F.max_by(F.struct(*self._inherited.columns), F.expr(by)) for by in orders]
+            found = rows.groupBy("office_id", column).agg(F.array(*ends).alias("ends"))
+            stored.replace(found.select(F.inline(F.array_distinct("ends"))))
+        self._closed_outline = stored.read(self._inherited.schema)
+
+    def has_loads(self) -> bool:
+        """Whether any load has added lines to the inherited ones."""
+        return any(name.startswith((LOADED, STREAMED)) for name in self._dataset.partitions())
 
     def is_new(self) -> Column:
         """True for the lines that were loaded since this object was made."""
@@ -73,35 +116,36 @@ class History(ABC):
         """Add rows after each office's last line. Refused if fewer lines would remain than held."""
         self.adopt()
         lines = self._as_lines(self._in_new_segment(rows))
-        self._dataset.replace_partitions(lines, min_rows=self.lines().count())
+        self._dataset.replace_partitions(lines, may_shrink=False, companions=[HEADERS])
 
     def upsert(self, held: DataFrame, rows: DataFrame, kind: str = LOADED) -> None:
         """Add ``rows`` in place of the ``held`` rows that are marked ``is_replaced``.
 
         Only the segments that lose a row are rewritten, so once the table is adopted ``held`` may
-        leave out segments that cannot. The new rows get a segment of the given ``kind``, or one for
-        each value of their ``part`` column if they have that.
+        leave out segments that cannot. The new rows get segments of the given ``kind``: one per
+        bucket of offices, or per value of their ``part`` column if they have that.
         """
         kept, touched = held.where("NOT is_replaced").select(self._inherited.columns), []
         if self._dataset.exists():
-            # These are names of folders, of which a table has a few per year.
-            losing = held.where("is_replaced").select("segment").distinct()
-            touched = [row.segment for row in losing.collect()]
+            touched = segments_of(held.where("is_replaced"), "segment")
             kept = kept.where(F.col("segment").isin(touched))
         lines = self._as_lines(self._in_new_segment(rows, kind))
-        self._dataset.replace_partitions(stack(kept, lines), also=touched)
+        self._dataset.replace_partitions(stack(kept, lines), also=touched, companions=[HEADERS])
 
     @abstractmethod
     def _as_lines(self, rows: DataFrame) -> DataFrame:
         """The lines to write for new rows that have their ``segment``."""
 
+    @abstractmethod
+    def _inherited_segment(self) -> Column:
+        """The segment of an inherited line."""
+
     def _next_segment(self, kind: str) -> str:
-        numbers = (re.match(f"{kind}([0-9]+)", name) for name in self._dataset.partitions())
-        return f"{kind}{max((int(found[1]) for found in numbers if found), default=0) + 1:06}"
+        return next_segment(self._dataset, kind)
 
     def _in_new_segment(self, rows: DataFrame, kind: str = LOADED) -> DataFrame:
-        parts = ["part"] if "part" in rows.columns else []
-        return rows.withColumn("segment", F.concat_ws("-", F.lit(self._next_segment(kind)), *parts))
+        part = "part" if "part" in rows.columns else self._bucket
+        return rows.withColumn("segment", F.concat_ws("-", F.lit(self._next_segment(kind)), part))
 
 
 class PublishedTab(History):
@@ -113,13 +157,12 @@ class PublishedTab(History):
     def __init__(
         self, warehouse: Warehouse, sources: Sources, name: str, columns: Mapping[str, str]
     ):
-        segment = F.when(F.expr("line_no = 0"), HEADERS).otherwise(INHERITED)
-        super().__init__(warehouse, name, sources.tab_lines(name).withColumn("segment", segment))
+        super().__init__(warehouse, name, sources.tab_lines(name))
         self.columns = columns
 
-    def rows(self) -> DataFrame:
-        """The rows held now, with the text under each of the job's columns."""
-        return named_fields(self.lines(), self.columns)
+    def rows_of(self, lines: DataFrame) -> DataFrame:
+        """The rows among ``lines``, with the text under each of the job's columns."""
+        return named_fields(lines, self.columns)
 
     def unfilled_columns(self, rows: DataFrame) -> DataFrame:
         """The headers, by office, that an append of ``rows`` would leave blank."""
@@ -128,18 +171,32 @@ class PublishedTab(History):
         return project(self.lines().where("line_no = 0"), "office_id", "tab", column_name=unfilled)
 
     def replace_offices(self, rows: DataFrame, offices: DataFrame) -> None:
-        """Give ``offices`` their ``rows`` under the job's own header. Others stay as they are."""
-        others = join_spread(self.lines(), offices, ["office_id"], ["line_no"], "left_anti")
-        chosen = join_spread(rows, offices, ["office_id"], rows.columns, "left_semi")
-        chosen = chosen.sortWithinPartitions("office_id", *self.columns)
+        """Give ``offices`` their ``rows`` under the job's own header. Others stay as they are.
+
+        An office that holds just these rows already is not written again.
+        """
+
+        def of(lines: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+            return join_spread(lines, chosen, ["office_id"], lines.columns, how)
+
+        def digests(lines: DataFrame) -> DataFrame:
+            marked = lines.withColumn("is_header", F.col("line_no") == 0)
+            return fingerprints(marked, "office_id", ["is_header", "fields"])
+
+        in_order = of(rows, offices).sortWithinPartitions("office_id", *self.columns)
         fields = F.array(*(_as_text(rows, column) for column in self.columns))
-        self._dataset.replace(
-            stack(
-                others,
-                self._header_lines(offices, F.lit(list(self.columns.values()))),
-                self._lines(_with_offsets(self._in_new_segment(chosen)), "_offset", fields),
-            )
-        )
+        headers = self._header_lines(offices, F.lit(list(self.columns.values())))
+        body = self._lines(_with_offsets(self._in_new_segment(in_order)), "_offset", fields)
+        new, held, touched = stack(headers, body), self.lines(), []
+        if self._dataset.exists():
+            offices = materialize(digests(new).subtract(digests(held)).select("office_id"))
+            touched = segments_of(of(stack(held, headers), offices), "segment")
+            new, held = of(new, offices), held.where(F.col("segment").isin(touched))
+        self._dataset.replace_partitions(stack(of(held, offices, "left_anti"), new), also=touched)
+
+    def _inherited_segment(self) -> Column:
+        by_bucket = F.concat_ws("-", F.lit(INHERITED), self._bucket)
+        return F.when(F.col("line_no") == 0, HEADERS).otherwise(by_bucket)
 
     def _as_lines(self, rows: DataFrame) -> DataFrame:
         """All offices' header lines, and ``rows`` beneath them in each office's column order."""
@@ -164,7 +221,7 @@ class PublishedTab(History):
         delivered is lost that way, and an office without the tab gets the job's own header.
         """
         shapes = (
-            stack(self.lines(), new.select("office_id"))
+            stack(self.outline(), new.select("office_id"))
             .groupBy("office_id")
             .agg(
                 F.expr("coalesce(max(fields) FILTER (WHERE line_no = 0), array()) AS header"),
@@ -193,21 +250,24 @@ class PublishedTab(History):
 class PublishedTrade(History):
     """The published commodity trade table, which has the same text columns for every office.
 
-    It is large, so its inherited rows get a segment per year and a repair rewrites few of them.
+    It is large, so its inherited rows are also parted by year, and a repair rewrites few of them.
     """
 
     def __init__(self, warehouse: Warehouse, sources: Sources):
         inherited = sources.table(TRADE_TABLE)
-        segment = F.concat_ws("-", F.lit(INHERITED), extract("month", "(?:19|20)[0-9]{2}", 0))
-        super().__init__(warehouse, TRADE_TABLE, inherited.withColumn("segment", segment))
+        super().__init__(warehouse, TRADE_TABLE, inherited)
         self._text_columns = inherited.drop("office_id", "line_no").columns
 
-    def rows(self) -> DataFrame:
-        """The rows held now. The table has no header lines, so these are all its lines."""
-        return self.lines()
+    def rows_of(self, lines: DataFrame) -> DataFrame:
+        """The table has no header lines, so every line is a row."""
+        return lines
+
+    def _inherited_segment(self) -> Column:
+        year = extract("month", "(?:19|20)[0-9]{2}", 0)
+        return F.concat_ws("-", F.lit(INHERITED), year, self._bucket)
 
     def _as_lines(self, rows: DataFrame) -> DataFrame:
-        ends = self.lines().groupBy("office_id").agg(F.max("line_no").alias("last_line"))
+        ends = self.outline().groupBy("office_id").agg(F.max("line_no").alias("last_line"))
         placed = _with_offsets(join_spread(rows, ends, ["office_id"], rows.columns, "left"))
         texts = {column: _as_text(rows, column) for column in self._text_columns}
         line_no = F.expr("greatest(last_line, 0) + _offset")
@@ -218,13 +278,16 @@ def current_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """The inputs, with each published table as the warehouse now holds it, if it does."""
     sources = Sources(spark, data_dir)
     overrides = {}
-    for name in warehouse.table_names() if warehouse else ():
+
+    def committed(table: Dataset, like: str) -> DataFrame:
+        return table.read(f"{SCHEMAS[like]}, segment string").drop("segment")
+
+    for name, table in warehouse.committed_tables().items() if warehouse else ():
         if name == TRADE_TABLE:
-            overrides[name] = PublishedTrade(warehouse, sources).lines().drop("segment")
+            overrides[name] = committed(table, name)
         elif name.startswith(PUBLISHED_TAB_PREFIX):
-            tabs = overrides.get("tab_rows", sources.table("tab_rows"))
-            lines = PublishedTab(warehouse, sources, name, {}).lines().drop("segment")
-            overrides["tab_rows"] = stack(tabs.where(F.col("tab") != name), lines)
+            tabs = overrides.get("tab_rows", sources.table("tab_rows")).where(F.col("tab") != name)
+            overrides["tab_rows"] = stack(tabs, committed(table, "tab_rows"))
     return Sources(spark, data_dir, overrides)
 
 

@@ -1,7 +1,6 @@
 """Where a run puts its published tables, its dated copies and its reports."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tabulary.operators.joins import join_spread
-from tabulary.runtime import shared_folder
+from tabulary.runtime import scratch_path
 from tabulary.sinks.dataset import Dataset
 from tabulary.storage import Storage
 
@@ -36,27 +35,32 @@ class Warehouse:
 
     @classmethod
     def trial(cls, spark: SparkSession, run_date: date = TRIAL_RUN_DATE) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder, for a job that is given none."""
-        return cls(spark, f"{shared_folder(spark)}/tabulary-trial-{uuid.uuid4().hex}", run_date)
+        """An empty warehouse that goes when the application ends, for a job that is given none."""
+        return cls(spark, scratch_path(spark), run_date)
 
     def table(
         self, name: str, file_format: str = "parquet", partition: str | None = None
     ) -> Dataset:
-        """The dataset ``published/<name>``."""
-        return Dataset(self.spark, f"{self.root}/published/{name}", file_format, partition)
-
-    def table_names(self) -> list[str]:
-        """The names of the tables published so far."""
-        names = Storage(self.spark, self.root).children(f"{self.root}/published")
-        return [name for name in names if not name.startswith("_")]
+        """The dataset ``published/<name>``, for the job that writes it."""
+        path = f"{self.root}/published/{name}"
+        return Dataset(self.spark, path, file_format, partition).for_writing()
+
+    def committed_tables(self) -> dict[str, Dataset]:
+        """The tables published so far, for readers, including any whose swap was cut short."""
+        storage, folder = Storage(self.spark, self.root), f"{self.root}/published"
+        names = {*storage.children(folder), *storage.children(f"{folder}/_versions")}
+        names.discard("_versions")
+        tables = {name: Dataset(self.spark, f"{folder}/{name}") for name in sorted(names)}
+        return {name: table for name, table in tables.items() if table.exists()}
 
     def publish(
         self, name: str, rows: DataFrame, order: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
-        """Replace each office's part of a published table, and return the table.
+        """Replace each office's part of a published table, and return this run's rows from it.
 
         An office without new rows keeps its earlier ones, so a source that has gone missing never
-        blanks a dashboard. ``order`` sorts each office's rows across the files.
+        blanks a dashboard, and without any rows nothing is written. ``order`` sorts each office's
+        rows across the files.
         """
         table = self.table(name, file_format)
 
@@ -67,8 +71,7 @@ class Warehouse:
             held, offices = table.read(rows.schema), new.select("office_id").distinct()
             return ordered(join_spread(held, offices, ["office_id"], held.columns, "left_anti"))
 
-        table.replace(ordered(rows), carry_over=other_offices if table.exists() else None)
-        return table.read(rows.schema)
+        return table.replace_unless_empty(ordered(rows), carry_over=other_offices)
 
     def snapshot(self, name: str, rows: DataFrame, file_format: str = "csv") -> DataFrame:
         """Keep and return a copy under the run date. A rerun that day replaces only this copy."""
@@ -80,7 +83,8 @@ class Warehouse:
     def snapshots(self, name: str, schema: StructType, file_format: str = "csv") -> DataFrame:
         """The copies of all run dates, with their ``run_date``."""
         dated = StructType([*schema, StructField("run_date", DateType())])
-        return Dataset(self.spark, self._snapshots(name, file_format), file_format).read(dated)
+        copies = Dataset(self.spark, self._snapshots(name, file_format), file_format)
+        return copies.read(dated) if copies.exists() else self.spark.createDataFrame([], dated)
 
     def report(self, name: str, findings: DataFrame, level: int = logging.WARNING) -> DataFrame:
         """Write findings as a table under the run date, log their number, and return them.

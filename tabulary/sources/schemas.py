@@ -54,4 +54,19 @@ SCHEMAS = {
     "bed_versions": (
         "sha string, office_id bigint, committed_at timestamp_ntz, message string, csv_text string"
     ),
+    # One row per time that a file was put into an office's folders, still unopened.
+    "dropped_files": (
+        "drop_id bigint, office_id bigint, folder string, name string, "
+        "dropped_at timestamp_ntz, content binary"
+    ),
 }
+
+
+def column_types(table: str) -> dict[str, str]:
+    """The type of each column of an input table, in order."""
+    return dict(column.split() for column in SCHEMAS[table].split(", "))
+
+
+def column_names(table: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return list(column_types(table))

@@ -4,6 +4,8 @@ They go through the session's Hadoop client, so every address that Spark can wri
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,8 +37,9 @@ class Storage:
         return self._files.getContentSummary(self._path(path)).getLength()
 
     def uri(self, path: str) -> str:
-        """The path as an absolute URI, which means the same on every machine."""
-        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+        """The path as an absolute URI that Arrow's file systems can open on any machine."""
+        uri = self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+        return uri.replace("s3a://", "s3://", 1)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -56,3 +59,13 @@ class Storage:
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def passing_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a folder with a fresh name, and remove it afterwards unless it was moved away."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)

@@ -11,7 +11,7 @@ from tabulary.operators.reshape import stack
 from tabulary.operators.revisions import FILE_ORDER
 from tabulary.plans.gdp import per_capita
 from tabulary.plans.property.tables import SALES
-from tabulary.runtime import concurrently, materialize
+from tabulary.runtime import concurrently, materialized
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import PublishedTab
 from tabulary.sources import Sources
@@ -43,12 +43,12 @@ def stream_upsert_gdp(
 
     def load(files: DataFrame, batch: int) -> None:
         workbooks = workbooks_among(files)
-        figures = materialize(per_capita.read_editions(sources, workbooks))
-        changed = winners.merge(figures)
-        if changed is not None:
-            per_capita.upsert_figures(tab, changed, warehouse.run_date.year)
-        unread = workbooks.join(figures, "file_id", "left_anti")
-        warehouse.report(f"stream_gdp_failed_workbooks/batch={batch}", unread, logging.ERROR)
+        with materialized(per_capita.read_editions(sources, workbooks)) as figures:
+            changed = winners.merge(figures)
+            if changed is not None:
+                per_capita.upsert_figures(tab, changed, warehouse.run_date.year)
+            unread = workbooks.join(figures, "file_id", "left_anti")
+            warehouse.report(f"stream_gdp_failed_workbooks/batch={batch}", unread, logging.ERROR)
 
     tab.adopt()
     drain_folder(per_capita.FOLDER, load, sources, warehouse, files_per_batch)
@@ -83,14 +83,15 @@ def stream_sales_releases(
     def load(files: DataFrame, batch: int) -> None:
         workbooks = workbooks_among(files).withColumn("release", SALES.release_of("name"))
         wanted = workbooks.where(SALES.counts("release"))
-        settled = materialize(SALES.read(sources, wanted))
         undated = workbooks.where("release IS NULL").withColumn("verdict", F.lit("undated"))
-        rejected = stack(verdicts(wanted, settled).where("verdict != 'ok'"), undated)
-        concurrently(
-            spark,
-            lambda: winners.merge(sound_rows(settled).where(SALES.counts("date"))),
-            lambda: warehouse.report(f"stream_sales_rejected_workbooks/batch={batch}", rejected),
-        )
+        with materialized(SALES.read(sources, wanted)) as settled:
+            rejected = stack(verdicts(wanted, settled).where("verdict != 'ok'"), undated)
+            report = f"stream_sales_rejected_workbooks/batch={batch}"
+            concurrently(
+                spark,
+                lambda: winners.merge(sound_rows(settled).where(SALES.counts("date"))),
+                lambda: warehouse.report(report, rejected),
+            )
 
     drain_folder(SALES.folder, load, sources, warehouse, files_per_batch)
     return winners.rows().drop(*FILE_ORDER)

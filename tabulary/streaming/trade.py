@@ -2,6 +2,7 @@
 
 A month that a stream has added stays open: when another file for it arrives, the month is replaced
 by its new winners, which is how it can come in parts. Months loaded in any other way are closed.
+A batch learns them from a small stored outline, so its cost does not grow with the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tabulary.operators.loads import against_history, dated_as_held, mark_replac
 from tabulary.operators.reshape import project
 from tabulary.operators.revisions import FILE_ORDER
 from tabulary.plans.trade import commodity, points
-from tabulary.runtime import concurrently, materialize
+from tabulary.runtime import concurrently, materialized
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import STREAMED, History, PublishedTab, PublishedTrade, in_segment
 from tabulary.sources import Sources
@@ -21,8 +22,9 @@ from tabulary.streaming.arrivals import Winners, drain_folder
 
 
 def _against_closed_months(parsed: DataFrame, month: str, table: History) -> DataFrame:
-    closed = table.rows().where(~in_segment(STREAMED))
-    return materialize(against_history(parsed, closed, month))
+    table.condense(month)
+    closed = table.rows_of(table.outline()).where(~in_segment(STREAMED))
+    return against_history(parsed, closed, month)
 
 
 def _load_open_months(compared: DataFrame, month: str, winners: Winners, table: History) -> None:
@@ -31,7 +33,8 @@ def _load_open_months(compared: DataFrame, month: str, winners: Winners, table:
     if changed is None:
         return
     months = project(changed, "office_id", period=month)
-    streamed = table.rows().where(in_segment(STREAMED)).withColumn("period", text_month(month))
+    streamed = table.rows_of(table.outline()).where(in_segment(STREAMED))
+    streamed = streamed.withColumn("period", text_month(month))
     # A segment per month keeps a later revision from rewriting the rest of a large batch.
     rows = dated_as_held(changed.withColumn("part", F.date_format(month, "yyyy-MM")), month)
     table.upsert(mark_replaced(streamed, months, months.columns), rows, STREAMED)
@@ -58,13 +61,14 @@ def stream_append_commodity(
     )
 
     def load(files: DataFrame, batch: int) -> None:
-        parsed = _against_closed_months(commodity.read_exports(sources, files), "month", table)
-        skipped = commodity.wanted_exports(files).join(parsed, "file_id", "left_anti")
-        concurrently(
-            spark,
-            lambda: _load_open_months(parsed, "month", winners, table),
-            lambda: warehouse.report(f"stream_commodity_skipped_files/batch={batch}", skipped),
-        )
+        compared = _against_closed_months(commodity.read_exports(sources, files), "month", table)
+        with materialized(compared) as parsed:
+            skipped = commodity.wanted_exports(files).join(parsed, "file_id", "left_anti")
+            concurrently(
+                spark,
+                lambda: _load_open_months(parsed, "month", winners, table),
+                lambda: warehouse.report(f"stream_commodity_skipped_files/batch={batch}", skipped),
+            )
 
     table.adopt()
     drain_folder(commodity.FOLDER, load, sources, warehouse, files_per_batch)
@@ -95,14 +99,15 @@ def stream_append_points(
 
     def load(files: DataFrame, batch: int) -> None:
         workbooks = workbooks_among(files)
-        parsed = _against_closed_months(points.read_releases(sources, workbooks), "date", tab)
-        stamped = parsed.withColumn("updated_as_of", F.lit(warehouse.run_date))
-        skipped = workbooks.join(parsed, "file_id", "left_anti")
-        concurrently(
-            spark,
-            lambda: _load_open_months(stamped, "date", winners, tab),
-            lambda: warehouse.report(f"stream_points_skipped_files/batch={batch}", skipped),
-        )
+        compared = _against_closed_months(points.read_releases(sources, workbooks), "date", tab)
+        with materialized(compared) as parsed:
+            stamped = parsed.withColumn("updated_as_of", F.lit(warehouse.run_date))
+            skipped = workbooks.join(parsed, "file_id", "left_anti")
+            concurrently(
+                spark,
+                lambda: _load_open_months(stamped, "date", winners, tab),
+                lambda: warehouse.report(f"stream_points_skipped_files/batch={batch}", skipped),
+            )
 
     tab.adopt()
     drain_folder(points.FOLDER, load, sources, warehouse, files_per_batch)

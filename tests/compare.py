@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 
 def assert_same_rows(actual, expected):
@@ -48,3 +49,10 @@ def reported(warehouse, name, *columns):
     """The given columns of a report, sorted."""
     report = warehouse.spark.read.parquet(f"{warehouse.root}/reports/{warehouse.run_date}/{name}")
     return sorted(map(tuple, report.select(*columns).collect()))
+
+
+def files_in(folder, pattern="**/*"):
+    """The files that match a pattern, with the times at which they were written."""
+    return {
+        (path, path.stat().st_mtime_ns) for path in Path(folder).glob(pattern) if path.is_file()
+    }

@@ -7,11 +7,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tabulary.runtime import concurrently, materialize, shared_folder
 from tabulary.sinks.dataset import ShrinkRefused
+from tabulary.sinks.history import PublishedTab, current_sources
+from tabulary.sources import Sources
 from tabulary.storage import Storage
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, files_in
 
 SCHEMA = "office_id bigint, part string"
 
@@ -45,13 +48,13 @@ def test_a_failed_write_leaves_the_earlier_table_readable(spark, warehouse):
     assert spark.read.parquet(table.path).collect() == [(1, "old")]
 
 
-def test_the_guard_against_shrinking_counts_the_whole_table(spark, warehouse):
+def test_the_guard_against_shrinking_weighs_what_goes_against_what_comes(spark, warehouse):
     table, held = warehouse.table("t", partition="part"), [(1, "a"), (1, "b"), (2, "b")]
     table.replace(frame(spark, *held))
     with pytest.raises(ShrinkRefused):
-        table.replace_partitions(frame(spark, (3, "b")), min_rows=3)
+        table.replace_partitions(frame(spark, (3, "b")), may_shrink=False)
     assert_same_rows(table.read(SCHEMA).collect(), held)
-    table.replace_partitions(frame(spark, (3, "a")), min_rows=3)
+    table.replace_partitions(frame(spark, (3, "a")), may_shrink=False)
     assert_same_rows(table.read(SCHEMA).collect(), [(3, "a"), *held[1:]])
 
 
@@ -71,8 +74,30 @@ def test_a_stop_at_any_rename_leaves_all_of_a_write_or_none(spark, warehouse, mo
     fail_at_move(monkeypatch, move, Stop)
     with pytest.raises(Stop):
         warehouse.table("t", partition="part").replace_partitions(frame(spark, *after[1:]))
-    reopened = warehouse.table("t")
-    assert_same_rows(reopened.read(SCHEMA).collect(), before if move == 1 else after)
+    left = files_in(warehouse.root)
+    seen = warehouse.committed_tables()["t"].read(SCHEMA).collect()
+    assert files_in(warehouse.root) == left
+    for rows in (seen, warehouse.table("t").read(SCHEMA).collect()):
+        assert_same_rows(rows, before if move == 1 else after)
+
+
+@pytest.mark.parametrize("move", range(1, 4))
+def test_a_stop_never_sends_readers_back_to_the_inherited_tab(
+    spark, inputs, warehouse, monkeypatch, move
+):
+    inputs.tab("live_t", "A", "inherited")
+    data_dir = inputs.write()
+    lines = PublishedTab(warehouse, Sources(spark, data_dir), "live_t", {}).lines()
+    warehouse.table("live_t", partition="segment").replace(
+        lines.withColumn("fields", F.lit(["old"]))
+    )
+    fail_at_move(monkeypatch, move, Stop)
+    with pytest.raises(Stop):
+        warehouse.table("live_t", partition="segment").replace(
+            lines.withColumn("fields", F.lit(["new"]))
+        )
+    seen = current_sources(spark, data_dir, warehouse).tab_lines("live_t").collect()
+    assert [line.fields for line in seen] == [["old" if move == 1 else "new"]] * 2
 
 
 def test_a_table_can_be_replaced_from_itself_and_its_old_version_is_kept(spark, warehouse):
@@ -87,9 +112,14 @@ def test_a_table_can_be_replaced_from_itself_and_its_old_version_is_kept(spark,
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_an_office_without_new_rows_keeps_its_published_ones(spark, warehouse, file_format):
     warehouse.publish("t", frame(spark, (1, "a"), (2, "b"), (2, "c")), file_format=file_format)
-    warehouse.publish("t", frame(spark, (2, None), (2, "d")), file_format=file_format)
-    published = warehouse.publish("t", frame(spark), ["part"], file_format)
-    assert published.collect() == [(1, "a"), (2, "d"), (2, None)]
+    returned = warehouse.publish("t", frame(spark, (2, None), (2, "d")), ["part"], file_format)
+    assert returned.collect() == [(2, "d"), (2, None)]
+    before = files_in(warehouse.root)
+    for name in ("t", "never"):
+        assert warehouse.publish(name, frame(spark), ["part"], file_format).collect() == []
+    assert files_in(warehouse.root) == before and list(warehouse.committed_tables()) == ["t"]
+    published = warehouse.table("t", file_format).read(SCHEMA)
+    assert_same_rows(published.collect(), [(1, "a"), (2, "d"), (2, None)])
 
 
 def test_a_rerun_replaces_only_its_own_dated_copy(spark, warehouse):
