@@ -44,7 +44,7 @@ def csv_record(fields: ColumnOrName) -> Column:
 
 def _quote(field: Column) -> Column:
     quoted = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
-    return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+    return F.when(field.rlike(rf'[",\r\n]|^{_BYTE_ORDER_MARK}'), quoted).otherwise(field)
 
 
 def _unquote(field: Column) -> Column:

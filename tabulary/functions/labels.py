@@ -1,6 +1,6 @@
 """One spelling for labels and codes that drift between releases."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,19 +17,10 @@ HOUSE_TYPE_FIXES = (
 CURRENCY = "RM"
 
 
-def first_term(
-    text: ColumnOrName,
-    terms: Sequence[tuple[str, object]],
-    test: Callable[[ColumnOrName, Column], Column],
-) -> Column:
-    """The value of the first ``(term, value)`` for which ``test(text, term)`` holds, else null."""
-    hits = (F.when(test(text, F.lit(term)), value) for term, value in terms)
-    return F.coalesce(*hits, F.lit(None))
-
-
 def classify(text: ColumnOrName, rules: Sequence[tuple[str, object]]) -> Column:
     """The value of the first ``(pattern, value)`` rule that matches anywhere, else null."""
-    return first_term(text, rules, F.rlike)
+    hits = (F.when(F.rlike(text, F.lit(pattern)), value) for pattern, value in rules)
+    return F.coalesce(*hits, F.lit(None))
 
 
 def chapter_code(text: ColumnOrName) -> Column:

@@ -1,13 +1,10 @@
 """What a file's name tells: its kind, its period and its vintage."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabulary.functions import ColumnOrName
 from tabulary.functions.dates import quarter_start
-from tabulary.functions.labels import first_term
 from tabulary.functions.text import SPACE, extract
 
 _QUARTER = rf"(?<![0-9])[0-9]{{4}}{SPACE}*[Qq][1-4]|[Qq][1-4]{SPACE}*[0-9]{{4}}(?![0-9])"
@@ -27,6 +24,16 @@ def is_csv(name: ColumnOrName) -> Column:
     return F.rlike(name, F.lit(r"(?is)^(?!~\$).*\.csv\z"))
 
 
+def is_parquet(name: ColumnOrName) -> Column:
+    """True for ``.parquet`` in any case, except for lock files."""
+    return F.rlike(name, F.lit(r"(?is)^(?!~\$).*\.parquet\z"))
+
+
+def name_stem(name: ColumnOrName) -> Column:
+    """The name without its last dot and what follows."""
+    return F.regexp_replace(name, r"\.[^.]*\z", "")
+
+
 def file_kind(name: ColumnOrName) -> Column:
     """One of lock, workbook, csv and other."""
     return (
@@ -50,12 +57,12 @@ def name_year(name: ColumnOrName) -> Column:
     return F.try_element_at(years, F.lit(-1)).cast("int")
 
 
-def name_month(name: ColumnOrName, month_names: Sequence[tuple[str, int]]) -> Column:
+def name_month(name: ColumnOrName, spelt_month: Column) -> Column:
     """The first day of the month written like ``2024_10``, ``09-2024`` or ``Disember 2024``.
 
-    ``month_names`` pairs lower-case names with month numbers, in order of preference.
+    ``spelt_month`` is the number of the month that the name holds as a word, if any.
     """
-    stem = F.regexp_replace(F.lower(name), r"\.[^.]*\z", "")
+    stem = name_stem(name)
 
     def first_day(year: Column, month: Column) -> Column:
         return F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
@@ -63,7 +70,7 @@ def name_month(name: ColumnOrName, month_names: Sequence[tuple[str, int]]) -> Co
     return F.coalesce(
         first_day(extract(stem, _YEAR_THEN_MONTH, 1), extract(stem, _YEAR_THEN_MONTH, 2)),
         first_day(extract(stem, _MONTH_THEN_YEAR, 2), extract(stem, _MONTH_THEN_YEAR, 1)),
-        first_day(extract(stem, _YEAR), first_term(stem, month_names, F.contains)),
+        first_day(extract(stem, _YEAR), spelt_month),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabulary.functions import ColumnOrName, as_column
 from tabulary.functions.numbers import nan_to_null, plain_decimal, to_number
-from tabulary.operators.joins import join_null_safe
+from tabulary.operators.joins import join_spread
 from tabulary.operators.reshape import record
 
 _SHEET = ("file_id", "sheet_idx")
@@ -51,15 +51,21 @@ def sheet_rows(cells: DataFrame, clean: Callable[[ColumnOrName], Column] = as_co
     )
 
 
-def mark_names(cells: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``is_name`` to the cells whose text is one of their office's (office_id, text) names.
+def look_up_labels(rows: DataFrame, label: Column, known: DataFrame) -> DataFrame:
+    """Add to cells or sheet rows what ``known`` says of their ``label``, per office if it has one.
 
-    An office can have any number of names, so they are joined and not gathered into a list. Cells
-    without text cannot match; they are keyed by their file so that they do not pile up on one key.
+    An office can have any number of labels, so they are joined and not gathered into a list. A
+    frequent label is salted by file, and rows whose label is null are dealt out by file alone.
     """
-    keyed = cells.selectExpr("*", "if(text IS NULL, file_id, 0) AS _spread")
-    known = names.distinct().selectExpr("*", "0L AS _spread", "true AS is_name")
-    return join_null_safe(keyed, known, ["office_id", "text", "_spread"], "left").drop("_spread")
+    keys = [name for name in ("office_id", "label") if name in known.columns]
+    keyed = rows.withColumns({"label": label, "_file": F.when(label.isNull(), F.col("file_id"))})
+    entries = known.selectExpr("*", "bigint(NULL) AS _file")
+    return join_spread(keyed, entries, [*keys, "_file"], ["file_id"], "left").drop("label", "_file")
+
+
+def mark_names(cells: DataFrame, label: Column, names: DataFrame) -> DataFrame:
+    """Add ``is_name`` to the cells whose ``label`` is among their office's ``names``."""
+    return look_up_labels(cells, label, names.distinct().withColumn("is_name", F.lit(True)))
 
 
 def text_at(column: ColumnOrName | int) -> Column:

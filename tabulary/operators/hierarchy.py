@@ -49,12 +49,12 @@ def follow_renames(renames: DataFrame) -> DataFrame:
     """Follow each ``code`` through a (code, label) table until a name has no entry.
 
     Returns ``code``, the final ``label``, the number of ``steps``, and ``cyclic`` for a chain that
-    never ends. Each pass joins the chains to themselves and so doubles their reach. Once they reach
-    as far as the table is long, a chain that still goes on has revisited a name.
+    never ends. Each pass joins the chains to themselves and so doubles their reach. A pass in which
+    no further chain ends shows that all the others run in circles.
     """
     chains = renames.where("label IS NOT NULL").selectExpr("code", "label", "1L AS steps")
-    entries, reach = chains.count(), 1
-    while reach < entries:
+    before = None
+    while (unfinished := _with_continuation(chains).dropna().count()) not in (0, before):
         chains = materialize(
             _with_continuation(chains).selectExpr(
                 "code",
@@ -62,7 +62,7 @@ def follow_renames(renames: DataFrame) -> DataFrame:
                 "steps + coalesce(next_steps, 0) AS steps",
             )
         )
-        reach *= 2
+        before = unfinished
     goes_on = "next_label IS NOT NULL AS cyclic"
     return _with_continuation(chains).selectExpr(*chains.columns, goes_on)
 

@@ -1,19 +1,17 @@
 """Census outlines: sheets that list a state, its districts and their wards in one column."""
 
-import re
-from collections import defaultdict
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.text import empty_to_null, trim
+from tabulary.functions.text import empty_to_null, extract, trim
 from tabulary.operators import grid
-from tabulary.operators.reshape import constant
+from tabulary.operators.joins import join_spread
+from tabulary.operators.reshape import project
 from tabulary.operators.revisions import first_by
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 
+FOLDER = "census"
 MEASURES = (
     "pop",
     "sex_ratio",
@@ -29,35 +27,40 @@ MEASURES = (
 SHEET_ENDINGS = (".1", ".2", ".3")
 FIRST_DATA_ROW = 7
 
-_COLUMN_NAME = re.compile(r"(?P<measure>[^_]+)_(?:(?P<subgroup>.*)_)?(?P<year>[0-9]{4})")
+# A column's name, such as pop_male_2020: its measure, perhaps a subgroup, and its year.
+_COLUMN_NAME = r"^([^_]+)_(?:(.*)_)?([0-9]{4})\z"
 _BRACKETED_NOTE = r"(?s)\(.{2,}\)"
-_LAYOUT_TYPE = "array<struct<year:int, subgroup:string, columns:map<string, array<int>>>>"
 
 
-def column_groups(names: Mapping[str, str | None]) -> list[dict]:
-    """Sort column names like ``pop_male_2020`` by year and subgroup, then by measure."""
-    groups = defaultdict(lambda: defaultdict(list))
-    for column, name in sorted((int(code), name) for code, name in names.items() if code.isdigit()):
-        if parts := _COLUMN_NAME.fullmatch(name or ""):
-            subgroup = None if parts["subgroup"] in ("total", "") else parts["subgroup"]
-            groups[int(parts["year"]), subgroup][parts["measure"].replace("-", "_")].append(column)
-    return [
-        {"year": year, "subgroup": subgroup, "columns": columns}
-        for (year, subgroup), columns in groups.items()
-    ]
+def figure_columns(sources: Sources) -> DataFrame:
+    """By sheet ``ending``: each column ``c`` of figures, with its measure, subgroup and year."""
+    names = sources.vocabularies(*(f"census{ending}" for ending in SHEET_ENDINGS))
+    subgroup = extract("label", _COLUMN_NAME, 2)
+    return project(
+        names.where(F.col("code").rlike(r"^[0-9]+\z") & F.col("label").rlike(_COLUMN_NAME)),
+        ending=F.right("vocabulary", F.lit(2)),
+        c=F.col("code").try_cast("int"),
+        measure=F.translate(extract("label", _COLUMN_NAME, 1), "-", "_"),
+        subgroup=F.when(~subgroup.isin("total", ""), subgroup),
+        year=extract("label", _COLUMN_NAME, 3).try_cast("int"),
+    )
 
 
 def read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
     """One row per area, year and subgroup of each census sheet, with a column per measure."""
-    terms = sources.layout_terms(*(f"census{ending}" for ending in SHEET_ENDINGS))
-    layouts = {ending: column_groups(terms[f"census{ending}"]) for ending in SHEET_ENDINGS}
-    ending = F.right("sheet", F.lit(2))
-    layout = F.try_element_at(constant(layouts, f"map<string, {_LAYOUT_TYPE}>"), ending)
+    columns = figure_columns(sources)
+    by_sheet = columns.groupBy("ending").agg(F.collect_set("c").alias("figure_columns"))
+    by_measure = (
+        F.sort_array(F.collect_list(F.when(F.col("measure") == name, F.col("c")))).alias(name)
+        for name in MEASURES
+    )
+    groups = columns.groupBy("ending", "year", "subgroup").agg(*by_measure)
 
-    cells = sources.cells(workbooks).where(ending.isin(*SHEET_ENDINGS))
+    ending = F.right("sheet", F.lit(2))
+    cells = sources.cells(workbooks, FOLDER).where(ending.isin(*SHEET_ENDINGS))
     rows = _with_areas(cells.where(f"r >= {FIRST_DATA_ROW}"), sources.table("office_states"))
-    figure_columns = F.flatten(F.flatten(F.transform(layout["columns"], F.map_values)))
-    rows = rows.withColumn("is_data", grid.has_number(figure_columns))
+    rows = join_spread(rows.withColumn("ending", ending), by_sheet, ["ending"], ["file_id"])
+    rows = rows.withColumn("is_data", grid.has_number("figure_columns"))
 
     is_state, area = F.array_contains("named", 0), F.col("area")
     is_heading = is_state | F.expr("area IS NOT NULL AND NOT is_data")
@@ -68,8 +71,7 @@ def read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
         }
     )
     return (
-        rows.where("is_data")
-        .select("*", F.inline(layout))
+        join_spread(rows.where("is_data"), groups, ["ending"], ["file_id"])
         .groupBy("file_id", "sheet", "state", "district", "area", "year", "subgroup", "office_id")
         .agg(*(first_by(_figure(measure), "r").alias(measure) for measure in MEASURES))
     )
@@ -79,13 +81,13 @@ def _with_areas(cells: DataFrame, office_states: DataFrame) -> DataFrame:
     """Sheet rows with their ``area``. Its column is ``named`` if it is a state in capitals."""
     area = trim(F.regexp_replace("text", _BRACKETED_NOTE, ""))
     cleaned = cells.withColumn("text", F.when(F.expr("c = 0"), area).otherwise(F.col("text")))
-    headings = office_states.selectExpr("office_id", "upper(state) AS text")
-    rows = grid.sheet_rows(grid.mark_names(cleaned, headings))
+    headings = office_states.selectExpr("office_id", "upper(state) AS label")
+    rows = grid.sheet_rows(grid.mark_names(cleaned, F.expr("if(c = 0, text, NULL)"), headings))
     return rows.withColumn("area", empty_to_null(grid.text_at(0)))
 
 
 def _figure(measure: str) -> Column:
-    figures = F.transform(F.try_element_at("columns", F.lit(measure)), grid.number_at)
+    figures = F.transform(measure, grid.number_at)
     return F.get(F.array_compact(figures), 0)
 
 
@@ -97,5 +99,5 @@ def census_subdistrict(
     A state's heading is its name in capitals, and a district's is a row without figures.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    rows = read_outlines(sources, sources.workbooks("census").drop("name"))
+    rows = read_outlines(sources, sources.workbooks(FOLDER).drop("name"))
     return warehouse.publish("census_subdistrict", rows)

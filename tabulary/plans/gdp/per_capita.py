@@ -10,13 +10,15 @@ from tabulary.functions.labels import classify
 from tabulary.functions.numbers import to_int, to_number
 from tabulary.functions.text import is_filled, trim, without_spaces
 from tabulary.operators import grid
+from tabulary.operators.joins import join_null_safe
 from tabulary.operators.loads import mark_replaced
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.reshape import project, record
 from tabulary.operators.revisions import FILE_ORDER, keep_last
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PublishedTab
+from tabulary.sinks.history import PublishedTab, in_segment
+from tabulary.sinks.segments import LOADED
 from tabulary.sources import Sources
 
 FOLDER = "gdp_states"
@@ -54,9 +56,10 @@ def read_editions(sources: Sources, workbooks: DataFrame) -> DataFrame:
     A workbook in which the table cannot be found gives no rows.
     """
     preference = classify(F.lower(without_spaces("sheet")), SHEET_PREFERENCE)
-    states = sources.table("office_states").selectExpr("office_id", "state AS text")
-    cells = sources.cells(workbooks, CANDIDATE_SHEETS).withColumn("text", trim("text"))
-    rows = grid.best_sheet(grid.sheet_rows(grid.mark_names(cells, states)), preference)
+    states = sources.table("office_states").selectExpr("office_id", "state AS label")
+    cells = sources.cells(workbooks, FOLDER, sheets=CANDIDATE_SHEETS)
+    marked = grid.mark_names(cells.withColumn("text", trim("text")), F.col("text"), states)
+    rows = grid.best_sheet(grid.sheet_rows(marked), preference)
     rows = _with_national_row(_below_year_header(rows))
     state_rows = rows.where("is_state AND (national IS NULL OR r < national.r)")
     figures = project(
@@ -109,9 +112,15 @@ def _with_national_row(rows: DataFrame) -> DataFrame:
 
 
 def upsert_figures(tab: PublishedTab, winners: DataFrame, as_of: int) -> None:
-    """Replace all held copies of the winners' states and years, and keep the other history."""
+    """Replace all held copies of the winners' states and years, and keep the other history.
+
+    A figure that an earlier load left exactly as it would be written now is not written again.
+    """
     stamped = winners.withColumn("updated_as_of", F.lit(as_of)).select("office_id", *TAB_COLUMNS)
-    tab.upsert(mark_replaced(tab.rows(), winners, KEY), stamped)
+    if tab.has_loads():
+        loaded = typed_figures(tab.rows().where(in_segment(LOADED))).select(stamped.columns)
+        stamped = materialize(join_null_safe(stamped, loaded, stamped.columns, "left_anti"))
+    tab.upsert(mark_replaced(tab.rows(), stamped, KEY), stamped)
 
 
 def typed_figures(tab_rows: DataFrame) -> DataFrame:

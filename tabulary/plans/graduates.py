@@ -31,7 +31,7 @@ def read_cross_tab(
     def group_name(column: Column) -> Column:
         return sentence_case(F.translate(snake_case(grid.text_at(column)), "_", " "))
 
-    cells = sources.cells(sources.workbooks("graduates").drop("name"))
+    cells = sources.cells(sources.workbooks("graduates").drop("name"), "graduates")
     rows = grid.sheet_rows(cells.where(F.col("sheet") == sheet))
     named = grid.topmost(
         F.col("r") == GROUP_ROW, F.transform(grid.columns_where(is_filled), group_name)

@@ -183,7 +183,7 @@ def absolute_poverty(
     and carries the poverty line income, ``pli``, where it is known.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    cells = sources.cells(sources.workbooks("poverty").drop("name"))
+    cells = sources.cells(sources.workbooks("poverty").drop("name"), "poverty")
     cells = materialize(cells.where(F.col("sheet").isin(OLD_METHOD_SHEET, RESTATED_SHEET)))
     feed = sources.feed("household_feed").where("topic = 'poverty'")
     current = project(

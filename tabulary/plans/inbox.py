@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulary.functions import names
 from tabulary.operators.joins import with_group_totals
+from tabulary.operators.months import spelt_months
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.quality import fingerprints
 from tabulary.operators.reshape import project, stack
@@ -29,16 +30,18 @@ def inbox_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     files = sources.table("stored_files").where(~F.col("folder").isin(*mirror.FOLDERS))
     listing = files.select("file_id", "office_id", "folder", "name")
-    return number_rows(listing, ["office_id", "folder"], FILE_ORDER).withColumns(
+    numbered = number_rows(listing, ["office_id", "folder"], FILE_ORDER)
+    described = numbered.join(spelt_months(listing, sources.month_names()), "file_id", "left")
+    return described.withColumns(
         {
             "kind": names.file_kind("name"),
             "name_quarter": names.name_quarter("name"),
-            "name_month": names.name_month("name", sources.month_names()),
+            "name_month": names.name_month("name", F.col("spelt_month")),
             "name_year": names.name_year("name"),
             "base_year": names.base_year("name"),
             "span_end": names.span_end("name"),
         }
-    )
+    ).drop("spelt_month")
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _with_home(cube: DataFrame, sources: Sources) -> DataFrame:
 
 
 def _history_cells(sources: Sources) -> DataFrame:
-    cells = sources.cells(sources.workbooks(HISTORY_FOLDER).drop("name"))
+    cells = sources.cells(sources.workbooks(HISTORY_FOLDER).drop("name"), HISTORY_FOLDER)
     return cells.where("NOT contains(lower(sheet), 'metadata')")
 
 
@@ -243,7 +243,8 @@ def inferred_population(spark: SparkSession, data_dir: str) -> DataFrame:
     editions = sources.workbooks("national_accounts").withColumns(
         {"base_year": base_year("name"), "vintage": span_end("name")}
     )
-    rows = grid.best_sheet(grid.sheet_rows(sources.cells(editions))).withColumns(
+    cells = sources.cells(editions, "national_accounts")
+    rows = grid.best_sheet(grid.sheet_rows(cells)).withColumns(
         {
             "year": whole(grid.number_at(1)),
             "gdp": grid.number_at(2),

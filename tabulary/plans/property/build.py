@@ -50,20 +50,30 @@ class Build:
 
 
 def build_all(tables: Sequence[PropertyTable], sources: Sources) -> list[Build]:
-    """Build several tables side by side."""
-    return concurrently(sources.spark, *(partial(build, table, sources) for table in tables))
+    """Build several tables side by side, from one pass over the cells and one over the tabs."""
+    folders = [table.folder for table in tables]
+    tabs = [tab for table in tables for tab in (table.legacy_tab, table.live_tab)]
+    cells, narrowed = concurrently(
+        sources.spark,
+        lambda: materialize(sources.cells(sources.workbooks(*folders).drop("name"), *folders)),
+        lambda: sources.narrowed_to(*tabs),
+    )
+    inputs = narrowed.with_tables(sheet_cells=cells)
+    return concurrently(sources.spark, *(partial(_build, table, inputs) for table in tables))
 
 
-def build(table: PropertyTable, inputs: Sources) -> Build:
+def build(table: PropertyTable, sources: Sources) -> Build:
     """Read, combine and check one table for all offices."""
+    return _build(table, sources.narrowed_to(table.legacy_tab, table.live_tab))
 
-    def read_tabs() -> tuple[Sources, DataFrame]:
-        narrowed = inputs.narrowed_to(table.legacy_tab, table.live_tab)
-        return narrowed, materialize(_legacy_rows(table, narrowed))
 
-    wanted = table.workbooks(inputs).drop("name").where(table.counts("release"))
-    settled, (sources, legacy) = concurrently(
-        inputs.spark, lambda: materialize(table.read(inputs, wanted)), read_tabs
+def _build(table: PropertyTable, inputs: Sources) -> Build:
+    sources = inputs.with_tables(tab_rows=inputs.tab_lines(table.legacy_tab, table.live_tab))
+    wanted = table.workbooks(sources).drop("name").where(table.counts("release"))
+    settled, legacy = concurrently(
+        sources.spark,
+        lambda: materialize(table.read(sources, wanted)),
+        lambda: materialize(_legacy_rows(table, sources)),
     )
     released = sound_rows(settled).where(table.counts("date"))
     rows = materialize(_combine(table, released, legacy))

@@ -18,14 +18,16 @@ from tabulary.sources import Sources
 MAX_SHRINK_PERCENT = 10
 
 
-def publish(builds: Sequence[Build], warehouse: Warehouse) -> DataFrame:
+def publish(
+    builds: Sequence[Build], warehouse: Warehouse, max_shrink_percent: float = MAX_SHRINK_PERCENT
+) -> DataFrame:
     """Replace the live tabs of ``builds``, and return the ``outcome`` per office and dataset.
 
     If any of an office's tables failed its checks, all are ``blocked``, so that its dashboards stay
-    consistent with each other. A table that would lose over a tenth of its rows is ``refused``. The
-    others are ``written``. Every write is attempted before any failure is raised.
+    consistent with each other. A table that would lose over ``max_shrink_percent`` of its rows is
+    ``refused``. The others are ``written``. Every write is attempted before any failure is raised.
     """
-    outcomes = materialize(_decide(builds, warehouse))
+    outcomes = materialize(_decide(builds, warehouse, max_shrink_percent))
 
     def write(built: Build) -> None:
         table = built.table
@@ -59,7 +61,7 @@ def _new_rows(built: Build) -> DataFrame:
     return project(built.rows, "office_id", dataset=F.lit(built.table.name), new=F.lit(1))
 
 
-def _decide(builds: Sequence[Build], warehouse: Warehouse) -> DataFrame:
+def _decide(builds: Sequence[Build], warehouse: Warehouse, max_shrink_percent: float) -> DataFrame:
     """Count the live and new rows of every dataset, for each office that has any of their tabs."""
     datasets = F.explode(F.lit([built.table.name for built in builds])).alias("dataset")
     lines = stack(*(built.sources.table("tab_rows") for built in builds))
@@ -74,54 +76,69 @@ def _decide(builds: Sequence[Build], warehouse: Warehouse) -> DataFrame:
     )
     # An office's window holds one row per dataset.
     any_failed = F.min("new_rows").over(Window.partitionBy("office_id")) == 0
-    shrinks = F.expr(f"100 * new_rows < {100 - MAX_SHRINK_PERCENT} * live_rows")
+    shrinks = F.expr(f"100 * new_rows < {100 - max_shrink_percent} * live_rows")
     outcome = F.when(any_failed, "blocked").when(shrinks, "refused").otherwise("written")
     return counts.withColumn("outcome", outcome)
 
 
 def _publish_alone(
-    table: PropertyTable, spark: SparkSession, data_dir: str, warehouse: Warehouse | None
+    table: PropertyTable, sources: Sources, warehouse: Warehouse | None, max_shrink_percent: float
 ) -> DataFrame:
-    built = build(table, Sources(spark, data_dir))
-    publish([built], warehouse or Warehouse.trial(spark))
+    built = build(table, sources)
+    publish([built], warehouse or Warehouse.trial(sources.spark), max_shrink_percent)
     return built.rows
 
 
 def property_sales(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    max_shrink_percent: float = MAX_SHRINK_PERCENT,
 ) -> DataFrame:
     """Publish sales with their legacy history. The newest release wins each quarter whole."""
-    return _publish_alone(SALES, spark, data_dir, warehouse)
+    return _publish_alone(SALES, Sources(spark, data_dir), warehouse, max_shrink_percent)
 
 
 def house_prices(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    max_shrink_percent: float = MAX_SHRINK_PERCENT,
 ) -> DataFrame:
     """Publish six house price statistics per state and year, with their legacy history."""
-    return _publish_alone(PRICES, spark, data_dir, warehouse)
+    return _publish_alone(PRICES, Sources(spark, data_dir), warehouse, max_shrink_percent)
 
 
 def property_unsold(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    max_shrink_percent: float = MAX_SHRINK_PERCENT,
 ) -> DataFrame:
     """Publish unsold homes per quarter with their legacy history. Identical copies count once."""
-    return _publish_alone(UNSOLD, spark, data_dir, warehouse)
+    return _publish_alone(UNSOLD, Sources(spark, data_dir), warehouse, max_shrink_percent)
 
 
 def property_launches(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    max_shrink_percent: float = MAX_SHRINK_PERCENT,
 ) -> DataFrame:
     """Publish new launches and their sales. The newest release wins each row, legacy included."""
-    return _publish_alone(LAUNCHES, spark, data_dir, warehouse)
+    return _publish_alone(LAUNCHES, Sources(spark, data_dir), warehouse, max_shrink_percent)
 
 
 def property_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    max_shrink_percent: float = MAX_SHRINK_PERCENT,
 ) -> DataFrame:
     """Check all four tables before writing any, publish them, and count what each now holds."""
     warehouse = warehouse or Warehouse.trial(spark)
     builds = build_all(TABLES, Sources(spark, data_dir))
-    outcomes = publish(builds, warehouse)
+    outcomes = publish(builds, warehouse, max_shrink_percent)
     published = stack(*(_live_rows(built, warehouse) for built in builds))
     after = published.groupBy("office_id", "dataset").agg(F.count("*").alias("rows_after"))
     return outcomes.join(after, ["office_id", "dataset"], "left").fillna({"rows_after": 0})

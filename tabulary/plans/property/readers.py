@@ -16,9 +16,12 @@ from tabulary.functions.text import extract, sentence_case, squish, tighten, tit
 from tabulary.operators import grid
 from tabulary.operators.joins import join_spread
 from tabulary.operators.layout import fault, not_one_sheet_each, settle
-from tabulary.operators.reshape import constant, project, record
+from tabulary.operators.reshape import project, record
 from tabulary.sources import Sources
 
+SALES_FOLDER, PRICES_FOLDER = "property_sales", "property_prices"
+STATUS_FOLDER, LAUNCHES_FOLDER = "property_status", "property_launches"
+
 # Sales: the sheet that gives each measure, and the sectors, known by their first six letters.
 SALES_SHEETS = {r"6\.1(?![0-9])": "number", r"6\.3(?![0-9])": "value_rm"}
 SECTORS = (
@@ -97,7 +100,8 @@ def read_sales(sources: Sources, workbooks: DataFrame) -> DataFrame:
         return grid.columns_where(lambda text: F.startswith(F.lower(text), prefix))
 
     measures = list(SALES_SHEETS.values())
-    rows = grid.sheet_rows(sources.cells(workbooks, _any_of(SALES_SHEETS)), clean=trim)
+    cells = sources.cells(workbooks, SALES_FOLDER, sheets=_any_of(SALES_SHEETS))
+    rows = grid.sheet_rows(cells, clean=trim)
     rows = _with_header(
         rows.withColumn("measure", _role(SALES_SHEETS)),
         grid.leftmost(lambda text: text.rlike(r"(?iU)^price\s+range\z")),
@@ -147,7 +151,7 @@ def read_sales(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
 def read_prices(sources: Sources, workbooks: DataFrame) -> DataFrame:
     """Six house price statistics per state, taken by position, for the year of the release."""
-    cells = sources.cells(workbooks, _any_of([PRICES_SHEET]))
+    cells = sources.cells(workbooks, PRICES_FOLDER, sheets=_any_of([PRICES_SHEET]))
     rows = _with_header(
         grid.best_sheet(grid.sheet_rows(cells, clean=squish)),
         grid.leftmost(lambda text: F.lower(tighten(text)) == "country/state"),
@@ -177,14 +181,14 @@ def read_prices(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
 
 def _cells_with_home(
-    sources: Sources, workbooks: DataFrame, sheets: str | None = None
+    sources: Sources, workbooks: DataFrame, folder: str, sheets: str | None = None
 ) -> DataFrame:
     """The workbooks' cells with ``home``: their office's home state, in capitals."""
     headings = sources.home_states().selectExpr("office_id", "upper(home_state) AS home")
     homes = join_spread(workbooks, headings, ["office_id"], by=["file_id"], how="left")
     # The cells are about to be shuffled by file anyway, and this join shares that shuffle.
     by_file = homes.select("file_id", "home").hint("merge")
-    return sources.cells(workbooks, sheets).join(by_file, "file_id")
+    return sources.cells(workbooks, folder, sheets=sheets).join(by_file, "file_id")
 
 
 def read_unsold(sources: Sources, workbooks: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def read_unsold(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
     Each band has one row per measure, and the measures may be named in another state's block only.
     """
-    cells = _cells_with_home(sources, workbooks, _any_of(STATUS_SHEETS))
+    cells = _cells_with_home(sources, workbooks, STATUS_FOLDER, _any_of(STATUS_SHEETS))
     further = F.expr("map_filter(texts, (c, text) -> c > anchor + 1 AND text != '')")
     types = F.map_filter(further, lambda _, text: F.lower(text) != "total")
     rows = _with_header(
@@ -240,13 +244,15 @@ def read_unsold(sources: Sources, workbooks: DataFrame) -> DataFrame:
     return settled.withColumn("date", F.col("release"))
 
 
-def _launch_layout(sources: Sources) -> tuple[Column, Column]:
-    """The letters expected in the type headers, and the names of the types, left to right."""
-    terms = sources.layout_terms("launch_header", "launch_type")
-    headers, types = terms["launch_header"], terms["launch_type"]
-    expected = [headers.get(str(place)) for place in range(1, len(headers) + 1)]
-    names = [types.get(str(place)) for place in range(1, LAUNCH_TYPES + 1)]
-    return constant(expected, "array<string>"), constant(names, "array<string>")
+def _known_launch_header(sources: Sources) -> DataFrame:
+    """The letters expected in the type headers, left to right; no row if a place is unfilled."""
+    entry = F.struct(F.col("code").try_cast("int").alias("place"), "code", "label")
+    return (
+        sources.vocabulary("launch_header")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .where("entries.code = transform(entries, (entry, n) -> string(n + 1))")
+        .selectExpr("entries.label AS label", "true AS is_known")
+    )
 
 
 def read_launches(sources: Sources, workbooks: DataFrame) -> DataFrame:
@@ -259,8 +265,7 @@ def read_launches(sources: Sources, workbooks: DataFrame) -> DataFrame:
     def letters(text: Column) -> Column:
         return F.regexp_replace(F.lower(text), "[^a-z]+", "")
 
-    expected, type_names = _launch_layout(sources)
-    rows = grid.sheet_rows(_cells_with_home(sources, workbooks), clean=squish)
+    rows = grid.sheet_rows(_cells_with_home(sources, workbooks, LAUNCHES_FOLDER), clean=squish)
     headed = grid.columns_where(lambda text: letters(text) != "")
     type_columns = F.filter(headed, lambda column: column >= F.col("anchor") + 4)
     # A plain equality would become a second join key, and the join's shuffle could not be shared.
@@ -268,9 +273,11 @@ def read_launches(sources: Sources, workbooks: DataFrame) -> DataFrame:
     rows = _with_header(
         rows.where(is_home_sheet),
         _cell_saying("state & district"),
-        is_known=F.transform(type_columns, lambda c: letters(grid.text_at(c))).eqNullSafe(expected),
+        letters=F.transform(type_columns, lambda c: letters(grid.text_at(c))),
         columns=F.slice(type_columns, 1, LAUNCH_TYPES),
     )
+    rows = grid.look_up_labels(rows, F.col("header.letters"), _known_launch_header(sources))
+    rows = rows.fillna({"is_known": False})
     heading = _label(0)
     is_launch = heading.rlike("(?i)^launched (?:with)?in ")
     months = extract(_label(2), r"(?i)^within 0*([0-9]+) months\z")
@@ -291,18 +298,20 @@ def read_launches(sources: Sources, workbooks: DataFrame) -> DataFrame:
     )
     rows = rows.withColumns(
         {
-            "is_figure": is_placed & F.col("header.is_known") & grid.has_number("header.columns"),
+            "is_figure": is_placed & F.col("is_known") & grid.has_number("header.columns"),
             "district": title_case("district"),
             "price_range": sentence_case(price_band("band")),
             "fault": F.coalesce(
                 fault("sheet", "wrong_sheets", "several sheets are named as the home state"),
                 fault("anchor", "header IS NULL", "no cell says 'State & District'"),
-                fault("structure", "NOT header.is_known", "the house type headers have changed"),
+                fault("structure", "NOT is_known", "the house type headers have changed"),
             ),
         }
     )
     figures = rows.selectExpr(
         "*", "posexplode_outer(if(is_figure, header.columns, NULL)) AS (place, c)"
-    ).withColumns({"type": F.get(type_names, F.col("place")), "value": grid.number_at("c")})
+    ).withColumn("value", grid.number_at("c"))
+    types = sources.vocabulary("launch_type").selectExpr("code AS label", "label AS type")
+    figures = grid.look_up_labels(figures, F.expr("string(place + 1)"), types)
     keys = ["date", "district", "type", "price_range"]
     return settle(figures, workbooks.columns, keys, LAUNCH_MEASURES)

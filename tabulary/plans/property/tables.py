@@ -104,7 +104,7 @@ _AS_OF = Field("updated_as_of", "Updated as of", key=True)
 
 SALES = PropertyTable(
     "sales",
-    "property_sales",
+    readers.SALES_FOLDER,
     readers.read_sales,
     (
         _DATE,
@@ -117,7 +117,7 @@ SALES = PropertyTable(
 )
 PRICES = PropertyTable(
     "prices",
-    "property_prices",
+    readers.PRICES_FOLDER,
     readers.read_prices,
     (
         _AS_OF,
@@ -131,7 +131,7 @@ PRICES = PropertyTable(
 )
 UNSOLD = PropertyTable(
     "unsold",
-    "property_status",
+    readers.STATUS_FOLDER,
     readers.read_unsold,
     (
         _DATE,
@@ -146,7 +146,7 @@ UNSOLD = PropertyTable(
 )
 LAUNCHES = PropertyTable(
     "launches",
-    "property_launches",
+    readers.LAUNCHES_FOLDER,
     readers.read_launches,
     (
         _DATE,

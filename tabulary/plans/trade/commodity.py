@@ -55,7 +55,7 @@ def export_cells(sources: Sources, files: DataFrame) -> DataFrame:
     workbooks = files.where(is_workbook("name")).select(*_FILE)
     # Splitting a file costs far more than moving it, so the files are spread out first.
     texts = files.where(is_csv("name")).select(*_FILE, "content").hint("rebalance", "file_id")
-    return stack(sources.cells(workbooks), csv_cells(texts))
+    return stack(sources.cells(workbooks, FOLDER), csv_cells(texts))
 
 
 def header_row() -> Column:

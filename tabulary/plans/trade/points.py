@@ -1,7 +1,5 @@
 """Monthly trade by border point, from an inbox of workbooks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,10 @@ from tabulary.functions.names import name_month
 from tabulary.functions.numbers import ABSOLUTE_TOLERANCE, to_number, total
 from tabulary.functions.text import extract, title_case, trim, without_spaces
 from tabulary.operators import grid
-from tabulary.operators.joins import join_null_safe, recode
+from tabulary.operators.joins import recode
 from tabulary.operators.loads import months_to_append
-from tabulary.operators.reshape import constant, project, unpivot_groups
+from tabulary.operators.months import month_prefixes, spelt_months
+from tabulary.operators.reshape import project, unpivot_groups
 from tabulary.operators.revisions import FILE_ORDER, first_by, keep_newest
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
@@ -47,43 +46,50 @@ def read_releases(sources: Sources, workbooks: DataFrame) -> DataFrame:
 
     A state's own row is the subtotal of its points and is dropped, unless the state has none.
     """
-    points = _read_outlines(sources, workbooks).where("is_subtotal IS NOT TRUE").drop("is_subtotal")
+    points = _read_outlines(sources, workbooks).where("has_figure AND is_subtotal IS NOT TRUE")
+    points = points.drop("is_subtotal", "has_figure", "is_entered")
     return recode(points, "point", sources.vocabulary("point"))
 
 
 def _read_outlines(sources: Sources, workbooks: DataFrame) -> DataFrame:
-    """Every labelled row with a figure, from the first state on, once per direction."""
+    """Every labelled row, from the first state on, once per direction."""
     months = sources.month_names()
-    dated = workbooks.withColumn("date", name_month("name", months))
     preference = classify(without_spaces("sheet"), SHEET_PREFERENCE)
-    rows = grid.best_sheet(grid.sheet_rows(sources.cells(dated), clean=trim), preference)
+    cells = sources.cells(workbooks, FOLDER)
+    rows = grid.best_sheet(grid.sheet_rows(cells, clean=trim), preference)
     rows = rows.withColumns({name: _block_column(name) for name in BLOCK_HEADINGS})
+    atop = F.when(F.col("r") < PERIOD_ROWS, grid.text_at("Export"))
+    rows = grid.look_up_labels(rows, F.lower(F.substring(atop, 1, 3)), month_prefixes(months))
+    rows = rows.join(spelt_months(workbooks, months), "file_id", "left")
+    parts = (extract(atop, r"^20[0-9]{2}\z", 0).cast("int"), F.col("month"))
+    header_month = F.make_date(*(grid.bottommost(F.lit(True), part) for part in parts), F.lit(1))
     outline = project(
         rows,
         *workbooks.columns,
         "sheet_idx",
         "r",
-        date=F.coalesce(_header_month("Export", months), "date"),
+        date=F.coalesce(header_month, name_month("name", F.col("spelt_month"))),
         point=grid.text_at(0),
-        capitals=F.upper(grid.text_at(0)),
+        is_entered=F.isnotnull(F.coalesce(*map(grid.text_at, BLOCK_HEADINGS))),
         **{name: grid.number_at(name) for name in BLOCK_HEADINGS},
     ).where("point != '' AND date IS NOT NULL")
 
     states = (
         sources.table("office_states")
-        .groupBy("office_id", F.upper("state").alias("capitals"))
+        .groupBy("office_id", F.upper("state").alias("label"))
         .agg(F.bool_or("has_points").alias("is_subtotal"))
     )
     points = (
-        join_null_safe(outline, states, ["office_id", "capitals"], "left")
+        grid.look_up_labels(outline, F.upper("point"), states)
         .withColumn("state", grid.fill_down(F.expr("if(is_subtotal IS NULL, NULL, point)")))
         .where("state IS NOT NULL")
-        .dropna("all", subset=list(BLOCK_HEADINGS))
+        .withColumn("has_figure", F.isnotnull(F.coalesce(*BLOCK_HEADINGS)))
         .withColumns({"state": title_case("state"), "point": title_case("point")})
     )
+    marks = ("is_subtotal", "has_figure", "is_entered")
     return unpivot_groups(
         points,
-        [*workbooks.columns, "r", "date", "state", "point", "is_subtotal"],
+        [*workbooks.columns, "r", "date", "state", "point", *marks],
         [{"type_of_trade": F.lit(name), "value": name} for name in BLOCK_HEADINGS],
     )
 
@@ -93,16 +99,6 @@ def _block_column(direction: str) -> Column:
     return grid.topmost(F.col("r") < HEADING_ROWS, heading)
 
 
-def _header_month(column: str, month_names: Sequence[tuple[str, int]]) -> Column:
-    """The month that the cells atop a column name, or null if they lack the month or the year."""
-    by_prefix = {name[:3]: number for name, number in reversed(month_names)}
-    text, is_header = grid.text_at(column), F.col("r") < PERIOD_ROWS
-    prefix = F.lower(F.substring(text, 1, 3))
-    month = F.try_element_at(constant(by_prefix, "map<string, int>"), prefix)
-    year = extract(text, r"^20[0-9]{2}\z", 0).cast("int")
-    return F.make_date(*(grid.bottommost(is_header, part) for part in (year, month)), F.lit(1))
-
-
 def trade_point_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each monthly cross-tab into rows per state, border point and direction."""
     sources = Sources(spark, data_dir)
@@ -115,21 +111,31 @@ def trade_point_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_point_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the points read for each state add up to the subtotal that the load drops.
 
-    A mismatch means that a row was lost, or that an unknown state's points went to the one above.
+    The ``verdict`` is ``ok`` if they do. It is ``incomplete`` if they fall short while some point's
+    figure is withheld, as counted in ``null_points``. Otherwise it is ``mismatch``: a row was lost,
+    or an unknown state's points went to the one above.
     """
     sources = Sources(spark, data_dir)
     allowed = ROUNDING_PER_FIGURE * (F.col("points") + 1) + ABSOLUTE_TOLERANCE
+    shortfall = F.col("subtotal") - F.col("points_sum")
+    verdict = (
+        F.when(F.abs(shortfall) <= allowed, "ok")
+        .when((shortfall > 0) & (F.col("null_points") > 0), "incomplete")
+        .otherwise("mismatch")
+    )
     return (
         _read_outlines(sources, sources.workbooks(FOLDER))
+        .where("is_entered")
         .withColumn("point_value", F.expr("if(is_subtotal, NULL, value)"))
         .groupBy("file_id", "office_id", "date", "state", "type_of_trade")
         .agg(
             first_by(F.expr("if(is_subtotal, value, NULL)"), "r").alias("subtotal"),
             F.count("point_value").alias("points"),
+            F.expr("count_if(is_subtotal IS NOT TRUE AND value IS NULL) AS null_points"),
             total("point_value").alias("points_sum"),
         )
         .where("subtotal IS NOT NULL")
-        .withColumn("mismatch", F.expr("abs(subtotal - points_sum)") > allowed)
+        .withColumn("verdict", verdict)
     )
 
 

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 
 from tabulary.functions.names import is_workbook
 from tabulary.functions.numbers import nan_to_null
+from tabulary.operators.joins import probably_among
 from tabulary.runtime import materialize
-from tabulary.sources.schemas import SCHEMAS
+from tabulary.sources.schemas import SCHEMAS, column_names
 from tabulary.sources.tabs import Header, named_fields
 from tabulary.storage import Storage
 
 # Vocabularies are broadcast while their whole table is no larger than this, and shuffled beyond.
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
-# A layout vocabulary names months or the columns of one sheet, so a sheet's width bounds it.
-MAX_LAYOUT_TERMS = 16_384
-
 
 def workbooks_among(files: DataFrame) -> DataFrame:
     """The id, office and name of those stored files that are workbooks."""
@@ -44,9 +42,12 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
-        if name in self._overrides:
-            return self._overrides[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        stored = self._stored(name)
+        return stored if stored.columns == column_names(name) else stored.select(column_names(name))
+
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """These sources with other rows in place of some tables."""
+        return Sources(self.spark, self.root, {**self._overrides, **tables})
 
     def feed(self, name: str) -> DataFrame:
         """A publisher's typed feed, with NaN read as a missing figure."""
@@ -56,7 +57,7 @@ class Sources:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of the Parquet files that are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source only takes a folder or a glob, and a table may be a single file.
@@ -71,8 +72,7 @@ class Sources:
 
         All tabs share one table, so a job that reads its tabs more than once starts with this.
         """
-        lines = materialize(self.tab_lines(*tabs))
-        return Sources(self.spark, self.root, {**self._overrides, "tab_rows": lines})
+        return self.with_tables(tab_rows=materialize(self.tab_lines(*tabs)))
 
     def tab(self, *tabs: str, **columns: Header) -> DataFrame:
         """The rows of the named tabs, with the text under each ``column=header``."""
@@ -86,14 +86,19 @@ class Sources:
         """The workbooks in the named folders, without lock files and strays."""
         return workbooks_among(self.files(*folders))
 
-    def cells(self, files: DataFrame, sheets: str | None = None) -> DataFrame:
+    def cells(self, files: DataFrame, *folders: str, sheets: str | None = None) -> DataFrame:
         """The cells of ``files``, each with its file's columns. The file decides the office.
 
-        ``sheets`` is a pattern for the sheet's name, which spares all other cells the join.
+        Other cells never reach the join. The ``folders`` in which the files lie skip whole
+        partitions if the table is filed by folder, ``sheets`` is a pattern for the sheet's name,
+        and a filter on the file's id takes out most of the rest.
         """
-        cells = self.table("sheet_cells").drop("office_id")
+        cells = self._stored("sheet_cells")
+        if folders and "folder" in cells.columns:
+            cells = cells.where(F.col("folder").cast("string").isin(*folders))
+        cells = cells.select(column_names("sheet_cells")).drop("office_id")
         wanted = cells.where(F.col("sheet").rlike(sheets)) if sheets else cells
-        return wanted.join(files, "file_id")
+        return probably_among(wanted, files, "file_id").join(files, "file_id")
 
     def home_states(self) -> DataFrame:
         """Each office's ``home_state``: the least of the states that it marks as home."""
@@ -102,27 +107,33 @@ class Sources:
 
     def vocabulary(self, name: str) -> DataFrame:
         """One vocabulary's ``code`` and ``label``, ready to be joined."""
-        entries = self.table("lookups").where(F.col("vocabulary") == name).select("code", "label")
+        return self.vocabularies(name).drop("vocabulary")
+
+    def vocabularies(self, *names: str) -> DataFrame:
+        """The entries of several vocabularies, ready to be joined."""
+        entries = self.table("lookups").where(F.col("vocabulary").isin(*names))
         return F.broadcast(entries) if self._lookups_are_small else entries
 
-    def layout_terms(self, *names: str) -> dict[str, dict[str, str | None]]:
-        """Vocabularies that describe a layout and so shape the plan, as code-to-label mappings."""
-        limit = MAX_LAYOUT_TERMS * len(names)
-        entries = self.table("lookups").where(F.col("vocabulary").isin(*names)).take(limit + 1)
-        if len(entries) > limit:
-            raise ValueError(f"Vocabularies {names} name more columns than a sheet can have")
-        terms = {name: {} for name in names}
-        for vocabulary, code, label in entries:
-            terms[vocabulary][code] = label
-        return terms
-
-    def month_names(self) -> list[tuple[str, int]]:
-        """Lower-case month names with their numbers: the local ones first, in calendar order."""
-        names = []
-        for terms in self.layout_terms("month_local", "month_english").values():
-            for number in range(1, 13):
-                names += [(name, number) for name in sorted(terms) if terms[name] == str(number)]
-        return list(dict.fromkeys(names))
+    def month_names(self) -> DataFrame:
+        """Each lower-case ``month_name`` with its ``month``. The lowest ``rank`` is preferred.
+
+        Local names rank before English ones, and then earlier months before later ones.
+        """
+        return (
+            self.vocabularies("month_local", "month_english")
+            .where(F.col("label").isin([str(month) for month in range(1, 13)]))
+            .selectExpr(
+                "code AS month_name",
+                "try_cast(label AS int) AS month",
+                "try_cast(label AS int) + if(vocabulary = 'month_local', 0, 12) AS rank",
+            )
+        )
+
+    def _stored(self, name: str) -> DataFrame:
+        """An input table, with any columns by which it is partitioned."""
+        if name in self._overrides:
+            return self._overrides[name]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @cached_property
     def _lookups_are_small(self) -> bool:

@@ -11,7 +11,7 @@ from tests.bruteforce.prices import appender
 from tests.bruteforce.tables import Sheet, is_csv, is_workbook, later
 
 
-def _point_rows(t, file, subtotals=False):
+def _point_rows(t, file, subtotals=False, withheld=False):
     sheets = t.sheets(file)
     sheet = v.first(s for n in ("12", "14", "") for s in sheets if n in re.sub(v.SPACE, "", s.name))
     if not sheet:
@@ -31,7 +31,8 @@ def _point_rows(t, file, subtotals=False):
         state = v.title(label) if known else state
         figures = {direction: sheet.number(r, c) for direction, c in columns.items()}
         is_wanted = label and state and bool(known and known.has_points) == subtotals
-        if is_wanted and v.first(figures.values()) is not None:
+        entries = [sheet.text(r, c) for c in columns.values()] if withheld else figures.values()
+        if is_wanted and v.first(entries) is not None:
             for direction, value in figures.items():
                 yield r, direction, when, state, t.recode("point", v.title(label)), value
 
@@ -44,16 +45,21 @@ def trade_point_releases(t):
 
 def trade_point_subtotals(t):
     def figures(file, subtotals):
-        rows = (row for row in _point_rows(t, file, subtotals) if row[-1] is not None)
-        return v.grouped(rows, lambda row: (row[2], row[3], row[1]))
+        rows = _point_rows(t, file, subtotals, withheld=True)
+        groups = v.grouped(rows, lambda row: (row[2], row[3], row[1]))
+        return {key: [row[-1] for row in group] for key, group in groups.items()}
 
     for file in t.workbooks("trade_points"):
         points = figures(file, subtotals=False)
-        for key, rows in figures(file, subtotals=True).items():
-            stated, count = rows[0][-1], len(points[key])
-            summed = v.added(row[-1] for row in points[key])
-            mismatch = abs(stated - summed) > 0.005 * (count + 1) + 1e-6
-            yield file.file_id, file.office_id, *key, stated, count, summed, mismatch
+        for key, subtotals in figures(file, subtotals=True).items():
+            if (stated := v.first(subtotals)) is None:
+                continue
+            known = [value for value in points.get(key, []) if value is not None]
+            summed, nulls = v.added(known), points.get(key, []).count(None)
+            verdict = "incomplete" if nulls and summed < stated else "mismatch"
+            if abs(stated - summed) <= 0.005 * (len(known) + 1) + 1e-6:
+                verdict = "ok"
+            yield file.file_id, file.office_id, *key, stated, len(known), nulls, summed, verdict
 
 
 def _new_points(t):

@@ -6,7 +6,7 @@ from pathlib import Path
 from tabulary.plans.property import preview, publish, releases
 from tabulary.plans.property.tables import SALES, TABLES
 from tests import layouts
-from tests.compare import published_lines, reported
+from tests.compare import files_in, published_lines, reported
 
 SALES_HEADER = "|".join(SALES.headers.values())
 
@@ -152,3 +152,18 @@ def test_nothing_differs_right_after_publishing(spark, inputs, warehouse):
     publish.property_sales(spark, data_dir, warehouse)
     assert any("'+High" in line for line in published_lines(warehouse, "live_sales"))
     assert preview.diff_changed_cells(spark, data_dir, warehouse).isEmpty()
+
+
+def test_the_shrink_limit_is_a_setting_and_an_unchanged_office_is_not_rewritten(
+    spark, inputs, warehouse
+):
+    for office_id, live_rows in ((1, 1), (2, 20)):
+        sound_office(inputs, office_id)
+        inputs.tab("live_sales", "Date", *["old"] * live_rows, office_id=office_id)
+    data_dir, states = inputs.write(), []
+    for percent in (10, 10, 30):
+        publish.property_sales(spark, data_dir, warehouse, max_shrink_percent=percent)
+        counts = [len(published_lines(warehouse, "live_sales", office)) - 1 for office in (1, 2)]
+        states.append((counts, files_in(warehouse.root, "published/live_sales/*/*.parquet")))
+    assert states[0] == states[1] and [states[0][0], states[2][0]] == [[14, 20], [14, 14]]
+    assert {file for file in states[0][1] if "load-" in file[0].parent.name} < states[2][1]
