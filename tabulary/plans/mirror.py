@@ -1,6 +1,7 @@
 """Mirror the source files that a manifest names into their destination folders."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,9 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
     return entries.withColumn("url", url).withColumn("target", target).drop("header", "line")
 
 
-def plan_sync(sources: Sources, ledger: Dataset) -> DataFrame:
+def plan_sync(
+    sources: Sources, ledger: Dataset, held_files: Sequence[str], force: bool
+) -> DataFrame:
     """Give each manifest entry its ``action``. Only digests are shuffled, never contents."""
     stored = ("office_id", "modified_at")
     digest = F.sha2("content", 256)
@@ -73,8 +76,8 @@ def plan_sync(sources: Sources, ledger: Dataset) -> DataFrame:
     return join_null_safe(entries, copies, ["office_id", "target"], "left").withColumn(
         "action",
         F.when(F.isnull("source_digest"), "missing")
-        .when(_file_name("url").isin(*HELD_FILES), "held")
-        .when(F.expr("digest = source_digest"), "unchanged")
+        .when(_file_name("url").isin(list(held_files)), "held")
+        .when(F.expr("digest = source_digest") & F.lit(not force), "unchanged")
         .otherwise("publish"),
     )
 
@@ -95,16 +98,22 @@ def _file_name(address: str) -> Column:
 
 
 def mirror_sync(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    held_files: Sequence[str] = HELD_FILES,
+    force: bool = False,
 ) -> DataFrame:
     """Copy changed source files to ``mirror/<office_id>/``, and return each entry's action.
 
     A ledger of what was copied lets the next run skip it without reading the mirror. A file that
-    cannot be written is reported and tried again next time; it stops no other.
+    cannot be written is reported and tried again next time; it stops no other. Files named in
+    ``held_files`` are never copied. With ``force`` the ledger is not trusted, which mends copies
+    that were altered or lost behind its back.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     ledger = warehouse.table("mirror_ledger", partition="sync")
-    plan = materialize(plan_sync(sources, ledger))
+    plan = materialize(plan_sync(sources, ledger, held_files, force))
 
     def copy() -> None:
         sync = len(ledger.partitions()) + 1

@@ -7,11 +7,12 @@ append months and leave history as it was published.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.functions.dates import DAY_FIRST_FORMAT, ISO_FORMAT, text_month
 from tabulary.functions.numbers import numbers_match, to_number
+from tabulary.functions.text import empty_to_null
 from tabulary.operators.loads import months_to_append
 from tabulary.operators.reshape import project, stack
 from tabulary.runtime import concurrently
@@ -164,30 +165,39 @@ def price_load_status(
 ) -> DataFrame:
     """Tell for each month of the feed whether its tab holds it whole, in part or not at all.
 
-    The next refresh adds a ``pending`` month, but it will never complete a ``partial`` one.
+    The next refresh adds a ``pending`` month, but it will never complete a ``partial`` one. A month
+    is judged by its distinct keys, so repeated rows neither raise nor hide an alarm. The key is the
+    state and the division, as far as the index has them; null and empty are one key like any other.
     """
     sources = current_sources(spark, data_dir, warehouse)
-    feed = sources.feed("price_feed")
+    feed, tabs = sources.feed("price_feed"), [index.tab for index in PRICE_INDEXES]
     offered = (
-        index.incoming(feed).selectExpr(
-            "office_id", f"'{index.tab}' AS tab", "trunc(date, 'month') AS month"
+        index.incoming(feed).withColumns(
+            {"tab": F.lit(index.tab), "month": F.trunc("date", "month")}
         )
         for index in PRICE_INDEXES
     )
-    tabs = sources.tab(*(index.tab for index in PRICE_INDEXES), date="date")
-    held = project(tabs, "office_id", "tab", "line_no", month=text_month("date"))
+    held = sources.tab(*tabs, state="state", division="division", month="date")
+
+    def key(name: str) -> Column:
+        keyed = [index.tab for index in PRICE_INDEXES if name in index.delivered]
+        return F.when(F.col("tab").isin(keyed), empty_to_null(name))
+
     status = (
-        F.when(F.expr("held_rows = 0"), "pending")
-        .when(F.expr("held_rows < feed_rows"), "partial")
+        F.when(F.expr("held_keys = 0"), "pending")
+        .when(F.expr("missing_keys > 0"), "partial")
         .otherwise("loaded")
     )
     return (
-        stack(held, *offered)
+        stack(held.withColumn("month", text_month("month")), *offered)
+        .groupBy("office_id", "tab", "month", key("state"), key("division"))
+        .agg(F.expr("any(line_no IS NULL) AS offered"), F.expr("any(line_no IS NOT NULL) AS held"))
         .groupBy("office_id", "tab", "month")
         .agg(
-            F.count_if(F.isnull("line_no")).alias("feed_rows"),
-            F.count("line_no").alias("held_rows"),
+            F.expr("count_if(offered) AS feed_keys"),
+            F.expr("count_if(held) AS held_keys"),
+            F.expr("count_if(NOT held) AS missing_keys"),
         )
-        .where("feed_rows > 0")
+        .where("feed_keys > 0")
         .withColumn("status", status)
     )

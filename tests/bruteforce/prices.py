@@ -1,7 +1,7 @@
 """Price indexes."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from datetime import date
 
 from tests.bruteforce import values as v
@@ -79,19 +79,24 @@ def price_unapplied_revisions(t):
             yield *key, held[key], revised
 
 
-def export_dated_snapshots(t):
+def export_price_copies(t):
     for dataset in WANTED:
         for office, rows in v.grouped(incoming(t, dataset), lambda row: row.office_id).items():
             dates, blanks = [row.date for row in rows], sum(row.index is None for row in rows)
-            for run_date in (date(2025, 6, 24), date(2025, 7, 1)):
-                yield run_date, dataset, office, len(rows), blanks, min(dates), max(dates)
+            yield date(2025, 7, 1), dataset, office, len(rows), blanks, min(dates), max(dates)
 
 
 def price_load_status(t):
     for dataset in WANTED:
         tab = f"live_{dataset}"
-        held = Counter((line.office, tab, v.text_month(line["date"])) for line in t.tab(tab))
-        feed = Counter((row.office_id, tab, v.month_of(row.date)) for row in incoming(t, dataset))
-        for key, count in feed.items():
-            status = "loaded" if held[key] >= count else "partial" if held[key] else "pending"
-            yield *key, count, held[key], status
+        names = {"cpi_state": ["state", "division"], "ppi": []}.get(dataset, ["division"])
+        held, feed = defaultdict(set), defaultdict(set)
+        for line in t.tab(tab):
+            held[line.office, tab, v.text_month(line["date"])].add(tuple(line[n] for n in names))
+        for row in incoming(t, dataset):
+            key = tuple(getattr(row, name) or None for name in names)
+            feed[row.office_id, tab, v.month_of(row.date)].add(key)
+        for month, keys in feed.items():
+            missing = len(keys - held[month])
+            status = "pending" if not held[month] else "partial" if missing else "loaded"
+            yield *month, len(keys), len(held[month]), missing, status

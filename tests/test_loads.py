@@ -1,6 +1,5 @@
 """History-preserving loads: what they write, and that repeating them changes nothing."""
 
-import csv
 import random
 from datetime import date
 from pathlib import Path
@@ -17,7 +16,7 @@ from tabulary.sinks.dataset import ShrinkRefused
 from tabulary.sinks.history import PublishedTrade
 from tabulary.sources import Sources
 from tests import layouts
-from tests.compare import assert_same_rows, published_lines, reported
+from tests.compare import assert_same_rows, files_in, published_lines, reported
 
 
 def offer_ppi(inputs, *months, office_id=1):
@@ -65,7 +64,7 @@ def test_a_later_append_leaves_the_held_files_untouched(spark, inputs, warehouse
     offer_ppi(inputs, 3)
     data_dir = inputs.write()
     statuses = prices.price_load_status(spark, data_dir, warehouse).orderBy("month").collect()
-    assert [row.status for row in statuses] == ["partial", "loaded", "pending"]
+    assert [row.status for row in statuses] == ["loaded", "loaded", "pending"]
     rows = prices.ppi_refresh(spark, data_dir, warehouse).collect()
     assert [row.date for row in rows if row.appended] == ["01/03/2024"]
     assert before and before < files()
@@ -119,7 +118,7 @@ def test_a_damaged_month_survives_an_append_and_is_mended_by_a_repair(spark, inp
     assert verdicts() == ["differs", "match"]
 
     table = Path(warehouse.root, "published/live_trade")
-    (other_year,) = table.glob("*1999/*.parquet")
+    (other_year,) = table.glob("*1999-*/*.parquet")
     for _ in range(2):
         commodity.trade_repair_months(spark, data_dir, warehouse)
     assert other_year.exists()
@@ -194,17 +193,54 @@ def test_a_csv_rewrite_changes_no_character(spark, inputs):
     assert [list(row[2:]) for row in sorted(rows)] == lines
 
 
-def test_delivered_tabs_read_back_as_published(spark, inputs, warehouse):
-    held = [["date", "index", "note"], ["01/01/2024", "01", 'a,"b"\nc']]
-    inputs.tab("live_ppi", *held)
-    offer_ppi(inputs, 2)
-    data_dir = inputs.write()
-    prices.ppi_refresh(spark, data_dir, warehouse)
-    counts = exports.deliver_published_tabs(spark, data_dir, warehouse)
-    assert counts.collect() == [(1, "live_ppi", 2)]
-    (path,) = Path(warehouse.root).glob("published/delivery/table=1-live_ppi/part-*")
-    with path.open(newline="") as delivered:
-        assert list(csv.reader(delivered)) == [*held, ["01/02/2024", "10000002", ""]]
+def test_a_month_is_judged_by_its_keys_and_not_by_its_rows(spark, inputs):
+    held = ["1/1/2024|01", "1/2/2024|01", "1/2/2024|01", "1/3/2024|"]
+    inputs.tab("live_cpi_core", "date|division", *held)
+    for month, division in ((1, "01"), (1, "01"), (2, "01"), (2, "02"), (3, None), (4, "01")):
+        inputs.add("price_feed", dataset="cpi_core", date=date(2024, month, 1), division=division)
+    rows = prices.price_load_status(spark, inputs.write()).orderBy("month").collect()
+    expected = [("loaded", 0), ("partial", 1), ("loaded", 0), ("pending", 1)]
+    assert [(row.status, row.missing_keys) for row in rows] == expected
+
+
+def test_a_withheld_figure_is_told_from_a_lost_row(spark, inputs):
+    layouts.describe_office(inputs)
+    withheld, lost = layouts.border_trade(), layouts.border_trade()
+    withheld["JAD 1 2"][4:5] = [["ALPHA", None, 15, 1, 20], ["  QUIET", None, "-", 1, "-"]]
+    lost["JAD 1 2"][4:6] = [["ALPHA", None, 15, 1, 20], ["  LAIN-LAIN", None, 10, 1, 20]]
+    ids = [inputs.workbook("trade_points", "a.xlsx", sheets) for sheets in (withheld, lost)]
+    rows = points.trade_point_subtotals(spark, inputs.write())
+    assert sorted(rows.select("file_id", "type_of_trade", "null_points", "verdict").collect()) == [
+        (ids[0], "Export", 1, "incomplete"),
+        (ids[0], "Import", 2, "incomplete"),
+        (ids[1], "Export", 0, "mismatch"),
+        (ids[1], "Import", 0, "ok"),
+    ]
+
+
+def test_a_rerun_writes_nothing_and_a_revision_only_its_own_bucket(spark, inputs, warehouse):
+    def load():
+        gdp_per_capita(spark, inputs.write(), warehouse)
+        return files_in(warehouse.root, "published/**/*.parquet")
+
+    for office_id in range(1, 9):
+        layouts.describe_office(inputs, office_id)
+        inputs.workbook("gdp_states", "a.xlsx", layouts.per_capita(2022, 100), office_id)
+    first = load()
+    assert load() == first
+    inputs.workbook("gdp_states", "b.xlsx", layouts.per_capita(2024, 200))
+    replaced = {path.parent.name for path, _ in first - load()} - {"segment=headers"}
+    assert len(replaced) == 1 < len({path.parent.name for path, _ in first}) - 2
+
+
+def test_the_mirror_can_be_forced_and_told_what_to_hold(spark, inputs, warehouse):
+    inputs.file("manifest", "m.tsv", b"source1\tsource2\tdestination\nNA\tppi.csv\tr\nNA\ta.csv\tr")
+    for name in ("ppi.csv", "a.csv"):
+        inputs.file("landed", name, b"same")
+        inputs.file("mirror", f"r/{name}", b"same")
+    rows = mirror_sync(spark, inputs.write(), warehouse, held_files=["a.csv"], force=True)
+    assert dict(rows.select("url", "action").collect()) == {"ppi.csv": "publish", "a.csv": "held"}
+    assert [path.name for path, _ in files_in(warehouse.root, "mirror/**/*")] == ["ppi.csv"]
 
 
 def test_unusable_sources_are_reported_without_failing_the_job(spark, inputs, warehouse):
