@@ -1,5 +1,6 @@
 """Writers that publish tables without ever exposing half of a write or deleting earlier data."""
 
+from tabulary.sinks.table import Table
 from tabulary.sinks.warehouse import Warehouse
 
-__all__ = ["Warehouse"]
+__all__ = ["Table", "Warehouse"]
