@@ -1,161 +1,298 @@
-"""Turn a folder of dropped files into the input tables.
+"""Build the input tables from dropped files, adding each file once and accounting for every drop.
 
-The folder is laid out like this, and any part of it may be absent::
+A folder of drops is laid out like this, and any part of it may be absent::
 
     lookups.csv
     <office_id>/office_states.csv
     <office_id>/live_trade.csv
     <office_id>/tabs/<tab>.csv
     <office_id>/price_feed/<dataset>.parquet
-    <office_id>/gdp_feed/<basis>_<side>.parquet
+    <office_id>/gdp_feed/<basis>-<side>.parquet
     <office_id>/population_feed/<area_level>.parquet
-    <office_id>/household_feed/<topic>_<area_level>.parquet
+    <office_id>/household_feed/<topic>-<area_level>.parquet
     <office_id>/bed_feed/*.parquet
     <office_id>/bed_versions/*.parquet
-    <office_id>/folders/<folder>/<name>
+    <office_id>/<any other folder>/<name>
 
-Bed versions and the files below ``folders`` are added once each, which is what the streams listen
-to; a file that has changed is added again. Files in the folder ``landed`` are named by their
-percent-encoded address. All other tables are replaced.
+Files in the folder ``landed`` are named by their percent-encoded address.
+
+The versions of a file share office, folder and name. Its last readable version is the loaded one,
+so a broken version never displaces a sound one. The table ``drop_ledger`` records what became of
+each drop. It is written last, and a run first takes out whatever rows its new drops may have left,
+so a run that was stopped can simply be started again.
 """
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulary.functions.names import is_workbook
+from tabulary.functions.names import is_parquet, name_stem
 from tabulary.functions.text import extract, null_to_empty
+from tabulary.operators.joins import probably_among, with_group_totals
+from tabulary.operators.numbering import number_rows
 from tabulary.operators.reshape import project, stack
 from tabulary.plans import labour, mirror
 from tabulary.runtime import concurrently, materialize
+from tabulary.sinks import Table, Warehouse
 from tabulary.sinks.dataset import Dataset
 from tabulary.sources import Sources
 from tabulary.sources.csv_files import csv_lines
-from tabulary.sources.folders import scan_family, scan_folder
-from tabulary.sources.schemas import SCHEMAS
+from tabulary.sources.drops import DROP_ORDER, FEED_LABELS, open_feeds, stored_columns, with_target
+from tabulary.sources.folders import list_folder, read_files, scan_family
+from tabulary.sources.parquet_files import open_parquet
+from tabulary.sources.schemas import SCHEMAS, column_names, column_types
 from tabulary.sources.xlsx import open_workbooks
 from tabulary.storage import Storage
 
-# The jobs of these folders read a file's bytes, so its workbooks are not opened into cells.
+TARGETS = ("sheet_cells", "tab_rows", *FEED_LABELS)
+FILE = ["office_id", "folder", "name"]
+
+# The jobs of these folders read a file's bytes, so they are kept even if it has been opened.
 UNOPENED_FOLDERS = (labour.FOLDER, *mirror.FOLDERS)
 
-_OFFICES = "[0-9]*"
-_STEM = r"/([^/]+)\.\w+$"
-_STEM_START = r"/([^/]+)_[^/_]+\.\w+$"
-_STEM_END = r"_([^/_]+)\.\w+$"
+_LEDGER = (
+    "drop_id bigint, office_id bigint, folder string, name string, dropped_at timestamp_ntz, "
+    "target string, digest string, status string, is_listed boolean"
+)
+_FILED = "(?s)^([0-9]+)/([^/]+)/(.+)"
 _BESIDE_OFFICE = {"office_id": "/([0-9]+)/[^/]+$"}
-_BELOW_OFFICE = {"office_id": "/([0-9]+)/[^/]+/[^/]+$"}
-_FILED = "/([0-9]+)/folders/([^/]+)/(.+)$"
-# Counting from the epoch gives a file the same UTC time whatever the session's time zone.
-_SINCE_EPOCH = "INTERVAL '0.001' SECOND * unix_millis(modificationTime)"
 
+# Tables that are kept by hand as CSV: their glob, and the columns that their paths tell.
+_KEPT_BY_HAND = {
+    "lookups": ("lookups.csv", {}),
+    "office_states": ("[0-9]*/office_states.csv", _BESIDE_OFFICE),
+    "live_trade": ("[0-9]*/live_trade.csv", _BESIDE_OFFICE),
+}
 
-def _feed(name: str, **tags: str) -> tuple[str, dict[str, str]]:
-    return f"{_OFFICES}/{name}/*.parquet", _BELOW_OFFICE | tags
 
+def ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build input tables from the table of dropped files, and account for every drop.
 
-# For each table that is a stack of like files: their glob, and the columns that their paths tell.
-_FAMILIES = {
-    "lookups": ("lookups.csv", {}),
-    "office_states": (f"{_OFFICES}/office_states.csv", _BESIDE_OFFICE),
-    "live_trade": (f"{_OFFICES}/live_trade.csv", _BESIDE_OFFICE),
-    "price_feed": _feed("price_feed", dataset=_STEM),
-    "gdp_feed": _feed("gdp_feed", basis=_STEM_START, side=_STEM_END),
-    "population_feed": _feed("population_feed", area_level=_STEM),
-    "household_feed": _feed("household_feed", topic=_STEM_START, area_level=_STEM_END),
-    "bed_feed": _feed("bed_feed"),
-    "bed_versions": _feed("bed_versions"),
-}
+    The tables go to the warehouse's folder ``inputs``, which other jobs can take as their data
+    folder. Unreadable files are reported and stop nothing.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
+    drops = Sources(spark, data_dir).table("dropped_files")
+    account = materialize(ingest_drops(drops, f"{warehouse.root}/inputs"))
+    warehouse.report("ingest_unreadable_files", account.where("status = 'failed'"), logging.ERROR)
+    return account.drop("folder", "name")
 
 
-def ingest(spark: SparkSession, drop_dir: str, data_dir: str) -> dict[str, int]:
-    """Bring all input tables up to date, and return the number of rows in each."""
-    storage, sources = Storage(spark, drop_dir), Sources(spark, data_dir)
-    tables = {name: Dataset(spark, sources.path(name)) for name in SCHEMAS}
-    dropped = _dropped_tables(spark, storage, drop_dir)
-
-    def update(name: str) -> None:
-        rows = dropped.get(name)
-        if not tables[name].exists():
-            tables[name].replace(spark.createDataFrame([], SCHEMAS[name]) if rows is None else rows)
-        elif rows is not None and name == "bed_versions":
-            _append(rows.join(sources.table(name), "sha", "left_anti"), name, sources)
-        elif rows is not None:
-            tables[name].replace(rows)
-
-    concurrently(spark, *(partial(update, name) for name in tables))
-    folders = f"{drop_dir}/{_OFFICES}/folders"
-    if storage.matches(folders) and (files := _new_files(folders, sources)) is not None:
-        _store(files, sources)
-    return {name: sources.table(name).count() for name in tables}
-
-
-def _dropped_tables(spark: SparkSession, storage: Storage, drop_dir: str) -> dict[str, DataFrame]:
-    """The feeds, tabs and other tables of which the folder holds any file."""
-    tables = {}
-    for name, (pattern, tags) in _FAMILIES.items():
-        if storage.matches(f"{drop_dir}/{pattern}"):
-            schema = StructType.fromDDL(SCHEMAS[name])
-            rows = scan_family(spark, f"{drop_dir}/{pattern}", schema, tags)
-            tables[name] = rows.fillna("") if name == "live_trade" else rows
-    if storage.matches(tabs := f"{drop_dir}/{_OFFICES}/tabs/*.csv"):
-        tables["tab_rows"] = _tab_lines(scan_folder(spark, tabs))
-    return tables
-
-
-def _tab_lines(files: DataFrame) -> DataFrame:
-    return project(
-        csv_lines(files),
-        office_id=extract("path", _BELOW_OFFICE["office_id"]).cast("bigint"),
-        tab=extract("path", _STEM),
-        line_no=F.col("r").cast("bigint"),
+def ingest_folder(spark: SparkSession, drop_dir: str, data_dir: str) -> DataFrame:
+    """Bring all input tables up to date with a folder, and account for every drop so far.
+
+    A file counts as dropped again when its modification time changes. Others are not read.
+    """
+    sources = Sources(spark, data_dir)
+    drops = Table(spark, sources.path("dropped_files"), SCHEMAS["dropped_files"])
+    drops.change(add=_new_drops(drop_dir, drops.rows()))
+    concurrently(
+        spark,
+        partial(_add_bed_versions, drops.rows(), sources),
+        *(partial(_replace_if_changed, name, drop_dir, sources) for name in _KEPT_BY_HAND),
+    )
+    return ingest_drops(drops.rows(), data_dir)
+
+
+def ingest_drops(drops: DataFrame, data_dir: str) -> DataFrame:
+    """Load those of ``drops`` that are new into the tables of ``data_dir``.
+
+    Returns every drop with its ``target`` and ``status``: a ``repeat`` of the version before it,
+    ``stored`` for want of a target, ``failed``, ``replaced`` by a later version, or ``loaded``.
+    Its ``row_count``, and the ``characters`` and ``total`` of its values, are read from the tables.
+    """
+    spark = drops.sparkSession
+    sources = Sources(spark, data_dir)
+    tables = {name: _table(name, sources) for name in (*TARGETS, "stored_files")}
+    ledger = Dataset(spark, sources.path("drop_ledger")).for_writing()
+    known = ledger.read(_LEDGER) if ledger.exists() else spark.createDataFrame([], _LEDGER).limit(0)
+    unseen = materialize(drops.select("drop_id").join(known, "drop_id", "left_anti"))
+    if not (ledger.exists() and unseen.isEmpty()):
+        ledger.replace(_load(drops, _versions(drops, unseen, known), tables).select(known.columns))
+    measures = stack(*(_measures(name, tables[name].rows()) for name in TARGETS))
+    sums = measures.groupBy("drop_id").agg(
+        F.count("*").alias("row_count"), *(F.sum(n).alias(n) for n in ("characters", "total"))
+    )
+    entries = ledger.read(_LEDGER).select("drop_id", *FILE, "target", "status")
+    return entries.join(sums, "drop_id", "left").fillna(0, sums.columns)
+
+
+def _table(name: str, sources: Sources) -> Table:
+    """A table whose rows name their drop: as ``file_id`` where that exists, else as ``drop_id``."""
+    schema = SCHEMAS[name] + ("" if "file_id" in column_names(name) else ", drop_id bigint")
+    filed_by = ["folder"] if name == "sheet_cells" else []
+    schema += ", folder string" if filed_by else ""
+    return Table(sources.spark, sources.path(name), schema, ["office_id"], filed_by)
+
+
+def _versions(drops: DataFrame, unseen: DataFrame, known: DataFrame) -> DataFrame:
+    """All drops with their ``position`` among their file's versions, and whether to open them."""
+    hashed = probably_among(drops, unseen, "drop_id").withColumn("digest", F.sha2("content", 256))
+    fresh = with_target(hashed.drop("content").join(unseen, "drop_id", "left_semi"))
+    earlier = known.withColumnsRenamed({"status": "was", "is_listed": "was_listed"})
+    versions = number_rows(materialize(stack(earlier, fresh)), FILE, DROP_ORDER)
+    before = versions.selectExpr(*FILE, "position + 1 AS position", "digest AS digest_before")
+    undecided = "target IS NOT NULL AND NOT is_repeat AND coalesce(was, 'repeat') = 'repeat'"
+    return materialize(
+        versions.join(before, [*FILE, "position"], "left")
+        .withColumn("is_repeat", F.expr("(digest = digest_before) IS TRUE"))
+        .withColumn("must_open", F.expr(undecided))
+    )
+
+
+def _load(drops: DataFrame, versions: DataFrame, tables: dict[str, Table]) -> DataFrame:
+    """Open the undecided drops, bring the tables in line, and return the new ledger."""
+
+    def with_content(chosen: DataFrame) -> DataFrame:
+        contents = probably_among(drops.select("drop_id", "content"), chosen, "drop_id")
+        return contents.join(chosen, "drop_id")
+
+    undecided = versions.where("must_open").select("drop_id", *FILE, "target")
+    rows, unreadable = _open(with_content(undecided))
+    judged = materialize(_judge(versions, unreadable))
+    loaded = judged.where("must_open AND status = 'loaded'").select("drop_id")
+    doubtful = judged.where("was IS NULL OR must_open").select("drop_id")
+    retired = judged.where("was = 'loaded' AND status != 'loaded'").select("drop_id")
+    relisted = judged.where("status IS DISTINCT FROM was OR is_listed != was_listed")
+
+    def new_rows(name: str) -> DataFrame:
+        chosen = rows[name].join(loaded, "drop_id", "left_semi")
+        return chosen.withColumn("file_id", F.col("drop_id"))
+
+    def load_files() -> None:
+        # In this order a listed workbook has its cells at every moment.
+        is_opened = (F.col("status") == "loaded") & ~F.col("folder").isin(*UNOPENED_FOLDERS)
+        files = project(
+            with_content(relisted.where("is_listed")),
+            *FILE,
+            file_id="drop_id",
+            modified_at="dropped_at",
+            content=F.when(~is_opened, F.col("content")),
+        )
+        tables["sheet_cells"].change(new_rows("sheet_cells"), doubtful.toDF("file_id"))
+        tables["stored_files"].change(files, relisted.select("drop_id").toDF("file_id"))
+        if not retired.isEmpty():
+            tables["sheet_cells"].change(remove=retired.toDF("file_id"))
+
+    others = (partial(tables[n].change, new_rows(n), doubtful.union(retired)) for n in TARGETS[1:])
+    concurrently(drops.sparkSession, load_files, *others)
+    return judged
+
+
+def _open(files: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The files' rows by target, and the ids of the unreadable ones."""
+    target = F.col("target")
+    tabs = files.where(target == "tab_rows")
+    lines = project(
+        csv_lines(tabs.hint("rebalance", "drop_id")),
+        "drop_id",
+        "office_id",
+        tab=name_stem("name"),
+        line_no="r",
         fields=F.transform("fields", null_to_empty),
     )
+    opening = (
+        open_workbooks(files.where(target == "sheet_cells").drop("name", "target")),
+        lines,
+        open_feeds(files.where(target.isin(*FEED_LABELS)), *FEED_LABELS),
+    )
+    cells, lines, feeds = concurrently(
+        files.sparkSession, *(partial(materialize, o) for o in opening)
+    )
+    rows = {"sheet_cells": cells.where("NOT failed"), "tab_rows": lines}
+    rows |= {name: feeds.where((target == name) & (F.col("line_no") > 0)) for name in FEED_LABELS}
+    unreadable = (
+        cells.where("failed"),
+        tabs.select("drop_id").join(lines.where("line_no = 0"), "drop_id", "left_anti"),
+        feeds.where("line_no = 0 AND found IS NULL"),
+    )
+    return rows, stack(*(each.select("drop_id") for each in unreadable))
+
+
+def _judge(versions: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Add each drop's ``status``, and ``is_listed`` for the one that stands for its file."""
+    verdict = (
+        F.when(F.col("is_repeat"), "repeat")
+        .when(F.isnull("target"), "stored")
+        .when(F.expr("is_unreadable OR was = 'failed'"), "failed")
+    )
+    marked = versions.join(unreadable.withColumn("is_unreadable", F.lit(True)), "drop_id", "left")
+    standing = F.expr("coalesce(max(position) FILTER (WHERE verdict IS NULL), max(position))")
+    ruled = marked.withColumn("verdict", verdict)
+    return (
+        with_group_totals(ruled, FILE, ["drop_id"], standing.alias("standing"))
+        .withColumn("is_listed", F.expr("position = standing"))
+        .withColumn("status", F.expr("coalesce(verdict, if(is_listed, 'loaded', 'replaced'))"))
+    )
+
+
+def _measures(name: str, rows: DataFrame) -> DataFrame:
+    """Per row: its drop, and the length and sum of the values that it took from the file."""
+
+    def finite(number: str) -> Column:
+        return F.when(F.abs(F.col(number).cast("double")) < float("inf"), F.col(number))
+
+    if name == "tab_rows":
+        rows, values = rows.withColumn("text", F.array_join("fields", "")), {"text": "string"}
+    elif name == "sheet_cells":
+        rows = rows.withColumnRenamed("file_id", "drop_id")
+        values = {"text": "string", "num": "double"}
+    else:
+        values = stored_columns(name)
+    lengths = (F.length(value) for value, kind in values.items() if kind == "string")
+    numbers = (finite(value) for value, kind in values.items() if kind in ("bigint", "double"))
+    return project(
+        rows,
+        "drop_id",
+        characters=sum(map(F.zeroifnull, lengths), F.lit(0).cast("bigint")),
+        total=sum(map(F.zeroifnull, numbers), F.lit(0.0)),
+    )
 
 
-def _new_files(pattern: str, sources: Sources) -> DataFrame | None:
-    """The dropped files that are not stored yet, if any. Older files are listed but not read."""
-    listing = scan_folder(sources.spark, pattern)
+def _new_drops(drop_dir: str, known: DataFrame) -> DataFrame:
     folder, name = extract("path", _FILED, 2), extract("path", _FILED, 3)
     found = project(
-        listing,
+        list_folder(known.sparkSession, drop_dir),
         "path",
-        "modificationTime",
-        office_id=extract("path", _FILED, 1).cast("bigint"),
+        office_id=extract("path", _FILED, 1).try_cast("bigint"),
         folder=folder,
         name=F.coalesce(F.when(folder == mirror.LANDED, F.try_url_decode(name)), name),
-        modified_at=F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {_SINCE_EPOCH}"),
+        dropped_at="modified_at",
     ).dropna()
-    identity = ["office_id", "folder", "name", "modified_at"]
-    unseen = materialize(found.join(sources.table("stored_files"), identity, "left_anti"))
-    oldest = unseen.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
-    if oldest is None:
-        return None
-    recent = listing.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest)))
-    return unseen.join(recent.select("path", "content"), "path")
-
-
-def _store(files: DataFrame, sources: Sources) -> None:
-    """Add files to the stored ones, with the cells of the workbooks among them.
+    unseen = read_files(found.join(known, [*FILE, "dropped_at"], "left_anti"), drop_dir)
+    last_id = known.agg(F.max("drop_id")).first()[0] or 0
+    return unseen.withColumn("drop_id", last_id + 1 + F.monotonically_increasing_id())
 
-    Cells are written first, so a file is never seen without them. If a run stops in between, its
-    cells belong to no file, and the next run starts over with fresh ids.
-    """
-    stored = stack(sources.table("stored_files"), sources.table("sheet_cells"))
-    last_id = stored.agg(F.max("file_id")).first()[0] or 0
-    new = materialize(files.withColumn("file_id", last_id + 1 + F.monotonically_increasing_id()))
-
-    openable = new.where(is_workbook("name") & ~F.col("folder").isin(*UNOPENED_FOLDERS))
-    cells = open_workbooks(openable.select("file_id", "office_id", "content")).where("NOT failed")
-    _append(cells, "sheet_cells", sources)
 
-    opened = sources.table("sheet_cells").where(F.col("file_id") > last_id)
-    marked = new.join(opened.selectExpr("file_id", "true AS is_open").distinct(), "file_id", "left")
-    emptied = marked.withColumn("content", F.expr("if(is_open, NULL, content)"))
-    _append(emptied, "stored_files", sources)
+def _add_bed_versions(drops: DataFrame, sources: Sources) -> None:
+    """Add each saved version of a hospital file once, which is what their stream listens to."""
+    name = "bed_versions"
+    table = Table(sources.spark, sources.path(name), SCHEMAS[name])
+    files = drops.where((F.col("folder") == name) & is_parquet("name"))
+    layout = {column: kind for column, kind in column_types(name).items() if column != "office_id"}
+    rows = open_parquet(
+        project(files, "office_id", "content", target="folder"), {name: layout}, ["sha"]
+    )
+    unseen = rows.where("line_no > 0").join(table.rows(), "sha", "left_anti")
+    table.change(add=unseen.dropDuplicates(["sha"]))
 
 
-def _append(rows: DataFrame, table: str, sources: Sources) -> None:
-    rows.select(sources.table(table).columns).write.mode("append").parquet(sources.path(table))
+def _replace_if_changed(name: str, drop_dir: str, sources: Sources) -> None:
+    spark, schema = sources.spark, StructType.fromDDL(SCHEMAS[name])
+    pattern, tags = _KEPT_BY_HAND[name]
+    table = Dataset(spark, sources.path(name)).for_writing()
+    if Storage(spark, drop_dir).matches(f"{drop_dir}/{pattern}"):
+        rows = scan_family(spark, f"{drop_dir}/{pattern}", schema, tags)
+        rows = rows.fillna("") if name == "live_trade" else rows
+    elif table.exists():
+        return
+    else:
+        rows = spark.createDataFrame([], schema).limit(0)
+    if table.exists():
+        held = table.read(schema)
+        if rows.exceptAll(held).union(held.exceptAll(rows)).isEmpty():
+            return
+    table.replace(rows)

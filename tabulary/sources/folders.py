@@ -1,29 +1,57 @@
-"""Read files that lie in ordinary folders."""
+"""Read files that lie in ordinary folders.
 
-from collections.abc import Mapping
+Spark's own listing passes over empty files and names that start with a dot or an underscore. People
+drop such files too, so folders are listed and read by tasks, through Arrow's file systems.
+"""
 
+from collections.abc import Iterator, Mapping
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulary.functions.names import is_workbook
 from tabulary.functions.text import extract
+from tabulary.operators.reshape import stack
+from tabulary.runtime import materialize, ship_module
 from tabulary.sources.xlsx import open_workbooks
+from tabulary.storage import Storage
+
+_ENTRIES = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}
+)
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``name``, ``modificationTime`` and ``content`` of the files below a folder.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder: its ``path`` from there, its ``name``, and ``modified_at`` in UTC.
 
-    Spark passes over empty files and names that start with a dot or an underscore.
+    The folders of one depth are spread over the executors, and their subfolders make up the next.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.withColumn("name", F.substring_index("path", "/", -1))
+    ship_module(__name__)
+    list_each = partial(_list_batches, Storage(spark, str(folder)).uri(str(folder)))
+    columns = "path string, modified_at timestamp_ntz, is_folder boolean"
+    waiting, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
+    while not waiting.isEmpty():
+        entries = materialize(_spread(waiting).mapInArrow(list_each, columns))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        waiting = entries.where("is_folder").selectExpr("path || '/' AS path")
+    return stack(*levels).withColumn("name", F.substring_index("path", "/", -1))
+
+
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each ``path`` below a folder; null if it cannot be fetched."""
+    ship_module(__name__)
+    read_each = partial(_read_batches, Storage(files.sparkSession, str(folder)).uri(str(folder)))
+    return _spread(files).mapInArrow(read_each, f"{files.schema.toDDL()}, content binary")
 
 
 def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of all workbooks below a folder, by ``path``; a corrupt one gives a failed row."""
-    workbooks = scan_folder(spark, folder).where(is_workbook("name"))
-    return open_workbooks(workbooks.select("path", "content"))
+    workbooks = list_folder(spark, folder).where(is_workbook("name")).select("path")
+    return open_workbooks(read_files(workbooks, folder))
 
 
 def scan_family(
@@ -47,3 +75,34 @@ def scan_family(
         for name, regex in tags.items()
     }
     return rows.withColumns({**told, "line_no": order + 1}).select(schema.names)
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """A path is tiny beside the work it causes, so the number of tasks is not left to its size."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def _list_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        entries = [
+            {
+                "path": folder + entry.base_name,
+                "modified_at": (entry.mtime_ns or 0) // 1000,
+                "is_folder": entry.type == fs.FileType.Directory,
+            }
+            for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
+        ]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+
+
+def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        for n, path in enumerate(batch["path"].to_pylist()):
+            try:
+                with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                    content = stream.read()
+            except (FileNotFoundError, PermissionError):
+                content = None
+            yield batch.slice(n, 1).append_column("content", pa.array([content], pa.binary()))

@@ -5,6 +5,7 @@ library. Only values are read: dates are day serials and formulas give their cac
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -40,6 +41,7 @@ _ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,6})")
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,

@@ -3,10 +3,10 @@
 Each function is named after a job, takes ``Tables`` and yields the job's rows as tuples.
 """
 
-from tests.bruteforce import accounts, files, housing, prices, social, trade
+from tests.bruteforce import accounts, drops, files, housing, prices, social, trade
 from tests.bruteforce.tables import Tables
 
-MODULES = (accounts, files, housing, prices, social, trade)
+MODULES = (accounts, drops, files, housing, prices, social, trade)
 
 __all__ = ["Tables", "find"]
 

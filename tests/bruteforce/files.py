@@ -3,6 +3,7 @@
 import hashlib
 import html
 import io
+import lzma
 import re
 import zipfile
 import zlib
@@ -174,7 +175,7 @@ def _unzipped_cells(content):
 def _opened(file):
     try:
         return list(_unzipped_cells(file.content))
-    except (zipfile.BadZipFile, zlib.error, KeyError):
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, KeyError):
         return None
 
 

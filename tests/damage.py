@@ -126,6 +126,12 @@ class Damage:
             row["csv_text"] = row["csv_text"][:at] + stray + row["csv_text"][at:]
         return rows
 
+    def dropped_files(self, rows):
+        for row in self.some(rows):
+            other = self.random.choice(rows)["content"]
+            row["content"] = self.random.choice([None, b"", (row["content"] or b"")[:-9], other])
+        return rows
+
     def feed(self, rows):
         required = ("office_id", "dataset", "basis", "side", "line_no", "area_level", "topic")
         for row in self.some(rows):

@@ -64,6 +64,14 @@ class Inputs:
         self.add("stored_files", office_id, file_id=file_id, content=content, **facts)
         return file_id
 
+    def drop(self, folder, name, content, day=1, office_id=1):
+        """A dropped file; a dict of columns stands for a Parquet file."""
+        drop_id = next(self._ids)
+        content = parquet_bytes(content) if isinstance(content, dict) else content
+        facts = {"folder": folder, "name": name, "dropped_at": datetime(2025, 1, day)}
+        self.add("dropped_files", office_id, drop_id=drop_id, content=content, **facts)
+        return drop_id
+
     def workbook(self, folder, name, sheets, office_id=1):
         """An opened workbook from a list of rows per sheet name. None leaves a cell empty."""
         file_id = self.file(folder, name, office_id=office_id)
@@ -87,6 +95,20 @@ class Inputs:
         return str(self.folder)
 
 
+def drop(folder, path, content):
+    """Put a real file below a folder; a dict of columns stands for a Parquet file."""
+    target = folder / path
+    target.parent.mkdir(parents=True, exist_ok=True)
+    target.write_bytes(parquet_bytes(content) if isinstance(content, dict) else content)
+
+
+def parquet_bytes(columns):
+    """A Parquet file from a list of values per column."""
+    content = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), content)
+    return content.getvalue().to_pybytes()
+
+
 def _cells(rows):
     for r, row in enumerate(rows):
         yield from ((r, c, value) for c, value in enumerate(row) if value is not None)
@@ -103,7 +125,7 @@ def sheet_xml(rows):
     return "".join(f'<row r="{r + 1}">{cells}</row>' for r, cells in xml.items())
 
 
-def xlsx_bytes(sheets, shared=""):
+def xlsx_bytes(sheets, shared="", compression=zipfile.ZIP_DEFLATED):
     """A workbook from the XML of each sheet's rows, and of the shared strings."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -117,7 +139,7 @@ def xlsx_bytes(sheets, shared=""):
     parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{kinds}">{sheet_list}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for name, xml in parts.items():
             archive.writestr(name, xml)
     return content.getvalue()

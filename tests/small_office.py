@@ -1,7 +1,7 @@
 """One hand-built office with a few rows, many of them odd, for every job. All of it is made up."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 
 from tabulary.plans.property.tables import LAUNCHES, PRICES, SALES, UNSOLD
@@ -13,7 +13,7 @@ from tests.inputs import Inputs, sheet_xml, xlsx_bytes
 def build(inputs: Inputs) -> str:
     """Write the office's tables and return their folder."""
     layouts.describe_office(inputs)
-    for subject in (prices, accounts, population, health, society, trade, housing, files):
+    for subject in (prices, accounts, population, health, society, trade, housing, files, drops):
         subject(inputs)
     return inputs.write()
 
@@ -190,3 +190,28 @@ def files(inputs):
         inputs.file("landed", name, content)
     inputs.file("landed", "https://storage.open.example/ppi.csv", b"held")
     inputs.file("mirror", "raw/a.csv", b"old")
+
+
+def drops(inputs):
+    quarter = {
+        "date": [datetime(1969, 12, 31, 23), None], "sector": ["p1", "é"], "value": [math.nan, 2.5]
+    }
+    for basis, side in product(("nominal", "real", "real_sa"), ("demand", "supply")):
+        inputs.drop("gdp_feed", f"{basis}-{side}.parquet", quarter)
+    inputs.drop(
+        "gdp_feed", "real-supply.PARQUET", quarter | {"type": ["e1", None], "note": [1, 2]}, 2
+    )
+    inputs.drop("gdp_feed", "real-demand.parquet", quarter | {"value": ["1", "2"]}, 2)
+    inputs.drop("gdp_feed", "real-demand.parquet", quarter, office_id=2)
+    inputs.drop("gdp_feed", "real demand.parquet", quarter)
+    for day, beds in ((2, 10), (1, 20)):
+        days = [date(2031, day, 9), date(2031, 2, 1), None]
+        inputs.drop("bed_feed", "_beds.parquet", {"date": days, "beds": [beds] * 3}, day)
+        survey = {"date": days, "state": ["", None, "Alpha"], "gini": [beds / 100, math.inf, None]}
+        inputs.drop("household_feed", "inequality-state.parquet", survey, day)
+    inputs.drop("bed_feed", "undated.parquet", {"beds": [1]})
+    for content in (b"a,b\n1,", b"a,b\n1,", b"\r\n", b"a,b\n1,", None, None, b"caf\xe9"):
+        inputs.drop("tabs", ".t.csv", content)
+    inputs.drop("tabs", ".keep", b"")
+    inputs.drop("census", "blank.xlsx", xlsx_bytes({"A": ""}))
+    inputs.drop("census", "a.xlsx", xlsx_bytes({"A": sheet_xml([["x", 1.5]])}))

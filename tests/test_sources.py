@@ -1,30 +1,15 @@
 """Reading tabs, workbooks and folders of dropped files."""
 
 import os
-from datetime import date
+import zipfile
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from tabulary.ingest import ingest
 from tabulary.operators.joins import recode
-from tabulary.plans.mirror import mirror_sync
 from tabulary.sources import Sources, catalog
 from tabulary.sources.folders import scan_workbook_folder
-from tabulary.streaming.beds import stream_bed_history
 from tests.compare import assert_same_rows
-from tests.inputs import sheet_xml, xlsx_bytes
-
-
-def drop(folder, path, content):
-    target = folder / path
-    target.parent.mkdir(parents=True, exist_ok=True)
-    if isinstance(content, dict):
-        pq.write_table(pa.table(content), target)
-    else:
-        target.write_bytes(content)
-    return target
+from tests.inputs import drop, sheet_xml, xlsx_bytes
 
 
 def test_each_office_finds_its_columns_by_its_own_header(spark, inputs):
@@ -64,7 +49,7 @@ def test_every_kind_of_cell_is_read_from_a_folder_of_workbooks(spark, tmp_path):
     for name in ("2024 Q1/book one.XLSX", "~$book.xlsx", "book.zip"):
         drop(tmp_path, name, content)
     cells = scan_workbook_folder(spark, tmp_path).collect()
-    assert {cell.path for cell in cells} == {f"file:{tmp_path}/2024 Q1/book one.XLSX"}
+    assert {cell.path for cell in cells} == {"2024 Q1/book one.XLSX"}
     assert [cell[1:] for cell in cells] == [
         ("R&D", 0, 1, 0, " a & b", None, False),
         ("R&D", 0, 1, 27, "FALSE", None, False),
@@ -80,78 +65,20 @@ def test_every_kind_of_cell_is_read_from_a_folder_of_workbooks(spark, tmp_path):
 def test_a_corrupt_workbook_gives_one_failed_row_and_stops_no_other(spark, tmp_path):
     good = sheet_xml([["kept"]])
     # These files are deliberately corrupted, and made up for the test.
+    packed = xlsx_bytes({"A": good}, compression=zipfile.ZIP_LZMA)
     broken = {
+        "lzma.xlsx": packed[:53] + b"\xff" * 20 + packed[73:],
+        "empty.xlsx": b"",
         "cut.xlsx": xlsx_bytes({"A": good})[:-40],
-        "text.xls": b"not a workbook",
+        ".text.xls": b"not a workbook",
         "late.xlsx": xlsx_bytes({"A": good, "B": "<row><c>"}),
         "index.xlsx": xlsx_bytes({"A": '<row><c t="s"><v>7</v></c></row>'}),
         "no sheets.xlsx": xlsx_bytes({}),
     }
-    for name, content in {**broken, "good.xlsx": xlsx_bytes({"A": good})}.items():
+    for name, content in {**broken, "_good.xlsx": xlsx_bytes({"A": good})}.items():
         drop(tmp_path, name, content)
     cells = scan_workbook_folder(spark, tmp_path).collect()
     assert_same_rows(
         ((os.path.basename(cell.path), cell.text, cell.failed) for cell in cells),
-        [("good.xlsx", "kept", False), *((name, None, True) for name in broken)],
+        [("_good.xlsx", "kept", False), *((name, None, True) for name in broken)],
     )
-
-
-def test_ingest_builds_the_tables_and_adds_each_file_once(spark, tmp_path):
-    dropped, data_dir = tmp_path / "drop", str(tmp_path / "data")
-    quarter = {"date": [date(2024, 1, 1)] * 2, "sector": ["p2", "p1"], "value": [2.0, 1.0]}
-    trade = b'state,type_of_trade,hs,country,month,trade_values\nS,,01,"a\n""b""",NA,null\nT,,,,,\n'
-    files = {
-        "lookups.csv": b"vocabulary,code,label\ncountry,NA,Nowhere\n",
-        "7/office_states.csv": b"state,short_name,home,has_points\nAlpha,,true,false\n",
-        "7/live_trade.csv": trade,
-        "7/tabs/live_ppi.csv": b"date,index\r\n01/01/2020,\r\n",
-        "7/gdp_feed/real_sa_supply.parquet": quarter,
-        "7/folders/census/wards 1.xlsx": xlsx_bytes({"7.1": sheet_xml([["ALPHA", 5]])}),
-        "7/folders/census/torn.xlsx": b"PK",
-        "7/folders/manifest/list.tsv": b"source1\tsource2\tdestination\nNA\thttps://x.example/a\tb",
-        "7/folders/landed/https%3A%2F%2Fx.example%2Fa": b"bytes",
-    }
-    for path, content in files.items():
-        drop(dropped, path, content)
-    assert ingest(spark, str(dropped), data_dir)["stored_files"] == 4
-    drop(dropped, "8/folders/census/wards 1.xlsx", xlsx_bytes({"7.2": sheet_xml([["BETA"]])}))
-    assert ingest(spark, str(dropped), data_dir)["stored_files"] == 5
-    assert ingest(spark, str(dropped), data_dir)["sheet_cells"] == 3
-    sources = Sources(spark, data_dir)
-
-    def rows(table, *columns):
-        return sorted(map(tuple, sources.table(table).selectExpr(*columns).collect()))
-
-    assert rows("lookups", "*") == [("country", "NA", "Nowhere")]
-    assert rows("office_states", "*") == [(7, "Alpha", None, True, False)]
-    assert [row[2:] for row in rows("live_trade", "*")] == [
-        ("S", "", "01", 'a\n"b"', "NA", "null"),
-        ("T", "", "", "", "", ""),
-    ]
-    assert rows("tab_rows", "*")[1] == (7, "live_ppi", 1, ["01/01/2020", ""])
-    assert rows("gdp_feed", "office_id", "basis", "side", "line_no", "type", "sector") == [
-        (7, "real_sa", "supply", 1, None, "p2"),
-        (7, "real_sa", "supply", 2, None, "p1"),
-    ]
-    assert rows("bed_feed", "*") == []
-    cells = sources.cells(sources.workbooks("census")).select("office_id", "name", "text", "num")
-    assert_same_rows(
-        cells.collect(),
-        [
-            (7, "wards 1.xlsx", "ALPHA", None),
-            (7, "wards 1.xlsx", None, 5),
-            (8, "wards 1.xlsx", "BETA", None),
-        ],
-    )
-    assert ("torn.xlsx", True) in rows("stored_files", "name", "content IS NOT NULL")
-    assert [row.action for row in mirror_sync(spark, data_dir).collect()] == ["publish"]
-
-
-def test_a_stream_sees_each_ingested_version_once(spark, tmp_path, warehouse):
-    dropped, data_dir = tmp_path / "drop", str(tmp_path / "data")
-    for sha in ("a", "b"):
-        version = {"sha": [sha], "message": ["2024-01-01"], "csv_text": ["hospital\nH"]}
-        drop(dropped, f"7/bed_versions/{sha}.parquet", version)
-        ingest(spark, str(dropped), data_dir)
-        rows = stream_bed_history(spark, data_dir, warehouse)
-    assert_same_rows(rows.select("office_id", "sha").collect(), [(7, "a"), (7, "b")])
