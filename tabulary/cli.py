@@ -4,9 +4,10 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from tabulary import runner
-from tabulary.ingest import ingest
+from tabulary.ingest import ingest_folder
 from tabulary.jobs import JOBS
 from tabulary.runtime import build_session
 from tabulary.sinks import Warehouse
@@ -14,6 +15,9 @@ from tabulary.sinks import Warehouse
 JOB_FAILED = 1
 OFFICES_FAILED = 3
 
+# Options that are handed to the jobs that take them.
+SETTINGS = ("held_files", "force", "max_shrink_percent")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -24,9 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{job.name:<28}{job.kind:<11}{job.summary}")
         return 0
     if options.command == "ingest":
-        for table, count in ingest(build_session(), options.drop, options.data).items():
-            print(f"{table:<28}{count} rows")
-        return 0
+        account = ingest_folder(build_session(), options.drop, options.data)
+        counts = dict(account.groupBy("status").count().collect())
+        for status in sorted(counts):
+            print(f"{status:<28}{counts[status]} files")
+        return OFFICES_FAILED if "failed" in counts else 0
     try:
         jobs = runner.select_jobs(options.jobs)
     except ValueError as error:
@@ -41,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "export":
         outcomes = runner.export_jobs(jobs, options.data, warehouse)
     else:
-        outcomes = runner.run_jobs(jobs, options.data, warehouse, options.keep_going)
+        settings = {name: getattr(options, name) for name in SETTINGS if name in options}
+        outcomes = runner.run_jobs(jobs, options.data, warehouse, options.keep_going, **settings)
     return _summarise(outcomes, warehouse)
 
 
@@ -72,5 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--data", required=True, help="folder of the input tables")
     run = commands.add_parser("run", parents=[shared], help="run jobs and publish their tables")
     run.add_argument("--keep-going", action="store_true", help="go on after a job has failed")
+    setting = partial(run.add_argument, default=argparse.SUPPRESS)
+    setting("--held-files", nargs="*", help="names of files that the mirror must not copy")
+    setting("--force", action="store_true", help="mirror files even if they seem unchanged")
+    setting("--max-shrink-percent", type=float, help="share of rows a replaced table may lose")
     commands.add_parser("export", parents=[shared], help="save results as CSV; publish nothing")
     return parser

@@ -7,9 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulary.ingest import ingest
 from tabulary.plans import (
     census,
+    delivery,
     exports,
+    feed_loads,
     gender,
     graduates,
     health,
@@ -22,7 +25,7 @@ from tabulary.plans import (
     prices,
     transport,
 )
-from tabulary.plans.gdp import activity, per_capita, quarterly
+from tabulary.plans.gdp import activity, family, per_capita, quarterly
 from tabulary.plans.property import checks, preview, publish, releases
 from tabulary.plans.trade import analysis, audit, commodity, points
 from tabulary.sinks import Warehouse
@@ -36,11 +39,15 @@ SCHEDULED, PAUSED, MANUAL, REPORT = "scheduled", "paused", "manual", "report"
 
 @dataclass(frozen=True)
 class Job:
-    """A job's function, its kind, and the condition met by the result rows that it changed."""
+    """A job's function, its kind, and the condition met by the result rows that it changed.
+
+    ``delivers`` names the published table that is also kept as CSV when the job is run by name.
+    """
 
     function: Callable[..., DataFrame]
     kind: str = SCHEDULED
     changed: str = "true"
+    delivers: str | None = None
 
     @property
     def name(self) -> str:
@@ -52,10 +59,13 @@ class Job:
         """What the job does, in one line."""
         return inspect.getdoc(self.function).partition("\n")[0]
 
-    def run(self, spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
-        """Run the job. A report's result is all that it makes, so that is saved."""
-        takes_warehouse = "warehouse" in inspect.signature(self.function).parameters
-        result = self.function(spark, data_dir, *([warehouse] if takes_warehouse else []))
+    def run(
+        self, spark: SparkSession, data_dir: str, warehouse: Warehouse, **settings
+    ) -> DataFrame:
+        """Run the job with the settings that it takes. A report's result is saved."""
+        taken = inspect.signature(self.function).parameters
+        offered = {"warehouse": warehouse, **settings}
+        result = self.function(spark, data_dir, **{n: offered[n] for n in offered if n in taken})
         return warehouse.report(self.name, result, logging.INFO) if self.kind == REPORT else result
 
 
@@ -64,6 +74,7 @@ _REPORTS = (
     prices.price_unapplied_revisions,
     prices.price_load_status,
     quarterly.complete_gdp_hierarchy,
+    family.scan_gdp_family,
     per_capita.gdp_per_capita_editions,
     per_capita.gdp_revision_history,
     population.inferred_population,
@@ -102,16 +113,17 @@ _REPORTS = (
     inbox.identical_workbooks,
     inbox.misfiled_workbooks,
     monitoring.check_period_gaps,
+    monitoring.check_freshness,
     monitoring.approx_column_cardinality,
     exports.sheet_safe_export,
 )
 
 JOBS = (
     Job(mirror.mirror_sync, changed="action = 'publish'"),
-    Job(prices.cpi_state_refresh, changed="appended"),
-    Job(prices.cpi_national_refresh, changed="appended"),
-    Job(prices.cpi_core_refresh, changed="appended"),
-    Job(prices.ppi_refresh, changed="appended"),
+    Job(prices.cpi_state_refresh, changed="appended", delivers=prices.CPI_STATE.tab),
+    Job(prices.cpi_national_refresh, changed="appended", delivers=prices.CPI_NATIONAL.tab),
+    Job(prices.cpi_core_refresh, changed="appended", delivers=prices.CPI_CORE.tab),
+    Job(prices.ppi_refresh, changed="appended", delivers=prices.PPI.tab),
     Job(quarterly.gdp_quarterly),
     Job(per_capita.gdp_per_capita, changed="upserted"),
     Job(activity.gdp_by_activity),
@@ -134,7 +146,7 @@ JOBS = (
     Job(gender.decision_makers),
     Job(transport.transport_quarterly),
     Job(points.trade_by_point, changed="appended"),
-    Job(commodity.trade_by_commodity, changed="appended"),
+    Job(commodity.trade_by_commodity, changed="appended", delivers=commodity.TABLE),
     Job(publish.property_publish, PAUSED, changed="outcome = 'written'"),
     Job(publish.property_sales, PAUSED),
     Job(publish.house_prices, PAUSED),
@@ -143,7 +155,11 @@ JOBS = (
     Job(commodity.trade_repair_months, MANUAL, changed="rebuilt"),
     Job(commodity.harmonise_trade_history, MANUAL),
     Job(exports.csv_lossless_rewrite, MANUAL),
-    Job(exports.deliver_published_tabs, MANUAL),
+    Job(exports.export_price_copies, MANUAL),
+    Job(delivery.deliver_published_csv, MANUAL, changed="action != 'current'"),
+    Job(ingest, MANUAL, changed="status = 'loaded'"),
+    Job(feed_loads.append_any_table, MANUAL, changed="drop_id IS NOT NULL"),
+    Job(feed_loads.upsert_any_table, MANUAL, changed="drop_id IS NOT NULL"),
     Job(trade.stream_append_commodity, MANUAL),
     Job(trade.stream_append_points, MANUAL),
     Job(revisions.stream_upsert_gdp, MANUAL, changed="edition IS NOT NULL"),

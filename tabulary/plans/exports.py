@@ -1,18 +1,24 @@
 """Hand tables to people and their tools without changing what the cells say."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.csv import csv_record
+from tabulary.functions.dates import text_date
 from tabulary.functions.numbers import plain_decimal
 from tabulary.functions.text import FORMULA_START, escape_formula
 from tabulary.operators import grid
-from tabulary.operators.reshape import project
+from tabulary.operators.reshape import constant, stack
+from tabulary.plans.prices import PRICE_INDEXES, PriceIndex
 from tabulary.plans.trade import commodity
+from tabulary.runtime import concurrently
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PUBLISHED_TAB_PREFIX, current_sources
+from tabulary.sinks.history import current_sources
 from tabulary.sources import Sources
-from tabulary.sources.tabs import TAB
+
+log = logging.getLogger(__name__)
 
 
 def csv_lossless_rewrite(
@@ -57,18 +63,40 @@ def sheet_safe_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deliver_published_tabs(
+def export_price_copies(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write every office's published tabs as CSV in its own column order, for its dashboards.
+    """Save the four price indexes as CSV under the run date, and describe the copies of all dates.
 
-    A tab is the files of ``published/delivery/table=<office_id>-<tab>`` in name order; only a large
-    one has several. Returns the number of rows delivered per office and tab.
+    Nothing is published. A rerun replaces only its own date's copies. An index that fails is
+    reported and keeps no other from being saved. The figures are read back from the files.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    tabs = current_sources(spark, data_dir, warehouse).table("tab_rows")
-    lines = tabs.where(F.col("tab").startswith(PUBLISHED_TAB_PREFIX))
-    records = project(lines, "line_no", table=F.concat_ws("-", *TAB), value=csv_record("fields"))
-    in_order = records.orderBy("table", "line_no").drop("line_no")
-    warehouse.table("delivery", "text", partition="table").replace(in_order)
-    return lines.groupBy(*TAB).agg(F.expr("count_if(line_no != 0) AS row_count"))
+    feed = Sources(spark, data_dir).feed("price_feed")
+
+    def save(index: PriceIndex) -> dict | None:
+        try:
+            warehouse.snapshot(index.name, index.dated_copy(feed))
+        except Exception as error:
+            log.exception("%s could not be saved", index.name)
+            return {"job": index.name, "error": str(error)}
+        return None
+
+    def saved(index: PriceIndex) -> DataFrame:
+        columns = feed.select("office_id", *index.delivered).withColumn("date", F.lit(""))
+        return warehouse.snapshots(index.name, columns.schema).withColumn("job", F.lit(index.name))
+
+    attempts = concurrently(spark, *(partial(save, index) for index in PRICE_INDEXES))
+    failures = constant(list(filter(None, attempts)), "array<struct<job:string, error:string>>")
+    warehouse.report("export_price_copies_failed_jobs", spark.tvf.inline(failures), logging.ERROR)
+    return (
+        stack(*map(saved, PRICE_INDEXES))
+        .withColumn("date", text_date("date"))
+        .groupBy("run_date", "job", "office_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("index")).alias("blank_indexes"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.dates import text_month
+from tabulary.functions.dates import sheet_date, text_month, year_start
 from tabulary.functions.names import is_workbook
+from tabulary.functions.numbers import to_int
 from tabulary.functions.text import empty_to_null, trim
 from tabulary.operators.quality import missing_periods
 from tabulary.operators.reshape import project, stack
+from tabulary.plans.gdp import per_capita
 from tabulary.plans.prices import PRICE_INDEXES
-from tabulary.plans.property.tables import TABLES
-from tabulary.plans.trade import commodity
+from tabulary.plans.property.tables import PRICES, QUARTERLY, TABLES
+from tabulary.plans.trade import commodity, points
+from tabulary.plans.transport import PLAUSIBLE_YEARS
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import current_sources
+from tabulary.sources import Sources
 from tabulary.sources.tabs import fields_by_column
 
 # A sketch of 2**14 registers has a standard error of about 0.8%.
@@ -52,6 +56,85 @@ def check_period_gaps(
     return gaps.select("office_id", "series", "period")
 
 
+def check_freshness(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Tell which published tables have fallen behind their sources, and by how many periods.
+
+    ``pending`` counts the source's periods after the newest published one. A table can also be
+    ``ahead`` of its source, have ``no_source``, or be ``unpublished`` so far.
+    """
+    sources = current_sources(spark, data_dir, warehouse)
+    later = "filter(offered, period -> published_latest IS NULL OR period > published_latest)"
+    status = (
+        F.when(F.isnull("source_latest"), "no_source")
+        .when(F.isnull("published_latest"), "unpublished")
+        .when(F.expr("pending > 0"), "stale")
+        .when(F.expr("published_latest > source_latest"), "ahead")
+        .otherwise("current")
+    )
+    # The calendar bounds the number of distinct periods.
+    return (
+        stack(_source_periods(sources), _published_periods(sources))
+        .dropna("all", subset=["offered", "published"])
+        .groupBy("office_id", "dataset")
+        .agg(
+            F.collect_set("offered").alias("offered"), F.max("published").alias("published_latest")
+        )
+        .selectExpr(
+            "office_id",
+            "dataset",
+            "array_max(offered) AS source_latest",
+            "published_latest",
+            f"bigint(size({later})) AS pending",
+        )
+        .withColumn("status", status)
+    )
+
+
+def _source_periods(sources: Sources) -> DataFrame:
+    """The periods that each table's own job would be offered."""
+    feed = sources.feed("price_feed")
+    editions = per_capita.read_editions(sources, sources.workbooks(per_capita.FOLDER))
+    offers = [
+        *((index.tab, index.incoming(feed), F.trunc("date", "month")) for index in PRICE_INDEXES),
+        (points.TAB, points.read_releases(sources, sources.workbooks(points.FOLDER)), "date"),
+        (
+            commodity.TABLE,
+            commodity.read_exports(sources, sources.files(commodity.FOLDER)),
+            "month",
+        ),
+        (per_capita.TAB, editions, year_start("year")),
+        *((table.live_tab, table.workbooks(sources), "release") for table in TABLES),
+    ]
+    return stack(
+        *(
+            project(rows, "office_id", dataset=F.lit(name), offered=when)
+            for name, rows, when in offers
+        )
+    )
+
+
+def _published_periods(sources: Sources) -> DataFrame:
+    monthly, yearly = [index.tab for index in PRICE_INDEXES], [per_capita.TAB, PRICES.live_tab]
+    quarterly = [table.live_tab for table in TABLES if table.months == QUARTERLY]
+    tabs = sources.tab(
+        *monthly, *yearly, *quarterly, points.TAB, month="date", day="Date", year="Year"
+    )
+    trade = project(
+        sources.table(commodity.TABLE), "office_id", "month", tab=F.lit(commodity.TABLE)
+    )
+    # Tables have few distinct date texts, so only those are parsed.
+    texts = stack(tabs.drop("line_no", "fields"), trade).distinct()
+    tab, year = F.col("tab"), to_int("year")
+    published = (
+        F.when(tab.isin(yearly), year_start(F.when(year.between(*PLAUSIBLE_YEARS), year)))
+        .when(tab.isin(quarterly), F.trunc(sheet_date("day"), "quarter"))
+        .otherwise(text_month(F.when(tab == points.TAB, F.col("day")).otherwise(F.col("month"))))
+    )
+    return project(texts, "office_id", dataset="tab", published=published)
+
+
 def approx_column_cardinality(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -5,19 +5,14 @@ Every load is safe to repeat, so recovering from a stop just means running the s
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import timedelta
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.dates import text_date
 from tabulary.jobs import JOBS, SCHEDULED, Job
-from tabulary.operators.reshape import constant, stack
-from tabulary.plans import prices
-from tabulary.runtime import concurrently
+from tabulary.operators.reshape import constant
+from tabulary.plans.delivery import deliver
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 
@@ -53,10 +48,25 @@ def select_jobs(names: Sequence[str] = ()) -> list[Job]:
 
 
 def run_jobs(
-    jobs: Sequence[Job], data_dir: str, warehouse: Warehouse, keep_going: bool = False
+    jobs: Sequence[Job], data_dir: str, warehouse: Warehouse, keep_going: bool = False, **settings
 ) -> list[Outcome]:
-    """Run and publish ``jobs``. After a failure the rest do not run, unless ``keep_going``."""
-    return _run_each(jobs, lambda job: job.run(warehouse.spark, data_dir, warehouse), keep_going)
+    """Run and publish ``jobs``. After a failure the rest do not run, unless ``keep_going``.
+
+    Each job gets those ``settings`` that it takes. The CSV tables of the jobs that went well are
+    then delivered together; if that fails, so have they.
+    """
+    spark = warehouse.spark
+    outcomes = _run_each(
+        jobs, lambda job: job.run(spark, data_dir, warehouse, **settings), keep_going
+    )
+    done = [job for job, outcome in zip(jobs, outcomes) if outcome.status == "ok"]
+    if due := {job.name: job.delivers for job in done if job.delivers}:
+        try:
+            deliver(list(due.values()), Sources(spark, data_dir), warehouse)
+        except Exception:
+            log.exception("The delivery of CSV tables failed")
+            return [Outcome(*each[:2], "failed") if each.job in due else each for each in outcomes]
+    return outcomes
 
 
 def export_jobs(jobs: Sequence[Job], data_dir: str, warehouse: Warehouse) -> list[Outcome]:
@@ -101,40 +111,3 @@ def refresh_all_datasets(
     columns = "job:string, position:int, status:string, result_rows:bigint, changed_rows:bigint"
     summary = constant([outcome._asdict() for outcome in outcomes], f"array<struct<{columns}>>")
     return spark.tvf.inline(summary)
-
-
-def export_dated_snapshots(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    days_back: Sequence[int] = (7, 0, 0),
-) -> DataFrame:
-    """Save the four price indexes as dated CSV copies without publishing, and describe the files.
-
-    One export is made for each of ``days_back`` from the run date. By default that is the week
-    before and then the run date twice, so the figures, which are read from the files, show that a
-    rerun replaces its own date's copy and leaves earlier ones alone. An index that fails does not
-    keep the other three from being saved.
-    """
-    warehouse = warehouse or Warehouse.trial(spark)
-    feed = Sources(spark, data_dir).feed("price_feed")
-    copies = {index.name: index.dated_copy(feed) for index in prices.PRICE_INDEXES}
-    for days in days_back:
-        day = replace(warehouse, run_date=warehouse.run_date - timedelta(days))
-        concurrently(spark, *(partial(day.snapshot, name, rows) for name, rows in copies.items()))
-    saved = stack(
-        *(
-            warehouse.snapshots(name, rows.schema).withColumn("job", F.lit(name))
-            for name, rows in copies.items()
-        )
-    )
-    return (
-        saved.withColumn("date", text_date("date"))
-        .groupBy("run_date", "job", "office_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("index")).alias("blank_indexes"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-    )

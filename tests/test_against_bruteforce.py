@@ -1,6 +1,5 @@
 """Every job against its row-by-row version, on hand-built and on randomly damaged tables."""
 
-import json
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -10,7 +9,8 @@ import pytest
 
 from tabulary import runner
 from tabulary.jobs import JOBS
-from tests import bruteforce, small_office
+from tabulary.sources import catalog
+from tests import bruteforce, events, small_office
 from tests.bruteforce import values as v
 from tests.bruteforce.tables import is_workbook
 from tests.compare import assert_same_rows
@@ -18,8 +18,7 @@ from tests.damage import Damage
 from tests.inputs import Inputs
 
 FUNCTIONS = {job.name: job.function for job in JOBS} | {
-    "refresh_all_datasets": runner.refresh_all_datasets,
-    "export_dated_snapshots": runner.export_dated_snapshots,
+    "refresh_all_datasets": runner.refresh_all_datasets
 }
 EXACT = [name for name in FUNCTIONS if bruteforce.find(name)]
 
@@ -33,7 +32,13 @@ def tables(request, sample_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, tables):
+def log_start(spark, event_log):
+    """Where the plans of this module begin in the session's event log."""
+    return events.position(spark, event_log)
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables, log_start):
     """Each job's rows as a future. Several jobs run at a time, since one leaves most cores idle."""
 
     def run(function):
@@ -51,12 +56,17 @@ def test_job_gives_the_same_rows(job, results, tables):
     assert_same_rows(rows, bruteforce.find(job)(tables))
 
 
-@pytest.mark.parametrize(
-    "job", ["ppi_refresh", "house_prices", "population_labelled", "check_unique_keys"]
-)
-def test_job_gives_the_same_rows_when_nothing_fits_a_broadcast(job, shuffling, tables):
-    rows = FUNCTIONS[job](shuffling, tables.folder).collect()
-    assert_same_rows(rows, bruteforce.find(job)(tables))
+def test_jobs_give_the_same_rows_when_nothing_fits_a_broadcast(shuffling, tables, monkeypatch):
+    """The jobs are chosen so that every reader of workbooks and every layout vocabulary is used."""
+    jobs = """ppi_refresh house_prices population_labelled check_unique_keys inbox_catalog
+        census_subdistrict gdp_per_capita_editions trade_point_releases commodity_releases
+        sales_releases unsold_releases launch_releases inferred_population population_by_state
+        graduates_by_sector absolute_poverty""".split()
+    monkeypatch.setattr(catalog, "MAX_BROADCAST_BYTES", 0)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(lambda job: FUNCTIONS[job](shuffling, tables.folder).collect(), jobs))
+    for job, rows in zip(jobs, found):
+        assert_same_rows(rows, bruteforce.find(job)(tables))
 
 
 def test_failures_name_exactly_the_offices_without_rows(results, tables):
@@ -107,7 +117,7 @@ def test_folders_of_held_out_workbooks_are_predicted_well(spark, sample_dir):
     assert statistics.fmean(row.misfiled for row in rows) < 0.05
 
 
-def test_no_plan_pairs_all_rows_or_orders_them_in_one_task(results, event_log):
+def test_no_plan_pairs_all_rows_or_orders_them_in_one_task(spark, results, event_log, log_start):
     for result in results.values():
         result.result()
     found = defaultdict(list)
@@ -120,11 +130,8 @@ def test_no_plan_pairs_all_rows_or_orders_them_in_one_task(results, event_log):
         for child in node["children"]:
             visit(child, name in ("Window", "Sort") or (needs_order and name != "Exchange"))
 
-    (log,) = event_log.glob("[!.]*")
-    with log.open() as events:
-        for event in events:
-            if "SQLExecutionStart" in event[:100] and event.endswith("\n"):
-                visit(json.loads(event)["sparkPlanInfo"], needs_order=False)
+    for event in events.since(spark, event_log, log_start, "SQLExecutionStart"):
+        visit(event["sparkPlanInfo"], needs_order=False)
     assert found["Window"]
     for name in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SingleTask"):
         assert not found[name]
