@@ -33,5 +33,6 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("n"))
+    neighbours = F.min("root").alias("lowest"), F.count("*").alias("n")
+    nodes = _both_ways(edges).groupBy("node").agg(*neighbours)
     return nodes.where("lowest < node AND n > 1").count() == 0

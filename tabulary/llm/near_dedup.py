@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tabulary.llm.batches import Batches, long_lists, map_batches, mix
 from tabulary.llm.corpus import beside, broadcast_if_small, doc_id, identity, stored, text_bytes
-from tabulary.llm.set_join import similar_components
+from tabulary.llm.set_join import similar_components, similar_pairs
 from tabulary.operators.joins import join_spread, salts_used, with_group_totals
 
 SHINGLE_WORDS = 5
@@ -32,24 +32,8 @@ def near_duplicates(
     ``leader`` is the ``doc`` that has it. A null or wordless text has no shingles and links with
     nothing. Repeated rows each count in ``component_size``.
     """
-    texts = docs.select(doc_id(), identity(), text_bytes())
-    profiles = stored(_shingled(texts, shingle_words, share=0).drop("elements"))
-    # Documents with equal sets go through the join as one.
-    distinct = stored(
-        profiles.where("size > 0")
-        .groupBy("high", "low", "size")
-        .agg(
-            F.min(F.struct("doc", "doc_id")).alias("first"),
-            F.count("*").alias("copies"),
-            salts_used(["doc"]).alias("doc_salts"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    hopeful = broadcast_if_small(stored(_could_link(distinct, texts, shingle_words, percent)))
-    sets = _shingled(texts.join(hopeful, "doc").select("node", "data"), shingle_words, share=1)
-    roots = similar_components(
-        stored(sets.select("node", "size", "elements").dropDuplicates(["node"])), percent, boundary
-    )
+    profiles, distinct, sets = _sets_of(docs, shingle_words, percent)
+    roots = similar_components(sets, percent, boundary)
     classes = with_group_totals(
         distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")),
         ["root"],
@@ -57,7 +41,7 @@ def near_duplicates(
         F.min("first").alias("leader"),
         F.sum("copies").alias("members"),
     )
-    classes = classes.select("high", "low", "leader", "members", F.col("doc_salts").alias("salts_used"))
+    classes = classes.selectExpr("high", "low", "leader", "members", "doc_salts AS salts_used")
     return join_spread(profiles, classes, ["high", "low"], ["doc"], "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -68,6 +52,24 @@ def near_duplicates(
     )
 
 
+def near_duplicate_links(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which set each document has.
+
+    A set goes by the smallest id that has it. Links are ``set_a`` and ``set_b``; the second table
+    has ``doc_id`` and ``set_id`` for each row with shingles. Links grow with the square of a group
+    of near copies, so use ``near_duplicates`` where the groups are enough.
+    """
+    profiles, distinct, sets = _sets_of(docs, shingle_words, percent)
+    links = similar_pairs(sets, percent)
+    for end in "ab":
+        links = links.join(distinct.selectExpr(f"node AS {end}", f"first.doc_id AS set_{end}"), end)
+    names = distinct.selectExpr("high", "low", "first.doc_id AS set_id", "doc_salts AS salts_used")
+    members = join_spread(profiles, names, ["high", "low"], ["doc"])
+    return links.select("set_a", "set_b"), members.select("doc_id", "set_id")
+
+
 def keep_one_per_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -91,8 +93,27 @@ def shingle_hashes(data: bytes, shingle_words: int) -> np.ndarray:
     return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
+def _sets_of(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, ...]:
+    """Each row's set by its digest, the distinct sets, and the elements of those that may link."""
+    texts = docs.select(doc_id(), identity(), text_bytes())
+    profiles = stored(_shingled(texts, shingle_words, share=0).drop("elements"))
+    distinct = stored(
+        profiles.where("size > 0")
+        .groupBy("high", "low", "size")
+        .agg(
+            F.min(F.struct("doc", "doc_id")).alias("first"),
+            F.count("*").alias("copies"),
+            salts_used(["doc"]).alias("doc_salts"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    hopeful = broadcast_if_small(stored(_could_link(distinct, texts, shingle_words, percent)))
+    sets = _shingled(texts.join(hopeful, "doc").select("node", "data"), shingle_words, share=1)
+    return profiles, distinct, stored(sets.drop("high", "low").dropDuplicates(["node"]))
+
+
 def _shingled(rows: DataFrame, shingle_words: int, share: float) -> DataFrame:
-    """``rows`` with ``data`` replaced by its set: ``size``, digest (``high``, ``low``), ``elements``.
+    """Replace ``data`` by its set's ``size``, digest (``high``, ``low``) and ``elements``.
 
     ``elements`` lists those whose hash lies in the lowest ``share`` of all hashes.
     """
@@ -112,7 +133,9 @@ def _shingled(rows: DataFrame, shingle_words: int, share: float) -> DataFrame:
             )
 
     others = rows.drop("data").schema.toDDL()
-    return map_batches(rows, work, f"{others}, size long, high long, low long, elements array<long>")
+    return map_batches(
+        rows, work, f"{others}, size long, high long, low long, elements array<long>"
+    )
 
 
 def _could_link(

@@ -4,10 +4,6 @@ With elements ordered from rare to frequent, two similar sets share at least two
 short prefixes. Small sets find each other by enumerating the two-element subsets of their prefix.
 Large sets scan the inverted lists of their prefix and count hits. The size that parts the two is
 chosen by cost, and every candidate is verified on its whole sets.
-
-The result is the components, not every link, and that keeps large groups of near copies cheap: the
-members of a crowded list are first compared with one pivot each, and sets that are already
-connected are never paired again.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,20 +20,35 @@ LIST_BLOCK = 1024
 SUBSET_COST = 16
 
 
-def similar_components(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
-    """``connected_components`` of the links between sets with ``percent`` or more in common.
+def similar_pairs(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
+    """Every pair of nodes ``a`` > ``b`` whose sets share ``percent`` or more of their union.
 
     ``sets`` is a stored table of distinct sets: ``node``, ``size`` and ``elements``. Sets smaller
     than ``boundary`` count as small; it changes the cost but never the result.
     """
-    if not 50 < percent <= 100:
-        raise ValueError("The threshold must be above 50 and at most 100 percent")
+    unconnected = stored(_prefixes(sets, percent)).withColumn("root", F.col("node"))
+    return _links_between_roots(unconnected, sets, percent, boundary)
+
+
+def similar_components(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
+    """The ``connected_components`` of ``similar_pairs``, without finding links that add nothing.
+
+    The members of a crowded list are first compared with one pivot each, and sets that this
+    connects are never paired again. A large group of near copies thus costs about its size.
+    """
     prefixes = stored(_prefixes(sets, percent))
     crowds = connected_components(_verified(_pivot_pairs(prefixes), sets, percent))
     labelled = prefixes.join(crowds, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    entries = stored(_contested(stored(labelled), percent))
-    boundary = cheapest_boundary(entries) if boundary is None else boundary
+    links = _links_between_roots(stored(labelled), sets, percent, boundary)
+    return connected_components(links.union(crowds))
+
 
+def _links_between_roots(
+    prefixes: DataFrame, sets: DataFrame, percent: int, boundary: int | None
+) -> DataFrame:
+    """The heavy-light join itself: all links between sets whose ``root`` differs."""
+    entries = stored(_contested(prefixes, percent))
+    boundary = cheapest_boundary(entries) if boundary is None else boundary
     small = _contested(stored(_subsets(entries.where(F.col("size") < boundary))), percent)
     within_reach = entries.where(100 * F.col("size") >= percent * boundary)
     by_subsets = _meetings(small, percent).select("a", "b", F.lit(2).alias("hits"))
@@ -48,7 +59,7 @@ def similar_components(sets: DataFrame, percent: int, boundary: int | None = Non
         .agg(F.sum("hits").alias("hits"))
         .where("hits >= 2")
     )
-    return connected_components(_verified(candidates, sets, percent).union(crowds))
+    return _verified(candidates, sets, percent)
 
 
 def cheapest_boundary(entries: DataFrame) -> int:
@@ -74,6 +85,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ``reach`` is the largest overlap that is possible if the entry is the second common element.
     Two sets can only link if each one's ``slack`` is at least ``percent`` times the other's size.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("The threshold must be above 50 and at most 100 percent")
     elements = sets.select("node", "size", F.explode("elements").alias("key"))
     shared = with_group_totals(
         elements, ["key"], ["node"], F.count("*").alias("uses"), having="uses > 1"
@@ -152,7 +165,8 @@ def _meetings(entries: DataFrame, percent: int) -> DataFrame:
         return [F.col("key"), fields, block.alias("block")]
 
     blocks = F.ceil(F.col("length") / LIST_BLOCK)
-    visitors = entries.where("outsider").select(side("x", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    visitors = entries.where("outsider").select(side("x", every_block))
     members = entries.select(side("y", F.pmod(F.xxhash64("node"), blocks)))
     return (
         visitors.join(members, ["key", "block"])

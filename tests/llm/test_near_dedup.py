@@ -5,20 +5,25 @@ import pytest
 
 from tabulary.llm import set_join
 from tabulary.llm.components import connected_components
-from tabulary.llm.near_dedup import keep_one_per_group, near_duplicates
+from tabulary.llm.near_dedup import keep_one_per_group, near_duplicate_links, near_duplicates
 from tests.llm.samples import bag, odd_rows, prose, table
 
 
+def shingles_of(text):
+    words = tuple((text or "").encode().lower().split())
+    return frozenset(words[n : n + 5] for n in range(max(len(words) - 4, 1)) if words)
+
+
+def are_linked(a, b):
+    common = len(a & b)
+    return common and 100 * common >= 75 * (len(a) + len(b) - common)
+
+
 def components(rows):
     """Compare all pairs of rows."""
-    sets = []
-    for _, text in rows:
-        words = tuple((text or "").encode().lower().split())
-        sets.append({words[n : n + 5] for n in range(max(len(words) - 4, 1))} if words else set())
-    groups = [{n} for n in range(len(rows))]
+    sets, groups = [shingles_of(text) for _, text in rows], [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
-        common = len(sets[a] & sets[b])
-        if common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+        if are_linked(sets[a], sets[b]):
             for member in (united := groups[a] | groups[b]):
                 groups[member] = united
     for (number, _), shingles, group in zip(rows, sets, groups):
@@ -35,7 +40,9 @@ def drifting_copies():
             words = list(chance.choice(members))
             for _ in range(chance.randint(0, 1 + size // 30)):
                 at = chance.choice([0, len(words), chance.randint(0, len(words))])
-                words[at : at + chance.randint(0, 2)] = chance.choices("xyZz", k=chance.randint(0, 2))
+                words[
+                    at : at + chance.randint(0, 2)
+                ] = chance.choices("xyZz", k=chance.randint(0, 2))
             members.append(words)
         texts += [chance.choice([" ", "\n ", "\t"]).join(words) for words in members]
     texts += [f"{prose(77, 60)} {prose(100 + n, 4 + n // 2)}" for n in range(30)]
@@ -51,6 +58,16 @@ def test_components_equal_those_of_all_pairs_wherever_the_boundary_lies(spark, b
     assert bag(found) == bag(components(rows))
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rows, names = drifting_copies(), {}
+    for number, text in rows:
+        names.setdefault(shingles_of(text), number)
+    links, members = near_duplicate_links(table(spark, rows))
+    expected = [(names[a], names[b]) for a, b in combinations(names, 2) if are_linked(a, b)]
+    assert bag(map(sorted, links.collect())) == bag(expected)
+    assert bag(members) == bag((n, names[shingles_of(text)]) for n, text in rows if text.split())
+
+
 def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
     compared, verify = [], set_join._verified
 
