@@ -145,12 +145,16 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, hot_anchor: int) -> DataFra
         return pa.table(dict(zip(("slot", "start", "stop"), spans.reshape(-1, 3).T)))
 
     wanted = texts.join(broadcast_if_small(suspects, 8 * (F.size("keys") + F.size("hot"))), "doc")
-    runs = map_batches(wanted.drop("doc"), sort, "run binary, kind int, part long")
+    # What a task settles itself depends on the order of its rows, which a retry must repeat.
+    ordered = wanted.drop("doc").sortWithinPartitions("slot")
+    runs = map_batches(ordered, sort, "run binary, kind int, part long")
     pieces = runs.groupBy("kind", "part").applyInArrow(merge, "slot long, start long, stop long")
 
     in_order = Window.partitionBy("slot").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct(F.min("start").cast("int").alias("start"), F.max("stop").cast("int").alias("stop"))
+    span = F.struct(
+        F.min("start").cast("int").alias("start"), F.max("stop").cast("int").alias("stop")
+    )
     by_slot = (
         pieces.withColumn("apart", F.col("start") > reached)
         .withColumn("stretch", F.count_if("apart").over(in_order))
@@ -164,7 +168,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, hot_anchor: int) -> DataFra
 
 
 def _shared_anchors(texts: DataFrame, min_bytes: int, hot_anchor: int) -> DataFrame:
-    """Each ``doc`` with anchors that occur twice: a ``slot`` for it, their ``keys``, the ``hot`` ones."""
+    """Each ``doc`` with anchors that recur: its ``slot``, their ``keys``, and the ``hot`` ones."""
 
     def keys_of(data: bytes) -> np.ndarray:
         blocks = [block[0] for block in anchors(data, min_bytes)]
@@ -177,7 +181,7 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, hot_anchor: int) -> DataFr
             keys = long_lists([keys_of(data) for data in batch["data"].to_pylist()])
             yield pa.record_batch({"doc": batch["doc"], "keys": keys})
 
-    listed = stored(map_batches(texts, work, f"{texts.select('doc').schema.toDDL()}, keys array<long>"))
+    listed = stored(map_batches(texts, work, "doc struct<id: long, key: long>, keys array<long>"))
     shared = with_group_totals(
         listed.select("doc", F.explode("keys").alias("key")),
         ["key"],
