@@ -200,7 +200,9 @@ class Words:
         return np.concatenate(owners), np.concatenate(buckets)
 
 
-def viterbi(scores: np.ndarray, kinds: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(
+    scores: np.ndarray, kinds: np.ndarray, counts: np.ndarray, penalty: float
+) -> np.ndarray:
     """The best label of each word, for texts of ``counts`` words that lie end to end.
 
     ``scores[kinds[i]]`` has word i's score under each label. All texts advance together, longest
@@ -210,16 +212,23 @@ def viterbi(scores: np.ndarray, kinds: np.ndarray, counts: np.ndarray, penalty:
     firsts = (counts.cumsum() - counts)[order]
     running = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0))).tolist()
     behind = np.zeros((len(counts), scores.shape[1]), scores.dtype)
-    trail = []
+    # Stored step after step: the best label so far, and the labels not worth leaving for it.
+    leaders, can_stay = np.zeros(len(kinds), int), np.zeros((len(kinds), scores.shape[1]), bool)
+    at = 0
     for step, texts in enumerate(running):
-        words = firsts[:texts] + step
-        behind = np.maximum(behind[:texts], -penalty) + scores[kinds[words]]
+        behind = np.maximum(behind[:texts], -penalty) + scores[kinds[firsts[:texts] + step]]
         behind -= behind.max(axis=1, keepdims=True)
-        trail.append((words, behind.argmax(axis=1), behind >= -penalty))
-    labels, later, rows = np.zeros(len(kinds), int), np.zeros(0, int), np.arange(len(counts))
-    for words, leaders, can_stay in reversed(trail):
-        np.copyto(leaders[: len(later)], later, where=can_stay[rows[: len(later)], later])
-        labels[words] = later = leaders
+        leaders[at : at + texts] = behind.argmax(axis=1)
+        can_stay[at : at + texts] = behind >= -penalty
+        at += texts
+    labels, later = np.zeros(len(kinds), int), np.zeros(0, int)
+    for step in reversed(range(len(running))):
+        at -= running[step]
+        chosen = leaders[at : at + running[step]]
+        np.copyto(
+            chosen[: len(later)], later, where=can_stay[np.arange(at, at + len(later)), later]
+        )
+        labels[firsts[: len(chosen)] + step] = later = chosen
     return labels
 
 

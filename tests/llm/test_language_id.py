@@ -37,8 +37,8 @@ def test_viterbi_finds_the_best_labelling():
 
 
 def test_spans_follow_passages_and_scripts_but_not_single_words(spark, model):
-    parts = [(name, prose(70 + size, size, SYLLABLES[name])) for name, size in
-             [("aa", 40), ("bb", 15), ("cc", 1), ("dd", 3), ("aa", 12)]]
+    sizes = [("aa", 40), ("bb", 15), ("cc", 1), ("dd", 3), ("aa", 12)]
+    parts = [(name, prose(70 + size, size, SYLLABLES[name])) for name, size in sizes]
     mixed = ", ".join(text for _, text in parts)
     rows = [(1, mixed), (2, f"{prose(1, 20)} Schungkeit {prose(2, 20).upper()}")]
     found = {row.doc_id: row for row in identify_languages(table(spark, rows), model).collect()}
