@@ -5,8 +5,10 @@ lengths and sources, and no source or group of copies can make one large.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,9 @@ def pack_documents(
     Without it, identical texts form a cluster. A null or empty text takes one token.
     """
     clusters = F.col(cluster) if cluster else F.xxhash64(whole_text())
-    rows = docs.select(doc_id(), F.col("source").cast("string"), clusters.alias("cluster"), text_bytes())
+    rows = docs.select(
+        doc_id(), F.col("source").cast("string"), clusters.alias("cluster"), text_bytes()
+    )
     sized = encoder.count(rows).withColumn("n_tokens", F.col("n_tokens") + 1)
     return pack(sized, capacity, max_per_source)
 
@@ -50,7 +54,7 @@ def pack(
     its ``n_tokens``, its ``bin_id`` and its ``bin_offset``. Only an item longer than a bin is cut,
     into full bins and a rest. No bin holds two pieces of one cluster, or more than
     ``max_per_source`` of one source; a null source or cluster conflicts with nothing. Repeated
-    rows are each placed, equal lengths go in hash order, and an item without tokens has no piece.
+    rows are each placed, ties go in hash order, and an item without tokens has no piece.
     """
     starts = F.sequence(F.lit(0), F.col("n_tokens").cast("bigint") - 1, F.lit(capacity))
     pieces = (
@@ -70,7 +74,7 @@ def pack(
     pooled = numbered.withColumn("pool", F.expr(f"`offset` DIV {pool_pieces}"))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("n_tokens", "descending"), ("offset", "ascending")])
+        pool = _hardest_first(pool, capacity)
         columns = (pool[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
         bins, starts = zip(*best_fit(*columns, capacity, max_per_source))
         first_bin = pool["pool"][0].as_py() * pool_pieces
@@ -116,6 +120,18 @@ def best_fit(
     return placed
 
 
+def _hardest_first(pool: pa.Table, capacity: int) -> pa.Table:
+    """Order pieces by their share of a bin plus the share of the pool that they conflict with.
+
+    By length alone, the short pieces of a large source would come last and need a bin each.
+    """
+    weight = pool["n_tokens"].to_numpy() / capacity
+    for values in (pool["source"].to_pylist(), pool["cluster"].to_pylist()):
+        uses = Counter(value for value in values if value is not None)
+        weight += np.array([uses[value] for value in values]) / len(values)
+    return pool.take(np.lexsort((pool["offset"].to_numpy(), -weight)))
+
+
 def _bits(values: Sequence) -> list[int]:
     """A bit of its own for each distinct value, and none for null."""
     bits = {value: 1 << n for n, value in enumerate(dict.fromkeys(values))} | {None: 0}

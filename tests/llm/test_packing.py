@@ -54,7 +54,8 @@ def test_bins_are_full_and_free_of_conflicts_despite_a_hot_source_and_cluster(sp
 
 
 def test_every_token_of_odd_rows_is_placed_and_copies_stay_apart(spark):
-    library, expected, found = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), Counter(), Counter()
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    expected, found = Counter(), Counter()
     for number, text in odd_rows():
         expected[number] += len(library.encode(text or "", add_special_tokens=False)) + 1
     pieces = pack_documents(table(spark, odd_rows()), word_encoder(spark)).collect()
