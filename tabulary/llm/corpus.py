@@ -48,7 +48,7 @@ def identity() -> Column:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize``, and let Spark release the shuffles behind the table, which nothing reads again.
+    """``materialize``, and let Spark release the shuffles that nothing will read again.
 
     Otherwise a job of many steps holds all their shuffle files until the next garbage collection.
     """
@@ -71,7 +71,7 @@ def broadcast_if_small(rows: DataFrame, array_bytes: Column | int = 0) -> DataFr
 
 
 def beside(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``results`` on ``doc``. Input rows travel as the struct ``row``, so no name can clash."""
+    """Join ``results`` on ``doc``. Rows travel as the struct ``row``, so no name can clash."""
     return docs.select(F.struct("*").alias("row"), identity()).join(results, "doc", how)
 
 

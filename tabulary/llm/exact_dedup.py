@@ -124,7 +124,7 @@ def _entries(batches: Batches) -> Iterator[tuple[bytes, Tally]]:
 
 
 class _Node:
-    """The bytes on the edge that leads here, and what lies below. Spilled nodes have no children."""
+    """The bytes on the edge to here, and what lies below; ``children`` is None once spilled."""
 
     __slots__ = ("edge", "children", "tally", "size")
 

@@ -55,7 +55,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHAR
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_lines``, ``n_removed``, ``runs`` and the ``text`` left.
+    """One row per input row: ``doc_id``, ``n_lines``, ``n_removed``, ``runs`` and ``text``.
 
     A null text counts as empty, which is one line. Rows equal in id and text are one document and
     each get its result.
@@ -63,7 +63,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
     rows = docs.select(doc_id(), identity(), whole_text())
     joined = rows.join(_runs_by_document(docs, min_lines, min_chars), "doc", "left")
     n_lines = F.regexp_count("text", F.lit("\n")) + 1
-    kept = F.aggregate(gaps(F.col("runs"), F.col("n_lines"), lambda _, n: n), F.lit(0), lambda a, b: a + b)
+    lengths = gaps(F.col("runs"), F.col("n_lines"), lambda _, length: length)
+    kept = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
     return joined.withColumn("n_lines", n_lines).select(
         "doc_id",
         F.col("n_lines").cast("bigint"),
@@ -116,7 +117,8 @@ def _recurring_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFra
             }
         )
         .where("long_enough")
-        .select("doc", "line", "high", "low", "chars", "chars_so_far", "rest", F.lit(1).alias("one"))
+        .select("doc", "line", "high", "low", "chars", "chars_so_far", "rest")
+        .withColumn("one", F.lit(1))
     )
     numbered = offsets(stretches, ["doc.id", "doc.key", "line"], "one")
     return stored(numbered.withColumnRenamed("offset", "at").drop("one"))

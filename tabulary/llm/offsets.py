@@ -36,5 +36,6 @@ def offsets_by_block(
 def offsets(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
     """Add ``offset``: the total ``size`` of all earlier rows. Reads ``rows`` twice."""
     # Range bounds come from a sample, so they are fixed on storage before two branches use them.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     return offsets_by_block(ranges, F.lit(0), F.col("_range"), order, size).drop("_range")

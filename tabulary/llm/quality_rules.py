@@ -4,13 +4,14 @@ Everything here is built-in expressions. Texts are measured where they are read;
 are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.llm.corpus import WORD, broadcast_if_small, doc_id, identity, let, whole_text
-from tabulary.operators.joins import join_spread, salts_used
+from tabulary.operators.joins import join_null_safe, join_spread, salts_used
 from tabulary.runtime import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -59,11 +60,10 @@ def keep_good_documents(
     docs: DataFrame, limits: Limits = Limits(), host: str = "source"
 ) -> DataFrame:
     """The input rows that ``judge_documents`` keeps, unchanged."""
-    rejected = materialize(judge_documents(docs, limits, host).where("NOT kept").select("doc", "host"))
+    rejected = judge_documents(docs, limits, host).where("NOT kept").select("doc", "host")
+    unwanted = broadcast_if_small(materialize(rejected), F.zeroifnull(F.octet_length("host")))
     rows = docs.select(F.struct("*").alias("row"), identity(), _host(host))
-    key = F.struct("doc", "host").cast("string").alias("key")
-    unwanted = broadcast_if_small(rejected.select(key), F.octet_length("key"))
-    return rows.select("row", key).join(unwanted, "key", "left_anti").select("row.*")
+    return join_null_safe(rows, unwanted, ["doc", "host"], "left_anti").select("row.*")
 
 
 def judge_hosts(ruled: DataFrame, limits: Limits) -> DataFrame:
@@ -153,7 +153,7 @@ def _repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _recurring(entries: Column, key) -> Column:
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries that share their ``key`` with another. Entries must sort by that key first."""
 
     def twins(ordered: Column) -> Column:

@@ -62,7 +62,7 @@ def prefix_intervals(levels: list[DataFrame]) -> DataFrame:
 
     An interval starts at rank ``left`` and holds suffixes that share ``depth`` symbols, of which
     ``first`` is the earliest. A child is named by its own earliest suffix, ``at``. The end of a
-    sequence counts as a symbol too, so equal suffixes form an interval of their own, marked ``whole``.
+    sequence counts as a symbol too, so equal suffixes form their own interval, marked ``whole``.
 
     All distinct suffixes start in the root. Going down the levels, those children of an interval
     that agree in their next 2**k symbols move into a deeper one, and their earliest stays behind to
@@ -98,12 +98,8 @@ def _descend(children: DataFrame, level: DataFrame, step: int) -> DataFrame:
         F.min("rank").alias("lowest"),
         F.count("*").alias("size"),
     )
-    moved = grouped.selectExpr(
-        "at",
-        "rest",
-        f"""inline(array_compact(array(
-            if(at = earliest, struct(lowest AS rank, left, depth, first), NULL),
-            if(size > 1, struct(rank, lowest AS left, depth + {step} AS depth, earliest AS first), NULL)
-        )))""",
-    )
+    stays = "if(at = earliest, struct(lowest AS rank, left, depth, first), NULL)"
+    deeper = f"struct(rank, lowest AS left, depth + {step} AS depth, earliest AS first)"
+    places = f"inline(array_compact(array({stays}, if(size > 1, {deeper}, NULL))))"
+    moved = grouped.selectExpr("at", "rest", places)
     return moved.unionByName(probed.where("block IS NULL").drop("block"))

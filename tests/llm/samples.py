@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "doc row data key kept score runs spans edited host size node slot ids n_tokens n_words cluster "
-    "count leads start at rank salt _salt"
+    "doc row data key kept score runs spans edited host size node slot ids n_tokens n_words "
+    "cluster count leads start at rank salt _salt"
 ).split()
 
 
@@ -41,7 +41,9 @@ def table(spark: SparkSession, rows, columns: str = "doc_id long, text string")
     """Documents with null in the columns not given, and extra columns whose names clash."""
     docs = spark.createDataFrame(rows, columns).coalesce(3)
     usual = {"lang": "string", "source": "string", "n_chars": "bigint"}
-    absent = {name: F.lit(None).cast(kind) for name, kind in usual.items() if name not in docs.columns}
+    absent = {
+        name: F.lit(None).cast(kind) for name, kind in usual.items() if name not in docs.columns
+    }
     return docs.withColumns(absent | dict.fromkeys(CLASHING, F.lit("extra")))
 
 

@@ -16,7 +16,9 @@ def without_later_runs(rows, min_lines, min_chars):
         places = [n for n, line in enumerate(lines) if line.encode().split()]
         worded, removed = [lines[n] for n in places], set()
         for at, line in enumerate(worded):
-            matches = [os.path.commonprefix([worded[at:], other]) for other in earlier.get(line, [])]
+            matches = [
+                os.path.commonprefix([worded[at:], other]) for other in earlier.get(line, [])
+            ]
             run = max(matches, key=len, default=[])
             if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                 removed.update(range(places[at], places[at + len(run) - 1] + 1))
@@ -31,9 +33,13 @@ def test_ranks_and_intervals_equal_those_of_sorted_suffixes(spark):
     sequences = [chance.choices([-(2**62), 5, 2**62], k=chance.randint(1, 14)) for _ in range(30)]
     suffixes = [each[n:] for each in [*sequences, [5] * 9] for n in range(len(each))]
     rows = [(at, len(suffix), suffix[0], 0) for at, suffix in enumerate(suffixes)]
-    levels = double_prefixes(spark.createDataFrame(rows, "at long, rest long, high long, low long").coalesce(2))
+    levels = double_prefixes(
+        spark.createDataFrame(rows, "at long, rest long, high long, low long").coalesce(2)
+    )
     ordered = sorted(suffixes)
-    assert bag(suffix_ranks(levels).select("at", "rank")) == bag(enumerate(map(ordered.index, suffixes)))
+    assert bag(
+        suffix_ranks(levels).select("at", "rank")
+    ) == bag(enumerate(map(ordered.index, suffixes)))
 
     intervals = prefix_intervals(levels).collect()
     for left, depth, whole, first, at in intervals:
@@ -52,7 +58,12 @@ def test_later_runs_go_as_in_a_plain_search(spark, min_lines, min_chars):
     chance = random.Random(10)
     stock = ["", "  ", "}", "Yes.", "a short line", "a short line\r", prose(1, 4), prose(2, 12)]
     rows = [
-        (n, "\n".join(chance.choice([*stock, f"only {n} {k}"]) for k in range(chance.randint(1, 12))))
+        (
+            n,
+            "\n".join(
+                chance.choice([*stock, f"only {n} {k}"]) for k in range(chance.randint(1, 12))
+            ),
+        )
         for n in range(80)
     ]
     rows += [(100, rows[3][1]), (None, rows[4][1]), rows[5], *odd_rows()]

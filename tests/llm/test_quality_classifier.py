@@ -24,7 +24,8 @@ def model(spark):
         (n, "\n".join((sentence if n % 4 else junk)(10 * n + k) for k in range(1 + n % 3)))
         for n in range(400)
     ]
-    labels = [(n, int(n % 4 > 0)) for n in range(400)] + [(None, 1), (1, None), (2, 0), (9001, 1), (9004, 1)]
+    labels = [(n, int(n % 4 > 0)) for n in range(400)]
+    labels += [(None, 1), (1, None), (2, 0), (9001, 1), (9004, 1)]
     return fit_line_model(table(spark, rows + odd_rows()), spark.createDataFrame(labels, LABELS))
 
 
@@ -40,14 +41,17 @@ def test_inference_equals_a_sum_over_all_labellings():
         for path, weight in zip(paths, weights / weights.sum()):
             for step in pairwise(path):
                 expected[step] += weight
-    for found, wanted in zip(forward_backward(evidence, transitions, counts), (marginals, expected, total)):
+    for found, wanted in zip(
+        forward_backward(evidence, transitions, counts), (marginals, expected, total)
+    ):
         np.testing.assert_allclose(found, wanted)
 
 
 def test_unseen_documents_are_told_apart_and_mixed_ones_weighted_by_length(spark, model):
     rows = [(n, (sentence if n % 3 else junk)(9000 + n)) for n in range(60)]
     lines = [sentence(n, 40) for n in range(6)] + [junk(n, 20) for n in range(4)]
-    scored = {r.doc_id: r for r in score_documents(table(spark, [*rows, (99, "\n\n".join(lines))]), model).collect()}
+    docs = table(spark, [*rows, (99, "\n\n".join(lines))])
+    scored = {row.doc_id: row for row in score_documents(docs, model).collect()}
     assert all((scored[n].score >= 0.5) == (n % 3 > 0) for n in range(60))
     assert [p > 0.5 for p in scored[99].line_scores] == [True] * 6 + [False] * 4
     weighted = np.average(scored[99].line_scores, weights=list(map(len, lines)))

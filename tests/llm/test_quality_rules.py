@@ -27,7 +27,9 @@ def signals(text):
 
 def test_signals_equal_a_plain_count(spark):
     chance = random.Random(1)
-    pieces = ["a", "b", "c", "é\U0001f600", "#", "|", " ", "\x1c", " ", " ", " ", "\n", "\r", "\x0b"]
+    pieces = [
+        "a", "b", "c", "é\U0001f600", "#", "|", " ", "\x1c", " ", " ", " ", "\n", "\r", "\x0b"
+    ]
     rows = [(n, "".join(chance.choices(pieces, k=n * 3))) for n in range(150)] + odd_rows()
     judged = judge_documents(table(spark, rows))
     expected = [(number, *signals(text)) for number, text in rows]

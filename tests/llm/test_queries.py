@@ -29,7 +29,8 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.range(0).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.range(0).selectExpr("id AS doc_id", "1 AS quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     result = query(spark, str(tmp_path))
     assert result.columns[0] == "doc_id" and result.collect() == []
 
@@ -65,7 +66,8 @@ def test_quality_is_predicted_without_the_held_out_labels(spark, sample_dir, tmp
 
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, sample_dir).drop("lang", "source").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_table(spark, sample_dir).select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(scores)
 
 
