@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result before the next starts."""
+    """Apply the stages to the folder's ``documents``, storing each one's result."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
