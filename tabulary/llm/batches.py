@@ -1,10 +1,11 @@
 """Run Python over Arrow batches of bounded size, and the byte helpers that such tasks share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,6 +24,28 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+class Shared:
+    """Broadcast data, and what each Python worker builds from it for all the tasks it runs.
+
+    Spark drops both from a worker as soon as it gives that worker a task of another job.
+    """
+
+    def __init__(self, spark: SparkSession, data: Any):
+        self._broadcast = spark.sparkContext.broadcast((data, {}))
+
+    @property
+    def value(self) -> Any:
+        """The data."""
+        return self._broadcast.value[0]
+
+    def built(self, build: Callable[[Any], Any]) -> Any:
+        """``build(data)``, called on this worker's first request only."""
+        data, made = self._broadcast.value
+        if build.__qualname__ not in made:
+            made[build.__qualname__] = build(data)
+        return made[build.__qualname__]
+
+
 def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
     """Batches of bounded size from rows whose first value, a byte string, is the only large one."""
 

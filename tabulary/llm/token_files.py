@@ -34,7 +34,10 @@ from tabulary.storage import Storage
 CHUNK_IDS = 65_536
 
 _HEADER = "<IBB"
-_INDEX = "kind string, shard string, chunk long, first long, n_tokens long, byte_offset long, doc_id long"
+_INDEX = (
+    "kind string, shard string, chunk long, first long, n_tokens long, byte_offset long, "
+    "doc_id long"
+)
 _ARROW_INDEX = pa.schema(
     {"kind": pa.string(), "shard": pa.string()}
     | dict.fromkeys(("chunk", "first", "n_tokens", "byte_offset", "doc_id"), pa.int64())
@@ -64,14 +67,13 @@ def write_tokens(
     def work(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
-        encode = encoder.open()
         name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
         files, path = FileSystem.from_uri(shards)
         with files.open_output_stream(f"{path}/{name}") as stream:
             shard = _ShardWriter(stream, name, chunk_ids, plane_bits)
             for batch in chain([first], batches):
-                for number, data in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist()):
-                    shard.add(number, encode(data) + end)
+                for number, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["data"])):
+                    shard.add(number, ids + end)
                 yield shard.new_entries()
             shard.write_chunks(at_least=1)
         yield shard.new_entries()

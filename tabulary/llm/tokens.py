@@ -5,77 +5,134 @@ integers in one binary value, which is what ``numpy.frombuffer`` and training lo
 """
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tabulary.llm.batches import Batches, map_batches
+from tabulary.llm.batches import Batches, Shared, map_batches
 
 ID = np.dtype("<u4")
 
-# A task forgets what it has encoded once that takes about this much memory.
-MEMO_BYTES = 64 * 1024 * 1024
+# A worker forgets what it has encoded once that takes about this much memory.
+MEMO_BYTES = 256 * 1024 * 1024
 MEMO_ENTRY_BYTES = 130
 
+WORDS_PER_CALL = 256
+PUNCTUATION = "!#$%&*,.:;?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Memo(dict):
+    """The ids of the words or pieces that were met so far, within a bound on memory."""
+
+    _bytes = 0
+
+    def make_room(self) -> None:
+        """Forget everything if the bound has been passed."""
+        if self._bytes > MEMO_BYTES:
+            self.clear()
+            self._bytes = 0
+
+    def remember(self, words: Sequence, ids: Sequence[bytes]) -> None:
+        """Add new words with their ids."""
+        self.update(zip(words, ids))
+        self._bytes += sum(map(len, words)) + sum(map(len, ids)) + MEMO_ENTRY_BYTES * len(words)
+
+
 class TextEncoder:
     """A tokenizer file, read where the job is started and sent to the executors.
 
-    ``by_word`` declares that the tokenizer drops ASCII white space and never looks across it. Each
-    distinct word then goes through the library once per task, which is many times faster.
+    ``by_word`` declares that the tokenizer drops ASCII white space, and ends a word there and where
+    ``PUNCTUATION`` follows a letter. Each distinct word then goes through the library once per
+    worker, which is many times faster.
+
     No special tokens are added, but a text that spells one out gets its id, as in the library.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
-        self._definition: Broadcast = spark.sparkContext.broadcast(Path(path).read_bytes())
+        self._definition = Shared(spark, Path(path).read_bytes())
         self._by_word = by_word
 
-    def open(self) -> Callable[[bytes], bytes]:
-        """Inside a task: the function from a text's UTF-8 bytes to its ids."""
-        tokenizer = Tokenizer.from_buffer(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(data: bytes) -> bytes:
-            encoding = tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False)
-            return np.array(encoding.ids, ID).tobytes()
-
-        if not self._by_word:
-            return encode
-        look_up = _Memo(encode).__getitem__
-        return lambda data: b"".join(map(look_up, data.split()))
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """Inside a task: the ids of each of a batch's UTF-8 texts."""
+        library = self._definition.built(_Library)
+        return (library.by_word if self._by_word else library.whole)(texts.to_pylist())
 
     def count(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their binary column ``data`` replaced by ``n_tokens``."""
 
         def work(batches: Batches) -> Batches:
-            encode = self.open()
             for batch in batches:
-                counts = [len(encode(data)) // ID.itemsize for data in batch["data"].to_pylist()]
+                counts = [len(ids) // ID.itemsize for ids in self.encode(batch["data"])]
                 others = batch.drop_columns("data")
                 yield others.append_column("n_tokens", pa.array(counts, pa.int64()))
 
         return map_batches(rows, work, f"{rows.drop('data').schema.toDDL()}, n_tokens long")
 
 
-class _Memo(dict):
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode, self._bytes = encode, 0
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self._bytes > MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = self._encode(word)
-        self._bytes += len(word) + len(ids) + MEMO_ENTRY_BYTES
-        return ids
+class _Library:
+    def __init__(self, definition: bytes):
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._memo = Memo()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
+
+    def whole(self, texts: list[bytes]) -> list[bytes]:
+        return [self._ids(data.decode(errors="replace")).tobytes() for data in texts]
+
+    def by_word(self, texts: list[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(_with_punctuation_apart(texts))
+        words = split.values.view(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._memo.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(ids, None))
+        for first in range(0, len(new), WORDS_PER_CALL):
+            some = new[first : first + WORDS_PER_CALL]
+            ids[some] = np.array(self._encode_words(distinct[some]), object)
+        self._memo.make_room()
+        self._memo.remember(distinct[new], ids[new])
+        in_order = pa.array(ids, pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
+
+    def _encode_words(self, spellings: Sequence[bytes]) -> list[bytes]:
+        """Words of letters share one call, as long as each comes back with just one end mark."""
+        words = [word.decode(errors="replace") for word in spellings]
+        plain, found = list(filter(str.isalpha, words)), {}
+        ids = self._ids(" ".join(plain))
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID.itemsize).tolist()
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
+        return [found.get(word) or self._ids(word).tobytes() for word in words]
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID)
+
+
+def _with_punctuation_apart(texts: list[bytes]) -> pa.Array:
+    """The texts with a space wherever punctuation follows a letter, so that fewer words differ."""
+    data = b"".join(texts)
+    is_letter, is_mark = (
+        np.frombuffer(data.translate(bytes(chr(byte) in kind for byte in range(256))), bool)
+        for kind in (string.ascii_letters, PUNCTUATION)
+    )
+    cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+    spaced = np.insert(np.frombuffer(data, np.uint8), cuts, ord(" "))
+    bounds = np.cumsum([0, *map(len, texts)], dtype=np.int64)
+    buffers = [None, pa.py_buffer(bounds + np.searchsorted(cuts, bounds)), pa.py_buffer(spaced)]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)

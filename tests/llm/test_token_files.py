@@ -1,11 +1,14 @@
 import io
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tabulary.llm import tokens
 from tabulary.llm.token_files import pack_chunk, read_tokens, unpack_chunk, write_tokens
 from tabulary.llm.tokens import ID, TextEncoder, tokenizer_file
 from tests.llm.samples import bag, odd_rows, prose, table
@@ -17,19 +20,38 @@ def test_a_chunk_gives_its_ids_back(ids, plane_bits):
     assert unpack_chunk(stream).tolist() == ids and stream.read() == b"next"
 
 
+def test_encoding_by_word_equals_encoding_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 100_000)
+    pieces = [
+        *"aZéİΣ日1 \n\t\0\x1c\x85\u0301\u0338\ufb2a.,!?$'-<|", "'s", "word", "</w>", "<|endoftext|>"
+    ]
+    chance, path = random.Random(15), tokenizer_file("word_bpe_49k.json")
+    by_word, whole = TextEncoder(spark, path, by_word=True), TextEncoder(spark, path)
+    for count in (0, 1, 2000, 2000):
+        texts = ["".join(chance.choices(pieces, k=n % 20)).encode() for n in range(count)]
+        batch = pa.array(texts, pa.binary())
+        assert by_word.encode(batch) == whole.encode(batch)
+
+
 @pytest.mark.parametrize(
     ("name", "by_word", "plane_bits"),
     [("word_bpe_49k.json", True, 8), ("byte_bpe_50k.json", False, 1)],
 )
-def test_the_store_holds_the_librarys_ids_in_id_order(shuffling, tmp_path, name, by_word, plane_bits):
+def test_the_store_holds_the_librarys_ids_in_id_order(
+    shuffling, tmp_path, name, by_word, plane_bits
+):
     rows = [(n * 37 % 101, prose(n, n)) for n in range(101)] + odd_rows()
     rows += [(200, "ΟΔΟΣ It's é ́x\x0b1\x1c2\x853 <|endoftext|>a İ")]
     library, folder = Tokenizer.from_file(tokenizer_file(name)), tmp_path / "token store"
     encoder = TextEncoder(shuffling, tokenizer_file(name), by_word)
-    write_tokens(table(shuffling, rows), str(folder), encoder, 2, chunk_ids=100, plane_bits=plane_bits)
+    write_tokens(
+        table(shuffling, rows), str(folder), encoder, 2, chunk_ids=100, plane_bits=plane_bits
+    )
 
     def ids(text):
-        return np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], ID).tobytes()
+        return np.array(
+            [*library.encode(text or "", add_special_tokens=False).ids, 2], ID
+        ).tobytes()
 
     shards = sorted((folder / "shards").iterdir())
     (folder / "shards" / "00000000-left-by-a-lost-task.bin").write_bytes(b"half a chunk")
