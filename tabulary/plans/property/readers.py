@@ -248,7 +248,8 @@ def _known_launch_header(sources: Sources) -> DataFrame:
     """The letters expected in the type headers, left to right; no row if a place is unfilled."""
     entry = F.struct(F.col("code").try_cast("int").alias("place"), "code", "label")
     return (
-        sources.vocabulary("launch_header")
+        sources.vocabularies("launch_header")
+        .groupBy("vocabulary")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .where("entries.code = transform(entries, (entry, n) -> string(n + 1))")
         .selectExpr("entries.label AS label", "true AS is_known")
