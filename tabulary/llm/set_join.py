@@ -16,8 +16,8 @@ from tabulary.operators.joins import join_spread, salts_used, with_group_totals
 CROWDED_LIST = 12
 LIST_BLOCK = 1024
 
-# A subset is shuffled and sorted, which costs about as much as scanning this many list entries.
-SUBSET_COST = 16
+# Shuffling and sorting a subset or an entry costs about as much as scanning this many entries.
+SHUFFLE_COST = 16
 
 
 def similar_pairs(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
@@ -64,11 +64,12 @@ def _links_between_roots(
 
 def cheapest_boundary(entries: DataFrame) -> int:
     """The size below which enumerating subsets costs less, in total, than scanning lists."""
+    length = F.count("*")
     per_set = entries.groupBy("node", "size").agg(
-        (F.count("*") * (F.count("*") - 1) / 2).alias("subsets"),
-        F.sum(F.col("partners").cast("double")).alias("scanned"),
+        (SHUFFLE_COST * length * (length - 1) / 2).alias("as_small"),
+        (SHUFFLE_COST * length + F.sum(F.col("partners").cast("double"))).alias("as_large"),
     )
-    saving = F.sum(F.col("scanned") - SUBSET_COST * F.col("subsets")).alias("saving")
+    saving = F.sum(F.col("as_large") - F.col("as_small")).alias("saving")
     # Four classes per doubling of the size, so there are never more than 128.
     classes = per_set.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size").alias("top"), saving)
     boundary, saved, best = 0, 0.0, 0.0
