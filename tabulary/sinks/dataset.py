@@ -127,10 +127,10 @@ class Dataset:
         with self._staged(rows) as staging:
             for value in also:
                 self._storage.make_folder(f"{staging}/{self.partition}={value}")
-            staged = set(self._partitions_in(staging))
+            staged = set(self._partitions_in(staging)).difference(companions)
             if not self.exists():
                 self._commit(staging, self._next_table)
-            elif staged.difference(companions):
+            elif staged:
                 if not may_shrink and (replaced := staged.intersection(self.partitions())):
                     self._refuse_shrinking(self._load(staging, rows.schema), replaced)
                 self._commit(staging, self._next_partitions)
