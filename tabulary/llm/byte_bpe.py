@@ -4,23 +4,23 @@ A token sequence is the BPE encoding of its bytes exactly when every two neighbo
 their own, come out as those two tokens. So each byte prefix has one valid last token: the one that
 may follow the last token of what comes before it. A table of those tokens grows a byte at a time,
 can be cut back to any length, and gives the encoding when it is read backwards.
+
+Which characters count as letters follows the Unicode version of the ``regex`` package.
 """
 
 import base64
-from collections.abc import Iterable, Sequence
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabulary.llm.batches import Batches, common_prefix, map_batches
+from tabulary.llm.batches import Batches, Shared, common_prefix, map_batches
 from tabulary.llm.corpus import doc_id, text_bytes
-from tabulary.llm.tokens import ID, MEMO_BYTES, MEMO_ENTRY_BYTES
+from tabulary.llm.tokens import ID, Memo
 
 # The split pattern that the published byte-level rank files were made with.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,44 +28,39 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Where white space follows anything else, a piece ends whatever stands further off.
 _SEAM = r"\S\s"
 
+# The verdicts on this many pairs of tokens are remembered.
+MAX_PAIRS = 500_000
+
+_ENCODED = "doc_id long, ids binary"
+_DECODED = f"{_ENCODED}, data binary"
+
 
-def read_ranks(spark: SparkSession, path: str) -> Broadcast:
+def read_ranks(spark: SparkSession, path: str) -> Shared:
     """A rank file, a base64 token and its rank on each line, sent to the executors."""
     lines = [line.split() for line in Path(path).read_bytes().splitlines() if line.strip()]
-    return spark.sparkContext.broadcast({base64.b64decode(token): int(n) for token, n in lines})
+    return Shared(spark, {base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Shared) -> DataFrame:
     """One row per input row: ``doc_id`` and ``ids``. Null and empty texts have no ids.
 
     Special tokens are ordinary text. Nothing is shuffled, so null and repeated ids pass through.
     """
+    return map_batches(docs.select(doc_id(), text_bytes()), partial(_encode, ranks), _ENCODED)
 
-    def work(batches: Batches) -> Batches:
-        encoder = Encoder(ranks.value)
-        for batch in batches:
-            texts = [data.decode(errors="replace") for data in batch["data"].to_pylist()]
-            ids = pa.array(encoder.encode(texts), pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    return map_batches(docs.select(doc_id(), text_bytes()), work, "doc_id long, ids binary")
 
-
-def decode_documents(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks: Shared) -> DataFrame:
     """``doc_id``, ``ids`` and the bytes that they spell, as ``data``. Null ids count as none."""
+    return map_batches(encoded.select(doc_id(), "ids"), partial(_decode, ranks), _DECODED)
 
-    def work(batches: Batches) -> Batches:
-        spellings = _spellings(ranks.value)
-        for batch in batches:
-            decoded = [_spell(spellings, ids)[0] for ids in batch["ids"].to_pylist()]
-            yield batch.append_column("data", pa.array(decoded, pa.binary()))
 
-    return map_batches(
-        encoded.select(doc_id(), "ids"), work, "doc_id long, ids binary, data binary"
-    )
+def round_trip(docs: DataFrame, ranks: Shared) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task and not two."""
+    rows = docs.select(doc_id(), text_bytes())
+    return map_batches(rows, lambda batches: _decode(ranks, _encode(ranks, batches)), _DECODED)
 
 
-def edit_documents(edits: DataFrame, ranks: Broadcast) -> DataFrame:
+def edit_documents(edits: DataFrame, ranks: Shared) -> DataFrame:
     """``doc_id`` and ``ids`` after the characters from ``start`` to ``stop`` become ``insert``.
 
     Only the words that touch the edit are encoded again, and the result is that of encoding the
@@ -75,13 +70,13 @@ def edit_documents(edits: DataFrame, ranks: Broadcast) -> DataFrame:
     columns = ("ids", "start", "stop", "insert")
 
     def work(batches: Batches) -> Batches:
-        encoder, spellings = Encoder(ranks.value), _spellings(ranks.value)
+        encoder, spellings = ranks.built(Encoder), ranks.built(_spellings)
         for batch in batches:
             rows = zip(*(batch[name].to_pylist() for name in columns))
             ids = pa.array([_edit(encoder, spellings, *row) for row in rows], pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return map_batches(edits.select(doc_id(), *columns), work, "doc_id long, ids binary")
+    return map_batches(edits.select(doc_id(), *columns), work, _ENCODED)
 
 
 class PrefixTable:
@@ -89,39 +84,40 @@ class PrefixTable:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._longest = [0] * 256
-        for token in filter(None, ranks):
-            self._longest[token[-1]] = max(self._longest[token[-1]], len(token))
         self._valid: dict[tuple[bytes, bytes], bool] = {}
         self._piece = b""
         self._last = [b""]
 
-    def encode(self, piece: bytes) -> list[int]:
+    def encode(self, piece: bytes) -> list[bytes]:
         """The piece's tokens. What it shares with the previous piece is not computed again."""
         last = self._last
         del last[common_prefix(self._piece, piece) + 1 :]
         self._piece = piece
-        for end in range(len(last), len(piece) + 1):
-            last.append(self._last_token(end))
+        self._append()
         tokens, end = [], len(piece)
         while end:
-            tokens.append(self._ranks[last[end]])
+            tokens.append(last[end])
             end -= len(last[end])
         return tokens[::-1]
 
-    def _last_token(self, end: int) -> bytes:
+    def _append(self) -> None:
+        """Extend the table to the whole piece. One suffix is valid; short ones are tried first."""
         piece, ranks, last, valid = self._piece, self._ranks, self._last, self._valid
-        for start in range(max(0, end - self._longest[piece[end - 1]]), end):
-            token = piece[start:end]
-            if token in ranks:
-                pair = (last[start], token)
-                if pair not in valid:
-                    if len(valid) * MEMO_ENTRY_BYTES > MEMO_BYTES:
+        for end in range(len(last), len(piece) + 1):
+            start = end
+            while start:
+                start -= 1
+                if (token := piece[start:end]) not in ranks:
+                    continue
+                if (fits := valid.get((last[start], token))) is None:
+                    if len(valid) >= MAX_PAIRS:
                         valid.clear()
-                    valid[pair] = self._stay_apart(*pair)
-                if valid[pair]:
-                    return token
-        raise ValueError(f"The ranks have no token for the byte {piece[end - 1]}")
+                    fits = valid[last[start], token] = self._stay_apart(last[start], token)
+                if fits:
+                    last.append(token)
+                    break
+            else:
+                raise ValueError(f"The ranks have no token for the byte {piece[end - 1]}")
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether merging by rank turns the bytes of both tokens into just those tokens."""
@@ -141,27 +137,34 @@ class Encoder:
     """Splits texts into pieces and remembers the ids of the pieces it has met."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
+        self._ids = {token: rank.to_bytes(ID.itemsize, "little") for token, rank in ranks.items()}
         self._split = regex.compile(PIECE).findall
         self._table = PrefixTable(ranks)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._memo = Memo(self._encode_pieces)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text."""
-        if self._known_bytes > MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
-        pieces = [self._split(text) for text in texts]
-        self._learn(set(chain.from_iterable(pieces)).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, each)) for each in pieces]
+        pieces = [self._split(text, concurrent=False) for text in texts]
+        return self._memo.encode(pa.array(pieces, pa.list_(pa.string())))
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """In sorted order a piece mostly appends a few bytes to a prefix of the one before."""
+        for piece in map(str.encode, pieces):
+            yield self._ids.get(piece) or b"".join(map(self._ids.get, self._table.encode(piece)))
+
+
+def _encode(ranks: Shared, batches: Batches) -> Batches:
+    for batch in batches:
+        texts = [data.decode(errors="replace") for data in batch["data"].to_pylist()]
+        ids = pa.array(ranks.built(Encoder).encode(texts), pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        # In sorted order a piece mostly appends a few bytes to a prefix of the one before.
-        for piece in sorted(pieces):
-            data = piece.encode()
-            tokens = [self._ranks[data]] if data in self._ranks else self._table.encode(data)
-            ids = self._known[piece] = np.array(tokens, ID).tobytes()
-            self._known_bytes += len(data) + len(ids) + MEMO_ENTRY_BYTES
+def _decode(ranks: Shared, batches: Batches) -> Batches:
+    spellings = ranks.built(_spellings)
+    for batch in batches:
+        decoded = [_spell(spellings, ids)[0] for ids in batch["ids"].to_pylist()]
+        yield batch.append_column("data", pa.array(decoded, pa.binary()))
 
 
 def _spellings(ranks: dict[bytes, int]) -> pa.Array:
@@ -172,7 +175,7 @@ def _spellings(ranks: dict[bytes, int]) -> pa.Array:
 
 
 def _spell(spellings: pa.Array, ids: bytes | None) -> tuple[bytes, np.ndarray]:
-    """The bytes that the ids stand for, and the offset at which each token starts and the last ends."""
+    """The bytes that the ids stand for, and the offsets of the bounds between their tokens."""
     if not ids:
         return b"", np.zeros(1, np.int32)
     tokens = spellings.take(np.frombuffer(ids, ID))

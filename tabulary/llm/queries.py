@@ -51,10 +51,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's count of byte-level tokens, with digests of the ids and their decoding."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode_documents(read_table(spark, data_dir), ranks)
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir), ranks).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -6,7 +6,7 @@ integers in one binary value, which is what ``numpy.frombuffer`` and training lo
 
 import os
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +19,8 @@ from tabulary.llm.batches import Batches, Shared, map_batches
 
 ID = np.dtype("<u4")
 
-# A worker forgets what it has encoded once that takes about this much memory.
-MEMO_BYTES = 256 * 1024 * 1024
-MEMO_ENTRY_BYTES = 130
+# A worker keeps only the words of its current batch once the others take this much memory.
+MEMO_BYTES = 48 * 1024 * 1024
 
 WORDS_PER_CALL = 256
 PUNCTUATION = "!#$%&*,.:;?"
@@ -32,21 +31,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Memo(dict):
-    """The ids of the words or pieces that were met so far, within a bound on memory."""
+class Memo:
+    """Encodes texts word by word, and calls ``encode_new`` only for words it has not met.
 
-    _bytes = 0
-
-    def make_room(self) -> None:
-        """Forget everything if the bound has been passed."""
-        if self._bytes > MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
+    Words and ids are held as two Arrow arrays, in a fifth of the memory that a dict would take.
+    """
 
-    def remember(self, words: Sequence, ids: Sequence[bytes]) -> None:
-        """Add new words with their ids."""
-        self.update(zip(words, ids))
-        self._bytes += sum(map(len, words)) + sum(map(len, ids)) + MEMO_ENTRY_BYTES * len(words)
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
+        self._encode_new = encode_new
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.ListArray) -> list[bytes]:
+        """The ids of each list of words. New words are handed on in sorted order."""
+        words = texts.values.cast(pa.binary()).dictionary_encode()
+        distinct = words.dictionary
+        places = pc.index_in(self._words, value_set=distinct)
+        is_met, met = places.is_valid(), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), met)
+        new = new[pc.sort_indices(distinct.take(new))]
+        spellings = [word.decode(errors="replace") for word in distinct.take(new).to_pylist()]
+        new_ids = pa.array(self._encode_new(spellings), pa.binary())
+        ids = pa.concat_arrays([self._ids.filter(is_met), new_ids])
+        ids = ids.take(np.argsort(np.concatenate([met, new])))
+        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._words, self._ids = distinct, ids
+        else:
+            self._words = pa.concat_arrays([self._words, distinct.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        by_text = pa.ListArray.from_arrays(texts.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
 
 
 class TextEncoder:
@@ -85,7 +98,7 @@ class _Library:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = Memo()
+        self._memo = Memo(self._encode_words)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
@@ -95,29 +108,19 @@ class _Library:
         return [self._ids(data.decode(errors="replace")).tobytes() for data in texts]
 
     def by_word(self, texts: list[bytes]) -> list[bytes]:
-        split = pc.ascii_split_whitespace(_with_punctuation_apart(texts))
-        words = split.values.view(pa.large_binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._memo.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(new), WORDS_PER_CALL):
-            some = new[first : first + WORDS_PER_CALL]
-            ids[some] = np.array(self._encode_words(distinct[some]), object)
-        self._memo.make_room()
-        self._memo.remember(distinct[new], ids[new])
-        in_order = pa.array(ids, pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
-
-    def _encode_words(self, spellings: Sequence[bytes]) -> list[bytes]:
-        """Words of letters share one call, as long as each comes back with just one end mark."""
-        words = [word.decode(errors="replace") for word in spellings]
-        plain, found = list(filter(str.isalpha, words)), {}
-        ids = self._ids(" ".join(plain))
-        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID.itemsize).tolist()
-        if len(ends) == len(plain):
-            data = ids.tobytes()
-            found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
-        return [found.get(word) or self._ids(word).tobytes() for word in words]
+        return self._memo.encode(pc.ascii_split_whitespace(_with_punctuation_apart(texts)))
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Words of letters share calls, as long as each comes back with just one end mark."""
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
+            plain, found = list(filter(str.isalpha, some)), {}
+            ids = self._ids(" ".join(plain))
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID.itemsize).tolist()
+            if len(ends) == len(plain):
+                data = ids.tobytes()
+                found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
+            yield from [found.get(word) or self._ids(word).tobytes() for word in some]
 
     def _ids(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -10,7 +10,7 @@ from tabulary.llm import byte_bpe
 from tabulary.llm.tokens import ID, tokenizer_file
 from tests.llm.samples import bag, odd_rows, table
 
-PIECES = ["a", "the", "é", "日本", "\U0001f600", "'s", "'", "1", "20", " ", "  ", "\n", "\x85", "\x1c", "!"]
+PIECES = [*"aé\U0001f600'1 \n\x85\x1c!", "the", "日本", "'s", "20", "  "]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -37,18 +37,26 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, ranks, library):
     encoded = byte_bpe.encode_documents(table(spark, rows), ranks)
     expected = [(number, library(text), (text or "").encode()) for number, text in rows]
     assert bag(byte_bpe.decode_documents(encoded, ranks)) == bag(expected)
+    assert bag(byte_bpe.round_trip(table(spark, rows), ranks)) == bag(expected)
 
 
 def test_assigned_characters_split_as_in_the_library(ranks, library):
-    known = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
-    texts = [f"a{c}'s {c}{c}1" for c in known[:1000] + known[1000::97] + list(filter(str.isspace, known))]
+    known = [
+        c
+        for c in map(chr, range(sys.maxunicode))
+        if unicodedata.category(c) not in ("Cn", "Cs", "Co")
+    ]
+    texts = [
+        f"a{c}'s {c}{c}1" for c in known[:1000] + known[1000::97] + list(filter(str.isspace, known))
+    ]
     assert byte_bpe.Encoder(ranks.value).encode(texts) == list(map(library, texts))
 
 
 def test_a_table_that_grows_by_appends_is_right_at_every_length(ranks, library):
     word, prefixes = "antidisestablishmentarianismaaaaaaabababab", byte_bpe.PrefixTable(ranks.value)
     for end in [*range(1, len(word) + 1), 5, 20]:
-        assert np.array(prefixes.encode(word[:end].encode()), ID).tobytes() == library(word[:end])
+        ids = [ranks.value[token] for token in prefixes.encode(word[:end].encode())]
+        assert np.array(ids, ID).tobytes() == library(word[:end])
 
 
 def test_an_edit_gives_the_encoding_of_the_edited_text(spark, ranks, library):
@@ -60,5 +68,7 @@ def test_an_edit_gives_the_encoding_of_the_edited_text(spark, ranks, library):
         expected.append((number, library(text[:start] + insert + text[stop:])))
     edits += [(-1, library("an app"), None, None, "le"), (None, None, 9, 2, None)]
     expected += [(-1, library("an apple")), (None, b"")]
-    rows = spark.createDataFrame(edits, "doc_id long, ids binary, start int, stop int, `insert` string")
+    rows = spark.createDataFrame(
+        edits, "doc_id long, ids binary, start int, stop int, `insert` string"
+    )
     assert bag(byte_bpe.edit_documents(rows.coalesce(1), ranks)) == bag(expected)
