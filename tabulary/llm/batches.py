@@ -1,5 +1,7 @@
 """Run Python over Arrow batches of bounded size, and the byte helpers that such tasks share."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -18,10 +20,22 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
     Spark's default suits narrow rows. Text expands tenfold once it is split into words.
     """
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        _return_freed_memory()
+
     conf = rows.sparkSession.conf
     if conf.get(_BATCH_SETTING, None) is None:
         conf.set(_BATCH_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
+
+
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and what its allocators hoard counts against the executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 class Shared:
