@@ -16,8 +16,9 @@ from tabulary.operators.joins import join_spread, salts_used, with_group_totals
 CROWDED_LIST = 12
 LIST_BLOCK = 1024
 
-# Shuffling and sorting a subset or an entry costs about as much as scanning this many entries.
-SHUFFLE_COST = 16
+# A subset or an entry goes through several shuffles, which cost about as much as this many steps
+# of a scan: microseconds against a comparison inside a join.
+SHUFFLE_COST = 256
 
 
 def similar_pairs(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:

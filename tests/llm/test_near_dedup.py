@@ -85,7 +85,8 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch)
 
 
 def test_the_boundary_covers_the_sizes_whose_lists_cost_more_than_their_subsets(spark):
-    entries = [(1, 10, 500)] * 3 + [(2, 40, 900)] * 10 + [(3, 400, 2)] * 100
+    crowded = 4 * set_join.SHUFFLE_COST
+    entries = [(1, 10, crowded)] * 3 + [(2, 40, crowded)] * 10 + [(3, 400, crowded)] * 100
     rows = spark.createDataFrame(entries, "node long, size long, partners long")
     assert set_join.cheapest_boundary(rows) == 41
     assert set_join.cheapest_boundary(rows.where("size = 400")) == 0
