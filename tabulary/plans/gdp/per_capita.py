@@ -143,7 +143,8 @@ def gdp_per_capita(
     """Upsert the newest edition's figure for each state and year, and return the published tab.
 
     Good workbooks are loaded first. Those that gave no rows are then reported as their office's
-    failure, so that a changed layout cannot pass unnoticed.
+    failure, so that a changed layout cannot pass unnoticed. ``upserted`` marks the editions' rows,
+    also those that were in place already.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
     workbooks = sources.workbooks(FOLDER)
@@ -154,7 +155,8 @@ def gdp_per_capita(
     upsert_figures(tab, keep_last(figures, KEY, PRECEDENCE), warehouse.run_date.year)
     unread = workbooks.join(figures, "file_id", "left_anti")
     warehouse.report("gdp_per_capita_failed_workbooks", unread, logging.ERROR)
-    return project(typed_figures(tab.rows()), "office_id", *TAB_COLUMNS, upserted=tab.is_new())
+    published = typed_figures(mark_replaced(tab.rows(), figures, KEY))
+    return project(published, "office_id", *TAB_COLUMNS, upserted="is_replaced")
 
 
 def gdp_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def test_the_newest_edition_is_upserted_before_bad_workbooks_are_reported(spark,
     inputs.workbook("gdp_states", "changed.xlsx", {"Sheet": [["nothing"]]})
     data_dir = inputs.write()
     for _ in range(2):
-        gdp_per_capita(spark, data_dir, warehouse)
+        assert gdp_per_capita(spark, data_dir, warehouse).where("upserted").count() == 3
         assert sorted(published_lines(warehouse, "live_gdp_capita")) == [
             "2005|WP Alpha|01",
             "2020|WP Alpha|100|7||2025",

@@ -53,6 +53,15 @@ def test_a_failure_stops_the_rest_unless_told_otherwise(warehouse, keep_going, l
     assert [outcome.status for outcome in outcomes] == ["ok", "failed", last]
 
 
+def test_settings_reach_the_jobs_that_take_them(inputs, warehouse):
+    inputs.file("manifest", "m.tsv", b"source1\tsource2\tdestination\nNA\tppi.csv\traw")
+    inputs.file("landed", "ppi.csv", b"same")
+    inputs.file("mirror", "raw/ppi.csv", b"same")
+    settings = ["--held-files", "--force", "--max-shrink-percent", "50"]
+    assert command("run", inputs, warehouse, "mirror_sync", *settings) == 0
+    assert Path(warehouse.root, "mirror/1/raw/ppi.csv").read_bytes() == b"same"
+
+
 def test_the_exit_status_tells_failed_jobs_from_failed_offices(inputs, warehouse, capsys):
     inputs.file("population_history", "empty.xlsx")
     assert command("run", inputs, warehouse, "inbox_catalog") == 0
