@@ -13,8 +13,12 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # What a row costs in a hash table apart from its arrays: the key, a few numbers and pointers.
 ROW_BYTES = 96
 
+# An intermediate table needs no more than one file for this much input.
+FILE_BYTES = 32 * 1024 * 1024
+
 WORD = r"[^\x20\x09-\x0D]+"
 
+_MERGING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,11 +51,16 @@ def identity() -> Column:
     return F.struct(order.alias("id"), F.xxhash64(doc_id(), whole_text()).alias("key")).alias("doc")
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, serial: str | None = None) -> DataFrame:
     """``materialize``, and let Spark release the shuffles that nothing will read again.
 
     Otherwise a job of many steps holds all their shuffle files until the next garbage collection.
+    ``serial`` names a column of unique longs. It is added after the last shuffle, where a retried
+    task cannot number some of its rows in one way and some in another.
     """
+    rows = _in_few_files(rows)
+    if serial:
+        rows = rows.withColumn(serial, F.monotonically_increasing_id())
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP, "false")
     conf.set(_SHUFFLE_CLEANUP, "true")
@@ -61,6 +70,18 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a small table where adaptive execution is not allowed to merge its partitions."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _MERGING):
+        return rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // FILE_BYTES)
+    is_scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) >= 4 * files
+    return rows.repartition(files) if is_scattered else rows
+
+
 def broadcast_if_small(rows: DataFrame, array_bytes: Column | int = 0) -> DataFrame:
     """A stored table, marked for broadcast if it measures no more than the limit.
 

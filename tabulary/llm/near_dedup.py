@@ -104,8 +104,8 @@ def _sets_of(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
             F.min(F.struct("doc", "doc_id")).alias("first"),
             F.count("*").alias("copies"),
             salts_used(["doc"]).alias("doc_salts"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+        ),
+        serial="node",
     )
     hopeful = broadcast_if_small(stored(_could_link(distinct, texts, shingle_words, percent)))
     sets = _shingled(texts.join(hopeful, "doc").select("node", "data"), shingle_words, share=1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulary.runtime import materialize
+from tabulary.llm.corpus import stored
 
 
 def offsets_by_block(
@@ -37,5 +37,5 @@ def offsets(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
     """Add ``offset``: the total ``size`` of all earlier rows. Reads ``rows`` twice."""
     # Range bounds come from a sample, so they are fixed on storage before two branches use them.
     in_ranges = rows.repartitionByRange(*order)
-    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
+    ranges = stored(in_ranges.withColumn("_range", F.spark_partition_id()))
     return offsets_by_block(ranges, F.lit(0), F.col("_range"), order, size).drop("_range")

@@ -190,8 +190,8 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, hot_anchor: int) -> DataFr
         having="uses > 1",
     )
     hot = F.collect_set(F.when(F.col("uses") > hot_anchor, F.col("key")))
-    by_document = shared.groupBy("doc").agg(F.collect_set("key").alias("keys"), hot.alias("hot"))
-    return stored(by_document.withColumn("slot", F.monotonically_increasing_id()))
+    lists = F.sort_array(F.collect_set("key")).alias("keys"), F.sort_array(hot).alias("hot")
+    return stored(shared.groupBy("doc").agg(*lists), serial="slot")
 
 
 class _Sorter:
