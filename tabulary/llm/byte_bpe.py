@@ -5,17 +5,21 @@ their own, come out as those two tokens. So each byte prefix has one valid last
 may follow the last token of what comes before it. A table of those tokens grows a byte at a time,
 can be cut back to any length, and gives the encoding when it is read backwards.
 
-Which characters count as letters follows the Unicode version of the ``regex`` package.
+Which characters count as letters and numbers follows the Unicode version of ``tiktoken``, so that
+ids agree with those that a model gets from it later. Nothing else is asked of that library.
 """
 
 import base64
+import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulary.llm.batches import Batches, Shared, common_prefix, map_batches
@@ -133,18 +137,51 @@ class PrefixTable:
         return parts == ([left, right] if left else [right])
 
 
+class Splitter:
+    """Cuts texts at the matches of ``PIECE``.
+
+    A character that ``regex`` and ``tiktoken`` class differently, because only one of them knows
+    it yet, is matched through an ASCII stand-in of the class that ``tiktoken`` gives it.
+    """
+
+    def __init__(self):
+        self._find = partial(regex.compile(PIECE).findall, concurrent=False)
+        every_character = _text_of(np.r_[:0xD800, 0xE000 : sys.maxunicode + 1])
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        found, wanted = np.full((2, sys.maxunicode + 1), ord("!"), np.uint8)
+        for pattern, stand_in in ((r"\p{L}", "a"), (r"\p{N}", "0")):
+            probe = tiktoken.Encoding(
+                pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+            )
+            members = bytes(probe.encode_ordinary(every_character)).decode()
+            wanted[_points_of(members)] = ord(stand_in)
+            members = "".join(regex.findall(f"{pattern}+", every_character))
+            found[_points_of(members)] = ord(stand_in)
+        self._stand_ins = np.where(found != wanted, wanted, 0)
+
+    def pieces(self, text: str) -> list[str]:
+        """The text's pieces, which together spell it."""
+        if text.isascii():
+            return self._find(text)
+        points = _points_of(text)
+        if not (stand_ins := self._stand_ins.take(points)).any():
+            return self._find(text)
+        lengths = map(len, self._find(_text_of(np.where(stand_ins, stand_ins, points))))
+        return [text[start:stop] for start, stop in pairwise(accumulate(lengths, initial=0))]
+
+
 class Encoder:
     """Splits texts into pieces and remembers the ids of the pieces it has met."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ids = {token: rank.to_bytes(ID.itemsize, "little") for token, rank in ranks.items()}
-        self._split = regex.compile(PIECE).findall
+        self._split = Splitter().pieces
         self._table = PrefixTable(ranks)
         self._memo = Memo(self._encode_pieces)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text."""
-        pieces = [self._split(text, concurrent=False) for text in texts]
+        pieces = [self._split(text) for text in texts]
         return self._memo.encode(pa.array(pieces, pa.list_(pa.string())))
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
@@ -153,6 +190,14 @@ class Encoder:
             yield self._ids.get(piece) or b"".join(map(self._ids.get, self._table.encode(piece)))
 
 
+def _points_of(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _text_of(points: np.ndarray) -> str:
+    return points.astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _encode(ranks: Shared, batches: Batches) -> Batches:
     for batch in batches:
         texts = [data.decode(errors="replace") for data in batch["data"].to_pylist()]

@@ -4,6 +4,7 @@ import unicodedata
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from tabulary.llm import byte_bpe
@@ -52,6 +53,13 @@ def test_assigned_characters_split_as_in_the_library(ranks, library):
     assert byte_bpe.Encoder(ranks.value).encode(texts) == list(map(library, texts))
 
 
+def test_characters_of_newer_unicode_versions_split_as_in_the_library(ranks, library):
+    unassigned = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) == "Cn"]
+    newer = regex.findall(r"[\p{L}\p{N}]", "".join(unassigned))
+    texts = [f"a{c}'s {c}{c}1" for c in newer + unassigned[::997]]
+    assert byte_bpe.Encoder(ranks.value).encode(texts) == list(map(library, texts))
+
+
 def test_a_table_that_grows_by_appends_is_right_at_every_length(ranks, library):
     word, prefixes = "antidisestablishmentarianismaaaaaaabababab", byte_bpe.PrefixTable(ranks.value)
     for end in [*range(1, len(word) + 1), 5, 20]:
