@@ -53,6 +53,10 @@ SWITCH_PENALTY = 20.0
 # No single word, such as a name or an address, may speak against a candidate by more than this.
 MAX_WORD_EVIDENCE = 8.0
 
+# Viterbi runs blocks of this many words side by side, and so many times from an unsettled start.
+BLOCK_WORDS = 512
+EAGER_PASSES = 4
+
 _SPAN_FIELDS = ("start", "stop", "lang")
 _RESULT = (
     "doc_id long, lang_pred string, score double,"
@@ -201,37 +205,64 @@ class Words:
 
 
 def viterbi(
-    scores: np.ndarray, kinds: np.ndarray, counts: np.ndarray, penalty: float
+    scores: np.ndarray,
+    kinds: np.ndarray,
+    counts: np.ndarray,
+    penalty: float,
+    block_words: int = BLOCK_WORDS,
 ) -> np.ndarray:
     """The best label of each word, for texts of ``counts`` words that lie end to end.
 
-    ``scores[kinds[i]]`` has word i's score under each label. All texts advance together, longest
-    first, so one array operation serves a whole batch.
+    ``scores[kinds[i]]`` has word i's score under each label. ``block_words`` changes the cost but
+    never the result. The way back takes one search per span.
     """
-    order = np.argsort(-counts, kind="stable")
-    firsts = (counts.cumsum() - counts)[order]
-    running = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0))).tolist()
-    behind = np.zeros((len(counts), scores.shape[1]), scores.dtype)
-    # Stored step after step: the best label so far, and the labels not worth leaving for it.
-    leaders, can_stay = np.zeros(len(kinds), int), np.zeros((len(kinds), scores.shape[1]), bool)
-    at = 0
-    for step, texts in enumerate(running):
-        behind = np.maximum(behind[:texts], -penalty) + scores[kinds[firsts[:texts] + step]]
-        behind -= behind.max(axis=1, keepdims=True)
-        leaders[at : at + texts] = behind.argmax(axis=1)
-        can_stay[at : at + texts] = behind >= -penalty
-        at += texts
-    labels, later = np.zeros(len(kinds), int), np.zeros(0, int)
-    for step in reversed(range(len(running))):
-        at -= running[step]
-        chosen = leaders[at : at + running[step]]
-        np.copyto(
-            chosen[: len(later)], later, where=can_stay[np.arange(at, at + len(later)), later]
-        )
-        labels[firsts[: len(chosen)] + step] = later = chosen
+    leaders, can_stay = _forward(scores, kinds, counts, penalty, block_words)
+    trails = [column.tobytes() for column in can_stay.T]
+    labels, stops = np.zeros(len(kinds), int), counts.cumsum()
+    for first, stop in zip((stops - counts).tolist(), stops.tolist()):
+        while stop > first:
+            label = leaders[stop - 1]
+            start = max(trails[label].rfind(False, first, stop) + 1, first)
+            labels[start:stop], stop = label, start
     return labels
 
 
+def _forward(
+    scores: np.ndarray, kinds: np.ndarray, counts: np.ndarray, penalty: float, block_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word: the best label so far, and the labels that are not worth leaving for it.
+
+    Texts are cut into blocks that all advance together, so one array operation serves a whole
+    batch. A block is run again until it has started from the state in which the one before it
+    ends. No label lags by more than the penalty, so a wrong start is soon forgotten and two passes
+    usually settle a text (Maleki, Musuvathi and Mytkowicz, 2014).
+    """
+    places = np.arange(len(kinds)) - np.repeat(counts.cumsum() - counts, counts)
+    firsts = np.flatnonzero(places % block_words == 0)
+    lengths = np.diff(firsts, append=len(kinds))
+    continues = np.append(places[firsts] > 0, False)
+    entries = np.zeros((len(firsts) + 1, scores.shape[1]), scores.dtype)
+    leaders, can_stay = np.zeros(len(kinds), int), np.zeros((len(kinds), scores.shape[1]), bool)
+    stale, passes = np.arange(len(firsts)), 0
+    while len(stale):
+        # Where starts are not forgotten, a block waits for the one before it: the work stays linear.
+        due = stale if passes < EAGER_PASSES else stale[~np.isin(stale - 1, stale)]
+        due = due[np.argsort(-lengths[due], kind="stable")]
+        running = np.searchsorted(-lengths[due], -np.arange(lengths[due[0]])).tolist()
+        states, starts = entries[due], firsts[due]
+        for step, blocks in enumerate(running):
+            at = starts[:blocks] + step
+            behind = states[:blocks] + scores.take(kinds[at], axis=0)
+            leaders[at] = best = behind.argmax(axis=1)
+            behind -= behind[np.arange(blocks), best, None]
+            can_stay[at] = behind >= -penalty
+            np.maximum(behind, -penalty, out=states[:blocks])
+        changed = continues[due + 1] & (entries[due + 1] != states).any(axis=1)
+        entries[due[changed] + 1] = states[changed]
+        stale, passes = np.union1d(np.setdiff1d(stale, due), due[changed] + 1), passes + 1
+    return leaders, can_stay
+
+
 def _label(words: Words, model: LanguageModel, penalty: float) -> Iterator[tuple[str, float, list]]:
     """Each text's language, score and spans."""
     if not model.languages:

@@ -36,6 +36,17 @@ def test_viterbi_finds_the_best_labelling():
         assert worth(labels, own) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0, 2, 10**6], ids=["free", "forgetful", "never forgets"])
+@pytest.mark.parametrize("block_words", [1, 3, 16])
+def test_blocks_change_no_label_even_in_ties(penalty, block_words):
+    chance, counts = np.random.default_rng(9), np.array([0, 400, 16, 0, 17, 1, 95, 0])
+    scores = -chance.integers(3, size=(20, 4)).astype(np.float32)
+    scores[0, 1:] = -np.inf
+    kinds = chance.integers(20, size=counts.sum())
+    whole = viterbi(scores, kinds, counts, penalty, block_words=counts.max())
+    assert viterbi(scores, kinds, counts, penalty, block_words).tolist() == whole.tolist()
+
+
 def test_spans_follow_passages_and_scripts_but_not_single_words(spark, model):
     sizes = [("aa", 40), ("bb", 15), ("cc", 1), ("dd", 3), ("aa", 12)]
     parts = [(name, prose(70 + size, size, SYLLABLES[name])) for name, size in sizes]
