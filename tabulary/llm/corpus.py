@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulary.operators.joins import estimated_bytes
 from tabulary.runtime import materialize
 
 # A table is broadcast while its measured size is within this, and shuffled beyond it.
@@ -16,6 +17,11 @@ ROW_BYTES = 96
 # An intermediate table needs no more than one file for this much input.
 FILE_BYTES = 32 * 1024 * 1024
 
+# A Parquet file is not expected to split more finely than into row groups of the usual size, and
+# less input than the second figure is not worth a task of its own.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+MIN_TASK_BYTES = 1024 * 1024
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MERGING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
@@ -23,8 +29,17 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    The operators do most of their work where they read. A table in so few files that it would
+    leave half of the cores idle is therefore first stored again, in a file for each core.
+    """
+    table = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    size = estimated_bytes(table)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if 2 * max(size // ROW_GROUP_BYTES, 1) > tasks or 2 * len(table.inputFiles()) > tasks:
+        return table
+    return materialize(table.repartition(tasks))
 
 
 def doc_id() -> Column:

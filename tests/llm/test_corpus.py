@@ -1,8 +1,9 @@
 from itertools import accumulate
 
-from tabulary.llm.corpus import stored
+from tabulary.llm import corpus
+from tabulary.llm.corpus import read_table, stored
 from tabulary.llm.offsets import offsets
-from tests.llm.samples import bag
+from tests.llm.samples import bag, odd_rows, table
 
 
 def test_a_small_table_is_not_scattered_over_all_shuffle_partitions(shuffling):
@@ -13,6 +14,17 @@ def test_a_small_table_is_not_scattered_over_all_shuffle_partitions(shuffling):
     assert [len(set(column)) for column in zip(*table.collect())] == [2000, 2000]
 
 
+def test_a_table_is_spread_over_the_cores_only_if_it_has_too_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "MIN_TASK_BYTES", 1)
+    cores = spark.sparkContext.defaultParallelism
+    docs = table(spark, odd_rows() + [(n, "text") for n in range(20 * cores)])
+    docs.coalesce(1).write.parquet(f"{tmp_path}/one.parquet")
+    docs.repartition(cores).write.parquet(f"{tmp_path}/many.parquet")
+    one, many = (read_table(spark, tmp_path, name) for name in ("one", "many"))
+    assert len(one.inputFiles()) == cores and bag(one) == bag(docs)
+    assert all("/many.parquet/" in path for path in many.inputFiles())
+
+
 def test_offsets_run_on_across_partitions(shuffling):
     rows = shuffling.range(500).selectExpr("id", "id % 7 AS size")
     expected = zip(range(500), accumulate((n % 7 for n in range(500)), initial=0))
