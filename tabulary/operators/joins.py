@@ -12,6 +12,9 @@ SALTS = 16
 # The bitmap of ``probably_among`` has at most this many words, however many keys it stands for.
 FILTER_WORDS = 1 << 20
 
+# ``scan_filter`` spells out this many keys, and gives only their range beyond that.
+LISTED_KEYS = 512
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -81,6 +84,18 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def scan_filter(wanted: DataFrame, key: str) -> Column:
+    """A condition that every ``key`` of ``wanted`` meets, null included. An exact join must follow.
+
+    Unlike a join it reaches a Parquet scan, which then skips the row groups that hold other keys.
+    """
+    keys = [row[0] for row in wanted.select(key).distinct().take(LISTED_KEYS + 1)]
+    if len(keys) > LISTED_KEYS:
+        return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()) | F.isnull(key)
+    listed = F.col(key).isin([value for value in keys if value is not None])
+    return listed | F.isnull(key) if None in keys else listed
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, which ignores filters."""
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -115,26 +115,35 @@ class History(ABC):
     def append(self, rows: DataFrame) -> None:
         """Add rows after each office's last line. Refused if fewer lines would remain than held."""
         self.adopt()
-        lines = self._as_lines(self._in_new_segment(rows))
+        lines = self._as_lines(self._in_new_segment(rows), self.outline())
         self._dataset.replace_partitions(lines, may_shrink=False, companions=[HEADERS])
 
-    def upsert(self, held: DataFrame, rows: DataFrame, kind: str = LOADED) -> None:
+    def upsert(
+        self, held: DataFrame, rows: DataFrame, kind: str = LOADED, offices: Column | None = None
+    ) -> None:
         """Add ``rows`` in place of the ``held`` rows that are marked ``is_replaced``.
 
         Only the segments that lose a row are rewritten, so once the table is adopted ``held`` may
         leave out segments that cannot. The new rows get segments of the given ``kind``: one per
         bucket of offices, or per value of their ``part`` column if they have that.
+
+        ``offices`` is a condition on ``office_id`` that all ``rows`` meet. The rows of other
+        offices are then read only where they share a segment that is rewritten.
         """
+        replaced, outline = held.where("is_replaced"), self.outline()
+        if offices is not None:
+            is_header, replaced = in_segment(HEADERS), replaced.where(offices)
+            outline = stack(outline.where(is_header), outline.where(~is_header & offices))
         kept, touched = held.where("NOT is_replaced").select(self._inherited.columns), []
         if self._dataset.exists():
-            touched = segments_of(held.where("is_replaced"), "segment")
+            touched = segments_of(replaced, "segment")
             kept = kept.where(F.col("segment").isin(touched))
-        lines = self._as_lines(self._in_new_segment(rows, kind))
+        lines = self._as_lines(self._in_new_segment(rows, kind), outline)
         self._dataset.replace_partitions(stack(kept, lines), also=touched, companions=[HEADERS])
 
     @abstractmethod
-    def _as_lines(self, rows: DataFrame) -> DataFrame:
-        """The lines to write for new rows that have their ``segment``."""
+    def _as_lines(self, rows: DataFrame, outline: DataFrame) -> DataFrame:
+        """The lines to write for new rows that have their ``segment``, after ``outline``."""
 
     @abstractmethod
     def _inherited_segment(self) -> Column:
@@ -198,14 +207,14 @@ class PublishedTab(History):
         by_bucket = F.concat_ws("-", F.lit(INHERITED), self._bucket)
         return F.when(F.col("line_no") == 0, HEADERS).otherwise(by_bucket)
 
-    def _as_lines(self, rows: DataFrame) -> DataFrame:
+    def _as_lines(self, rows: DataFrame, outline: DataFrame) -> DataFrame:
         """All offices' header lines, and ``rows`` beneath them in each office's column order."""
         delivered = self._delivered(rows)
         names = F.lit(list(delivered.values()))
         texts = F.array(*(_as_text(rows, column) for column in delivered))
         new = _with_offsets(rows.withColumn("texts", texts))
         new = materialize(new.select("office_id", "segment", "_offset", "texts"))
-        layouts = self._layouts(new, names)
+        layouts = self._layouts(new, names, outline)
         placed = join_spread(new, layouts, ["office_id"], by=["_offset"])
         by_name = placed.withColumn("texts", F.map_from_arrays(names, "texts"))
         fields = F.expr("transform(header, name -> coalesce(texts[name], ''))")
@@ -214,14 +223,14 @@ class PublishedTab(History):
             self._lines(by_name, F.expr("greatest(last_line, 0) + _offset"), fields),
         )
 
-    def _layouts(self, new: DataFrame, names: Column) -> DataFrame:
+    def _layouts(self, new: DataFrame, names: Column, outline: DataFrame) -> DataFrame:
         """Each office's ``header`` and ``last_line``.
 
         A header that lacks one of ``names`` gains it, to the right of every held field. Nothing
         delivered is lost that way, and an office without the tab gets the job's own header.
         """
         shapes = (
-            stack(self.outline(), new.select("office_id"))
+            stack(outline, new.select("office_id"))
             .groupBy("office_id")
             .agg(
                 F.expr("coalesce(max(fields) FILTER (WHERE line_no = 0), array()) AS header"),
@@ -266,8 +275,8 @@ class PublishedTrade(History):
         year = extract("month", "(?:19|20)[0-9]{2}", 0)
         return F.concat_ws("-", F.lit(INHERITED), year, self._bucket)
 
-    def _as_lines(self, rows: DataFrame) -> DataFrame:
-        ends = self.outline().groupBy("office_id").agg(F.max("line_no").alias("last_line"))
+    def _as_lines(self, rows: DataFrame, outline: DataFrame) -> DataFrame:
+        ends = outline.groupBy("office_id").agg(F.max("line_no").alias("last_line"))
         placed = _with_offsets(join_spread(rows, ends, ["office_id"], rows.columns, "left"))
         texts = {column: _as_text(rows, column) for column in self._text_columns}
         line_no = F.expr("greatest(last_line, 0) + _offset")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulary.functions.names import is_workbook
 from tabulary.functions.numbers import nan_to_null
-from tabulary.operators.joins import probably_among
+from tabulary.operators.joins import probably_among, scan_filter
 from tabulary.runtime import materialize
 from tabulary.sources.schemas import SCHEMAS, column_names
 from tabulary.sources.tabs import Header, named_fields
@@ -74,6 +74,11 @@ class Sources:
         """
         return self.with_tables(tab_rows=materialize(self.tab_lines(*tabs)))
 
+    def for_files(self, files: DataFrame) -> "Sources":
+        """These sources for a job on just ``files``: the scan skips the cells stored around them."""
+        cells = self._stored("sheet_cells").where(scan_filter(files, "file_id"))
+        return self.with_tables(sheet_cells=cells)
+
     def tab(self, *tabs: str, **columns: Header) -> DataFrame:
         """The rows of the named tabs, with the text under each ``column=header``."""
         return named_fields(self.tab_lines(*tabs), columns)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.operators.joins import join_null_safe
+from tabulary.operators.joins import join_null_safe, scan_filter
 from tabulary.operators.layout import sound_rows, verdicts
 from tabulary.operators.reshape import stack
 from tabulary.operators.revisions import FILE_ORDER
@@ -43,10 +43,12 @@ def stream_upsert_gdp(
 
     def load(files: DataFrame, batch: int) -> None:
         workbooks = workbooks_among(files)
-        with materialized(per_capita.read_editions(sources, workbooks)) as figures:
+        arrived = per_capita.read_editions(sources.for_files(workbooks), workbooks)
+        with materialized(arrived) as figures:
             changed = winners.merge(figures)
             if changed is not None:
-                per_capita.upsert_figures(tab, changed, warehouse.run_date.year)
+                offices = scan_filter(figures, "office_id")
+                per_capita.upsert_figures(tab, changed, warehouse.run_date.year, offices)
             unread = workbooks.join(figures, "file_id", "left_anti")
             warehouse.report(f"stream_gdp_failed_workbooks/batch={batch}", unread, logging.ERROR)
 
@@ -84,7 +86,7 @@ def stream_sales_releases(
         workbooks = workbooks_among(files).withColumn("release", SALES.release_of("name"))
         wanted = workbooks.where(SALES.counts("release"))
         undated = workbooks.where("release IS NULL").withColumn("verdict", F.lit("undated"))
-        with materialized(SALES.read(sources, wanted)) as settled:
+        with materialized(SALES.read(sources.for_files(wanted), wanted)) as settled:
             rejected = stack(verdicts(wanted, settled).where("verdict != 'ok'"), undated)
             report = f"stream_sales_rejected_workbooks/batch={batch}"
             concurrently(

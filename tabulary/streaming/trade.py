@@ -61,8 +61,8 @@ def stream_append_commodity(
     )
 
     def load(files: DataFrame, batch: int) -> None:
-        compared = _against_closed_months(commodity.read_exports(sources, files), "month", table)
-        with materialized(compared) as parsed:
+        arrived = commodity.read_exports(sources.for_files(files), files)
+        with materialized(_against_closed_months(arrived, "month", table)) as parsed:
             skipped = commodity.wanted_exports(files).join(parsed, "file_id", "left_anti")
             concurrently(
                 spark,
@@ -99,8 +99,8 @@ def stream_append_points(
 
     def load(files: DataFrame, batch: int) -> None:
         workbooks = workbooks_among(files)
-        compared = _against_closed_months(points.read_releases(sources, workbooks), "date", tab)
-        with materialized(compared) as parsed:
+        arrived = points.read_releases(sources.for_files(workbooks), workbooks)
+        with materialized(_against_closed_months(arrived, "date", tab)) as parsed:
             stamped = parsed.withColumn("updated_as_of", F.lit(warehouse.run_date))
             skipped = workbooks.join(parsed, "file_id", "left_anti")
             concurrently(

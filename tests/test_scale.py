@@ -4,10 +4,12 @@ from collections import defaultdict
 
 import pytest
 
+from tabulary.operators import joins
 from tabulary.plans.census import read_outlines
 from tabulary.plans.gdp.per_capita import gdp_per_capita_editions
 from tabulary.plans.trade.points import trade_point_releases
 from tabulary.sources import Sources
+from tabulary.streaming.revisions import stream_upsert_gdp
 from tabulary.streaming.trade import stream_append_commodity
 from tests import events, layouts
 
@@ -61,3 +63,32 @@ def test_a_later_batch_does_not_read_the_inherited_history(spark, inputs, wareho
 
     inputs.trade(*["A|imports|1|HELD|1/1/2024|1"] * 5000)
     assert records_read("Feb 2024") > 5000 and records_read("Mar 2024") < 200
+
+
+def test_a_later_edition_reads_neither_other_offices_nor_other_files(
+    spark, inputs, warehouse, tasks_of
+):
+    def records_read(year):
+        inputs.workbook("gdp_states", f"{year}.xlsx", layouts.per_capita(year, 200))
+        data_dir = inputs.write()
+        tasks = tasks_of(lambda: stream_upsert_gdp(spark, data_dir, warehouse))
+        return sum(metrics["Input Metrics"]["Records Read"] for _, metrics in tasks)
+
+    layouts.describe_office(inputs)
+    inputs.tab("live_gdp_capita", "State|Year", *["Elsewhere|2005"] * 5000, office_id=2)
+    inputs.workbook("elsewhere", "large.xlsx", {"Jad 44": [["x"] * 10] * 500})
+    assert records_read(2022) > 10_000 and records_read(2024) < 500
+
+
+@pytest.mark.parametrize(
+    ("keys", "passing"),
+    [([], []), ([2, 5, 5], [2, 5]), ([2, None], [2, None]), ([1, 2, 4], [1, 2, 3, 4, None])],
+    ids=["none", "few", "null", "many"],
+)
+def test_a_scan_filter_loses_no_key(spark, monkeypatch, keys, passing):
+    def table(values):
+        return spark.createDataFrame([(value,) for value in values], "key long").coalesce(1)
+
+    monkeypatch.setattr(joins, "LISTED_KEYS", 2)
+    found = table([*range(7), None]).where(joins.scan_filter(table(keys), "key"))
+    assert [row.key for row in found.collect()] == passing
