@@ -35,7 +35,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHAR
     A run has its ``doc`` and the lines from ``start`` up to ``stop``, counted from 0. Only runs of
     at least ``min_lines`` lines and ``min_chars`` characters are listed. Runs may overlap.
     """
-    lines = _recurring_lines(docs, min_lines, min_chars)
+    originals, copies = _fold_copies(_recurring_stretches(docs, min_lines, min_chars))
+    lines = _end_to_end(originals)
     intervals = prefix_intervals(double_prefixes(lines.select("at", "rest", "high", "low")))
     # A suffix is a later child of one interval only, whose depth is its longest earlier match.
     # Of the matches that end on one line, the one that starts first contains the others.
@@ -44,13 +45,14 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHAR
         .groupBy((F.col("at") + F.col("depth") - 1).alias("last"))
         .agg(F.min("at").alias("at"))
     )
-    heads = lines.selectExpr("at", "doc", "line AS start", "chars_so_far - chars AS chars_before")
-    tails = lines.selectExpr("at AS last", "line + 1 AS stop", "chars_so_far")
+    heads = lines.selectExpr("at", "doc", "line AS start", "so_far - chars AS chars_before")
+    tails = lines.selectExpr("at AS last", "line + 1 AS stop", "so_far")
     return (
         runs.join(tails, "last")
         .join(heads, "at")
-        .where(f"last - at + 1 >= {min_lines} AND chars_so_far - chars_before >= {min_chars}")
+        .where(f"last - at + 1 >= {min_lines} AND so_far - chars_before >= {min_chars}")
         .select("doc", "start", "stop")
+        .union(copies.select("doc", "start", "stop"))
     )
 
 
@@ -62,7 +64,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
     """
     rows = docs.select(doc_id(), identity(), whole_text())
     joined = rows.join(_runs_by_document(docs, min_lines, min_chars), "doc", "left")
-    n_lines = F.regexp_count("text", F.lit("\n")) + 1
+    n_lines = F.size(F.split("text", "\n"))
     lengths = gaps(F.col("runs"), F.col("n_lines"), lambda _, length: length)
     kept = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
     return joined.withColumn("n_lines", n_lines).select(
@@ -82,8 +84,8 @@ def drop_repeated_lines(
     return with_text(joined, _without_runs(F.col("row.text")))
 
 
-def _recurring_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The stretches of lines that each occur more than once, numbered in corpus order.
+def _recurring_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The stretches of ``lines`` that each occur more than once, from ``start`` up to ``stop``.
 
     No repeated run can cross a line that occurs once, so only these stretches need sorting.
     """
@@ -102,26 +104,49 @@ def _recurring_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFra
     lines = stored(texts.select("doc", F.posexplode(worded)).select("doc", "pos", "col.*"))
     recurring = with_group_totals(
         lines, ["high", "low"], ["doc", "pos"], F.count("*").alias("uses"), having="uses > 1"
-    ).distinct()
-
-    in_document = Window.partitionBy("doc").orderBy("pos")
-    stretch = Window.partitionBy("doc", "stretch")
-    stretches = (
-        recurring.withColumn("stretch", F.col("pos") - F.row_number().over(in_document))
-        .withColumn("chars_so_far", F.sum("chars").over(in_document))
-        .withColumns(
-            {
-                "rest": (F.max("pos").over(stretch) - F.col("pos") + 1).cast("bigint"),
-                "long_enough": (F.count("*").over(stretch) >= min_lines)
-                & (F.sum("chars").over(stretch) >= min_chars),
-            }
+    )
+
+    so_far = Window.partitionBy("doc").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    line = F.struct("line", "high", "low", "chars", F.sum("chars").over(so_far).alias("so_far"))
+    stretch = F.col("pos") - F.row_number().over(so_far)
+    return stored(
+        recurring.repartition("doc")
+        .distinct()
+        .select("doc", "chars", line.alias("line"), stretch.alias("stretch"))
+        .groupBy("doc", "stretch")
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"), F.sum("chars").alias("chars"))
+        .where(f"size(lines) >= {min_lines} AND chars >= {min_chars}")
+        .selectExpr(
+            "doc",
+            "lines",
+            "lines[0].line AS start",
+            "element_at(lines, -1).line + 1 AS stop",
+            "xxhash64(lines.high) AS high",
+            "xxhash64(lines.low) AS low",
         )
-        .where("long_enough")
-        .select("doc", "line", "high", "low", "chars", "chars_so_far", "rest")
-        .withColumn("one", F.lit(1))
     )
-    numbered = offsets(stretches, ["doc.id", "doc.key", "line"], "one")
-    return stored(numbered.withColumnRenamed("offset", "at").drop("one"))
+
+
+def _fold_copies(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest stretch of each sequence of line ids, and the later ones.
+
+    Only the earliest enters the suffix array, however many copies it has. Their suffixes would lie
+    right behind its own, so each copy is one run, and none is the first occurrence of anything.
+    """
+    place = ["doc", "start"]
+    earliest = stretches.groupBy("high", "low").agg(F.min(F.struct(*place)).alias("first"))
+    firsts, rows = earliest.select("first.*"), stretches.drop("high", "low")
+    return rows.join(firsts, place, "left_semi"), rows.join(firsts, place, "left_anti")
+
+
+def _end_to_end(stretches: DataFrame) -> DataFrame:
+    """A row for each line, with its place ``at`` in corpus order and the ``rest`` of its stretch."""
+    sized = stretches.withColumn("size", F.size("lines").cast("bigint"))
+    return stored(
+        offsets(sized, ["doc.id", "doc.key", "start"], "size")
+        .select("doc", "offset", "size", F.posexplode("lines"))
+        .selectExpr("doc", "col.*", "`offset` + pos AS at", "size - pos AS rest")
+    )
 
 
 def _runs_by_document(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
