@@ -25,11 +25,8 @@ from tabulary.llm.offsets import offsets
 from tabulary.llm.suffix_array import double_prefixes, prefix_intervals
 from tabulary.operators.joins import with_group_totals
 
-# Short lines such as "Yes." or "}" recur by chance, so they go only as part of a longer run.
-MIN_CHARS = 40
 
-
-def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Every maximal run that also starts earlier in the corpus, the same document included.
 
     A run has its ``doc`` and the lines from ``start`` up to ``stop``, counted from 0. Only runs of
@@ -56,7 +53,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHAR
     )
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_lines``, ``n_removed``, ``runs`` and ``text``.
 
     A null text counts as empty, which is one line. Rows equal in id and text are one document and
@@ -76,9 +73,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS)
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """The input rows without their repeated runs. Rows that lose every word go."""
     joined = beside(docs, _runs_by_document(docs, min_lines, min_chars))
     return with_text(joined, _without_runs(F.col("row.text")))

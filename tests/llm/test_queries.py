@@ -113,3 +113,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert lined - distinct == bag([rows[4], odd_rows()[3]])
     assert cut - distinct == bag([(6, f"{prose(6, 80)}<>"), (7, f"[]{prose(7, 80)}")])
     assert {piece.doc_id for piece in pieces} == {number for number, _ in cut}
+
+
+def test_short_repeated_lines_stay_only_in_their_first_document(spark, tmp_path):
+    # The header and the footer are made up for the test.
+    bodies = [prose(n, 20) for n in range(30)]
+    rows = [(n, f"Home\n{body}\nAll rights reserved.") for n, body in enumerate(bodies)]
+    rows += [(30, "one\n}\ntwo"), (31, "three\n}\nfour")]
+    docs, folder = table(spark, rows), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    expected = bag([rows[0], *enumerate(bodies[1:], 1), rows[30], (31, "three\nfour")])
+    assert bag(queries.deduplicated_lines(spark, folder).select("doc_id", "text")) == expected
+    assert bag(corpus_pipeline.line_dedup(spark, docs, folder).select("doc_id", "text")) == expected
