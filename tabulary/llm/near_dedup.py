@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tabulary.llm.batches import Batches, long_lists, map_batches, mix
-from tabulary.llm.corpus import beside, broadcast_if_small, doc_id, identity, stored, text_bytes
+from tabulary.llm.corpus import (
+    beside,
+    broadcast_if_small,
+    doc_id,
+    identity,
+    stored,
+    text_bytes,
+    whole_text,
+)
 from tabulary.llm.set_join import similar_components, similar_pairs
 from tabulary.operators.joins import join_spread, salts_used, with_group_totals
 
@@ -82,6 +90,19 @@ def keep_one_per_group(
     return plain.union(repeated.dropDuplicates(["doc"])).select("row.*")
 
 
+def with_cluster(docs: DataFrame) -> DataFrame:
+    """The input rows with a ``cluster`` that is equal within each group of near duplicates.
+
+    It is a hash of the group's leader, as ids may be null or repeat. A row that links with nothing
+    has the hash of its text, so identical texts without a word are one cluster too.
+    """
+    linked = near_duplicates(docs).where("component_size > 1")
+    leaders = stored(linked.select("doc", "leader.key").distinct())
+    hashed = docs.withColumn("cluster", F.xxhash64(whole_text()))
+    row = F.col("row").withField("cluster", F.coalesce("key", "row.cluster"))
+    return beside(hashed, broadcast_if_small(leaders)).select(row.alias("row")).select("row.*")
+
+
 def shingle_hashes(data: bytes, shingle_words: int) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles."""
     words = data.lower().split()

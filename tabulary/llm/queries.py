@@ -7,7 +7,7 @@ from tabulary.llm import byte_bpe, language_id, quality_classifier, quality_rule
 from tabulary.llm.corpus import read_table
 from tabulary.llm.exact_dedup import exact_duplicates
 from tabulary.llm.line_dedup import dedup_lines
-from tabulary.llm.near_dedup import near_duplicates
+from tabulary.llm.near_dedup import near_duplicates, with_cluster
 from tabulary.llm.packing import pack_documents
 from tabulary.llm.substring_dedup import dedup_substrings
 from tabulary.llm.tokens import ID, TextEncoder, tokenizer_file
@@ -99,8 +99,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir), word_encoder(spark))
+    """Where each piece of each document goes in sequences of 2,048 tokens, near copies apart."""
+    docs = with_cluster(read_table(spark, data_dir))
+    return pack_documents(docs, word_encoder(spark), cluster="cluster")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -125,3 +125,15 @@ def test_short_repeated_lines_stay_only_in_their_first_document(spark, tmp_path)
     expected = bag([rows[0], *enumerate(bodies[1:], 1), rows[30], (31, "three\nfour")])
     assert bag(queries.deduplicated_lines(spark, folder).select("doc_id", "text")) == expected
     assert bag(corpus_pipeline.line_dedup(spark, docs, folder).select("doc_id", "text")) == expected
+
+
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rows = [(n, f"{prose(1, 60)} end{n}", f"near {n}") for n in (1, 2, 3, None)]
+    rows += [(None, f"{prose(2, 60)} end{n}", f"unnamed {n}") for n in range(2)]
+    rows += [(4, "", "empty 4"), (5, None, "empty 5"), (1, prose(3, 60), "unique 1")]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(piece.source for piece in pieces) == sorted(row[2] for row in rows)
+    assert len({(piece.bin_id, piece.source.split()[0]) for piece in pieces}) == len(rows)
+    assert len({piece.bin_id for piece in pieces}) == 4
