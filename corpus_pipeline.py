@@ -15,7 +15,8 @@ from tabulary.llm.quality_rules import keep_good_documents
 from tabulary.llm.queries import word_encoder
 from tabulary.llm.substring_dedup import drop_repeated_substrings
 
-# A passage counts as repeated from about fifty words on.
+# A repeated passage is cut if it has over fifty words, however short, or this many bytes.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -48,7 +49,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Repeated rows are copies of each other. Ids play no part; null and empty texts pass unchanged.
     """
-    return drop_repeated_substrings(docs, PASSAGE_BYTES)
+    return drop_repeated_substrings(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ suffixes that start at anchors, each with the few bytes before it. No repeat is
 
 An anchor that occurs very often would overload its part. Its windows go through the same sort one
 by one instead, each as a 128-bit digest and dealt out by that digest.
+
+With ``min_words``, that many words in a row count as a repeat even if they fill no window. Such
+passages are counted along with the anchors, and those that recur are sorted as digests too.
 """
 
 from bisect import bisect
@@ -22,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tabulary.llm.batches import Batches, common_prefix, long_lists, map_batches, mix, to_batches
 from tabulary.llm.corpus import (
@@ -48,6 +51,7 @@ RUN_RECORDS = 60_000
 PART_ANCHORS = 20_000
 
 _DIGEST_BYTES = 16
+_IS_BLANK = bytes(bytes([code]).isspace() for code in range(256))
 _SUFFIXES, _DIGESTS, _SPANS = range(3)
 _RUNS = pa.schema({"run": pa.binary(), "kind": pa.int32(), "part": pa.int64()})
 
@@ -74,9 +78,12 @@ def dedup_substrings(
     )
 
 
-def drop_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def drop_repeated_substrings(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The input rows without their repeats. Rows that lose every word go.
 
+    A repeat has ``min_bytes`` or, if given, ``min_words`` whole words, split at ASCII white space.
     A character goes when its first byte does, so the text stays valid UTF-8.
     """
 
@@ -90,7 +97,7 @@ def drop_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
         )
         return _outside(data, spans)
 
-    joined = beside(docs, _repeated_spans(docs, min_bytes, HOT_ANCHOR))
+    joined = beside(docs, _repeated_spans(docs, min_bytes, HOT_ANCHOR, min_words))
     edited = let(F.col("row.text").cast("binary"), remaining)
     return with_text(joined, F.when(F.col("spans").isNotNull(), edited))
 
@@ -114,25 +121,40 @@ def anchors(data: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield keys.view(np.int64), places + first, bounds[:-1], bounds[1:] + (min_bytes - 1)
 
 
+def _short_passages(data: bytes, min_bytes: int, words: int | None) -> Iterator[tuple[int, ...]]:
+    """The key, start and stop of each passage of ``words`` words that is shorter than a window."""
+    if not words:
+        return
+    blank = np.frombuffer((b" %b " % data).translate(_IS_BLANK), bool)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    stops = edges[2 * words - 1 :: 2]
+    starts = edges[: 2 * len(stops) : 2]
+    short = stops - starts < min_bytes
+    for start, stop in zip(starts[short].tolist(), stops[short].tolist()):
+        yield xxh3_64_intdigest(data[start:stop]) - 2**63, start, stop
+
+
 def _geometry(min_bytes: int) -> tuple[int, int]:
     """How far into a window its anchor may lie, and how many bytes are sure to follow it."""
     reach = 1 << ((2 * min_bytes // 3).bit_length() - 1)
     return reach, min_bytes - reach + 1
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, hot_anchor: int) -> DataFrame:
+def _repeated_spans(
+    docs: DataFrame, min_bytes: int, hot_anchor: int, min_words: int | None = None
+) -> DataFrame:
     """Each ``doc`` that has repeats, with their maximal ``spans`` in order."""
     if min_bytes < 16:
         raise ValueError("A repeat must be at least 16 bytes long")
     texts = docs.select(identity(), text_bytes())
-    suspects = _shared_anchors(texts, min_bytes, hot_anchor)
+    suspects = _shared_anchors(texts, min_bytes, hot_anchor, min_words)
     # A hot anchor stands for many short records, which together weigh about as much as ten.
     load = suspects.agg(F.sum(F.size("keys") + 10 * F.size("hot"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(4 * tasks, load // PART_ANCHORS)
 
     def sort(batches: Batches) -> Batches:
-        return to_batches(_Sorter(min_bytes, parts).runs(batches), _RUNS)
+        return to_batches(_Sorter(min_bytes, min_words, parts).runs(batches), _RUNS)
 
     def merge(table: pa.Table) -> pa.Table:
         kind, runs = table["kind"][0].as_py(), table["run"].to_pylist()
@@ -167,11 +189,15 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, hot_anchor: int) -> DataFra
     return broadcast_if_small(by_document, 32 * F.size("spans"))
 
 
-def _shared_anchors(texts: DataFrame, min_bytes: int, hot_anchor: int) -> DataFrame:
+def _shared_anchors(
+    texts: DataFrame, min_bytes: int, hot_anchor: int, min_words: int | None
+) -> DataFrame:
     """Each ``doc`` with anchors that recur: its ``slot``, their ``keys``, and the ``hot`` ones."""
 
     def keys_of(data: bytes) -> np.ndarray:
         blocks = [block[0] for block in anchors(data, min_bytes)]
+        passages = _short_passages(data, min_bytes, min_words)
+        blocks.append(np.fromiter((key for key, _, _ in passages), np.int64))
         keys = np.sort(np.frombuffer(b"".join(blocks), np.int64))
         # Twice is enough to show that a key repeats.
         return np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
@@ -197,8 +223,8 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, hot_anchor: int) -> DataFr
 class _Sorter:
     """Turns one task's suspects into runs. What it meets twice it settles itself and sends once."""
 
-    def __init__(self, min_bytes: int, parts: int):
-        self._min_bytes, self._parts = min_bytes, parts
+    def __init__(self, min_bytes: int, min_words: int | None, parts: int):
+        self._min_bytes, self._min_words, self._parts = min_bytes, min_words, parts
         self._seen: dict[bytes | int, Span | None] = {}
         self._settled: list[Span] = []
         self._records: dict[tuple[int, int], list[Record]] = defaultdict(list)
@@ -210,7 +236,7 @@ class _Sorter:
                 for key, at, start, stop in zip(*(column.tolist() for column in block)):
                     if key not in shared:
                         continue
-                    if len(self._seen) + len(self._settled) // 4 >= RUN_RECORDS:
+                    if self._is_full():
                         yield from self._flush()
                     if not self._is_new(data[start:stop], (slot, start, stop)):
                         continue
@@ -219,6 +245,11 @@ class _Sorter:
                     else:
                         record = (data[at:stop], data[start:at][::-1], slot, at)
                         self._records[_SUFFIXES, key % self._parts].append(record)
+            for key, start, stop in _short_passages(data, self._min_bytes, self._min_words):
+                if key in shared:
+                    if self._is_full():
+                        yield from self._flush()
+                    self._add_passage(data, slot, start, stop)
         yield from self._flush()
 
     def _add_windows(self, data: bytes, slot: int, start: int, stop: int) -> None:
@@ -228,6 +259,16 @@ class _Sorter:
             if self._is_new(number, (slot, at, at + self._min_bytes)):
                 self._records[_DIGESTS, number % self._parts].append((digest, b"", slot, at))
 
+    def _add_passage(self, data: bytes, slot: int, start: int, stop: int) -> None:
+        digest = xxh3_128_digest(data[start:stop])
+        number = int.from_bytes(digest)
+        if self._is_new(number, (slot, start, stop)):
+            record = (digest, (stop - start).to_bytes(4), slot, start)
+            self._records[_DIGESTS, number % self._parts].append(record)
+
+    def _is_full(self) -> bool:
+        return len(self._seen) + len(self._settled) // 4 >= RUN_RECORDS
+
     def _is_new(self, content: bytes | int, span: Span) -> bool:
         first = self._seen.setdefault(content, span)
         if first is span:
@@ -277,8 +318,8 @@ def _matching_suffixes(merged: Iterator[tuple[int, Record]], min_bytes: int) ->
 
 def _matching_digests(merged: Iterator[tuple[int, Record]], min_bytes: int) -> Iterator[Span]:
     previous = None
-    for shared, (_, _, slot, at) in merged:
-        span = (slot, at, at + min_bytes)
+    for shared, (_, length, slot, at) in merged:
+        span = (slot, at, at + (int.from_bytes(length) if length else min_bytes))
         if shared == _DIGEST_BYTES:
             yield from (previous, span)
         previous = span

@@ -1,5 +1,6 @@
 """The queries and the pipeline, over folders of tables."""
 
+import random
 import zlib
 
 import duckdb
@@ -137,3 +138,17 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     assert sorted(piece.source for piece in pieces) == sorted(row[2] for row in rows)
     assert len({(piece.bin_id, piece.source.split()[0]) for piece in pieces}) == len(rows)
     assert len({piece.bin_id for piece in pieces}) == 4
+
+
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    def letters(seed, words, alphabet="abcdefgh", blank=" "):
+        return blank.join(random.Random(seed).choices(alphabet, k=words))
+
+    fifty, twice = letters(1, 50), letters(2, 51)
+    passages = [fifty, letters(3, 51), letters(4, 90, blank="\n"), letters(5, 51, "aé日")]
+    rows = [(n, f"<{n} {passage} {n}>") for n, passage in enumerate(passages * 2)]
+    expected = [(n, text if fifty in text else f"<{n}  {n}>") for n, text in rows]
+    untouched = [(20, letters(6, 60)), (21, None), (22, "")]
+    docs = table(spark, [*rows, *untouched, (23, f"{twice} and {twice}"), (24, passages[1])])
+    kept = corpus_pipeline.substring_dedup(spark, docs, "").select("doc_id", "text")
+    assert bag(kept) == bag([*expected, *untouched, (23, " and ")])
