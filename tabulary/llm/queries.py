@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tabulary.llm import byte_bpe, language_id, quality_classifier, quality_rules, token_files
 from tabulary.llm.corpus import read_table
 from tabulary.llm.exact_dedup import exact_duplicates
+from tabulary.llm.lexical_search import search
 from tabulary.llm.line_dedup import dedup_lines
 from tabulary.llm.near_dedup import near_duplicates, with_cluster
 from tabulary.llm.packing import pack_documents
 from tabulary.llm.substring_dedup import dedup_substrings
 from tabulary.llm.tokens import ID, TextEncoder, tokenizer_file
+from tabulary.llm.toxicity import fit_toxicity_model, score_toxicity
 from tabulary.runtime import scratch_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -104,6 +106,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(docs, word_encoder(spark), cluster="cluster")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labels; the rest is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that are most like each item of ``benchmark``, and may have leaked it."""
+    return search(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's id falls into one of ``of`` folds. A null id falls into none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

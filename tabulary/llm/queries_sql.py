@@ -1,4 +1,4 @@
-"""The corpus queries that plain SQL can state, for DuckDB over a view ``documents``."""
+"""The corpus queries that plain SQL can state, for DuckDB over views named after the tables."""
 
 EXACT_COPIES = """
 SELECT doc_id,
@@ -89,3 +89,33 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size
 FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT false, item_id, text FROM benchmark
+), counts AS (
+    SELECT is_document, id, term, count(*) AS tf
+    FROM (SELECT is_document, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+           count(DISTINCT id) OVER () AS documents,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))
+               AS weight,
+           75 + (25 * sum(tf) OVER (PARTITION BY id) * documents) // sum(tf) OVER () AS norm
+    FROM counts WHERE is_document
+), scores AS (
+    SELECT asked.id AS item_id, doc_id,
+           sum(asked.tf * weight::BIGINT * ((1000000000 * p.tf) // (1000 * p.tf + 12 * norm)))::BIGINT
+               AS score
+    FROM counts asked JOIN postings p USING (term) WHERE NOT is_document GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tabulary.llm import queries, queries_sql
 from tabulary.llm.corpus import read_table
+from tests.compare import assert_same_rows
 from tests.llm.samples import bag, odd_rows, prose, table
 
 QUERIES = [
@@ -23,6 +24,8 @@ QUERIES = [
     queries.repeated_substrings,
     queries.stored_tokens,
     queries.packed_sequences,
+    queries.toxicity_scores,
+    queries.benchmark_matches,
     corpus_pipeline.run,
 ]
 
@@ -30,10 +33,12 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    labels = spark.range(0).selectExpr("id AS doc_id", "1 AS quality")
+    labels = spark.range(0).selectExpr("id AS doc_id", "1 AS quality", "1 AS toxic")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     result = query(spark, str(tmp_path))
-    assert result.columns[0] == "doc_id" and result.collect() == []
+    first = "item_id" if query is queries.benchmark_matches else "doc_id"
+    assert result.columns[0] == first and result.collect() == []
 
 
 @pytest.mark.parametrize(
@@ -42,15 +47,17 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
         (queries.exact_copies, queries_sql.EXACT_COPIES),
         (queries.rule_verdicts, queries_sql.RULE_VERDICTS),
         (queries.near_copies, queries_sql.NEAR_COPIES),
+        (queries.benchmark_matches, queries_sql.BENCHMARK_MATCHES),
     ],
-    ids=["exact_copies", "rule_verdicts", "near_copies"],
+    ids=["exact_copies", "rule_verdicts", "near_copies", "benchmark_matches"],
 )
 def test_results_equal_the_sql(spark, sample_dir, query, sql):
     def rounded(rows):
         return bag([round(v, 9) if isinstance(v, float) else v for v in row] for row in rows)
 
     database = duckdb.connect()
-    database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+    for name in ("documents", "benchmark"):
+        database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
     found, expected = query(spark, sample_dir), database.sql(sql)
     assert found.columns == expected.columns
     assert rounded(found.collect()) == rounded(expected.fetchall())
@@ -72,6 +79,22 @@ def test_quality_is_predicted_without_the_held_out_labels(spark, sample_dir, tmp
     assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(scores)
 
 
+def test_toxicity_is_predicted_without_anything_held_out(spark, sample_dir, tmp_path):
+    folder = sample_dir.replace("sf0.01", "sf0.1")
+    docs, labels = read_table(spark, folder), read_table(spark, folder, "labels")
+    scores = queries.toxicity_scores(spark, folder)
+    judged = scores.join(labels, "doc_id").collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in judged)
+    for label in (0, 1):
+        hits = [row.predicted == label for row in judged if row.held_out and row.toxic == label]
+        assert sum(hits) >= 0.9 * len(hits) > 0
+
+    for name, rows, column in (("documents", docs, "lang"), ("labels", labels, "toxic")):
+        hidden = F.expr(f"if(crc32(string(doc_id)) % 5 = 0, NULL, {column})")
+        rows.withColumn(column, hidden).drop("source").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)).collect(), scores.collect())
+
+
 def test_languages_are_predicted_without_the_held_out_labels(spark, sample_dir, tmp_path):
     docs = read_table(spark, sample_dir)
     hidden = F.expr("if(crc32(string(doc_id)) % 4 = 2, 'hidden', lang)")
