@@ -7,11 +7,13 @@ best total, where every change of language costs a penalty.
 
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,14 @@ SCRIPT_RANGES = {
 }
 SCRIPTS = len(SCRIPT_RANGES) + 2
 
-# The model is one table of languages by hashed n-grams, so these two bound its size.
 BUCKET_BITS = 16
-MAX_LANGUAGES = 512
+
+# The model is one table of languages by hashed n-grams. The languages share this many cells.
+MODEL_CELLS = 1 << 24
+
+# A task holds the counts of this many languages, and scores this many bytes times languages at once.
+HELD_LANGUAGES = 64
+SLICE_CELLS = 1 << 25
 
 BUCKETS = 1 << BUCKET_BITS
 LONGEST_NGRAM = 4
@@ -72,45 +79,52 @@ class LanguageModel(NamedTuple):
     candidates: np.ndarray
 
 
-def fit_language_model(labelled: DataFrame) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, model_cells: int = MODEL_CELLS) -> LanguageModel:
     """Count n-grams and scripts over every whole text with a non-null ``lang``.
 
     A language is a candidate for the scripts that make up a fair share of its words. A script that
-    no language has leaves all of them candidates.
+    no language has leaves all of them candidates. There may be any number of languages: n-grams
+    are hashed into as many buckets as ``model_cells`` leaves to each.
     """
     scripts = labelled.sparkSession.sparkContext.broadcast(script_table())
 
     def count(batches: Batches) -> Batches:
         totals: dict[str, np.ndarray] = {}
+
+        def hand_over() -> Batches:
+            while totals:
+                language, total = totals.popitem()
+                cells = np.flatnonzero(total)
+                names = pa.repeat(language, len(cells))
+                yield pa.record_batch({"lang": names, "cell": cells, "uses": total[cells]})
+
         for batch in batches:
-            words = Words(batch["data"].to_pylist(), scripts.value)
-            owners, buckets = words.ngrams()
-            labels = batch["lang"].dictionary_encode()
-            label_of_word = labels.indices.to_numpy()[words.text]
-            for n, language in enumerate(labels.dictionary.to_pylist()):
-                uses = np.bincount(words.kind[label_of_word == n], minlength=len(words.script))
+            texts = defaultdict(list)
+            for language, data in zip(*batch.to_pydict().values()):
+                texts[language].append(data)
+            for language in texts:
+                if len(totals) > HELD_LANGUAGES:
+                    yield from hand_over()
+                words = Words(texts[language], scripts.value)
+                (owners, buckets), uses = words.ngrams(), np.bincount(words.kind)
                 total = totals.setdefault(language, np.zeros(BUCKETS + SCRIPTS))
                 total[:BUCKETS] += np.bincount(buckets, uses[owners], BUCKETS)
                 total[BUCKETS:] += np.bincount(words.script, uses, SCRIPTS)
-        for language, total in totals.items():
-            cells = np.flatnonzero(total)
-            names = pa.repeat(language, len(cells))
-            yield pa.record_batch({"lang": names, "cell": cells, "uses": total[cells]})
+        yield from hand_over()
 
     rows = labelled.select(F.col("lang").cast("string"), text_bytes()).where("lang IS NOT NULL")
     partial_counts = map_batches(rows, count, "lang string, cell long, uses double")
     counts = materialize(partial_counts.groupBy("lang", "cell").agg(F.sum("uses").alias("uses")))
-    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; it should name languages")
-    table = np.zeros((len(languages), BUCKETS + SCRIPTS))
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    width = min(model_cells // max(len(languages), 1) or 1, BUCKETS)
+    table = np.zeros((len(languages), width + SCRIPTS))
     if languages:
-        number = F.array_position(F.lit(languages), F.col("lang")) - 1
-        language, cell, uses = counts.select(number, "cell", "uses").toArrow().columns
-        table[language.to_numpy(), cell.to_numpy()] = uses.to_numpy()
-    ngrams, by_script = table[:, :BUCKETS], table[:, BUCKETS:]
+        cell = F.expr(f"if(cell < {BUCKETS}, cell % {width}, cell - {BUCKETS - width})")
+        names, cell, uses = counts.groupBy("lang", cell).sum("uses").toArrow().columns
+        table[pc.index_in(names, pa.array(languages)).to_numpy(), cell.to_numpy()] = uses.to_numpy()
+    ngrams, by_script = table[:, :width], table[:, width:]
     # The same floor for all, so that an n-gram which nobody has seen favours no language.
-    probabilities = 0.99 * ngrams / ngrams.sum(axis=1, keepdims=True) + 0.01 / BUCKETS
+    probabilities = 0.99 * ngrams / ngrams.sum(axis=1, keepdims=True) + 0.01 / width
     candidates = by_script >= MIN_SCRIPT_SHARE * by_script.sum(axis=1, keepdims=True)
     candidates |= ~candidates.any(axis=0)
     return LanguageModel(languages, np.log(probabilities).astype(np.float32), candidates)
@@ -132,7 +146,7 @@ def identify_languages(
     def work(batches: Batches) -> Batches:
         fields, scripts = shared.value
         span = pa.struct(zip(_SPAN_FIELDS, (pa.int64(), pa.int64(), pa.string())))
-        for batch in filter(len, batches):
+        for batch in _slices(batches, SLICE_CELLS // max(len(fields[0]), 1)):
             words = Words(batch["data"].to_pylist(), scripts)
             names, scores, spans = zip(*_label(words, LanguageModel(*fields), switch_penalty))
             yield pa.record_batch(
@@ -263,6 +277,14 @@ def _forward(
     return leaders, can_stay
 
 
+def _slices(batches: Batches, size: int) -> Batches:
+    """The batches in slices whose texts start within ``size`` bytes of each other."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["data"]).to_numpy()
+        firsts = np.unique((lengths.cumsum() - lengths) // max(size, 1), return_index=True)[1]
+        yield from (batch[a:b] for a, b in zip(firsts, [*firsts[1:], len(batch)]))
+
+
 def _label(words: Words, model: LanguageModel, penalty: float) -> Iterator[tuple[str, float, list]]:
     """Each text's language, score and spans."""
     if not model.languages:
@@ -288,6 +310,7 @@ def _label(words: Words, model: LanguageModel, penalty: float) -> Iterator[tuple
 def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     """By kind and language: how far a word's log-likelihood lies below its best candidate's."""
     owners, buckets = words.ngrams()
+    buckets %= model.log_probabilities.shape[1]
     scores = np.empty((len(words.script), len(model.languages)), np.float32)
     for n, weights in enumerate(model.log_probabilities):
         scores[:, n] = np.bincount(owners, weights[buckets], len(scores)) / LONGEST_NGRAM

@@ -1,3 +1,6 @@
+import random
+import re
+import string
 from itertools import product
 
 import numpy as np
@@ -70,3 +73,21 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 def test_without_labels_every_text_is_undetermined(spark):
     docs = table(spark, [(1, prose(1, 9))])
     assert tuple(identify_languages(docs, fit_language_model(docs)).first()) == (1, "und", 0, [])
+
+
+def test_two_thousand_languages_are_told_apart(spark):
+    def text(language, seed):
+        letters = "".join(random.Random(language).choices(string.ascii_lowercase, k=15))
+        return prose(seed, 20, " ".join(re.findall("...", letters)))
+
+    rows = [(n, text(n, n), f"made-up {n}") for n in range(2000)]
+    many = fit_language_model(table(spark, rows, "doc_id long, text string, lang string"), 1 << 23)
+    unseen = table(spark, [(n, text(n, n + 1)) for n in range(0, 2000, 20)])
+    assert many.log_probabilities.size <= 1 << 23 and len(many.languages) == 2000
+    found = identify_languages(unseen, many).collect()
+    assert [row.lang_pred for row in found] == [row[2] for row in rows[::20]]
+
+
+def test_of_two_languages_with_as_many_letters_the_first_by_name_wins(spark, model):
+    found = identify_languages(table(spark, [(1, "дано kalo"), (2, "kalo дано")]), model).collect()
+    assert [(row.lang_pred, len(row.spans)) for row in found] == [("aa", 2)] * 2
