@@ -4,11 +4,13 @@ Every line is good or bad. Its evidence comes from its own features and those of
 and after it, and learned transition weights tie neighbours together. A document's score is the
 mean of its lines' marginal probabilities of being good, weighted by their length.
 
-Only documents are labelled, so in training each line takes its document's label.
+Only documents are labelled, so in training each line takes its document's label. On those alone the
+field would learn that a label never changes. Some training documents therefore get a few lines of a
+document with the other label spliced in.
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log1p
 
@@ -24,6 +26,10 @@ from tabulary.runtime import materialize
 MAX_TRAINING_DOCUMENTS = 10_000
 MAX_TRAINING_LINES = 150_000
 
+# The share of the training documents that get foreign lines, and how many at most.
+SPLICED_SHARE = 0.5
+SPLICED_LINES = 3
+
 # A line's share of each of these kinds of byte is a feature.
 _BYTE_KINDS = (
     string.ascii_lowercase.encode(),
@@ -105,10 +111,10 @@ def fit_line_model(
     )
     if not sample:
         return LineModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(3 * FEATURES + 5))
-    features = np.frombuffer(b"".join(row.features for row in sample), np.float32)
-    counts = np.array([row.lines for row in sample])
-    good = np.repeat([row.label for row in sample], counts)
-    return _fit(features.reshape(-1, FEATURES).astype(float), counts, good, penalty)
+    tables = [np.frombuffer(row.features, np.float32).reshape(-1, FEATURES) for row in sample]
+    tables, good = zip(*_spliced(tables, np.array([row.label for row in sample])))
+    counts = np.array([len(table) for table in tables])
+    return _fit(np.concatenate(tables, dtype=float), counts, np.concatenate(good), penalty)
 
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
@@ -213,6 +219,22 @@ def _in_context(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.hstack([features, previous, following, np.ones((len(features), 1))])
 
 
+def _spliced(tables: list[np.ndarray], labels: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each document's features and line labels, some with lines of the other label among them."""
+    chance, donors = np.random.default_rng(0), [np.flatnonzero(labels != own) for own in (0, 1)]
+    for table, label in zip(tables, labels):
+        good = np.full(len(table), label)
+        if len(donors[label]) and chance.random() < SPLICED_SHARE:
+            donor, at = tables[chance.choice(donors[label])], chance.integers(len(table) + 1)
+            lines = donor[chance.integers(len(donor)) :][: chance.integers(SPLICED_LINES) + 1]
+            table = np.insert(table, at, lines, axis=0)
+            good = np.insert(good, at, [1 - label] * len(lines))
+            # The last two features relate a line to its whole text, which has now grown.
+            sizes = np.expm1(table[:, len(_BYTE_KINDS)])
+            table[:, -2], table[:, -1] = sizes / sizes.sum(), 100 / (100 + sizes.sum())
+        yield table, good
+
+
 def _fit(features: np.ndarray, counts: np.ndarray, good: np.ndarray, penalty: float) -> LineModel:
     mean, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
     inputs = _in_context((features - mean) / scale, counts)

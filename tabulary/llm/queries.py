@@ -40,6 +40,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "line_scores",
     )
 
 

@@ -58,6 +58,13 @@ def test_unseen_documents_are_told_apart_and_mixed_ones_weighted_by_length(spark
     assert scored[99].score == pytest.approx(weighted)
 
 
+def test_one_junk_line_is_marked_and_its_neighbours_are_not(spark, model):
+    lines = [(sentence(n), sentence(n + 1), junk(n), sentence(n + 2)) for n in range(9000, 9100)]
+    texts = map("\n".join, lines)
+    scored = score_documents(table(spark, list(enumerate(texts))), model).collect()
+    assert sum([p > 0.5 for p in row.line_scores] == [1, 1, 0, 1] for row in scored) >= 95
+
+
 def test_odd_rows_are_all_scored(spark, model):
     rows = [*odd_rows(), (1, "x\n" * 50_000)]
     scored = score_documents(table(spark, rows), model).collect()
