@@ -47,6 +47,12 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def source_of(docs: DataFrame) -> Column:
+    """The ``source`` as text, or null if there is no such column."""
+    source = F.col("source") if "source" in docs.columns else F.lit(None)
+    return source.cast("string").alias("source")
+
+
 def whole_text() -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

@@ -6,63 +6,104 @@ lengths and sources, and no source or group of copies can make one large.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.llm.corpus import doc_id, text_bytes, whole_text
+from tabulary.llm.batches import Batches, long_lists, map_batches, mix
+from tabulary.llm.corpus import doc_id, source_of, text_bytes
+from tabulary.llm.near_dedup import SHINGLE_WORDS, shingle_hashes
 from tabulary.llm.offsets import offsets
-from tabulary.llm.tokens import TextEncoder
+from tabulary.llm.tokens import ID, TextEncoder
 from tabulary.runtime import materialize
 
 CAPACITY = 2048
 POOL_PIECES = 4096
 
+# Texts that share 75% of their shingles agree in one of these bands with a chance of over 99%.
+BANDS, BAND_HASHES = 12, 3
+
+_CUTS = np.arange(BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2**64 // (BANDS * BAND_HASHES))
+
 
 def pack_documents(
     docs: DataFrame,
     encoder: TextEncoder,
     capacity: int = CAPACITY,
-    max_per_source: int = 1,
+    max_per_source: int | None = None,
     cluster: str | None = None,
 ) -> DataFrame:
     """Count each text's tokens, add one for its end mark, and ``pack`` them.
 
-    ``cluster`` names a column that is equal for duplicates, such as a near-duplicate component.
-    Without it, identical texts form a cluster. A null or empty text takes one token.
+    The same pass finds each text's ``band_keys``, which keep copies and near copies apart without a
+    join. ``cluster`` may instead name a column that is equal for duplicates, as ``with_cluster``
+    adds it. A null or empty text takes one token. Without a column ``source`` all sources are null.
     """
-    clusters = F.col(cluster) if cluster else F.xxhash64(whole_text())
-    rows = docs.select(
-        doc_id(), F.col("source").cast("string"), clusters.alias("cluster"), text_bytes()
-    )
-    sized = encoder.count(rows).withColumn("n_tokens", F.col("n_tokens") + 1)
-    return pack(sized, capacity, max_per_source)
+    given = [F.col(cluster).alias("cluster")] if cluster else []
+    rows = docs.select(doc_id(), source_of(docs), *given, text_bytes())
+
+    def work(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = [len(ids) // ID.itemsize + 1 for ids in encoder.encode(batch["data"])]
+            batch = batch.append_column("n_tokens", pa.array(counts, pa.int64()))
+            if not cluster:
+                keys = band_keys(batch["data"].to_pylist())
+                batch = batch.append_column("cluster", long_lists(keys))
+            yield batch.drop_columns("data")
+
+    added = "n_tokens long" if cluster else "n_tokens long, cluster array<long>"
+    items = map_batches(rows, work, f"{rows.drop('data').schema.toDDL()}, {added}")
+    return pack(items, capacity, max_per_source)
+
+
+def band_keys(texts: Sequence[bytes]) -> np.ndarray:
+    """The clusters of each text: one key per band of a MinHash sketch of its word shingles.
+
+    One hashing serves the whole sketch, which has the first hash at or after each of a row of cuts.
+    Identical texts share all keys, and so do texts without a word.
+    """
+    sketches = np.zeros((len(texts), len(_CUTS)), np.uint64)
+    for sketch, data in zip(sketches, texts):
+        if len(hashes := shingle_hashes(data, SHINGLE_WORDS)):
+            hashes.take(hashes.searchsorted(_CUTS), mode="wrap", out=sketch)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for place in range(BAND_HASHES):
+        keys = mix(keys) + sketches[:, place::BAND_HASHES]
+    return keys
 
 
 def pack(
     items: DataFrame,
     capacity: int = CAPACITY,
-    max_per_source: int = 1,
+    max_per_source: int | None = None,
     pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
     """Place items (``doc_id``, ``source``, ``cluster``, ``n_tokens``) into bins of ``capacity``.
 
     Gives a row per piece: ``doc_id``, ``source``, the piece's ``token_start`` in its document and
-    its ``n_tokens``, its ``bin_id`` and its ``bin_offset``. Only an item longer than a bin is cut,
-    into full bins and a rest. No bin holds two pieces of one cluster, or more than
-    ``max_per_source`` of one source; a null source or cluster conflicts with nothing. Repeated
-    rows are each placed, ties go in hash order, and an item without tokens has no piece.
+    its ``n_tokens``, its ``bin_id``, its ``bin_offset`` and the share ``bin_fill`` of that bin
+    which is used. Only an item longer than a bin is cut, into full bins and a rest.
+
+    No bin holds two pieces of one cluster; ``cluster`` is one value or an array of several. Nor
+    does it hold more than ``max_per_source`` of one source. By default that is one, and more only
+    for a source so large that bins would otherwise stay partly empty. A null source or cluster
+    conflicts with nothing. Repeated rows are each placed, ties go in hash order, and an item
+    without tokens has no piece.
     """
+    is_list = dict(items.dtypes)["cluster"].startswith("array")
+    clusters = F.array_compact("cluster" if is_list else F.array("cluster"))
     starts = F.sequence(F.lit(0), F.col("n_tokens").cast("bigint") - 1, F.lit(capacity))
     pieces = (
         items.where("n_tokens > 0")
         .select(
             doc_id(),
             F.col("source").cast("string"),
-            F.col("cluster").cast("string"),
+            F.coalesce(clusters, F.array()).alias("cluster"),
             "n_tokens",
             F.explode(starts).alias("token_start"),
         )
@@ -74,24 +115,47 @@ def pack(
     pooled = numbered.withColumn("pool", F.expr(f"`offset` DIV {pool_pieces}"))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = _hardest_first(pool, capacity)
-        columns = (pool[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
-        bins, starts = zip(*best_fit(*columns, capacity, max_per_source))
+        pool = _hardest_first(_with_shared_clusters(pool), capacity)
+        sizes, sources = pool["n_tokens"].to_pylist(), pool["source"].to_pylist()
+        limits = source_limits(sizes, sources, capacity)
+        if max_per_source:
+            limits = dict.fromkeys(limits, max_per_source)
+        bins, starts = zip(*best_fit(sizes, sources, pool["cluster"].to_pylist(), capacity, limits))
         first_bin = pool["pool"][0].as_py() * pool_pieces
         return (
             pool.select(["doc_id", "source", "token_start", "n_tokens"])
             .append_column("bin_id", pa.array([first_bin + n for n in bins], pa.int64()))
             .append_column("bin_offset", pa.array(starts, pa.int64()))
+            .append_column("bin_fill", pa.array(np.bincount(bins, sizes).take(bins) / capacity))
         )
 
     return pooled.groupBy("pool").applyInArrow(
         pack_pool,
-        "doc_id long, source string, token_start long, n_tokens long, bin_id long, bin_offset long",
+        "doc_id long, source string, token_start long, n_tokens long, bin_id long, bin_offset long,"
+        " bin_fill double",
     )
 
 
+def source_limits(sizes: Sequence[int], sources: Sequence, capacity: int) -> dict:
+    """How many pieces of each source may share a bin.
+
+    A source's pieces are spread over the bins that all others fill, so a lone source has no limit.
+    Pieces that fill a bin alone mix with nothing and do not count.
+    """
+    pieces, tokens = Counter(), Counter()
+    for size, source in zip(sizes, sources):
+        pieces[source] += size < capacity
+        tokens[source] += size % capacity
+    total = tokens.total()
+    return {s: max(ceil(n * capacity / max(total - tokens[s], 1)), 1) for s, n in pieces.items()}
+
+
 def best_fit(
-    sizes: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, max_per_source: int
+    sizes: Sequence[int],
+    sources: Sequence,
+    clusters: Sequence[Collection],
+    capacity: int,
+    limits: Mapping,
 ) -> list[tuple[int, int]]:
     """For each piece in turn, the tightest bin that may take it and its offset there.
 
@@ -102,7 +166,8 @@ def best_fit(
     open_bins: list[tuple[int, int, int, int]] = []
     shares: dict[tuple[int, int], int] = {}
     placed, opened = [], 0
-    for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters)):
+    source_bits = _bitmaps([[] if name is None else [name] for name in sources])
+    for size, name, source, cluster in zip(sizes, sources, source_bits, _bitmaps(clusters)):
         for at in range(bisect_left(open_bins, (size,)), len(open_bins)):
             room, number, full_sources, held_clusters = open_bins[at]
             if not (full_sources & source or held_clusters & cluster):
@@ -113,26 +178,36 @@ def best_fit(
             opened += 1
         placed.append((number, capacity - room))
         shares[number, source] = shares.get((number, source), 0) + 1
-        if shares[number, source] >= max_per_source:
+        if shares[number, source] >= limits[name]:
             full_sources |= source
         if room > size:
             insort(open_bins, (room - size, number, full_sources, held_clusters | cluster))
     return placed
 
 
+def _with_shared_clusters(pool: pa.Table) -> pa.Table:
+    """The pool without the clusters that have only one piece in it, which are nearly all."""
+    lists = pool["cluster"].combine_chunks()
+    numbers = lists.flatten().dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(numbers)[numbers] > 1
+    bounds = np.r_[0, is_shared.cumsum()][np.r_[0, lists.value_lengths().to_numpy().cumsum()]]
+    shared = pa.ListArray.from_arrays(bounds.astype(np.int32), numbers[is_shared])
+    return pool.drop_columns("cluster").append_column("cluster", shared)
+
+
 def _hardest_first(pool: pa.Table, capacity: int) -> pa.Table:
     """Order pieces by their share of a bin plus the share of the pool that they conflict with.
 
     By length alone, the short pieces of a large source would come last and need a bin each.
     """
     weight = pool["n_tokens"].to_numpy() / capacity
-    for values in (pool["source"].to_pylist(), pool["cluster"].to_pylist()):
-        uses = Counter(value for value in values if value is not None)
-        weight += np.array([uses[value] for value in values]) / len(values)
+    for groups in (list(zip(pool["source"].to_pylist())), pool["cluster"].to_pylist()):
+        uses = Counter(value for group in groups for value in group if value is not None)
+        weight += [max((uses[value] for value in group), default=0) / len(pool) for group in groups]
     return pool.take(np.lexsort((pool["offset"].to_numpy(), -weight)))
 
 
-def _bits(values: Sequence) -> list[int]:
-    """A bit of its own for each distinct value, and none for null."""
-    bits = {value: 1 << n for n, value in enumerate(dict.fromkeys(values))} | {None: 0}
-    return [bits[value] for value in values]
+def _bitmaps(groups: Sequence[Collection]) -> list[int]:
+    """Each group of values as a bitmap, with a bit of its own for each distinct value."""
+    bits = {value: n for n, value in enumerate(dict.fromkeys(chain.from_iterable(groups)))}
+    return [sum({1 << bits[value] for value in group}) for group in groups]

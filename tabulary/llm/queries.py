@@ -8,7 +8,7 @@ from tabulary.llm.corpus import read_table
 from tabulary.llm.exact_dedup import exact_duplicates
 from tabulary.llm.lexical_search import search
 from tabulary.llm.line_dedup import dedup_lines
-from tabulary.llm.near_dedup import near_duplicates, with_cluster
+from tabulary.llm.near_dedup import near_duplicates
 from tabulary.llm.packing import pack_documents
 from tabulary.llm.substring_dedup import dedup_substrings
 from tabulary.llm.tokens import ID, TextEncoder, tokenizer_file
@@ -103,12 +103,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, near copies apart."""
-    docs = with_cluster(read_table(spark, data_dir))
-    return pack_documents(docs, word_encoder(spark), cluster="cluster")
+    return pack_documents(read_table(spark, data_dir), word_encoder(spark))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, learned from four fifths of the labels; the rest is ``held_out``."""
+    """Each document's toxicity, learned from four labels in five; the rest is ``held_out``."""
     docs, held_out = read_table(spark, data_dir), _in_fold(0, of=5)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(

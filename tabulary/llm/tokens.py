@@ -12,10 +12,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tabulary.llm.batches import Batches, Shared, map_batches
+from tabulary.llm.batches import Shared
 
 ID = np.dtype("<u4")
 
@@ -81,17 +81,6 @@ class TextEncoder:
         library = self._definition.built(_Library)
         return (library.by_word if self._by_word else library.whole)(texts.to_pylist())
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their binary column ``data`` replaced by ``n_tokens``."""
-
-        def work(batches: Batches) -> Batches:
-            for batch in batches:
-                counts = [len(ids) // ID.itemsize for ids in self.encode(batch["data"])]
-                others = batch.drop_columns("data")
-                yield others.append_column("n_tokens", pa.array(counts, pa.int64()))
-
-        return map_batches(rows, work, f"{rows.drop('data').schema.toDDL()}, n_tokens long")
-
 
 class _Library:
     def __init__(self, definition: bytes):

@@ -1,14 +1,16 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabulary.llm.packing import best_fit, pack, pack_documents
+from tabulary.llm.near_dedup import shingle_hashes, with_cluster
+from tabulary.llm.packing import band_keys, best_fit, pack, pack_documents
 from tabulary.llm.queries import WORD_TOKENIZER, word_encoder
 from tabulary.llm.tokens import tokenizer_file
-from tests.llm.samples import bag, odd_rows, table
+from tests.llm.samples import bag, odd_rows, prose, table
 
 MAYBE = st.none() | st.integers(0, 4)
 
@@ -29,7 +31,9 @@ def test_each_piece_takes_the_tightest_compatible_bin(pieces, max_per_source):
             bins.append([])
         bins[number].append((size, source, cluster))
         expected.append((number, -used))
-    assert best_fit(*zip(*pieces), 10, max_per_source) == expected
+    sizes, sources, clusters = zip(*pieces)
+    limits = dict.fromkeys(sources, max_per_source)
+    assert best_fit(sizes, sources, [{each} - {None} for each in clusters], 10, limits) == expected
 
 
 def test_bins_are_full_and_free_of_conflicts_despite_a_hot_source_and_cluster(spark):
@@ -39,7 +43,7 @@ def test_bins_are_full_and_free_of_conflicts_despite_a_hot_source_and_cluster(sp
         for n in range(3000)
     ]
     items = spark.createDataFrame(rows, "doc_id long, source string, cluster long, n_tokens long")
-    pieces = pack(items, capacity=100, pool_pieces=1000).collect()
+    pieces = pack(items, 100, max_per_source=1, pool_pieces=1000).collect()
     bins, documents = defaultdict(list), defaultdict(list)
     for piece in pieces:
         bins[piece.bin_id].append(piece)
@@ -50,7 +54,7 @@ def test_bins_are_full_and_free_of_conflicts_despite_a_hot_source_and_cluster(sp
         assert slots == list(range(len(slots))) and len(slots) <= 100
         assert len({p.source for p in held}) == len({rows[p.doc_id][2] for p in held}) == len(held)
     assert sum(row[3] for row in rows) > 0.97 * 100 * len(bins)
-    assert bag(pack(items.repartition(5), capacity=100, pool_pieces=1000)) == bag(pieces)
+    assert bag(pack(items.repartition(5), 100, max_per_source=1, pool_pieces=1000)) == bag(pieces)
 
 
 def test_every_token_of_odd_rows_is_placed_and_copies_stay_apart(spark):
@@ -63,3 +67,38 @@ def test_every_token_of_odd_rows_is_placed_and_copies_stay_apart(spark):
         found[piece.doc_id] += piece.n_tokens
     assert found == expected
     assert len({piece.bin_id for piece in pieces if piece.doc_id == 9004}) == 2
+
+
+@pytest.mark.parametrize("sources", [1, 2, 40])
+def test_bins_fill_up_however_few_the_sources(spark, sources):
+    items = spark.range(3000).selectExpr(
+        "id AS doc_id", f"id % {sources} AS source", "id AS cluster", "id * 7 % 61 + 1 AS n_tokens"
+    )
+    bins = defaultdict(list)
+    for piece in pack(items, capacity=100).collect():
+        bins[piece.bin_id].append(piece)
+    fills = [sum(piece.n_tokens for piece in held) / 100 for held in bins.values()]
+    assert fills == [held[0].bin_fill for held in bins.values()] and sum(fills) > 0.95 * len(bins)
+    assert sources < 40 or all(len({p.source for p in held}) == len(held) for held in bins.values())
+
+
+@pytest.mark.parametrize("words", [12, 40, 600])
+def test_band_keys_find_the_faintest_near_copies_and_no_strangers(words):
+    found = []
+    for seed in range(300):
+        longer = prose(seed, words + (words - 4) // 7).encode().split()
+        texts = [b" ".join(longer[:words]), b" ".join(longer[-words:])]
+        a, b = (set(shingle_hashes(text, 5)) for text in texts)
+        assert 0.75 <= len(a & b) / len(a | b) < 0.78
+        first, second, other = map(set, band_keys([*texts, prose(seed + 300, words).encode()]))
+        found.append(bool(first & second))
+        assert not first & other
+    assert sum(found) >= 0.97 * len(found)
+
+
+def test_given_clusters_take_the_place_of_sketches_and_no_source_is_needed(spark):
+    rows = [(n, f"{prose(n // 3, 60)} end{n}") for n in range(6)]
+    docs = with_cluster(table(spark, rows).drop("source"))
+    pieces = pack_documents(docs, word_encoder(spark), cluster="cluster").collect()
+    assert len({(piece.bin_id, piece.doc_id // 3) for piece in pieces}) == 6
+    assert len({piece.bin_id for piece in pieces}) == 3
