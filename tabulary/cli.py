@@ -1,4 +1,4 @@
-"""The command line: ``python -m tabulary list | ingest | run | export``."""
+"""The command line: ``python -m tabulary list | ingest | run | export | versions | ...``."""
 
 import argparse
 import logging
@@ -9,14 +9,18 @@ from functools import partial
 from tabulary import runner
 from tabulary.ingest import ingest_folder
 from tabulary.jobs import JOBS
+from tabulary.plans.recovery import restore
 from tabulary.runtime import build_session
 from tabulary.sinks import Warehouse
+from tabulary.sinks.versions import VersionUnavailable
 
 JOB_FAILED = 1
 OFFICES_FAILED = 3
 
 # Options that are handed to the jobs that take them.
-SETTINGS = ("held_files", "force", "max_shrink_percent")
+SETTINGS = ("held_files", "force", "max_shrink_percent", "drop_dir", "expire_before")
+
+VERSION_LINE = "{version:<6}{published_on}  {action:<9}{status:<9}{written_rows} rows written"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,6 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for status in sorted(counts):
             print(f"{status:<28}{counts[status]} files")
         return OFFICES_FAILED if "failed" in counts else 0
+    if "table" in options:
+        try:
+            return _manage_versions(options)
+        except VersionUnavailable as error:
+            parser.error(str(error))
     try:
         jobs = runner.select_jobs(options.jobs)
     except ValueError as error:
@@ -52,6 +61,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return _summarise(outcomes, warehouse)
 
 
+def _manage_versions(options: argparse.Namespace) -> int:
+    """Restore or expire as asked, and list the table's versions."""
+    warehouse = Warehouse(build_session(), options.warehouse.rstrip("/"), options.run_date)
+    if options.command == "restore":
+        restore(options.table, options.version, options.data, warehouse)
+    versions = warehouse.reader(options.table).versions
+    left = versions.expire(options.before).left if options.command == "expire" else []
+    for entry in versions.listing():
+        print(VERSION_LINE.format(**entry))
+    for folder in left:
+        print(f"no version needs {folder}")
+    return 0
+
+
 def _summarise(outcomes: Sequence[runner.Outcome], warehouse: Warehouse) -> int:
     for outcome in outcomes:
         counts = f"{outcome.result_rows} rows, {outcome.changed_rows} changed"
@@ -64,11 +87,12 @@ def _summarise(outcomes: Sequence[runner.Outcome], warehouse: Warehouse) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--warehouse", required=True, help="folder for tables, copies and reports")
+    output.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    shared = argparse.ArgumentParser(add_help=False, parents=[output])
     shared.add_argument("jobs", nargs="*", help="job names; all scheduled jobs if none is given")
     shared.add_argument("--data", required=True, help="folder of the input tables")
-    shared.add_argument("--warehouse", required=True, help="folder for tables, copies and reports")
-    shared.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     shared.add_argument("--dry-run", action="store_true", help="only say what would run")
 
     parser = argparse.ArgumentParser(prog="tabulary", description="Refresh statistical tables.")
@@ -83,5 +107,16 @@ def _parser() -> argparse.ArgumentParser:
     setting("--held-files", nargs="*", help="names of files that the mirror must not copy")
     setting("--force", action="store_true", help="mirror files even if they seem unchanged")
     setting("--max-shrink-percent", type=float, help="share of rows a replaced table may lose")
+    setting("--drop-dir", help="folder tree for stream_publish_drops to follow")
+    setting("--expire-before", type=date.fromisoformat, help="cut-off for versions of tabs")
     commands.add_parser("export", parents=[shared], help="save results as CSV; publish nothing")
+
+    table = argparse.ArgumentParser(add_help=False, parents=[output])
+    table.add_argument("table", help="name of a published table")
+    commands.add_parser("versions", parents=[table], help="list a table's versions")
+    back = commands.add_parser("restore", parents=[table], help="publish a kept version again")
+    back.add_argument("version", type=int)
+    back.add_argument("--data", required=True, help="folder of the input tables")
+    expire = commands.add_parser("expire", parents=[table], help="give up old versions")
+    expire.add_argument("--before", type=date.fromisoformat, required=True, help="day of cut-off")
     return parser

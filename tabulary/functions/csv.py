@@ -32,12 +32,15 @@ def csv_records(content: ColumnOrName) -> Column:
 def csv_fields(record: ColumnOrName) -> Column:
     """The fields of one record, unquoted. Empty fields are null."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.transform(fields, _unquote)
+    plain = F.transform(F.split(record, ","), lambda field: F.when(field != "", field))
+    return F.when(F.contains(record, F.lit('"')), F.transform(fields, _unquote)).otherwise(plain)
 
 
 def csv_record(fields: ColumnOrName) -> Column:
     """Join fields into one record, quoting those that need it. Null is written as empty."""
-    record = F.array_join(F.transform(fields, _quote), ",", "")
+    needs_quotes = F.concat_ws("", fields).rlike(rf'[",\r\n{_BYTE_ORDER_MARK}]')
+    written = F.when(needs_quotes, F.transform(fields, _quote)).otherwise(as_column(fields))
+    record = F.array_join(written, ",", "")
     # An empty line would not count as a record.
     return F.when(record == "", '""').otherwise(record)
 

@@ -29,23 +29,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulary.functions.names import is_parquet, name_stem
-from tabulary.functions.text import extract, null_to_empty
+from tabulary.functions.names import is_parquet
+from tabulary.functions.text import extract
 from tabulary.operators.joins import probably_among, with_group_totals
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.reshape import project, stack
 from tabulary.plans import labour, mirror
 from tabulary.runtime import concurrently, materialize
-from tabulary.sinks import Table, Warehouse
+from tabulary.sinks import Warehouse
 from tabulary.sinks.dataset import Dataset
+from tabulary.sinks.segments import SegmentedTable
 from tabulary.sources import Sources
-from tabulary.sources.csv_files import csv_lines
-from tabulary.sources.drops import DROP_ORDER, FEED_LABELS, open_feeds, stored_columns, with_target
-from tabulary.sources.folders import list_folder, read_files, scan_family
+from tabulary.sources.drops import (
+    DROP_ORDER,
+    FEED_LABELS,
+    open_feeds,
+    stored_columns,
+    tab_lines,
+    with_target,
+)
+from tabulary.sources.folders import list_folder, read_files, scan_csv_tables
 from tabulary.sources.parquet_files import open_parquet
 from tabulary.sources.schemas import SCHEMAS, column_names, column_types
 from tabulary.sources.xlsx import open_workbooks
-from tabulary.storage import Storage
 
 TARGETS = ("sheet_cells", "tab_rows", *FEED_LABELS)
 FILE = ["office_id", "folder", "name"]
@@ -58,13 +64,12 @@ _LEDGER = (
     "target string, digest string, status string, is_listed boolean"
 )
 _FILED = "(?s)^([0-9]+)/([^/]+)/(.+)"
-_BESIDE_OFFICE = {"office_id": "/([0-9]+)/[^/]+$"}
 
-# Tables that are kept by hand as CSV: their glob, and the columns that their paths tell.
+# Tables that are kept by hand as CSV, with a pattern for their paths.
 _KEPT_BY_HAND = {
-    "lookups": ("lookups.csv", {}),
-    "office_states": ("[0-9]*/office_states.csv", _BESIDE_OFFICE),
-    "live_trade": ("[0-9]*/live_trade.csv", _BESIDE_OFFICE),
+    "lookups": r"^lookups\.csv$",
+    "office_states": r"^[0-9]+/office_states\.csv$",
+    "live_trade": r"^[0-9]+/live_trade\.csv$",
 }
 
 
@@ -82,19 +87,45 @@ def ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = Non
 
 
 def ingest_folder(spark: SparkSession, drop_dir: str, data_dir: str) -> DataFrame:
-    """Bring all input tables up to date with a folder, and account for every drop so far.
-
-    A file counts as dropped again when its modification time changes. Others are not read.
-    """
-    sources = Sources(spark, data_dir)
-    drops = Table(spark, sources.path("dropped_files"), SCHEMAS["dropped_files"])
-    drops.change(add=_new_drops(drop_dir, drops.rows()))
+    """Bring all input tables up to date with a folder, and account for every drop so far."""
+    sources, listing = Sources(spark, data_dir), list_folder(spark, drop_dir)
+    drops = record_drops(listing, drop_dir, sources)
     concurrently(
         spark,
-        partial(_add_bed_versions, drops.rows(), sources),
-        *(partial(_replace_if_changed, name, drop_dir, sources) for name in _KEPT_BY_HAND),
+        partial(_add_bed_versions, drops, sources),
+        *(partial(_replace_if_changed, name, listing, drop_dir, sources) for name in _KEPT_BY_HAND),
     )
-    return ingest_drops(drops.rows(), data_dir)
+    return ingest_drops(drops, data_dir)
+
+
+def record_drops(listing: DataFrame, drop_dir: str, sources: Sources) -> DataFrame:
+    """Add what is new in a folder's listing to the table ``dropped_files``, and return that table.
+
+    A file counts as dropped again when its size or modification time differs from the last one
+    seen. Others are not read. It is then the later drop, even if it was copied in with an older
+    time. The table only ever gains files, so a stream over it meets each drop once.
+    """
+    columns = f"{SCHEMAS['dropped_files']}, modified_at timestamp_ntz, size bigint"
+    journal = SegmentedTable(sources.spark, sources.path("dropped_files"), columns)
+    folder, name = extract("path", _FILED, 2), extract("path", _FILED, 3)
+    found = project(
+        listing,
+        "path",
+        "modified_at",
+        "size",
+        office_id=_office(),
+        folder=folder,
+        name=F.coalesce(F.when(folder == mirror.LANDED, F.try_url_decode(name)), name),
+    ).dropna()
+    known = journal.rows()
+    sighting = F.struct("dropped_at", F.coalesce("modified_at", "dropped_at").alias("time"), "size")
+    changed = found.join(known.groupBy(*FILE).agg(F.max(sighting).alias("last")), FILE, "left")
+    changed = changed.where("modified_at IS DISTINCT FROM last.time OR size != last.size")
+    dropped_at = F.expr("greatest(modified_at, last.dropped_at + INTERVAL 1 MICROSECOND)")
+    unseen = read_files(changed.withColumn("dropped_at", dropped_at).drop("last"), drop_dir)
+    last_id = known.agg(F.max("drop_id")).first()[0] or 0
+    journal.change(add=unseen.withColumn("drop_id", last_id + 1 + F.monotonically_increasing_id()))
+    return sources.table("dropped_files")
 
 
 def ingest_drops(drops: DataFrame, data_dir: str) -> DataFrame:
@@ -120,12 +151,12 @@ def ingest_drops(drops: DataFrame, data_dir: str) -> DataFrame:
     return entries.join(sums, "drop_id", "left").fillna(0, sums.columns)
 
 
-def _table(name: str, sources: Sources) -> Table:
+def _table(name: str, sources: Sources) -> SegmentedTable:
     """A table whose rows name their drop: as ``file_id`` where that exists, else as ``drop_id``."""
     schema = SCHEMAS[name] + ("" if "file_id" in column_names(name) else ", drop_id bigint")
     filed_by = ["folder"] if name == "sheet_cells" else []
     schema += ", folder string" if filed_by else ""
-    return Table(sources.spark, sources.path(name), schema, ["office_id"], filed_by)
+    return SegmentedTable(sources.spark, sources.path(name), schema, filed_by)
 
 
 def _versions(drops: DataFrame, unseen: DataFrame, known: DataFrame) -> DataFrame:
@@ -143,14 +174,14 @@ def _versions(drops: DataFrame, unseen: DataFrame, known: DataFrame) -> DataFram
     )
 
 
-def _load(drops: DataFrame, versions: DataFrame, tables: dict[str, Table]) -> DataFrame:
+def _load(drops: DataFrame, versions: DataFrame, tables: dict[str, SegmentedTable]) -> DataFrame:
     """Open the undecided drops, bring the tables in line, and return the new ledger."""
 
     def with_content(chosen: DataFrame) -> DataFrame:
         contents = probably_among(drops.select("drop_id", "content"), chosen, "drop_id")
         return contents.join(chosen, "drop_id")
 
-    undecided = versions.where("must_open").select("drop_id", *FILE, "target")
+    undecided = versions.where("must_open").select(*DROP_ORDER, *FILE, "target")
     rows, unreadable = _open(with_content(undecided))
     judged = materialize(_judge(versions, unreadable))
     loaded = judged.where("must_open AND status = 'loaded'").select("drop_id")
@@ -186,17 +217,9 @@ def _open(files: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """The files' rows by target, and the ids of the unreadable ones."""
     target = F.col("target")
     tabs = files.where(target == "tab_rows")
-    lines = project(
-        csv_lines(tabs.hint("rebalance", "drop_id")),
-        "drop_id",
-        "office_id",
-        tab=name_stem("name"),
-        line_no="r",
-        fields=F.transform("fields", null_to_empty),
-    )
     opening = (
         open_workbooks(files.where(target == "sheet_cells").drop("name", "target")),
-        lines,
+        tab_lines(tabs),
         open_feeds(files.where(target.isin(*FEED_LABELS)), *FEED_LABELS),
     )
     cells, lines, feeds = concurrently(
@@ -252,25 +275,10 @@ def _measures(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _new_drops(drop_dir: str, known: DataFrame) -> DataFrame:
-    folder, name = extract("path", _FILED, 2), extract("path", _FILED, 3)
-    found = project(
-        list_folder(known.sparkSession, drop_dir),
-        "path",
-        office_id=extract("path", _FILED, 1).try_cast("bigint"),
-        folder=folder,
-        name=F.coalesce(F.when(folder == mirror.LANDED, F.try_url_decode(name)), name),
-        dropped_at="modified_at",
-    ).dropna()
-    unseen = read_files(found.join(known, [*FILE, "dropped_at"], "left_anti"), drop_dir)
-    last_id = known.agg(F.max("drop_id")).first()[0] or 0
-    return unseen.withColumn("drop_id", last_id + 1 + F.monotonically_increasing_id())
-
-
 def _add_bed_versions(drops: DataFrame, sources: Sources) -> None:
     """Add each saved version of a hospital file once, which is what their stream listens to."""
     name = "bed_versions"
-    table = Table(sources.spark, sources.path(name), SCHEMAS[name])
+    table = SegmentedTable(sources.spark, sources.path(name), SCHEMAS[name])
     files = drops.where((F.col("folder") == name) & is_parquet("name"))
     layout = {column: kind for column, kind in column_types(name).items() if column != "office_id"}
     rows = open_parquet(
@@ -280,17 +288,18 @@ def _add_bed_versions(drops: DataFrame, sources: Sources) -> None:
     table.change(add=unseen.dropDuplicates(["sha"]))
 
 
-def _replace_if_changed(name: str, drop_dir: str, sources: Sources) -> None:
-    spark, schema = sources.spark, StructType.fromDDL(SCHEMAS[name])
-    pattern, tags = _KEPT_BY_HAND[name]
-    table = Dataset(spark, sources.path(name)).for_writing()
-    if Storage(spark, drop_dir).matches(f"{drop_dir}/{pattern}"):
-        rows = scan_family(spark, f"{drop_dir}/{pattern}", schema, tags)
-        rows = rows.fillna("") if name == "live_trade" else rows
-    elif table.exists():
+def _office() -> Column:
+    return F.substring_index("path", "/", 1).try_cast("bigint")
+
+
+def _replace_if_changed(name: str, listing: DataFrame, drop_dir: str, sources: Sources) -> None:
+    schema = StructType.fromDDL(SCHEMAS[name])
+    table = Dataset(sources.spark, sources.path(name)).for_writing()
+    files = listing.where(F.col("path").rlike(_KEPT_BY_HAND[name]))
+    if table.exists() and files.isEmpty():
         return
-    else:
-        rows = spark.createDataFrame([], schema).limit(0)
+    rows = scan_csv_tables(project(files, "path", "size", office_id=_office()), drop_dir, schema)
+    rows = rows.fillna("") if name == "live_trade" else rows
     if table.exists():
         held = table.read(schema)
         if rows.exceptAll(held).union(held.exceptAll(rows)).isEmpty():

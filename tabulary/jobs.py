@@ -23,13 +23,14 @@ from tabulary.plans import (
     monitoring,
     population,
     prices,
+    recovery,
     transport,
 )
 from tabulary.plans.gdp import activity, family, per_capita, quarterly
 from tabulary.plans.property import checks, preview, publish, releases
 from tabulary.plans.trade import analysis, audit, commodity, points
 from tabulary.sinks import Warehouse
-from tabulary.streaming import beds, revisions, trade
+from tabulary.streaming import beds, drops, revisions, trade
 
 # A scheduled job is part of the full refresh. The other kinds only run when named: paused jobs
 # replace whole tables and wait until a person has seen their preview, manual ones mend, export or
@@ -86,6 +87,7 @@ _REPORTS = (
     commodity.commodity_releases,
     audit.export_header_drift,
     audit.trade_damage_audit,
+    recovery.trade_by_version,
     audit.trade_reconcile_months,
     audit.check_unique_keys,
     audit.trade_month_outliers,
@@ -116,6 +118,7 @@ _REPORTS = (
     monitoring.check_freshness,
     monitoring.approx_column_cardinality,
     exports.sheet_safe_export,
+    delivery.check_delivered_csv,
 )
 
 JOBS = (
@@ -160,6 +163,8 @@ JOBS = (
     Job(ingest, MANUAL, changed="status = 'loaded'"),
     Job(feed_loads.append_any_table, MANUAL, changed="drop_id IS NOT NULL"),
     Job(feed_loads.upsert_any_table, MANUAL, changed="drop_id IS NOT NULL"),
+    Job(recovery.table_version_history, MANUAL, changed="drop_id IS NOT NULL"),
+    Job(drops.stream_publish_drops, MANUAL, changed="loaded_rows > 0"),
     Job(trade.stream_append_commodity, MANUAL),
     Job(trade.stream_append_points, MANUAL),
     Job(revisions.stream_upsert_gdp, MANUAL, changed="edition IS NOT NULL"),

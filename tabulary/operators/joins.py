@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.functions import ColumnOrName, as_column
+from tabulary.functions import ColumnOrName, as_column, quoted
 
 SALTS = 16
 
@@ -52,6 +52,11 @@ def join_spread(
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """All columns that Spark can hash, for salting rows that have no key of their own."""
+    return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+
+
 def salts_used(by: Sequence[str]) -> Column:
     """Aggregate: which salts a key's rows have. ``join_spread`` copies a summary only to those."""
     return F.bit_or(F.call_function("shiftleft", F.lit(1), _salt(by))).alias("salts_used")

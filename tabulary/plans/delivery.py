@@ -1,6 +1,6 @@
 """The five tables that dashboards read as CSV: the four price indexes and commodity trade."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,15 @@ from tabulary.plans.prices import PRICE_INDEXES, refresh_index
 from tabulary.plans.trade.commodity import trade_by_commodity
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.csv_tables import TABLE, read_csv_tables, write_csv_tables
-from tabulary.sinks.history import INHERITED, TRADE_TABLE, PublishedTab, PublishedTrade, in_segment
+from tabulary.sinks.csv_tables import TABLE, CsvTables
+from tabulary.sinks.history import (
+    INHERITED,
+    TRADE_TABLE,
+    History,
+    PublishedTab,
+    PublishedTrade,
+    in_segment,
+)
 from tabulary.sources import Sources
 from tabulary.sources.schemas import column_names
 from tabulary.sources.tabs import named_fields
@@ -26,13 +33,40 @@ USUAL_HEADERS = {index.tab: index.delivered for index in PRICE_INDEXES}
 DATASETS = (*USUAL_HEADERS, TRADE_TABLE)
 
 
-def deliver(datasets: Sequence[str], sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Bring the CSV files of ``datasets`` in line with the warehouse; see ``write_csv_tables``."""
-    tabs = [name for name in datasets if name != TRADE_TABLE]
-    tables = [_tab_lines(tabs, sources, warehouse)] if tabs else []
-    if TRADE_TABLE in datasets:
-        tables.append(_trade_lines(sources, warehouse))
-    return write_csv_tables(stack(*tables), warehouse)
+def deliver(
+    datasets: Sequence[str], sources: Sources, warehouse: Warehouse, may_shrink: bool = False
+) -> DataFrame:
+    """Bring the CSV files of ``datasets`` in line with the warehouse; see ``CsvTables.deliver``.
+
+    If the tables' versions show nothing but appends since the last delivery, only those are read.
+    """
+    files, tables = CsvTables(warehouse, datasets), _histories(datasets, sources, warehouse)
+    lines = _as_delivered({table.name: table.lines() for table in tables}, sources)
+    added = {it.name: it.lines_since(files.delivered_versions.get(it.name)) for it in tables}
+    has_only_grown = all(each is not None for each in added.values())
+    recent = _as_delivered(added, sources) if has_only_grown else None
+    return files.deliver(lines, recent, {it.name: it.version() for it in tables}, may_shrink)
+
+
+def check_delivered_csv(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    datasets: Sequence[str] = DATASETS,
+) -> DataFrame:
+    """Tell for each delivered CSV file whether somebody has cut, edited, extended or removed it.
+
+    See ``CsvTables.verify``. No file is changed; only a trial run first delivers the given tables.
+    """
+    sources = Sources(spark, data_dir)
+    if warehouse is None:
+        deliver(datasets, sources, warehouse := Warehouse.trial(spark))
+
+    def published(dataset: str, version: int | None) -> DataFrame:
+        (table,) = _histories([dataset], sources, warehouse)
+        return _as_delivered({dataset: table.lines_at(version)}, sources)
+
+    return CsvTables(warehouse, datasets).verify(published)
 
 
 def deliver_published_csv(
@@ -50,7 +84,7 @@ def deliver_published_csv(
         partial(trade_by_commodity, spark, data_dir, warehouse),
         *(partial(refresh_index, index, sources, warehouse) for index in PRICE_INDEXES),
     )
-    delivered_before = deliver(DATASETS, sources, warehouse).select(*TABLE, "held_rows")
+    delivered_before = deliver(DATASETS, sources, warehouse)
     inherited = stack(
         sources.table("tab_rows").selectExpr("*", "tab AS dataset", "line_no != 0 AS is_row"),
         sources.table(TRADE_TABLE).selectExpr("*", f"'{TRADE_TABLE}' AS dataset", "true AS is_row"),
@@ -59,7 +93,7 @@ def deliver_published_csv(
     before = F.coalesce("held_rows", "inherited_rows")
     gained = F.col("row_count") - F.zeroifnull(before)
     action = F.when(before.isNull(), "created").when(gained > 0, "appended").otherwise("current")
-    described = _describe(materialize(read_csv_tables(warehouse)))
+    described = _describe(materialize(CsvTables(warehouse, DATASETS).read(delivered_before)))
     return (
         described.join(delivered_before, TABLE)
         .join(at_first, TABLE, "left")
@@ -73,10 +107,27 @@ def deliver_published_csv(
     )
 
 
-def _tab_lines(tabs: Sequence[str], sources: Sources, warehouse: Warehouse) -> DataFrame:
+def _histories(datasets: Sequence[str], sources: Sources, warehouse: Warehouse) -> list[History]:
+    return [
+        PublishedTrade(warehouse, sources)
+        if name == TRADE_TABLE
+        else PublishedTab(warehouse, sources, name, {})
+        for name in datasets
+    ]
+
+
+def _as_delivered(tables: Mapping[str, DataFrame], sources: Sources) -> DataFrame:
+    """Lines of some datasets, as those of their CSV files."""
+    tabs = [name for name in tables if name != TRADE_TABLE]
+    lines = [_tab_lines(stack(*map(tables.get, tabs)), sources.tab_lines(*tabs))] if tabs else []
+    if TRADE_TABLE in tables:
+        lines.append(_trade_lines(tables[TRADE_TABLE]))
+    return stack(*lines)
+
+
+def _tab_lines(lines: DataFrame, inherited: DataFrame) -> DataFrame:
     """The tabs under the headers that dashboards know, even where a load has widened its own."""
-    lines = stack(*(PublishedTab(warehouse, sources, tab, {}).lines() for tab in tabs))
-    first = sources.tab_lines(*tabs).where("line_no = 0").withColumnRenamed("fields", "known")
+    first = inherited.where("line_no = 0").withColumnRenamed("fields", "known")
     own = lines.selectExpr("office_id", "tab", "if(line_no = 0, fields, NULL) AS own")
     usual = F.element_at(constant(USUAL_HEADERS, "map<string, array<string>>"), F.col("tab"))
     headers = materialize(
@@ -93,8 +144,8 @@ def _tab_lines(tabs: Sequence[str], sources: Sources, warehouse: Warehouse) -> D
     )
 
 
-def _trade_lines(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    rows = PublishedTrade(warehouse, sources).rows().withColumn("dataset", F.lit(TRADE_TABLE))
+def _trade_lines(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("dataset", F.lit(TRADE_TABLE))
     return stack(
         project(rows, *TABLE, "line_no", fields=F.array(*TRADE_COLUMNS)),
         project(rows.select(*TABLE).distinct(), *TABLE, fields=F.lit(TRADE_COLUMNS)),

@@ -13,6 +13,7 @@ from tabulary.sources.drops import DROP_ORDER, feed_drops, open_feeds, stored_co
 from tabulary.sources.schemas import SCHEMAS
 
 SURVEY_KEY = ("office_id", "topic", "area_level", "date", "state", "district")
+KEYS = {"household_feed": SURVEY_KEY}
 
 
 def append_any_table(
@@ -50,8 +51,8 @@ def _table_and_deliveries(
 
     Drops that cannot be read, or that lack some of the table's columns, are reported.
     """
-    path, schema = f"{warehouse.root}/published/{feed}", f"{SCHEMAS[feed]}, drop_id bigint"
-    table = Table(sources.spark, path, schema, parted_by=["office_id"])
+    schema = f"{SCHEMAS[feed]}, drop_id bigint"
+    table = warehouse.keyed_table(feed, schema, parted_by=["office_id"], keys=KEYS.get(feed, ()))
 
     def start() -> None:
         if not table.exists():

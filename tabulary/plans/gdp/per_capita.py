@@ -17,8 +17,7 @@ from tabulary.operators.reshape import project, record
 from tabulary.operators.revisions import FILE_ORDER, keep_last
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PublishedTab, in_segment
-from tabulary.sinks.segments import LOADED
+from tabulary.sinks.history import INHERITED, PublishedTab, in_segment
 from tabulary.sources import Sources
 
 FOLDER = "gdp_states"
@@ -111,20 +110,16 @@ def _with_national_row(rows: DataFrame) -> DataFrame:
     return rows.withColumn("national", grid.topmost(is_national, F.struct("r", "numbers")))
 
 
-def upsert_figures(
-    tab: PublishedTab, winners: DataFrame, as_of: int, offices: Column | None = None
-) -> None:
+def upsert_figures(tab: PublishedTab, winners: DataFrame, as_of: int) -> None:
     """Replace all held copies of the winners' states and years, and keep the other history.
 
     A figure that an earlier load left exactly as it would be written now is not written again.
-    ``offices`` is a condition that all winners meet; held copies are then sought only under it.
     """
     stamped = winners.withColumn("updated_as_of", F.lit(as_of)).select("office_id", *TAB_COLUMNS)
     if tab.has_loads():
-        held = tab.rows() if offices is None else tab.rows().where(offices)
-        loaded = typed_figures(held.where(in_segment(LOADED))).select(stamped.columns)
+        loaded = typed_figures(tab.rows().where(~in_segment(INHERITED))).select(stamped.columns)
         stamped = materialize(join_null_safe(stamped, loaded, stamped.columns, "left_anti"))
-    tab.upsert(mark_replaced(tab.rows(), stamped, KEY), stamped, offices=offices)
+    tab.upsert(mark_replaced(tab.rows(), stamped, KEY), stamped)
 
 
 def typed_figures(tab_rows: DataFrame) -> DataFrame:

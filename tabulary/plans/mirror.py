@@ -13,8 +13,8 @@ from tabulary.operators.reshape import project, stack, unpivot_groups
 from tabulary.operators.revisions import keep_last
 from tabulary.runtime import concurrently, materialize
 from tabulary.sinks import Warehouse
-from tabulary.sinks.dataset import Dataset
 from tabulary.sinks.files import write_files
+from tabulary.sinks.published import PublishedTable
 from tabulary.sources import Sources
 
 MANIFESTS, LANDED, COPIES = FOLDERS = ("manifest", "landed", "mirror")
@@ -51,7 +51,7 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
 
 
 def plan_sync(
-    sources: Sources, ledger: Dataset, held_files: Sequence[str], force: bool
+    sources: Sources, ledger: PublishedTable, held_files: Sequence[str], force: bool
 ) -> DataFrame:
     """Give each manifest entry its ``action``. Only digests are shuffled, never contents."""
     stored = ("office_id", "modified_at")

@@ -65,11 +65,7 @@ def trade_damage_audit(
     months = commodity.monthly_sums(
         current_sources(spark, data_dir, warehouse).table(commodity.TABLE),
         ["office_id", "state"],
-        row_count="1",
-        short_codes="int(length(hs) = 1 AND hs BETWEEN '0' AND '9')",
-        bad_values="int(trade_values IS NULL)",
-        imports_total=commodity.IMPORTS,
-        exports_total=commodity.EXPORTS,
+        **commodity.DAMAGE,
     )
     # A state's window holds one row per calendar month.
     dated_count = F.expr("if(month IS NULL, NULL, row_count)")

@@ -41,6 +41,18 @@ REGION_TOTAL = "PENMSIA"
 IMPORTS = "if(type_of_trade = 'imports', trade_values, NULL)"
 EXPORTS = "if(type_of_trade = 'exports', trade_values, NULL)"
 
+# The sums per month in which a save from a spreadsheet shows.
+DAMAGE = {
+    "row_count": "1",
+    "short_codes": "int(length(hs) = 1 AND hs BETWEEN '0' AND '9')",
+    "bad_values": "int(trade_values IS NULL)",
+    "imports_total": IMPORTS,
+    "exports_total": EXPORTS,
+}
+
+# What the table's history calls a repair.
+REBUILD = "rebuild"
+
 _FILE = ("file_id", "office_id", "name")
 _MONTHS = [(f"(?<![a-z]){name}", n) for n, name in enumerate(MONTH_ABBREVIATIONS, start=1)]
 
@@ -180,7 +192,8 @@ def trade_repair_months(
     held = table.rows()
     rebuilt = incoming.selectExpr("office_id", "state", "month AS period")
     marked = mark_replaced(held.withColumn("period", text_month("month")), rebuilt, rebuilt.columns)
-    table.upsert(marked, dated_as_held(against_history(incoming, held, "month"), "month"))
+    rows = dated_as_held(against_history(incoming, held, "month"), "month")
+    table.upsert(marked, rows, action=REBUILD)
     return project(typed_trade(table.rows()), *KEY, "trade_values", rebuilt=table.is_new())
 
 

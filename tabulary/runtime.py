@@ -10,7 +10,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulary.storage import Storage
 
@@ -25,6 +27,8 @@ SESSION_SETTINGS = {
     # Jobs share their readers, so a scheduled run meets the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A table of a hundred segments is listed sooner than a job for listing them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 _scratch_folders: dict[tuple[str, str], str] = {}
@@ -68,10 +72,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, *totals: str) -> tuple[DataFrame, tuple]:
+    """``materialize``, and the values of some SQL aggregates over the rows."""
+    watched, read_totals = observed(rows, *totals)
+    return materialize(watched), read_totals()
+
+
+def observed(rows: DataFrame, *totals: str) -> tuple[DataFrame, Callable[[], tuple]]:
+    """``rows`` to be written, and a function that afterwards gives SQL aggregates over them.
+
+    The tasks of the write add them up, so they cost no job of their own.
+    """
+    observation = Observation()
+    named = (F.expr(total).alias(f"total{n}") for n, total in enumerate(totals))
+    return rows.observe(observation, *named), lambda: tuple(observation.get.values())
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0).select(*nulls).where("false")
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all cores, for when they are tiny beside the work they cause, like paths."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, as in a stream that must not pile up tables."""
-    spark = rows.sparkSession
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, to be read in the session ``spark`` if given."""
+    spark = spark or rows.sparkSession
     parent = _scratch_folder(spark)
     with Storage(spark, parent).passing_folder(parent, "batch") as path:
         rows.write.parquet(path, "append")

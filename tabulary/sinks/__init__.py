@@ -1,4 +1,4 @@
-"""Writers that publish tables without ever exposing half of a write or deleting earlier data."""
+"""Writers that publish tables without ever exposing half of a write, and keep their versions."""
 
 from tabulary.sinks.table import Table
 from tabulary.sinks.warehouse import Warehouse

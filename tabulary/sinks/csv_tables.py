@@ -1,103 +1,248 @@
 """Keep each office's tables as CSV files at addresses that dashboards can rely on.
 
-A table is the file ``csv/<office_id>/<dataset>.csv``. One too long for a single task goes on in
-``<dataset>.00001.csv`` and so forth, each with the header. A ledger knows what was delivered, so
-only tables that have changed are rendered, and a file is swapped in whole or not at all.
+A table is the one file ``csv/<office_id>/<dataset>.csv``, however large, and it changes by a single
+rename. People open these files, and a spreadsheet can cut or alter one when it saves. So a ledger
+holds the offset, row count and checksum of every block delivered, and each delivery first checks
+the live files against it. An intact file keeps its bytes, and only its new rows are rendered. Any
+other is read and compared row by row, and then repaired or left alone.
 """
 
 import logging
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.functions.csv import csv_record
-from tabulary.functions.text import extract
 from tabulary.operators.joins import join_spread
 from tabulary.operators.numbering import number_rows
-from tabulary.operators.reshape import project, stack
-from tabulary.runtime import materialize
-from tabulary.sinks.files import write_files
+from tabulary.operators.reshape import constant, project, stack
+from tabulary.runtime import materialize, materialize_observed
+from tabulary.sinks.csv_blocks import BlockFiles
 from tabulary.sinks.warehouse import Warehouse
-from tabulary.sources.csv_files import csv_lines
+from tabulary.sources.csv_splits import scan_csv
 from tabulary.storage import Storage
 
 TABLE = ["office_id", "dataset"]
-LINES_PER_FILE = 250_000
 
-_LEDGER = "office_id bigint, dataset string, held_rows bigint, held_digest bigint"
-_ADDRESS = r"/(-?[0-9]+)/(\w+)(\.[0-9]+)?\.csv$"
+_LEDGER = (
+    "office_id bigint, dataset string, offset bigint, length bigint, checksum string, "
+    "rows bigint, last_line bigint, digest bigint, version int"
+)
+_IS_NEW = "line_no IS NOT NULL AND (line_no <= held_last) IS NOT TRUE"
 
+# What a delivery does about a table. A file in doubt is repaired unless it has the more rows.
+_STEP = """CASE WHEN NOT is_intact THEN if(size IS NULL, 'rewrite', 'doubt')
+                WHEN is_revised THEN 'rewrite'
+                WHEN new_rows > 0 THEN 'append' END"""
+_VERDICT = """CASE WHEN size IS NULL THEN 'missing'
+                   WHEN changed_rows > 0 THEN 'edited'
+                   WHEN file_rows < published_rows THEN 'cut'
+                   WHEN file_rows > published_rows THEN 'extended'
+                   ELSE 'intact' END"""
 
-def write_csv_tables(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Deliver tables given as ``line_no`` and ``fields``; a null ``line_no`` marks the header.
 
-    Returns each table's ``held_rows`` before this delivery, null if it had none. A table that would
-    shrink, or whose file cannot be written, is reported and stays as it was.
+class DeliveryFailed(OSError):
+    """Some files could not be written. They are as they were, and all others were delivered."""
+
+
+class CsvTables:
+    """The delivered files of some ``datasets``.
+
+    Tables are given as lines: ``office_id``, ``dataset``, ``line_no`` and ``fields``. Line numbers
+    are unique within a table, and null marks its header.
     """
-    ledger, lines = warehouse.table("csv_ledger", partition="dataset"), materialize(lines)
-    empty = lines.limit(0).selectExpr("0L AS held_rows", "0L AS held_digest")
-    plan = materialize(
-        stack(lines, ledger.read(_LEDGER) if ledger.exists() else empty)
-        .groupBy(*TABLE)
-        .agg(
-            F.count("line_no").alias("rows"),
-            F.expr("bit_xor(if(fields IS NULL, NULL, xxhash64(line_no, fields))) AS digest"),
-            F.max("held_rows").alias("held_rows"),
-            F.max("held_digest").alias("held_digest"),
+
+    def __init__(self, warehouse: Warehouse, datasets: Sequence[str]):
+        self._warehouse, self._storage = warehouse, Storage(warehouse.spark, warehouse.root)
+        self._files = BlockFiles(self._storage, warehouse.root)
+        self._ledger = warehouse.reader("csv_ledger")
+        self._blocks = self._ledger.read(_LEDGER).where(F.col("dataset").isin(*datasets))
+
+    @property
+    def delivered_versions(self) -> Mapping[str, int]:
+        """For each dataset, the last version that reached all of its files."""
+        return self._ledger.versions.current.notes
+
+    def deliver(
+        self,
+        lines: DataFrame,
+        recent: DataFrame | None = None,
+        versions: Mapping[str, int] | None = None,
+        may_shrink: bool = False,
+    ) -> DataFrame:
+        """Bring the files in line with ``lines``. Gives each table's ``held_rows`` before, or null.
+
+        ``recent`` promises that the tables have only grown since ``delivered_versions``, and holds
+        the lines that came since; ``lines`` is then read only to repair a file. ``versions`` names
+        what is delivered now.
+
+        A file with more rows than its table is refused, unless ``may_shrink``. One that somebody
+        has changed is kept below ``csv_replaced`` before it is repaired. Both are reported.
+        """
+        plan, (doubts, due) = materialize_observed(
+            self._plan(lines, recent), "count_if(step = 'doubt')", "count(step)"
+        )
+        if doubts:
+            doubtful = plan.where("step = 'doubt'")
+            found = self._compare(_of(lines, doubtful.select(TABLE), "left_semi"), doubtful)
+            plan = materialize(plan.join(found.select(*TABLE, "file_rows"), TABLE, "left"))
+        else:
+            plan = plan.withColumn("file_rows", F.lit(None).cast("bigint"))
+        if due:
+            shrinks = F.expr("(table_rows < greatest(file_rows, held_rows)) IS TRUE")
+            judged = plan.withColumn("is_refused", shrinks & F.lit(not may_shrink))
+            self._carry_out(judged.where("step IS NOT NULL"), lines, recent, versions or {})
+        return plan.selectExpr(*TABLE, "coalesce(held_rows, file_rows) AS held_rows")
+
+    def verify(self, published: Callable[[str, int | None], DataFrame]) -> DataFrame:
+        """Compare each delivered file with what was delivered, changing nothing.
+
+        Rows are compared by position from 1, as exact text and without the header. Gives
+        ``published_rows``, ``file_rows``, ``changed_rows`` among those that both have, the position
+        of the ``first_difference``, and a ``verdict``: missing, edited, cut, extended or intact.
+
+        Every byte is read, but only files whose checksums fail are parsed. For those, ``published``
+        is asked for the lines of their dataset in the version from which they were last written.
+        """
+        held = materialize(self._with_file_state(self._held()))
+        intact = held.where("is_intact").selectExpr(
+            *TABLE,
+            "held_rows AS published_rows",
+            "held_rows AS file_rows",
+            "0L AS changed_rows",
+            "bigint(NULL) AS first_difference",
+            "'intact' AS verdict",
+        )
+        doubtful, lines = held.where("NOT is_intact"), []
+        for dataset, version in doubtful.select("dataset", "version").distinct().collect():
+            own = doubtful.where((held.dataset == dataset) & held.version.eqNullSafe(version))
+            lines.append(_of(published(dataset, version), own.select(TABLE), "left_semi"))
+        return intact.union(self._compare(stack(*lines), doubtful)) if lines else intact
+
+    def read(self, tables: DataFrame) -> DataFrame:
+        """The lines that the files of ``tables`` hold now. Their headers are line 0."""
+        unplaced = stack(tables.select(TABLE), self._blocks.limit(0)).withColumn("path", _path())
+        return self._lines_in(self._files.inspect(unplaced))
+
+    def _held(self) -> DataFrame:
+        """What the ledger knows of each table."""
+        return self._blocks.groupBy(*TABLE).agg(
+            F.sum("rows").alias("held_rows"),
+            F.sum("length").alias("held_size"),
+            F.max("last_line").alias("held_last"),
+            F.bit_xor("digest").alias("held_digest"),
+            F.max("version").alias("version"),
+        )
+
+    def _plan(self, lines: DataFrame, recent: DataFrame | None) -> DataFrame:
+        """Each table with its ``table_rows``, the state of its file, and the ``step`` to take."""
+        held = self._held()
+        offered = _of(lines if recent is None else recent, held.select(*TABLE, "held_last"), "left")
+        totals = offered.groupBy(*TABLE).agg(
+            F.count("line_no").alias("table_rows"),
+            F.count_if(F.expr(_IS_NEW)).alias("new_rows"),
+            F.bit_xor(F.when(~F.expr(_IS_NEW), _digest())).alias("digest"),
+        )
+        if recent is None:
+            tables = totals.join(held, TABLE, "left")
+            changes = {"is_revised": F.expr("digest IS DISTINCT FROM held_digest")}
+        else:
+            tables = totals.join(held, TABLE, "full").fillna({"new_rows": 0})
+            rows = F.expr("coalesce(held_rows, 0) + new_rows")
+            changes = {"is_revised": F.lit(False), "table_rows": rows}
+        return self._with_file_state(tables.withColumns(changes)).withColumn("step", F.expr(_STEP))
+
+    def _with_file_state(self, tables: DataFrame) -> DataFrame:
+        """Add each table's ``path``, its file's ``size``, and whether that ``is_intact``."""
+        tables = tables.withColumn("path", _path())
+        blocks = self._blocks.select(*TABLE, "offset", "length", "checksum")
+        is_intact = F.expr("every(matches AND size <=> held_size)").alias("is_intact")
+        checked = self._files.inspect(tables.join(blocks, TABLE, "left"))
+        return checked.groupBy(tables.columns).agg(F.max("size").alias("size"), is_intact)
+
+    def _lines_in(self, files: DataFrame) -> DataFrame:
+        records = scan_csv(files.select(*TABLE, "path", "size"), self._warehouse.root)
+        return records.selectExpr(*TABLE, "r AS line_no", "fields")
+
+    def _compare(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """How the rows of ``files`` differ from their tables' ``lines``."""
+        rows = lines.where("line_no IS NOT NULL")
+        rows = materialize(project(rows, *TABLE, "line_no", published=csv_record("fields")))
+        found = self._lines_in(files).where("line_no > 0")
+        found = project(found, *TABLE, position="line_no", found=csv_record("fields"))
+        differs = ~F.col("published").eqNullSafe(F.col("found"))
+        counts = (
+            number_rows(rows, TABLE, ["line_no"])
+            .join(found, [*TABLE, "position"], "full")
+            .groupBy(*TABLE)
+            .agg(
+                F.count("published").alias("published_rows"),
+                F.count("found").alias("file_rows"),
+                F.count_if(F.expr("published != found")).alias("changed_rows"),
+                F.min(F.when(differs, F.col("position"))).alias("first_difference"),
+            )
+        )
+        judged = files.join(counts, TABLE, "left").fillna(0, counts.columns[:-1])
+        return judged.selectExpr(*counts.columns, f"{_VERDICT} AS verdict")
+
+    def _carry_out(
+        self, plan: DataFrame, lines: DataFrame, recent: DataFrame | None, versions: Mapping
+    ) -> None:
+        """Write the files that are due, record their blocks, and report what was amiss."""
+        warehouse, accepted = self._warehouse, plan.where("NOT is_refused")
+        blocks, (written, errors) = self._write(accepted, lines, recent)
+        failures = stack(
+            blocks.where("error IS NOT NULL").select(*TABLE, "error"),
+            plan.where("is_refused").selectExpr(*TABLE, "'would lose rows' AS error"),
         )
-    )
-    changed = plan.where("digest IS NOT NULL AND digest IS DISTINCT FROM held_digest")
-    if changed.isEmpty():
-        return plan
-
-    due = changed.where("rows >= coalesce(held_rows, 0)").select(*TABLE)
-    files = _as_files(join_spread(lines, due, TABLE, ["line_no"], "left_semi"))
-    receipts = write_files(files, _folder(warehouse))
-    problems = stack(
-        receipts.selectExpr("office_id", "substring_index(target, '.', 1) AS dataset", "error"),
-        changed.where("rows < held_rows").selectExpr(*TABLE, "'would lose rows' AS error"),
-    )
-    failed = warehouse.report("csv_delivery_failures", problems.dropna(), logging.ERROR)
-    judged = plan.join(failed.selectExpr(*TABLE, "true AS failed").distinct(), TABLE, "left")
-    delivered = judged.selectExpr(
-        *TABLE,
-        "if(failed OR digest IS NULL, held_rows, rows) AS held_rows",
-        "if(failed OR digest IS NULL, held_digest, digest) AS held_digest",
-    )
-    ledger.replace(delivered.dropna())
-    return plan
-
-
-def read_csv_tables(warehouse: Warehouse) -> DataFrame:
-    """The delivered lines as ``line_no`` and ``fields``, with one header, line 0, per table."""
-    folder = _folder(warehouse)
-    Storage(warehouse.spark, folder).make_folder(folder)
-    files = project(
-        warehouse.spark.read.load(folder, "binaryFile", recursiveFileLookup=True),
-        "content",
-        office_id=extract("path", _ADDRESS, 1).try_cast("bigint"),
-        dataset=extract("path", _ADDRESS, 2),
-        is_first=F.regexp_extract("path", _ADDRESS, 3) == "",
-    )
-    return csv_lines(files).where("is_first OR r > 0").selectExpr(*TABLE, "r AS line_no", "fields")
-
-
-def _as_files(lines: DataFrame) -> DataFrame:
-    records = project(lines, *TABLE, "line_no", record=F.concat(csv_record("fields"), F.lit("\n")))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))["record"]
-    bodies = (
-        number_rows(records, TABLE, ["line_no"])
-        .groupBy(*TABLE, F.expr(f"(position - 1) DIV {LINES_PER_FILE} AS part"))
-        .agg(F.array_join(in_order, "").alias("body"))
-    )
-    headers = records.where("line_no IS NULL").selectExpr(*TABLE, "record AS header")
-    return bodies.join(headers, TABLE).selectExpr(
-        "office_id",
-        "concat(dataset, if(part = 0, '', format_string('.%05d', part)), '.csv') AS target",
-        "string(NULL) AS digest",
-        "binary(if(part = 0, body, header || body)) AS content",
-    )
-
-
-def _folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/csv"
+        is_complete = not warehouse.count_report("csv_delivery_failures", failures, logging.ERROR)
+        if written:
+            version = constant(versions, "map<string, int>")[F.col("dataset")]
+            new = blocks.where("error IS NULL").withColumn("version", version)
+            held = self._ledger.read(_LEDGER)
+            ledger = held.join(new, TABLE, "left_anti").union(new.select(held.columns))
+            notes = {**self.delivered_versions, **(versions if is_complete else {})}
+            self._ledger.replace(ledger, **notes)
+            repaired = accepted.where("NOT is_intact AND coalesce(size, held_rows) IS NOT NULL")
+            warehouse.report("csv_repairs", repaired.select(*TABLE, "held_rows", "file_rows"))
+        if errors:
+            raise DeliveryFailed(f"{errors} CSV tables could not be written")
+
+    def _write(
+        self, due: DataFrame, lines: DataFrame, recent: DataFrame | None
+    ) -> tuple[DataFrame, tuple[int, int]]:
+        """The blocks that the files of ``due`` end up with; their number, and that of errors."""
+        steps, is_append = due.select(*TABLE, "step", "held_last"), F.col("step") == "append"
+        if recent is None:
+            wanted = _of(lines, steps).where(~is_append | F.expr(_IS_NEW))
+        else:
+            wanted = _of(recent, steps.where(is_append)).where(_IS_NEW)
+            if not (others := steps.where(~is_append)).isEmpty():
+                wanted = wanted.unionByName(_of(lines, others))
+        record = csv_record("fields")
+        wanted = project(wanted, "line_no", path=_path(), digest=_digest(), record=record)
+        kept = self._blocks.join(due.where(is_append), TABLE, "left_semi")
+        kept = kept.withColumns({"path": _path(), "holder": _path()}).drop(*TABLE)
+        copies = f"csv_replaced/{self._warehouse.run_date}-{uuid.uuid4().hex[:8]}"
+        keep_as = F.when(F.col("step") == "doubt", _path(copies))
+        with self._storage.passing_folder(self._warehouse.root, "_csv-staging") as folder:
+            staging = folder.rpartition("/")[2]
+            blocks = stack(materialize(self._files.render(wanted, staging)), kept)
+            blocks = blocks.join(project(due, "path", keep_as=keep_as), "path")
+            placed = self._files.join(blocks, staging).join(due.select(*TABLE, "path"), "path")
+            return materialize_observed(placed, "count(length)", "count(error)")
+
+
+def _of(lines: DataFrame, tables: DataFrame, how: str = "inner") -> DataFrame:
+    return join_spread(lines, tables, TABLE, ["line_no"], how)
+
+
+def _path(folder: str = "csv") -> Column:
+    return F.concat(F.concat_ws("/", F.lit(folder), *TABLE), F.lit(".csv"))
+
+
+def _digest() -> Column:
+    """A hash of a line, by which a revision of delivered rows shows without rendering them."""
+    return F.xxhash64("line_no", F.array_join("fields", "\x1f", ""))

@@ -1,23 +1,23 @@
-"""A folder of Parquet, CSV or text at a stable address, changed only by renames.
-
-Spark's ``overwrite`` mode deletes first and writes second, so a failed job leaves nothing and a
-job cannot read the table that it replaces. Here rows are written to a staging folder. One rename
-then marks them as next in line, and further renames put them in place and move what they supersede
-aside, where it stays available for a rollback. The first rename is the commit: if a swap is cut
-short, readers find its rows where they wait, and the next writer completes it. This assumes one
-writer per dataset and a file system with atomic renames.
+"""A plain folder of Parquet or CSV at a stable address, changed only by renames.
+
+This is how reports, dated copies and input tables are kept. Spark's ``overwrite`` mode deletes
+first and writes second, so a failed job leaves nothing and a job cannot read the table that it
+replaces. Here rows are written to a staging folder. One rename then marks them as next in line, and
+further renames put them in place and move what they supersede aside. The first rename is the
+commit: if a swap is cut short, readers find its rows where they wait, and the next writer completes
+it. This assumes one writer per dataset and a file system with atomic renames.
 """
 
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulary.runtime import observed
 from tabulary.storage import Storage
 
 # Standard CSV in which every character survives: quotes are doubled and nothing is trimmed.
@@ -36,8 +36,25 @@ _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 2_000_000}}
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "mode": "FAILFAST"}}
 
 
-class ShrinkRefused(Exception):
-    """A write was staged but not published, because it would leave fewer rows than are held."""
+def read_folders(
+    spark: SparkSession,
+    paths: str | list[str],
+    file_format: str,
+    schema: StructType | str | None,
+    base: str | None = None,
+) -> DataFrame:
+    """What ``write_folder`` wrote. Partitions are named from the folder ``base`` down."""
+    options = _READ_OPTIONS.get(file_format, {}) | ({"basePath": base} if base else {})
+    return spark.read.load(paths, file_format, schema, **options)
+
+
+def write_folder(
+    rows: DataFrame, path: str, file_format: str, filed_by: str | Sequence[str] | None = None
+) -> int:
+    """Add rows to a folder, and give their number as the write itself counted it."""
+    counted, totals = observed(rows, "count(*)")
+    counted.write.save(path, file_format, "append", filed_by, **_WRITE_OPTIONS.get(file_format, {}))
+    return totals()[0]
 
 
 class Dataset:
@@ -89,50 +106,25 @@ class Dataset:
         waiting = self._load(self._next_partitions, rows.schema)
         return rows.where(~F.col(columns[0]).cast("string").isin(*values)).unionByName(waiting)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole dataset."""
-        with self._staged(rows) as staging:
-            self._commit(staging, self._next_table)
-
-    def replace_unless_empty(
-        self, rows: DataFrame, carry_over: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Make ``rows`` the dataset if there are any, and return them as they were written.
-
-        If the dataset exists, ``carry_over`` is given the staged rows and returns more rows to go
-        with them. That way it can depend on ``rows`` without computing them a second time.
-        """
-        with self._staged(rows) as staging:
-            staged = self._load(staging, rows.schema)
-            if staged.isEmpty():
-                return rows.limit(0)
-            own = [name for name in self._storage.children(staging) if name.startswith("part-")]
-            if self.exists():
-                self._write(carry_over(staged), staging)
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole dataset, and give their number."""
+        with self._storage.passing_folder(self._versions, "staging") as staging:
+            count = write_folder(rows, staging, self.file_format, self._filed_by)
             self._commit(staging, self._next_table)
-        return self._load([f"{self.path}/{name}" for name in own], rows.schema)
+        return count
 
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        also: Collection[str] = (),
-        may_shrink: bool = True,
-        companions: Collection[str] = (),
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> None:
         """Add or replace the partitions that occur in ``rows`` and leave the others untouched.
 
-        The partitions named in ``also`` are replaced even if that leaves them empty. Those named in
-        ``companions`` only go along with others: without any, an existing dataset is not touched.
+        The partitions named in ``also`` are replaced even if that leaves them empty.
         """
-        with self._staged(rows) as staging:
+        with self._storage.passing_folder(self._versions, "staging") as staging:
+            write_folder(rows, staging, self.file_format, self._filed_by)
             for value in also:
                 self._storage.make_folder(f"{staging}/{self.partition}={value}")
-            staged = set(self._partitions_in(staging)).difference(companions)
             if not self.exists():
                 self._commit(staging, self._next_table)
-            elif staged:
-                if not may_shrink and (replaced := staged.intersection(self.partitions())):
-                    self._refuse_shrinking(self._load(staging, rows.schema), replaced)
+            elif self._partitions_in(staging):
                 self._commit(staging, self._next_partitions)
 
     def _committed(self) -> str:
@@ -141,25 +133,8 @@ class Dataset:
     def _partitions_in(self, folder: str) -> list[str]:
         return [name.partition("=")[2] for name in self._storage.children(folder) if "=" in name]
 
-    def _refuse_shrinking(self, staged: DataFrame, replaced: set[str]) -> None:
-        going = self.read(staged.schema).where(F.col(self.partition).isin(*replaced))
-        signs = going.selectExpr("1 AS sign").union(staged.selectExpr("-1"))
-        if (lost := signs.selectExpr("coalesce(sum(sign), 0)").first()[0]) > 0:
-            raise ShrinkRefused(f"{self.path} would lose {lost} rows")
-
-    def _load(self, path: str | list[str], schema: StructType | str | None) -> DataFrame:
-        options = _READ_OPTIONS.get(self.file_format, {})
-        return self.spark.read.load(path, self.file_format, schema, **options)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        options = _WRITE_OPTIONS.get(self.file_format, {})
-        rows.write.save(path, self.file_format, "append", self._filed_by, **options)
-
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        with self._storage.passing_folder(self._versions, "staging") as staging:
-            self._write(rows, staging)
-            yield staging
+    def _load(self, path: str, schema: StructType | str | None) -> DataFrame:
+        return read_folders(self.spark, path, self.file_format, schema)
 
     def _commit(self, staging: str, queue: str) -> None:
         self._swap_in()
@@ -171,21 +146,10 @@ class Dataset:
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         superseded = f"{self._versions}/superseded-{stamp}"
         if self._storage.exists(self._next_table):
-            self._swap(self._next_table, self.path, superseded)
+            self._storage.swap(self._next_table, self.path, superseded)
         if self._storage.exists(self._next_partitions):
             folders = (self._next_partitions, self.path, superseded)
             for name in self._storage.children(self._next_partitions):
                 if "=" in name:
-                    self._swap(*(f"{folder}/{name}" for folder in folders))
+                    self._storage.swap(*(f"{folder}/{name}" for folder in folders))
             self._storage.move(self._next_partitions, f"{superseded}/_commit")
-
-    def _swap(self, new: str, address: str, aside: str) -> None:
-        occupied = self._storage.exists(address)
-        if occupied:
-            self._storage.move(address, aside)
-        try:
-            self._storage.move(new, address)
-        except Exception:
-            if occupied:
-                self._storage.move(aside, address)
-            raise

@@ -2,7 +2,7 @@
 
 Such a table starts as what earlier tooling published, given among the inputs, and lives in the
 warehouse from its first load on. It is partitioned by ``segment``: the inherited rows and those of
-each load by bucket of offices, and streamed rows by month. An append therefore writes only its own
+each load or streamed batch by bucket of offices. An append therefore writes only its own
 rows, a revision only the segments that lose one, and a load that changes nothing writes nothing.
 Held rows are never parsed and written back, so they keep their exact text.
 
@@ -25,6 +25,7 @@ from tabulary.operators.quality import fingerprints
 from tabulary.operators.reshape import project, stack
 from tabulary.runtime import materialize
 from tabulary.sinks.dataset import Dataset
+from tabulary.sinks.published import PublishedTable
 from tabulary.sinks.segments import LOADED, bucket_of, next_segment, segments_of
 from tabulary.sinks.warehouse import Warehouse
 from tabulary.sources import Sources
@@ -96,6 +97,25 @@ class History(ABC):
             stored.replace(found.select(F.inline(F.array_distinct("ends"))))
         self._closed_outline = stored.read(self._inherited.schema)
 
+    def version(self) -> int:
+        """The number of the table's current version; 0 until it is adopted."""
+        return self._dataset.versions.current.number
+
+    def lines_at(self, version: int | None) -> DataFrame:
+        """The lines of a version, or of the oldest kept one if it has expired."""
+        if not version:
+            return self._inherited
+        listing = self._dataset.versions.listing()[version - 1 :]
+        number = next(entry["version"] for entry in listing if entry["status"] != "expired")
+        return self._dataset.read(self._inherited.schema, number)
+
+    def lines_since(self, version: int | None) -> DataFrame | None:
+        """The lines added since a version, with all headers; None if others have changed."""
+        added = self._dataset.added_since(version, ignoring=[HEADERS]) if version else None
+        if added is None:
+            return None
+        return self.lines().where(F.col("segment").isin(HEADERS, *added))
+
     def has_loads(self) -> bool:
         """Whether any load has added lines to the inherited ones."""
         return any(name.startswith((LOADED, STREAMED)) for name in self._dataset.partitions())
@@ -116,10 +136,18 @@ class History(ABC):
         """Add rows after each office's last line. Refused if fewer lines would remain than held."""
         self.adopt()
         lines = self._as_lines(self._in_new_segment(rows), self.outline())
-        self._dataset.replace_partitions(lines, may_shrink=False, companions=[HEADERS])
+        self._dataset.replace_partitions(
+            lines, may_shrink=False, companions=[HEADERS], action="append"
+        )
 
     def upsert(
-        self, held: DataFrame, rows: DataFrame, kind: str = LOADED, offices: Column | None = None
+        self,
+        held: DataFrame,
+        rows: DataFrame,
+        kind: str = LOADED,
+        offices: Column | None = None,
+        returning: DataFrame | None = None,
+        action: str = "upsert",
     ) -> None:
         """Add ``rows`` in place of the ``held`` rows that are marked ``is_replaced``.
 
@@ -128,7 +156,8 @@ class History(ABC):
         bucket of offices, or per value of their ``part`` column if they have that.
 
         ``offices`` is a condition on ``office_id`` that all ``rows`` meet. The rows of other
-        offices are then read only where they share a segment that is rewritten.
+        offices are then read only where they share a segment that is rewritten. ``returning`` are
+        lines that the table held once, to be put back as they were.
         """
         replaced, outline = held.where("is_replaced"), self.outline()
         if offices is not None:
@@ -139,7 +168,11 @@ class History(ABC):
             touched = segments_of(replaced, "segment")
             kept = kept.where(F.col("segment").isin(touched))
         lines = self._as_lines(self._in_new_segment(rows, kind), outline)
-        self._dataset.replace_partitions(stack(kept, lines), also=touched, companions=[HEADERS])
+        if returning is not None:
+            lines = stack(lines, self._in_new_segment(returning, f"{INHERITED}-again-"))
+        self._dataset.replace_partitions(
+            stack(kept, lines), also=touched, companions=[HEADERS], action=action
+        )
 
     @abstractmethod
     def _as_lines(self, rows: DataFrame, outline: DataFrame) -> DataFrame:
@@ -288,7 +321,7 @@ def current_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     sources = Sources(spark, data_dir)
     overrides = {}
 
-    def committed(table: Dataset, like: str) -> DataFrame:
+    def committed(table: PublishedTable, like: str) -> DataFrame:
         return table.read(f"{SCHEMAS[like]}, segment string").drop("segment")
 
     for name, table in warehouse.committed_tables().items() if warehouse else ():

@@ -3,11 +3,12 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.functions import ColumnOrName
-from tabulary.operators.joins import estimated_bytes
+from tabulary.operators.joins import estimated_bytes, hashable_columns, join_spread
+from tabulary.runtime import materialize, no_rows
 from tabulary.sinks.dataset import Dataset
 
 LOADED = "load-"
@@ -16,6 +17,44 @@ BUCKET_BYTES = 256 * 1024 * 1024
 FEWEST_BUCKETS, MOST_BUCKETS = 4, 1024
 
 
+class SegmentedTable:
+    """A plain Parquet folder, for tables that any reader or file stream must be able to follow.
+
+    Each change adds segments by office and rewrites only those that lose a row. ``filed_by`` names
+    columns by which readers can skip whole folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, filed_by: Sequence[str] = ()):
+        self._dataset = Dataset(spark, path, partition="_segment", inner=filed_by).for_writing()
+        self._empty = no_rows(spark, f"{schema}, _segment string")
+
+    def rows(self) -> DataFrame:
+        """The rows held now."""
+        return self._held().drop("_segment")
+
+    def change(self, add: DataFrame | None = None, remove: DataFrame | None = None) -> None:
+        """Remove the held rows that agree with a row of ``remove`` in its columns, and add rows."""
+        rows, touched = self._empty, []
+        if add is not None:
+            columns = [F.col(name).cast(kind) for name, kind in rows.drop("_segment").dtypes]
+            add = materialize(add.select(columns))
+            load, bucket = F.lit(next_segment(self._dataset)), bucket_of(["office_id"], add)
+            rows = add.withColumn("_segment", F.concat_ws("-", load, bucket))
+        if remove is not None and self._dataset.partitions():
+            held = self._held()
+            lost = join_spread(held, remove, remove.columns, ["_segment"], "left_semi")
+            touched = segments_of(lost, "_segment")
+            losing = held.where(F.col("_segment").isin(touched))
+            kept = join_spread(losing, remove, remove.columns, hashable_columns(held), "left_anti")
+            rows = rows.unionByName(kept)
+        self._dataset.replace_partitions(rows, also=touched)
+
+    def _held(self) -> DataFrame:
+        if not self._dataset.exists():
+            return self._empty
+        return self._dataset.read(self._empty.schema).select(self._empty.columns)
+
+
 def bucket_of(keys: Sequence[ColumnOrName], table: DataFrame) -> Column:
     """A row's bucket, of as many as the size of ``table`` calls for.
 

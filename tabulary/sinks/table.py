@@ -1,22 +1,41 @@
-"""Append to, and upsert into, any typed table. It needs no particular columns."""
+"""Append to, upsert into and delete from any typed table, at the cost of what changes.
+
+A change asks the key index which files can hold its keys, and reads only their key columns. The
+rows that go are marked in a deletion vector, a bitmap of places in their file, and the file stays.
+It is rewritten once a good part of it is dead, or when small files have piled up. Each change is a
+version.
+"""
 
 import logging
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tabulary.functions import quoted
 from tabulary.functions.dates import text_month
-from tabulary.functions.text import empty_to_null
-from tabulary.operators.joins import join_spread, with_group_totals
-from tabulary.runtime import materialize
-from tabulary.sinks.dataset import Dataset
-from tabulary.sinks.segments import bucket_of, next_segment, segments_of
+from tabulary.operators.joins import hashable_columns, join_spread, with_group_totals
+from tabulary.runtime import concurrently, materialize_observed
+from tabulary.sinks.dataset import write_folder
+from tabulary.sinks.key_index import KeyIndex, comparable
+from tabulary.sinks.versions import ROW, Version, Versions
 
 log = logging.getLogger(__name__)
 
+FILE_ROWS = 1_000_000
+
+# A file is rewritten when more than this share of its rows is deleted. Files with less than this
+# share of a full file's rows are merged when there are more than so many of them.
+MAX_DEAD_SHARE = 0.25
+SMALL_SHARE = 0.25
+MAX_SMALL_FILES = 8
+
 _SEGMENT, _KEY = "_segment", "_key"
 
 
@@ -29,12 +48,16 @@ class Load(NamedTuple):
 
 
 class Table:
-    """A Parquet table at ``path`` that each load changes in one step, or not at all.
+    """A Parquet table named by ``path`` that each load changes in one step, or not at all.
 
-    The first load creates it, with ``schema`` or else with the columns of its rows. Later rows are
-    cast to these; columns that they lack are null and others are dropped. Each load's rows are
-    parted by a hash of the columns ``parted_by``, so that a revision which touches few values of
-    those rewrites little. ``filed_by`` names columns by which readers can skip whole folders.
+    The first load creates it, with ``schema`` or else with the columns of its rows; plain Parquet
+    files at ``path`` are taken over as its first rows. Later rows are cast to these columns; those
+    that they lack are null and others are dropped. Read it with ``rows``, as ``path`` holds no
+    copy.
+
+    Files hold about ``file_rows`` rows and are indexed by ``keys``, which the first upsert sets if
+    they are not given. Rows that agree in the columns ``parted_by`` are stored together; name only
+    key columns there, or upserts have to read the keys of all files.
     """
 
     def __init__(
@@ -43,19 +66,35 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         parted_by: Sequence[str] = (),
-        filed_by: Sequence[str] = (),
+        keys: Sequence[str] = (),
+        file_rows: int = FILE_ROWS,
+        day: date | None = None,
     ):
-        self._dataset = Dataset(spark, path, partition=_SEGMENT, inner=filed_by).for_writing()
+        self.versions = Versions(spark, path, day or date.today())
+        self._spark, self._file_rows = spark, file_rows
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._parted_by = parted_by
+        self._index = KeyIndex(parted_by, keys)
+        if (held := self.versions.current).number:
+            self._schema = StructType.fromJson(held.schema)[:-1]
+            self._index = KeyIndex(held.notes["parted_by"], held.notes["keys"] or keys)
+        elif self.versions.storage.children(path):
+            self.change(spark.read.parquet(path).drop(_SEGMENT), action="adopt")
 
     def exists(self) -> bool:
         """Whether any load has stored a row."""
-        return bool(self._dataset.partitions())
+        return bool(self.versions.current.number)
+
+    def count(self) -> int:
+        """The number of rows held, which the manifest knows."""
+        return sum(map(_live_rows, self.versions.current.parts.values()))
 
-    def rows(self) -> DataFrame:
-        """The rows held now."""
-        return self._held().drop(_SEGMENT)
+    def rows(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. The frame is valid until that expires."""
+        return self._read(self.versions.get(version)).drop(_SEGMENT)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``wanted`` in its columns, from the files that can."""
+        return self._matches(wanted)[0].drop(_SEGMENT, ROW)
 
     def append_months(
         self, rows: DataFrame, date_column: str, by: Sequence[str] = (), order: Sequence[str] = ()
@@ -66,16 +105,15 @@ class Table:
         ordered by the columns ``order``, each month comes from the first that has it.
         """
         new, lacking = self._conformed(rows, order)
-        date, is_text = _named(date_column), _is_text(new, date_column)
-        month = text_month(date) if is_text else F.trunc(date.cast("date"), "month")
-        key = _key_of([*map(_named, by), month])
+        day, groups = F.col(quoted(date_column)), list(map(quoted, by))
+        is_text = isinstance(new.schema[date_column].dataType, StringType)
+        month = text_month(day) if is_text else F.trunc(day.cast("date"), "month")
+        key = _key_of([*map(F.col, groups), month])
+        held = self._read(self.versions.current, self._candidates(new.select(groups)))
         new = _from_one_delivery(new.withColumn(_KEY, key), F.min)
-        held = self._held()
         months = held.select(key.alias(_KEY)).distinct()
-        new = materialize(join_spread(new, months, [_KEY], _salting(new), "left_anti").drop(_KEY))
-        load = Load(held.count(), new.count(), lacking)
-        self._dataset.replace_partitions(self._in_new_segments(new))
-        return load
+        new = join_spread(new, months, [_KEY], hashable_columns(new), "left_anti")
+        return Load(*self._commit("append", new.drop(_KEY)), lacking)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Load:
         """Put ``rows`` in place of all held rows with their keys. Nulls equal each other and ''.
@@ -83,81 +121,140 @@ class Table:
         Rows are replaced whole, and repeated keys within a delivery all stay. If ``rows`` are
         several deliveries, told apart and ordered by ``order``, each key comes from the last.
         """
+        self._index = replace(self._index, keys=self._index.keys or keys)
         new, lacking = self._conformed(rows, order)
-        key = _key_of([empty_to_null(_named(n)) if _is_text(new, n) else _named(n) for n in keys])
-        new = materialize(_from_one_delivery(new.withColumn(_KEY, key), F.max))
-        self._swap(new.drop(_KEY), key, new.select(_KEY).distinct())
-        delivered = new.count()
-        return Load(self.rows().count() - delivered, delivered, lacking)
+        new = _from_one_delivery(new.withColumn(_KEY, _key_of(comparable(new, keys))), F.max)
+        names = list(map(quoted, keys))
+        return Load(*self._commit("upsert", new.drop(_KEY), lambda it: it.select(names)), lacking)
 
-    def change(self, add: DataFrame | None = None, remove: DataFrame | None = None) -> None:
+    def change(
+        self, add: DataFrame | None = None, remove: DataFrame | None = None, action: str = "change"
+    ) -> Load:
         """Remove the held rows that agree with a row of ``remove`` in its columns, and add rows."""
-        new = self.rows().limit(0) if add is None else materialize(self._conformed(add, ())[0])
-        if remove is None:
-            self._dataset.replace_partitions(self._in_new_segments(new))
-        else:
-            key = _key_of([_named(name) for name in remove.columns])
-            self._swap(new, key, remove.select(key.alias(_KEY)))
-
-    def _swap(self, new: DataFrame, key: Column, going: DataFrame) -> None:
-        held, touched = self._held().withColumn(_KEY, key), []
-        if self.exists():
-            lost = join_spread(held, going, [_KEY], [_SEGMENT], "left_semi")
-            touched = segments_of(lost, _SEGMENT)
-        losing = held.where(F.col(_SEGMENT).isin(touched))
-        kept = join_spread(losing, going, [_KEY], _salting(held), "left_anti").drop(_KEY)
-        self._dataset.replace_partitions(kept.unionByName(self._in_new_segments(new)), also=touched)
-
-    def _held(self) -> DataFrame:
-        if self._schema is None:
-            self._schema = self._dataset.read(None).drop(_SEGMENT).schema
-        schema = StructType([*self._schema, StructField(_SEGMENT, StringType())])
-        if self._dataset.exists():
-            return self._dataset.read(schema).select(*map(_named, schema.names))
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self._dataset.spark.range(0).select(*nulls)
+        new, lacking = (None, []) if add is None else self._conformed(add, ())
+        return Load(*self._commit(action, new, lambda _: remove), lacking)
+
+    def compact(self) -> None:
+        """Rewrite the table as one series of full files that do not overlap, without dead rows."""
+        self._commit("compact", None, choose=list)
+
+    def _commit(
+        self,
+        action: str,
+        new: DataFrame | None,
+        going: Callable[[DataFrame], DataFrame | None] = lambda new: None,
+        choose: Callable[[dict], list[str]] | None = None,
+    ) -> tuple[int, int]:
+        """Delete what agrees with ``going(new)``, add ``new`` and rewrite the chosen files.
+
+        Gives the numbers of rows kept and added. If nothing changes, no version is made.
+        """
+        held, added = self.versions.current, 0
+        if new is not None:
+            new, (added,) = materialize_observed(new, "count(*)")
+        with self.versions.writing() as folder:
+            version = replace(held, parts=held.parts | self._mark_dead(going(new), folder))
+            parts = {name: part for name, part in version.parts.items() if _live_rows(part)}
+            has_changed = added or version.parts != held.parts
+            worn = choose(parts) if choose else self._worn(parts) if has_changed else []
+            if count := added + sum(_live_rows(parts.pop(name)) for name in worn):
+                rows = self._read(version, worn).drop(_SEGMENT)
+                parts |= self._write(rows if new is None else rows.union(new), count, folder)
+            if parts != held.parts:
+                schema = self._stored_schema().jsonValue()
+                version = Version(schema=schema, partition=_SEGMENT, notes=asdict(self._index))
+                self.versions.commit(replace(version, parts=parts), action, count)
+        return self.count() - added, added
+
+    def _mark_dead(self, going: DataFrame | None, folder: str) -> dict[str, dict]:
+        """Write the deletion vectors of the files that lose rows, and describe these files anew."""
+        if going is None or not self.count():
+            return {}
+        held, (lost, files) = self.versions.current, self._matches(going)
+        if not files:
+            return {}
+        bits = lost.selectExpr(_SEGMENT, f"{ROW} DIV 64", f"shiftleft(1L, int({ROW} % 64))")
+        words = self.versions.bitmaps(held, "vector", files).union(bits).groupBy("_part", "_word")
+        words = words.agg(F.bit_or("_bits").alias("_bits"))
+        words.write.parquet(f"{folder}/vectors")
+        stored = self._spark.read.schema(words.schema).parquet(f"{folder}/vectors")
+        vector = f"{posixpath.basename(folder)}/vectors"
+        return {
+            name: held.parts[name] | {"dead": dead, "vector": vector}
+            for name, dead in stored.groupBy("_part").agg(F.sum(F.bit_count("_bits"))).collect()
+            if dead > held.parts[name].get("dead", 0)
+        }
+
+    def _worn(self, parts: dict[str, dict]) -> list[str]:
+        """The files that are due to be rewritten."""
+        live = {name: _live_rows(part) for name, part in parts.items()}
+        small = [name for name in parts if live[name] < SMALL_SHARE * self._file_rows]
+        hollow = [name for name in parts if live[name] < (1 - MAX_DEAD_SHARE) * parts[name]["rows"]]
+        return sorted({*hollow, *(small if len(small) >= MAX_SMALL_FILES else ())})
+
+    def _write(self, rows: DataFrame, count: int, folder: str) -> dict[str, dict]:
+        """Write rows as files of consecutive spots with their filters, and describe the files."""
+        spot, files = self._index.spot(rows), -(-count // self._file_rows)
+        # The second column lets a range end within a key that has more rows than a file.
+        ranges = rows.repartitionByRange(files, spot, F.xxhash64(*hashable_columns(rows)))
+        name = F.concat_ws("-", F.lit(f"v{self.versions.current.number}"), F.spark_partition_id())
+        write_folder(ranges.withColumn(_SEGMENT, name), folder, "parquet", _SEGMENT)
+        parts = self.versions.parts_in(folder, _SEGMENT)
+        written = self._read(Version(partition=_SEGMENT, parts=parts))
+
+        def write_filters() -> None:
+            words = self._index.filters(written, _SEGMENT).withColumn("of", F.col("_part"))
+            words.write.parquet(f"{folder}/filters", partitionBy="of")
+            for name, part in parts.items():
+                part["filter"] = f"{posixpath.basename(folder)}/filters/of={name}"
+
+        also = [write_filters] if self._index.keys else []
+        spans, *_ = concurrently(self._spark, partial(self._index.ranges, written, _SEGMENT), *also)
+        return {name: part | spans[name] for name, part in parts.items()}
+
+    def _matches(self, wanted: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The matching rows with their places, and the files in which they were sought."""
+        names = wanted.columns
+        wanted = wanted.select([F.col(quoted(n)).cast(self._schema[n].dataType) for n in names])
+        files, key = self._candidates(wanted), _key_of(comparable(wanted, names))
+        held = self._read(self.versions.current, files, numbered=True).withColumn(_KEY, key)
+        keys = wanted.select(key.alias(_KEY)).distinct()
+        return join_spread(held, keys, [_KEY], [ROW], "left_semi").drop(_KEY), files
+
+    def _candidates(self, wanted: DataFrame) -> list[str]:
+        return self._index.candidates(wanted, self.versions, self.versions.current)
+
+    def _read(
+        self, version: Version, files: Sequence[str] | None = None, numbered: bool = False
+    ) -> DataFrame:
+        return self.versions.read(version, self._stored_schema(), files, numbered)
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self._schema, StructField(_SEGMENT, StringType())])
 
     def _conformed(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """``rows`` in the table's columns, with their ``_delivery``; and the columns they lack."""
-        if self._schema is None:
-            self._schema = self.rows().schema if self.exists() else rows.schema.toNullable()
+        self._schema = self._schema or rows.schema.toNullable()
         if lacking := [name for name in self._schema.names if name not in rows.columns]:
-            log.warning("%s: the new rows lack %s", self._dataset.path, ", ".join(lacking))
+            log.warning("%s: the new rows lack %s", self.versions.address, ", ".join(lacking))
         rows = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
-        columns = [_named(field.name).cast(field.dataType) for field in self._schema]
-        delivery = [F.struct(*map(_named, order)).alias("_delivery")] if order else []
+        columns = [F.col(quoted(field.name)).cast(field.dataType) for field in self._schema]
+        delivery = [F.struct(*map(quoted, order)).alias("_delivery")] if order else []
         return rows.select(*columns, *delivery), lacking
 
-    def _in_new_segments(self, rows: DataFrame) -> DataFrame:
-        bucket = bucket_of([_named(name) for name in self._parted_by], rows)
-        segment = F.concat_ws("-", F.lit(next_segment(self._dataset)), bucket)
-        return rows.withColumn(_SEGMENT, segment)
+
+def _live_rows(part: dict) -> int:
+    return part["rows"] - part.get("dead", 0)
 
 
-def _from_one_delivery(rows: DataFrame, choose) -> DataFrame:
+def _from_one_delivery(rows: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
     """For each key, the rows of the delivery that the aggregate ``choose`` picks."""
     if "_delivery" not in rows.columns:
         return rows
-    chosen = with_group_totals(rows, [_KEY], _salting(rows), choose("_delivery").alias("_chosen"))
+    pick = choose("_delivery").alias("_chosen")
+    chosen = with_group_totals(rows, [_KEY], hashable_columns(rows), pick)
     return chosen.where("_delivery = _chosen").drop("_delivery", "_chosen")
 
 
-def _named(name: str) -> Column:
-    return F.col(_quoted(name))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _key_of(parts: Sequence[Column]) -> Column:
     return F.struct(*(part.alias(f"part{n}") for n, part in enumerate(parts)))
-
-
-def _is_text(rows: DataFrame, name: str) -> bool:
-    return isinstance(rows.schema[name].dataType, StringType)
-
-
-def _salting(rows: DataFrame) -> list[str]:
-    """All columns that Spark can hash."""
-    return [_quoted(name) for name, kind in rows.dtypes if "map<" not in kind]

@@ -12,6 +12,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tabulary.operators.joins import join_spread
 from tabulary.runtime import scratch_path
 from tabulary.sinks.dataset import Dataset
+from tabulary.sinks.published import PublishedTable
+from tabulary.sinks.table import Table
+from tabulary.sinks.versions import Expiry
 from tabulary.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -40,17 +43,24 @@ class Warehouse:
 
     def table(
         self, name: str, file_format: str = "parquet", partition: str | None = None
-    ) -> Dataset:
-        """The dataset ``published/<name>``, for the job that writes it."""
-        path = f"{self.root}/published/{name}"
-        return Dataset(self.spark, path, file_format, partition).for_writing()
+    ) -> PublishedTable:
+        """The table ``published/<name>``, for the job that writes it."""
+        path = self._address(name)
+        return PublishedTable(self.spark, path, self.run_date, file_format, partition).for_writing()
 
-    def committed_tables(self) -> dict[str, Dataset]:
-        """The tables published so far, for readers, including any whose swap was cut short."""
+    def keyed_table(self, name: str, schema: StructType | str, **index: Sequence[str]) -> Table:
+        """The table ``published/<name>``, for a job that changes it row by row."""
+        return Table(self.spark, self._address(name), schema, day=self.run_date, **index)
+
+    def reader(self, name: str) -> PublishedTable:
+        """Any published table with its versions. Reading changes nothing, not even after a stop."""
+        return PublishedTable(self.spark, self._address(name), self.run_date)
+
+    def committed_tables(self) -> dict[str, PublishedTable]:
+        """A ``reader`` for each table published so far."""
         storage, folder = Storage(self.spark, self.root), f"{self.root}/published"
         names = {*storage.children(folder), *storage.children(f"{folder}/_versions")}
-        names.discard("_versions")
-        tables = {name: Dataset(self.spark, f"{folder}/{name}") for name in sorted(names)}
+        tables = {name: self.reader(name) for name in sorted(names - {"_versions"})}
         return {name: table for name, table in tables.items() if table.exists()}
 
     def publish(
@@ -87,18 +97,33 @@ class Warehouse:
         return copies.read(dated) if copies.exists() else self.spark.createDataFrame([], dated)
 
     def report(self, name: str, findings: DataFrame, level: int = logging.WARNING) -> DataFrame:
-        """Write findings as a table under the run date, log their number, and return them.
+        """``count_report``, and return the findings as they were written."""
+        self.count_report(name, findings, level)
+        return self._report(name).read(findings.schema)
+
+    def count_report(self, name: str, findings: DataFrame, level: int = logging.WARNING) -> int:
+        """Write findings as a table under the run date, and log and give their number.
 
         There can be as many findings as inputs, so they are not spelt out in the log.
         """
-        report = Dataset(self.spark, f"{self.root}/reports/{self.run_date}/{name}")
-        report.replace(findings)
-        written = report.read(findings.schema)
-        if count := written.count():
+        report = self._report(name)
+        if count := report.replace(findings):
             log.log(level, "%s: %d findings in %s", name, count, report.path)
             if level >= logging.ERROR:
                 self.errors[name] = count
-        return written
+        return count
+
+    def report_expiry(self, name: str, expiry: Expiry) -> None:
+        """List the folders that an expiry has left, although no version needs them."""
+        if expiry.left:
+            folders = self.spark.createDataFrame(zip(expiry.left), "folder string")
+            self.count_report(f"{name}_expired_folders", folders)
+
+    def _address(self, name: str) -> str:
+        return f"{self.root}/published/{name}"
+
+    def _report(self, name: str) -> Dataset:
+        return Dataset(self.spark, f"{self.root}/reports/{self.run_date}/{name}")
 
     def _snapshots(self, name: str, file_format: str) -> str:
         return f"{self.root}/snapshots/{file_format}/{name}"

@@ -4,38 +4,46 @@ Spark's own listing passes over empty files and names that start with a dot or a
 drop such files too, so folders are listed and read by tasks, through Arrow's file systems.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulary.functions.names import is_workbook
-from tabulary.functions.text import extract
+from tabulary.operators.joins import join_spread
 from tabulary.operators.reshape import stack
-from tabulary.runtime import materialize, ship_module
+from tabulary.runtime import materialize, materialize_observed, ship_module, spread
+from tabulary.sources.csv_splits import scan_csv
 from tabulary.sources.xlsx import open_workbooks
 from tabulary.storage import Storage
 
 _ENTRIES = pa.schema(
-    {"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()}
+    {
+        "path": pa.string(),
+        "size": pa.int64(),
+        "modified_at": pa.timestamp("us"),
+        "is_folder": pa.bool_(),
+    }
 )
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: its ``path`` from there, its ``name``, and ``modified_at`` in UTC.
+    """Every file below a folder: ``path`` from there, ``name``, ``size``, ``modified_at`` in UTC.
 
     The folders of one depth are spread over the executors, and their subfolders make up the next.
     """
     ship_module(__name__)
     list_each = partial(_list_batches, Storage(spark, str(folder)).uri(str(folder)))
-    columns = "path string, modified_at timestamp_ntz, is_folder boolean"
+    columns = "path string, size bigint, modified_at timestamp_ntz, is_folder boolean"
     waiting, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
-    while not waiting.isEmpty():
-        entries = materialize(_spread(waiting).mapInArrow(list_each, columns))
+    subfolders = 1
+    while subfolders:
+        listed = spread(waiting, "path").mapInArrow(list_each, columns)
+        entries, (subfolders,) = materialize_observed(listed, "count_if(is_folder)")
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
         waiting = entries.where("is_folder").selectExpr("path || '/' AS path")
     return stack(*levels).withColumn("name", F.substring_index("path", "/", -1))
@@ -45,7 +53,7 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each ``path`` below a folder; null if it cannot be fetched."""
     ship_module(__name__)
     read_each = partial(_read_batches, Storage(files.sparkSession, str(folder)).uri(str(folder)))
-    return _spread(files).mapInArrow(read_each, f"{files.schema.toDDL()}, content binary")
+    return spread(files, "path").mapInArrow(read_each, f"{files.schema.toDDL()}, content binary")
 
 
 def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,32 +62,27 @@ def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     return open_workbooks(read_files(workbooks, folder))
 
 
-def scan_family(
-    spark: SparkSession, pattern: str, schema: StructType, tags: Mapping[str, str]
-) -> DataFrame:
-    """Stack the Parquet or CSV files that match a glob, in one scan.
+def scan_csv_tables(files: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """Stack the rows of CSV files with a header, given by ``path`` below ``folder`` and ``size``.
 
-    ``tags`` gives a regex for each column that is told by a file's path and not stored in it. A
-    ``line_no`` column in ``schema`` keeps the order of each file's rows. A Parquet file may lack
-    columns; a CSV file must have exactly the stored ones.
+    Columns of ``schema`` that ``files`` has are taken from there, and ``line_no`` keeps the order
+    of a file's rows. The others are found by their header; a file that lacks one fails the job.
     """
-    stored = StructType([field for field in schema if field.name not in (*tags, "line_no")])
-    if pattern.endswith(".csv"):
-        options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-        # A multi-line CSV file is read by one task from top to bottom, so these ids follow it.
-        rows, order = spark.read.csv(pattern, stored, **options), F.monotonically_increasing_id()
-    else:
-        rows, order = spark.read.schema(stored).parquet(pattern), F.col("_metadata.row_index")
-    told = {
-        name: extract("_metadata.file_path", regex).cast(schema[name].dataType)
-        for name, regex in tags.items()
+    lines = materialize(scan_csv(files, folder).withColumnRenamed("r", "line_no"))
+    stored = [field for field in schema if field.name not in lines.columns]
+
+    def place(name: str) -> Column:
+        lacks = F.raise_error(F.concat("path", F.lit(f" has no column {name}")))
+        return F.coalesce(F.nullifzero(F.array_position("fields", name)), lacks).cast("int") - 1
+
+    places = F.array(*(place(field.name) for field in stored)).alias("places")
+    headers = lines.where("line_no = 0").select("path", places)
+    rows = join_spread(lines.where("line_no > 0"), headers, ["path"], ["line_no"])
+    values = {
+        field.name: F.get("fields", F.col("places")[n]).try_cast(field.dataType)
+        for n, field in enumerate(stored)
     }
-    return rows.withColumns({**told, "line_no": order + 1}).select(schema.names)
-
-
-def _spread(paths: DataFrame) -> DataFrame:
-    """A path is tiny beside the work it causes, so the number of tasks is not left to its size."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+    return rows.withColumns(values).select(schema.names)
 
 
 def _list_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +91,7 @@ def _list_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         entries = [
             {
                 "path": folder + entry.base_name,
+                "size": entry.size,
                 "modified_at": (entry.mtime_ns or 0) // 1000,
                 "is_folder": entry.type == fs.FileType.Directory,
             }

@@ -64,6 +64,11 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     return spread.mapInArrow(_open_batches, StructType([*described, *from_arrow_schema(_CELLS)]))
 
 
+def is_readable(content: bytes | None) -> bool:
+    """Inside a task: whether ``open_workbooks`` can read a file."""
+    return not any(failed for *_, failed in _open_file(content)[:1])
+
+
 def _open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.drop_columns("content")

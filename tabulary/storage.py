@@ -3,12 +3,20 @@
 They go through the session's Hadoop client, so every address that Spark can write to works here.
 """
 
+import os
+import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made under fresh names. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
+_CLAIM_FILE = "entry"
+
 
 class Storage:
     """The file system that holds ``address``."""
@@ -21,10 +29,6 @@ class Storage:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path matches a glob."""
-        return bool(self._files.globStatus(self._path(pattern)))
-
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -53,6 +57,71 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def swap(self, new: str, address: str, aside: str) -> None:
+        """Move what is at an address aside and put ``new`` there, if any. A failure undoes it."""
+        occupied = self.exists(address)
+        if occupied:
+            self.move(address, aside)
+        try:
+            if self.exists(new):
+                self.move(new, address)
+        except Exception:
+            if occupied:
+                self.move(aside, address)
+            raise
+
+    def claim(self, folder: str, text: str | None = None) -> bool:
+        """Create a folder together with its text, in one step. False if somebody else has."""
+        if self.exists(folder):
+            return False
+        with self.passing_folder(folder.rpartition("/")[0], "_claim") as offer:
+            token = offer.rpartition("/")[2] + "-won"
+            self.make_folder(f"{offer}/{token}")
+            if text is not None:
+                stream = self._files.create(self._path(f"{offer}/{_CLAIM_FILE}"))
+                stream.write(text.encode())
+                stream.close()
+            with suppress(FileExistsError):
+                self.move(offer, folder)
+        # A folder that is renamed onto another ends up inside it, and so does its token.
+        return self.exists(f"{folder}/{token}")
+
+    def claimed_text(self, folder: str) -> str:
+        """The text with which a folder was claimed."""
+        with closing(self._files.open(self._path(f"{folder}/{_CLAIM_FILE}"))) as stream:
+            return stream.readAllBytes().decode()
+
+    def link(self, source: str, target: str) -> bool:
+        """Give a folder's files second names in another, if the file system can do that."""
+        if self._files.getUri().getScheme() != "file":
+            return False
+        old, new = (self._files.pathToFile(self._path(end)).getPath() for end in (source, target))
+        try:
+            shutil.copytree(old, new, copy_function=os.link, dirs_exist_ok=True)
+        except shutil.Error:
+            if os.listdir(new):
+                raise
+            return False
+        return True
+
+    def fresh_name(self, prefix: str, is_own: bool = True) -> str:
+        """An unused name for a folder. ``is_own`` says that this run makes all it will hold."""
+        folder = prefix + uuid.uuid4().hex
+        if is_own:
+            _own_folders.add(folder)
+        return folder
+
+    def is_own(self, path: str) -> bool:
+        """Whether this run made the folder, or one that it lies in."""
+        names = path.split("/")
+        return ".." not in names and not _own_folders.isdisjoint(accumulate(names, "{}/{}".format))
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a folder if this run made it, and tell whether that is so."""
+        if is_own := self.is_own(path):
+            self._files.delete(self._path(path), True)
+        return is_own
+
     def new_scratch_folder(self, parent: str) -> str:
         """Create a folder with a fresh name. It alone is removed when this application ends."""
         folder = f"{parent}/tabulary-scratch-{uuid.uuid4().hex}"

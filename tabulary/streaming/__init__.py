@@ -1,5 +1,6 @@
 """The inbox loads as file streams that pick up where they stopped.
 
-There are no watermarks, because a backfill is valid however late it comes. What a stream has to
-remember is kept in tables, so any order and grouping of arrivals ends in the same rows.
+There are no watermarks, because a backfill is valid however late it comes. Spark's state store
+remembers which files stand, and a table of claims what each of them says, so any order and grouping
+of arrivals ends in the same rows.
 """

@@ -1,81 +1,59 @@
-"""Drain a folder's new files in micro-batches, keeping the best release of every key."""
+"""Drain a folder's new files in micro-batches."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tabulary.operators.joins import join_null_safe
-from tabulary.operators.reshape import stack
-from tabulary.operators.revisions import keep_newest
+from tabulary.runtime import materialized
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
+from tabulary.streaming.claims import Claims
 
 
-def drain(writer: DataStreamWriter, name: str, warehouse: Warehouse) -> None:
-    """Run a stream until it has caught up. Its progress is kept beside the tables that it fills."""
-    checkpointed = writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-    checkpointed.trigger(availableNow=True).start().awaitTermination()
+class Inbox(ABC):
+    """Keeps a published table in line with the files of one folder."""
 
+    folder: str
+    claims: Claims
 
-def drain_folder(
-    folder: str,
-    load: Callable[[DataFrame, int], None],
-    sources: Sources,
-    warehouse: Warehouse,
-    files_per_batch: int | None = None,
-) -> None:
-    """Call ``load`` with each batch of a folder's files that earlier runs have not finished.
+    @abstractmethod
+    def load(
+        self, sources: Sources, files: DataFrame, withdrawn: DataFrame | None, batch: int
+    ) -> None:
+        """Publish what new ``files`` say, and retract what ``withdrawn`` ones said."""
 
-    A batch that was cut short is delivered again, so ``load`` must be safe to repeat.
-    """
-    arrivals = sources.stream("stored_files", files_per_batch).where(F.col("folder") == folder)
-    drain(arrivals.writeStream.foreachBatch(load), folder, warehouse)
+    def follow(self, sources: Sources, warehouse: Warehouse, files_per_batch: int | None) -> None:
+        """Load the stored files that earlier runs have not finished.
+
+        The stream's state knows every file that it has delivered, so one comes only once even if
+        the table is rewritten around it. When an office's file arrives, those of its files that are
+        no longer stored are withdrawn; that is how the version it replaces goes.
+        """
+
+        def load(files: DataFrame, batch: int) -> None:
+            gone = self.claims.files_gone(files, sources.files(self.folder))
+            self.load(sources, files, gone, batch)
 
+        stored = sources.stream("stored_files", files_per_batch)
+        arrivals = stored.where(F.col("folder") == self.folder).dropDuplicates(["file_id"])
+        drain(arrivals, load, f"{self.folder}_files", warehouse)
 
-class Winners:
-    """A table of the rows of each key's best ``release`` so far.
 
-    It is partitioned by ``period``, one of the keys, so a batch rewrites only the periods that it
-    touches and each of them changes in one step.
+def drain(
+    stream: DataFrame, load: Callable[[DataFrame, int], None], name: str, warehouse: Warehouse
+) -> None:
+    """Call ``load`` with each batch until a stream has caught up, keeping its progress by ``name``.
+
+    A batch is computed once, so ``load`` may read it often. One that was cut short is delivered
+    again, so ``load`` must be safe to repeat.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        release: Sequence[str],
-        period: str,
-    ):
-        self._dataset = warehouse.table(name, partition=period)
-        self._schema = StructType.fromDDL(schema)
-        self._keys, self._release, self._period = keys, release, period
-
-    def rows(self) -> DataFrame:
-        """The winning rows of all periods."""
-        if not self._dataset.exists():
-            return self._dataset.spark.createDataFrame([], self._schema)
-        return self._dataset.read(self._schema).select(self._schema.names)
-
-    def merge(self, arrived: DataFrame) -> DataFrame | None:
-        """Let ``arrived`` rows compete with the stored ones. Materialize them first.
-
-        Returns the winners of each office and period that had an arrival, or None if none had.
-        """
-        # The calendar bounds the number of periods, however large the batch.
-        periods = [row[0] for row in arrived.select(self._period).distinct().collect()]
-        if not periods:
-            return None
-        is_touched = F.col(self._period).isin(periods)
-        rivals = arrived.select(self._schema.names).withColumn("is_arrival", F.lit(True))
-        if self._dataset.exists():
-            rivals = stack(rivals, self.rows().where(is_touched))
-        # A repeated batch ties with its own stored rows, and then replaces them.
-        winners = keep_newest(rivals, self._keys, [*self._release, "is_arrival"]).drop("is_arrival")
-        self._dataset.replace_partitions(winners.hint("rebalance", self._period))
-        touched = arrived.select("office_id", self._period).distinct()
-        return join_null_safe(self.rows().where(is_touched), touched, touched.columns, "left_semi")
+    def run(rows: DataFrame, batch: int) -> None:
+        # A stream with state has a session of its own, in which adaptive execution is off.
+        with materialized(rows, warehouse.spark) as stored:
+            load(stored, batch)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    writer.foreachBatch(run).trigger(availableNow=True).start().awaitTermination()

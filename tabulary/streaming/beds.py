@@ -1,6 +1,7 @@
 """Extend the series of hospital bed use as new versions of its CSV are saved."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulary.plans.health import bed_series
 from tabulary.sinks import Warehouse
@@ -16,11 +17,15 @@ def stream_bed_history(
 ) -> DataFrame:
     """Append the records of each new version, and return the stored series.
 
-    Versions never affect each other, so Spark's own file sink is enough to add each exactly once.
+    Versions never affect each other. Each batch is a partition, which a repeat of the batch
+    replaces.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    series = bed_series(Sources(spark, data_dir).stream("bed_versions", files_per_batch))
-    table = warehouse.table("streamed_bed_history")
-    writer = series.writeStream.format("parquet").option("path", table.path)
-    drain(writer, "bed_versions", warehouse)
-    return table.read(series.schema)
+    versions = Sources(spark, data_dir).stream("bed_versions", files_per_batch)
+    table = warehouse.table("streamed_bed_series", partition="batch")
+
+    def load(rows: DataFrame, batch: int) -> None:
+        table.replace_partitions(bed_series(rows).withColumn("batch", F.lit(batch)))
+
+    drain(versions, load, "bed_series", warehouse)
+    return table.read(bed_series(versions).schema).drop("batch")

@@ -7,16 +7,101 @@ from pyspark.sql import functions as F
 
 from tabulary.operators.joins import join_null_safe, scan_filter
 from tabulary.operators.layout import sound_rows, verdicts
+from tabulary.operators.loads import mark_replaced
 from tabulary.operators.reshape import stack
 from tabulary.operators.revisions import FILE_ORDER
 from tabulary.plans.gdp import per_capita
+from tabulary.plans.gdp.per_capita import KEY
 from tabulary.plans.property.tables import SALES
 from tabulary.runtime import concurrently, materialized
 from tabulary.sinks import Warehouse
-from tabulary.sinks.history import PublishedTab
+from tabulary.sinks.history import STREAMED, PublishedTab, in_segment
 from tabulary.sources import Sources
 from tabulary.sources.catalog import workbooks_among
-from tabulary.streaming.arrivals import Winners, drain_folder
+from tabulary.sources.schemas import SCHEMAS, column_names
+from tabulary.streaming.arrivals import Inbox
+from tabulary.streaming.claims import Claims
+
+
+class EditionInbox(Inbox):
+    """Editions of output per capita, which displace the held rows of their states and years.
+
+    Displaced lines are kept in a table of their own, and return once no edition covers them.
+    """
+
+    folder = per_capita.FOLDER
+
+    def __init__(self, sources: Sources, warehouse: Warehouse, claims: str = "edition_claims"):
+        columns = (
+            "office_id bigint, state string, year int, gdp_per_capita double, national double, "
+            "status string, edition int, name string, file_id bigint, r int, c int"
+        )
+        self.warehouse = warehouse
+        self.claims = Claims(warehouse, claims, columns, KEY, per_capita.PRECEDENCE, unit=KEY)
+        self.table = PublishedTab(warehouse, sources, per_capita.TAB, per_capita.TAB_COLUMNS)
+        self.table.adopt()
+        lines = f"{SCHEMAS['tab_rows']}, state string, year string"
+        self._displaced = warehouse.keyed_table("displaced_gdp_capita", lines, parted_by=KEY[:1])
+
+    def load(
+        self, sources: Sources, files: DataFrame, withdrawn: DataFrame | None, batch: int
+    ) -> None:
+        """Upsert the figures that the files change, and report workbooks that gave none."""
+        workbooks, report = workbooks_among(files), f"stream_gdp_failed_workbooks/batch={batch}"
+        arrived = per_capita.read_editions(sources.for_files(workbooks), workbooks)
+        with materialized(arrived) as figures:
+            self.claims.revise(figures, withdrawn, self._publish)
+            unread = workbooks.join(figures, "file_id", "left_anti")
+            self.warehouse.report(report, unread, logging.ERROR)
+
+    def _publish(self, changes: DataFrame) -> None:
+        winners, offices = changes.where("file_id IS NOT NULL"), scan_filter(changes, "office_id")
+        uncovered = changes.select(*KEY).subtract(winners.select(*KEY))
+        returning = self._displaced.matching(uncovered).select(column_names("tab_rows"))
+        held = mark_replaced(self.table.rows(), changes, KEY)
+        # These are saved before they go, so that no stop can lose them.
+        self._displaced.upsert(held.where(offices & held.is_replaced & ~in_segment(STREAMED)), KEY)
+        stamped = winners.withColumn("updated_as_of", F.lit(self.warehouse.run_date.year))
+        self.table.upsert(held, stamped, STREAMED, offices, returning)
+
+
+class SalesInbox(Inbox):
+    """Releases of property sales, of which the newest gives each quarter whole."""
+
+    folder = SALES.folder
+
+    def __init__(self, warehouse: Warehouse):
+        columns = (
+            "office_id bigint, date date, price_range string, sector string, number double, "
+            "value_rm double, release date"
+        )
+        self.warehouse, self._quarter = warehouse, ["office_id", "date"]
+        self.table = warehouse.keyed_table(
+            "current_property_sales", columns, parted_by=["office_id"], keys=self._quarter
+        )
+        rule = self._quarter, ["release", *FILE_ORDER], self._quarter
+        with_file = f"{columns}, name string, file_id bigint"
+        self.claims = Claims(warehouse, "sales_claims", with_file, *rule)
+
+    def load(
+        self, sources: Sources, files: DataFrame, withdrawn: DataFrame | None, batch: int
+    ) -> None:
+        """Replace the quarters that the files change, and report undated and broken workbooks."""
+        workbooks = workbooks_among(files).withColumn("release", SALES.release_of("name"))
+        wanted = workbooks.where(SALES.counts("release"))
+        undated = workbooks.where("release IS NULL").withColumn("verdict", F.lit("undated"))
+        with materialized(SALES.read(sources.for_files(wanted), wanted)) as settled:
+            rejected = stack(verdicts(wanted, settled).where("verdict != 'ok'"), undated)
+            arrived = sound_rows(settled).where(SALES.counts("date"))
+            report = f"stream_sales_rejected_workbooks/batch={batch}"
+            concurrently(
+                sources.spark,
+                lambda: self.claims.revise(arrived, withdrawn, self._publish),
+                lambda: self.warehouse.report(report, rejected),
+            )
+
+    def _publish(self, changes: DataFrame) -> None:
+        self.table.change(changes.where("file_id IS NOT NULL"), changes.select(self._quarter))
 
 
 def stream_upsert_gdp(
@@ -30,34 +115,11 @@ def stream_upsert_gdp(
     ``edition`` is the last year of the edition that a row came from; null for older history.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    tab = PublishedTab(warehouse, sources, per_capita.TAB, per_capita.TAB_COLUMNS)
-    winners = Winners(
-        warehouse,
-        "streamed_gdp_per_capita",
-        "office_id bigint, state string, year int, gdp_per_capita double, national double, "
-        "status string, edition int, name string, file_id bigint, r int, c int",
-        keys=per_capita.KEY,
-        release=per_capita.PRECEDENCE,
-        period="year",
-    )
-
-    def load(files: DataFrame, batch: int) -> None:
-        workbooks = workbooks_among(files)
-        arrived = per_capita.read_editions(sources.for_files(workbooks), workbooks)
-        with materialized(arrived) as figures:
-            changed = winners.merge(figures)
-            if changed is not None:
-                offices = scan_filter(figures, "office_id")
-                per_capita.upsert_figures(tab, changed, warehouse.run_date.year, offices)
-            unread = workbooks.join(figures, "file_id", "left_anti")
-            warehouse.report(f"stream_gdp_failed_workbooks/batch={batch}", unread, logging.ERROR)
-
-    tab.adopt()
-    drain_folder(per_capita.FOLDER, load, sources, warehouse, files_per_batch)
-    editions = winners.rows().selectExpr("office_id", "state", "string(year) AS year", "edition")
-    traced = join_null_safe(tab.rows(), editions, per_capita.KEY, "left")
-    published = per_capita.typed_figures(traced)
-    return published.select(*per_capita.KEY, "gdp_per_capita", "national", "status", "edition")
+    inbox = EditionInbox(sources, warehouse)
+    inbox.follow(sources, warehouse, files_per_batch)
+    editions = inbox.claims.winners().selectExpr(*KEY[:2], "string(year) AS year", "edition")
+    published = per_capita.typed_figures(join_null_safe(inbox.table.rows(), editions, KEY, "left"))
+    return published.select(*KEY, "gdp_per_capita", "national", "status", "edition")
 
 
 def stream_sales_releases(
@@ -71,29 +133,7 @@ def stream_sales_releases(
     Unlike the batch job this tolerates gaps. Undated and broken workbooks are reported and block
     nothing.
     """
-    sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    winners = Winners(
-        warehouse,
-        "streamed_property_sales",
-        "office_id bigint, date date, price_range string, sector string, number double, "
-        "value_rm double, release date, name string, file_id bigint",
-        keys=["office_id", "date"],
-        release=["release", *FILE_ORDER],
-        period="date",
-    )
-
-    def load(files: DataFrame, batch: int) -> None:
-        workbooks = workbooks_among(files).withColumn("release", SALES.release_of("name"))
-        wanted = workbooks.where(SALES.counts("release"))
-        undated = workbooks.where("release IS NULL").withColumn("verdict", F.lit("undated"))
-        with materialized(SALES.read(sources.for_files(wanted), wanted)) as settled:
-            rejected = stack(verdicts(wanted, settled).where("verdict != 'ok'"), undated)
-            report = f"stream_sales_rejected_workbooks/batch={batch}"
-            concurrently(
-                spark,
-                lambda: winners.merge(sound_rows(settled).where(SALES.counts("date"))),
-                lambda: warehouse.report(report, rejected),
-            )
-
-    drain_folder(SALES.folder, load, sources, warehouse, files_per_batch)
-    return winners.rows().drop(*FILE_ORDER)
+    warehouse = warehouse or Warehouse.trial(spark)
+    inbox = SalesInbox(warehouse)
+    inbox.follow(Sources(spark, data_dir), warehouse, files_per_batch)
+    return inbox.table.rows()

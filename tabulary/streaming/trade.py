@@ -5,6 +5,8 @@ by its new winners, which is how it can come in parts. Months loaded in any othe
 A batch learns them from a small stored outline, so its cost does not grow with the history.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,94 @@ from tabulary.sinks import Warehouse
 from tabulary.sinks.history import STREAMED, History, PublishedTab, PublishedTrade, in_segment
 from tabulary.sources import Sources
 from tabulary.sources.catalog import workbooks_among
-from tabulary.streaming.arrivals import Winners, drain_folder
+from tabulary.streaming.arrivals import Inbox
+from tabulary.streaming.claims import Claims
+
+
+class MonthlyInbox(Inbox):
+    """Fills the open months of ``table``, whose column ``month`` dates its rows."""
+
+    month: str
+    report: str
+
+    def __init__(self, warehouse: Warehouse, table: History, claims: Claims):
+        self.warehouse, self.table, self.claims = warehouse, table, claims
+        table.adopt()
+
+    @abstractmethod
+    def read(self, sources: Sources, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The files that should give rows, and their rows."""
+
+    def load(
+        self, sources: Sources, files: DataFrame, withdrawn: DataFrame | None, batch: int
+    ) -> None:
+        """Replace the open months that the files change, and report those that gave no rows."""
+        wanted, rows = self.read(sources, files)
+        self.table.condense(self.month)
+        with materialized(self._against_closed(rows)) as parsed:
+            arrived = parsed.where("is_unseen")
+            skipped = wanted.join(parsed, "file_id", "left_anti")
+            concurrently(
+                sources.spark,
+                lambda: self.claims.revise(arrived, withdrawn, self._publish, self._still_open),
+                lambda: self.warehouse.report(f"{self.report}/batch={batch}", skipped),
+            )
+
+    def _against_closed(self, rows: DataFrame) -> DataFrame:
+        closed = self.table.rows_of(self.table.outline()).where(~in_segment(STREAMED))
+        return against_history(rows, closed, self.month)
+
+    def _still_open(self, months: DataFrame) -> DataFrame:
+        return self._against_closed(months).where("is_unseen").select(months.columns)
+
+    def _publish(self, changes: DataFrame) -> None:
+        months = project(changes, "office_id", period=self.month)
+        streamed = self.table.rows_of(self.table.outline()).where(in_segment(STREAMED))
+        streamed = streamed.withColumn("period", text_month(self.month))
+        rows = dated_as_held(changes.where("file_id IS NOT NULL"), self.month)
+        self.table.upsert(mark_replaced(streamed, months, months.columns), rows, STREAMED)
+
 
+class CommodityInbox(MonthlyInbox):
+    """Commodity exports. Each row of a month comes from the later export that has it."""
 
-def _against_closed_months(parsed: DataFrame, month: str, table: History) -> DataFrame:
-    table.condense(month)
-    closed = table.rows_of(table.outline()).where(~in_segment(STREAMED))
-    return against_history(parsed, closed, month)
+    folder, month, report = commodity.FOLDER, "month", "stream_commodity_skipped_files"
 
+    def __init__(self, sources: Sources, warehouse: Warehouse, claims: str = "commodity_claims"):
+        columns = (
+            "office_id bigint, state string, type_of_trade string, hs string, country string, "
+            "month date, trade_values double, "
+            "date_text string, name string, file_id bigint, c int, r int"
+        )
+        rule = commodity.KEY, commodity.PRECEDENCE, ["office_id", self.month]
+        table = PublishedTrade(warehouse, sources)
+        super().__init__(warehouse, table, Claims(warehouse, claims, columns, *rule))
 
-def _load_open_months(compared: DataFrame, month: str, winners: Winners, table: History) -> None:
-    """Merge the rows of open months into ``winners``, and publish the months that they touch."""
-    changed = winners.merge(compared.where("is_unseen"))
-    if changed is None:
-        return
-    months = project(changed, "office_id", period=month)
-    streamed = table.rows_of(table.outline()).where(in_segment(STREAMED))
-    streamed = streamed.withColumn("period", text_month(month))
-    # A segment per month keeps a later revision from rewriting the rest of a large batch.
-    rows = dated_as_held(changed.withColumn("part", F.date_format(month, "yyyy-MM")), month)
-    table.upsert(mark_replaced(streamed, months, months.columns), rows, STREAMED)
+    def read(self, sources: Sources, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The workbooks and CSV files, and their figures."""
+        rows = commodity.read_exports(sources.for_files(files), files)
+        return commodity.wanted_exports(files), rows
+
+
+class BorderInbox(MonthlyInbox):
+    """Border trade workbooks. A month holds all rows of exactly one, the later."""
+
+    folder, month, report = points.FOLDER, "date", "stream_points_skipped_files"
+
+    def __init__(self, sources: Sources, warehouse: Warehouse, claims: str = "border_claims"):
+        columns = (
+            "office_id bigint, date date, state string, point string, type_of_trade string, "
+            "value double, file_id bigint, updated_as_of date, date_text string, name string"
+        )
+        unit = ["office_id", self.month]
+        tab = PublishedTab(warehouse, sources, points.TAB, points.TAB_COLUMNS)
+        super().__init__(warehouse, tab, Claims(warehouse, claims, columns, unit, FILE_ORDER, unit))
+
+    def read(self, sources: Sources, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The workbooks, and their figures stamped with the run date."""
+        workbooks = workbooks_among(files)
+        rows = points.read_releases(sources.for_files(workbooks), workbooks)
+        return workbooks, rows.withColumn("updated_as_of", F.lit(self.warehouse.run_date))
 
 
 def stream_append_commodity(
@@ -48,31 +118,9 @@ def stream_append_commodity(
 ) -> DataFrame:
     """Load new commodity exports into the published table, and return all rows streamed so far."""
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    table = PublishedTrade(warehouse, sources)
-    winners = Winners(
-        warehouse,
-        "streamed_commodity_trade",
-        "office_id bigint, state string, type_of_trade string, hs string, country string, "
-        "month date, trade_values double, "
-        "date_text string, name string, file_id bigint, c int, r int",
-        keys=commodity.KEY,
-        release=commodity.PRECEDENCE,
-        period="month",
-    )
-
-    def load(files: DataFrame, batch: int) -> None:
-        arrived = commodity.read_exports(sources.for_files(files), files)
-        with materialized(_against_closed_months(arrived, "month", table)) as parsed:
-            skipped = commodity.wanted_exports(files).join(parsed, "file_id", "left_anti")
-            concurrently(
-                spark,
-                lambda: _load_open_months(parsed, "month", winners, table),
-                lambda: warehouse.report(f"stream_commodity_skipped_files/batch={batch}", skipped),
-            )
-
-    table.adopt()
-    drain_folder(commodity.FOLDER, load, sources, warehouse, files_per_batch)
-    return winners.rows().drop("date_text", *commodity.PRECEDENCE)
+    inbox = CommodityInbox(sources, warehouse)
+    inbox.follow(sources, warehouse, files_per_batch)
+    return inbox.claims.winners().drop("date_text", *commodity.PRECEDENCE)
 
 
 def stream_append_points(
@@ -86,29 +134,6 @@ def stream_append_points(
     Each month holds all rows of exactly one workbook, the later one, which ``file_id`` names.
     """
     sources, warehouse = Sources(spark, data_dir), warehouse or Warehouse.trial(spark)
-    tab = PublishedTab(warehouse, sources, points.TAB, points.TAB_COLUMNS)
-    winners = Winners(
-        warehouse,
-        "streamed_border_trade",
-        "office_id bigint, date date, state string, point string, type_of_trade string, "
-        "value double, file_id bigint, updated_as_of date, date_text string, name string",
-        keys=["office_id", "date"],
-        release=FILE_ORDER,
-        period="date",
-    )
-
-    def load(files: DataFrame, batch: int) -> None:
-        workbooks = workbooks_among(files)
-        arrived = points.read_releases(sources.for_files(workbooks), workbooks)
-        with materialized(_against_closed_months(arrived, "date", tab)) as parsed:
-            stamped = parsed.withColumn("updated_as_of", F.lit(warehouse.run_date))
-            skipped = workbooks.join(parsed, "file_id", "left_anti")
-            concurrently(
-                spark,
-                lambda: _load_open_months(stamped, "date", winners, tab),
-                lambda: warehouse.report(f"stream_points_skipped_files/batch={batch}", skipped),
-            )
-
-    tab.adopt()
-    drain_folder(points.FOLDER, load, sources, warehouse, files_per_batch)
-    return winners.rows().drop("updated_as_of", "date_text", "name")
+    inbox = BorderInbox(sources, warehouse)
+    inbox.follow(sources, warehouse, files_per_batch)
+    return inbox.claims.winners().drop("updated_as_of", "date_text", "name")

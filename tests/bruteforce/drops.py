@@ -1,15 +1,16 @@
 """Dropped files, loaded one by one, and the jobs that span all published tables."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.bruteforce import accounts, files, housing, prices, trade
 from tests.bruteforce import values as v
-from tests.bruteforce.tables import is_csv, is_workbook
+from tests.bruteforce.tables import Tables, is_csv, is_workbook
 
 LEVELS = ("national", "state", "district")
 TOPICS = ("income", "inequality", "poverty", "snapshot")
@@ -148,6 +149,68 @@ def upsert_any_table(t):
     return (tuple(map(row.get, columns)) for rows in table.values() for row in rows)
 
 
+def table_version_history(t):
+    tables = defaultdict(list)
+    for key, lines in v.grouped(t["tab_rows"], lambda line: (line.office_id, line.tab)).items():
+        rows = [line.fields for line in lines if line.line_no]
+        tables[key].append((None, None, t.headers.get(key, []), rows))
+    for drop in _in_order(t, "tab_rows"):
+        if records := _values(drop):
+            version = drop.drop_id, drop.dropped_at.date(), records[0], records[1:]
+            tables[drop.office_id, _stem(drop)].append(version)
+
+    def read(names, header, rows):
+        places = [header.index(name) if name in header else math.inf for name in names]
+        return Counter(tuple(it[n] or None if n < len(it) else None for n in places) for it in rows)
+
+    for key, versions in tables.items():
+        before, days = ([], []), [*(day for _, day, *_ in versions[1:]), None]
+        for number, (drop_id, _, header, rows) in enumerate(versions, versions[0][0] is not None):
+            names, replaced_on = list(filter(None, header + before[0])), days.pop(0)
+            now, then = read(names, header, rows), read(names, *before)
+            status = "expired" if replaced_on and replaced_on < date(2025, 4, 15) else "kept"
+            characters = sum(len(field or "") for line in (header, *rows) for field in line)
+            fate = status if replaced_on else "current", None if status == "expired" else characters
+            counts = len(rows), (now - then).total(), (then - now).total()
+            yield *key, number, drop_id, replaced_on, *counts, *fate
+            before = header, rows
+
+
+class _FinalInbox(Tables):
+    """The tables with only the standing version of each dropped file as their stored files."""
+
+    def __init__(self, t):
+        super().__init__(t.folder)
+        loaded = {row[0] for row in ingest(t) if row[3] == "loaded"}
+        self._own = {"stored_files": [], "sheet_cells": []}
+        for versions in v.grouped(_in_order(t), lambda d: (d.office_id, d.folder, d.name)).values():
+            drop = next((drop for drop in versions if drop.drop_id in loaded), versions[-1])
+            self._own["stored_files"].append(SimpleNamespace(**vars(drop), file_id=drop.drop_id))
+            for cell in is_workbook(drop) and files._opened(drop) or ():
+                self._own["sheet_cells"].append(SimpleNamespace(**vars(cell), file_id=drop.drop_id))
+
+    def __getitem__(self, name):
+        return self._own[name] if name in self._own else super().__getitem__(name)
+
+
+def stream_publish_drops(t):
+    inbox, rows = _FinalInbox(t), []
+    for office, _, year, value, *_, edition in accounts.stream_upsert_gdp(inbox):
+        period = date(year, 1, 1) if year and 1900 <= year <= 2100 else None
+        rows.append((office, "live_gdp_capita", period, edition is not None, value))
+    for line in t.tab("live_trade_points"):
+        value = v.number(line["Value (RM mil)"])
+        rows.append((line.office, "live_trade_points", v.text_month(line["Date"]), False, value))
+    for office, month, *_, value, _ in trade.stream_append_points(inbox):
+        rows.append((office, "live_trade_points", month, True, value))
+    rows += [(it.office_id, "live_trade", it.period, False, it.value) for it in trade._live(t)]
+    for office, *_, month, value in trade.stream_append_commodity(inbox):
+        rows.append((office, "live_trade", month, True, value))
+    for key, group in v.grouped(rows, lambda row: row[:3]).items():
+        *_, loaded, values = zip(*group)
+        yield *key, loaded.count(False), loaded.count(True), v.added(values), values.count(None)
+
+
 def _csv_tables(t):
     """Per table: its name, usual header, held headers and rows, and the rows that it gains."""
     for dataset in prices.WANTED:

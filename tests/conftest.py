@@ -7,6 +7,7 @@ import pytest
 
 from tabulary.runtime import build_session
 from tabulary.sinks import Warehouse
+from tests import events
 from tests.inputs import Inputs
 
 
@@ -22,6 +23,10 @@ def spark(tmp_path_factory, event_log):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many small plans, which never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -61,3 +66,16 @@ def inputs(tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"), date(2025, 7, 1))
+
+
+@pytest.fixture
+def tasks_of(spark, event_log):
+    """Run an action and give the stage and metrics of each of its tasks."""
+
+    def run(action):
+        start = events.position(spark, event_log)
+        action()
+        ends = events.since(spark, event_log, start, "TaskEnd")
+        return [(end["Stage ID"], end["Task Metrics"]) for end in ends if "Task Metrics" in end]
+
+    return run

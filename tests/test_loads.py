@@ -12,7 +12,7 @@ from tabulary.plans.health import bed_history, public_hospital_use
 from tabulary.plans.mirror import mirror_sync
 from tabulary.plans.population import population_by_state
 from tabulary.plans.trade import audit, commodity, points
-from tabulary.sinks.dataset import ShrinkRefused
+from tabulary.sinks.published import ShrinkRefused
 from tabulary.sinks.history import PublishedTrade
 from tabulary.sources import Sources
 from tests import layouts

@@ -17,7 +17,7 @@ from tabulary.plans.delivery import deliver
 from tabulary.plans.exports import export_price_copies
 from tabulary.plans.transport import DATASETS
 from tabulary.runtime import concurrently
-from tabulary.sinks import Warehouse, csv_tables
+from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 from tabulary.storage import Storage
 from tests import bruteforce, small_office
@@ -151,9 +151,7 @@ def test_a_failing_export_stops_no_other_and_earlier_copies_stay(
     assert reported(warehouse, "export_price_copies_failed_jobs", "job") == [("ppi",)]
 
 
-def test_a_scheduled_run_extends_its_csv_under_the_held_header(
-    spark, inputs, warehouse, monkeypatch
-):
+def test_a_scheduled_run_extends_its_csv_under_the_held_header(spark, inputs, warehouse):
     def run(*months):
         for month in months:
             inputs.add(
@@ -166,7 +164,6 @@ def test_a_scheduled_run_extends_its_csv_under_the_held_header(
         with Path(warehouse.root, "csv", name).open(newline="", encoding="utf-8") as file:
             return list(csv.reader(file))
 
-    monkeypatch.setattr(csv_tables, "LINES_PER_FILE", 4)
     held = [["note", "date"], ['é,"b"\nc', "01/01/2024"], ["01"]]
     inputs.tab("live_ppi", *held)
     inputs.tab("live_ppi", "date|index", "1/1/2020|NA", office_id=2)
@@ -174,7 +171,7 @@ def test_a_scheduled_run_extends_its_csv_under_the_held_header(
     assert delivered("1/live_ppi.csv") == [*held, ["", "01/02/2024"]]
     assert run() == first
     assert {file for file in first if file[0].suffix == ".csv"} < run(3)
-    assert delivered("1/live_ppi.00001.csv") == [held[0], ["", "01/03/2024"]]
+    assert delivered("1/live_ppi.csv") == [*held, ["", "01/02/2024"], ["", "01/03/2024"]]
 
     table = warehouse.table("live_ppi", partition="segment")
     before = files_in(warehouse.root, "csv/**/*")

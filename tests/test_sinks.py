@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tabulary.runtime import concurrently, materialize, shared_folder
-from tabulary.sinks.dataset import ShrinkRefused
+from tabulary.sinks.published import ShrinkRefused
 from tabulary.sinks.history import PublishedTab, current_sources
 from tabulary.sources import Sources
 from tabulary.storage import Storage

@@ -1,11 +1,13 @@
 """Appends and upserts on a caller's own table."""
 
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tabulary.sinks import Table
+from tabulary.sinks.table import MAX_SMALL_FILES
 from tests.compare import assert_same_rows, files_in
 
 
@@ -42,3 +44,77 @@ def test_an_upsert_replaces_whole_keys_or_nothing(spark, tmp_path):
     assert_same_rows(
         table.rows().collect(), [*held[:2], (None, 5, None), (None, 6, None), ("twice", None, None)]
     )
+
+
+def offices(spark, size):
+    """Rows of which office 1 has half."""
+    return spark.range(size).selectExpr("if(id % 2 = 0, 1, id % 50) AS office", "id", "0 AS value")
+
+
+def revision(spark, *rows):
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS t(office, id, value)")
+
+
+@pytest.fixture
+def filed(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), parted_by=["office"], file_rows=1000)
+    table.upsert(offices(spark, 20_000), ["office", "id"])
+    return table
+
+
+def test_one_key_of_the_dominant_office_reads_one_file_and_rewrites_none(
+    spark, tmp_path, filed, tasks_of
+):
+    held, before = files_in(tmp_path), filed.rows()
+    tasks = tasks_of(lambda: filed.upsert(revision(spark, (1, 4242, 7)), ["office", "id"]))
+    assert sum(metrics["Input Metrics"]["Records Read"] for _, metrics in tasks) < 3000
+    assert sum(metrics["Output Metrics"]["Records Written"] for _, metrics in tasks) < 10
+    assert held < files_in(tmp_path) and filed.versions.current.written_rows == 1
+    found = filed.matching(revision(spark, (1, 4242, 0), (1, 5, 0)).drop("value"))
+    assert found.collect() == [(1, 4242, 7)]
+    assert sum("_segment=" in path for path in found.inputFiles()) == 2
+    totals = [rows.selectExpr("count(*)", "sum(value)").first() for rows in (before, filed.rows())]
+    assert totals == [(20_000, 0), (20_000, 7)] and filed.rows(version=1).count() == 20_000
+
+
+def test_the_rows_of_a_small_office_lie_in_few_files(spark, filed):
+    found = filed.matching(spark.sql("SELECT 7 AS office"))
+    assert found.count() == 400 and len(found.inputFiles()) <= 2
+
+
+def test_hollow_files_are_rewritten_and_compaction_leaves_no_dead_row(spark, filed):
+    def dead():
+        return [it.get("dead", 0) / it["rows"] for it in filed.versions.current.parts.values()]
+
+    going = "id % 10 = 3 OR id % 4 = 0"
+    assert filed.change(remove=offices(spark, 20_000).where(going).select("id")).kept == 13_000
+    assert 0 < max(dead()) <= 0.25
+    filed.compact()
+    assert dead() == [0] * 13
+    staying = offices(spark, 20_000).where(f"NOT ({going})")
+    assert_same_rows(filed.rows().collect(), staying.collect())
+
+
+def test_a_key_with_more_rows_than_a_file_is_split(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), keys=["office"], file_rows=1000)
+    table.change(offices(spark, 10_000))
+    assert max(part["rows"] for part in table.versions.current.parts.values()) < 1500
+    assert table.upsert(revision(spark, (1, 0, 0)), ["office"]) == (4800, 1, [])
+
+
+def test_many_random_loads_equal_a_dictionary_and_leave_few_files(spark, tmp_path):
+    chance, expected = random.Random(5), {}
+    for load in range(20):
+        table = Table(spark, str(tmp_path / "t"), parted_by=["office"], file_rows=100)
+        keys = {(chance.randrange(3), chance.randrange(150)) for _ in range(8 if load else 300)}
+        expected |= dict.fromkeys(keys, load)
+        done = table.upsert(revision(spark, *((*key, load) for key in keys)), ["office", "id"])
+        assert done.kept + done.delivered == len(expected)
+        assert len(table.versions.current.parts) <= MAX_SMALL_FILES + 5
+    assert_same_rows(table.rows().collect(), [(*key, load) for key, load in expected.items()])
+
+
+def test_plain_files_at_the_path_become_the_first_rows(spark, tmp_path):
+    offices(spark, 3).write.parquet(path := str(tmp_path / "t"))
+    assert Table(spark, path).upsert(revision(spark, (1, 2, 9)), ["id"]) == (2, 1, [])
+    assert_same_rows(Table(spark, path).rows().collect(), [(1, 0, 0), (1, 1, 0), (1, 2, 9)])
