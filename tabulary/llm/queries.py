@@ -82,13 +82,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, with a digest of what is left."""
+    """Each document's repeats of 400 bytes, and what is left: as a digest and as ``text``.
+
+    A repeat may end inside a character, whose other bytes then read as U+FFFD in ``text``.
+    """
     return dedup_substrings(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "spans",
     )
 
 

@@ -9,16 +9,17 @@ suffixes that start at anchors, each with the few bytes before it. No repeat is
 3. Each part merges its runs with a loser tree. The common prefixes that the merge yields, plus the
    common bytes before the anchors, give the repeats.
 
-An anchor that occurs very often would overload its part. Its windows go through the same sort one
-by one instead, each as a 128-bit digest and dealt out by that digest.
+An anchor that occurs very often would overload its part, so its windows are dealt out one by one.
+Their digests travel first, and only name a likely partner for each. Enough windows to cover every
+such match then go through the same sort as bytes. No byte is removed without having been compared.
 
 With ``min_words``, that many words in a row count as a repeat even if they fill no window. Such
-passages are counted along with the anchors, and those that recur are sorted as digests too.
+passages are counted along with the anchors, and those that may recur are sorted whole.
 """
 
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -50,11 +51,12 @@ BLOCK_WINDOWS = 1 << 18
 RUN_RECORDS = 60_000
 PART_ANCHORS = 20_000
 
-_DIGEST_BYTES = 16
 _IS_BLANK = bytes(bytes([code]).isspace() for code in range(256))
-_SUFFIXES, _DIGESTS, _SPANS = range(3)
+_SUFFIXES, _STRINGS, _DIGESTS, _SPANS = range(4)
 _RUNS = pa.schema({"run": pa.binary(), "kind": pa.int32(), "part": pa.int64()})
 
+_PIECES = ("slot", "start", "stop", "partner", "shift")
+
 Span = tuple[int, int, int]
 
 
@@ -149,28 +151,29 @@ def _repeated_spans(
     texts = docs.select(identity(), text_bytes())
     suspects = _shared_anchors(texts, min_bytes, hot_anchor, min_words)
     # A hot anchor stands for many short records, which together weigh about as much as ten.
-    load = suspects.agg(F.sum(F.size("keys") + 10 * F.size("hot"))).first()[0] or 0
+    load, hot = suspects.selectExpr("sum(uses + 9 * hot_uses)", "sum(hot_uses)").first()
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(4 * tasks, load // PART_ANCHORS)
-
-    def sort(batches: Batches) -> Batches:
-        return to_batches(_Sorter(min_bytes, min_words, parts).runs(batches), _RUNS)
-
-    def merge(table: pa.Table) -> pa.Table:
-        kind, runs = table["kind"][0].as_py(), table["run"].to_pylist()
-        if kind == _SPANS:
-            spans = np.frombuffer(b"".join(runs), np.int64)
-        else:
-            merged = merge_runs([read_run(run) for run in runs])
-            match = _matching_suffixes if kind == _SUFFIXES else _matching_digests
-            spans = np.array(_united(match(merged, min_bytes)), np.int64)
-        return pa.table(dict(zip(("slot", "start", "stop"), spans.reshape(-1, 3).T)))
-
-    wanted = texts.join(broadcast_if_small(suspects, 8 * (F.size("keys") + F.size("hot"))), "doc")
-    # What a task settles itself depends on the order of its rows, which a retry must repeat.
-    ordered = wanted.drop("doc").sortWithinPartitions("slot")
-    runs = map_batches(ordered, sort, "run binary, kind int, part long")
-    pieces = runs.groupBy("kind", "part").applyInArrow(merge, "slot long, start long, stop long")
+    parts = max(4 * tasks, (load or 0) // PART_ANCHORS)
+
+    def sort_and_merge(wanted: DataFrame, runs_of: Callable) -> DataFrame:
+        def sort(batches: Batches) -> Batches:
+            rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+            return to_batches(runs_of(_Sorter(min_bytes, min_words, parts), rows), _RUNS)
+
+        # What a task settles itself depends on the order of its rows, which a retry must repeat.
+        ordered = texts.join(wanted, "doc").drop("doc").sortWithinPartitions("slot")
+        runs = map_batches(ordered, sort, "run binary, kind int, part long").groupBy("kind", "part")
+        columns = ", ".join(f"{name} long" for name in _PIECES)
+        return runs.applyInArrow(lambda part: _merge(part, min_bytes), columns)
+
+    wanted = broadcast_if_small(suspects, 8 * (F.size("keys") + F.size("hot")))
+    pieces = sort_and_merge(wanted, _Sorter.runs)
+    if hot:
+        pieces = stored(pieces)
+        windows = _covering_windows(pieces.where("partner >= 0"), min_bytes)
+        windows = stored(windows.join(suspects.select("slot", "doc"), "slot"))
+        windows = broadcast_if_small(windows, 8 * F.size("starts"))
+        pieces = pieces.where("partner < 0").union(sort_and_merge(windows, _Sorter.windows))
 
     in_order = Window.partitionBy("slot").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -189,35 +192,59 @@ def _repeated_spans(
     return broadcast_if_small(by_document, 32 * F.size("spans"))
 
 
+def _covering_windows(paired: DataFrame, min_bytes: int) -> DataFrame:
+    """Each ``slot`` with the ``starts`` of the windows that settle all likely matches.
+
+    Of consecutive windows with consecutive partners, these are the outer two and one per window
+    length, and their partners.
+    """
+    along = Window.partitionBy("slot", "partner", "shift").orderBy("start")
+    is_inner = (F.lead("start").over(along) - F.lag("start").over(along)).eqNullSafe(2)
+    return (
+        paired.withColumn("is_inner", is_inner)
+        .where(f"NOT is_inner OR (start + shift) % {min_bytes} = 0")
+        .selectExpr("stack(2, slot, start, partner, start + shift) AS (slot, start)")
+        .groupBy("slot")
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    )
+
+
 def _shared_anchors(
     texts: DataFrame, min_bytes: int, hot_anchor: int, min_words: int | None
 ) -> DataFrame:
-    """Each ``doc`` with anchors that recur: its ``slot``, their ``keys``, and the ``hot`` ones."""
+    """Each ``doc`` with anchors that recur: its ``slot``, their ``keys``, and the ``hot`` ones.
 
-    def keys_of(data: bytes) -> np.ndarray:
+    ``uses`` and ``hot_uses`` count how often these occur in it.
+    """
+
+    def keys_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         blocks = [block[0] for block in anchors(data, min_bytes)]
         passages = _short_passages(data, min_bytes, min_words)
         blocks.append(np.fromiter((key for key, _, _ in passages), np.int64))
-        keys = np.sort(np.frombuffer(b"".join(blocks), np.int64))
-        # Twice is enough to show that a key repeats.
-        return np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+        return np.unique(np.frombuffer(b"".join(blocks), np.int64), return_counts=True)
 
     def work(batches: Batches) -> Batches:
-        for batch in batches:
-            keys = long_lists([keys_of(data) for data in batch["data"].to_pylist()])
-            yield pa.record_batch({"doc": batch["doc"], "keys": keys})
+        for batch in filter(len, batches):
+            key, times = map(long_lists, zip(*map(keys_of, batch["data"].to_pylist())))
+            yield pa.record_batch({"doc": batch["doc"], "key": key, "times": times})
 
-    listed = stored(map_batches(texts, work, "doc struct<id: long, key: long>, keys array<long>"))
+    columns = "doc struct<id: long, key: long>, key array<long>, times array<long>"
+    listed = stored(map_batches(texts, work, columns))
     shared = with_group_totals(
-        listed.select("doc", F.explode("keys").alias("key")),
+        listed.select("doc", F.inline(F.arrays_zip("key", "times"))),
         ["key"],
         ["doc"],
-        F.count("*").alias("uses"),
-        having="uses > 1",
+        F.sum("times").alias("overall"),
+        having="overall > 1",
+    )
+    is_hot = F.col("overall") > hot_anchor
+    by_document = shared.groupBy("doc").agg(
+        F.sort_array(F.collect_set("key")).alias("keys"),
+        F.sort_array(F.collect_set(F.when(is_hot, F.col("key")))).alias("hot"),
+        F.sum("times").alias("uses"),
+        F.sum(F.col("times") * is_hot.cast("int")).alias("hot_uses"),
     )
-    hot = F.collect_set(F.when(F.col("uses") > hot_anchor, F.col("key")))
-    lists = F.sort_array(F.collect_set("key")).alias("keys"), F.sort_array(hot).alias("hot")
-    return stored(shared.groupBy("doc").agg(*lists), serial="slot")
+    return stored(by_document, serial="slot")
 
 
 class _Sorter:
@@ -225,12 +252,10 @@ class _Sorter:
 
     def __init__(self, min_bytes: int, min_words: int | None, parts: int):
         self._min_bytes, self._min_words, self._parts = min_bytes, min_words, parts
-        self._seen: dict[bytes | int, Span | None] = {}
-        self._settled: list[Span] = []
-        self._records: dict[tuple[int, int], list[Record]] = defaultdict(list)
+        self._start_over()
 
-    def runs(self, batches: Batches) -> Iterator[tuple[bytes, int, int]]:
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+    def runs(self, rows: Iterator[dict]) -> Iterator[tuple[bytes, int, int]]:
+        for row in rows:
             data, slot, shared, hot = row["data"], row["slot"], set(row["keys"]), set(row["hot"])
             for block in anchors(data, self._min_bytes):
                 for key, at, start, stop in zip(*(column.tolist() for column in block)):
@@ -238,54 +263,95 @@ class _Sorter:
                         continue
                     if self._is_full():
                         yield from self._flush()
-                    if not self._is_new(data[start:stop], (slot, start, stop)):
+                    if not self._is_new(_SUFFIXES, data[start:stop], slot, start):
                         continue
                     if key in hot:
-                        self._add_windows(data, slot, start, stop)
+                        self._add_windows(data[start:stop], slot, start)
                     else:
                         record = (data[at:stop], data[start:at][::-1], slot, at)
                         self._records[_SUFFIXES, key % self._parts].append(record)
             for key, start, stop in _short_passages(data, self._min_bytes, self._min_words):
                 if key in shared:
-                    if self._is_full():
-                        yield from self._flush()
-                    self._add_passage(data, slot, start, stop)
+                    yield from self._add_string(data[start:stop], slot, start)
+        yield from self._flush()
+
+    def windows(self, rows: Iterator[dict]) -> Iterator[tuple[bytes, int, int]]:
+        for row in rows:
+            for at in row["starts"]:
+                yield from self._add_string(row["data"][at : at + self._min_bytes], row["slot"], at)
         yield from self._flush()
 
-    def _add_windows(self, data: bytes, slot: int, start: int, stop: int) -> None:
-        for at in range(start, stop - self._min_bytes + 1):
-            digest = xxh3_128_digest(data[at : at + self._min_bytes])
-            number = int.from_bytes(digest)
-            if self._is_new(number, (slot, at, at + self._min_bytes)):
-                self._records[_DIGESTS, number % self._parts].append((digest, b"", slot, at))
+    def _add_windows(self, stretch: bytes, slot: int, start: int) -> None:
+        for n in range(len(stretch) - self._min_bytes + 1):
+            window = stretch[n : n + self._min_bytes]
+            if self._is_new(_DIGESTS, window, slot, start + n):
+                self._hot_windows.append((window, stretch, slot, start + n))
 
-    def _add_passage(self, data: bytes, slot: int, start: int, stop: int) -> None:
-        digest = xxh3_128_digest(data[start:stop])
-        number = int.from_bytes(digest)
-        if self._is_new(number, (slot, start, stop)):
-            record = (digest, (stop - start).to_bytes(4), slot, start)
-            self._records[_DIGESTS, number % self._parts].append(record)
+    def _add_string(self, string: bytes, slot: int, at: int) -> Iterator[tuple[bytes, int, int]]:
+        if self._is_full():
+            yield from self._flush()
+        if self._is_new(_STRINGS, string, slot, at):
+            part = xxh3_64_intdigest(string) % self._parts
+            self._records[_STRINGS, part].append((string, b"", slot, at))
 
     def _is_full(self) -> bool:
         return len(self._seen) + len(self._settled) // 4 >= RUN_RECORDS
 
-    def _is_new(self, content: bytes | int, span: Span) -> bool:
-        first = self._seen.setdefault(content, span)
+    def _is_new(self, kind: int, content: bytes, slot: int, at: int) -> bool:
+        span = (slot, at, at + len(content))
+        first = self._seen.setdefault((kind, content), span)
         if first is span:
             return True
         self._settled += (span, first) if first else (span,)
-        self._seen[content] = None
+        self._seen[kind, content] = None
         return False
 
     def _flush(self) -> Iterator[tuple[bytes, int, int]]:
         for (kind, part), records in self._records.items():
             yield front_code(records), kind, part
-        spans = defaultdict(list)
+        numbers = defaultdict(list)
         for span in _united(self._settled):
-            spans[hash(span) % self._parts].append(span)
-        for part, settled in spans.items():
-            yield np.array(settled, np.int64).tobytes(), _SPANS, part
-        self._seen, self._settled, self._records = {}, [], defaultdict(list)
+            numbers[_SPANS, hash(span) % self._parts] += span
+        for window, stretch, slot, at in self._hot_windows:
+            high, low = memoryview(xxh3_128_digest(window)).cast("q")
+            is_open = bool(self._seen[_DIGESTS, window] and self._seen[_SUFFIXES, stretch])
+            numbers[_DIGESTS, low % self._parts] += (high, low, slot, at, is_open)
+        for (kind, part), values in numbers.items():
+            yield np.array(values, np.int64).tobytes(), kind, part
+        self._start_over()
+
+    def _start_over(self) -> None:
+        self._seen: dict[tuple[int, bytes], Span | None] = {}
+        self._settled: list[Span] = []
+        self._hot_windows: list[tuple[bytes, bytes, int, int]] = []
+        self._records: dict[tuple[int, int], list[Record]] = defaultdict(list)
+
+
+def _merge(part: pa.Table, min_bytes: int) -> pa.Table:
+    """A part's repeats. Those that are only likely have a ``partner``; for the others it is -1."""
+    kind, runs = part["kind"][0].as_py(), part["run"].to_pylist()
+    if kind == _DIGESTS:
+        pieces = _likely_partners(np.frombuffer(b"".join(runs), np.int64).reshape(-1, 5), min_bytes)
+        return pa.table(dict(zip(_PIECES, pieces)))
+    if kind == _SPANS:
+        spans = np.frombuffer(b"".join(runs), np.int64)
+    else:
+        merged = merge_runs([read_run(run) for run in runs])
+        hits = _equal_strings(merged) if kind == _STRINGS else _matching_suffixes(merged, min_bytes)
+        spans = np.array(_united(hits), np.int64)
+    pieces = np.pad(spans.reshape(-1, 3), [(0, 0), (0, 2)], constant_values=-1)
+    return pa.table(dict(zip(_PIECES, pieces.T)))
+
+
+def _likely_partners(windows: np.ndarray, min_bytes: int) -> list[np.ndarray]:
+    """For each window that no task has settled: the first other one with its digest, if any."""
+    high, low, slot, at, is_open = windows[np.lexsort(windows.T[::-1])].T
+    places = np.arange(len(at))
+    follows = np.r_[False, (high[1:] == high[:-1]) & (low[1:] == low[:-1]), False]
+    own = np.flatnonzero(is_open & (follows[:-1] | follows[1:]))
+    firsts = np.maximum.accumulate(places * ~follows[:-1])
+    other = np.where(follows[:-1], firsts, places + 1)[own]
+    return [slot[own], at[own], at[own] + min_bytes, slot[other], at[other] - at[own]]
 
 
 def _matching_suffixes(merged: Iterator[tuple[int, Record]], min_bytes: int) -> Iterator[Span]:
@@ -316,11 +382,11 @@ def _matching_suffixes(merged: Iterator[tuple[int, Record]], min_bytes: int) ->
         stack.append((shared, [record[1:]]))
 
 
-def _matching_digests(merged: Iterator[tuple[int, Record]], min_bytes: int) -> Iterator[Span]:
+def _equal_strings(merged: Iterator[tuple[int, Record]]) -> Iterator[Span]:
     previous = None
-    for shared, (_, length, slot, at) in merged:
-        span = (slot, at, at + (int.from_bytes(length) if length else min_bytes))
-        if shared == _DIGEST_BYTES:
+    for shared, (string, _, slot, at) in merged:
+        span = (slot, at, at + len(string))
+        if shared == len(string):
             yield from (previous, span)
         previous = span
 
