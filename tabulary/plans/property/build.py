@@ -2,24 +2,28 @@
 
 These tables are replaced whole, so an incomplete build would wipe published figures. An office
 that fails any check therefore gives no rows at all. Other offices are not affected.
+
+Each folder has its own reader. From there on the tables share every pass: their rows are stacked,
+told apart by ``dataset``, so that one aggregation picks all winners and one runs all checks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulary.functions import ColumnOrName
 from tabulary.functions.dates import sheet_date
 from tabulary.functions.names import name_quarter
 from tabulary.functions.numbers import to_int, to_number
 from tabulary.functions.text import is_filled
-from tabulary.operators.joins import join_spread
+from tabulary.operators.joins import join_null_safe, join_spread
 from tabulary.operators.layout import sound_rows, verdicts
 from tabulary.operators.quality import gaps_among, repeated_keys
 from tabulary.operators.reshape import constant, project, stack
-from tabulary.operators.revisions import keep_newest
+from tabulary.operators.revisions import keep_last
 from tabulary.plans.property.releases import rivals_agree, with_copies
 from tabulary.plans.property.tables import HALF_YEAR_RELEASE, LAUNCHES, SALES, PropertyTable
 from tabulary.runtime import concurrently, materialize
@@ -31,18 +35,24 @@ from tabulary.sources.tabs import missing_headers
 # Sectors that the legacy sales tab knows under another name.
 LEGACY_SECTORS = {"Development land": "Development"}
 
+_PART = ("office_id", "dataset")
+
 
 @dataclass(frozen=True)
 class Build:
     """A table's ``rows`` for the sound offices, and the ``failures`` of the others.
 
-    ``sources`` are the inputs, narrowed to the table's legacy and live tab.
+    ``sources`` are the inputs, narrowed to the property tabs. ``drafts`` has the rows of all
+    offices, sound or not. ``offices`` tells for each if it ``has_tab``, and its ``new_rows``: 0 if
+    it failed.
     """
 
     table: PropertyTable
     sources: Sources
     rows: DataFrame
     failures: DataFrame
+    drafts: DataFrame
+    offices: DataFrame
 
     def live_tab(self, warehouse: Warehouse) -> PublishedTab:
         """The tab in which the table is published."""
@@ -59,41 +69,55 @@ def build_all(tables: Sequence[PropertyTable], sources: Sources) -> list[Build]:
         lambda: sources.narrowed_to(*tabs),
     )
     inputs = narrowed.with_tables(sheet_cells=cells)
-    return concurrently(sources.spark, *(partial(_build, table, inputs) for table in tables))
+    return _build(tables, inputs)
 
 
 def build(table: PropertyTable, sources: Sources) -> Build:
     """Read, combine and check one table for all offices."""
-    return _build(table, sources.narrowed_to(table.legacy_tab, table.live_tab))
+    return _build([table], sources.narrowed_to(table.legacy_tab, table.live_tab))[0]
 
 
-def _build(table: PropertyTable, inputs: Sources) -> Build:
-    sources = inputs.with_tables(tab_rows=inputs.tab_lines(table.legacy_tab, table.live_tab))
-    wanted = table.workbooks(sources).drop("name").where(table.counts("release"))
-    settled, legacy = concurrently(
+def _build(tables: Sequence[PropertyTable], sources: Sources) -> list[Build]:
+    def read(table: PropertyTable) -> DataFrame:
+        wanted = table.workbooks(sources).drop("name").where(table.counts("release"))
+        return materialize(table.read(sources, wanted))
+
+    headers = {f"{table.name}_{it.name}": it.headers for table in tables for it in table.fields}
+    tabs, *readings = concurrently(
         sources.spark,
-        lambda: materialize(table.read(sources, wanted)),
-        lambda: materialize(_legacy_rows(table, sources)),
+        lambda: materialize(sources.tab(*(table.legacy_tab for table in tables), **headers)),
+        *(partial(read, table) for table in tables),
     )
-    released = sound_rows(settled).where(table.counts("date"))
-    rows = materialize(_combine(table, released, legacy))
-    key_as_text = F.to_json(F.struct(*table.key))
+    settled, legacy = dict(zip(tables, readings)), {it: _legacy_rows(it, tabs) for it in tables}
+    rows = materialize(_combine(settled, legacy))
+    keys = rows.groupBy(*_PART, "key").agg(F.count("*").alias("rows"))
     facts = stack(
-        _release_facts(table, sources, settled, released),
-        _legacy_facts(table, sources, legacy),
-        project(repeated_keys(rows, table.key), "office_id", repeated=key_as_text),
+        _release_facts(sources, settled),
+        *(_legacy_facts(table, sources, legacy[table]) for table in tables),
+        keys.selectExpr(*_PART, "rows", "if(rows > 1, key, NULL) AS repeated"),
     )
-    failures = materialize(_failures(table, facts))
-    sound = join_spread(rows, failures.select("office_id"), ["office_id"], table.key, "left_anti")
-    return Build(table, sources, sound, failures)
+    examples = (F.min(name).alias(name) for name in facts.drop(*_PART, "period", "rows").columns)
+    totals = F.collect_set("period").alias("periods"), F.sum("rows").alias("rows")
+    offices = materialize(facts.groupBy(*_PART).agg(*totals, *examples))
+    return [_judged(table, sources, rows, offices) for table in tables]
+
 
+def _released(table: PropertyTable, settled: DataFrame) -> DataFrame:
+    return sound_rows(settled).where(table.counts("date"))
 
-def _legacy_rows(table: PropertyTable, sources: Sources) -> DataFrame:
+
+def _of(table: PropertyTable, rows: DataFrame, *kept: str, **computed: ColumnOrName) -> DataFrame:
+    """Some columns of one table's rows, ready to be stacked with those of the others."""
+    return project(rows, "office_id", *kept, dataset=F.lit(table.name), **computed)
+
+
+def _legacy_rows(table: PropertyTable, tabs: DataFrame) -> DataFrame:
     """The legacy tab in the table's types. ``is_undated`` marks a row with an unusable date."""
-    rows = sources.tab(table.legacy_tab, **{field.name: field.headers for field in table.fields})
+    own = {field.name: f"{table.name}_{field.name}" for field in table.fields}
+    rows = project(tabs.where(F.col("tab") == table.legacy_tab), "office_id", "line_no", **own)
     figures = {name: to_number(name) for name in table.columns("double")}
     years = {name: to_int(name) for name in table.columns("int")}
-    rows = rows.drop("tab", "fields").withColumns(figures | years | {"is_undated": F.lit(False)})
+    rows = rows.withColumns(figures | years | {"is_undated": F.lit(False)})
     if "date" not in table.headers:
         return rows
     rows = rows.withColumn("date", sheet_date("date"))
@@ -105,54 +129,75 @@ def _legacy_rows(table: PropertyTable, sources: Sources) -> DataFrame:
     return rows.replace(LEGACY_SECTORS, subset=["sector"]) if table is SALES else rows
 
 
-def _combine(table: PropertyTable, released: DataFrame, legacy: DataFrame) -> DataFrame:
-    if table is LAUNCHES:
-        # A later release reports on only some of a quarter's launches, so it wins row by row.
-        pool = stack(released.withColumn("updated_as_of", F.col("release")), legacy)
-        rows = keep_newest(pool, table.key, ["updated_as_of"])
-    else:
-        rows = stack(keep_newest(released, ["office_id", "date"], ["release", "file_id"]), legacy)
-    return rows.select("office_id", *table.headers)
-
-
-def _release_facts(
-    table: PropertyTable, sources: Sources, settled: DataFrame, released: DataFrame
+def _combine(
+    settled: Mapping[PropertyTable, DataFrame], legacy: Mapping[PropertyTable, DataFrame]
 ) -> DataFrame:
+    """The rows of all tables, each as a struct named after its table, with its ``key`` text."""
+    rivals, unopposed = [], []
+    for table, history in legacy.items():
+        released, key = _released(table, settled[table]), F.to_json(F.struct(*table.key))
+        packed = {"key": key, table.name: F.struct(*table.headers)}
+        if table is LAUNCHES:
+            # A later release reports on only some of a quarter's launches, so it wins row by row.
+            pool = stack(released.withColumn("updated_as_of", F.col("release")), history)
+            rivals.append(_of(table, pool, **packed, contest=key, release="updated_as_of"))
+        else:
+            released, quarter = stack(released, history.limit(0)), F.col("date").cast("string")
+            rivals.append(_of(table, released, "release", "file_id", **packed, contest=quarter))
+            unopposed.append(_of(table, history, **packed))
+    pool, contest = stack(*rivals), [*_PART, "contest"]
+    rank = [name for name in ("release", "file_id") if name in pool.columns]
+    # Spark would push a semi join into each stacked table, and find the newest once for each.
+    newest = keep_last(pool.select(*contest, *rank), contest, rank)
+    return stack(join_null_safe(pool, newest, newest.columns).drop("contest", *rank), *unopposed)
+
+
+def _release_facts(sources: Sources, settled: Mapping[PropertyTable, DataFrame]) -> DataFrame:
     """What the checks need to know about each workbook, and the periods that the rows cover."""
-    workbooks, name = table.workbooks(sources), F.col("name")
-    is_broken = table.counts("release") & (F.col("verdict") != "ok")
+    facts, workbooks, name = [], [], F.col("name")
+    for table in settled:
+        own, released = table.workbooks(sources), _released(table, settled[table])
+        marks = {"counts": table.counts("release"), "may_repeat": F.lit(table.accepts_copies)}
+        workbooks.append(_of(table, own, "file_id", "name", "release", **marks))
+        facts.append(_of(table, released, period="date"))
+        if table.accepts_copies:
+            copies = rivals_agree(released, with_copies(own, ["office_id"]))
+            facts.append(_of(table, copies.where("NOT same"), contested="release"))
+    workbooks = stack(*workbooks)
+    faults = stack(*(rows.select("file_id", "is_figure", "fault") for rows in settled.values()))
     files = project(
-        verdicts(workbooks, settled),
-        "office_id",
+        verdicts(workbooks, faults),
+        *_PART,
         undated=F.when(F.isnull("release") & (name != HALF_YEAR_RELEASE), name),
-        broken=F.when(is_broken, F.concat_ws(": ", name, "detail")),
-    )
-    if table.accepts_copies:
-        rivals = rivals_agree(released, with_copies(workbooks, ["office_id"])).where("NOT same")
-    else:
-        rivals = repeated_keys(workbooks, ["office_id", "release"])
-    return stack(
-        files,
-        rivals.selectExpr("office_id", "release AS contested"),
-        released.selectExpr("office_id", "date AS period"),
+        broken=F.when(F.expr("counts AND verdict != 'ok'"), F.concat_ws(": ", name, "detail")),
     )
+    rivals = repeated_keys(workbooks.where("NOT may_repeat"), [*_PART, "release"])
+    return stack(files, rivals.selectExpr(*_PART, "release AS contested"), *facts)
 
 
 def _legacy_facts(table: PropertyTable, sources: Sources, legacy: DataFrame) -> DataFrame:
     """The legacy header and undated lines. An office with only a live tab is named too."""
-    header = f"if(tab = '{table.legacy_tab}' AND line_no = 0, fields, NULL) AS header"
+    header = F.expr(f"if(tab = '{table.legacy_tab}' AND line_no = 0, fields, NULL)")
+    lines = sources.tab_lines(table.legacy_tab, table.live_tab)
     return stack(
-        sources.table("tab_rows").selectExpr("office_id", header),
-        legacy.where("is_undated").selectExpr("office_id", "line_no AS undated_line"),
+        _of(table, lines, header=header, has_tab=F.lit(True)),
+        _of(table, legacy.where("is_undated"), undated_line="line_no"),
     )
 
 
-def _failures(table: PropertyTable, facts: DataFrame) -> DataFrame:
-    """One row per office and failed check, with the ``reason`` and an ``example``."""
-    examples = facts.drop("office_id", "period").columns
-    offices = facts.groupBy("office_id").agg(
-        F.collect_set("period").alias("periods"), *(F.min(name).alias(name) for name in examples)
-    )
+def _judged(table: PropertyTable, sources: Sources, rows: DataFrame, offices: DataFrame) -> Build:
+    """One table's share of the stacked rows, and of the facts about each office."""
+    rows, offices = (it.where(F.col("dataset") == table.name) for it in (rows, offices))
+    drafts = rows.select("office_id", f"{table.name}.*")
+    offices = offices.withColumn("failed", _failed_checks(table))
+    failures = offices.select(*_PART, F.explode("failed").alias("reason", "example"))
+    sound = join_spread(drafts, failures.select("office_id"), ["office_id"], table.key, "left_anti")
+    counts = offices.selectExpr(*_PART, "has_tab", "if(size(failed) = 0, rows, 0) AS new_rows")
+    return Build(table, sources, sound, failures, drafts, counts)
+
+
+def _failed_checks(table: PropertyTable) -> Column:
+    """From the facts about an office: a map of each check that it fails to an example."""
     gaps = gaps_among("periods", F.lit(table.months), F.lit(table.since))
     required = constant(table.required_headers(table.legacy_tab), "array<array<string>>")
     checks = {
@@ -168,6 +213,4 @@ def _failures(table: PropertyTable, facts: DataFrame) -> DataFrame:
     found = F.map_from_arrays(
         F.lit(list(checks)), F.array(*(example.cast("string") for example in checks.values()))
     )
-    dataset = F.lit(table.name).alias("dataset")
-    failures = offices.select("office_id", dataset, F.explode(found).alias("reason", "example"))
-    return failures.where("example IS NOT NULL")
+    return F.map_filter(found, lambda _, example: example.isNotNull())

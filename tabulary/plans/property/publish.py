@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.functions.text import escape_formula
@@ -33,7 +33,7 @@ def publish(
         table = built.table
         texts = {name: escape_formula(name) for name in table.columns("string")}
         accepted = outcomes.where(f"dataset = '{table.name}' AND outcome = 'written'")
-        rows = built.rows.withColumns(texts)
+        rows = built.drafts.withColumns(texts)
         built.live_tab(warehouse).replace_offices(rows, accepted.select("office_id"))
 
     refusals = outcomes.where("outcome = 'refused'").selectExpr(
@@ -57,28 +57,24 @@ def _live_rows(built: Build, warehouse: Warehouse) -> DataFrame:
     return project(rows, "office_id", dataset=F.lit(built.table.name), live=F.lit(1))
 
 
-def _new_rows(built: Build) -> DataFrame:
-    return project(built.rows, "office_id", dataset=F.lit(built.table.name), new=F.lit(1))
-
-
 def _decide(builds: Sequence[Build], warehouse: Warehouse, max_shrink_percent: float) -> DataFrame:
     """Count the live and new rows of every dataset, for each office that has any of their tabs."""
-    datasets = F.explode(F.lit([built.table.name for built in builds])).alias("dataset")
-    lines = stack(*(built.sources.table("tab_rows") for built in builds))
     counts = (
-        stack(
-            lines.select("office_id", datasets),
-            *(_live_rows(built, warehouse) for built in builds),
-            *map(_new_rows, builds),
-        )
-        .groupBy("office_id", "dataset")
-        .agg(F.count("live").alias("live_rows"), F.count("new").alias("new_rows"))
+        f"struct('{name}' AS dataset, count_if(dataset = '{name}' AND live = 1) AS live_rows,"
+        f" coalesce(sum(new_rows) FILTER (WHERE dataset = '{name}'), 0) AS new_rows)"
+        for name in (built.table.name for built in builds)
     )
-    # An office's window holds one row per dataset.
-    any_failed = F.min("new_rows").over(Window.partitionBy("office_id")) == 0
     shrinks = F.expr(f"100 * new_rows < {100 - max_shrink_percent} * live_rows")
-    outcome = F.when(any_failed, "blocked").when(shrinks, "refused").otherwise("written")
-    return counts.withColumn("outcome", outcome)
+    outcome = F.when(F.col("any_failed"), "blocked").when(shrinks, "refused").otherwise("written")
+    return (
+        stack(*(it.offices for it in builds), *(_live_rows(it, warehouse) for it in builds))
+        .groupBy("office_id")
+        .agg(F.expr("any(has_tab) AS has_tab"), F.array(*map(F.expr, counts)).alias("counts"))
+        .where("has_tab")
+        .selectExpr("office_id", "inline(counts)", "array_min(counts.new_rows) = 0 AS any_failed")
+        .withColumn("outcome", outcome)
+        .drop("any_failed")
+    )
 
 
 def _publish_alone(
@@ -140,5 +136,6 @@ def property_publish(
     builds = build_all(TABLES, Sources(spark, data_dir))
     outcomes = publish(builds, warehouse, max_shrink_percent)
     published = stack(*(_live_rows(built, warehouse) for built in builds))
-    after = published.groupBy("office_id", "dataset").agg(F.count("*").alias("rows_after"))
-    return outcomes.join(after, ["office_id", "dataset"], "left").fillna({"rows_after": 0})
+    decided = (F.max(name).alias(name) for name in ("live_rows", "new_rows", "outcome"))
+    tables = stack(outcomes, published).groupBy("office_id", "dataset")
+    return tables.agg(*decided, F.count("live").alias("rows_after")).where("outcome IS NOT NULL")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabulary.jobs import JOBS, SCHEDULED, Job
 from tabulary.operators.reshape import constant
 from tabulary.plans.delivery import deliver
+from tabulary.runtime import observed
 from tabulary.sinks import Warehouse
 from tabulary.sources import Sources
 
@@ -91,8 +92,10 @@ def _run_each(
             outcomes.append(Outcome(job.name, position, "not_run"))
             continue
         try:
-            counts = run(job).selectExpr("count(*)", f"count_if({job.changed})").first()
-            outcomes.append(Outcome(job.name, position, "ok", *counts))
+            marks = run(job).selectExpr(f"{job.changed} AS changed")
+            marks, counts = observed(marks, "count(*)", "count_if(changed)")
+            marks.write.save(format="noop", mode="append")
+            outcomes.append(Outcome(job.name, position, "ok", *counts()))
         except Exception:
             log.exception("%s failed", job.name)
             outcomes.append(Outcome(job.name, position, "failed"))
