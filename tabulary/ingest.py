@@ -35,8 +35,8 @@ from tabulary.operators.joins import probably_among, with_group_totals
 from tabulary.operators.numbering import number_rows
 from tabulary.operators.reshape import project, stack
 from tabulary.plans import labour, mirror
-from tabulary.runtime import concurrently, materialize
-from tabulary.sinks import Warehouse
+from tabulary.runtime import concurrently, materialize, materialize_observed
+from tabulary.sinks import Table, Warehouse
 from tabulary.sinks.dataset import Dataset
 from tabulary.sinks.segments import SegmentedTable
 from tabulary.sources import Sources
@@ -138,16 +138,18 @@ def ingest_drops(drops: DataFrame, data_dir: str) -> DataFrame:
     spark = drops.sparkSession
     sources = Sources(spark, data_dir)
     tables = {name: _table(name, sources) for name in (*TARGETS, "stored_files")}
-    ledger = Dataset(spark, sources.path("drop_ledger")).for_writing()
-    known = ledger.read(_LEDGER) if ledger.exists() else spark.createDataFrame([], _LEDGER).limit(0)
-    unseen = materialize(drops.select("drop_id").join(known, "drop_id", "left_anti"))
-    if not (ledger.exists() and unseen.isEmpty()):
-        ledger.replace(_load(drops, _versions(drops, unseen, known), tables).select(known.columns))
+    ledger = Table(spark, sources.path("drop_ledger"), _LEDGER, parted_by=["office_id"], keys=FILE)
+    unseen = drops.select("drop_id", *FILE).join(ledger.rows(), "drop_id", "left_anti")
+    unseen, (count,) = materialize_observed(unseen, "count(*)")
+    if count or not ledger.exists():
+        # Only the files that have a new drop are judged again.
+        versions = _versions(drops, unseen, ledger.matching(unseen.select(FILE)))
+        ledger.upsert(_load(drops, versions, tables), FILE)
     measures = stack(*(_measures(name, tables[name].rows()) for name in TARGETS))
     sums = measures.groupBy("drop_id").agg(
         F.count("*").alias("row_count"), *(F.sum(n).alias(n) for n in ("characters", "total"))
     )
-    entries = ledger.read(_LEDGER).select("drop_id", *FILE, "target", "status")
+    entries = ledger.rows().select("drop_id", *FILE, "target", "status")
     return entries.join(sums, "drop_id", "left").fillna(0, sums.columns)
 
 

@@ -156,6 +156,7 @@ JOBS = (
     Job(publish.property_unsold, PAUSED),
     Job(publish.property_launches, PAUSED),
     Job(commodity.trade_repair_months, MANUAL, changed="rebuilt"),
+    Job(commodity.revise_trade_figures, MANUAL),
     Job(commodity.harmonise_trade_history, MANUAL),
     Job(exports.csv_lossless_rewrite, MANUAL),
     Job(exports.export_price_copies, MANUAL),

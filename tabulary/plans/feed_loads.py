@@ -55,8 +55,7 @@ def _table_and_deliveries(
     table = warehouse.keyed_table(feed, schema, parted_by=["office_id"], keys=KEYS.get(feed, ()))
 
     def start() -> None:
-        if not table.exists():
-            table.change(add=sources.feed(feed).withColumn("drop_id", F.lit(None)))
+        table.create(sources.feed(feed).withColumn("drop_id", F.lit(None)))
 
     def read() -> DataFrame:
         opened = materialize(open_feeds(feed_drops(sources.table("dropped_files"), feed), feed))

@@ -197,6 +197,26 @@ def trade_repair_months(
     return project(typed_trade(table.rows()), *KEY, "trade_values", rebuilt=table.is_new())
 
 
+def revise_trade_figures(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep a typed copy of the trade table revised key by key, and list what this run changed.
+
+    An append never brings a revised figure, and a repair drops the rows that an export lacks. This
+    copy takes each figure that the exports have, and keeps all others. The result has every row
+    that the copy gained or lost, with the signed number of its ``copies``.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
+    sources = current_sources(spark, data_dir, warehouse)
+    published = typed_trade(sources.table(TABLE)).drop("line_no")
+    columns = published.schema.toNullable()
+    table = warehouse.keyed_table("revised_trade", columns, parted_by=["office_id"], keys=KEY)
+    table.create(published)
+    before = table.versions.current.number
+    table.upsert(current_figures(sources).fillna(""), KEY)
+    return table.changes(before)
+
+
 def harmonise_trade_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

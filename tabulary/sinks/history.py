@@ -23,7 +23,7 @@ from tabulary.functions.text import extract, is_filled, null_to_empty
 from tabulary.operators.joins import join_spread
 from tabulary.operators.quality import fingerprints
 from tabulary.operators.reshape import project, stack
-from tabulary.runtime import materialize
+from tabulary.runtime import materialize, materialize_observed
 from tabulary.sinks.dataset import Dataset
 from tabulary.sinks.published import PublishedTable
 from tabulary.sinks.segments import LOADED, bucket_of, next_segment, segments_of
@@ -246,7 +246,10 @@ class PublishedTab(History):
         names = F.lit(list(delivered.values()))
         texts = F.array(*(_as_text(rows, column) for column in delivered))
         new = _with_offsets(rows.withColumn("texts", texts))
-        new = materialize(new.select("office_id", "segment", "_offset", "texts"))
+        new = new.select("office_id", "segment", "_offset", "texts")
+        new, (count,) = materialize_observed(new, "count(*)")
+        if not count:
+            return self._inherited.limit(0)
         layouts = self._layouts(new, names, outline)
         placed = join_spread(new, layouts, ["office_id"], by=["_offset"])
         by_name = placed.withColumn("texts", F.map_from_arrays(names, "texts"))

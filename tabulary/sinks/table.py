@@ -78,10 +78,10 @@ class Table:
             self._schema = StructType.fromJson(held.schema)[:-1]
             self._index = KeyIndex(held.notes["parted_by"], held.notes["keys"] or keys)
         elif self.versions.storage.children(path):
-            self.change(spark.read.parquet(path).drop(_SEGMENT), action="adopt")
+            self.create(spark.read.parquet(path).drop(_SEGMENT))
 
     def exists(self) -> bool:
-        """Whether any load has stored a row."""
+        """Whether the table has a version."""
         return bool(self.versions.current.number)
 
     def count(self) -> int:
@@ -92,6 +92,10 @@ class Table:
         """The rows of a version, by default the newest. The frame is valid until that expires."""
         return self._read(self.versions.get(version)).drop(_SEGMENT)
 
+    def changes(self, since: int) -> DataFrame:
+        """The rows gained or lost since a version, with their signed number of ``copies``."""
+        return self.versions.changes(since, ignoring=[_SEGMENT])
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with one of ``wanted`` in its columns, from the files that can."""
         return self._matches(wanted)[0].drop(_SEGMENT, ROW)
@@ -134,6 +138,11 @@ class Table:
         new, lacking = (None, []) if add is None else self._conformed(add, ())
         return Load(*self._commit(action, new, lambda _: remove), lacking)
 
+    def create(self, rows: DataFrame) -> None:
+        """Make ``rows`` the first version, even if there are none, unless the table exists."""
+        if not self.exists():
+            self.change(rows, action="create")
+
     def compact(self) -> None:
         """Rewrite the table as one series of full files that do not overlap, without dead rows."""
         self._commit("compact", None, choose=list)
@@ -160,7 +169,7 @@ class Table:
             if count := added + sum(_live_rows(parts.pop(name)) for name in worn):
                 rows = self._read(version, worn).drop(_SEGMENT)
                 parts |= self._write(rows if new is None else rows.union(new), count, folder)
-            if parts != held.parts:
+            if parts != held.parts or action == "create":
                 schema = self._stored_schema().jsonValue()
                 version = Version(schema=schema, partition=_SEGMENT, notes=asdict(self._index))
                 self.versions.commit(replace(version, parts=parts), action, count)

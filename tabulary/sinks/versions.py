@@ -10,7 +10,7 @@ which only one of two writers can win.
 import json
 import posixpath
 from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulary.functions import quoted
+from tabulary.operators.reshape import stack
 from tabulary.runtime import no_rows
 from tabulary.sinks.dataset import read_folders
 from tabulary.storage import Storage
@@ -128,6 +130,8 @@ class Versions:
         numbered: bool = False,
     ) -> DataFrame:
         """The rows of a version, or of some parts. ``numbered`` adds their places in the files."""
+        if not (schema or version.schema):
+            raise VersionUnavailable(f"Nothing has been published at {self.address}")
         schema = schema or StructType.fromJson(version.schema)
         names = list(version.parts if parts is None else parts)
 
@@ -150,6 +154,19 @@ class Versions:
         left = scan(thinned, True).join(vectors, is_deleted, "left_anti")
         return rows.union(left if numbered else left.drop(ROW))
 
+    def changes(self, old: int, new: int | None = None, ignoring: Sequence[str] = ()) -> DataFrame:
+        """The rows in which two versions differ, with the ``copies`` gained, or lost if negative.
+
+        Only the parts that differ are read, so this costs what the changes between them cost.
+        """
+        before, after, sides = self.get(old), self.get(new), []
+        for one, other, sign in ((before, after, -1), (after, before, 1)):
+            own = [name for name, part in one.parts.items() if other.parts.get(name) != part]
+            sides.append(self.read(one, parts=own).drop(*ignoring).withColumn(ROW, F.lit(sign)))
+        rows = stack(*sides)
+        groups = rows.groupBy(*map(quoted, rows.drop(ROW).columns))
+        return groups.agg(F.sum(ROW).alias("copies")).where("copies != 0")
+
     def bitmaps(self, version: Version, kind: str, parts: Collection[str]) -> DataFrame:
         """The ``vector`` or ``filter`` of those of ``parts`` that have one."""
         if not (paths := self.paths(version, kind, parts)):

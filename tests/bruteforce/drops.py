@@ -247,6 +247,12 @@ def deliver_published_csv(t):
             yield office, name, action, header, len(gained[office]), len(rows), *span, *values
 
 
+def check_delivered_csv(t):
+    for office, name, action, _, appended, rows, *_ in deliver_published_csv(t):
+        if action != "created":
+            yield office, name, rows - appended, rows - appended, 0, None, "intact"
+
+
 def check_freshness(t):
     offered, published = defaultdict(set), defaultdict(set)
 

@@ -3,7 +3,7 @@
 import math
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 from tests.bruteforce import values as v
@@ -187,6 +187,22 @@ def trade_repair_months(t):
             yield *_labels(row), row.period, row.value, False
 
 
+def revise_trade_figures(t):
+    new = Counter((*_without_nulls(key), value) for key, value in _current(t).items())
+    keys = {row[:-1] for row in new}
+    held = ((*_labels(row), row.period, row.value) for row in _live(t))
+    new.subtract(row for row in held if row[:-1] in keys)
+    return ((*row, copies) for row, copies in new.items() if copies)
+
+
+def trade_by_version(t):
+    months = v.grouped(trade_damage_audit(t), lambda row: (row[0], row[2]))
+    for (office, month), rows in v.grouped(_live(t), lambda it: (it.office_id, it.period)).items():
+        figures = map(sum, zip(*(row[3:8] for row in months[office, month])))
+        characters = sum(len("".join(_labels(row)[1:])) for row in rows)
+        yield office, 1, month, "publish", *figures, characters
+
+
 def export_header_drift(t):
     names = defaultdict(list)
     for file, _, _, header in _exports(t):
