@@ -30,7 +30,7 @@ from tabulary.operators.reshape import stack
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 3
-TILE_LEVELS = 9
+TILE_LEVELS = 7
 
 _HEX_DIGITS = 64
 _NUMBERS = dict.fromkeys(("tree", "level", "place", "doc_id"), pa.int64())
@@ -39,7 +39,7 @@ _PROOFS = pa.schema({"proof": pa.string(), "digest": pa.string(), **_NUMBERS})
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
-    """The digest of a row: each field is ``-`` if null, else its size in bytes, ``:`` and itself."""
+    """A row's digest: each field is ``-`` if null, else its size in bytes, ``:`` and itself."""
     parts = []
     for name in fields:
         value = F.col(name).cast("string")
@@ -134,7 +134,7 @@ def proof_digest(proof: Column) -> Column:
 
 
 class _Forest:
-    """Trees over ``leaves``: each ``digest`` with its ``tree``, that tree's ``size`` and its ``place``.
+    """Trees over ``leaves``: each ``digest`` with its ``place`` in a ``tree`` of some ``size``.
 
     A tier is the tiles that start on one level. Its nodes are stored, so that the sweep back finds
     every node's children. The nodes atop one tier are the messages that wait for the next.
