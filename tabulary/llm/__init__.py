@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for language-model training.
 
-They take a DataFrame with ``doc_id`` and ``text``, and share these rules:
+They take a DataFrame with ``doc_id`` and ``text``. The quality rules also need a column of hosts,
+and the manifest ``source`` and the columns that it seals. All share these rules:
 
 * Texts are processed whole, however long, and a null text counts as empty.
 * A document is a ``doc_id`` together with its text. Ids may be null or repeat.

@@ -48,7 +48,7 @@ BUCKET_BITS = 16
 # The model is one table of languages by hashed n-grams. The languages share this many cells.
 MODEL_CELLS = 1 << 24
 
-# A task holds the counts of this many languages, and scores this many bytes times languages at once.
+# A task holds the counts of so many languages, and scores so many bytes times languages at once.
 HELD_LANGUAGES = 64
 SLICE_CELLS = 1 << 25
 
@@ -259,7 +259,7 @@ def _forward(
     leaders, can_stay = np.zeros(len(kinds), int), np.zeros((len(kinds), scores.shape[1]), bool)
     stale, passes = np.arange(len(firsts)), 0
     while len(stale):
-        # Where starts are not forgotten, a block waits for the one before it: the work stays linear.
+        # Where starts are not forgotten, a block waits for the one before: the work stays linear.
         due = stale if passes < EAGER_PASSES else stale[~np.isin(stale - 1, stale)]
         due = due[np.argsort(-lengths[due], kind="stable")]
         running = np.searchsorted(-lengths[due], -np.arange(lengths[due[0]])).tolist()

@@ -25,7 +25,7 @@ from tabulary.runtime import materialize
 CAPACITY = 2048
 POOL_PIECES = 4096
 
-# Texts that share 75% of their shingles agree in one of these bands with a chance of over 99%.
+# Long texts that share 75% of their shingles agree in one of these bands 99 times in 100 or more.
 BANDS, BAND_HASHES = 12, 3
 
 _CUTS = np.arange(BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2**64 // (BANDS * BAND_HASHES))

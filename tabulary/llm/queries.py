@@ -124,7 +124,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty documents that are most like each item of ``benchmark``, and may have leaked it."""
+    """The twenty documents most like each item of ``benchmark``, which may have leaked it."""
     return search(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 

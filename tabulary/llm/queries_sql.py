@@ -111,8 +111,8 @@ WITH texts AS (
     FROM counts WHERE is_document
 ), scores AS (
     SELECT asked.id AS item_id, doc_id,
-           sum(asked.tf * weight::BIGINT * ((1000000000 * p.tf) // (1000 * p.tf + 12 * norm)))::BIGINT
-               AS score
+           sum(asked.tf * weight::BIGINT
+               * ((1000000000 * p.tf) // (1000 * p.tf + 12 * norm)))::BIGINT AS score
     FROM counts asked JOIN postings p USING (term) WHERE NOT is_document GROUP BY ALL
 )
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,

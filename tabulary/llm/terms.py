@@ -15,7 +15,7 @@ _FOLDED = bytes(code if code > 127 or chr(code).isalnum() else 0 for code in ran
 
 
 class Terms(NamedTuple):
-    """A batch's distinct terms, the number of each occurrence among them, and the count per text."""
+    """A batch's distinct terms, each occurrence's number among them, and the count per text."""
 
     spellings: list[bytes]
     numbers: np.ndarray
@@ -33,7 +33,7 @@ def terms_of(text: Column) -> Column:
 
 
 def split_terms(texts: Sequence[bytes]) -> Terms:
-    """Inside a task: the same terms for a batch of UTF-8 texts, without an object per occurrence."""
+    """Inside a task: the same terms for a batch of UTF-8 texts, with no object per occurrence."""
     data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_FOLDED), np.uint8)
     inside = data != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])

@@ -38,7 +38,7 @@ _FILTER_MASK = np.arange(_REACH * DIMENSIONS) < DIMENSIONS * _FILTER_WIDTHS[:, N
 
 
 class Texts(NamedTuple):
-    """Texts end to end: each distinct word's buckets, the words in order, and the count per text."""
+    """Texts end to end: each distinct word's buckets, the words in order, their count per text."""
 
     buckets: np.ndarray
     words: np.ndarray

@@ -53,7 +53,7 @@ def test_ranks_and_intervals_equal_those_of_sorted_suffixes(spark):
     assert bag((row.at, row.depth) for row in intervals if row.at > row.first) == bag(longest)
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 40), (3, 0)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 0), (1, 40), (3, 0)])
 def test_later_runs_go_as_in_a_plain_search(spark, min_lines, min_chars):
     chance = random.Random(10)
     stock = ["", "  ", "}", "Yes.", "a short line", "a short line\r", prose(1, 4), prose(2, 12)]

@@ -76,7 +76,8 @@ def test_quality_is_predicted_without_the_held_out_labels(spark, sample_dir, tmp
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = read_table(spark, sample_dir).select("doc_id", "text")
     texts.write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+    again = queries.quality_scores(spark, str(tmp_path))
+    assert sorted(again.collect()) == sorted(scores.collect())
 
 
 def test_toxicity_is_predicted_without_anything_held_out(spark, sample_dir, tmp_path):
