@@ -48,7 +48,8 @@ class PublishedTable:
         """Bring the address up to date. A plain folder there becomes the first version."""
         if self._is_plain():
             self.replace(self.read(), "adopt")
-        self._serve()
+        # A swap of the whole folder may have been cut short with nothing at the address.
+        self._serve(bool(self.versions.current.partition) and self._storage.exists(self.path))
         return self
 
     def exists(self) -> bool:
@@ -128,7 +129,7 @@ class PublishedTable:
             kept = {name: held.parts[name] for name in held.parts.keys() - set(also)}
             merged = replace(staged, parts=kept | staged.parts)
             self.versions.commit(merged, action, staged.written_rows)
-        self._serve()
+        self._serve(by_partition=True)
 
     def restore(self, version: int, action: str = "restore") -> None:
         """Publish a kept version again, as a new one. Its files are not read, let alone changed."""
@@ -149,7 +150,7 @@ class PublishedTable:
             parts=self.versions.parts_in(folder, self.partition),
         )
 
-    def _serve(self) -> None:
+    def _serve(self, by_partition: bool = False) -> None:
         """Make the address hold the current version. Safe to repeat from any point."""
         versions, now = self.versions, self.versions.current
         if not now.is_served or versions.has_mark(now.number, "served"):
@@ -158,7 +159,7 @@ class PublishedTable:
         names = now.parts.keys() | before.parts.keys()
         changed = {name for name in names if now.parts.get(name) != before.parts.get(name)}
         is_known = versions.has_mark(before.number, "served")
-        is_whole = changed == names or now.action == "restore" or not is_known
+        is_whole = not (by_partition and is_known)
         moving = names if is_whole else changed
         places = [""] if is_whole else [f"/{now.partition}={name}" for name in sorted(changed)]
         going = versions.paths(before, "data", moving & before.parts.keys())

@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tabulary.functions import quoted
 from tabulary.functions.dates import text_month
 from tabulary.operators.joins import hashable_columns, join_spread, with_group_totals
-from tabulary.runtime import concurrently, materialize_observed
+from tabulary.runtime import concurrently, materialize, materialize_observed
 from tabulary.sinks.dataset import write_folder
 from tabulary.sinks.key_index import KeyIndex, comparable
 from tabulary.sinks.versions import ROW, Version, Versions
@@ -168,6 +168,7 @@ class Table:
             worn = choose(parts) if choose else self._worn(parts) if has_changed else []
             if count := added + sum(_live_rows(parts.pop(name)) for name in worn):
                 rows = self._read(version, worn).drop(_SEGMENT)
+                rows = materialize(rows) if worn else rows
                 parts |= self._write(rows if new is None else rows.union(new), count, folder)
             if parts != held.parts or action == "create":
                 schema = self._stored_schema().jsonValue()
@@ -203,9 +204,10 @@ class Table:
 
     def _write(self, rows: DataFrame, count: int, folder: str) -> dict[str, dict]:
         """Write rows as files of consecutive spots with their filters, and describe the files."""
-        spot, files = self._index.spot(rows), -(-count // self._file_rows)
         # The second column lets a range end within a key that has more rows than a file.
-        ranges = rows.repartitionByRange(files, spot, F.xxhash64(*hashable_columns(rows)))
+        order = self._index.spot(rows), F.xxhash64(*hashable_columns(rows))
+        files = -(-count // self._file_rows)
+        ranges = rows.repartitionByRange(files, *order) if files > 1 else rows.coalesce(1)
         name = F.concat_ws("-", F.lit(f"v{self.versions.current.number}"), F.spark_partition_id())
         write_folder(ranges.withColumn(_SEGMENT, name), folder, "parquet", _SEGMENT)
         parts = self.versions.parts_in(folder, _SEGMENT)

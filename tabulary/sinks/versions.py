@@ -208,10 +208,6 @@ class Versions:
             raise WriteConflict(f"{self.address}: another writer has made version {version.number}")
         self.current = version
 
-    def restore(self, number: int) -> None:
-        """Add a version with exactly the rows of an earlier one. No version is erased."""
-        self.commit(self.get(number), "restore")
-
     def expire(self, before: date) -> Expiry:
         """Give up the versions that were replaced before a day. They stay listed.
 

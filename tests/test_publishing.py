@@ -170,7 +170,7 @@ def test_a_scheduled_run_extends_its_csv_under_the_held_header(spark, inputs, wa
     first = run(2)
     assert delivered("1/live_ppi.csv") == [*held, ["", "01/02/2024"]]
     assert run() == first
-    assert {file for file in first if file[0].suffix == ".csv"} < run(3)
+    assert [path.parent.name for path, _ in first - run(3) if path.suffix == ".csv"] == ["1"]
     assert delivered("1/live_ppi.csv") == [*held, ["", "01/02/2024"], ["", "01/03/2024"]]
 
     table = warehouse.table("live_ppi", partition="segment")
