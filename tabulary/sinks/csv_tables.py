@@ -57,12 +57,11 @@ class CsvTables:
     def __init__(self, warehouse: Warehouse, datasets: Sequence[str]):
         self._warehouse, self._storage = warehouse, Storage(warehouse.spark, warehouse.root)
         self._files = BlockFiles(self._storage, warehouse.root)
-        self._ledger = warehouse.reader("csv_ledger")
-        self._blocks = self._ledger.read(_LEDGER).where(F.col("dataset").isin(*datasets))
+        self._ledger, self._datasets = warehouse.reader("csv_ledger"), datasets
 
     @property
     def delivered_versions(self) -> Mapping[str, int]:
-        """For each dataset, the last version that reached all of its files."""
+        """For each dataset whose last delivery reached all of its files: the version they hold."""
         return self._ledger.versions.current.notes
 
     def deliver(
@@ -78,8 +77,9 @@ class CsvTables:
         the lines that came since; ``lines`` is then read only to repair a file. ``versions`` names
         what is delivered now.
 
-        A file with more rows than its table is refused, unless ``may_shrink``. One that somebody
-        has changed is kept below ``csv_replaced`` before it is repaired. Both are reported.
+        A file with more rows than its table is refused, unless ``may_shrink`` and the table still
+        exists. One that somebody has changed is kept below ``csv_replaced`` before it is repaired.
+        Both are reported.
         """
         plan, (doubts, due) = materialize_observed(
             self._plan(lines, recent), "count_if(step = 'doubt')", "count(step)"
@@ -92,7 +92,7 @@ class CsvTables:
             plan = plan.withColumn("file_rows", F.lit(None).cast("bigint"))
         if due:
             shrinks = F.expr("(table_rows < greatest(file_rows, held_rows)) IS TRUE")
-            judged = plan.withColumn("is_refused", shrinks & F.lit(not may_shrink))
+            judged = plan.withColumn("is_refused", shrinks & (plan.is_gone | F.lit(not may_shrink)))
             self._carry_out(judged.where("step IS NOT NULL"), lines, recent, versions or {})
         return plan.selectExpr(*TABLE, "coalesce(held_rows, file_rows) AS held_rows")
 
@@ -126,6 +126,10 @@ class CsvTables:
         unplaced = stack(tables.select(TABLE), self._blocks.limit(0)).withColumn("path", _path())
         return self._lines_in(self._files.inspect(unplaced))
 
+    @property
+    def _blocks(self) -> DataFrame:
+        return self._ledger.read(_LEDGER).where(F.col("dataset").isin(*self._datasets))
+
     def _held(self) -> DataFrame:
         """What the ledger knows of each table."""
         return self._blocks.groupBy(*TABLE).agg(
@@ -146,12 +150,11 @@ class CsvTables:
             F.bit_xor(F.when(~F.expr(_IS_NEW), _digest())).alias("digest"),
         )
         if recent is None:
-            tables = totals.join(held, TABLE, "left")
-            changes = {"is_revised": F.expr("digest IS DISTINCT FROM held_digest")}
+            facts = "digest IS DISTINCT FROM held_digest", "new_rows IS NULL", "nvl(table_rows, 0)"
         else:
-            tables = totals.join(held, TABLE, "full").fillna({"new_rows": 0})
-            rows = F.expr("coalesce(held_rows, 0) + new_rows")
-            changes = {"is_revised": F.lit(False), "table_rows": rows}
+            facts = "false", "false", "nvl(held_rows, 0) + nvl(new_rows, 0)"
+        changes = dict(zip(("is_revised", "is_gone", "table_rows"), map(F.expr, facts)))
+        tables = totals.join(held, TABLE, "full")
         return self._with_file_state(tables.withColumns(changes)).withColumn("step", F.expr(_STEP))
 
     def _with_file_state(self, tables: DataFrame) -> DataFrame:
@@ -203,8 +206,8 @@ class CsvTables:
             new = blocks.where("error IS NULL").withColumn("version", version)
             held = self._ledger.read(_LEDGER)
             ledger = held.join(new, TABLE, "left_anti").union(new.select(held.columns))
-            notes = {**self.delivered_versions, **(versions if is_complete else {})}
-            self._ledger.replace(ledger, **notes)
+            others = {k: n for k, n in self.delivered_versions.items() if k not in self._datasets}
+            self._ledger.replace(ledger, **others, **(versions if is_complete else {}))
             repaired = accepted.where("NOT is_intact AND coalesce(size, held_rows) IS NOT NULL")
             warehouse.report("csv_repairs", repaired.select(*TABLE, "held_rows", "file_rows"))
         if errors:

@@ -2,8 +2,8 @@
 
 Such a table starts as what earlier tooling published, given among the inputs, and lives in the
 warehouse from its first load on. It is partitioned by ``segment``: the inherited rows and those of
-each load or streamed batch by bucket of offices. An append therefore writes only its own
-rows, a revision only the segments that lose one, and a load that changes nothing writes nothing.
+each load or streamed batch by bucket of offices. An append therefore writes only its own rows, a
+revision only the segments that lose one, and a load that changes nothing writes nothing.
 Held rows are never parsed and written back, so they keep their exact text.
 
 New lines are numbered beyond their office's last line, with gaps. Consecutive numbers would take an

@@ -87,6 +87,16 @@ def test_files_that_the_ledger_does_not_know_are_judged_by_what_they_hold(spark,
     assert warehouse.errors == {"csv_delivery_failures": 1}
 
 
+def test_a_file_whose_table_is_gone_stays_and_ends_the_trust_in_versions(spark, warehouse):
+    files = tables(warehouse)
+    files.deliver(lines(spark, 3, offices=2), versions={"t": 1})
+    assert files.delivered_versions == {"t": 1}
+    files.deliver(lines(spark, 2), versions={"t": 2}, may_shrink=True)
+    assert [address(warehouse, office).read_text() for office in (0, 1)] == [text(2), text(3)]
+    assert reported(warehouse, "csv_delivery_failures", "office_id") == [(1,)]
+    assert files.delivered_versions == {}
+
+
 def test_a_stop_before_the_ledger_is_written_adds_no_row_twice(spark, warehouse, monkeypatch):
     def stop(*_, **__):
         raise OSError("stopped")
