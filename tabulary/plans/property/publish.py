@@ -61,13 +61,19 @@ def _decide(builds: Sequence[Build], warehouse: Warehouse, max_shrink_percent: f
     """Count the live and new rows of every dataset, for each office that has any of their tabs."""
     counts = (
         f"struct('{name}' AS dataset, count_if(dataset = '{name}' AND live = 1) AS live_rows,"
-        f" coalesce(sum(new_rows) FILTER (WHERE dataset = '{name}'), 0) AS new_rows)"
+        f" if(any(dataset = '{name}' AND reason IS NOT NULL), 0, count_if(draft_of = '{name}'))"
+        " AS new_rows)"
         for name in (built.table.name for built in builds)
     )
+    facts = []
+    for built in builds:
+        drafts = project(built.drafts, "office_id", draft_of=F.lit(built.table.name))
+        tabs = project(built.sources.table("tab_rows"), "office_id", has_tab=F.lit(True))
+        facts += [drafts, tabs, built.failures, _live_rows(built, warehouse)]
     shrinks = F.expr(f"100 * new_rows < {100 - max_shrink_percent} * live_rows")
     outcome = F.when(F.col("any_failed"), "blocked").when(shrinks, "refused").otherwise("written")
     return (
-        stack(*(it.offices for it in builds), *(_live_rows(it, warehouse) for it in builds))
+        stack(*facts)
         .groupBy("office_id")
         .agg(F.expr("any(has_tab) AS has_tab"), F.array(*map(F.expr, counts)).alias("counts"))
         .where("has_tab")
