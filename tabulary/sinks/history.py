@@ -3,7 +3,7 @@
 Such a table starts as what earlier tooling published, given among the inputs, and lives in the
 warehouse from its first load on. It is partitioned by ``segment``: the inherited rows and those of
 each load or streamed batch by bucket of offices. An append therefore writes only its own rows, a
-revision only the segments that lose one, and a load that changes nothing writes nothing.
+revision only the files that lose one, and a load that changes nothing writes nothing.
 Held rows are never parsed and written back, so they keep their exact text.
 
 New lines are numbered beyond their office's last line, with gaps. Consecutive numbers would take an
@@ -38,6 +38,10 @@ TRADE_TABLE = "live_trade"
 # How the names of the segments start, apart from those of loads.
 INHERITED, HEADERS, STREAMED = "inherited", "headers", "stream-"
 
+# An office's inherited lines move on to the next bucket after this many, so that none outgrows the
+# others.
+STRETCH_LINES = 1 << 20
+
 
 def in_segment(kind: str) -> Column:
     """True for the lines in segments of one kind."""
@@ -51,7 +55,8 @@ class History(ABC):
         self.name = name
         self._dataset = warehouse.table(name, partition="segment")
         self._bucket = bucket_of(["office_id"], inherited)
-        self._inherited = inherited.withColumn("segment", self._inherited_segment())
+        by_stretch = bucket_of(["office_id"], inherited, F.expr(f"line_no DIV {STRETCH_LINES}"))
+        self._inherited = inherited.withColumn("segment", self._inherited_segment(by_stretch))
         self._first_new_load = self._next_segment(LOADED)
         self._outlines = f"{warehouse.root}/streams/outlines/{name}"
         self._closed_outline: DataFrame | None = None
@@ -151,27 +156,30 @@ class History(ABC):
     ) -> None:
         """Add ``rows`` in place of the ``held`` rows that are marked ``is_replaced``.
 
-        Only the segments that lose a row are rewritten, so once the table is adopted ``held`` may
-        leave out segments that cannot. The new rows get segments of the given ``kind``: one per
-        bucket of offices, or per value of their ``part`` column if they have that.
+        Only the files that lose a row are rewritten, and once the table is adopted ``held`` may
+        leave out rows that stay. The new rows get segments of the given ``kind``: one per bucket
+        of offices, or per value of their ``part`` column if they have that.
 
         ``offices`` is a condition on ``office_id`` that all ``rows`` meet. The rows of other
-        offices are then read only where they share a segment that is rewritten. ``returning`` are
-        lines that the table held once, to be put back as they were.
+        offices are then read only where they share a segment that loses a row. Where they share a
+        file, they move to files of their own, which later revisions of these offices spare.
+        ``returning`` are lines that the table held once, to be put back as they were.
         """
         replaced, outline = held.where("is_replaced"), self.outline()
         if offices is not None:
             is_header, replaced = in_segment(HEADERS), replaced.where(offices)
             outline = stack(outline.where(is_header), outline.where(~is_header & offices))
-        kept, touched = held.where("NOT is_replaced").select(self._inherited.columns), []
+        kept, spared = held.where("NOT is_replaced").select(self._inherited.columns), {}
         if self._dataset.exists():
-            touched = segments_of(replaced, "segment")
-            kept = kept.where(F.col("segment").isin(touched))
+            going = replaced.select("segment", "office_id", "line_no")
+            kept, spared = self._dataset.without(going, self._inherited.schema)
+            if offices is not None:
+                kept = kept.where(offices).union(kept.where(~offices.eqNullSafe(True)))
         lines = self._as_lines(self._in_new_segment(rows, kind), outline)
         if returning is not None:
             lines = stack(lines, self._in_new_segment(returning, f"{INHERITED}-again-"))
         self._dataset.replace_partitions(
-            stack(kept, lines), also=touched, companions=[HEADERS], action=action
+            stack(kept, lines), also=spared, companions=[HEADERS], action=action, spared=spared
         )
 
     @abstractmethod
@@ -179,7 +187,7 @@ class History(ABC):
         """The lines to write for new rows that have their ``segment``, after ``outline``."""
 
     @abstractmethod
-    def _inherited_segment(self) -> Column:
+    def _inherited_segment(self, bucket: Column) -> Column:
         """The segment of an inherited line."""
 
     def _next_segment(self, kind: str) -> str:
@@ -236,8 +244,8 @@ class PublishedTab(History):
             new, held = of(new, offices), held.where(F.col("segment").isin(touched))
         self._dataset.replace_partitions(stack(of(held, offices, "left_anti"), new), also=touched)
 
-    def _inherited_segment(self) -> Column:
-        by_bucket = F.concat_ws("-", F.lit(INHERITED), self._bucket)
+    def _inherited_segment(self, bucket: Column) -> Column:
+        by_bucket = F.concat_ws("-", F.lit(INHERITED), bucket)
         return F.when(F.col("line_no") == 0, HEADERS).otherwise(by_bucket)
 
     def _as_lines(self, rows: DataFrame, outline: DataFrame) -> DataFrame:
@@ -307,9 +315,9 @@ class PublishedTrade(History):
         """The table has no header lines, so every line is a row."""
         return lines
 
-    def _inherited_segment(self) -> Column:
+    def _inherited_segment(self, bucket: Column) -> Column:
         year = extract("month", "(?:19|20)[0-9]{2}", 0)
-        return F.concat_ws("-", F.lit(INHERITED), year, self._bucket)
+        return F.concat_ws("-", F.lit(INHERITED), year, bucket)
 
     def _as_lines(self, rows: DataFrame, outline: DataFrame) -> DataFrame:
         ends = outline.groupBy("office_id").agg(F.max("line_no").alias("last_line"))

@@ -6,14 +6,18 @@ and if that is cut short, the next writer catches up. Its files are hard links w
 has them; elsewhere Spark copies the parts that have changed.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import date
+from posixpath import basename
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulary.operators.joins import join_null_safe
+from tabulary.runtime import materialize_observed
 from tabulary.sinks.dataset import Dataset, write_folder
 from tabulary.sinks.versions import Version, Versions
 
@@ -24,11 +28,18 @@ class ShrinkRefused(Exception):
     """A write was staged but not published, because it would leave fewer rows than are held."""
 
 
+class Remainder(NamedTuple):
+    """What stays of partitions that lose rows: ``rows`` to write again, and ``spared`` files."""
+
+    rows: DataFrame
+    spared: dict[str, list[str]]
+
+
 class PublishedTable:
     """The table at ``path`` as it was when this object was made, plus the object's own changes.
 
-    It may be partitioned by one column, and a partition is then the unit of replacement. A change
-    raises ``WriteConflict`` if another writer has published in the meantime.
+    It may be partitioned by one column, and a partition or some of its files are then the unit of
+    replacement. A change raises ``WriteConflict`` if another writer has published in the meantime.
     """
 
     def __init__(
@@ -103,6 +114,28 @@ class PublishedTable:
         self._serve()
         return own
 
+    def without(self, going: DataFrame, schema: StructType | str | None = None) -> Remainder:
+        """Plan to take out the rows that agree with one of ``going`` in all its columns.
+
+        These must include the partition column. A file that holds none of them is spared, so a
+        small revision stays small however large its partition is. Only names of files reach the
+        driver.
+        """
+        held, keys = self.versions.current, going.columns
+        going, (names,) = materialize_observed(going, f"collect_set({self.partition})")
+        files = {name: self.versions.data_files(held.parts[name]) for name in names}
+        losing = {(name, basename(file)) for name in names for file in files[name]}
+        if len(losing) > len(names):
+            located = self.versions.read(held, schema, names).select(*keys, "_metadata.file_name")
+            found = join_null_safe(located, going, keys, "left_semi")
+            losing = set(found.select(self.partition, "file_name").distinct().collect())
+        spared, parts = {}, {}
+        for name, own in files.items():
+            spared[name] = [file for file in own if (name, basename(file)) not in losing]
+            parts[name] = {"files": [file for file in own if (name, basename(file)) in losing]}
+        rows = self.versions.read(replace(held, parts=parts), schema)
+        return Remainder(join_null_safe(rows, going, keys, "left_anti"), spared)
+
     def replace_partitions(
         self,
         rows: DataFrame,
@@ -110,11 +143,13 @@ class PublishedTable:
         may_shrink: bool = True,
         companions: Collection[str] = (),
         action: str = "load",
+        spared: Mapping[str, list[str]] | None = None,
     ) -> None:
         """Add or replace the partitions that occur in ``rows`` and leave the others untouched.
 
         The partitions named in ``also`` are replaced even if that leaves them empty. Those named in
         ``companions`` only go along with others: without any, an existing table is not touched.
+        A replaced partition keeps its ``spared`` files beside its new rows.
         """
         held = self.versions.current
         with self.versions.writing() as folder:
@@ -127,7 +162,12 @@ class PublishedTable:
                 if lost > 0:
                     raise ShrinkRefused(f"{self.path} would lose {lost} rows")
             kept = {name: held.parts[name] for name in held.parts.keys() - set(also)}
-            merged = replace(staged, parts=kept | staged.parts)
+            mended = {
+                name: staged.parts.get(name, {}) | {"files": files}
+                for name, files in (spared or {}).items()
+                if files
+            }
+            merged = replace(staged, parts=kept | staged.parts | mended)
             self.versions.commit(merged, action, staged.written_rows)
         self._serve(by_partition=True)
 
@@ -175,7 +215,8 @@ class PublishedTable:
     def _copy(self, version: Version, parts: Collection[str], folder: str) -> None:
         def link(name: str) -> bool:
             place = f"/{version.partition}={name}" if version.partition else ""
-            return self._storage.link(*self.versions.paths(version, "data", [name]), folder + place)
+            sources = self.versions.paths(version, "data", [name])
+            return all(self._storage.link(source, folder + place) for source in sources)
 
         if unlinked := [name for name in parts if not link(name)]:
             rows = self.versions.read(version, parts=unlinked)

@@ -55,13 +55,13 @@ class SegmentedTable:
         return self._dataset.read(self._empty.schema).select(self._empty.columns)
 
 
-def bucket_of(keys: Sequence[ColumnOrName], table: DataFrame) -> Column:
-    """A row's bucket, of as many as the size of ``table`` calls for.
+def bucket_of(keys: Sequence[ColumnOrName], table: DataFrame, steps: Column | int = 0) -> Column:
+    """The bucket so many ``steps`` after that of a row's keys, of as many as ``table`` calls for.
 
     Their number may differ from load to load, since segments are found from the rows in them.
     """
     buckets = min(max(estimated_bytes(table) // BUCKET_BYTES, FEWEST_BUCKETS), MOST_BUCKETS)
-    return F.pmod(F.hash(F.lit(0), *keys), buckets)
+    return F.pmod(F.hash(F.lit(0), *keys) + steps, buckets)
 
 
 def next_segment(dataset: Dataset, kind: str = LOADED) -> str:

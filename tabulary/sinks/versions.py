@@ -46,8 +46,8 @@ class Version:
 
     ``parts`` describes each value of the ``partition`` column, or the one part '' of a table
     without it. A part's texts are folders: its ``data``, and perhaps the ``vector`` of its deleted
-    rows and the ``filter`` of its keys. ``is_served`` tells if the table's address holds a plain
-    copy.
+    rows and the ``filter`` of its keys. Its list ``files`` names further data, in the folders of
+    earlier writes. ``is_served`` tells if the table's address holds a plain copy.
     """
 
     number: int = 0
@@ -62,8 +62,10 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def folders(self) -> set[str]:
-        """All folders that this version needs."""
-        return {it for part in self.parts.values() for it in part.values() if isinstance(it, str)}
+        """All folders that this version needs, be it for a single file."""
+        parts = self.parts.values()
+        whole = {it for part in parts for it in part.values() if isinstance(it, str)}
+        return whole | {posixpath.dirname(it) for part in parts for it in part.get("files", ())}
 
 
 class Expiry(NamedTuple):
@@ -175,9 +177,17 @@ class Versions:
         return words.where(F.col("_part").isin(list(parts)))
 
     def paths(self, version: Version, kind: str, parts: Collection[str]) -> list[str]:
-        """Where the folders of one kind lie for some parts."""
-        folders = {version.parts[name].get(kind) for name in parts} - {None}
-        return [f"{self._data}/{folder}" for folder in sorted(folders)]
+        """Where the folders of one kind lie for some parts. ``data`` includes their ``files``."""
+        places = {version.parts[name].get(kind) for name in parts} - {None}
+        if kind == "data":
+            places.update(*(version.parts[name].get("files", ()) for name in parts))
+        return [f"{self._data}/{place}" for place in sorted(places)]
+
+    def data_files(self, part: dict[str, Any]) -> list[str]:
+        """All data files of a part, in the form in which a manifest lists ``files``."""
+        names = self.storage.children(f"{self._data}/{part['data']}") if "data" in part else []
+        own = (f"{part['data']}/{name}" for name in names if name.startswith("part-"))
+        return [*part.get("files", ()), *own]
 
     @contextmanager
     def writing(self) -> Iterator[str]:

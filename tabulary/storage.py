@@ -92,13 +92,17 @@ class Storage:
             return stream.readAllBytes().decode()
 
     def link(self, source: str, target: str) -> bool:
-        """Give a folder's files second names in another, if the file system can do that."""
+        """Give a file, or a folder's files, second names in a folder, if the file system can."""
         if self._files.getUri().getScheme() != "file":
             return False
         old, new = (self._files.pathToFile(self._path(end)).getPath() for end in (source, target))
         try:
-            shutil.copytree(old, new, copy_function=os.link, dirs_exist_ok=True)
-        except shutil.Error:
+            if os.path.isfile(old):
+                os.makedirs(new, exist_ok=True)
+                os.link(old, os.path.join(new, os.path.basename(old)))
+            else:
+                shutil.copytree(old, new, copy_function=os.link, dirs_exist_ok=True)
+        except OSError:
             if os.listdir(new):
                 raise
             return False
