@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tabulary.llm.batches import Batches, map_batches, to_batches
 from tabulary.llm.corpus import doc_id, stored
 from tabulary.llm.offsets import offsets
-from tabulary.operators.joins import join_null_safe, join_spread, salts_used
+from tabulary.operators.joins import join_null_safe, join_spread, salts_used, with_group_totals
 from tabulary.operators.reshape import stack
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -33,6 +33,7 @@ FAN_OUT = 3
 TILE_LEVELS = 7
 
 _HEX_DIGITS = 64
+_LEAF = ("doc_id", "source", "leaf")
 _NUMBERS = dict.fromkeys(("tree", "level", "place", "doc_id"), pa.int64())
 _NODES = pa.schema({"children": pa.string(), "digest": pa.string(), **_NUMBERS, "size": pa.int64()})
 _PROOFS = pa.schema({"proof": pa.string(), "digest": pa.string(), **_NUMBERS})
@@ -120,6 +121,35 @@ def verify_documents(
     )
 
 
+def missing_documents(
+    docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """What a manifest seals and ``docs`` lack: ``doc_id``, ``source``, ``leaf`` and ``copies``.
+
+    Proofs cannot show this, as a deleted row brings none. An altered row is missing in its sealed
+    form, and of repeated rows as many copies as have gone. Null ids and sources are like any other.
+    """
+    rows = docs.select(doc_id(), F.col("source").cast("string"), leaf_digest(fields).alias("leaf"))
+    return _gains(rows, manifest).where("copies > 0")
+
+
+def compare_manifests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How two stored manifests differ: ``doc_id``, ``source``, ``leaf``, ``copies``, ``change``.
+
+    ``copies`` are those that a leaf has gained, or lost if negative. The ``change`` is ``altered``
+    for an id with both gains and losses, and else ``added`` or ``removed``; a null id is never
+    altered. No text is read, and only sources whose subroots differ are compared leaf by leaf.
+    """
+    sides = [side.select("source", "subroot").distinct() for side in (old, new)]
+    trees = stack(*sides).groupBy("source", "subroot").count()
+    changed = stored(trees.where("count = 1").select("source").distinct())
+    old, new = (join_spread(side, changed, ["source"], ["entry"], "semi") for side in (old, new))
+    both = F.expr("min(copies) < 0 AND max(copies) > 0 AS has_both")
+    change = "if(has_both AND doc_id IS NOT NULL, 'altered', if(copies > 0, 'added', 'removed'))"
+    leaves = with_group_totals(stored(_gains(old, new)), ["doc_id"], ["leaf"], both)
+    return leaves.selectExpr(*_LEAF, "copies", f"{change} AS change")
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and its proof lead to."""
     return F.aggregate(
@@ -184,6 +214,12 @@ class _Forest:
         return F.get(F.lit(powers).cast("array<bigint>"), levels.cast("int"))
 
 
+def _gains(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The leaves that two tables hold unequally often, with the ``copies`` that ``new`` has more."""
+    signed = stack(old.selectExpr(*_LEAF, "-1 AS sign"), new.selectExpr(*_LEAF, "1 AS sign"))
+    return signed.groupBy(*_LEAF).agg(F.sum("sign").alias("copies")).where("copies != 0")
+
+
 def _swept(queue: DataFrame, sweep: Callable, schema: pa.Schema) -> DataFrame:
     def work(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -4,7 +4,12 @@ from collections import defaultdict
 import pytest
 
 from tabulary.llm.corpus import stored
-from tabulary.llm.merkle import build_manifest, verify_documents
+from tabulary.llm.merkle import (
+    build_manifest,
+    compare_manifests,
+    missing_documents,
+    verify_documents,
+)
 from tests.llm.samples import bag, odd_rows, prose, table
 
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string"
@@ -74,6 +79,30 @@ def test_exactly_the_changed_and_unknown_rows_fail_verification(shuffling):
     assert bag(found) == bag([*expected, (77777, False, True)])
 
 
+def test_deleted_added_and_altered_rows_are_named(spark):
+    twice, nameless = (500, "z", None, None, None), (None, None, "xx", 1, "a")
+    gone, edited, moved, *same = corpus()[95:125]
+    # Deliberately altered rows, made up for the test.
+    changes = [
+        (gone, -1, "removed"),
+        (twice, -1, "removed"),
+        (nameless, -1, "removed"),
+        (edited, -1, "altered"),
+        (moved, -1, "altered"),
+        ((*edited[:4], ""), 1, "altered"),
+        ((moved[0], "new", *moved[2:]), 1, "altered"),
+        ((*nameless[:4], "b"), 2, "added"),
+    ]
+    held = table(spark, [gone, edited, moved, twice, twice, nameless, *same], COLUMNS)
+    docs = table(spark, [twice, *same, *(row for row, n, _ in changes for _ in range(n))], COLUMNS)
+    old, new = (stored(build_manifest(rows)) for rows in (held, docs))
+    expected = [(*row[:2], leaf(row), copies, change) for row, copies, change in changes]
+    assert bag(compare_manifests(old, new)) == bag(expected)
+    assert bag(missing_documents(docs, old)) == bag((*row[:3], 1) for row in expected[:5])
+    assert compare_manifests(old, old).isEmpty() and missing_documents(held, old).isEmpty()
+    assert {row.change for row in compare_manifests(old, old.limit(0)).collect()} == {"removed"}
+
+
 def test_an_empty_corpus_has_no_entry(spark):
     docs = table(spark, [], COLUMNS)
     assert verify_documents(docs, stored(build_manifest(docs))).collect() == []
