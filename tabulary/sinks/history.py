@@ -4,7 +4,8 @@ Such a table starts as what earlier tooling published, given among the inputs, a
 warehouse from its first load on. It is partitioned by ``segment``: the inherited rows and those of
 each load or streamed batch by bucket of offices. An append therefore writes only its own rows, a
 revision only the files that lose one, and a load that changes nothing writes nothing.
-Held rows are never parsed and written back, so they keep their exact text.
+Small segments are merged from time to time, so their number follows the table's size and not the
+number of its loads. Held rows are never parsed and written back, so they keep their exact text.
 
 New lines are numbered beyond their office's last line, with gaps. Consecutive numbers would take an
 office's whole load through one task.
@@ -26,7 +27,7 @@ from tabulary.operators.reshape import project, stack
 from tabulary.runtime import materialize, materialize_observed
 from tabulary.sinks.dataset import Dataset
 from tabulary.sinks.published import PublishedTable
-from tabulary.sinks.segments import LOADED, bucket_of, next_segment, segments_of
+from tabulary.sinks.segments import LOADED, bucket_of, merges_due, next_segment, segments_of
 from tabulary.sinks.warehouse import Warehouse
 from tabulary.sources import Sources
 from tabulary.sources.schemas import SCHEMAS
@@ -144,6 +145,7 @@ class History(ABC):
         self._dataset.replace_partitions(
             lines, may_shrink=False, companions=[HEADERS], action="append"
         )
+        self._merge_small_segments()
 
     def upsert(
         self,
@@ -181,6 +183,14 @@ class History(ABC):
         self._dataset.replace_partitions(
             stack(kept, lines), also=spared, companions=[HEADERS], action=action, spared=spared
         )
+        self._merge_small_segments()
+
+    def _merge_small_segments(self) -> None:
+        """This object's own loads are left apart, as ``is_new`` tells them by their segments."""
+        names = self._dataset.partitions()
+        older = [n for n in names if not (n.startswith(LOADED) and n >= self._first_new_load)]
+        if merges := merges_due(older, self._dataset.size_of):
+            self._dataset.merge_partitions(merges, ["office_id", "line_no"])
 
     @abstractmethod
     def _as_lines(self, rows: DataFrame, outline: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ and if that is cut short, the next writer catches up. Its files are hard links w
 has them; elsewhere Spark copies the parts that have changed.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from posixpath import basename
@@ -21,6 +21,8 @@ from tabulary.runtime import materialize_observed
 from tabulary.sinks.dataset import Dataset, write_folder
 from tabulary.sinks.versions import Version, Versions
 
+COMPACT = "compact"
+
 _PLACE = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
 
 
@@ -78,12 +80,28 @@ class PublishedTable:
         return self.versions.read(self.versions.get(version), schema)
 
     def added_since(self, version: int, ignoring: Collection[str] = ()) -> list[str] | None:
-        """The partitions that are new since a version; None if any of its own has changed."""
-        then, now = self.versions.manifest(version).parts, self.versions.current.parts
+        """The partitions that are new since a version; None if any of its own has changed.
+
+        Merging some of its own partitions with each other does not count as a change.
+        """
+        before, now = self.versions.manifest(version), self.versions.current.parts
+        then = before.parts
+        for number in range(version + 1, self.versions.current.number + 1):
+            step = self.versions.manifest(number)
+            for name, members in step.notes.items() if step.action == COMPACT else ():
+                if all(then.get(member) == before.parts[member] for member in members):
+                    others = {key: then[key] for key in then.keys() - set(members)}
+                    then = others | {name: step.parts[name]}
+            before = step
         if any(now.get(name) != part for name, part in then.items() if name not in ignoring):
             return None
         return sorted(now.keys() - then.keys())
 
+    def size_of(self, partition: str) -> int:
+        """The bytes in a partition's files."""
+        paths = self.versions.paths(self.versions.current, "data", [partition])
+        return sum(map(self._storage.size, paths))
+
     def replace(self, rows: DataFrame, action: str = "publish", **notes: int) -> None:
         """Make ``rows`` the whole table. ``notes`` are kept in the version's manifest."""
         with self.versions.writing() as folder:
@@ -171,6 +189,22 @@ class PublishedTable:
             self.versions.commit(merged, action, staged.written_rows)
         self._serve(by_partition=True)
 
+    def merge_partitions(self, merges: Mapping[str, list[str]], order: Sequence[str] = ()) -> None:
+        """Publish the same rows with each list of partitions as one, in a file sorted by ``order``.
+
+        A list goes through one task, so its partitions must be small.
+        """
+        held, key = self.versions.current, self.partition
+        targets = {member: name for name, members in merges.items() for member in members}
+        new_name = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
+        rows = self.versions.read(held, parts=targets).withColumn(key, new_name[F.col(key)])
+        with self.versions.writing() as folder:
+            staged = self._staged(rows.repartition(key).sortWithinPartitions(key, *order), folder)
+            kept = {name: part for name, part in held.parts.items() if name not in targets}
+            merged = replace(held, parts=kept | staged.parts, notes=dict(merges))
+            self.versions.commit(merged, COMPACT, staged.written_rows)
+        self._serve(by_partition=True)
+
     def restore(self, version: int, action: str = "restore") -> None:
         """Publish a kept version again, as a new one. Its files are not read, let alone changed."""
         self.versions.commit(self.versions.get(version), action)

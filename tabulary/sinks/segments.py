@@ -1,7 +1,7 @@
-"""Segments: partitions that hold one load's rows for one bucket of keys."""
+"""Segments: partitions that hold one bucket of a load's rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,19 @@ LOADED = "load-"
 BUCKET_BYTES = 256 * 1024 * 1024
 FEWEST_BUCKETS, MOST_BUCKETS = 4, 1024
 
+# Small segments are merged up to this size, once that saves more than so many of them.
+MERGED_BYTES = 32 * 1024 * 1024
+SPARE_SEGMENTS = 64
+
+_OF_A_LOAD = re.compile("(.+-)[0-9]{6,}-")
+
 
 class SegmentedTable:
     """A plain Parquet folder, for tables that any reader or file stream must be able to follow.
 
-    Each change adds segments by office and rewrites only those that lose a row. ``filed_by`` names
-    columns by which readers can skip whole folders.
+    Each change adds segments and rewrites only those that lose a row. Tasks take the segments in
+    turn, so these are of like size whichever office dominates, and rows that came together stay
+    together. ``filed_by`` names columns by which readers can skip whole folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, filed_by: Sequence[str] = ()):
@@ -38,7 +45,8 @@ class SegmentedTable:
         if add is not None:
             columns = [F.col(name).cast(kind) for name, kind in rows.drop("_segment").dtypes]
             add = materialize(add.select(columns))
-            load, bucket = F.lit(next_segment(self._dataset)), bucket_of(["office_id"], add)
+            load = F.lit(next_segment(self._dataset))
+            bucket = bucket_of([], add, F.spark_partition_id().cast("bigint"))
             rows = add.withColumn("_segment", F.concat_ws("-", load, bucket))
         if remove is not None and self._dataset.partitions():
             held = self._held()
@@ -70,6 +78,27 @@ def next_segment(dataset: Dataset, kind: str = LOADED) -> str:
     return f"{kind}{max((int(found[1]) for found in numbers if found), default=0) + 1:06}"
 
 
+def merges_due(names: Iterable[str], size_of: Callable[[str], int]) -> dict[str, list[str]]:
+    """Runs of small segments of one kind that should become one; none while that gains little.
+
+    A run goes by the name of its last member, so that later loads still get higher numbers.
+    """
+    kinds = {name: found[1] for name in sorted(names) if (found := _OF_A_LOAD.match(name))}
+    if len(kinds) <= SPARE_SEGMENTS:
+        return {}
+    runs, room = [], 0
+    for name, kind in kinds.items():
+        if (size := size_of(name)) > MERGED_BYTES // 2:
+            continue
+        if not runs or size > room or kind != kinds[runs[-1][0]]:
+            runs.append([])
+            room = MERGED_BYTES
+        runs[-1].append(name)
+        room -= size
+    is_due = sum(map(len, runs)) - len(runs) > SPARE_SEGMENTS
+    return {run[-1]: run for run in runs if is_due and len(run) > 1}
+
+
 def segments_of(rows: DataFrame, column: str) -> list[str]:
     """The segments in which ``rows`` lie. These are as few as the table has folders."""
     return [row[0] for row in rows.select(column).distinct().collect()]

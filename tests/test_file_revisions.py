@@ -1,4 +1,4 @@
-"""A revision of a published table writes only the files that lose a row."""
+"""A revision writes only the files that lose a row, and many loads leave few files."""
 
 import random
 from dataclasses import replace
@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tabulary.sinks import history
+from tabulary.sinks import history, segments
 from tabulary.sinks.history import TRADE_TABLE, PublishedTrade
 from tabulary.sources import Sources
 from tabulary.storage import Storage
+from tests.compare import files_in, published_lines
 
 FILE_ROWS = 50
 FIGURE = ["office_id", "country", "trade_values"]
@@ -110,3 +111,57 @@ def test_the_dominant_office_fills_no_segment_alone(warehouse, inputs, monkeypat
     rows = adopted(warehouse, inputs, {1: 1600, 2: 99}).rows()
     assert max(size for _, size in rows.groupBy("segment").count().collect()) < 500
     assert rows.where("office_id = 2").select("segment").distinct().count() == 1
+
+
+def test_a_withdrawn_file_of_the_only_office_rewrites_one_input_segment(spark, tmp_path):
+    schema = "office_id bigint, file_id bigint"
+    table = segments.SegmentedTable(spark, str(tmp_path / "cells"), schema)
+    table.change(spark.range(0, 800, 1, 8).selectExpr("1 AS office_id", "id DIV 10 AS file_id"))
+    held = files_in(tmp_path, "cells/*/*.parquet")
+    table.change(remove=spark.sql("SELECT 33L AS file_id"))
+    rewritten = held - files_in(tmp_path, "cells/*/*.parquet")
+    assert len({path.parent for path, _ in rewritten}) == 1 and len(rewritten) < len(held)
+    assert table.rows().selectExpr("count(*)", "count_if(file_id = 33)").first() == (790, 0)
+
+
+def test_small_segments_of_one_kind_are_merged_up_to_a_size(monkeypatch):
+    monkeypatch.setattr(segments, "MERGED_BYTES", 10)
+    loads = {f"load-{n:06}-0": size for n, size in enumerate([4, 9, 4, 4, 1, 1], 1)}
+    sizes = {**loads, "stream-000001-0": 1, "stream-000001-1": 1, "inherited-0": 1, "headers": 1}
+    a, _, b, c, d, e, f, g, *_ = sizes
+    monkeypatch.setattr(segments, "SPARE_SEGMENTS", 3)
+    assert segments.merges_due(sizes, sizes.get) == {b: [a, b], e: [c, d, e], g: [f, g]}
+    monkeypatch.setattr(segments, "SPARE_SEGMENTS", 4)
+    assert segments.merges_due(sizes, sizes.get) == {}
+
+
+def test_many_loads_leave_few_files_and_each_still_knows_its_rows(warehouse, inputs, monkeypatch):
+    monkeypatch.setattr(segments, "SPARE_SEGMENTS", 2)
+    inherited = adopted(warehouse, inputs, {1: 1, 2: 1}).rows().drop("segment", "line_no")
+    expected, sources = figures(inherited), Sources(warehouse.spark, inputs.write())
+    for load in map(str, range(1, 9)):
+        table = PublishedTrade(warehouse, sources)
+        seen, new = table.version(), [(1, "1", load), (2, "1", load)]
+        table.append(inherited.withColumn("trade_values", F.lit(load)))
+        assert figures(table.rows().where(table.is_new())) == new
+        assert figures(table.lines_since(seen)) == new
+        assert len(table.rows().inputFiles()) <= 7
+        expected += new
+    assert at_address(warehouse) == sorted(expected)
+    assert figures(table.lines_since(1)) == sorted(expected[2:])
+    assert table.lines_since(2) is None
+    revise(table, "trade_values = '2'", None)
+    assert at_address(warehouse) == sorted(row for row in expected if row[2] != "2")
+
+
+def test_a_merged_tab_keeps_its_header_and_line_order(warehouse, inputs, monkeypatch):
+    monkeypatch.setattr(segments, "SPARE_SEGMENTS", 1)
+    inputs.tab("live_counts", "Note|N", "held|0")
+    sources = Sources(warehouse.spark, inputs.write())
+    tab = history.PublishedTab(warehouse, sources, "live_counts", {"n": "N"})
+    for n in range(1, 5):
+        held = tab.rows().withColumn("is_replaced", F.expr(f"{n} = 4 AND n = '2'"))
+        row = warehouse.spark.sql(f"SELECT 1L AS office_id, {n} AS n")
+        tab.upsert(held, row, history.STREAMED)
+    assert published_lines(warehouse, "live_counts") == ["Note|N", "held|0", "|1", "|3", "|4"]
+    assert len(warehouse.reader("live_counts").partitions()) == 4
