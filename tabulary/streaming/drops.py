@@ -22,9 +22,10 @@ from tabulary.operators.reshape import project, stack
 from tabulary.runtime import concurrently, materialized, ship_module, spread
 from tabulary.sinks import Warehouse
 from tabulary.sinks.history import STREAMED, History, in_segment
-from tabulary.sources import Sources, xlsx
+from tabulary.sources import Sources
 from tabulary.sources.drops import DROP_ORDER
 from tabulary.sources.folders import list_folder
+from tabulary.sources.xlsx import is_readable, open_workbooks
 from tabulary.streaming.arrivals import drain
 from tabulary.streaming.revisions import EditionInbox
 from tabulary.streaming.trade import BorderInbox, CommodityInbox
@@ -62,7 +63,7 @@ def stream_publish_drops(
         busy = {row.folder for row in of_kind("stands").select("folder").distinct().collect()}
         unreadable = of_kind("unreadable").drop("content")
         report = f"stream_unreadable_drops/batch={batch}"
-        with materialized(xlsx.open_workbooks(workbooks)) as cells:
+        with materialized(open_workbooks(workbooks)) as cells:
             opened = sources.with_tables(sheet_cells=cells)
             steps = [partial(warehouse.report, report, unreadable, logging.ERROR)]
             for inbox in (inbox for inbox in inboxes if inbox.folder in busy):
@@ -97,7 +98,7 @@ def standing_changes(drops: DataFrame) -> DataFrame:
     they arrive, except that a workbook which cannot be opened displaces nothing. A version with the
     bytes of the standing one is no change.
     """
-    for module in (__name__, xlsx.__name__):
+    for module in (__name__, is_readable.__module__):
         ship_module(module)
     described = spread(drops, "drop_id").withColumns(
         {
@@ -119,7 +120,7 @@ def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = batch.sort_by([(column, "ascending") for column in DROP_ORDER])
         unreadable, last = [], {}
         for n, drop in enumerate(batch.to_pylist()):
-            if drop["is_workbook"] and not xlsx.is_readable(drop["content"]):
+            if drop["is_workbook"] and not is_readable(drop["content"]):
                 unreadable.append(n)
             else:
                 last[tuple(map(drop.get, FILE))] = n
