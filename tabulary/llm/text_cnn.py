@@ -23,7 +23,6 @@ FILTERS_PER_WIDTH = 8
 # Windows convolved at once. It bounds memory for a text of any length and changes no result.
 BLOCK_WINDOWS = 1 << 14
 
-TRAINING_STEPS = 600
 STEP_TEXTS = 32
 LEARNING_RATE = 0.03
 WORD_DROPOUT = 0.1
@@ -72,6 +71,19 @@ class Network:
     weights: np.ndarray
     intercept: np.ndarray
 
+    @classmethod
+    def of(cls, table: np.ndarray) -> "Network":
+        """The network whose fields are views of ``table``, so that training it changes that."""
+        embeddings, rest = np.split(table, [1 << BUCKET_BITS])
+        sizes = [_FILTER_MASK.size, len(_FILTER_MASK), len(_FILTER_MASK), 1]
+        filters, *output, _ = np.split(rest.ravel(), np.cumsum(sizes))
+        return cls(embeddings, filters.reshape(_FILTER_MASK.shape), *output)
+
+    def table(self) -> np.ndarray:
+        """A copy of all fields, end to end in rows as wide as an embedding."""
+        values = np.concatenate([field.ravel() for field in vars(self).values()])
+        return np.pad(values, (0, -len(values) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+
     def logits(self, texts: Texts) -> np.ndarray:
         """One logit per text. Without a word no filter responds, which leaves the intercept."""
         vectors, owners = self._vectors(texts.buckets), _owners(texts.counts)
@@ -91,10 +103,9 @@ class Network:
         Under max pooling only one window per text and filter matters, so few rows do.
         """
         vectors, words = self._vectors(texts.buckets), _padded(texts.words, texts.counts)
-        responses = self._convolve(vectors, words)
         starts = np.r_[0, (texts.counts + _REACH).cumsum()]
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(starts, starts[1:])])
-        pooled = responses[np.arange(len(self.filters)), peaks].clip(0)
+        found = [self._peaks(vectors, words[:stop], at) for at, stop in zip(starts, starts[1:])]
+        peaks, pooled = map(np.array, zip(*found))
         errors = (sigmoid(pooled @ self.weights + self.intercept) - labels) / len(labels)
         by_response = errors[:, None] * self.weights * (pooled > 0)
         windows = words[peaks[..., None] + np.arange(_REACH)]
@@ -108,6 +119,17 @@ class Network:
         by_output = [errors @ pooled, errors.sum(keepdims=True)]
         return rows, [by_row, by_filter, by_response.sum(axis=0), *by_output]
 
+    def _peaks(self, vectors: np.ndarray, words: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+        """Where each filter responds most from ``start`` on, and how much."""
+        peaks, pooled = np.full(len(self.filters), start), np.zeros_like(self.biases)
+        for first in range(start, len(words) - _REACH, BLOCK_WINDOWS):
+            responses = self._convolve(vectors, words[first : first + BLOCK_WINDOWS + _REACH - 1])
+            places = responses.argmax(axis=1)
+            greatest = responses[np.arange(len(places)), places]
+            peaks = np.where(greatest > pooled, first + places, peaks)
+            pooled = np.maximum(pooled, greatest)
+        return peaks, pooled
+
     def _vectors(self, buckets: np.ndarray) -> np.ndarray:
         """Each distinct word's vector, and a last one of zeros for padding."""
         vectors = np.zeros((buckets.shape[1] + 1, DIMENSIONS), self.embeddings.dtype)
@@ -130,39 +152,50 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def train(texts: Texts, labels: np.ndarray, steps: int = TRAINING_STEPS) -> Network:
-    """Fit a network by RMSProp, on steps that hold as many texts of one label as of the other.
+def descend(
+    network: Network,
+    texts: Texts,
+    labels: np.ndarray,
+    least_steps: int,
+    progress: tuple[float, float],
+    chance: np.random.Generator,
+) -> None:
+    """Improve a network by RMSProp, on steps that hold as many texts of one label as of the other.
 
-    Both labels must occur. Words are dropped at random, so that no text is learnt by one of them.
+    There are enough steps for every text to be in one. The rate falls as training goes from one
+    share of its ``progress`` to the next. Words are dropped at random, so that no text is learnt
+    by one of them.
     """
-    chance, each = np.random.default_rng(0), texts.each()
-    network = _warm_start(texts, labels, chance)
-    fields = list(vars(network).values())
-    squares = [np.zeros_like(field) for field in fields]
-    by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
-    for step in range(steps):
-        drawn = np.concatenate([chance.choice(those, STEP_TEXTS // 2) for those in by_label])
+    each, fields, half = texts.each(), list(vars(network).values()), STEP_TEXTS // 2
+    squares = [np.zeros(field.shape, field.dtype) for field in fields]
+    by_label = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    steps = max(least_steps, -(-max(map(len, by_label)) // half))
+    queues = [
+        np.concatenate([chance.permutation(those) for _ in range(-(-steps * half // len(those)))])
+        for those in by_label
+    ]
+    for step, done in enumerate(np.linspace(*progress, steps, endpoint=False)):
+        drawn = np.concatenate([queue[step * half : (step + 1) * half] for queue in queues])
         kept = [each[n][chance.random(len(each[n])) >= WORD_DROPOUT] for n in drawn]
         distinct, words = np.unique(np.concatenate(kept), return_inverse=True)
         some = Texts(texts.buckets[:, distinct], words, np.array([len(text) for text in kept]))
         rows, gradients = network.gradients(some, labels[drawn])
-        rate = LEARNING_RATE * (1 - step / steps)
+        rate = LEARNING_RATE * (1 - done)
         for field, square, gradient in zip(fields, squares, gradients):
             at = rows if field is network.embeddings else slice(None)
             square[at] = 0.9 * square[at] + 0.1 * gradient**2
             field[at] -= rate * gradient / (np.sqrt(square[at]) + 1e-4)
-    return network
 
 
-def _warm_start(texts: Texts, labels: np.ndarray, chance: np.random.Generator) -> Network:
+def warm_start(holders: np.ndarray) -> Network:
     """A network whose first embedding dimension says how much a bucket leans to label 1.
 
+    ``holders`` counts, by label and bucket, the texts that have a word in it.
+
     From a random start, the few telling words of a long text would seldom win the pooling, and only
     the winners learn. Common words do start at random, so that wider filters can tell them apart.
     """
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    for words, label in zip(texts.each(), labels):
-        holders[label, texts.buckets[:, words]] += 1
+    chance, holders = np.random.default_rng(0), holders.astype(float)
     expected = holders[0] * holders[1].sum() / max(holders[0].sum(), 1)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     # Among a million buckets, many have twice their expected holders by chance.

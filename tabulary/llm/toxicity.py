@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional network, with a decision threshold for each language.
 
 A language with few labelled texts gives the network's logits another spread than one with many. So
-part of the sample is kept from the network, and tells at which logit a text of each language is as
+part of the texts is kept from the network, and tells at which logit a text of each language is as
 likely toxic as not. A text's language is guessed from its words: nothing else enters its score.
 """
 
@@ -9,21 +9,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulary.llm.batches import Batches, Shared, map_batches
+from tabulary.llm.cnn_training import share, tally, texts_in, train
 from tabulary.llm.corpus import doc_id, stored, text_bytes
-from tabulary.llm.terms import split_terms
-from tabulary.llm.text_cnn import Network, Texts, sigmoid, train
+from tabulary.llm.text_cnn import Network, Texts, sigmoid
+from tabulary.operators.joins import probably_among
 
-MAX_TRAINING_DOCUMENTS = 8000
-MAX_TRAINING_BYTES = 20 * 1024 * 1024
+# What one task trains on at a time. More texts make more such lots.
+LOT_DOCUMENTS = 4000
+LOT_BYTES = 10 * 1024 * 1024
 
-# One text in this many of each label calibrates instead of training.
+# One text in this many, by its hash, calibrates instead of training.
 CALIBRATION_FOLD = 5
 
-# Languages with less than this share of the sample have one threshold between them.
+# Calibrating texts are counted by their logit, in this many steps per unit.
+LOGIT_STEPS = 256
+
+# Languages with less than this share of the labelled texts have one threshold between them.
 MIN_LANGUAGE_SHARE = 0.01
 LANGUAGE_BUCKETS = 1 << 15
 
@@ -48,43 +53,27 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_bytes: int = MAX_TRAINING_BYTES,
+    max_documents: int = LOT_DOCUMENTS,
+    max_bytes: int = LOT_BYTES,
 ) -> ToxicityModel | None:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1), or give None unless both labels occur.
 
-    The sample is whole texts in hash order. Each label gets at most half of ``max_documents`` and
-    of ``max_bytes``; calibration weighs the labels back to their shares in ``labels``. Labels that
-    are null, have a null id or contradict each other are left out. The sample's ``lang``, if there
-    is such a column, teaches the guess at a text's language.
+    Every labelled document, however long, either trains the network or calibrates the thresholds.
+    ``max_documents`` and ``max_bytes`` only size the lots in which tasks train. Labels that are
+    null, have a null id or contradict each other are left out. The labelled documents' ``lang``,
+    if there is such a column, teaches the guess at a text's language.
     """
-    agreed = stored(
-        labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
-        .groupBy(doc_id())
-        .agg(F.min("toxic").cast("int").alias("label"), F.max("toxic").alias("highest"))
-        .where("label = highest")
-    )
-    totals = np.array(agreed.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-    # An id's draw is about its place among those of its label, so no label has to be sorted.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(totals.clip(1).tolist())[F.col("label")])
-    drawn = agreed.withColumn("draw", draw).where(F.col("draw") < max_documents)
-    sample = _sample(docs, drawn, max_documents // 2, max_bytes // 2)
-    toxic = np.array([row.label for row in sample])
-    if len(set(toxic)) < 2:
+    examples = _examples(docs, labels)
+    calibrates = F.pmod("key", CALIBRATION_FOLD) == 0
+    sizes = examples.groupBy("label").agg(F.count("*"), F.every(calibrates)).collect()
+    if len(sizes) < 2:
         return None
-    texts = Texts.of(split_terms([row.data for row in sample]))
-    word_odds = _count_words(texts, [row.lang for row in sample])
-
-    places = np.arange(1, len(toxic) + 1) - np.searchsorted(toxic, toxic)
-    calibrates = places % CALIBRATION_FOLD == 0
-    network = train(texts.chosen(~calibrates), toxic[~calibrates])
-    weights = (totals / np.bincount(toxic))[toxic]
-    unseen = texts.chosen(calibrates)
-    cases = np.array([network.logits(unseen), toxic[calibrates], weights[calibrates]])
-    cases[2] /= weights.mean()
-    languages, common = guess_languages(unseen, word_odds), even_odds(*cases, prior=0.0)
-    thresholds = [even_odds(*cases[:, languages == n], common) for n in range(len(word_odds))]
-    return ToxicityModel(network, word_odds, np.array(thresholds))
+    # The network needs both labels, even if the few texts of one all fall into the fold.
+    calibrates &= ~F.col("label").isin([label for label, _, is_lacking in sizes if is_lacking])
+    word_odds = _count_words(examples, sum(count for _, count, _ in sizes))
+    network = train(examples.where(~calibrates), max_documents, max_bytes)
+    thresholds = _calibrate(examples.where(calibrates), network, word_odds)
+    return ToxicityModel(network, word_odds, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -101,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
         layers, *calibration = shared.value
         scorer = ToxicityModel(Network(**layers), *calibration)
         for batch in batches:
-            texts = Texts.of(split_terms(batch["data"].to_pylist()))
+            texts = texts_in(batch)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scorer.scores(texts)})
 
     return map_batches(docs.select(doc_id(), text_bytes()), work, "doc_id long, score double")
@@ -125,30 +114,60 @@ def even_odds(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray, prior:
     return low
 
 
-def _sample(docs: DataFrame, drawn: DataFrame, documents: int, size: int) -> list[Row]:
-    """For each label in turn, at most so many distinct documents and bytes, in hash order.
-
-    Texts are chosen by their sizes, and only the chosen ones are moved.
-    """
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct labelled document's ``key``, ``label``, ``data``, ``size`` and ``lang``."""
+    agreed = stored(
+        labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
+        .groupBy(doc_id())
+        .agg(F.min("toxic").cast("int").alias("label"), F.max("toxic").alias("highest"))
+        .where("label = highest")
+    )
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     rows = docs.select(doc_id(), text_bytes(), F.coalesce(lang, F.lit("")).alias("lang"))
-    rows = rows.join(F.broadcast(drawn.sort("draw", "doc_id").limit(4 * documents)), "doc_id")
-    rows = rows.where(F.length("data") <= size).withColumn("lot", F.xxhash64("doc_id", "data"))
-    sizes = rows.select("lot", "label", F.length("data")).distinct().sort("lot").take(4 * documents)
-    lots, labels, lengths = np.array(sizes, np.int64).reshape(-1, 3).T
-    chosen = [lots[labels == n][lengths[labels == n].cumsum() <= size][:documents] for n in (0, 1)]
-    wanted = docs.sparkSession.createDataFrame(pa.table({"lot": np.concatenate(chosen)}))
-    texts = rows.join(F.broadcast(wanted), "lot").groupBy("label", "lot", "data")
-    return sorted(texts.agg(F.min("lang").alias("lang")).collect())
+    return stored(
+        probably_among(rows, agreed, "doc_id")
+        .join(agreed, "doc_id")
+        .groupBy("doc_id", "label", "data")
+        .agg(F.min("lang").alias("lang"))
+        .withColumns({"key": F.xxhash64("doc_id", "data"), "size": F.length("data")})
+        .drop("doc_id")
+    )
 
 
-def _count_words(texts: Texts, languages: list[str]) -> np.ndarray:
+def _count_words(examples: DataFrame, total: int) -> np.ndarray:
     """By language and word bucket: a smoothed log-probability. Rare languages share a row."""
-    _, numbers, sizes = np.unique(languages, return_inverse=True, return_counts=True)
-    numbers[sizes[numbers] < MIN_LANGUAGE_SHARE * len(numbers)] = -1
-    rows, numbers = np.unique(numbers, return_inverse=True)
-    cells = np.repeat(numbers * LANGUAGE_BUCKETS, texts.counts)
-    cells += texts.buckets[0, texts.words] % LANGUAGE_BUCKETS
-    counts = np.bincount(cells, minlength=len(rows) * LANGUAGE_BUCKETS).reshape(len(rows), -1)
+    sizes = examples.groupBy("lang").count()
+    common = sorted(sizes.where(F.col("count") >= MIN_LANGUAGE_SHARE * total).collect())
+    numbers = {lang: n for n, (lang, _) in enumerate(common)}
+    has_rare = sum(count for _, count in common) < total
+
+    def add(counts: np.ndarray, texts: Texts, batch: pa.RecordBatch) -> None:
+        rows = [numbers.get(lang, len(numbers)) for lang in batch["lang"].to_pylist()]
+        buckets = texts.buckets[0, texts.words] % LANGUAGE_BUCKETS
+        np.add.at(counts.ravel(), np.repeat(rows, texts.counts) * LANGUAGE_BUCKETS + buckets, 1)
+
+    counts = tally(examples, (len(numbers) + has_rare, LANGUAGE_BUCKETS), add)
     shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
     return np.log(0.9 * shares + 0.1 / LANGUAGE_BUCKETS)
+
+
+def _calibrate(unseen: DataFrame, network: Network, word_odds: np.ndarray) -> np.ndarray:
+    """Each language's threshold, from all texts that the network was not trained on."""
+    spark = unseen.sparkSession
+    table, odds = share(spark, network.table()), Shared(spark, word_odds)
+
+    def work(batches: Batches) -> Batches:
+        own = Network.of(table())
+        for batch in batches:
+            texts = texts_in(batch)
+            steps = np.rint(own.logits(texts) * LOGIT_STEPS).astype(np.int64)
+            languages = guess_languages(texts, odds.value)
+            yield pa.record_batch({"language": languages, "step": steps, "label": batch["label"]})
+
+    judged = map_batches(unseen, work, "language long, step long, label int")
+    found = judged.groupBy(judged.columns).count().toArrow()
+    found = found.sort_by([(name, "ascending") for name in judged.columns])
+    languages, steps, toxic, counts = (column.to_numpy() for column in found.columns)
+    cases = np.array([steps / LOGIT_STEPS, toxic, counts])
+    common = even_odds(*cases, prior=0.0)
+    return np.array([even_odds(*cases[:, languages == n], common) for n in range(len(word_odds))])

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tabulary.llm import text_cnn, toxicity
+from tabulary.llm import cnn_training, text_cnn, toxicity
 from tabulary.llm.terms import split_terms
 from tabulary.llm.text_cnn import DIMENSIONS, FILTERS_PER_WIDTH, WIDTHS, Network, Texts
 from tabulary.llm.toxicity import even_odds, fit_toxicity_model, guess_languages, score_toxicity
@@ -115,14 +115,58 @@ def test_odd_rows_are_all_scored_and_a_huge_text_to_its_last_word(spark, model):
 def test_the_sample_keeps_its_bounds_and_one_label_teaches_nothing(spark, monkeypatch):
     sizes = []
 
-    def train(texts, labels):
-        sizes.append(np.bincount(labels).tolist())
-        return text_cnn.train(texts, labels, steps=1)
+    def train(examples, *bounds):
+        dealt, lots = cnn_training.deal(examples, *bounds)
+        texts = dealt.select("key", "label").distinct().collect()
+        sizes.append((np.bincount([row.label for row in texts]).tolist(), lots))
+        return cnn_training.train(examples, *bounds)
 
     monkeypatch.setattr(toxicity, "train", train)
     docs = table(spark, [(n, "x" * (100 if n % 2 else 10)) for n in range(99)]).drop("lang")
     labels = spark.createDataFrame([(n, n % 2) for n in range(99)], LABELS)
     fit_toxicity_model(docs, labels, max_documents=8, max_bytes=400)
-    assert sizes == [[4, 2]]
+    training = docs.where("pmod(xxhash64(doc_id, binary(text)), 5) != 0").collect()
+    lots = -(-sum(len(row.text) for row in training) // 400)
+    assert sizes == [(np.bincount([row.doc_id % 2 for row in training]).tolist(), lots)]
     untaught = fit_toxicity_model(docs, labels.where("toxic = 0"))
     assert {row.score for row in score_toxicity(docs, untaught).collect()} == {0}
+
+
+def test_words_are_counted_in_every_labelled_text(spark):
+    rows = [(n, f"w{n} {'grubwit' if n % 9 == 0 else 'kalo'}") for n in range(12_000)]
+    labels = spark.createDataFrame([(n, int(n % 9 == 0)) for n, _ in rows], LABELS)
+    model = fit_toxicity_model(table(spark, rows).drop("lang"), labels)
+    texts = texts_of([text for _, text in rows])
+    size = toxicity.LANGUAGE_BUCKETS
+    counts = np.bincount(texts.buckets[0, texts.words] % size, minlength=size)
+    np.testing.assert_allclose(model.word_odds, [np.log(0.9 * counts / counts.sum() + 0.1 / size)])
+
+    fold = table(spark, rows).where("pmod(xxhash64(doc_id, binary(text)), 5) = 0").collect()
+    logits = model.network.logits(texts_of([row.text for row in fold]))
+    cases = logits, np.array([row.doc_id % 9 == 0 for row in fold]), np.ones(len(fold))
+    assert model.thresholds == pytest.approx([even_odds(*cases, even_odds(*cases, 0))], abs=0.01)
+
+
+def test_an_epoch_steps_through_every_text_of_its_lot(monkeypatch):
+    texts, seen, gradients = texts_of([f"w{n}" for n in range(500)]), set(), Network.gradients
+
+    def watched(network, some, labels):
+        seen.update(some.buckets[0])
+        return gradients(network, some, labels)
+
+    monkeypatch.setattr(Network, "gradients", watched)
+    monkeypatch.setattr(text_cnn, "WORD_DROPOUT", 0)
+    start = text_cnn.warm_start(np.zeros((2, 1 << text_cnn.BUCKET_BITS)))
+    labels = (np.arange(500) < 3).astype(int)
+    text_cnn.descend(start, texts, labels, 1, (0, 1), np.random.default_rng(0))
+    assert seen == set(texts.buckets[0])
+
+
+def test_several_lots_teach_one_network_however_the_input_is_split(spark):
+    docs = table(spark, list(map(document, range(15_000))), "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(15_000)], LABELS)
+    one, other = (fit_toxicity_model(docs.repartition(parts), labels) for parts in (2, 5))
+    unseen = texts_of([document(n)[1] for n in range(18_000, 18_600)])
+    np.testing.assert_array_equal(one.scores(unseen), other.scores(unseen))
+    hits = (one.scores(unseen) >= 0.5) == (np.arange(600) % 3 == 0)
+    assert hits.reshape(-1, 6).mean(axis=0).min() >= 0.9
