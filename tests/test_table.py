@@ -118,3 +118,28 @@ def test_plain_files_at_the_path_become_the_first_rows(spark, tmp_path):
     offices(spark, 3).write.parquet(path := str(tmp_path / "t"))
     assert Table(spark, path).upsert(revision(spark, (1, 2, 9)), ["id"]) == (2, 1, [])
     assert_same_rows(Table(spark, path).rows().collect(), [(1, 0, 0), (1, 1, 0), (1, 2, 9)])
+
+
+def shuffled(tasks):
+    return sum(metrics["Shuffle Write Metrics"]["Shuffle Records Written"] for _, metrics in tasks)
+
+
+def test_a_large_upsert_does_not_multiply_its_keys(shuffling, tmp_path, tasks_of):
+    table = Table(shuffling, str(tmp_path / "t"), keys=["id"])
+    table.create(shuffling.range(10_000).selectExpr("nullif(id, 0) AS id", "0 AS n"))
+    revised = shuffling.range(2000).selectExpr("nullif(id, 0) AS id", "1 AS n")
+    assert shuffled(tasks_of(lambda: table.upsert(revised, ["id"]))) < 20_000
+    assert_same_rows(table.rows().collect(), [(n or None, int(n < 2000)) for n in range(10_000)])
+
+
+def test_changes_compare_only_the_rows_that_a_file_lost_or_regained(spark, tmp_path, tasks_of):
+    table = Table(spark, str(tmp_path / "t"), keys=["id"])
+    table.create(spark.range(10_000).selectExpr("id", "0 AS n"))
+    for rows in ([(1, 1), (2, 0)], [(3, 1)]):
+        table.upsert(spark.createDataFrame(rows, "id long, n int"), ["id"])
+    assert shuffled(tasks_of(table.changes(1).collect)) < 100
+    first, second = ([(n, 0, -1), (n, 1, 1)] for n in (1, 3))
+    assert_same_rows(table.changes(1).collect(), first + second)
+    assert_same_rows(table.changes(2).collect(), second)
+    undone = table.versions.changes(3, 2, ignoring=["_segment"])
+    assert_same_rows(undone.collect(), [(3, 0, 1), (3, 1, -1)])
