@@ -8,8 +8,11 @@ leave-one-out predictions cost one aggregation and one join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.operators.joins import join_spread, salts_used
-from tabulary.operators.reshape import record
+from tabulary.operators.reshape import record, stack
+from tabulary.runtime import materialize, materialize_observed, spread_by_size
+
+# The most frequent words are broadcast, with at most this many counts between them.
+BROADCAST_COUNTS = 500_000
 
 # Votes are whole numbers of this many parts, so that sums do not depend on their order.
 _VOTE_PARTS = 1_000_000
@@ -24,23 +27,23 @@ def predict_left_out(documents: DataFrame, words: DataFrame, key: str) -> DataFr
 
     ``words`` has one row per document ``key``, ``label`` and distinct ``word``. A document that
     shares no word gets the others' most common label, and one without others gets null.
+    Reads ``words`` more than once, so materialize an expensive input first.
     """
     # A word's map has one entry per label, however many documents contain the word.
     model = (
         words.groupBy("word", "label")
-        .agg(F.count("*").alias("count"), salts_used([key]))
+        .count()
         .groupBy("word")
         .agg(
             F.expr("map_from_entries(collect_list((label, count))) AS counts"),
             F.sum("count").alias("n"),
-            F.bit_or("salts_used").alias("salts_used"),
         )
         .where("n > 1")
     )
     # The others number n - 1; dividing by n makes a word that few of them have count for less.
     vote = f"bigint({_VOTE_PARTS} * pow(others / n, {_SHARPNESS}))"
     winners = (
-        join_spread(words, model, ["word"], by=[key])
+        _with_counts(words.select(key, "label", "word"), model, key)
         .selectExpr(key, "label", "n", "explode(counts) AS (candidate, count)")
         .withColumn("others", F.expr("count - int(candidate = label)"))
         .where("others > 0")
@@ -53,6 +56,29 @@ def predict_left_out(documents: DataFrame, words: DataFrame, key: str) -> DataFr
     return documents.join(winners, key, "left").withColumn("predicted", predicted)
 
 
+def _with_counts(words: DataFrame, model: DataFrame, key: str) -> DataFrame:
+    """Add each word's ``counts`` and ``n``, or nulls, in tasks that hold few and whole documents.
+
+    Tasks that were dealt words would each have to tally votes for nearly all documents. So only
+    rare words are joined by a shuffle, in which none of them can dominate, and the frequent ones
+    are looked up where their documents are.
+    """
+    model, (widest,) = materialize_observed(model, "coalesce(max(size(counts)), 1)")
+    frequent = model.orderBy(F.desc("n"), "word").limit(max(BROADCAST_COUNTS // widest, 1))
+    frequent, size = F.broadcast(materialize(frequent)), words.count()
+    rare = spread_by_size(words.join(frequent, "word", "left_anti"), size, "word")
+    rare = rare.join(spread_by_size(model, size, "word").hint("merge"), "word")
+    rows = stack(
+        words.join(frequent, "word", "left_semi"),
+        rare.withColumnsRenamed({"counts": "_counts", "n": "_n"}),
+    )
+    return (
+        spread_by_size(rows, size, key)
+        .join(frequent, "word", "left")
+        .withColumns({"counts": F.coalesce("counts", "_counts"), "n": F.coalesce("n", "_n")})
+    )
+
+
 def _most_common_other_label(documents: DataFrame) -> Column:
     """Leaving one document out can only swap the two most common labels."""
     leaders = documents.groupBy("label").count().orderBy(F.desc("count"), "label").take(2)

@@ -17,7 +17,7 @@ from tabulary.operators.voting import predict_left_out
 from tabulary.plans import mirror
 from tabulary.plans.gdp import per_capita
 from tabulary.plans.trade import commodity, points
-from tabulary.runtime import concurrently, materialize
+from tabulary.runtime import concurrently, materialize, spread_by_size
 from tabulary.sources import Sources
 from tabulary.sources.xlsx import open_workbooks
 
@@ -118,7 +118,8 @@ def misfiled_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     cells = sources.table("sheet_cells")
     sheet_names = cells.selectExpr("file_id", "sheet AS text").distinct()
-    texts = stack(sheet_names, cells.select("file_id", "text").dropna()).repartition("file_id")
+    texts = stack(sheet_names, cells.select("file_id", "text").dropna())
+    texts = spread_by_size(texts, cells.count(), "file_id")
     word = F.explode_outer(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
     filed = _all_workbooks(sources).selectExpr("file_id", "office_id", "folder AS label")
     words = materialize(texts.select("file_id", word).distinct().join(filed, "file_id"))

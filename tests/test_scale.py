@@ -4,9 +4,11 @@ from collections import defaultdict
 
 import pytest
 
-from tabulary.operators import joins
+from tabulary import runtime
+from tabulary.operators import joins, voting
 from tabulary.plans.census import read_outlines
 from tabulary.plans.gdp.per_capita import gdp_per_capita_editions
+from tabulary.plans.inbox import misfiled_workbooks
 from tabulary.plans.trade.points import trade_point_releases
 from tabulary.sources import Sources
 from tabulary.streaming.revisions import stream_upsert_gdp
@@ -79,3 +81,19 @@ def test_a_scan_filter_loses_no_key(spark, monkeypatch, keys, passing):
     monkeypatch.setattr(joins, "LISTED_KEYS", 2)
     found = table([*range(7), None]).where(joins.scan_filter(table(keys), "key"))
     assert [row.key for row in found.collect()] == passing
+
+
+def test_more_workbooks_make_more_tasks_and_not_larger_ones(
+    shuffling, inputs, tasks_of, monkeypatch
+):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 500, raising=False)
+    monkeypatch.setattr(voting, "BROADCAST_COUNTS", 80, raising=False)
+    shuffling.conf.set("spark.sql.shuffle.partitions", 2)
+    for n in range(200):
+        words = [f"note{k}" for k in range(40)] + [f"kind{n % 2}x{k}" for k in range(10)]
+        inputs.workbook("ab"[n % 2] if n else "b", f"{n}.xlsx", {"1": [words]})
+    data_dir, found = inputs.write(), []
+    tasks = tasks_of(lambda: found.extend(misfiled_workbooks(shuffling, data_dir).collect()))
+    assert max(m["Shuffle Read Metrics"]["Total Records Read"] for _, m in tasks) < 2000
+    expected = [("a", "a", False)] * 99 + [("b", "a", True)] + [("b", "b", False)] * 100
+    assert sorted(row[2:] for row in found) == expected
