@@ -26,7 +26,6 @@ from tabulary.sinks.history import (
 )
 from tabulary.sources import Sources
 from tabulary.sources.schemas import column_names
-from tabulary.sources.tabs import named_fields
 
 TRADE_COLUMNS = column_names(TRADE_TABLE)[2:]
 USUAL_HEADERS = {index.tab: index.delivered for index in PRICE_INDEXES}
@@ -93,7 +92,7 @@ def deliver_published_csv(
     before = F.coalesce("held_rows", "inherited_rows")
     gained = F.col("row_count") - F.zeroifnull(before)
     action = F.when(before.isNull(), "created").when(gained > 0, "appended").otherwise("current")
-    described = _describe(materialize(CsvTables(warehouse, DATASETS).read(delivered_before)))
+    described = _describe(CsvTables(warehouse, DATASETS), delivered_before)
     return (
         described.join(delivered_before, TABLE)
         .join(at_first, TABLE, "left")
@@ -152,25 +151,26 @@ def _trade_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _describe(lines: DataFrame) -> DataFrame:
-    tabs, is_trade = lines.withColumn("tab", F.col("dataset")), F.col("dataset") == TRADE_TABLE
-    rows = stack(
-        named_fields(tabs.where(~is_trade), {"month": "date", "value": "index"}),
-        named_fields(tabs.where(is_trade), {"month": "month", "value": "trade_values"}),
-    )
+def _describe(files: CsvTables, tables: DataFrame) -> DataFrame:
+    firsts, is_trade = materialize(files.headers(tables)), F.col("dataset") == TRADE_TABLE
+    month = F.when(is_trade, "month").otherwise("date")
+    value = F.when(is_trade, "trade_values").otherwise("index")
+    rows = files.read_columns(firsts, {"month": month, "value": value})
+    # A table has few distinct date texts, so only those are parsed.
     figures = (
-        rows.withColumns({"month": text_month("month"), "value": to_number("value")})
+        rows.withColumn("value", to_number("value"))
+        .groupBy(*TABLE, "month")
+        .agg(*map(F.expr, ["count(*) AS lines", "count(value) AS numbers", "sum(value) AS value"]))
+        .withColumn("month", text_month("month"))
         .groupBy(*TABLE)
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("lines").alias("row_count"),
             F.min("month").alias("first_month"),
             F.max("month").alias("last_month"),
             total("value").alias("value_total"),
-            F.count_if(F.isnull("value")).alias("missing_values"),
+            F.sum(F.expr("lines - numbers")).alias("missing_values"),
         )
     )
-    headers = project(
-        lines.where("line_no = 0"), *TABLE, header=F.transform("fields", null_to_empty)
-    )
+    headers = project(firsts, *TABLE, header=F.transform("fields", null_to_empty))
     counts = ["row_count", "value_total", "missing_values"]
     return headers.join(figures, TABLE, "left").fillna(0, counts)

@@ -15,12 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabulary.runtime import ship_module, spread
+from tabulary.runtime import ship_module, spread, spread_by_size
 from tabulary.storage import Storage
 
+# A file is dealt to tasks in stretches of this many line numbers. They are made wider where the
+# numbers lie so far apart that the file would have more stretches than the second figure.
+STRETCH_LINES = 1 << 16
+MOST_STRETCHES = 1 << 16
+
 # A block of the file at ``path``. For now or for good, it lies at ``offset`` in ``holder``.
 _BLOCKS = pa.schema(
     {
@@ -30,6 +36,14 @@ _BLOCKS = pa.schema(
 )
 
 
+def stretch_width() -> Column:
+    """Aggregate over a file's lines: the ``width`` of its stretches; null if one is enough."""
+    stretches = F.approx_count_distinct(F.expr(f"line_no DIV {STRETCH_LINES}"), rsd=0.2)
+    wide = F.expr(f"max(line_no) DIV {MOST_STRETCHES} - min(line_no) DIV {MOST_STRETCHES}")
+    width = F.greatest(F.when(stretches > MOST_STRETCHES, wide), F.lit(STRETCH_LINES))
+    return F.when(F.count("line_no") > STRETCH_LINES, width).alias("width")
+
+
 class BlockFiles:
     """The files below ``folder``, by their paths from there."""
 
@@ -37,15 +51,18 @@ class BlockFiles:
         ship_module(__name__)
         self._uri = storage.uri(folder)
 
-    def render(self, lines: DataFrame, staging: str) -> DataFrame:
-        """Write each ``record`` into part files in ``staging``, and describe their blocks.
+    def render(self, lines: DataFrame, count: int, staging: str) -> DataFrame:
+        """Write each ``record`` of some ``count`` into files in ``staging``; describe their blocks.
 
         Records are ordered by ``line_no`` within their ``path``, null first. A block's ``rows``
-        counts those with a number, and its ``digest`` combines theirs.
+        counts those with a number, and its ``digest`` combines theirs. No block reaches beyond a
+        stretch of its file's ``width``. Unlike sampled ranges, these need no pass of their own.
         """
-        order = ["path", "line_no"]
-        in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-        records = in_order.selectExpr("path", "line_no", "digest", "binary(record) AS record")
+        marked = lines.selectExpr(
+            "path", "line_no DIV width AS stretch", "line_no", "digest", "binary(record) AS record"
+        )
+        dealt = spread_by_size(marked, count, "path", "stretch")
+        records = dealt.sortWithinPartitions("path", "line_no")
         return records.mapInArrow(partial(_render, self._uri, staging), from_arrow_schema(_BLOCKS))
 
     def join(self, blocks: DataFrame, staging: str) -> DataFrame:
@@ -73,7 +90,8 @@ def _render(uri: str, staging: str, batches: Iterator) -> Iterator[pa.RecordBatc
     holder, offset = f"{staging}/{uuid.uuid4().hex}.part", 0
     with _folder(uri).open_output_stream(holder, compression=None) as part:
         for batch in filter(len, batches):
-            stops, blocks = pc.run_end_encode(batch["path"]).run_ends.to_pylist(), []
+            ends = (pc.run_end_encode(batch[name]).run_ends for name in ("path", "stretch"))
+            stops, blocks = np.union1d(*ends).tolist(), []
             for lines in (batch[start:stop] for start, stop in zip([0, *stops], stops)):
                 records = pa.ListArray.from_arrays([0, len(lines)], lines["record"])
                 data = pc.binary_join(records, b"\n")[0].as_py() + b"\n"

@@ -24,6 +24,7 @@ from tabulary.storage import Storage
 SPLIT_BYTES = 16 * 1024 * 1024
 
 _RECORDS_PER_BATCH = 50_000
+_HEADER_BYTES = 256
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
@@ -35,6 +36,23 @@ def scan_csv(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> D
     kept. Empty lines are no records, empty fields are null, and quotes count only at the start of a
     field. Bytes that are not UTF-8 read as U+FFFD. A record must fit in a task.
     """
+    records = scan_records(files, folder, split_bytes)
+    return records.withColumn("fields", csv_fields("_record")).drop("_record")
+
+
+def scan_headers(files: DataFrame, folder: str) -> DataFrame:
+    """Those of ``files`` that have a record, with the ``fields`` of the first. No more is read."""
+    ship_module(__name__)
+    uri = Storage(files.sparkSession, str(folder)).uri(str(folder))
+    firsts = spread(files.where("size > 0"), "path").mapInArrow(
+        partial(_first_records, uri), f"{files.schema.toDDL()}, _record binary"
+    )
+    fields = csv_fields(F.make_valid_utf8(F.col("_record").cast("string")))
+    return firsts.where("_record IS NOT NULL").withColumn("fields", fields).drop("_record")
+
+
+def scan_records(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``scan_csv`` with the text of each ``_record`` in place of its fields."""
     ship_module(__name__)
     uri = Storage(files.sparkSession, str(folder)).uri(str(folder))
     described = files.schema.toDDL()
@@ -51,8 +69,7 @@ def scan_csv(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> D
         partial(_cut_records, uri, split_bytes),
         f"{files.drop('size').schema.toDDL()}, r long, _record binary",
     )
-    fields = csv_fields(F.make_valid_utf8(F.col("_record").cast("string")))
-    return records.withColumn("fields", fields).drop("_record")
+    return records.withColumn("_record", F.make_valid_utf8(F.col("_record").cast("string")))
 
 
 def record_bounds(lines: bytes, starts_inside: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -123,6 +140,23 @@ def _cut_records(uri: str, split_bytes: int, batches: Iterator) -> Iterator[pa.R
             )
 
 
+def _first_records(uri: str, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+
+    def first(path: str) -> bytes | None:
+        with system.open_input_file(f"{root}/{path}") as file:
+            lines = _own_lines(file, 0, _HEADER_BYTES)
+            while True:
+                starts, stops, goes_on = record_bounds(lines, 0)
+                if len(starts) > goes_on or not (more := _whole_lines(file, len(lines) + 1)):
+                    return lines[starts[0] : stops[0]] if len(starts) else None
+                lines += more
+
+    for batch in batches:
+        records = list(map(first, batch["path"].to_pylist()))
+        yield batch.append_column("_record", pa.array(records, pa.binary()))
+
+
 def _opened(uri: str, batches: Iterator) -> Iterator[tuple[pa.RecordBatch, pa.NativeFile, int]]:
     system, root = fs.FileSystem.from_uri(uri)
     for split in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):

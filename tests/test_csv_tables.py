@@ -1,18 +1,22 @@
 """Delivered CSV files: whole at one address, checked before every delivery, and repaired."""
 
 import csv
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulary import runner
 from tabulary.plans.delivery import check_delivered_csv, deliver
 from tabulary.plans.recovery import recover_trade
+from tabulary.runtime import materialize
+from tabulary.sinks import csv_blocks
 from tabulary.sinks.csv_tables import CsvTables, DeliveryFailed
 from tabulary.sinks.history import PublishedTrade
 from tabulary.sinks.published import PublishedTable
 from tabulary.sources import Sources
-from tests.compare import files_in, reported
+from tests.compare import assert_same_rows, files_in, reported
 
 
 def lines(spark, rows, offices=1):
@@ -150,3 +154,46 @@ def test_an_append_reads_only_its_own_rows_and_a_recovery_reaches_the_file(
     address(warehouse, 1, "live_trade").write_text("cut\nA,imports,01,HELD,1/1/2024,1\n")
     (found,) = check_delivered_csv(spark, sources.root, warehouse).collect()
     assert found == (1, "live_trade", 5000, 1, 0, 2, "cut")
+
+
+def test_a_delivery_reads_its_lines_once_to_plan_and_once_to_render(spark, warehouse, tasks_of):
+    stored = materialize(lines(spark, 20_000))
+    tasks = tasks_of(lambda: tables(warehouse).deliver(stored))
+    assert sum(metrics["Input Metrics"]["Records Read"] for _, metrics in tasks) < 41_000
+    assert address(warehouse).read_text() == text(20_000)
+
+
+def test_far_apart_line_numbers_keep_their_order_in_few_blocks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "STRETCH_LINES", 10)
+    monkeypatch.setattr(csv_blocks, "MOST_STRETCHES", 20)
+    apart = lines(spark, 1000).withColumn("line_no", F.expr("(line_no - 500) * 10000000000000000"))
+    tables(warehouse).deliver(apart)
+    assert address(warehouse).read_text() == text(1000)
+    address(warehouse).write_text(text(3))
+    tables(warehouse).deliver(apart, recent=apart.limit(0))
+    assert address(warehouse).read_text() == text(1000)
+    assert 15 < warehouse.reader("csv_ledger").read().count() < 25
+
+
+def test_named_columns_are_read_like_whole_lines_but_without_a_shuffle(spark, warehouse, tasks_of):
+    # Deliberately malformed files, made up for the test.
+    chance, pieces = random.Random(0), [*'",,,\n\né1', '""', "\r\n"]
+    long = "\n" * 600 + '"' + "x\n" * 600 + '",b,a\n'
+    heads = ["a,b\n", '\ufeffb,x,"a",a\r\n', "x,,a\n", long]
+    contents = ["", "\n\n", "a,b", *(it + "".join(chance.choices(pieces, k=4000)) for it in heads)]
+    for office, content in enumerate(contents):
+        address(warehouse, office).parent.mkdir(parents=True)
+        address(warehouse, office).write_bytes(content.encode())
+    files, wanted = tables(warehouse), lines(spark, 0, offices=len(contents) + 1)
+    whole, headers = files.read(wanted).collect(), materialize(files.headers(wanted))
+    names = {row.office_id: row.fields for row in whole if row.line_no == 0}
+    assert dict(headers.select("office_id", "fields").collect()) == names
+
+    def field(row, name):
+        return next((text for head, text in zip(names[row[0]], row.fields) if head == name), None)
+
+    rows, found = files.read_columns(headers, {"a": F.lit("a"), "b": F.lit("b")}), []
+    tasks = tasks_of(lambda: found.extend(rows.collect()))
+    assert sum(m["Shuffle Write Metrics"]["Shuffle Records Written"] for _, m in tasks) < 20
+    expected = [(*row[:2], field(row, "a"), field(row, "b")) for row in whole if row.line_no]
+    assert_same_rows(found, expected)
