@@ -28,7 +28,11 @@ LEAST_LOT_TEXTS = 128
 
 # Changes are whole numbers of this many parts, so that their sums do not depend on the order.
 _PARTS = 1 << 16
-_CHANGES = [f"change{n}" for n in range(DIMENSIONS)]
+
+# Changes travel as one record for each lot and block of this many rows of the network's table. A
+# lot changes more rows in a larger corpus, but the number of blocks stays the same.
+BLOCK_ROWS = 1 << 12
+_BLOCKS = "block long, offsets array<int>, changes array<int>"
 
 
 def deal(examples: DataFrame, max_documents: int, max_bytes: int) -> tuple[DataFrame, int]:
@@ -53,15 +57,15 @@ def train(examples: DataFrame, max_documents: int, max_bytes: int) -> Network:
     """
     table = warm_start(tally(examples, (2, 1 << BUCKET_BITS), _add_holders)).table()
     dealt, lots = deal(examples, max_documents, max_bytes)
-    groups = dealt.select("lot", "key", "label", "data").groupBy("lot")
-    schema = ", ".join(f"{name} long" for name in ["row", *_CHANGES])
-    means = [(F.sum(name) / F.count("*") / _PARTS).cast("float").alias(name) for name in _CHANGES]
+    groups = dealt.select("lot", "key", "label", "data").repartitionById(lots, "lot").groupBy("lot")
     for epoch in range(EPOCHS):
         start = share(examples.sparkSession, table)
         learn = partial(_learn, start, epoch, LEAST_STEPS // (EPOCHS * lots))
-        changes = groups.applyInArrow(lambda lot: learn(lot), schema)
-        rows, *columns = stored(changes.groupBy("row").agg(*means)).toArrow().columns
-        table[rows.to_numpy()] += np.column_stack([column.to_numpy() for column in columns])
+        blocks = groups.applyInArrow(lambda lot: learn(lot), _BLOCKS).groupBy("block")
+        averaged = stored(blocks.applyInArrow(_average, "rows array<long>, means array<float>"))
+        for batch in averaged.toArrow().to_batches():
+            rows, means = (column.flatten().to_numpy() for column in batch.columns)
+            table[rows] += means.reshape(-1, DIMENSIONS)
     return Network.of(table)
 
 
@@ -109,11 +113,35 @@ def _add_holders(holders: np.ndarray, texts: Texts, batch: pa.RecordBatch) -> No
 
 
 def _learn(start: Callable[[], np.ndarray], epoch: int, steps: int, lot: pa.Table) -> pa.Table:
-    """The rows of the network's table that one epoch on a lot changes, and by how much."""
+    """By block: the rows of the network's table that an epoch on a lot changes, and by how much."""
     table, lot = start(), lot.sort_by("key")
     chance = np.random.default_rng([epoch, lot["lot"][0].as_py()])
     progress = epoch / EPOCHS, (epoch + 1) / EPOCHS
     descend(Network.of(table), texts_in(lot), lot["label"].to_numpy(), steps, progress, chance)
     table -= start()
     rows = np.flatnonzero(table.any(axis=1))
-    return pa.table([rows, *np.rint(table[rows].T * _PARTS).astype(np.int64)], ["row", *_CHANGES])
+    blocks, firsts = np.unique(rows // BLOCK_ROWS, return_index=True)
+    bounds, changes = np.r_[firsts, len(rows)], np.rint(table[rows] * _PARTS).ravel()
+    return pa.table(
+        {
+            "block": blocks,
+            "offsets": pa.ListArray.from_arrays(bounds, pa.array(rows % BLOCK_ROWS, pa.int32())),
+            "changes": pa.ListArray.from_arrays(bounds * DIMENSIONS, pa.array(changes, pa.int32())),
+        }
+    )
+
+
+def _average(batches: Batches) -> Batches:
+    """A block's changed rows, each with its mean over the lots that changed it.
+
+    Only sums are held, so memory does not depend on the number of lots.
+    """
+    sums, counts = np.zeros((BLOCK_ROWS, DIMENSIONS), np.int64), np.zeros(BLOCK_ROWS, np.int64)
+    for batch in batches:
+        first = batch["block"][0].as_py() * BLOCK_ROWS
+        offsets, changes = (batch[name].flatten().to_numpy() for name in ("offsets", "changes"))
+        np.add.at(sums, offsets, changes.reshape(-1, DIMENSIONS).astype(np.int64))
+        counts += np.bincount(offsets, minlength=BLOCK_ROWS)
+    changed = np.flatnonzero(counts)
+    means = (sums[changed] / counts[changed, None] / _PARTS).astype(np.float32)
+    yield pa.record_batch({"rows": [first + changed], "means": [means.ravel()]})

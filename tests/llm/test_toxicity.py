@@ -48,6 +48,13 @@ def network():
     return Network(embeddings, filters, *chance.normal(0, 0.3, (2, len(widths))), np.ones(1))
 
 
+@pytest.fixture(scope="module")
+def examples(spark):
+    """Texts with thousands of different words between them."""
+    rows = [(n, n % 2, data := prose(n, 30).encode(), len(data)) for n in range(1200)]
+    return spark.createDataFrame(rows, "key long, label int, data binary, size int").coalesce(2)
+
+
 def test_logits_equal_a_loop_over_all_windows(network, monkeypatch):
     monkeypatch.setattr(text_cnn, "BLOCK_WINDOWS", 7)
     texts = texts_of([prose(n, words) for n, words in enumerate([0, 1, 40, 2, 0, 0, 11, 5])])
@@ -170,3 +177,43 @@ def test_several_lots_teach_one_network_however_the_input_is_split(spark):
     np.testing.assert_array_equal(one.scores(unseen), other.scores(unseen))
     hits = (one.scores(unseen) >= 0.5) == (np.arange(600) % 3 == 0)
     assert hits.reshape(-1, 6).mean(axis=0).min() >= 0.9
+
+
+def test_each_lot_has_its_own_task_and_sends_few_records(examples, tasks_of, monkeypatch):
+    monkeypatch.setattr(cnn_training, "tally", lambda _, shape, add: np.full(shape, 100))
+    dealt, lots = cnn_training.deal(examples, 300, 10**6)
+    sizes = [count for _, count in dealt.groupBy("lot").count().collect()]
+    tasks = [task for _, task in tasks_of(lambda: cnn_training.train(examples, 300, 10**6))]
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    sent = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    learners = [(texts, records) for texts, records in zip(read, sent) if texts > 100 and records]
+    assert lots == 4
+    assert max(records for _, records in learners) <= 257
+    assert sorted(texts for texts, _ in learners) == sorted(sizes * cnn_training.EPOCHS)
+
+
+def test_a_row_moves_by_its_mean_over_the_lots_that_changed_it(spark, examples, monkeypatch):
+    holders, epochs = np.full((2, 1 << text_cnn.BUCKET_BITS), 100), cnn_training.EPOCHS
+    monkeypatch.setattr(cnn_training, "tally", lambda *_: holders)
+    dealt, lots = cnn_training.deal(examples, 300, 10**6)
+    rows, steps = dealt.sort("key").collect(), cnn_training.LEAST_STEPS // (epochs * lots)
+    expected = text_cnn.warm_start(holders).table()
+    for epoch in range(epochs):
+        sums, counts = np.zeros(expected.shape), np.zeros((len(expected), 1))
+        for lot in range(lots):
+            own, those = expected.copy(), [row for row in rows if row.lot == lot]
+            texts = texts_of([row.data.decode() for row in those])
+            labels = np.array([row.label for row in those])
+            chance = np.random.default_rng([epoch, lot])
+            progress = epoch / epochs, (epoch + 1) / epochs
+            text_cnn.descend(Network.of(own), texts, labels, steps, progress, chance)
+            changed = (own != expected).any(axis=1)
+            sums[changed] += np.rint((own[changed] - expected[changed]) * 2**16)
+            counts[changed] += 1
+        expected += (sums / counts.clip(1) / 2**16).astype(np.float32)
+
+    # With batches this small, the lots' changes to a block arrive in more than one.
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    found = cnn_training.train(session.createDataFrame(examples.toArrow()), 300, 10**6)
+    np.testing.assert_array_equal(found.table(), expected)
