@@ -18,6 +18,7 @@ from tabulary.runtime import scratch_path
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+PASSAGE_WORDS = 51
 
 
 def word_encoder(spark: SparkSession) -> TextEncoder:
@@ -85,8 +86,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repeats of 400 bytes, and what is left: as a digest and as ``text``.
 
     A repeat may end inside a character, whose other bytes then read as U+FFFD in ``text``.
+    Repeats of over fifty words are listed in ``passages``, also those too short to be removed.
     """
-    return dedup_substrings(read_table(spark, data_dir)).select(
+    return dedup_substrings(read_table(spark, data_dir), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -94,6 +96,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
         "spans",
+        F.expr("aggregate(passages, 0L, (n, it) -> n + it.stop - it.start) AS n_passage_words"),
+        "passages",
     )
 
 

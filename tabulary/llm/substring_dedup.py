@@ -15,6 +15,9 @@ such match then go through the same sort as bytes. No byte is removed without ha
 
 With ``min_words``, that many words in a row count as a repeat even if they fill no window. Such
 passages are counted along with the anchors, and those that may recur are sorted whole.
+
+With ``passage_words``, the three steps run once more, over texts in which each word is replaced by
+its 64-bit hash. A window then holds a fixed number of words, however long or short they are.
 """
 
 from bisect import bisect
@@ -51,6 +54,7 @@ BLOCK_WINDOWS = 1 << 18
 RUN_RECORDS = 60_000
 PART_ANCHORS = 20_000
 
+_WORD_CODE = np.dtype("<u8")
 _IS_BLANK = bytes(bytes([code]).isspace() for code in range(256))
 _SUFFIXES, _STRINGS, _DIGESTS, _SPANS = range(4)
 _RUNS = pa.schema({"run": pa.binary(), "kind": pa.int32(), "part": pa.int64()})
@@ -61,15 +65,25 @@ Span = tuple[int, int, int]
 
 
 def dedup_substrings(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, hot_anchor: int = HOT_ANCHOR
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    hot_anchor: int = HOT_ANCHOR,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte goes if a string of ``min_bytes`` that covers it also starts anywhere else, in the same
     text or another, so no copy is spared. Spans are maximal and count UTF-8 bytes from 0. Null,
     empty and short texts lose nothing. Repeated rows are copies of each other, whatever their ids.
+
+    ``passage_words`` adds ``passages``: the maximal spans, in words from 0, covered by sequences of
+    that many words that also start anywhere else. Any ASCII white space parts words alike. Passages
+    are only reported, and change neither ``spans`` nor ``kept``.
     """
-    rows = docs.select(doc_id(), identity(), text_bytes())
+    rows, reported = docs.select(doc_id(), identity(), text_bytes()), []
+    if passage_words is not None:
+        rows = rows.join(_repeated_passages(docs, passage_words, hot_anchor), "doc", "left")
+        reported.append(F.coalesce("passages", F.array()).alias("passages"))
     return rows.join(_repeated_spans(docs, min_bytes, hot_anchor), "doc", "left").select(
         "doc_id",
         F.length("data").cast("bigint").alias("n_bytes"),
@@ -77,6 +91,7 @@ def dedup_substrings(
         F.when(F.col("spans").isNull(), F.col("data"))
         .otherwise(let(F.col("data"), lambda data: _outside(data, F.col("spans"))).cast("binary"))
         .alias("kept"),
+        *reported,
     )
 
 
@@ -142,14 +157,33 @@ def _geometry(min_bytes: int) -> tuple[int, int]:
     return reach, min_bytes - reach + 1
 
 
+def _word_codes(data: bytes) -> bytes:
+    return np.fromiter(map(xxh3_64_intdigest, data.split()), _WORD_CODE).tobytes()
+
+
+def _repeated_passages(docs: DataFrame, words: int, hot_anchor: int) -> DataFrame:
+    """Each ``doc`` that has repeats of ``words`` words, with their maximal ``passages``."""
+    if words < 2:
+        raise ValueError("A passage must be at least 2 words long")
+    width = _WORD_CODE.itemsize
+    found = _repeated_spans(docs, words * width, hot_anchor, encode=_word_codes)
+    # The codes of different words may start or end alike, so only whole codes count.
+    whole = f"int((it.start + {width - 1}) DIV {width}) AS start, int(it.stop DIV {width}) AS stop"
+    return found.selectExpr("doc", f"transform(spans, it -> struct({whole})) AS passages")
+
+
 def _repeated_spans(
-    docs: DataFrame, min_bytes: int, hot_anchor: int, min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int,
+    hot_anchor: int,
+    min_words: int | None = None,
+    encode: Callable[[bytes], bytes] = bytes,
 ) -> DataFrame:
-    """Each ``doc`` that has repeats, with their maximal ``spans`` in order."""
+    """Each ``doc`` whose encoded text has repeats, with their maximal ``spans`` in order."""
     if min_bytes < 16:
         raise ValueError("A repeat must be at least 16 bytes long")
     texts = docs.select(identity(), text_bytes())
-    suspects = _shared_anchors(texts, min_bytes, hot_anchor, min_words)
+    suspects = _shared_anchors(texts, min_bytes, hot_anchor, min_words, encode)
     # A hot anchor stands for many short records, which together weigh about as much as ten.
     load, hot = suspects.selectExpr("sum(uses + 9 * hot_uses)", "sum(hot_uses)").first()
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -158,6 +192,7 @@ def _repeated_spans(
     def sort_and_merge(wanted: DataFrame, runs_of: Callable) -> DataFrame:
         def sort(batches: Batches) -> Batches:
             rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+            rows = (row | {"data": encode(row["data"])} for row in rows)
             return to_batches(runs_of(_Sorter(min_bytes, min_words, parts), rows), _RUNS)
 
         # What a task settles itself depends on the order of its rows, which a retry must repeat.
@@ -210,7 +245,11 @@ def _covering_windows(paired: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _shared_anchors(
-    texts: DataFrame, min_bytes: int, hot_anchor: int, min_words: int | None
+    texts: DataFrame,
+    min_bytes: int,
+    hot_anchor: int,
+    min_words: int | None,
+    encode: Callable[[bytes], bytes],
 ) -> DataFrame:
     """Each ``doc`` with anchors that recur: its ``slot``, their ``keys``, and the ``hot`` ones.
 
@@ -225,7 +264,8 @@ def _shared_anchors(
 
     def work(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            key, times = map(long_lists, zip(*map(keys_of, batch["data"].to_pylist())))
+            encoded = map(encode, batch["data"].to_pylist())
+            key, times = map(long_lists, zip(*map(keys_of, encoded)))
             yield pa.record_batch({"doc": batch["doc"], "key": key, "times": times})
 
     columns = "doc struct<id: long, key: long>, key array<long>, times array<long>"

@@ -176,3 +176,13 @@ def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
     docs = table(spark, [*rows, *untouched, (23, f"{twice} and {twice}"), (24, passages[1])])
     kept = corpus_pipeline.substring_dedup(spark, docs, "").select("doc_id", "text")
     assert bag(kept) == bag([*expected, *untouched, (23, " and ")])
+
+
+def test_passages_of_over_fifty_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    fifty, longer = prose(1, 50, "a b c"), prose(2, 51, "a b c")
+    rows = [(1, f"one {longer} end"), (2, longer), (3, f"two {fifty} fin"), (4, fifty)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_substrings(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [(row.doc_id, row.text, row.n_removed) for row in found] == [(*row, 0) for row in rows]
+    assert [row.n_passage_words for row in found] == [51, 51, 0, 0]
+    assert [row.passages for row in found] == [[(1, 52)], [(0, 51)], [], []]
